@@ -1,0 +1,9 @@
+"""Conversions between Arrow batches and NumPy, for code that runs inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch of double columns as a rows-by-columns matrix, with NaN for null."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])

@@ -1,0 +1,251 @@
+"""k-means for several values of k at once, from seeded or from given centres.
+
+MLlib fits one k per run, from a single random start that can't be supplied. A cost curve over
+fifteen values of k would take hundreds of scans, and an unlucky start would bend it. Here the best
+of several starts is chosen on a small weighted sample, and then Lloyd's algorithm runs on all rows,
+with every scan shared by all the fits that haven't settled yet.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shotspark import schemas
+from shotspark.functions.values import computed_once, quoted, random_draw
+from shotspark.functions.vectors import squared_distance
+from shotspark.operators.batches import as_matrix
+from shotspark.operators.partitions import spread
+from shotspark.operators.profile import column_moments
+from shotspark.sources.storage import write_table
+from shotspark.sources.tables import small_table
+
+SAMPLE_ROWS = 2_048
+STARTS = 10
+MAX_PASSES = 100
+# A fit has settled when a pass moves at most this share of the rows to another cluster.
+SETTLED_SHARE = 0.02
+
+_STORED = schemas.struct(
+    cluster=schemas.INT, position=schemas.INT, feature=schemas.STRING, value=schemas.DOUBLE
+)
+
+
+@dataclass(frozen=True)
+class Centres:
+    """Cluster centres: one row of ``points`` per cluster, numbered from 0."""
+
+    columns: tuple[str, ...]
+    points: np.ndarray
+
+    def nearest(self) -> Column:
+        """The number of the centre nearest to the row; the lowest in a tie."""
+        distances = self._squared_distances()
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def distance_to(self, cluster: Column) -> Column:
+        """The Euclidean distance from the row to the centre with this number."""
+        return F.sqrt(F.get(self._squared_distances(), cluster))
+
+    def _squared_distances(self) -> Column:
+        return F.array(*(squared_distance(self.columns, point) for point in self.points))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the centres as a Parquet table with one row per cluster and feature."""
+        rows = [(i, j, self.columns[j], value) for (i, j), value in np.ndenumerate(self.points)]
+        write_table(small_table(spark, rows, _STORED).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Centres":
+        """Read what :meth:`save` wrote."""
+        rows = sorted(spark.read.schema(_STORED).parquet(path).collect())
+        columns = tuple(row.feature for row in rows if row.cluster == 0)
+        return cls(columns, np.reshape([row.value for row in rows], (-1, len(columns))))
+
+
+class KMeansFit(NamedTuple):
+    """A clustering: rows belong to the nearest of ``assigning``, and ``means`` are their means.
+
+    ``cost`` is the sum of the rows' squared distances to those means.
+    """
+
+    assigning: Centres
+    means: Centres
+    cost: float
+    rows: int
+
+
+def fit_kmeans(
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    ks: Sequence[int],
+    seed: int,
+    sample_rows: int = SAMPLE_ROWS,
+) -> dict[int, KMeansFit]:
+    """Cluster all rows once for each k; there are no fits if there are no rows.
+
+    ``key`` is unique and no value is missing. ``df`` is scanned several times, so it should be
+    cheap to read. With fewer than k distinct points, each is a cluster.
+    """
+    starts = _choose_starts(df, key, columns, ks, seed, sample_rows)
+    return dict(zip(starts, refine_centres(df, list(starts.values())), strict=True))
+
+
+def with_clusters(df: DataFrame, key: str, columns: Sequence[str], k: int, seed: int) -> DataFrame:
+    """Fit k clusters and add each row's ``cluster``, from 0."""
+    fit = fit_kmeans(df, key, columns, [k], seed).get(k)
+    return df.withColumn("cluster", computed_once(fit.means.nearest()) if fit else F.lit(0))
+
+
+def cost_curve(df: DataFrame, key: str, columns: Sequence[str], max_k: int, seed: int) -> DataFrame:
+    """For ``k`` from 1 to ``max_k``: the ``point_count`` and ``wcss``, the cost of the fit."""
+    fits = fit_kmeans(df, key, columns, range(1, max_k + 1), seed)
+    rows = [(k, fit.rows, fit.cost) for k, fit in fits.items()]
+    schema = schemas.struct(k=schemas.INT, point_count=schemas.BIGINT, wcss=schemas.DOUBLE)
+    return small_table(df.sparkSession, rows, schema)
+
+
+def refine_centres(
+    df: DataFrame,
+    starts: Sequence[Centres],
+    max_passes: int = MAX_PASSES,
+    settled_share: float = SETTLED_SHARE,
+) -> list[KMeansFit]:
+    """Lloyd's algorithm from each of the starts, which share their columns.
+
+    A pass assigns every row to its nearest centre and moves each centre to its rows' mean; a centre
+    without rows stays. Tasks reduce their rows to one sum per centre, so a pass shuffles no rows.
+    """
+    fits: dict[int, KMeansFit] = {}
+    unsettled = {number: (start, None) for number, start in enumerate(starts)}
+    for _ in range(max_passes):
+        if not unsettled:
+            break
+        for number, totals in _assignment_totals(df, unsettled).items():
+            centres = unsettled.pop(number)[0]
+            rows, moved, cost, offsets = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
+            shift = offsets / np.maximum(rows, 1)[:, None]
+            means = Centres(centres.columns, centres.points + shift)
+            cost_about_means = max(float(cost.sum() - (shift * offsets).sum()), 0.0)
+            fits[number] = KMeansFit(centres, means, cost_about_means, int(rows.sum()))
+            if moved.sum() > settled_share * rows.sum():
+                unsettled[number] = (means, centres)
+    return [fits[number] for number in range(len(starts))]
+
+
+def _numbered(columns: Sequence[str]) -> list[str]:
+    return [f"double({quoted(name)}) AS x{i}" for i, name in enumerate(columns)]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    origin = centres[0]
+    centres = centres - origin
+    return ((centres * centres).sum(axis=1) - 2 * (points - origin) @ centres.T).argmin(axis=1)
+
+
+def _sum_by(labels: np.ndarray, values: np.ndarray, clusters: int) -> np.ndarray:
+    return np.column_stack([np.bincount(labels, column, clusters) for column in values.T])
+
+
+def _assignment_totals(
+    df: DataFrame, fits: dict[int, tuple[Centres, Centres | None]]
+) -> dict[int, np.ndarray]:
+    """One scan. Per fit and centre: rows, newcomers, squared distance and offset per column."""
+    columns = next(iter(fits.values()))[0].columns
+    names = [f"total{i}" for i in range(3 + len(columns))]
+
+    def zeros() -> dict[int, np.ndarray]:
+        return {fit: np.zeros((len(now.points), len(names))) for fit, (now, _) in fits.items()}
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = zeros()
+        for points in map(as_matrix, batches):
+            for fit, (now, before) in fits.items():
+                labels = _nearest(points, now.points)
+                moved = labels != (-1 if before is None else _nearest(points, before.points))
+                offsets = points - now.points[labels]
+                terms = [np.ones(len(points)), moved, (offsets * offsets).sum(axis=1), offsets]
+                totals[fit] += _sum_by(labels, np.column_stack(terms), len(now.points))
+        for fit, sums in totals.items():
+            ids = [np.full(len(sums), fit), np.arange(len(sums))]
+            yield pa.record_batch([*ids, *sums.T], ["fit", "cluster", *names])
+
+    schema = schemas.struct(
+        fit=schemas.BIGINT, cluster=schemas.BIGINT, **schemas.typed(names, schemas.DOUBLE)
+    )
+    partials = df.selectExpr(*_numbered(columns)).mapInArrow(sum_partition, schema)
+    result = zeros()
+    for fit, cluster, *sums in partials.groupBy("fit", "cluster").sum(*names).collect():
+        result[fit][cluster] = sums
+    return result
+
+
+def _choose_starts(
+    df: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int, sample_rows: int
+) -> dict[int, Centres]:
+    """Starting centres for each k, found in tasks on a sample of bounded size.
+
+    Rows far from the mean are sampled more often and weighted less, so small outlying groups are
+    seen (Bachem, Lucic and Krause, 2018; priority sampling after Duffield, Lund and Thorup, 2007).
+    """
+    moments = {row.feature: row for row in column_moments(df, columns).collect()}
+    if not moments:
+        return {}
+    variance = sum(moments[name].variance for name in columns) or 1.0
+    importance = 1 + squared_distance(columns, [moments[name].mean for name in columns]) / variance
+    uniform = (F.shiftrightunsigned(random_draw([key], seed), 11) + 1) / 2.0**53
+    sample = (
+        df.withColumns({"_importance": importance, "_uniform": uniform})
+        .selectExpr(*_numbered(columns), "_importance", "_importance / _uniform AS _priority")
+        .orderBy(F.desc("_priority"))
+        .limit(sample_rows)
+    )
+    copies = spread(sample.withColumn("_k", F.explode(F.array(*map(F.lit, ks)))), "_k")
+    choose = partial(_best_start, seed=seed, sample_rows=sample_rows)
+    chosen = copies.groupBy("_k").applyInPandas(
+        lambda rows: choose(rows), "k int, centres array<double>"
+    )
+    return {
+        k: Centres(tuple(columns), np.reshape(centres, (-1, len(columns))))
+        for k, centres in sorted(chosen.collect())
+    }
+
+
+def _best_start(sample: pd.DataFrame, seed: int, sample_rows: int) -> pd.DataFrame:
+    sample = sample.sort_values("_priority")
+    k = int(sample.pop("_k").iloc[0])
+    priority, importance = sample.pop("_priority"), sample.pop("_importance")
+    cutoff = priority.iloc[0] if len(sample) == sample_rows else 0.0
+    weights = np.maximum(cutoff / importance.to_numpy(), 1.0)
+    random = np.random.default_rng([seed, k])
+    tries = [_cluster_sample(sample.to_numpy(), weights, k, random) for _ in range(STARTS)]
+    _, centres = min(tries, key=lambda outcome: outcome[0])
+    return pd.DataFrame({"k": [k], "centres": [centres.ravel()]})
+
+
+def _cluster_sample(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Weighted k-means++ (Arthur and Vassilvitskii, 2007); returns the cost and the centres."""
+    picks, odds, gaps = [], weights, np.full(len(points), np.inf)
+    while len(picks) < k and odds.sum() > 0:
+        picks.append(random.choice(len(points), p=odds / odds.sum()))
+        gaps = np.minimum(gaps, ((points - points[picks[-1]]) ** 2).sum(axis=1))
+        odds = weights * gaps
+
+    centres, labels = points[picks], None
+    weighted = np.column_stack([weights, points * weights[:, None]])
+    for _ in range(MAX_PASSES):
+        before, labels = labels, _nearest(points, centres)
+        if np.array_equal(before, labels):
+            break
+        sums = _sum_by(labels, weighted, len(centres))
+        np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
+    return weights @ ((points - centres[labels]) ** 2).sum(axis=1), centres

@@ -1,0 +1,111 @@
+"""From CSV lines with their own headers (see ``sources.csv_lines``) to tables."""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shotspark.functions.text import parse_double, parse_integer, without_null_tokens
+from shotspark.functions.values import any_of
+
+FIELD_COUNT = "field_count"
+BAD_INTEGER = "bad_integer"
+BAD_NUMBER = "bad_number"
+
+_PARSERS = {"bigint": (parse_integer, BAD_INTEGER), "double": (parse_double, BAD_NUMBER)}
+
+# From the narrowest type to the widest; a column has the widest type that a value of it needs.
+_INFERRED_TYPES = ("bigint", "double", "string")
+
+
+def _fits_header() -> Column:
+    return F.size("fields") == F.size("header")
+
+
+def _value_under(header: str) -> Column:
+    """The line's value in the column with this exact header; null if the file has none."""
+    position = F.array_position("header", header).cast("int") - 1
+    return without_null_tokens(F.get("fields", position))
+
+
+def parse_records(
+    lines: DataFrame, schema: StructType, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Bind each line's fields to the declared bigint, double and string columns.
+
+    Columns bind by exact name, or by their entry in ``headers``; absent ones are null and extra
+    ones are ignored. Every line gives one row, with its ``file_path``, ``line_key`` and
+    ``raw_line``, and with a ``reason`` that is null unless the line can't be loaded.
+    """
+    headers = headers or {}
+    origin = ["file_path", "line_key", "raw_line"]
+    texts = lines.select(
+        *origin,
+        _fits_header().alias("_fits"),
+        *(_value_under(headers.get(name, name)).alias(name) for name in schema.names),
+    )
+    values, faults = [], {}
+    for field in schema:
+        value = text = texts[field.name]
+        if field.dataType.simpleString() != "string":
+            parse, reason = _PARSERS[field.dataType.simpleString()]
+            value = parse(text)
+            faults.setdefault(reason, []).append(text.isNotNull() & value.isNull())
+        values.append(value.alias(field.name))
+    reasons = [F.when(any_of(conditions), reason) for reason, conditions in faults.items()]
+    reason = F.coalesce(F.when(~texts["_fits"], FIELD_COUNT), *reasons).alias("reason")
+    # A generator, so that filters on the result don't parse the line again.
+    return texts.select(*origin, F.inline(F.array(F.struct(reason, *values))))
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_records` that could be loaded, with their ``file_path``."""
+    return records.where("reason IS NULL").drop("line_key", "raw_line", "reason")
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The other lines: ``file_path``, ``raw_line`` and ``reason``."""
+    return records.where("reason IS NOT NULL").select("file_path", "raw_line", "reason")
+
+
+def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file's columns, with the type that their values need and the number of values.
+
+    Every line with as many fields as its header counts. A column without values has no type.
+    """
+    cells = lines.where(_fits_header()).select(
+        "file_path", F.posexplode("fields").alias("column_index", "text")
+    )
+    needs = (
+        F.when(cells.text.rlike(r"\A-?[0-9]{1,18}\z"), 0)
+        .when(cells.text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), 1)
+        .otherwise(2)
+    )
+    seen = (
+        cells.where(without_null_tokens(cells.text).isNotNull())
+        .groupBy("file_path", "column_index")
+        .agg(F.max(needs).alias("needs"), F.count("*").alias("non_null"))
+    )
+    columns = headers.select("file_path", F.posexplode("header").alias("column_index", "name"))
+    return columns.join(seen, ["file_path", "column_index"], "left").select(
+        "file_path",
+        "column_index",
+        F.col("name").alias("column_name"),
+        F.get(F.array(*map(F.lit, _INFERRED_TYPES)), F.col("needs")).alias("inferred_type"),
+        F.coalesce("non_null", F.lit(0)).alias("non_null"),
+    )
+
+
+def stack_by_name(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The lines that fit their own header, with one text column for each of ``headers``.
+
+    Spark's column names ignore case, so headers that differ only in case get their position added.
+    """
+    uses = Counter(header.lower() for header in headers)
+    columns = []
+    for position, header in enumerate(headers):
+        is_usable = header and uses[header.lower()] == 1
+        columns.append(_value_under(header).alias(header if is_usable else f"{header}#{position}"))
+    return lines.where(_fits_header()).select(*columns)

@@ -1,0 +1,69 @@
+"""A k-d tree that divides space into cells with about equally many points."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Node 1 is all of space, and node i is cut along ``axis[i]`` into the boxes 2i and 2i + 1.
+
+    The cells are the nodes at ``depth``. ``low`` and ``high`` hold every node's corners.
+    """
+
+    depth: int
+    axis: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, depth: int, seed: int) -> "Grid":
+        """Cut each box near the median of its widest axis.
+
+        The seed moves the cuts a little, so that neighbours which one grid separates meet in the
+        next.
+        """
+        random = np.random.default_rng(seed)
+        axis = np.zeros(2**depth, dtype=np.intp)
+        high = np.full((2 ** (depth + 1), sample.shape[1]), np.inf)
+        low, inside = -high, {1: sample}
+        for node in range(1, 2**depth):
+            points, left, right = inside.pop(node), 2 * node, 2 * node + 1
+            cut = high[node, 0]
+            if len(points):
+                axis[node] = points.var(axis=0).argmax()
+                cut = _cut(points[:, axis[node]], random.uniform(0.42, 0.58))
+            low[[left, right]], high[[left, right]] = low[node], high[node]
+            high[left, axis[node]] = low[right, axis[node]] = cut
+            below = points[:, axis[node]] < cut
+            inside[left], inside[right] = points[below], points[~below]
+        return cls(depth, axis, low, high)
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+        for _ in range(self.depth):
+            axis = self.axis[node]
+            node = 2 * node + (points[rows, axis] >= self.high[2 * node, axis])
+        return node
+
+    def clearance(self, cell: int, points: np.ndarray) -> np.ndarray:
+        """The distance from each point of the cell to its nearest wall."""
+        return np.minimum(points - self.low[cell], self.high[cell] - points).min(axis=1).clip(min=0)
+
+    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell within a point's own radius, as an array of points' rows and one of cells."""
+        rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+        for _ in range(self.depth):
+            rows, node = np.tile(rows, 2), np.concatenate([2 * node, 2 * node + 1])
+            gap = points[rows] - points[rows].clip(self.low[node], self.high[node])
+            reached = np.linalg.norm(gap, axis=1) <= radius[rows]
+            rows, node = rows[reached], node[reached]
+        return rows, node
+
+
+def _cut(values: np.ndarray, share: float) -> float:
+    """A value with about ``share`` of the values below it, and at least one if they differ."""
+    above_least = values[values > values.min()]
+    return max(np.quantile(values, share), above_least.min(initial=values.max()))

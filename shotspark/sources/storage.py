@@ -1,0 +1,155 @@
+"""Paths on the cluster's shared file system, and scratch space in it."""
+
+import logging
+import re
+import tempfile
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shotspark.functions.values import quoted
+
+log = logging.getLogger(__name__)
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Append names to a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI of an existing folder, as Spark reports it for the files in it."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getFileStatus(location).getPath().toUri().toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, such as a marker, replacing an earlier one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` wrote, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    Only a session that runs on a single machine may leave it unset and get a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shotspark-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder under :func:`shared_root` that lasts until the application ends."""
+    folder = join_path(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the caller's folder, or else a scratch folder."""
+    folder = scratch_folder(spark, "output") if output_dir is None else str(output_dir)
+    log.info("writing to %s", folder)
+    return folder
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, with its partition columns back in their places."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored if stored.columns == schema.names else stored.select(*map(quoted, schema.names))
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as stored."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return read_stored(df.sparkSession, path, df.schema)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows of, and leave all others untouched.
+
+    The rows are rebalanced, so a small partition becomes one file and a large one many.
+    """
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute the rows once and return them without their lineage.
+
+    They are kept as a table in the shared folder, so they survive the loss of executors and can be
+    read back column by column.
+    """
+    return write_table(df, join_path(scratch_folder(df.sparkSession, "table"), "rows"))
+
+
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Mapping[str, Any]]:
+    """:func:`materialize`, and the ``rows`` count and other aggregates taken while writing.
+
+    A retried stage can count rows twice, so use the figures to size later work, not as results.
+    """
+    observation = Observation()
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    stored = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates))
+    return stored, observation.get
