@@ -27,6 +27,6 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def writes_outputs(job: Job) -> bool:
-    """Whether the job writes tables of its own, under an ``output_dir``."""
-    return "output_dir" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether the job has this parameter, such as ``output_dir``."""
+    return parameter in inspect.signature(job).parameters

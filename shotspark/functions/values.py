@@ -1,5 +1,6 @@
 """Missing values, recoding and other expressions over single values."""
 
+import json
 import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
@@ -25,6 +26,11 @@ def named(**values: Any) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def string_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, passed to the JVM in one piece and unpacked while planning."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def double_literal(value: float) -> str:
     """A finite double as SQL text, without loss of precision."""
     if not math.isfinite(value):

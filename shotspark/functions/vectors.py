@@ -1,15 +1,24 @@
 """Arithmetic between a row's numeric columns and constant vectors.
 
-The sums are put together as SQL text: one call to the JVM, where the Column API would need several
-per term.
+A whole matrix spelled out as expressions generates a method too long for the JVM to compile, so
+those products run on Arrow batches. They add up column by column and not through BLAS, whose
+rounding can depend on a row's place in its batch: equal rows must give exactly equal results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import double_literal, quoted
+from shotspark.schemas import DOUBLES
+
+
+def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Numeric Arrow columns as a rows-by-columns matrix of doubles, with NaN for null."""
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
 def double_array(values: Sequence[float]) -> Column:
@@ -17,19 +26,34 @@ def double_array(values: Sequence[float]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(double_literal, values))}) AS array<double>)")
 
 
-def dot_product(columns: Sequence[str], weights: Sequence[float]) -> Column:
-    """The weighted sum of the columns; 0 if there are none."""
-    terms = [
-        f"{quoted(name)} * {double_literal(weight)}"
-        for name, weight in zip(columns, weights, strict=True)
-    ]
-    return F.expr(" + ".join(terms) or "0D")
-
-
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     """The squared Euclidean distance from the row to ``point``."""
     terms = [
         f"pow({quoted(name)} - {double_literal(value)}, 2)"
         for name, value in zip(columns, point, strict=True)
     ]
-    return F.expr(" + ".join(terms) or "0D")
+    return F.expr(" + ".join(terms))
+
+
+def squared_distances(columns: Sequence[str], points: np.ndarray) -> Column:
+    """An array of the squared Euclidean distances from the row to each of the ``points``."""
+    return _sum_over_columns(columns, lambda j, x: np.subtract.outer(points[:, j], x) ** 2)
+
+
+def linear_map(columns: Sequence[str], origin: np.ndarray, weights: np.ndarray) -> Column:
+    """The array ``weights @ (row - origin)``."""
+    if not columns:
+        return double_array([0.0] * len(weights))
+    return _sum_over_columns(columns, lambda j, x: np.outer(weights[:, j], x - origin[j]))
+
+
+def _sum_over_columns(
+    columns: Sequence[str], terms: Callable[[int, np.ndarray], np.ndarray]
+) -> Column:
+    """Add up ``terms(position, values)``, an outputs-by-rows matrix, over the columns."""
+
+    def add_up(*values: pa.Array) -> pa.Array:
+        sums = sum(terms(j, x) for j, x in enumerate(as_matrix(values).T))
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(sums)), sums.T.ravel())
+
+    return F.arrow_udf(add_up, DOUBLES)(*map(quoted, columns))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shotspark.functions.values import finite_sql, is_true, quoted
+from shotspark.functions.values import finite_sql, is_true, quoted, string_array
 
 # Stored types that are read as a declared type without loss.
 _WIDENS_TO = {
@@ -68,7 +68,9 @@ def names_of_type(df: DataFrame, kind: type[T.DataType]) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, kind)]
 
 
-def reorder_columns(df: DataFrame, first: Sequence[str] = (), last: Sequence[str] = ()) -> DataFrame:
+def reorder_columns(
+    df: DataFrame, first: Sequence[str] = (), last: Sequence[str] = ()
+) -> DataFrame:
     """Pin some columns to the front and some to the back; the others keep their order."""
     pinned = {*first, *last}
     return select_by_name(df, [*first, *(name for name in df.columns if name not in pinned), *last])
@@ -103,7 +105,7 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     A single generator keeps the generated code small however many columns there are.
     """
     values = F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)")
-    names = F.array(*map(F.lit, columns)).cast("array<string>")
+    names = string_array(columns)
     return (
         df.select(*keep, F.posexplode(values).alias("_position", "value"))
         .where(finite_sql("value"))

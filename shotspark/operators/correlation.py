@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark import schemas
-from shotspark.functions.values import is_true, quoted
-from shotspark.operators.batches import as_matrix
+from shotspark.functions.values import is_true, quoted, string_array
+from shotspark.functions.vectors import as_matrix
 from shotspark.operators.ordering import top_ranked
 from shotspark.sources.tables import small_table
 
@@ -87,7 +87,8 @@ def _sums_of_incomplete(rows: np.ndarray) -> _Sums:
 
 
 def _sums_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[_Sums]:
-    for rows in map(as_matrix, batches):
+    for batch in batches:
+        rows = as_matrix(batch.columns)
         complete = np.isfinite(rows).all(axis=1)
         if complete.any():
             yield _sums_of_complete(rows[complete])
@@ -128,7 +129,7 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "a",
         "b",
         "pair_rows",
-        F.when((totals.a == totals.b) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("r"),
+        F.when((F.col("a") == F.col("b")) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("r"),
         "mean",
         F.sqrt(F.try_divide("squares_a", "pair_rows")).alias("deviation"),
     )
@@ -136,15 +137,15 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """Every ordered pair of columns with ``pair_rows``, ``r`` and ``is_high``: r > threshold."""
-    names = F.array(*map(F.lit, columns))
+    names = string_array(columns)
     both_ways = "inline(array_distinct(array(struct(a AS i, b AS j), struct(b AS i, a AS j))))"
     pairs = pair_statistics(df, columns).selectExpr(both_ways, "pair_rows", "r")
     return pairs.select(
-        F.get(names, pairs.i).alias("feature_a"),
-        F.get(names, pairs.j).alias("feature_b"),
+        F.get(names, F.col("i")).alias("feature_a"),
+        F.get(names, F.col("j")).alias("feature_b"),
         "pair_rows",
         "r",
-        is_true(pairs.r > threshold).alias("is_high"),
+        is_true(F.col("r") > threshold).alias("is_high"),
     )
 
 

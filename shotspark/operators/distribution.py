@@ -25,7 +25,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     every_bin = df.sparkSession.range(0, 0 if low is None else bins, numPartitions=1)
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
-    place = F.least(F.floor(bins * (values.value - low) / (high - low)), F.lit(bins - 1))
+    place = F.least(F.floor(bins * (F.col("value") - low) / (high - low)), F.lit(bins - 1))
     counts = (
         values.select(place.alias("bin"), F.lit(1).alias("hit"))
         .unionByName(every_bin.select(F.col("id").alias("bin"), F.lit(0).alias("hit")))
@@ -33,9 +33,9 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         .agg(F.sum("hit").alias("row_count"))
     )
     return counts.select(
-        counts.bin.cast("int").alias("bin"),
-        (low + counts.bin * (high - low) / bins).alias("lower_edge"),
-        (low + (counts.bin + 1) * (high - low) / bins).alias("upper_edge"),
+        F.col("bin").cast("int").alias("bin"),
+        (low + F.col("bin") * (high - low) / bins).alias("lower_edge"),
+        (low + (F.col("bin") + 1) * (high - low) / bins).alias("upper_edge"),
         "row_count",
     )
 

@@ -6,7 +6,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotspark.functions.values import any_of, as_column, is_true
+from shotspark.functions.values import any_of, as_column
+from shotspark.operators.columns import exclude_where
 from shotspark.operators.partitions import spread
 
 # A row that stands for more events than this is expanded in slices, by many tasks.
@@ -73,7 +74,7 @@ def expand_outcomes(
     def stacked(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.inline(F.array(*cells))).drop(*counts)
 
-    small = _repeat_in_place(stacked(df.where(~is_true(is_large))), "_n", ordinal)
+    small = _repeat_in_place(stacked(exclude_where(df, is_large)), "_n", ordinal)
     large = _repeat_in_slices(stacked(df.where(is_large)), "_n", ordinal, slice_rows)
     return small.unionByName(large)
 

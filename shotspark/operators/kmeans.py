@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import schemas
-from shotspark.functions.values import computed_once, quoted, random_draw
-from shotspark.functions.vectors import squared_distance
-from shotspark.operators.batches import as_matrix
+from shotspark.functions.values import quoted, random_draw
+from shotspark.functions.vectors import as_matrix, squared_distance, squared_distances
 from shotspark.operators.partitions import spread
 from shotspark.operators.profile import column_moments
 from shotspark.sources.storage import write_table
@@ -46,15 +45,12 @@ class Centres:
 
     def nearest(self) -> Column:
         """The number of the centre nearest to the row; the lowest in a tie."""
-        distances = self._squared_distances()
+        distances = squared_distances(self.columns, self.points)
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def distance_to(self, cluster: Column) -> Column:
         """The Euclidean distance from the row to the centre with this number."""
-        return F.sqrt(F.get(self._squared_distances(), cluster))
-
-    def _squared_distances(self) -> Column:
-        return F.array(*(squared_distance(self.columns, point) for point in self.points))
+        return F.sqrt(F.get(squared_distances(self.columns, self.points), cluster))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the centres as a Parquet table with one row per cluster and feature."""
@@ -101,7 +97,7 @@ def fit_kmeans(
 def with_clusters(df: DataFrame, key: str, columns: Sequence[str], k: int, seed: int) -> DataFrame:
     """Fit k clusters and add each row's ``cluster``, from 0."""
     fit = fit_kmeans(df, key, columns, [k], seed).get(k)
-    return df.withColumn("cluster", computed_once(fit.means.nearest()) if fit else F.lit(0))
+    return df.withColumn("cluster", fit.means.nearest() if fit else F.lit(0))
 
 
 def cost_curve(df: DataFrame, key: str, columns: Sequence[str], max_k: int, seed: int) -> DataFrame:
@@ -166,7 +162,8 @@ def _assignment_totals(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = zeros()
-        for points in map(as_matrix, batches):
+        for batch in batches:
+            points = as_matrix(batch.columns)
             for fit, (now, before) in fits.items():
                 labels = _nearest(points, now.points)
                 moved = labels != (-1 if before is None else _nearest(points, before.points))

@@ -27,7 +27,7 @@ def _count_cells(
 def confusion_matrix(
     df: DataFrame, actual: str, predicted: str, classes: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Every (``actual``, ``predicted``) cell with its ``rows`` and ``share`` of the actual class."""
+    """Every (``actual``, ``predicted``) cell: its ``rows`` and ``share`` of the actual class."""
     counts, cells = _count_cells(df, actual, predicted, classes, weight)
     entries = [
         F.struct(
@@ -69,13 +69,14 @@ def classification_report(
         return line(classes[i], [ratio_or_zero(*part) for part in parts], support).alias(f"_{i}")
 
     numbers = range(len(classes))
-    lines = counts.select(*map(class_line, numbers), sum(cells[i][i] for i in numbers).alias("hits"))
-    by_class = [lines[f"_{i}"] for i in numbers]
+    hits = sum(cells[i][i] for i in numbers).alias("hits")
+    lines = counts.select(*map(class_line, numbers), hits)
+    by_class = [F.col(f"_{i}") for i in numbers]
     total, blank = sum(c.support for c in by_class), F.lit(None).cast("double")
-    macro = [sum(c[name] for c in by_class) / len(classes) for name in measures]
-    weighted = [ratio_or_zero(sum(c[name] * c.support for c in by_class), total) for name in measures]
+    macro = [sum(c[m] for c in by_class) / len(classes) for m in measures]
+    weighted = [ratio_or_zero(sum(c[m] * c.support for c in by_class), total) for m in measures]
     summaries = [
-        line("accuracy", [blank, blank, ratio_or_zero(lines.hits, total)], total),
+        line("accuracy", [blank, blank, ratio_or_zero(F.col("hits"), total)], total),
         line("macro avg", macro, total),
         line("weighted avg", weighted, total),
     ]

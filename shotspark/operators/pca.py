@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shotspark import schemas
-from shotspark.functions.vectors import dot_product
+from shotspark.functions.vectors import linear_map
 from shotspark.operators.correlation import pair_statistics
 from shotspark.operators.scaling import Scaler
 from shotspark.sources.storage import write_table
@@ -75,10 +75,12 @@ class PrincipalComponents:
 
         Scores beyond the number of features are 0.
         """
-        scaled = [f"{name}_z" for name in self.features]
-        weights = np.vstack([self.components, np.zeros((len(scores), len(scaled)))])
-        added = [dot_product(scaled, weights[i]).alias(name) for i, name in enumerate(scores)]
-        return self.scaler.apply(df, suffix="_z").select("*", *added).drop(*scaled)
+        means, deviations = np.reshape([self.scaler.scales[x] for x in self.features], (-1, 2)).T
+        leading = self.components[: len(scores)]
+        weights = np.zeros((len(scores), len(self.features)))
+        np.divide(leading, deviations, out=weights[: len(leading)], where=deviations > 0)
+        projected = linear_map(self.features, means, weights)
+        return df.withColumns({name: projected[i] for i, name in enumerate(scores)})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table with one row per feature."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotspark import schemas
-from shotspark.functions.values import finite_sql, is_true, quoted
+from shotspark.functions.values import finite_sql, is_true, quoted, string_array
 from shotspark.operators.columns import melt
 from shotspark.sources.tables import small_table
 
@@ -20,7 +20,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         f"count_if({finite_sql(name)})" if data_type == "double" else f"count({quoted(name)})"
         for name, data_type in df.dtypes
     )
-    names, types = (F.array(*map(F.lit, values)) for values in zip(*df.dtypes, strict=True))
+    names, types = (string_array(values) for values in zip(*df.dtypes, strict=True))
     counts = df.selectExpr(f"array({present}) AS present", "count(*) AS total_rows")
     return counts.select(F.posexplode("present"), "total_rows").select(
         F.col("pos").alias("column_index"),

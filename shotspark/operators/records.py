@@ -1,14 +1,19 @@
-"""From CSV lines with their own headers (see ``sources.csv_lines``) to tables."""
+"""From raw CSV files, each with its own header, to tables."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shotspark.functions.text import parse_double, parse_integer, without_null_tokens
-from shotspark.functions.values import any_of
+from shotspark.functions.values import computed_once, string_array
+from shotspark.schemas import BIGINT, DOUBLE, STRING, struct
+from shotspark.sources.csv_lines import CsvFiles
+
+MAX_COLUMNS = 10_000
 
 FIELD_COUNT = "field_count"
 BAD_INTEGER = "bad_integer"
@@ -17,47 +22,49 @@ BAD_NUMBER = "bad_number"
 _PARSERS = {"bigint": (parse_integer, BAD_INTEGER), "double": (parse_double, BAD_NUMBER)}
 
 # From the narrowest type to the widest; a column has the widest type that a value of it needs.
-_INFERRED_TYPES = ("bigint", "double", "string")
+_INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": STRING}
 
 
 def _fits_header() -> Column:
-    return F.size("fields") == F.size("header")
+    return F.size("fields") == F.col("width")
 
 
-def _value_under(header: str) -> Column:
-    """The line's value in the column with this exact header; null if the file has none."""
-    position = F.array_position("header", header).cast("int") - 1
-    return without_null_tokens(F.get("fields", position))
+def _with_values(files: CsvFiles, headers: Sequence[str]) -> DataFrame:
+    """The lines with their ``values`` under these headers; null where a file has no such column."""
+    fields = F.transform("positions", lambda position: F.get("fields", position))
+    values = F.transform(fields, without_null_tokens)
+    return files.lines(headers).withColumn("values", computed_once(values))
 
 
 def parse_records(
-    lines: DataFrame, schema: StructType, headers: Mapping[str, str] | None = None
+    files: CsvFiles, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Bind each line's fields to the declared bigint, double and string columns.
 
     Columns bind by exact name, or by their entry in ``headers``; absent ones are null and extra
     ones are ignored. Every line gives one row, with its ``file_path``, ``line_key`` and
     ``raw_line``, and with a ``reason`` that is null unless the line can't be loaded.
+
+    The columns of a type are parsed together as an array. One expression per column would generate
+    a method too long for the JVM to compile.
     """
-    headers = headers or {}
-    origin = ["file_path", "line_key", "raw_line"]
-    texts = lines.select(
-        *origin,
-        _fits_header().alias("_fits"),
-        *(_value_under(headers.get(name, name)).alias(name) for name in schema.names),
+    names = sorted(schema.names, key=lambda name: schema[name].dataType.simpleString())
+    lines = _with_values(files, [(headers or {}).get(name, name) for name in names])
+    columns, reasons = {}, [F.when(~_fits_header(), FIELD_COUNT)]
+    for kind, group in groupby(names, key=lambda name: schema[name].dataType.simpleString()):
+        group, first, source = list(group), len(columns), "values"
+        if kind in _PARSERS:
+            parse, reason = _PARSERS[kind]
+            texts, first, source = F.slice("values", first + 1, len(group)), 0, f"{kind}_values"
+            lines = lines.withColumn(source, computed_once(F.transform(texts, parse)))
+            lost = F.size(F.array_compact(source)) < F.size(F.array_compact(texts))
+            reasons.append(F.when(lost, reason))
+        columns |= {name: F.expr(f"`{source}`[{i}]") for i, name in enumerate(group, first)}
+    return lines.select(
+        *("file_path", "line_key", "raw_line"),
+        F.coalesce(*reasons).alias("reason"),
+        *(columns[name].alias(name) for name in schema.names),
     )
-    values, faults = [], {}
-    for field in schema:
-        value = text = texts[field.name]
-        if field.dataType.simpleString() != "string":
-            parse, reason = _PARSERS[field.dataType.simpleString()]
-            value = parse(text)
-            faults.setdefault(reason, []).append(text.isNotNull() & value.isNull())
-        values.append(value.alias(field.name))
-    reasons = [F.when(any_of(conditions), reason) for reason, conditions in faults.items()]
-    reason = F.coalesce(F.when(~texts["_fits"], FIELD_COUNT), *reasons).alias("reason")
-    # A generator, so that filters on the result don't parse the line again.
-    return texts.select(*origin, F.inline(F.array(F.struct(reason, *values))))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -70,35 +77,54 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select("file_path", "raw_line", "reason")
 
 
-def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def describe_columns(files: CsvFiles) -> DataFrame:
     """Each file's columns, with the type that their values need and the number of values.
 
     Every line with as many fields as its header counts. A column without values has no type.
     """
-    cells = lines.where(_fits_header()).select(
-        "file_path", F.posexplode("fields").alias("column_index", "text")
-    )
+    lines, text = files.lines().where(_fits_header()), F.col("text")
+    cells = lines.select("file_path", F.posexplode("fields").alias("column_index", "text"))
     needs = (
-        F.when(cells.text.rlike(r"\A-?[0-9]{1,18}\z"), 0)
-        .when(cells.text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), 1)
+        F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), 0)
+        .when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), 1)
         .otherwise(2)
     )
     seen = (
-        cells.where(without_null_tokens(cells.text).isNotNull())
+        cells.where(without_null_tokens(text).isNotNull())
         .groupBy("file_path", "column_index")
         .agg(F.max(needs).alias("needs"), F.count("*").alias("non_null"))
     )
-    columns = headers.select("file_path", F.posexplode("header").alias("column_index", "name"))
+    numbered = F.posexplode("header").alias("column_index", "column_name")
+    columns = files.headers().select("file_path", numbered)
     return columns.join(seen, ["file_path", "column_index"], "left").select(
         "file_path",
         "column_index",
-        F.col("name").alias("column_name"),
-        F.get(F.array(*map(F.lit, _INFERRED_TYPES)), F.col("needs")).alias("inferred_type"),
+        "column_name",
+        F.get(string_array(_INFERRED_TYPES), F.col("needs")).alias("inferred_type"),
         F.coalesce("non_null", F.lit(0)).alias("non_null"),
     )
 
 
-def stack_by_name(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+def infer_schema(files: CsvFiles) -> StructType:
+    """Every column that a file names, with the narrowest type that all its values fit."""
+    width = F.array_position(string_array(_INFERRED_TYPES), F.col("inferred_type"))
+    columns = describe_columns(files).groupBy("column_name")
+    found = take_columns(columns.agg(F.min("column_index"), F.max(width)))
+    # A column without any value is read as text.
+    types = [STRING, *_INFERRED_TYPES.values()]
+    in_order = sorted(found, key=lambda column: (column[1], column[0]))
+    return struct(**{name: types[widest or 0] for name, _, widest in in_order})
+
+
+def take_columns(columns: DataFrame) -> list[Row]:
+    """The rows of a table that has one per column name, which had better be few."""
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files name more than {MAX_COLUMNS} columns; do they have headers?")
+    return found
+
+
+def stack_by_name(files: CsvFiles, headers: Sequence[str]) -> DataFrame:
     """The lines that fit their own header, with one text column for each of ``headers``.
 
     Spark's column names ignore case, so headers that differ only in case get their position added.
@@ -106,6 +132,6 @@ def stack_by_name(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
     uses = Counter(header.lower() for header in headers)
     columns = []
     for position, header in enumerate(headers):
-        is_usable = header and uses[header.lower()] == 1
-        columns.append(_value_under(header).alias(header if is_usable else f"{header}#{position}"))
-    return lines.where(_fits_header()).select(*columns)
+        name = header if header and uses[header.lower()] == 1 else f"{header}#{position}"
+        columns.append(F.get("values", position).alias(name))
+    return _with_values(files, headers).where(_fits_header()).select(*columns)

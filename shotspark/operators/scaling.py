@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import schemas
-from shotspark.functions.values import double_literal, finite_sql, quoted, ratio_or_zero
+from shotspark.functions.values import (
+    double_literal,
+    finite_sql,
+    quoted,
+    ratio_or_zero,
+    string_array,
+)
 from shotspark.functions.vectors import double_array
 from shotspark.operators.profile import column_moments
 from shotspark.sources.storage import write_table
@@ -54,7 +60,7 @@ class Scaler:
 
     def scale(self, feature: Column, value: Column) -> Column:
         """The scaled value, for a long table that names its column in ``feature``."""
-        names = F.array(*map(F.lit, self.scales)).cast("array<string>")
+        names = string_array(self.scales)
         position = F.array_position(names, feature).cast("int") - 1
         origin, unit = (
             F.get(double_array([scale[part] for scale in self.scales.values()]), position)

@@ -16,7 +16,7 @@ from shotspark.sources.storage import materialize, materialize_measured
 
 # How many clusters one task compares with each other.
 CELL_ROWS = 4_096
-# An approximate step keeps at least this share of the clusters, which limits the harm done by walls.
+# An approximate step keeps at least this share of the clusters, to limit the harm of the walls.
 _KEEP_PER_STEP = 1 / 8
 # Heights below this are rounding noise.
 _NOISE = 1e-9
@@ -25,7 +25,7 @@ _NOISE = 1e-9
 def ward_tree(
     points: DataFrame, key: str, columns: Sequence[str], cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """The exact merge tree: (``step``, ``left``, ``right``, ``height``, ``size``), by rising height.
+    """The exact merge tree: (``step``, ``left``, ``right``, ``height``, ``size``), lowest first.
 
     ``key`` is a unique bigint and no value is missing. The merged cluster keeps the name ``left``.
     """
@@ -155,7 +155,9 @@ def _distinct_points(points: DataFrame, key: str, columns: Sequence[str]) -> Lev
     return Level.store(distinct, list(axes))
 
 
-def _with_point_names(points: DataFrame, key: str, columns: Sequence[str], first: Level) -> DataFrame:
+def _with_point_names(
+    points: DataFrame, key: str, columns: Sequence[str], first: Level
+) -> DataFrame:
     """Add ``_name``: the lowest key among the points that are equal to this one."""
     repeated = first.clusters().where("size > 1").select(*first.axes, F.col("name").alias("_name"))
     named = lookup_join(points.withColumns(_axes(columns)), repeated, first.axes)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shotspark import schemas
 from shotspark.functions.values import random_draw
+from shotspark.functions.vectors import as_matrix
 from shotspark.operators.ward import local
 from shotspark.operators.ward.grid import Grid
 from shotspark.sources.storage import materialize_measured
@@ -20,7 +21,7 @@ from shotspark.sources.storage import materialize_measured
 MAX_GRID_DEPTH = 14
 _SAMPLE_PER_CELL = 64
 # The most clusters that an approximate step hands to a task at once.
-_CLUSTERS_PER_GROUP = 2**20
+CLUSTERS_PER_GROUP = 2**20
 # Searches reach a little further than needed, and proofs stop a little short.
 _MARGIN = 1 + 1e-9
 
@@ -70,11 +71,11 @@ def draw_grid(level: Level, cell_rows: int, seed: int) -> Grid:
         thinned = F.pmod(random_draw(["name"], ~seed), F.lit(level.remaining)) < 2 * wanted
         shuffled = shuffled.where(thinned)
     sample = shuffled.limit(wanted).select(*level.axes).toArrow()
-    return Grid.fit(np.column_stack([column.to_numpy() for column in sample.columns]), depth, seed)
+    return Grid.fit(as_matrix(sample.columns), depth, seed)
 
 
 def finish(level: Level, max_height: float, clusters: int) -> Level:
-    """Merge the last cell's worth of clusters, until ``clusters`` remain or ``max_height`` stops."""
+    """Merge the last cell's worth of clusters, down to ``clusters`` or up to ``max_height``."""
 
     def merge_all(frame: pd.DataFrame) -> pd.DataFrame:
         cell = _clusters(frame, axes)
@@ -86,8 +87,10 @@ def finish(level: Level, max_height: float, clusters: int) -> Level:
     return Level.store(together.applyInPandas(merge_all, _level_schema(axes)), axes)
 
 
-def merge_roughly(level: Level, grid: Grid, max_height: float, keep: float, cell_rows: int) -> Level:
-    """Reduce every cell to the share ``keep`` of its clusters, as if the other cells didn't exist."""
+def merge_roughly(
+    level: Level, grid: Grid, max_height: float, keep: float, cell_rows: int
+) -> Level:
+    """Reduce every cell to the share ``keep`` of its clusters, as if there were no others."""
 
     def reduce_cell(frame: pd.DataFrame) -> pd.DataFrame:
         group = _clusters(frame, axes)
@@ -101,7 +104,7 @@ def merge_roughly(level: Level, grid: Grid, max_height: float, keep: float, cell
         return pd.concat(outcomes)
 
     axes = level.axes
-    shares = math.ceil(level.remaining / 2**grid.depth / _CLUSTERS_PER_GROUP)
+    shares = math.ceil(level.remaining / 2**grid.depth / CLUSTERS_PER_GROUP)
     return _per_cell(level, grid, reduce_cell, _level_schema(axes), shares)
 
 
@@ -116,8 +119,8 @@ def merge_inside_cells(level: Level, grid: Grid, max_height: float) -> Level:
         number, cell = int(frame["cell"].iloc[0]), _clusters(frame, axes)
 
         def max_cost(some: local.Clusters) -> np.ndarray:
-            to_wall = grid.clearance(number, some.mean) ** 2 * local.cost_factor(some.size, smallest)
-            return np.minimum(to_wall / _MARGIN, max_height**2)
+            to_wall = grid.clearance(number, some.mean) / _MARGIN
+            return np.minimum(to_wall**2 * local.cost_factor(some.size, smallest), max_height**2)
 
         outcome = _outcome(cell, local.agglomerate(cell, max_cost), axes)
         remains = (outcome["name"] == outcome["into"]).to_numpy()

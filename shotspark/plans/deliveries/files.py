@@ -18,6 +18,7 @@ from shotspark.operators.records import (
     parse_records,
     rejected,
     stack_by_name,
+    take_columns,
 )
 from shotspark.plans.stages import run_together
 from shotspark.sources.csv_lines import LATIN_1, CsvFiles, FolderFiles, PackedFiles, unpack_files
@@ -31,9 +32,6 @@ from shotspark.sources.storage import (
 )
 from shotspark.sources.tables import read_table, small_table
 
-# More distinct headers than this means that the files have no header lines at all.
-MAX_STACKED_COLUMNS = 10_000
-
 # The names under which the merged tables are published.
 _MERGED_NAMES = {
     league.REGULAR_SEASON: "Merged_Reg_Season.csv",
@@ -69,16 +67,16 @@ def parse_once(files: CsvFiles, numbered: bool = False) -> DataFrame:
 
     If ``numbered``, each gets a unique ``row_id``.
     """
-    records = parse_records(files.lines(), schemas.SHOT_COUNTS).drop("line_key")
+    records = parse_records(files, schemas.SHOT_COUNTS).drop("line_key")
     if numbered:
         records = records.withColumn("row_id", F.monotonically_increasing_id())
-    only_if_rejected = F.when(records.reason.isNotNull(), records.raw_line)
+    only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
     return materialize(records.withColumn("raw_line", only_if_rejected))
 
 
 def scan_shot_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the folder of shot files, each by its own header, into one typed table."""
-    return accepted(parse_records(shot_folder(spark, input_dir).lines(), schemas.SHOT_COUNTS))
+    return accepted(parse_records(shot_folder(spark, input_dir), schemas.SHOT_COUNTS))
 
 
 def rejected_shot_lines(
@@ -100,8 +98,7 @@ def rejected_shot_lines(
 
 def infer_file_schemas(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each file's columns and the types that their values need, to reveal drift before loading."""
-    files = shot_delivery(spark, input_dir)
-    return describe_columns(files.headers(), files.lines())
+    return describe_columns(shot_delivery(spark, input_dir))
 
 
 def union_files_by_name(
@@ -110,14 +107,11 @@ def union_files_by_name(
     """Stack all files into ``stacked``, unknown columns included, and report their coverage."""
     files = shot_delivery(spark, input_dir)
     names = files.headers().select(F.explode(F.array_distinct("header")).alias("name"))
-    columns = sorted(names.groupBy("name").count().take(MAX_STACKED_COLUMNS + 1))
-    if len(columns) > MAX_STACKED_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_STACKED_COLUMNS} columns")
-
+    columns = sorted(take_columns(names.groupBy("name").count()))
     coverage = []
     if columns:
         stacked = write_table(
-            stack_by_name(files.lines(), [name for name, _ in columns]),
+            stack_by_name(files, [name for name, _ in columns]),
             join_path(output_folder(spark, output_dir), "stacked"),
         )
         coverage = [
@@ -149,7 +143,7 @@ def route_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
 def load_player_lookup_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the ISO-8859-1 player files and keep each id's first line, by file name and line."""
     files = FolderFiles(spark, delivery_folder(spark, input_dir, "player_files"), encoding=LATIN_1)
-    records = parse_records(files.lines(), _PLAYER_LINE)
+    records = parse_records(files, _PLAYER_LINE)
     usable = records.where("reason IS NULL AND player_id IS NOT NULL")
     first = first_per_key(
         usable.select("player_id", "player_name", "file_path", "line_key"),

@@ -57,7 +57,7 @@ def clean_raw_folder(
 
 def reload_seasons(files: CsvFiles, store: str) -> None:
     """In the table ``store``, replace each season of which the ``files`` have a good row."""
-    rows = accepted(parse_records(files.lines(), schemas.SHOT_COUNTS))
+    rows = accepted(parse_records(files, schemas.SHOT_COUNTS))
     rows = with_season(rows.withColumnRenamed("file_path", "source_file"))
     overwrite_partitions(rows.select(*league.SEASON, *_STORED_COLUMNS), store, league.SEASON)
 

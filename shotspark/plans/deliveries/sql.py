@@ -53,7 +53,8 @@ PARSED = rf"""
                {", ".join(f"{_integer(name)} AS {name}" for name in _INTEGERS)},
                {", ".join(f"{_text(name)} AS {name}" for name in league.LABEL_COLUMNS)}
         FROM data_lines),
-    accepted AS (SELECT file_path AS source_file, {RAW_COLUMNS} FROM records WHERE reason IS NULL)"""
+    accepted AS (
+        SELECT file_path AS source_file, {RAW_COLUMNS} FROM records WHERE reason IS NULL)"""
 
 SCAN_SHOT_FILES = f"WITH {PARSED} SELECT source_file AS file_path, {RAW_COLUMNS} FROM accepted"
 

@@ -44,7 +44,7 @@ def train_classifier(
     categories: Mapping[str, int] | None = None,
 ) -> BoostedTrees:
     """Learn ``result`` from the model's features and any ``categories``, weighted by ``shots``."""
-    labelled = examples.withColumn("made", examples.result == league.MAKE)
+    labelled = examples.withColumn("made", F.col("result") == league.MAKE)
     features = [*FEATURES, *(categories or ())]
     return BoostedTrees.fit(labelled, features, "made", "shots", settings, categories)
 
@@ -52,7 +52,7 @@ def train_classifier(
 def with_predictions(rows: DataFrame, classifier: BoostedTrees) -> DataFrame:
     """Add the chance of a make, ``p_make``, and the likelier result as the ``prediction``."""
     scored = classifier.with_probability(rows, "p_make")
-    prediction = F.when(scored.p_make > 0.5, league.MAKE).otherwise(league.MISS)
+    prediction = F.when(F.col("p_make") > 0.5, league.MAKE).otherwise(league.MISS)
     return scored.withColumn("prediction", prediction)
 
 

@@ -87,7 +87,7 @@ def shot_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every complete regular-season shot, once per matching season row, as the model sees it."""
     positions = season_positions(read_seasons(spark, input_dir).eligible)
     shots = training_matrix(spark, input_dir, positions)
-    return shots.select(*MATRIX_KEY, *FEATURES, (shots.result == league.MAKE).alias("made"))
+    return shots.select(*MATRIX_KEY, *FEATURES, (F.col("result") == league.MAKE).alias("made"))
 
 
 def shot_train_test_split(spark: SparkSession, input_dir: str) -> DataFrame:

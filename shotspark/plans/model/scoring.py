@@ -97,7 +97,7 @@ def makes_over_expected(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(*named(shots=F.sum("shots"), makes=F.sum("makes"), expected_makes=expected))
     )
     seasons = season_positions(eligible).where("pos IS NOT NULL")
-    seasons = seasons.withColumn("pos", position_group(seasons.pos))
+    seasons = seasons.withColumn("pos", position_group(F.col("pos")))
     return lookup_join(seasons, materialize(totals), [*MATCH_KEY, "pos"], "inner").select(
         *("season_row_id", "player", "year", "shots", "makes", "expected_makes"),
         (F.col("makes") - F.col("expected_makes")).alias("makes_over_expected"),

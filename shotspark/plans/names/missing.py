@@ -43,7 +43,7 @@ def missing_name_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     shots, unnamed = F.sum("shots").alias("shots"), F.col("unnamed")
     per_season = _shooting_rows(read_buckets(spark, input_dir)).groupBy(*league.SEASON, "player_id")
     shooters = with_names(per_season.agg(shots), input_dir, "player")
-    shooters = shooters.withColumn("unnamed", shooters.player.isNull())
+    shooters = shooters.withColumn("unnamed", F.col("player").isNull())
     counts = named(
         shooters=F.count("*"),
         unnamed_shooters=F.count_if(unnamed),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league
+from shotspark.functions.values import string_array
 from shotspark.operators.kmeans import Centres, cost_curve, refine_centres, with_clusters
 from shotspark.plans.seasons.archetypes import ARCHETYPES
 from shotspark.plans.seasons.components import SCORES, with_scores
@@ -39,7 +40,7 @@ def archetype_kmeans(spark: SparkSession, input_dir: str) -> DataFrame:
 def position_started_kmeans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Start k-means from the means of the listed positions, and see who ``drifted`` to another."""
     points = _points(spark, input_dir)
-    listed = points.where(points.pos.isin(*league.POSITIONS))
+    listed = points.where(F.col("pos").isin(*league.POSITIONS))
     means = {pos: mean for pos, *mean in listed.groupBy("pos").avg(*SCORES).collect()}
     names = [pos for pos in league.POSITIONS if pos in means]
     if not names:
@@ -48,9 +49,9 @@ def position_started_kmeans(spark: SparkSession, input_dir: str) -> DataFrame:
     start = Centres(SCORES, np.array([means[pos] for pos in names]))
     (fit,) = refine_centres(points, [start], max_passes=DRIFT_PASSES, settled_share=0)
     assigned = points.withColumn("number", fit.assigning.nearest())
-    cluster = F.get(F.array(*map(F.lit, names)), assigned.number)
+    cluster = F.get(string_array(names), F.col("number"))
     return assigned.select(
-        "row_id", "pos", cluster, fit.means.distance_to(assigned.number), cluster != assigned.pos
+        "row_id", "pos", cluster, fit.means.distance_to(F.col("number")), cluster != F.col("pos")
     ).toDF(*_DRIFT.names)
 
 

@@ -69,10 +69,11 @@ def project_latest_season(
     rows = read_table(spark, input_dir, "player_seasons")
     latest = F.lit(rows.agg(F.max("year")).first()[0])
     path = join_path(output_folder(spark, output_dir), "components")
-    fit_components(PlayerSeasons.select_features(rows.where(rows.year < latest))).save(spark, path)
+    earlier = PlayerSeasons.select_features(rows.where(F.col("year") < latest))
+    fit_components(earlier).save(spark, path)
 
     model = PrincipalComponents.load(spark, path)
-    newest = PlayerSeasons(rows.where(rows.year == latest), model.features).eligible
+    newest = PlayerSeasons(rows.where(F.col("year") == latest), model.features).eligible
     scored = model.project(newest.where(F.lit(model.fitted_rows > 0)), SCORES)
     return scored.select("row_id", "player", "year", *SCORES)
 

@@ -105,8 +105,8 @@ def standardized_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per eligible season and kept feature, with its ``raw_value`` and its ``z`` score."""
     seasons = read_seasons(spark, input_dir)
     values = melt(seasons.eligible, seasons.features, keep=["row_id"])
-    z = seasons.fit_scaler().scale(values.feature, values.value)
-    return values.select("row_id", "feature", *named(raw_value=values.value, z=z))
+    z = seasons.fit_scaler().scale(F.col("feature"), F.col("value"))
+    return values.select("row_id", "feature", *named(raw_value=F.col("value"), z=z))
 
 
 JOBS = (

@@ -14,11 +14,15 @@ def _finite(name: str) -> str:
 
 
 def long_table(features: Sequence[str]) -> str:
-    """``player_seasons`` as (row_id, feature, x), with null for a missing value."""
+    """``player_seasons`` as (row_id, feature, x), with null for a missing value.
+
+    Each feature has one more row, without id or value, so that it appears even for an empty table.
+    """
     return f"""
         SELECT row_id, unnest({list(features)}) AS feature,
                unnest([{", ".join(map(_finite, features))}]) AS x
-        FROM player_seasons"""
+        FROM player_seasons
+        UNION ALL SELECT NULL, unnest({list(features)}), NULL"""
 
 
 ELIGIBLE = f"""
@@ -27,7 +31,7 @@ ELIGIBLE = f"""
     kept_values AS (SELECT * FROM candidates JOIN kept USING (feature)),
     complete AS (
         SELECT * FROM player_seasons
-        WHERE row_id NOT IN (SELECT row_id FROM kept_values WHERE x IS NULL)),
+        ANTI JOIN (SELECT row_id FROM kept_values WHERE x IS NULL) USING (row_id)),
     regulars AS (SELECT * FROM complete WHERE g > 40),
     eligible AS (SELECT * FROM regulars WHERE ({_finite("dws")} < 0) IS NOT TRUE),
     scaled AS (
@@ -95,7 +99,7 @@ WITH features AS ({long_table(league.FEATURES)}),
     correlated AS (
         SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS pair_rows,
                nullif(corr(a.x, b.x), 'nan'::DOUBLE) AS r
-        FROM features a JOIN features b USING (row_id) GROUP BY ALL)
+        FROM features a JOIN features b ON a.row_id IS NOT DISTINCT FROM b.row_id GROUP BY ALL)
 SELECT *, (r > 0.9) IS TRUE AS is_high FROM correlated"""
 
 HIGH_CORRELATION_COUNTS = f"""
@@ -118,7 +122,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
 POSITION_ONE_HOT = """
 WITH listed AS (SELECT row_id, pos FROM player_seasons WHERE pos IS NOT NULL),
     flags AS (
-        SELECT row_id, pos, unnest((SELECT list_sort(list(DISTINCT pos))[2:] FROM listed)) AS category
+        SELECT row_id, pos,
+               unnest((SELECT list_sort(list(DISTINCT pos))[2:] FROM listed)) AS category
         FROM listed)
 SELECT row_id, 'Pos_' || category AS indicator, pos = category AS is_set
 FROM flags WHERE category <> 'C'

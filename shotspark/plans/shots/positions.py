@@ -89,7 +89,7 @@ def position_shot_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     mix = make_rates(matched, "year", "pos_group", "attempt_type")
     all_types = Window.partitionBy("year", "pos_group")
-    return mix.withColumn("shot_share", mix.shots / F.sum("shots").over(all_types))
+    return mix.withColumn("shot_share", F.col("shots") / F.sum("shots").over(all_types))
 
 
 JOBS = (shots_with_positions, position_match_audit, position_shot_mix)

@@ -104,7 +104,7 @@ def latest_bucket_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = read_table(spark, input_dir, "shot_buckets")
     counts = F.struct(*league.COUNT_COLUMNS)
     newest = last_per_key(
-        rows.withColumn("alone", F.when(unmatchable, rows.row_id)),
+        rows.withColumn("alone", F.when(unmatchable, F.col("row_id"))),
         [*BUCKET_KEY, "alone"],
         ARRIVAL_ORDER,
         versions=F.count("*"),

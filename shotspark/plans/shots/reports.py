@@ -69,7 +69,7 @@ def opponent_shots_allowed(spark: SparkSession, input_dir: str) -> DataFrame:
 def playoff_shooting_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each player's playoff make rate against the same year's regular season, by shot type."""
     counts = by_shot_type(read_buckets(spark, input_dir, league.REGULAR_SEASON, league.PLAYOFFS))
-    key, regular = ["year", "player_id", "attempt_type"], counts.season_type != league.PLAYOFFS
+    key, regular = ["year", "player_id", "attempt_type"], F.col("season_type") != league.PLAYOFFS
     regular_shots, playoff_shots = sum_where("shots", regular), sum_where("shots", ~regular)
     measures = named(
         regular_shots=regular_shots,
@@ -101,9 +101,9 @@ def approx_season_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = with_names(buckets, input_dir, "player")
     measures = named(
         shots=F.sum("shots"),
-        games=distinct(rows.game_id),
-        shooters=distinct(rows.player_id),
-        unnamed_shooters=distinct(F.when(rows.player.isNull(), rows.player_id)),
+        games=distinct(F.col("game_id")),
+        shooters=distinct(F.col("player_id")),
+        unnamed_shooters=distinct(F.when(F.col("player").isNull(), F.col("player_id"))),
     )
     return rows.groupBy(*league.SEASON).agg(*measures)
 

@@ -1,14 +1,15 @@
-"""Raw CSV files as lines, each with the header of its own file.
+"""Raw CSV files as lines of fields.
 
 Spark's CSV source binds every file to one header by position, so files whose columns are in another
-order would silently swap values. Here the header travels with the line.
+order would silently swap values. Here each file's columns are found in its own header.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from string import punctuation
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark.functions.text import split_fields
-from shotspark.functions.values import computed_once, named
+from shotspark.functions.values import computed_once, named, string_array
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.partitions import spread
-from shotspark.sources.storage import folder_uri, make_folder, materialize
+from shotspark.sources.storage import full_uri, is_folder, make_folder, materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -29,6 +30,8 @@ WHOLE_FILE_BYTES = 16 * 2**20
 # The lines of a packed file are dealt out to tasks in runs of this many.
 LINES_PER_RUN = 2_000
 
+# A byte-order mark, and the CR of a CRLF.
+_NOISE = r"\A\x{FEFF}|\r(?=\n)"
 # Spark's file sources hide names that start with '_' or '.' and fail on ':'. Such a file is
 # unpacked under this prefix with its path URL-encoded, and gets its path back when it is read.
 _ESCAPED = "%%"
@@ -47,11 +50,11 @@ class CsvFiles(Protocol):
     def headers(self) -> DataFrame:
         """``file_path`` and ``header``, the column names, of each file that isn't empty."""
 
-    def lines(self) -> DataFrame:
+    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every line below a header, as ``raw_line`` and split into ``fields``.
 
-        It comes with its ``file_path``, its ``header``, and a ``line_key`` that sorts the file's
-        lines from top to bottom.
+        It comes with its ``file_path``, a ``line_key`` that sorts the file's lines from top to
+        bottom, its header's ``width`` and the ``positions`` of ``columns`` in it, -1 if absent.
         """
 
 
@@ -69,15 +72,15 @@ class PackedFiles:
         """See :class:`CsvFiles`."""
         return _headers(self.table)
 
-    def lines(self) -> DataFrame:
+    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """See :class:`CsvFiles`. A long file is parsed by many tasks."""
-        runs = spread(_line_runs(self.table), "file_path", "start", like=self.table)
+        runs = spread(_line_runs(self.table, columns), "file_path", "run", like=self.table)
         return _with_fields(_lines_of_runs(runs))
 
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """:class:`CsvFiles` in and below a folder; only those whose path is ``wanted`` are opened.
+    """:class:`CsvFiles` in and below a folder, or a single one. Only ``wanted`` paths are read.
 
     Small files are read whole, which takes one scan and no shuffle. Files above
     ``whole_file_bytes`` are read in splits, so one of any size is shared among tasks, and are then
@@ -101,16 +104,18 @@ class FolderFiles:
             headers = headers.unionByName(self._large_file_headers().drop("header_key"))
         return headers
 
-    def lines(self) -> DataFrame:
+    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """See :class:`CsvFiles`."""
-        lines = _lines_of_runs(_line_runs(self._small_files()))
+        lines = _lines_of_runs(_line_runs(self._small_files(), columns))
         if self._has_large_files:
-            more = lookup_join(self._large_file_lines, self._large_file_headers(), ["file_path"])
+            layouts = _with_layout(self._large_file_headers(), columns)
+            more = lookup_join(self._large_file_lines, materialize(layouts), ["file_path"])
             lines = lines.unionByName(more.where("line_key != header_key").drop("header_key"))
         return _with_fields(lines)
 
     def _scan(self, source: str) -> DataFrame:
-        prefix = urlparse(folder_uri(self.spark, self.folder)).path.rstrip("/") + "/"
+        root = urlsplit(full_uri(self.spark, self.folder)).path.rstrip("/")
+        prefix = (root if is_folder(self.spark, self.folder) else root.rpartition("/")[0]) + "/"
         absolute = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(?://[^/]*)?", "")
         # The metadata holds a URI, in which '+' stands for itself.
         relative = F.replace(F.substr(absolute, F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B"))
@@ -138,16 +143,16 @@ class FolderFiles:
 
     def _small_files(self) -> DataFrame:
         small = self._files.where(F.col("bytes") <= self.whole_file_bytes)
-        return small.select("file_path", self._decode(small.content).alias("csv_text"))
+        return small.select("file_path", self._decode(F.col("content")).alias("csv_text"))
 
     @cached_property
     def _large_file_lines(self) -> DataFrame:
-        """Stored, so that a line has the same key when headers are found and when they're skipped."""
+        """Stored, so that a line has the same key when headers are found and when skipped."""
         text = self._scan("text").where(F.col("bytes") > self.whole_file_bytes)
         lines = text.select(
             "file_path",
             _line_key("_metadata.file_block_start", F.monotonically_increasing_id()),
-            F.regexp_replace(self._decode(text.value), r"\r\z", "").alias("raw_line"),
+            F.regexp_replace(self._decode(F.col("value")), r"\r\z", "").alias("raw_line"),
         )
         return materialize(lines.where("raw_line != ''"))
 
@@ -170,12 +175,12 @@ def unpack_files(files: DataFrame, content: str, folder: str) -> None:
         F.col(content).cast("binary").alias("content"),
     )
     make_folder(files.sparkSession, folder)
-    write = partial(_write_files, folder_uri(files.sparkSession, folder))
+    write = partial(_write_files, full_uri(files.sparkSession, folder))
     contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = FileSystem.from_uri(quote(uri, safe=punctuation))
     for batch in batches:
         for name, content in zip(batch["name"], batch["content"], strict=True):
             with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
@@ -186,25 +191,26 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _headers(files: DataFrame) -> DataFrame:
     first_line = F.regexp_extract("csv_text", r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
     lines = files.select("file_path", computed_once(first_line).alias("line"))
-    return lines.where("line != ''").select("file_path", split_fields(lines.line).alias("header"))
-
-
-def _line_runs(files: DataFrame) -> DataFrame:
-    """Cut whole files into runs of ``lines``, with the header and the run's ``start``."""
-    text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
-    lines = F.array_remove(F.split(text, r"\r?\n"), "")
-    starts = F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_RUN))
-    return (
-        files.select("file_path", computed_once(lines).alias("lines"))
-        .where(F.size("lines") > 1)
-        .withColumn("start", F.explode(starts))
-        .select(
-            "file_path",
-            split_fields(F.get("lines", 0)).alias("header"),
-            "start",
-            F.slice("lines", F.col("start"), LINES_PER_RUN).alias("lines"),
-        )
+    header = split_fields(F.col("line")).alias("header")
+    return lines.where("line != ''").select("file_path", header)
+
+
+def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``header`` by its ``width`` and the ``positions`` of the columns."""
+    positions = F.transform(
+        string_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
     )
+    return files.withColumns({"width": F.size("header"), "positions": positions}).drop("header")
+
+
+def _line_runs(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cut whole files into numbered runs of ``lines``, each with its file's layout."""
+    lines = F.array_remove(F.split(F.regexp_replace("csv_text", _NOISE, ""), "\n"), "")
+    starts = F.sequence(F.lit(2), F.greatest(F.size("all"), F.lit(2)), F.lit(LINES_PER_RUN))
+    runs = F.transform(starts, lambda start: F.slice("all", start, LINES_PER_RUN))
+    files = files.select("file_path", computed_once(lines).alias("all"))
+    files = _with_layout(files.withColumn("header", split_fields(F.get("all", 0))), columns)
+    return files.select("*", F.posexplode_outer(runs).alias("run", "lines")).drop("all")
 
 
 def _line_key(block: str, position: Column) -> Column:
@@ -214,8 +220,8 @@ def _line_key(block: str, position: Column) -> Column:
 
 def _lines_of_runs(runs: DataFrame) -> DataFrame:
     lines = runs.select("*", F.posexplode("lines").alias("position", "raw_line"))
-    return lines.select("file_path", "header", _line_key("start", lines.position), "raw_line")
+    return lines.select("*", _line_key("run", F.col("position"))).drop("run", "lines", "position")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", computed_once(split_fields(lines.raw_line)))
+    return lines.withColumn("fields", computed_once(split_fields(F.col("raw_line"))))

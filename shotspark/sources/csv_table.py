@@ -12,7 +12,7 @@ from shotspark.operators.columns import conform
 # Values may hold line breaks, so a file is read by one task. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # Null is written as an empty field and empty text as "". The reader only tells them apart if its
 # token for null is something else, which no file holds.
 _UNUSED_TOKEN = "\uffff\x1fnull\x1f\uffff"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shotspark import league, schemas
 from shotspark.functions.values import is_true
-from shotspark.operators.columns import union_by_name
+from shotspark.operators.columns import exclude_where, union_by_name
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.retries import (
     CONNECTION_ERROR,
@@ -109,7 +109,7 @@ class LivePages:
             before = F.col("failures")
             after = before + is_true(F.col("failure").isin(*PASSING_FAILURES)).cast("int")
             due = F.col("finished") + policy.total_wait(after) - policy.total_wait(before)
-            pending = fetched.where(~is_true(usable)).select(
+            pending = exclude_where(fetched, usable).select(
                 "player_id", after.alias("failures"), due.alias("due")
             )
         return (

@@ -54,9 +54,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The full URI of an existing folder, as Spark reports it for the files in it."""
-    file_system, location = _locate(spark, folder)
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI of an existing file or folder, as it appears in Spark's file metadata."""
+    file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getPath().toUri().toString()
 
 

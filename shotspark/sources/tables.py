@@ -1,7 +1,6 @@
 """The input tables: ``<input_dir>/<name>.parquet``, each a file or a folder of files."""
 
 from collections.abc import Iterable, Sequence
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return reader.parquet(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of locally computed rows, such as fitted parameters, as a DataFrame."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -37,7 +37,7 @@ def stream_feature_moments(
     """Keep the candidate features' scaling statistics and variance test current."""
     seasons = stream_table(spark, input_dir, "player_seasons")
     moments = column_moments(seasons, league.CANDIDATE_FEATURES)
-    moments = moments.withColumn("kept", moments.variance > MIN_VARIANCE)
+    moments = moments.withColumn("kept", F.col("variance") > MIN_VARIANCE)
     folder = join_path(output_folder(spark, output_dir), "feature_moments")
     return upsert_rows(moments, folder, ["feature"])
 
@@ -53,7 +53,7 @@ def stream_assign_segments(
     saved = join_path(folder, "centres")
     if not is_finished(spark, saved):
         usable = usable_averages(read_table(spark, input_dir, "season_averages"))
-        earlier = usable.where(usable.season < F.lit(usable.agg(F.max("season")).first()[0]))
+        earlier = usable.where(F.col("season") < F.lit(usable.agg(F.max("season")).first()[0]))
         fit = fit_kmeans(earlier, "row_id", SEGMENT_FEATURES, [SEGMENTS], SEED).get(SEGMENTS)
         if fit is None:
             return small_table(spark, [], _ASSIGNMENTS)
@@ -89,7 +89,7 @@ def stream_score_shots(
     buckets = with_season(stream_table(spark, input_dir, "shot_buckets"))
     playoffs = of_season_types(buckets, league.PLAYOFFS)
     scored = model.score(matched_counts(playoffs, input_dir, season_positions(eligible)))
-    scored = scored.withColumn("expected_makes", scored.shots * scored.p_make)
+    scored = scored.withColumn("expected_makes", F.col("shots") * F.col("p_make"))
     return append_rows(scored.select(*_SCORES.names), folder)
 
 

@@ -1,5 +1,6 @@
 """Comparing results with what DuckDB or plain Python says they should be."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -42,14 +43,11 @@ def assert_same_table(actual, expected):
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
-def in_any_order(rows):
-    """Rows as tuples, in an order that depends only on their values."""
-    return sorted(map(tuple, rows), key=repr)
-
-
 def assert_rows(df, expected):
     """The DataFrame holds exactly these tuples, in any order."""
-    assert in_any_order(df.collect()) == in_any_order(expected)
+    got, wanted = (Counter(repr(tuple(row)) for row in rows) for rows in (df.collect(), expected))
+    unexpected, absent = list(got - wanted)[:5], list(wanted - got)[:5]
+    assert got == wanted, f"unexpected rows: {unexpected}; absent rows: {absent}"
 
 
 def physical_plan(df):

@@ -6,6 +6,7 @@ import pytest
 
 from shotspark.operators.joins import BROADCAST_SETTING
 from shotspark.session import build_session
+from tests.leagues import awkward_tables, write_league
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,22 @@ def medium_league(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_league(tmp_path_factory):
+    return write_league(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_league(tmp_path_factory):
+    return write_league(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def league_dir(request):
+    """The league that a test is parametrized with, by the name of its fixture."""
+    return request.getfixturevalue(f"{request.param}_league")
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for a while."""
