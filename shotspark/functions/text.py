@@ -54,6 +54,11 @@ def strip_text(column: Column | str) -> Column:
     return F.regexp_replace(as_column(column), r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
+def loose_spelling(name: Column | str) -> Column:
+    """The name as a key that ignores case, accents, Unicode form, spacing and asterisks."""
+    return F.collate(F.regexp_replace(as_column(name), r"(?U)[\s*]", ""), "UNICODE_CI_AI")
+
+
 def classify_text(column: Column | str, rules: Mapping[str, str], default: str) -> Column:
     """The class of the first rule whose key the text contains, literally and case-sensitively."""
     text = as_column(column)

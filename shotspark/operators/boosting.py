@@ -17,11 +17,15 @@ from shotspark.sources.tables import small_table
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Every tree level costs a Spark job, so the default is a few trees with a large step."""
+    """Every tree level costs a Spark job, so the default is a few trees with a large step.
+
+    ``min_leaf_share`` is the least share of the examples' weight that a leaf may hold.
+    """
 
     trees: int = 16
     depth: int = 4
     step: float = 0.3
+    min_leaf_share: float = 0.0
     seed: int = 42
 
 
@@ -66,6 +70,7 @@ class BoostedTrees:
             maxIter=settings.trees,
             maxDepth=settings.depth,
             stepSize=settings.step,
+            minWeightFractionPerNode=settings.min_leaf_share,
             maxBins=max([32, *categories.values()]),
             seed=settings.seed,
             checkpointInterval=50,

@@ -110,7 +110,7 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # These rows add nothing, but make sure that every pair appears even for an empty table.
     every_pair = df.sparkSession.createDataFrame(pa.Table.from_batches([nothing.to_batch()]))
     values = df.selectExpr(*(f"double({quoted(name)}) AS _{i}" for i, name in enumerate(columns)))
-    partials = values.mapInArrow(sum_partition, every_pair.schema).unionByName(every_pair)
+    partials = values.mapInArrow(sum_partition, every_pair.schema).union(every_pair.coalesce(1))
 
     pair, n = Window.partitionBy("a", "b"), F.col("n")
     for side in "ab":

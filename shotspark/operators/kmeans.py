@@ -8,7 +8,6 @@ with every scan shared by all the fits that haven't settled yet.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +29,8 @@ STARTS = 10
 MAX_PASSES = 100
 # A fit has settled when a pass moves at most this share of the rows to another cluster.
 SETTLED_SHARE = 0.02
+# The sums of up to this many tasks are collected as they are, which saves a stage in every pass.
+UNMERGED_TASKS = 64
 
 _STORED = schemas.struct(
     cluster=schemas.INT, position=schemas.INT, feature=schemas.STRING, value=schemas.DOUBLE
@@ -121,10 +122,11 @@ def refine_centres(
     """
     fits: dict[int, KMeansFit] = {}
     unsettled = {number: (start, None) for number, start in enumerate(starts)}
+    tasks = df.rdd.getNumPartitions()
     for _ in range(max_passes):
         if not unsettled:
             break
-        for number, totals in _assignment_totals(df, unsettled).items():
+        for number, totals in _assignment_totals(df, unsettled, tasks).items():
             centres = unsettled.pop(number)[0]
             rows, moved, cost, offsets = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
             shift = offsets / np.maximum(rows, 1)[:, None]
@@ -151,7 +153,7 @@ def _sum_by(labels: np.ndarray, values: np.ndarray, clusters: int) -> np.ndarray
 
 
 def _assignment_totals(
-    df: DataFrame, fits: dict[int, tuple[Centres, Centres | None]]
+    df: DataFrame, fits: dict[int, tuple[Centres, Centres | None]], tasks: int
 ) -> dict[int, np.ndarray]:
     """One scan. Per fit and centre: rows, newcomers, squared distance and offset per column."""
     columns = next(iter(fits.values()))[0].columns
@@ -178,9 +180,11 @@ def _assignment_totals(
         fit=schemas.BIGINT, cluster=schemas.BIGINT, **schemas.typed(names, schemas.DOUBLE)
     )
     partials = df.selectExpr(*_numbered(columns)).mapInArrow(sum_partition, schema)
+    if tasks > UNMERGED_TASKS:
+        partials = partials.groupBy("fit", "cluster").sum(*names)
     result = zeros()
-    for fit, cluster, *sums in partials.groupBy("fit", "cluster").sum(*names).collect():
-        result[fit][cluster] = sums
+    for fit, cluster, *sums in partials.collect():
+        result[fit][cluster] += sums
     return result
 
 
@@ -205,9 +209,8 @@ def _choose_starts(
         .limit(sample_rows)
     )
     copies = spread(sample.withColumn("_k", F.explode(F.array(*map(F.lit, ks)))), "_k")
-    choose = partial(_best_start, seed=seed, sample_rows=sample_rows)
     chosen = copies.groupBy("_k").applyInPandas(
-        lambda rows: choose(rows), "k int, centres array<double>"
+        lambda rows: _best_start(rows, seed, sample_rows), "k int, centres array<double>"
     )
     return {
         k: Centres(tuple(columns), np.reshape(centres, (-1, len(columns))))

@@ -59,7 +59,7 @@ def number_rows(
     )
     before = F.sum("_size").over(Window.partitionBy("_group").orderBy("_block")) - F.col("_size")
     shifts = sizes.select("_group", "_block", (before - F.col("_first")).alias("_shift"))
-    return lookup_join(blocks, shifts, ["_group", "_block"], "inner").select(
+    return lookup_join(blocks, materialize(shifts), ["_group", "_block"], "inner").select(
         *map(quoted, df.columns), (F.col("_position") + F.col("_shift")).alias(name)
     )
 

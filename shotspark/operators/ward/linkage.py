@@ -18,6 +18,7 @@ from shotspark.sources.storage import materialize, materialize_measured
 CELL_ROWS = 4_096
 # An approximate step keeps at least this share of the clusters, to limit the harm of the walls.
 _KEEP_PER_STEP = 1 / 8
+_JUMPS_PER_PASS = 2
 # Heights below this are rounding noise.
 _NOISE = 1e-9
 
@@ -54,7 +55,7 @@ def cut_tree(points: DataFrame, key: str, tree: DataFrame, cuts: Mapping[str, Co
     """Add one cluster column per cut, numbered from 1 in the order of the clusters' lowest keys.
 
     A cut is a condition on ``height`` or ``step`` that tells which merges of the tree to make.
-    Every point follows its chain of merges; each pass at least doubles the stretch it has covered.
+    Every point follows its chain of merges; each pass triples the stretch it has covered.
     """
     links = union_by_name(
         tree.where(made).select(F.lit(number).alias("cut"), "right", F.col("left").alias("root"))
@@ -63,9 +64,10 @@ def cut_tree(points: DataFrame, key: str, tree: DataFrame, cuts: Mapping[str, Co
     links, moved = materialize(links), True
     while moved:
         onward = links.select("cut", F.col("right").alias("root"), F.col("root").alias("next"))
-        jumped = lookup_join(links, onward, ["cut", "root"])
-        jumped, seen = materialize_measured(jumped, moved=F.count("next"))
-        links = jumped.select("cut", "right", F.coalesce("next", "root").alias("root"))
+        for _ in range(_JUMPS_PER_PASS):
+            links = lookup_join(links.drop("next"), onward, ["cut", "root"])
+            links = links.withColumn("root", F.coalesce("next", "root"))
+        links, seen = materialize_measured(links, moved=F.count("next"))
         moved = seen["moved"]
 
     labelled = points

@@ -24,6 +24,7 @@ from shotspark.plans.model.matrix import (
 from shotspark.plans.seasons.archetypes import with_archetypes
 from shotspark.plans.seasons.components import with_scores
 from shotspark.plans.seasons.eligibility import read_seasons
+from shotspark.plans.shots.counts import make_rates
 from shotspark.plans.shots.positions import season_positions
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, DOUBLE, STRING, struct, typed
@@ -33,6 +34,7 @@ from shotspark.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 SETTINGS = BoostingSettings(seed=SEED)
+CHANCE_BANDS = 20
 
 _SUMMARY = struct(**typed("input_rows input_columns train_rows test_rows", BIGINT), accuracy=DOUBLE)
 _COMPARISON = struct(feature_set=STRING, **typed("train_rows test_rows", BIGINT), accuracy=DOUBLE)
@@ -156,6 +158,20 @@ def shot_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return shot_report(experiment.test(experiment.train()))
 
 
+def shot_model_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predicted against real held-out make rates, to see if the chances can be taken literally.
+
+    Shots are grouped into bands of predicted chance, each named by its lower edge, ``p_from``.
+    """
+    experiment = Experiment.split(shot_model_matrix(spark, input_dir))
+    chance = F.col("p_make")
+    band = F.least(F.floor(chance * CHANCE_BANDS), F.lit(CHANCE_BANDS - 1))
+    tested = experiment.test(experiment.train()).withColumn("p_from", band / CHANCE_BANDS)
+    predicted = F.sum(chance * F.col("shots")) / F.sum("shots")
+    made = F.when(F.col("result") == league.MAKE, F.col("shots")).otherwise(0)
+    return make_rates(tested.withColumn("makes", made), "p_from", predicted_rate=predicted)
+
+
 def shot_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """The model's features, ranked by their percentage of its gain."""
     experiment = Experiment.split(shot_model_matrix(spark, input_dir))
@@ -185,6 +201,7 @@ JOBS = (
     shot_outcome_model,
     shot_model_confusion,
     shot_model_report,
+    shot_model_calibration,
     shot_feature_importance,
     shot_model_with_archetypes,
 )

@@ -1,6 +1,6 @@
 """Archetypes: Ward clusters of the eligible player seasons on their principal components."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
@@ -10,7 +10,7 @@ from shotspark.operators.joins import lookup_join
 from shotspark.operators.ward import cut_tree, ward_clusters, ward_tree
 from shotspark.plans.seasons.components import SCORES, fit_components, with_scores
 from shotspark.plans.seasons.eligibility import IDENTITY, PlayerSeasons, read_seasons
-from shotspark.plans.shots.positions import MATCH_KEY, shooter_totals
+from shotspark.plans.shots.positions import MATCH_KEY, position_group, shooter_totals
 from shotspark.plans.stages import run_together
 from shotspark.sources.csv_table import CsvTable
 from shotspark.sources.storage import (
@@ -99,6 +99,15 @@ def archetype_profiles(
     )
 
 
+def archetype_position_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each archetype's members by listed position, to see how far the two groupings agree."""
+    scored = with_scores(read_seasons(spark, input_dir)).select("row_id", "pos", *SCORES)
+    group = F.when(F.col("pos").isNotNull(), position_group(F.col("pos"))).alias("pos_group")
+    mix = with_archetypes(scored).groupBy("cluster", group).agg(F.count("*").alias("members"))
+    all_positions = Window.partitionBy("cluster")
+    return mix.withColumn("share", F.col("members") / F.sum("members").over(all_positions))
+
+
 def shooting_against_archetype(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each eligible season's make rate next to that of its whole archetype."""
 
@@ -141,6 +150,7 @@ JOBS = (
     player_archetypes,
     archetypes_by_count,
     archetype_profiles,
+    archetype_position_mix,
     shooting_against_archetype,
     ward_merge_tree,
     ward_exact_cut,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
-from shotspark.functions.values import all_finite
+from shotspark.functions.values import all_finite, named
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.kmeans import cost_curve, with_clusters
 from shotspark.operators.ordering import sample_per_group
@@ -75,6 +75,13 @@ def season_segments(
     return segmented.select("row_id", "player_id", "season", *_PLOTTED, "cluster")
 
 
+def segment_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each segment's size and its mean on every segment feature, to tell what it stands for."""
+    means = named(members=F.count("*"), **{name: F.avg(name) for name in SEGMENT_FEATURES})
+    segmented = _segmented(read_table(spark, input_dir, "season_averages"))
+    return segmented.groupBy("cluster").agg(*means)
+
+
 def segment_scatter_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """A plot-sized random sample of every segment, with the segment's full size."""
     segmented = _segmented(read_table(spark, input_dir, "season_averages"))
@@ -84,4 +91,10 @@ def segment_scatter_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     return sized.select("row_id", "cluster", "cluster_rows", *_PLOTTED)
 
 
-JOBS = (standardized_season_averages, season_elbow_curve, season_segments, segment_scatter_sample)
+JOBS = (
+    standardized_season_averages,
+    season_elbow_curve,
+    season_segments,
+    segment_profiles,
+    segment_scatter_sample,
+)

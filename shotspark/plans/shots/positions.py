@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shotspark import league
+from shotspark.functions.text import loose_spelling
 from shotspark.functions.values import named
 from shotspark.operators.joins import lookup_join
 from shotspark.plans.seasons.eligibility import read_seasons
 from shotspark.plans.shots.counts import by_shot_type, expand_shots, make_rates, read_buckets
 from shotspark.plans.shots.lookups import with_names
+from shotspark.sources.tables import read_table
 
 MATCH_KEY = ("year", "player")
 
@@ -79,6 +81,22 @@ def position_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def respelled_season_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Shooters whose shots are lost only because the statistics spell their name differently.
+
+    For each year and ``player`` without a season row of exactly that name, ``listed_as`` is the
+    first of the ``spellings`` that differ from it only in case, accents, spacing or an asterisk.
+    """
+    loose = loose_spelling("player").alias("loose")
+    listed = read_table(spark, input_dir, "player_seasons").select(*MATCH_KEY).distinct()
+    spellings = listed.groupBy("year", loose).agg(
+        *named(listed_as=F.min("player"), spellings=F.count("*"))
+    )
+    lost = shooter_totals(spark, input_dir).join(listed, list(MATCH_KEY), "left_anti")
+    found = lookup_join(lost.select("*", loose), spellings, ["year", "loose"], "inner")
+    return found.select(*MATCH_KEY, "shots", "listed_as", "spellings")
+
+
 def position_shot_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """By year, how each position divides its shots among the types and how well it makes them."""
     positions = counted_positions(read_seasons(spark, input_dir).eligible)
@@ -92,4 +110,4 @@ def position_shot_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return mix.withColumn("shot_share", F.col("shots") / F.sum("shots").over(all_types))
 
 
-JOBS = (shots_with_positions, position_match_audit, position_shot_mix)
+JOBS = (shots_with_positions, position_match_audit, respelled_season_names, position_shot_mix)

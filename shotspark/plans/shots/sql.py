@@ -233,6 +233,18 @@ SELECT *, CASE WHEN season_rows = 0 THEN 'no_season_row' WHEN eligible_rows = 0
                WHEN eligible_rows = 1 THEN 'matched' ELSE 'multiplied' END AS verdict
 FROM audited"""
 
+RESPELLED_SEASON_NAMES = rf"""
+WITH {SHOTS},
+    spelled AS (
+        SELECT *, lower(strip_accents(regexp_replace(player, '[\s\pZ*]', '', 'g'))) AS loose
+        FROM (SELECT year, player, count(*) AS shots FROM shots
+              ANTI JOIN player_seasons USING (year, player)
+              WHERE season_type = 'Reg Season' GROUP BY ALL
+              UNION SELECT year, player, NULL FROM player_seasons))
+SELECT year, lost.player, lost.shots, min(listed.player) AS listed_as, count(*) AS spellings
+FROM spelled lost JOIN spelled listed USING (year, loose)
+WHERE lost.shots IS NOT NULL AND listed.shots IS NULL GROUP BY ALL"""
+
 POSITION_SHOT_MIX = f"""
 WITH {POSITIONED},
     mix AS (

@@ -180,6 +180,9 @@ def _player_seasons(draw):
         }
         for row_id in range(120)
     ]
+    for row in rows:
+        if (row["player"], row["year"]) == (" Bo Ré ", 2024):
+            row["player"] = draw.choice(["BO RE*", "Bo  Re\u0301"])
     return rows + [row | {"row_id": 1000 + i} for i, row in enumerate(rows[:6] * 2)]
 
 

@@ -126,7 +126,9 @@ class TestWardClusters:
 
 
 class TestKMeans:
-    def test_passes_match_plain_lloyd_and_an_empty_centre_stays(self, spark):
+    @pytest.mark.parametrize("tasks", [0, 64])
+    def test_passes_match_plain_lloyd_and_an_empty_centre_stays(self, spark, monkeypatch, tasks):
+        monkeypatch.setattr("shotspark.operators.kmeans.UNMERGED_TASKS", tasks)
         values = blobs(300)
         df, keys, names = as_points(spark, values)
         start = Centres(tuple(names), np.vstack([values[:3], values[:1], [[99, 99, 99]]]))

@@ -63,6 +63,14 @@ def test_the_single_reports_describe_the_same_model(spark, medium_league, evalua
     assert_rows(evaluation.shot_model_report(spark, medium_league), evaluated("report").collect())
 
 
+def test_calibration_groups_the_held_out_predictions(spark, medium_league, evaluated):
+    held_out = evaluated("predictions").toPandas().eval("made = result == 'Make'")
+    bands = held_out.groupby((held_out.p_make * 20 // 1 / 20).rename("p_from"))
+    expected = bands.agg({"made": ["size", "sum", "mean"], "p_make": "mean"}).reset_index()
+    calibration = evaluation.shot_model_calibration(spark, medium_league).toPandas()
+    assert_allclose(calibration.sort_values("p_from"), expected)
+
+
 def test_importances_are_ranked_percentages(spark, medium_league):
     ranked = evaluation.shot_feature_importance(spark, medium_league).toPandas().sort_values("rank")
     assert sorted(ranked.feature) == sorted(FEATURES) and list(ranked["rank"]) == [*range(1, 12)]

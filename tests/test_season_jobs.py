@@ -100,6 +100,10 @@ def test_segments_and_their_reports(spark, league_dir, tmp_path):
     assert_good_kmeans(rows[FEATURES], result.cluster, 8, slack=1.1)
     assert_allclose(result.drop(columns="cluster"), rows[result.columns[:-1]])
 
+    members = rows[FEATURES].groupby(result.cluster)
+    profiles = segments.segment_profiles(spark, league_dir).toPandas().set_index("cluster")
+    assert_allclose(profiles.sort_index(), np.column_stack([members.size(), members.mean()]))
+
     def written(name):
         return spark.read.parquet(str(tmp_path / "segments" / name))
 
@@ -186,6 +190,11 @@ def test_archetypes_and_what_is_said_about_them(spark, medium_league, tmp_path):
     assert_allclose(profiles.mean_z[model.kept], model.standardize(means), atol=1e-9)
     assert list(profiles.members.age) == list(labels.value_counts().sort_index())
 
+    pos = seasons.pos.where(seasons.pos.isin([*league.GUARDS_AND_FORWARDS, None]), "C").fillna("")
+    mix = archetypes.archetype_position_mix(spark, medium_league).toPandas().fillna("")
+    shares = pos.groupby(labels).value_counts(normalize=True).to_dict()
+    assert mix.set_index(["cluster", "pos_group"]).share.to_dict() == pytest.approx(shares)
+
     shots = run_sql(SHOTS_WITH_POSITIONS, medium_league).to_pandas()
     made = (shots.result == "Make").groupby(shots.season_row_id)
     own = pd.DataFrame({"shots": made.size(), "makes": made.sum()}).reindex(scores.index).fillna(0)
