@@ -10,8 +10,7 @@ from shotspark.functions.values import as_column
 # The ways in which delivered files write a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
 
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_QUOTING = r'\A"|"\z|"(")'
+_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: Column) -> Column:
@@ -19,16 +18,10 @@ def split_fields(line: Column) -> Column:
 
     Spark's CSV parser pads or cuts a line to fit its schema; this keeps the true field count.
     """
-
-    def unquote(field: Column) -> Column:
-        return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(
-            field
-        )
-
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(
-        F.split(line, ",")
-    )
+    # A line holds no line feed, so that can stand in for the commas outside quotes.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def without_null_tokens(field: Column) -> Column:

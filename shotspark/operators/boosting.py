@@ -22,10 +22,10 @@ class BoostingSettings:
     ``min_leaf_share`` is the least share of the examples' weight that a leaf may hold.
     """
 
-    trees: int = 16
-    depth: int = 4
-    step: float = 0.3
-    min_leaf_share: float = 0.0
+    trees: int = 12
+    depth: int = 3
+    step: float = 0.4
+    min_leaf_share: float = 0.005
     seed: int = 42
 
 

@@ -205,6 +205,8 @@ def _choose_starts(
     sample = (
         df.withColumns({"_importance": importance, "_uniform": uniform})
         .selectExpr(*_numbered(columns), "_importance", "_importance / _uniform AS _priority")
+        # Thinning first keeps every task from sending a full sample of its own.
+        .where(F.col("_priority") >= moments[columns[0]].n / (2 * sample_rows))
         .orderBy(F.desc("_priority"))
         .limit(sample_rows)
     )

@@ -29,11 +29,13 @@ def _fits_header() -> Column:
     return F.size("fields") == F.col("width")
 
 
-def _with_values(files: CsvFiles, headers: Sequence[str]) -> DataFrame:
-    """The lines with their ``values`` under these headers; null where a file has no such column."""
-    fields = F.transform("positions", lambda position: F.get("fields", position))
-    values = F.transform(fields, without_null_tokens)
-    return files.lines(headers).withColumn("values", computed_once(values))
+def _field(position: Column) -> Column:
+    return F.get("fields", position)
+
+
+def _text(number: int) -> Column:
+    """The line's value in one of the columns asked for; null if its file has no such column."""
+    return without_null_tokens(F.expr(f"get(fields, positions[{number}])"))
 
 
 def parse_records(
@@ -45,21 +47,24 @@ def parse_records(
     ones are ignored. Every line gives one row, with its ``file_path``, ``line_key`` and
     ``raw_line``, and with a ``reason`` that is null unless the line can't be loaded.
 
-    The columns of a type are parsed together as an array. One expression per column would generate
+    The numbers of a type are parsed together as an array. One expression per column would generate
     a method too long for the JVM to compile.
     """
     names = sorted(schema.names, key=lambda name: schema[name].dataType.simpleString())
-    lines = _with_values(files, [(headers or {}).get(name, name) for name in names])
+    lines = files.lines([(headers or {}).get(name, name) for name in names])
     columns, reasons = {}, [F.when(~_fits_header(), FIELD_COUNT)]
     for kind, group in groupby(names, key=lambda name: schema[name].dataType.simpleString()):
-        group, first, source = list(group), len(columns), "values"
-        if kind in _PARSERS:
-            parse, reason = _PARSERS[kind]
-            texts, first, source = F.slice("values", first + 1, len(group)), 0, f"{kind}_values"
-            lines = lines.withColumn(source, computed_once(F.transform(texts, parse)))
-            lost = F.size(F.array_compact(source)) < F.size(F.array_compact(texts))
-            reasons.append(F.when(lost, reason))
-        columns |= {name: F.expr(f"`{source}`[{i}]") for i, name in enumerate(group, first)}
+        group, first = list(group), len(columns)
+        if kind == "string":
+            columns |= {name: _text(number) for number, name in enumerate(group, first)}
+            continue
+        parse, reason = _PARSERS[kind]
+        texts = F.transform(F.slice("positions", first + 1, len(group)), _field)
+        lines = lines.withColumn(f"{kind}s", computed_once(F.transform(texts, parse)))
+        columns |= {name: F.expr(f"{kind}s[{number}]") for number, name in enumerate(group)}
+        parsed = F.size(F.array_compact(f"{kind}s"))
+        present = F.size(F.array_compact(F.transform(texts, without_null_tokens)))
+        reasons.append(F.when((parsed < len(group)) & (parsed < present), reason))
     return lines.select(
         *("file_path", "line_key", "raw_line"),
         F.coalesce(*reasons).alias("reason"),
@@ -133,5 +138,5 @@ def stack_by_name(files: CsvFiles, headers: Sequence[str]) -> DataFrame:
     columns = []
     for position, header in enumerate(headers):
         name = header if header and uses[header.lower()] == 1 else f"{header}#{position}"
-        columns.append(F.get("values", position).alias(name))
-    return _with_values(files, headers).where(_fits_header()).select(*columns)
+        columns.append(_text(position).alias(name))
+    return files.lines(headers).where(_fits_header()).select(*columns)

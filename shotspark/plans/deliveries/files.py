@@ -4,7 +4,9 @@ A delivery named ``shot_files`` or ``player_files`` is either a folder of that n
 folder, or a Parquet table of that name into which the files are packed, one per row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
@@ -30,7 +32,7 @@ from shotspark.sources.storage import (
     scratch_folder,
     write_table,
 )
-from shotspark.sources.tables import read_table, small_table
+from shotspark.sources.tables import read_table, small_table, stream_table
 
 # The names under which the merged tables are published.
 _MERGED_NAMES = {
@@ -54,12 +56,20 @@ def shot_folder(spark: SparkSession, input_dir: str) -> FolderFiles:
     return FolderFiles(spark, delivery_folder(spark, input_dir, "shot_files"), is_top_level_csv)
 
 
-def shot_delivery(spark: SparkSession, input_dir: str) -> CsvFiles:
+def shot_delivery(
+    spark: SparkSession, input_dir: str, wanted: Callable[[Column], Column] = is_top_level_csv
+) -> CsvFiles:
     """The same files, read where they are: a packed delivery stays packed."""
     if is_folder(spark, join_path(input_dir, "shot_files")):
-        return shot_folder(spark, input_dir)
-    packed = read_table(spark, input_dir, "shot_files")
-    return PackedFiles(packed.where(is_top_level_csv("file_path")))
+        return FolderFiles(spark, join_path(input_dir, "shot_files"), wanted)
+    return PackedFiles(read_table(spark, input_dir, "shot_files").where(wanted(F.col("file_path"))))
+
+
+def arriving_shot_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same files as a stream of packed rows."""
+    if is_folder(spark, join_path(input_dir, "shot_files")):
+        return shot_folder(spark, input_dir).arrivals()
+    return stream_table(spark, input_dir, "shot_files").where(is_top_level_csv("file_path"))
 
 
 def parse_once(files: CsvFiles, numbered: bool = False) -> DataFrame:
@@ -133,7 +143,8 @@ def route_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
         "merged_output": recode(kind, _MERGED_NAMES),
     }
     is_read = is_top_level_csv("file_path")
-    return read_table(spark, input_dir, "shot_files").select(
+    every_file = shot_delivery(spark, input_dir, wanted=F.isnotnull).listing()
+    return every_file.select(
         "file_path",
         is_read.alias("is_read"),
         *(F.when(is_read, route).alias(name) for name, route in routes.items()),

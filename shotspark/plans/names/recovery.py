@@ -81,13 +81,17 @@ def recovered_names(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_recovered_names(
     wanted: DataFrame, source: PageSource, policy: RetryPolicy, folder: str
 ) -> DataFrame:
-    """Look the ids up, write the ``recovered`` and the ``failed`` ones, and return the former."""
+    """Look the ids up, and write and return the ``recovered`` names.
+
+    Beside them go the ``failed`` ids and a ``summary`` of how many ids were wanted and failed.
+    """
     resolved = materialize(resolve_names(wanted, source, policy))
+    summary = resolved.agg(*named(wanted_ids=F.count("*"), failed_ids=F.count("reason")))
     recovered, _, (ids, failures) = run_together(
         wanted.sparkSession,
         lambda: write_table(_recovered(resolved), join_path(folder, "recovered")),
         lambda: write_table(_failed(resolved), join_path(folder, "failed")),
-        lambda: resolved.agg(F.count("*"), F.count("reason")).first(),
+        lambda: write_table(summary, join_path(folder, "summary")).first(),
     )
     log.info("%d shooters had no name; the lookup failed for %d of them", ids, failures)
     return recovered

@@ -51,19 +51,19 @@ def full_study_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
     def write_shots() -> None:
-        shots.write(expand_shots(quarters.read(spark), labelled=True))
+        shots.write(expand_shots(quarters.read_checked(spark), labelled=True))
 
     def write_merged() -> None:
-        merged.write(recode_shots(shots.read(spark)))
+        merged.write(recode_shots(shots.read_checked(spark)))
 
     def write_names() -> None:
-        unnamed = shots.read(spark).where("player IS NULL AND player_id IS NOT NULL")
+        unnamed = shots.read_checked(spark).where("player IS NULL AND player_id IS NOT NULL")
         wanted = unnamed.select("player_id").distinct()
         write_recovered_names(wanted, logged_pages(spark, input_dir), DEFAULT_POLICY, names)
 
     def write_model() -> None:
         positions = season_positions(read_archetypes(spark, output_dir))
-        write_evaluation(matrix_of_merged_shots(merged.read(spark), positions), model)
+        write_evaluation(matrix_of_merged_shots(merged.read_checked(spark), positions), model)
 
     def clean() -> tuple[str, str]:
         quarters_run = run_stage(spark, quarters.path, write_quarters)

@@ -25,4 +25,6 @@ def build_session(
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Local files are cheap to open, and a small input should still keep all cores busy.
+        builder = builder.config("spark.sql.files.openCostInBytes", "1m")
     return builder.config(map=dict(settings or {})).getOrCreate()

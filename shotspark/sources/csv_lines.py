@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shotspark.functions.text import split_fields
 from shotspark.functions.values import computed_once, named, string_array
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.partitions import spread
+from shotspark.schemas import BIGINT, BINARY, STRING, TIMESTAMP, struct
 from shotspark.sources.storage import full_uri, is_folder, make_folder, materialize
+from shotspark.sources.tables import stream_reader
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -30,8 +33,8 @@ WHOLE_FILE_BYTES = 16 * 2**20
 # The lines of a packed file are dealt out to tasks in runs of this many.
 LINES_PER_RUN = 2_000
 
-# A byte-order mark, and the CR of a CRLF.
-_NOISE = r"\A\x{FEFF}|\r(?=\n)"
+_BINARY_FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+
 # Spark's file sources hide names that start with '_' or '.' and fail on ':'. Such a file is
 # unpacked under this prefix with its path URL-encoded, and gets its path back when it is read.
 _ESCAPED = "%%"
@@ -113,7 +116,13 @@ class FolderFiles:
             lines = lines.unionByName(more.where("line_key != header_key").drop("header_key"))
         return _with_fields(lines)
 
-    def _scan(self, source: str) -> DataFrame:
+    def arrivals(self) -> DataFrame:
+        """The files as a stream of packed rows. Each is read whole, and empty ones never appear."""
+        files = self._scan("binaryFile", stream_reader(self.spark, _BINARY_FILE))
+        modified_at, csv_text = F.col("modificationTime"), self._decode(F.col("content"))
+        return files.select("file_path", *named(modified_at=modified_at, csv_text=csv_text))
+
+    def _scan(self, source: str, reader: DataStreamReader | None = None) -> DataFrame:
         root = urlsplit(full_uri(self.spark, self.folder)).path.rstrip("/")
         prefix = (root if is_folder(self.spark, self.folder) else root.rpartition("/")[0]) + "/"
         absolute = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(?://[^/]*)?", "")
@@ -123,7 +132,8 @@ class FolderFiles:
         unescaped = F.try_url_decode(F.substr(path, F.lit(len(_ESCAPED) + 1)))
         path = F.coalesce(F.when(path.startswith(_ESCAPED), unescaped), path)
         return (
-            self.spark.read.load(self.folder, source, recursiveFileLookup=True, lineSep="\n")
+            (reader or self.spark.read)
+            .load(self.folder, source, recursiveFileLookup=True, lineSep="\n")
             .withColumns({"file_path": path, "bytes": F.col("_metadata.file_size")})
             .where(self.wanted(F.col("file_path")))
         )
@@ -205,7 +215,9 @@ def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _line_runs(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut whole files into numbered runs of ``lines``, each with its file's layout."""
-    lines = F.array_remove(F.split(F.regexp_replace("csv_text", _NOISE, ""), "\n"), "")
+    text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
+    text = F.when(F.col("csv_text").startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(text, "\n"), "")
     starts = F.sequence(F.lit(2), F.greatest(F.size("all"), F.lit(2)), F.lit(LINES_PER_RUN))
     runs = F.transform(starts, lambda start: F.slice("all", start, LINES_PER_RUN))
     files = files.select("file_path", computed_once(lines).alias("all"))

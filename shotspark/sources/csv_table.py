@@ -61,6 +61,12 @@ class CsvTable:
             .toDF(*self.schema.names)
         )
 
+    def read_checked(self, spark: SparkSession) -> DataFrame:
+        """Like :meth:`read`, but tries a first row now, before any work is built on the table."""
+        rows = self.read(spark)
+        rows.first()
+        return rows
+
     def _stored_schema(self) -> StructType:
         headers = {**self.headers, **{name: name for name in self.partition_by}}
         return StructType(

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +40,14 @@ class KeyedTable:
         """Whether a snapshot has been written to its end."""
         return bool(self._current_versions())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned DataFrame."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current rows; later writes don't affect the returned DataFrame.
+
+        ``keys`` is a condition on the key columns, applied before snapshot and updates are joined.
+        """
         versions = [self._read_version(name) for name in self._current_versions()]
+        if keys is not None:
+            versions = [version.where(keys) for version in versions]
         if not versions:
             return small_table(self.spark, [], self.schema)
         snapshot, *updates = versions

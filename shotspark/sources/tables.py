@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shotspark import schemas
@@ -25,13 +26,16 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(input_dir, name)), schemas.TABLES[name], name)
 
 
+def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of arriving files that skips none of them."""
+    # By default Spark ignores a new file that is a week older than the newest one it has seen.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that are in it or are added to it later."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
-    # By default Spark ignores a new file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    path = table_path(input_dir, name)
+    reader, path = stream_reader(spark, schemas.TABLES[name]), table_path(input_dir, name)
     # The stream source takes a folder or a pattern, so a lone file is named by a pattern.
     return reader.parquet(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league
-from shotspark.functions.filenames import is_top_level_csv
 from shotspark.functions.values import named, sum_where
 from shotspark.operators.dedup import last_per_key
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.records import accepted, rejected
-from shotspark.plans.deliveries.files import parse_once
+from shotspark.plans.deliveries.files import arriving_shot_files, parse_once
 from shotspark.plans.shots.cleaning import MERGED_SEASON_TYPES, name_quarters
 from shotspark.plans.shots.counts import (
     by_shot_type,
@@ -64,8 +63,7 @@ def stream_shot_files(
             lambda: summaries.upsert(_summarize_files(files, records)),
         )
 
-    arriving = stream_table(spark, input_dir, "shot_files").where(is_top_level_csv("file_path"))
-    for_each_batch(arriving, folder, load)
+    for_each_batch(arriving_shot_files(spark, input_dir), folder, load)
     return summaries.read()
 
 
@@ -133,7 +131,7 @@ def stream_corrected_game_totals(
         if buckets.exists():
             # The range lets Parquet skip the stored pages of other games.
             first, last = arrived.agg(F.min("game_id"), F.max("game_id")).first()
-            stored = buckets.read().where(F.col("game_id").between(F.lit(first), F.lit(last)))
+            stored = buckets.read(F.col("game_id").between(F.lit(first), F.lit(last)))
             touched = arrived.select(*_PLAYER_GAME).distinct()
             arrived = arrived.unionByName(lookup_join(stored, touched, _PLAYER_GAME, "left_semi"))
         newest = buckets.upsert(last_per_key(arrived, BUCKET_KEY, ARRIVAL_ORDER))

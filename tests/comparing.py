@@ -1,6 +1,8 @@
 """Comparing results with what DuckDB or plain Python says they should be."""
 
 from collections import Counter
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,13 @@ import numpy as np
 import pyarrow as pa
 
 from shotspark import schemas
+from shotspark.catalog import all_jobs
+
+
+def statement(name):
+    """The SQL that the job's package gives for it, if any."""
+    module = all_jobs()[name].__module__.rpartition(".")[0] + ".sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 def run_sql(sql, input_dir):
@@ -29,7 +38,7 @@ def _in_order(table):
 
 def assert_same_table(actual, expected):
     """Equal names, types and rows in any order; doubles may differ by rounding."""
-    actual = actual.toArrow()
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)

@@ -1,56 +1,16 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, and every job runs on no rows."""
 
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shotspark.catalog import all_jobs
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, run_sql, statement
 
 JOBS = all_jobs()
-
-
-def statement(name):
-    package = JOBS[name].__module__.rpartition(".")[0]
-    if importlib.util.find_spec(f"{package}.sql"):
-        return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
-    return None
-
-
 EXACT_JOBS = [name for name in JOBS if statement(name)]
 
-
-@pytest.mark.parametrize("league_dir", ["medium", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement(spark, name, league_dir):
-    assert_same_table(JOBS[name](spark, league_dir), run_sql(statement(name), league_dir))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "clean_raw_folder",
-        "lookup_name_conflicts",
-        "scaled_box_stats",
-        "shot_model_matrix",
-        "shot_sequence_numbers",
-        "shots_with_positions",
-        "stream_merged_shots",
-        "upsert_delivered_games",
-    ],
-)
-def test_job_gives_the_same_without_broadcasts(spark, name, awkward_league, without_broadcasts):
-    assert_same_table(JOBS[name](spark, awkward_league), run_sql(statement(name), awkward_league))
-
-
-def test_weeks_do_not_depend_on_the_session_time_zone(spark, awkward_league, configured):
-    name = "stream_weekly_make_rates"
-    with configured({"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        weeks = JOBS[name](spark, awkward_league)
-        assert_same_table(weeks, run_sql(statement(name), awkward_league))
-
-
-# The jobs whose result has a fixed number of rows, even without input.
+# The other jobs have no rows without input, but for these.
 FIXED_ROWS = {
     "full_study_run": 7,
     "prune_correlated_features": 41,
@@ -61,6 +21,30 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the jobs of this module's selected tests ahead of them, several at a time."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    pool, running = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, league = (test.callspec.params[key] for key in ("name", "league_dir"))
+            folder = request.getfixturevalue(f"{league}_league")
+            running[name, folder] = pool.submit(run, name, folder)
+    yield lambda name, folder: running.pop((name, folder)).result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("league_dir", ["medium", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_statement(results, name, league_dir):
+    assert_same_table(results(name, league_dir), run_sql(statement(name), league_dir))
+
+
+@pytest.mark.parametrize("league_dir", ["empty"], indirect=True)
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
-def test_other_job_copes_with_empty_tables(spark, name, empty_league):
-    assert len(JOBS[name](spark, empty_league).collect()) == FIXED_ROWS.get(name, 0)
+def test_other_job_copes_with_empty_tables(results, name, league_dir):
+    assert results(name, league_dir).num_rows == FIXED_ROWS.get(name, 0)

@@ -69,6 +69,8 @@ def test_every_wanted_id_is_recovered_or_reported(spark, league_dir, tmp_path):
     assert names and failed
     assert_rows(recovery.unresolved_player_ids(spark, league_dir), failed)
     assert_rows(spark.read.parquet(str(tmp_path / "names" / "failed")), failed)
+    summary = spark.read.parquet(str(tmp_path / "names" / "summary"))
+    assert_rows(summary, [(len(names) + len(failed), len(failed))])
 
 
 def test_an_empty_lookup_keeps_its_schema(spark, empty_league, tmp_path):

@@ -18,6 +18,7 @@ from shotspark.plans.seasons.sql import ELIGIBLE_PLAYER_SEASONS
 from shotspark.plans.shots import quality
 from shotspark.plans.shots import sql as shots_sql
 from shotspark.plans.stages import run_stage
+from shotspark.streaming.shots import stream_shot_files
 from tests import brute_force
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.leagues import HEADER, as_table, awkward_tables, csv_line, write_league
@@ -69,6 +70,14 @@ def test_a_delivery_may_be_a_plain_folder(spark, tmp_path):
     games = loading.upsert_delivered_games(spark, tmp_path)
     assert_rows(games.select("origin", "source_file"), [("delivered", "a_po_.csv")])
 
+    stream_shot_files(spark, tmp_path, tmp_path / "out")
+    for name in ("b c.csv", "notes.txt"):
+        (tmp_path / "shot_files" / name).write_text(HEADER)
+    loaded = [("a_po_.csv", None, "Playoffs", 1, 1, 1), ("b c.csv", None, "Unknown", 0, 0, 0)]
+    assert_rows(stream_shot_files(spark, tmp_path, tmp_path / "out"), loaded)
+    routes = files.route_source_files(spark, tmp_path).select("file_path", "is_read")
+    assert_rows(routes, [("a_po_.csv", True), ("b c.csv", True), ("notes.txt", False)])
+
 
 def test_player_files_keep_each_ids_first_line(spark, awkward_league):
     expected = [

@@ -63,7 +63,7 @@ def test_csv_tables_are_sorted_across_files_and_replaced(spark, tmp_path, config
 def test_csv_tables_refuse_other_headers(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        CsvTable(str(tmp_path), struct(a=BIGINT, b=BIGINT)).read(spark).collect()
+        CsvTable(str(tmp_path), struct(a=BIGINT, b=BIGINT)).read_checked(spark)
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 400, 10**9])
