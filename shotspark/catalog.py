@@ -1,9 +1,11 @@
-"""All jobs by name, for the command line."""
+"""All jobs by name, and their options, for the command line."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import is_dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +29,26 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def takes(job: Job, parameter: str) -> bool:
-    """Whether the job has this parameter, such as ``output_dir``."""
-    return parameter in inspect.signature(job).parameters
+def options_of(job: Job) -> dict[str, Any]:
+    """The job's plain options with their defaults, including the fields of its settings objects."""
+    options = {}
+    for name, default in _defaults(job).items():
+        options |= vars(default) if is_dataclass(default) else {name: default}
+    return {name: value for name, value in options.items() if isinstance(value, int | float | str)}
+
+
+def arguments_for(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
+    """The keyword arguments that give the job those of the options that it has."""
+    arguments = {}
+    for name, default in _defaults(job).items():
+        if is_dataclass(default):
+            changes = {field: options[field] for field in vars(default) if field in options}
+            arguments[name] = replace(default, **changes)
+        elif name in options:
+            arguments[name] = options[name]
+    return arguments
+
+
+def _defaults(job: Job) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}

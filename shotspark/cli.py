@@ -1,15 +1,16 @@
 """The command line: list the jobs, run one, or import a CSV file as an input table."""
 
 import argparse
+import ast
 import logging
 from collections.abc import Sequence
+from typing import Any
 
-from shotspark.catalog import all_jobs, summary, takes
+from shotspark.catalog import all_jobs, arguments_for, options_of, summary
 from shotspark.plans.deliveries.importing import import_csv
 from shotspark.session import build_session
 from shotspark.sources.csv_lines import UTF_8
 from shotspark.sources.csv_table import CsvTable
-from shotspark.sources.pages import LivePages
 from shotspark.sources.storage import join_path, write_table
 
 log = logging.getLogger(__name__)
@@ -18,12 +19,32 @@ log = logging.getLogger(__name__)
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:32}{summary(job).replace('``', '')}")
+        if options := options_of(job):
+            print(" " * 32 + " ".join(f"{option}={value}" for option, value in options.items()))
+
+
+def _option(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
+def _check_run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    if arguments.save and not arguments.output:
+        parser.error("--save needs --output")
+    defaults = options_of(all_jobs()[arguments.job])
+    for name, value in arguments.set:
+        if name not in defaults:
+            parser.error(f"{arguments.job} has no option {name}")
+        if isinstance(value, str) != isinstance(defaults[name], str):
+            parser.error(f"{name} takes a value like {defaults[name]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    given = {"output_dir": arguments.output, "site": arguments.site and LivePages(arguments.site)}
-    options = {name: value for name, value in given.items() if takes(job, name)}
+    options = arguments_for(job, dict(arguments.set, output_dir=arguments.output))
     result = job(build_session(arguments.local), arguments.input, **options)
     if arguments.save:
         path = join_path(arguments.output, "results", arguments.job)
@@ -57,7 +78,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="the folder that the job writes to")
     run.add_argument("--save", choices=["parquet", "csv"], help="keep the result in the output")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    run.add_argument("--site", metavar="URL", help="what live_page_fetch appends player ids to")
+    run.add_argument(
+        "--set",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="OPTION=VALUE",
+        help="change one of the options that 'list' shows for the job",
+    )
     run.set_defaults(command=_run)
 
     load = commands.add_parser("import", parents=[common], help="import CSV as an input table")
@@ -80,8 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.command is _run and arguments.save and not arguments.output:
-        parser.error("--save needs --output")
+    if arguments.command is _run:
+        _check_run(parser, arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shotspark").setLevel(logging.INFO)
     arguments.command(arguments)

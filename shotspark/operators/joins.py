@@ -23,18 +23,25 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     at_most: int | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Equi-join in which a single key may hold much of ``facts``. Null keys match nothing.
+    """Equi-join in which a single key may hold much of ``facts``.
 
     A lookup that is checked to be small is broadcast, so ``facts`` isn't shuffled at all. A larger
     one is joined by a shuffle in which the rows of hot keys are split over many tasks.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A caller that has counted the
-    lookup can say that it has ``at_most`` so many rows, which may save measuring it.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing, or
+    each other if ``null_safe``. A caller that has counted the lookup can say that it has
+    ``at_most`` so many rows, which may save measuring it.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     on = list(on)
+    if null_safe:
+        # Structs are equal if their fields are, null ones included.
+        key = F.struct(*map(quoted, on))
+        facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key).drop(*on)
+        return lookup_join(facts, lookup, ["_key"], how, at_most).drop("_key")
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if _spark_will_broadcast(lookup, limit):
         return facts.join(lookup, on, how)

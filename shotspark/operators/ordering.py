@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shotspark.functions.values import as_column, quoted, random_draw
+from shotspark.functions.values import as_column, named, quoted, random_draw
 from shotspark.operators.joins import lookup_join
 from shotspark.sources.storage import materialize
 
@@ -51,15 +51,11 @@ def number_rows(
         position = size_before("_block")
     blocks = blocks.withColumn("_block", F.spark_partition_id()).withColumn("_position", position)
 
-    # Structs with null fields are equal in a join, so null groups need no special care.
-    group = F.struct(F.lit(0), *map(quoted, within))
-    blocks = materialize(blocks).withColumn("_group", group)
-    sizes = blocks.groupBy("_group", "_block").agg(
-        F.sum(size).alias("_size"), F.min("_position").alias("_first")
-    )
-    before = F.sum("_size").over(Window.partitionBy("_group").orderBy("_block")) - F.col("_size")
-    shifts = sizes.select("_group", "_block", (before - F.col("_first")).alias("_shift"))
-    return lookup_join(blocks, materialize(shifts), ["_group", "_block"], "inner").select(
+    blocks, piece = materialize(blocks), [*within, "_block"]
+    sizes = blocks.groupBy(*piece).agg(*named(_size=F.sum(size), _first=F.min("_position")))
+    before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_block")) - F.col("_size")
+    shifts = materialize(sizes.select(*piece, (before - F.col("_first")).alias("_shift")))
+    return lookup_join(blocks, shifts, piece, "inner", null_safe=True).select(
         *map(quoted, df.columns), (F.col("_position") + F.col("_shift")).alias(name)
     )
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ FIELD_COUNT = "field_count"
 BAD_INTEGER = "bad_integer"
 BAD_NUMBER = "bad_number"
 
-_PARSERS = {"bigint": (parse_integer, BAD_INTEGER), "double": (parse_double, BAD_NUMBER)}
+_PARSERS = {BIGINT: (parse_integer, BAD_INTEGER), DOUBLE: (parse_double, BAD_NUMBER)}
 
 # From the narrowest type to the widest; a column has the widest type that a value of it needs.
 _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": STRING}
@@ -38,6 +38,13 @@ def _text(number: int) -> Column:
     return without_null_tokens(F.expr(f"get(fields, positions[{number}])"))
 
 
+def _has_unparsed(texts: Column, numbers: Column) -> Column:
+    """Whether a text is neither a number nor a way to write null."""
+    parsed = F.size(F.array_compact(numbers))
+    present = F.size(F.array_compact(F.transform(texts, without_null_tokens)))
+    return (parsed < F.size(numbers)) & (parsed < present)
+
+
 def parse_records(
     files: CsvFiles, schema: StructType, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -50,21 +57,17 @@ def parse_records(
     The numbers of a type are parsed together as an array. One expression per column would generate
     a method too long for the JVM to compile.
     """
-    names = sorted(schema.names, key=lambda name: schema[name].dataType.simpleString())
-    lines = files.lines([(headers or {}).get(name, name) for name in names])
-    columns, reasons = {}, [F.when(~_fits_header(), FIELD_COUNT)]
-    for kind, group in groupby(names, key=lambda name: schema[name].dataType.simpleString()):
-        group, first = list(group), len(columns)
-        if kind == "string":
-            columns |= {name: _text(number) for number, name in enumerate(group, first)}
-            continue
-        parse, reason = _PARSERS[kind]
-        texts = F.transform(F.slice("positions", first + 1, len(group)), _field)
-        lines = lines.withColumn(f"{kind}s", computed_once(F.transform(texts, parse)))
-        columns |= {name: F.expr(f"{kind}s[{number}]") for number, name in enumerate(group)}
-        parsed = F.size(F.array_compact(f"{kind}s"))
-        present = F.size(F.array_compact(F.transform(texts, without_null_tokens)))
-        reasons.append(F.when((parsed < len(group)) & (parsed < present), reason))
+    by_type = {kind: [f.name for f in schema if f.dataType == kind] for kind in (STRING, *_PARSERS)}
+    lines = files.lines([(headers or {}).get(name, name) for name in chain(*by_type.values())])
+    columns = {name: _text(number) for number, name in enumerate(by_type[STRING])}
+    reasons = [F.when(~_fits_header(), FIELD_COUNT)]
+    for kind, (parse, reason) in _PARSERS.items():
+        names, numbers = by_type[kind], f"{kind.simpleString()}s"
+        if names:
+            texts = F.transform(F.slice("positions", len(columns) + 1, len(names)), _field)
+            lines = lines.withColumn(numbers, computed_once(F.transform(texts, parse)))
+            columns |= {name: F.expr(f"{numbers}[{i}]") for i, name in enumerate(names)}
+            reasons.append(F.when(_has_unparsed(texts, F.col(numbers)), reason))
     return lines.select(
         *("file_path", "line_key", "raw_line"),
         F.coalesce(*reasons).alias("reason"),

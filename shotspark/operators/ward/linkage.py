@@ -137,6 +137,8 @@ def _merge_exactly(levels: list[Level], max_height: float, clusters: int, cell_r
         if levels[-1].remaining > cell_rows:
             levels.append(steps.merge_across_cells(levels[-1], grid, max_height))
             if not levels[-1].merged:
+                if math.isinf(max_height):
+                    raise ValueError("no two clusters can be merged; are all values finite?")
                 return
     levels.append(steps.finish(levels[-1], max_height, clusters))
 

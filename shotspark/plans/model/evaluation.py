@@ -146,19 +146,25 @@ def shot_outcome_model(
     return write_evaluation(shot_model_matrix(spark, input_dir), folder, settings)
 
 
-def shot_model_confusion(spark: SparkSession, input_dir: str) -> DataFrame:
+def shot_model_confusion(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """The held-out confusion matrix, as counts and as shares of each true result."""
     experiment = Experiment.split(shot_model_matrix(spark, input_dir))
-    return shot_confusion(experiment.test(experiment.train()))
+    return shot_confusion(experiment.test(experiment.train(settings)))
 
 
-def shot_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def shot_model_report(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """Held-out accuracy, and precision, recall and F1 for misses and makes."""
     experiment = Experiment.split(shot_model_matrix(spark, input_dir))
-    return shot_report(experiment.test(experiment.train()))
+    return shot_report(experiment.test(experiment.train(settings)))
 
 
-def shot_model_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
+def shot_model_calibration(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """Predicted against real held-out make rates, to see if the chances can be taken literally.
 
     Shots are grouped into bands of predicted chance, each named by its lower edge, ``p_from``.
@@ -166,19 +172,23 @@ def shot_model_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
     experiment = Experiment.split(shot_model_matrix(spark, input_dir))
     chance = F.col("p_make")
     band = F.least(F.floor(chance * CHANCE_BANDS), F.lit(CHANCE_BANDS - 1))
-    tested = experiment.test(experiment.train()).withColumn("p_from", band / CHANCE_BANDS)
+    tested = experiment.test(experiment.train(settings)).withColumn("p_from", band / CHANCE_BANDS)
     predicted = F.sum(chance * F.col("shots")) / F.sum("shots")
     made = F.when(F.col("result") == league.MAKE, F.col("shots")).otherwise(0)
     return make_rates(tested.withColumn("makes", made), "p_from", predicted_rate=predicted)
 
 
-def shot_feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+def shot_feature_importance(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """The model's features, ranked by their percentage of its gain."""
     experiment = Experiment.split(shot_model_matrix(spark, input_dir))
-    return _ranked_importances(spark, experiment.train())
+    return _ranked_importances(spark, experiment.train(settings))
 
 
-def shot_model_with_archetypes(spark: SparkSession, input_dir: str) -> DataFrame:
+def shot_model_with_archetypes(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """Held-out accuracy without and with the shooter's archetype, on the same split."""
     archetypes = with_archetypes(with_scores(read_seasons(spark, input_dir)))
     positions = materialize(season_positions(archetypes, "cluster"))
@@ -186,7 +196,7 @@ def shot_model_with_archetypes(spark: SparkSession, input_dir: str) -> DataFrame
     experiment = Experiment.split(training_matrix(spark, input_dir, positions), ["cluster"])
 
     def trial(name: str, categories: Mapping[str, int]) -> tuple:
-        right = experiment.accuracy(experiment.train(categories=categories))
+        right = experiment.accuracy(experiment.train(settings, categories))
         return name, experiment.holdout.train_rows, experiment.holdout.test_rows, right
 
     rows = run_together(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shotspark import league
 from shotspark.functions.values import named
-from shotspark.operators.boosting import BoostedTrees
+from shotspark.operators.boosting import BoostedTrees, BoostingSettings
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.scaling import Scaler
-from shotspark.plans.model.evaluation import train_classifier, with_predictions
+from shotspark.plans.model.evaluation import SETTINGS, train_classifier, with_predictions
 from shotspark.plans.model.matrix import (
     MATRIX_KEY,
     NUMBERS,
@@ -38,7 +38,7 @@ class ShotModel:
     classifier: BoostedTrees
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> "ShotModel":
+    def fit(cls, counts: DataFrame, settings: BoostingSettings = SETTINGS) -> "ShotModel":
         """Train on :func:`regular_season_counts`, in a single scan and without expanding them."""
         outcomes = {league.MAKE: F.col("makes"), league.MISS: F.col("shots") - F.col("makes")}
         totals = [F.sum(n * F.col("season_rows")).alias(result) for result, n in outcomes.items()]
@@ -47,7 +47,7 @@ class ShotModel:
         examples = examples.unpivot(features, list(outcomes), "result", "shots")
         examples = materialize(examples.where("shots > 0"))
         scaler = Scaler.fit_min_max(examples, NUMBERS)
-        return cls(scaler, train_classifier(scaler.apply(examples, SCALED)))
+        return cls(scaler, train_classifier(scaler.apply(examples, SCALED), settings))
 
     def score(self, counts: DataFrame) -> DataFrame:
         """Add ``p_make`` and ``prediction`` to matched counts. An untrained model scores none."""
@@ -72,12 +72,15 @@ def regular_season_counts(spark: SparkSession, input_dir: str, eligible: DataFra
 
 
 def score_playoff_shots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = SETTINGS,
 ) -> DataFrame:
     """Save the regular-season model in ``shot_model``; score the playoffs with the loaded copy."""
     eligible = read_seasons(spark, input_dir).eligible
     path = join_path(output_folder(spark, output_dir), "shot_model")
-    ShotModel.fit(regular_season_counts(spark, input_dir, eligible)).save(spark, path)
+    ShotModel.fit(regular_season_counts(spark, input_dir, eligible), settings).save(spark, path)
 
     playoffs = read_buckets(spark, input_dir, league.PLAYOFFS)
     counts = matched_counts(playoffs, input_dir, season_positions(eligible))
@@ -85,13 +88,15 @@ def score_playoff_shots(
     return shots.select(*MATRIX_KEY, "p_make", "prediction")
 
 
-def makes_over_expected(spark: SparkSession, input_dir: str) -> DataFrame:
+def makes_over_expected(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """Each player season's makes against what the model expects from the shots it took."""
     eligible = read_seasons(spark, input_dir).eligible
     counts = regular_season_counts(spark, input_dir, eligible)
     expected = F.sum(F.col("shots") * F.col("p_make"))
     totals = (
-        ShotModel.fit(counts)
+        ShotModel.fit(counts, settings)
         .score(counts)
         .groupBy(*MATCH_KEY, "pos")
         .agg(*named(shots=F.sum("shots"), makes=F.sum("makes"), expected_makes=expected))

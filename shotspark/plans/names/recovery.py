@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 OK = 200
 REQUEST_ORDER = ("fetched_at", "fetch_id")
 DEFAULT_POLICY = RetryPolicy()
+DEFAULT_SITE = LivePages()
 
 
 def _name_paragraphs() -> Column:
@@ -148,13 +149,12 @@ def live_page_fetch(
     input_dir: str,
     output_dir: str | None = None,
     policy: RetryPolicy = DEFAULT_POLICY,
-    site: LivePages | None = None,
+    site: LivePages = DEFAULT_SITE,
 ) -> DataFrame:
     """Request every unnamed shooter's page from the live site, and return how each lookup ended.
 
     All responses are written to ``fetched_pages``, ready to be added to ``player_pages``.
     """
-    site = site or LivePages()
     responses = write_table(
         site.responses(_wanted(spark, input_dir), _yields_name(), policy),
         join_path(output_folder(spark, output_dir), "fetched_pages"),

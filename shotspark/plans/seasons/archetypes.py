@@ -31,9 +31,9 @@ ARCHETYPES = 5
 _KEPT_FEATURES = schemas.struct(position=schemas.INT, feature=schemas.STRING)
 
 
-def with_archetypes(scored: DataFrame) -> DataFrame:
+def with_archetypes(scored: DataFrame, height: float = CUT_HEIGHT) -> DataFrame:
     """Replace the rows' component scores by their archetype, ``cluster``."""
-    return ward_clusters(scored, "row_id", SCORES, height=CUT_HEIGHT).drop(*SCORES)
+    return ward_clusters(scored, "row_id", SCORES, height=height).drop(*SCORES)
 
 
 def _labelled_table(folder: str, seasons: PlayerSeasons) -> CsvTable:
@@ -52,7 +52,7 @@ def read_archetypes(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def player_archetypes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, height: float = CUT_HEIGHT
 ) -> DataFrame:
     """Give every eligible season its archetype, by Ward linkage cut at a fixed height.
 
@@ -62,23 +62,24 @@ def player_archetypes(
     folder = join_path(output_folder(spark, output_dir), "archetypes")
     seasons = read_seasons(spark, input_dir)
     kept = small_table(spark, enumerate(seasons.features), _KEPT_FEATURES).coalesce(1)
+    table = _labelled_table(folder, seasons)
     labelled, *_ = run_together(
         spark,
-        lambda: _labelled_table(folder, seasons).write(with_archetypes(with_scores(seasons))),
+        lambda: table.write(with_archetypes(with_scores(seasons), height)),
         lambda: write_table(kept, join_path(folder, "features")),
         lambda: write_table(seasons.funnel(), join_path(folder, "funnel")),
     )
     return labelled.select(*IDENTITY, "cluster")
 
 
-def archetypes_by_count(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Five Ward archetypes, numbered by falling size, however large the table is."""
+def archetypes_by_count(spark: SparkSession, input_dir: str, count: int = ARCHETYPES) -> DataFrame:
+    """A fixed number of Ward archetypes, numbered by falling size, however large the table is."""
     scored = with_scores(read_seasons(spark, input_dir)).select("row_id", "player", "year", *SCORES)
-    return ward_clusters(scored, "row_id", SCORES, clusters=ARCHETYPES).drop(*SCORES)
+    return ward_clusters(scored, "row_id", SCORES, clusters=count).drop(*SCORES)
 
 
 def archetype_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, height: float = CUT_HEIGHT
 ) -> DataFrame:
     """Each archetype's size and its mean on every kept feature, unscaled and standardized.
 
@@ -88,7 +89,7 @@ def archetype_profiles(
     components = fit_components(seasons)
     rows = seasons.eligible.select("row_id", *seasons.features)
     labelled = write_table(
-        with_archetypes(components.project(rows, SCORES)),
+        with_archetypes(components.project(rows, SCORES), height),
         join_path(output_folder(spark, output_dir), "archetype_labels"),
     )
     return (
@@ -99,21 +100,26 @@ def archetype_profiles(
     )
 
 
-def archetype_position_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+def archetype_position_mix(
+    spark: SparkSession, input_dir: str, height: float = CUT_HEIGHT
+) -> DataFrame:
     """Each archetype's members by listed position, to see how far the two groupings agree."""
     scored = with_scores(read_seasons(spark, input_dir)).select("row_id", "pos", *SCORES)
     group = F.when(F.col("pos").isNotNull(), position_group(F.col("pos"))).alias("pos_group")
-    mix = with_archetypes(scored).groupBy("cluster", group).agg(F.count("*").alias("members"))
+    labelled = with_archetypes(scored, height)
+    mix = labelled.groupBy("cluster", group).agg(F.count("*").alias("members"))
     all_positions = Window.partitionBy("cluster")
     return mix.withColumn("share", F.col("members") / F.sum("members").over(all_positions))
 
 
-def shooting_against_archetype(spark: SparkSession, input_dir: str) -> DataFrame:
+def shooting_against_archetype(
+    spark: SparkSession, input_dir: str, height: float = CUT_HEIGHT
+) -> DataFrame:
     """Each eligible season's make rate next to that of its whole archetype."""
 
     def archetypes() -> DataFrame:
         scored = with_scores(read_seasons(spark, input_dir))
-        return with_archetypes(scored.select("row_id", *MATCH_KEY, *SCORES))
+        return with_archetypes(scored.select("row_id", *MATCH_KEY, *SCORES), height)
 
     labelled, totals = run_together(
         spark, archetypes, lambda: materialize(shooter_totals(spark, input_dir))

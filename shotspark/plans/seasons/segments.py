@@ -1,5 +1,7 @@
 """k-means segments of recent seasons, on their per-game averages."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shotspark.operators.ordering import sample_per_group
 from shotspark.operators.profile import profile_columns
 from shotspark.operators.scaling import Scaler
 from shotspark.plans.stages import run_together
-from shotspark.sources.storage import join_path, output_folder, write_table
+from shotspark.sources.storage import join_path, materialize, output_folder, write_table
 from shotspark.sources.tables import read_table
 
 FIRST_RECENT_SEASON = 2013
@@ -37,9 +39,29 @@ def usable_averages(averages: DataFrame) -> DataFrame:
     return recent_averages(averages).where(all_finite(SEGMENT_FEATURES))
 
 
-def _segmented(averages: DataFrame) -> DataFrame:
-    # The features are unscaled, so games and minutes dominate: segments are playing-time tiers.
-    return with_clusters(usable_averages(averages), "row_id", SEGMENT_FEATURES, SEGMENTS, SEED)
+@dataclass(frozen=True)
+class Segmentation:
+    """How seasons are segmented.
+
+    Unless the features are ``standardized``, games and minutes outweigh the rest, and the segments
+    are tiers of playing time.
+    """
+
+    segments: int = SEGMENTS
+    standardized: bool = False
+    seed: int = SEED
+
+    def apply(self, averages: DataFrame) -> DataFrame:
+        """The usable rows with all their columns and their ``cluster``, from 0."""
+        rows, features = usable_averages(averages), SEGMENT_FEATURES
+        if self.standardized:
+            rows = Scaler.fit_standard(rows, features).apply(rows, suffix="_z")
+            features = [f"{name}_z" for name in features]
+        clustered = with_clusters(rows, "row_id", features, self.segments, self.seed)
+        return clustered.select(*averages.columns, "cluster")
+
+
+DEFAULT_SEGMENTATION = Segmentation()
 
 
 def standardized_season_averages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,9 +79,12 @@ def season_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def season_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    segmentation: Segmentation = DEFAULT_SEGMENTATION,
 ) -> DataFrame:
-    """Give every usable season one of eight segments.
+    """Give every recent, complete season a k-means segment, by default one of eight.
 
     Under ``segments`` it writes the full ``rows`` with their cluster, the ``profile`` of the recent
     rows' columns and the ``cost_curve``.
@@ -68,26 +93,31 @@ def season_segments(
     recent = recent_averages(read_table(spark, input_dir, "season_averages"))
     segmented, *_ = run_together(
         spark,
-        lambda: write_table(_segmented(recent), join_path(folder, "rows")),
+        lambda: write_table(segmentation.apply(recent), join_path(folder, "rows")),
         lambda: write_table(profile_columns(recent), join_path(folder, "profile")),
         lambda: write_table(season_elbow_curve(spark, input_dir), join_path(folder, "cost_curve")),
     )
     return segmented.select("row_id", "player_id", "season", *_PLOTTED, "cluster")
 
 
-def segment_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_profiles(
+    spark: SparkSession, input_dir: str, segmentation: Segmentation = DEFAULT_SEGMENTATION
+) -> DataFrame:
     """Each segment's size and its mean on every segment feature, to tell what it stands for."""
     means = named(members=F.count("*"), **{name: F.avg(name) for name in SEGMENT_FEATURES})
-    segmented = _segmented(read_table(spark, input_dir, "season_averages"))
+    segmented = segmentation.apply(read_table(spark, input_dir, "season_averages"))
     return segmented.groupBy("cluster").agg(*means)
 
 
-def segment_scatter_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_scatter_sample(
+    spark: SparkSession, input_dir: str, segmentation: Segmentation = DEFAULT_SEGMENTATION
+) -> DataFrame:
     """A plot-sized random sample of every segment, with the segment's full size."""
-    segmented = _segmented(read_table(spark, input_dir, "season_averages"))
+    segmented = segmentation.apply(read_table(spark, input_dir, "season_averages"))
+    segmented = materialize(segmented.select("row_id", "cluster", *_PLOTTED))
     sizes = segmented.groupBy("cluster").agg(F.count("*").alias("cluster_rows"))
     drawn = sample_per_group(segmented, ["cluster"], ["row_id"], SAMPLE_PER_SEGMENT, SEED)
-    sized = lookup_join(drawn, sizes, ["cluster"], at_most=SEGMENTS)
+    sized = lookup_join(drawn, sizes, ["cluster"], at_most=segmentation.segments)
     return sized.select("row_id", "cluster", "cluster_rows", *_PLOTTED)
 
 

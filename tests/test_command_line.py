@@ -11,14 +11,22 @@ from tests.leagues import HEADER, csv_line
 
 def test_every_job_is_listed_with_a_whole_sentence(capsys):
     main(["list"])
-    lines = capsys.readouterr().out.splitlines()
+    lines = [line for line in capsys.readouterr().out.splitlines() if not line.startswith(" ")]
     assert [line.split()[0] for line in lines] == list(all_jobs())
     assert all(line.endswith(".") for line in lines)
 
 
-def test_saving_needs_an_output_folder():
+@pytest.mark.parametrize("mistake", ["--save=csv", "--set=typo=1", "--set=standardized=no"])
+def test_mistakes_are_caught_before_spark_starts(mistake):
     with pytest.raises(SystemExit):
-        main(["run", "shot_log", "--input", "anywhere", "--save", "csv"])
+        main(["run", "season_segments", "--input", "anywhere", mistake])
+
+
+def test_options_reach_the_job(spark, awkward_league, tmp_path):
+    folders = ["--input", awkward_league, "--output", str(tmp_path), "--save", "csv"]
+    main(["run", "segment_profiles", *folders, "--set=segments=3", "--set=standardized=True"])
+    saved = spark.read.csv(str(tmp_path / "results" / "segment_profiles"), header=True)
+    assert_rows(saved.select("cluster"), ["0", "1", "2"])
 
 
 def test_from_csv_exports_to_a_shot_log(spark, tmp_path, capsys):

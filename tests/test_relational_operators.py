@@ -85,6 +85,12 @@ class TestLookupJoin:
         with configured({BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
             assert ("_salt" in physical_plan(lookup_join(facts, lookup, ["key"]))) == salted
 
+    @pytest.mark.parametrize(("null_safe", "name"), [(False, None), (True, "nobody")])
+    def test_null_keys_match_only_on_request(self, spark, null_safe, name):
+        lookup = spark.createDataFrame([(None, "nobody")], "id int, name string")
+        joined = lookup_join(lookup.select("id"), lookup, ["id"], null_safe=null_safe)
+        assert_rows(joined, [(None, name)])
+
     def test_a_lookup_can_play_two_roles(self, spark):
         games = spark.createDataFrame([(1, 2), (2, 3)], "home int, away int")
         teams = spark.createDataFrame([(1, "Owls"), (2, "Bats")], "id int, name string")
