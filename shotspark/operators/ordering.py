@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, named, quoted, random_draw
+from shotspark.operators.columns import reorder_columns
 from shotspark.operators.joins import lookup_join
 from shotspark.sources.storage import materialize
 
@@ -16,6 +17,12 @@ def _ascending(names: Sequence[str]) -> list[Column]:
     return [as_column(name).asc_nulls_last() for name in names]
 
 
+def _first_rows(df: DataFrame, order: list[Column], k: int, name: str) -> DataFrame:
+    """The first ``k`` rows, numbered from 0 in the one small partition that they end up in."""
+    first = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str],
@@ -31,8 +38,8 @@ def number_rows(
 
     The rows are range-partitioned into blocks and numbered inside them; each block then learns how
     much lies before it. Range boundaries are sampled anew on every evaluation, so the blocks are
-    stored in between. If the caller knows that there are ``at_most`` a block's worth of rows, a
-    plain window does instead.
+    stored in between. If the caller knows that there are ``at_most`` a block's worth of rows,
+    they are numbered in one step.
     """
     order = _ascending([*within, *order_by])
     size = F.lit(1) if weight is None else as_column(weight)
@@ -42,7 +49,9 @@ def number_rows(
         return F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - size
 
     if at_most is not None and at_most <= SINGLE_BLOCK_ROWS:
-        return df.withColumn(name, size_before(*within))
+        if within or weight:
+            return df.withColumn(name, size_before(*within))
+        return _first_rows(df, order, at_most, name)
 
     blocks = df.repartitionByRange(*order)
     if weight is None:
@@ -63,22 +72,16 @@ def number_rows(
 def top_ranked(df: DataFrame, score: str, tie_break: str, k: int) -> DataFrame:
     """The ``k`` rows with the highest score, with their ``rank`` from 1."""
     order = [as_column(score).desc_nulls_last(), as_column(tie_break).asc()]
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return _first_rows(df, order, k, "rank").withColumn("rank", F.col("rank").cast("int") + 1)
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first and last ``n`` rows, each once, with their zero-based ``row_index``."""
-    total = df.count()
-
-    def end(order: list[Column]) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return df.orderBy(*order).limit(n).select(place.alias("row_index"), "*")
-
-    index = F.col("row_index")
-    head = end(_ascending(order_by)).withColumn("row_index", index - 1)
-    tail = end([as_column(name).desc_nulls_first() for name in order_by])
-    return head.unionByName(tail.withColumn("row_index", total - index).where(index >= n))
+    backwards, index = [as_column(name).desc_nulls_first() for name in order_by], F.col("row_index")
+    head = _first_rows(df, _ascending(order_by), n, "row_index")
+    tail = _first_rows(df, backwards, n, "row_index")
+    tail = tail.withColumn("row_index", df.count() - 1 - index).where(index >= n)
+    return reorder_columns(head.unionByName(tail), first=["row_index"])
 
 
 def sample_per_group(

@@ -87,7 +87,8 @@ class FolderFiles:
 
     Small files are read whole, which takes one scan and no shuffle. Files above
     ``whole_file_bytes`` are read in splits, so one of any size is shared among tasks, and are then
-    joined with their headers.
+    joined with their headers. Like every Spark file source, this doesn't see empty files, or names
+    that start with ``_`` or ``.``.
     """
 
     spark: SparkSession

@@ -39,7 +39,7 @@ def stream_feature_moments(
     moments = column_moments(seasons, league.CANDIDATE_FEATURES)
     moments = moments.withColumn("kept", F.col("variance") > MIN_VARIANCE)
     folder = join_path(output_folder(spark, output_dir), "feature_moments")
-    return upsert_rows(moments, folder, ["feature"])
+    return upsert_rows(moments, folder, ["feature"], few_keys=True)
 
 
 def stream_assign_segments(

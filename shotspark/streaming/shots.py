@@ -110,7 +110,8 @@ def stream_weekly_make_rates(
     counts = counts.withColumn("week_start", _utc_week_start("received_at"))
     key = ("week_start", "attempt_type")
     weeks = make_rates(counts, *key, uncoded_shots=sum_where("shots", ~labels_known()))
-    return upsert_rows(weeks, join_path(output_folder(spark, output_dir), "weekly_rates"), key)
+    folder = join_path(output_folder(spark, output_dir), "weekly_rates")
+    return upsert_rows(weeks, folder, key, few_keys=True)
 
 
 def stream_corrected_game_totals(

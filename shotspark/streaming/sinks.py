@@ -1,17 +1,38 @@
 """Ways to drain a stream into stored tables, such that a replayed micro-batch does no harm."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.sources.storage import join_path, read_stored
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_FOR_FEW_KEYS = 4
+_changing_partitions = threading.Lock()
 
-def _drain(writer: DataStreamWriter, folder: str) -> None:
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A stream opens a state store for each shuffle partition that is set when it starts."""
+    with _changing_partitions:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, _PARTITIONS_FOR_FEW_KEYS)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
+def _start(writer: DataStreamWriter, folder: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", join_path(folder, "checkpoint"))
-    query = writer.trigger(availableNow=True).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def _drain(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -22,18 +43,26 @@ def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()
     """Append the stream to the table ``rows`` under ``folder``, exactly once; return the table."""
     path = join_path(folder, "rows")
     writer = stream.writeStream.format("parquet").option("path", path)
-    _drain(writer.partitionBy(*partition_by) if partition_by else writer, folder)
+    _drain(_start(writer.partitionBy(*partition_by) if partition_by else writer, folder))
     return read_stored(stream.sparkSession, path, stream.schema)
 
 
-def upsert_rows(aggregate: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
-    """Keep the table ``rows`` under ``folder`` equal to a streaming aggregate; return the table."""
+def upsert_rows(
+    aggregate: DataFrame, folder: str, key: Sequence[str], few_keys: bool = False
+) -> DataFrame:
+    """Keep the table ``rows`` under ``folder`` equal to a streaming aggregate; return the table.
+
+    ``few_keys`` says that the number of keys doesn't grow with the data. The session's shuffle
+    partitions are then lowered for the moment in which the stream starts.
+    """
     table = KeyedTable(aggregate.sparkSession, join_path(folder, "rows"), aggregate.schema, key)
     writer = aggregate.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder)
+    with _few_state_stores(aggregate.sparkSession) if few_keys else nullcontext():
+        query = _start(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder)
+    _drain(query)
     return table.read()
 
 
 def for_each_batch(stream: DataFrame, folder: str, work: Callable[[DataFrame, int], None]) -> None:
     """Call ``work`` with each micro-batch and its number. After a stop it may get one again."""
-    _drain(stream.writeStream.foreachBatch(work), folder)
+    _drain(_start(stream.writeStream.foreachBatch(work), folder))

@@ -79,7 +79,7 @@ def test_a_delivery_may_be_a_plain_folder(spark, tmp_path):
     assert_rows(routes, [("a_po_.csv", True), ("b c.csv", True), ("notes.txt", False)])
 
 
-def test_player_files_keep_each_ids_first_line(spark, awkward_league):
+def test_player_files_are_read_whatever_their_names(spark, awkward_league):
     expected = [
         (1, "José\x85", "B.txt", 2),
         (2, "René, Jr.", "b.csv", 2),

@@ -36,3 +36,10 @@ def test_in_another_time_zone(spark, awkward_league, configured):
 def test_without_ansi_mode(spark, awkward_league, configured):
     with configured({"spark.sql.ansi.enabled": "false"}):
         assert_exact(spark, "rejected_shot_lines", awkward_league)
+
+
+def test_a_small_aggregate_keeps_few_state_stores(spark, awkward_league, configured, tmp_path):
+    with configured({"spark.sql.shuffle.partitions": "5000"}):
+        all_jobs()["stream_feature_moments"](spark, awkward_league, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == 4
