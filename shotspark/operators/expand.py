@@ -6,12 +6,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotspark.functions.values import any_of, as_column
+from shotspark.functions.values import any_of, as_column, quoted
 from shotspark.operators.columns import exclude_where
 from shotspark.operators.partitions import spread
 
 # A row that stands for more events than this is expanded in slices, by many tasks.
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 1_000
 
 
 class CountPair(NamedTuple):
@@ -91,7 +91,7 @@ def _repeat_in_slices(df: DataFrame, count: str, ordinal: str, slice_rows: int)
     slices = df.where(times > 0).withColumn("_start", F.explode(starts))
     numbers = F.sequence(start, F.least(start + (slice_rows - 1), times))
     return (
-        spread(slices, count, "_start")
+        spread(slices, *map(quoted, slices.columns))
         .withColumn(ordinal, F.explode(numbers))
         .drop(count, "_start")
     )

@@ -26,6 +26,8 @@ from shotspark.sources.tables import small_table
 
 SAMPLE_ROWS = 2_048
 STARTS = 10
+# Each centre of a start is the best of this many random points.
+_CANDIDATES = 4
 MAX_PASSES = 100
 # A fit has settled when a pass moves at most this share of the rows to another cluster.
 SETTLED_SHARE = 0.02
@@ -238,9 +240,11 @@ def _cluster_sample(
     """Weighted k-means++ (Arthur and Vassilvitskii, 2007); returns the cost and the centres."""
     picks, odds, gaps = [], weights, np.full(len(points), np.inf)
     while len(picks) < k and odds.sum() > 0:
-        picks.append(random.choice(len(points), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - points[picks[-1]]) ** 2).sum(axis=1))
-        odds = weights * gaps
+        candidates = random.choice(len(points), _CANDIDATES if picks else 1, p=odds / odds.sum())
+        would_leave = np.minimum(gaps, ((points - points[candidates, None]) ** 2).sum(axis=2))
+        best = (would_leave @ weights).argmin()
+        picks.append(candidates[best])
+        gaps, odds = would_leave[best], weights * would_leave[best]
 
     centres, labels = points[picks], None
     weighted = np.column_stack([weights, points * weights[:, None]])

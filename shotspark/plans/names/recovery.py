@@ -36,7 +36,7 @@ def _yields_name() -> Column:
 def with_page_names(responses: DataFrame) -> DataFrame:
     """Replace ``html`` by the number of ``name_tags`` and the ``player_name`` in the first two.
 
-    This comes before any shuffle, so the pages themselves never travel.
+    Do this before grouping responses, so that only the names are shuffled and not the pages.
     """
     found = responses.withColumn("tags", computed_once(_name_paragraphs())).drop("html")
     given, family = (element_text(F.get("tags", position)) for position in (0, 1))
@@ -112,8 +112,11 @@ def fetch_retry_outcomes(
     source: PageSource | None = None,
 ) -> DataFrame:
     """How the lookup of every id in the log ends. A replay reports its waits but spends none."""
-    ids = read_table(spark, input_dir, "player_pages").select("player_id").distinct()
-    return look_up_names(ids, source or logged_pages(spark, input_dir), policy).select(
+    responses = read_table(spark, input_dir, "player_pages")
+    if source is not None:
+        ids = responses.select("player_id").distinct()
+        responses = source.responses(ids, _yields_name(), policy)
+    return _outcomes(responses, policy).select(
         "player_id",
         "attempts",
         F.col("fetch_id").alias("last_fetch_id"),

@@ -228,3 +228,18 @@ def awkward_tables():
         "player_seasons": _player_seasons(draw),
         "season_averages": _season_averages(draw),
     }
+
+
+def planted_tables():
+    """The awkward league with many more shots, of which close and open ones go in more often."""
+    tables, draw = awkward_tables(), random.Random(11)
+    buckets = [row for row in tables["shot_buckets"] if row["row_id"] < 2000]
+    for row_id in range(10_000, 16_000):
+        labels = {name: draw.choice(list(known)) for name, known in league.LABEL_VALUES.items()}
+        kind = draw.choice(league.SHOT_TYPES)
+        feet = league.LABEL_VALUES["close_def_dist"][labels["close_def_dist"]]
+        makes = draw.binomialvariate(3, 0.85 - 0.25 * kind.code + 0.03 * feet)
+        counts = {"u10_ft_fg2a": 0, kind.attempts: 3, kind.makes: makes}
+        origin = {"source_file": draw.choice(SOURCE_FILES), "player_id": draw.randint(1, 9)}
+        buckets.append(bucket(row_id, **origin, **counts, **labels))
+    return tables | {"shot_buckets": buckets}

@@ -1,5 +1,8 @@
 """Importing CSV files and running jobs from the command line. The files here are made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shotspark.catalog import all_jobs
@@ -16,6 +19,11 @@ def test_every_job_is_listed_with_a_whole_sentence(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"\[`(\w+)`\]", guide)) == set(all_jobs())
+
+
 @pytest.mark.parametrize("mistake", ["--save=csv", "--set=typo=1", "--set=standardized=no"])
 def test_mistakes_are_caught_before_spark_starts(mistake):
     with pytest.raises(SystemExit):

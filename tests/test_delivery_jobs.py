@@ -15,7 +15,7 @@ from tests.leagues import read_rows
 
 def good_lines(text, integer_columns):
     """Each loadable line of a file as a dictionary, without its null values."""
-    lines = csv.reader(line for line in re.split(r"\r?\n", text.removeprefix("﻿")) if line)
+    lines = csv.reader(line for line in re.split(r"\r?\n", text.removeprefix("\ufeff")) if line)
     header = next(lines, [])
     for fields in (fields for fields in lines if len(fields) == len(header)):
         row = {name: x for name, x in zip(header, fields, strict=True) if x not in NULL_TOKENS}

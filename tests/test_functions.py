@@ -54,7 +54,7 @@ def test_doubles_are_plain_decimals(spark):
 
 
 def test_strip_removes_all_outer_white_space(spark):
-    assert_maps(spark, strip_text, {"\t\n a  b\xa0　": "a  b", " \r\n": "", None: None})
+    assert_maps(spark, strip_text, {"\t\n a  b\xa0\u3000": "a  b", " \r\n": "", None: None})
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -11,26 +11,32 @@ from shotspark.plans.model.matrix import FEATURES, MATRIX_KEY, shot_train_test_s
 from shotspark.plans.shots.sql import SHOT_SEQUENCE_NUMBERS
 from shotspark.streaming.models import stream_score_shots
 from tests.comparing import assert_rows, run_sql
+from tests.leagues import planted_tables, write_league
 
 KEY = list(MATRIX_KEY)
 GROUP = ["attempt_type", "close_def_dist_scaled"]
 
 
 @pytest.fixture(scope="module")
-def matrix(medium_league):
-    return run_sql(sql.SHOT_MODEL_MATRIX, medium_league).to_pandas()
+def planted_league(tmp_path_factory):
+    return write_league(tmp_path_factory.mktemp("planted"), **planted_tables())
 
 
 @pytest.fixture(scope="module")
-def playoffs(medium_league):
+def matrix(planted_league):
+    return run_sql(sql.SHOT_MODEL_MATRIX, planted_league).to_pandas()
+
+
+@pytest.fixture(scope="module")
+def playoffs(planted_league):
     statement = sql.SHOT_MODEL_MATRIX.replace("= 'Reg Season'", "= 'Playoffs'")
-    return run_sql(statement, medium_league).to_pandas()
+    return run_sql(statement, planted_league).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def evaluated(spark, medium_league, tmp_path_factory):
+def evaluated(spark, planted_league, tmp_path_factory):
     folder = tmp_path_factory.mktemp("evaluated")
-    evaluation.shot_outcome_model(spark, medium_league, str(folder))
+    evaluation.shot_outcome_model(spark, planted_league, str(folder))
     return lambda name: spark.read.parquet(str(folder / "model" / name))
 
 
@@ -57,52 +63,59 @@ def test_a_fifth_is_held_out_and_predicted_well(evaluated, matrix):
     assert_rows(evaluated("confusion").drop("share"), [(*cell, n) for cell, n in cells.items()])
 
 
-def test_the_single_reports_describe_the_same_model(spark, medium_league, evaluated):
-    confusion = evaluation.shot_model_confusion(spark, medium_league)
+def test_the_sample_league_is_predicted_well(spark, medium_league):
+    rows = run_sql(sql.SHOT_MODEL_MATRIX, medium_league).to_pandas()
+    predicted = rows.merge(evaluation.shot_outcome_model(spark, medium_league).toPandas(), "left")
+    assert_sound_predictions(predicted.dropna(), rows[predicted.p_make.isna()])
+
+
+def test_the_single_reports_describe_the_same_model(spark, planted_league, evaluated):
+    confusion = evaluation.shot_model_confusion(spark, planted_league)
     assert_rows(confusion, evaluated("confusion").collect())
-    assert_rows(evaluation.shot_model_report(spark, medium_league), evaluated("report").collect())
+    assert_rows(evaluation.shot_model_report(spark, planted_league), evaluated("report").collect())
 
 
-def test_calibration_groups_the_held_out_predictions(spark, medium_league, evaluated):
+def test_calibration_groups_the_held_out_predictions(spark, planted_league, evaluated):
     held_out = evaluated("predictions").toPandas().eval("made = result == 'Make'")
     bands = held_out.groupby((held_out.p_make * 20 // 1 / 20).rename("p_from"))
     expected = bands.agg({"made": ["size", "sum", "mean"], "p_make": "mean"}).reset_index()
-    calibration = evaluation.shot_model_calibration(spark, medium_league).toPandas()
+    calibration = evaluation.shot_model_calibration(spark, planted_league).toPandas()
     assert_allclose(calibration.sort_values("p_from"), expected)
 
 
-def test_importances_are_ranked_percentages(spark, medium_league):
-    ranked = evaluation.shot_feature_importance(spark, medium_league).toPandas().sort_values("rank")
+def test_importances_are_ranked_percentages(spark, planted_league):
+    ranked = evaluation.shot_feature_importance(spark, planted_league).toPandas()
+    ranked = ranked.sort_values("rank")
     assert sorted(ranked.feature) == sorted(FEATURES) and list(ranked["rank"]) == [*range(1, 12)]
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.min() >= 0
     assert ranked.importance.sum() == pytest.approx(100)
     assert ranked.feature.iloc[0] == "attempt_type_scaled"
 
 
-def test_both_feature_sets_are_tried_on_one_split(spark, medium_league, evaluated):
+def test_both_feature_sets_are_tried_on_one_split(spark, planted_league, evaluated):
     summary = evaluated("summary").first()
-    plain, richer = sorted(evaluation.shot_model_with_archetypes(spark, medium_league).collect())
+    plain, richer = sorted(evaluation.shot_model_with_archetypes(spark, planted_league).collect())
     assert (plain.feature_set, richer.feature_set) == ("positions", "positions_and_archetypes")
     for trial in (plain, richer):
         assert (trial.train_rows, trial.test_rows) == (summary.train_rows, summary.test_rows)
         assert trial.accuracy == pytest.approx(summary.accuracy, abs=0.015)
 
 
-def test_playoff_shots_are_scored_alike_in_batch_and_stream(spark, medium_league, matrix, playoffs):
-    scored = scoring.score_playoff_shots(spark, medium_league).toPandas()
+def test_playoffs_are_scored_alike_in_batch_and_stream(spark, planted_league, matrix, playoffs):
+    scored = scoring.score_playoff_shots(spark, planted_league).toPandas()
     predicted = playoffs.merge(scored, on=KEY, validate="1:1")
     assert len(predicted) == len(scored) == len(playoffs)
     assert_sound_predictions(predicted, matrix)
 
     key = ["row_id", "attempt_type", "season_row_id"]
     expected = predicted.groupby(key).agg({"made": ["size", "sum"], "p_make": ["first", "sum"]})
-    streamed = stream_score_shots(spark, medium_league).toPandas().set_index(key).sort_index()
+    streamed = stream_score_shots(spark, planted_league).toPandas().set_index(key).sort_index()
     assert list(streamed.index) == list(expected.index)
     assert_allclose(streamed, expected)
 
 
-def test_expected_makes_add_up_to_the_real_ones(spark, medium_league, matrix):
-    rated = scoring.makes_over_expected(spark, medium_league).toPandas()
+def test_expected_makes_add_up_to_the_real_ones(spark, planted_league, matrix):
+    rated = scoring.makes_over_expected(spark, planted_league).toPandas()
     rated = rated.sort_values("season_row_id")
     totals = matrix.groupby("season_row_id").made.agg(["size", "sum"]).reset_index()
     assert_allclose(rated[["season_row_id", "shots", "makes"]], totals)
@@ -111,10 +124,10 @@ def test_expected_makes_add_up_to_the_real_ones(spark, medium_league, matrix):
     assert rated.expected_makes.sum() == pytest.approx(rated.makes.sum(), rel=0.01)
 
 
-def test_the_split_is_exact_and_even(spark, medium_league):
-    shots = run_sql(SHOT_SEQUENCE_NUMBERS, medium_league).to_pandas()
+def test_the_split_is_exact_and_even(spark, planted_league):
+    shots = run_sql(SHOT_SEQUENCE_NUMBERS, planted_league).to_pandas()
     shots = shots[shots.season_type == "Reg Season"]
-    split = shot_train_test_split(spark, medium_league).toPandas()
+    split = shot_train_test_split(spark, planted_league).toPandas()
     assert len(shots.merge(split, validate="1:1")) == len(shots) == len(split)
     is_test = split.split == "test"
     assert is_test.sum() == math.ceil(len(split) / 5)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shotspark.catalog import all_jobs
+from shotspark.operators.expand import ROWS_PER_SLICE
 from shotspark.plans.shots.counts import expand_shots, read_buckets
 from tests.comparing import physical_plan
 
@@ -40,7 +41,7 @@ def test_reports_scan_the_counts_once_and_never_expand_them(spark, small_league,
 def test_only_huge_counts_are_shuffled_on_expansion(spark, small_league):
     plan = physical_plan(expand_shots(read_buckets(spark, small_league)))
     _, below_the_shuffle = plan.split("Exchange")
-    assert "GreaterThan(fg3a,10000)" in below_the_shuffle
+    assert f"GreaterThan(fg3a,{ROWS_PER_SLICE})" in below_the_shuffle
 
 
 @pytest.mark.parametrize("name", ["extract_page_names", "fetch_retry_outcomes"])

@@ -133,6 +133,10 @@ class TestExpansion:
         assert sorted(row.number for row in rows.collect()) == sorted([*range(1, 20_002), 1, 2])
         assert largest_partition_share(rows) < 0.3
 
+    def test_many_equally_large_counts_are_shared_too(self, spark):
+        df = spark.range(0, 200, numPartitions=1).withColumn("times", F.lit(11))
+        assert largest_partition_share(repeat_rows(df, "times", "number", slice_rows=10)) < 0.3
+
 
 class TestOrdering:
     @pytest.mark.parametrize("weight", [None, "w"])

@@ -67,11 +67,12 @@ def test_the_latest_season_is_projected_without_refitting(spark, league_dir):
     assert_allclose(projected[list(components.SCORES)], scores, atol=1e-8)
 
 
-def test_pruning_leaves_no_close_pair_and_drops_nothing_needlessly(spark, medium_league):
-    r = brute_force.read_frame(medium_league, "player_seasons")[list(league.FEATURES)].corr()
-    result = profiling.prune_correlated_features(spark, medium_league).toPandas()
+@on_both_leagues
+def test_pruning_leaves_no_close_pair_and_drops_nothing_needlessly(spark, league_dir):
+    r = brute_force.read_frame(league_dir, "player_seasons")[list(league.FEATURES)].corr()
+    result = profiling.prune_correlated_features(spark, league_dir).toPandas()
     kept, dropped = result.feature[result.kept], result[~result.kept]
-    assert len(result) == 41 and (r.loc[kept, kept] > 0.9).sum().sum() == len(kept)
+    assert len(result) == 41 and not np.triu(r.loc[kept, kept] > 0.9, 1).any()
     assert list(r.loc[dropped.feature, kept].idxmax(axis=1)) == list(dropped.replaced_by)
     assert_allclose(r.loc[dropped.feature, kept].max(axis=1), dropped.r)
     assert (dropped.r > 0.9).all()
@@ -113,29 +114,32 @@ def test_segments_and_their_reports(spark, league_dir, tmp_path):
     assert written("profile").count() == 1 + len(rows.columns)
 
 
-def test_the_scatter_sample_covers_every_segment(spark, medium_league):
-    rows = brute_force.usable_averages(medium_league)
-    sample = segments.segment_scatter_sample(spark, medium_league).toPandas()
+@on_both_leagues
+def test_the_scatter_sample_covers_every_segment(spark, league_dir):
+    rows = brute_force.usable_averages(league_dir)
+    sample = segments.segment_scatter_sample(spark, league_dir).toPandas()
     sizes = sample.groupby("cluster").cluster_rows.agg(["size", "first"])
     assert sample.row_id.is_unique and sizes["first"].sum() == len(rows)
     assert list(sizes["size"]) == list(sizes["first"].clip(upper=100))
     assert list(sample.pts) == list(rows.pts[sample.row_id])
 
 
-def test_arriving_seasons_get_the_segments_of_earlier_ones(spark, medium_league):
-    rows = brute_force.usable_averages(medium_league)
-    result = by_row(stream_assign_segments(spark, medium_league), rows)
+@on_both_leagues
+def test_arriving_seasons_get_the_segments_of_earlier_ones(spark, league_dir):
+    rows = brute_force.usable_averages(league_dir)
+    result = by_row(stream_assign_segments(spark, league_dir), rows)
     earlier = rows.season < rows.season.max()
     best = brute_force.best_kmeans_cost(rows[earlier][FEATURES], 8)
     assert (result.distance[earlier] ** 2).sum() == pytest.approx(best, rel=0.05)
 
 
-def test_kmeans_on_the_components(spark, medium_league):
-    scores = brute_force.season_scores(medium_league)
-    result = by_row(centroids.archetype_kmeans(spark, medium_league), scores)
+@on_both_leagues
+def test_kmeans_on_the_components(spark, league_dir):
+    scores = brute_force.season_scores(league_dir)
+    result = by_row(centroids.archetype_kmeans(spark, league_dir), scores)
     assert_allclose(result[["pc1", "pc2"]], scores[[0, 1]], atol=1e-8)
     assert_good_kmeans(scores, result.cluster, 5, slack=1.05)
-    assert_good_curve(centroids.archetype_elbow_curve(spark, medium_league), scores, 15)
+    assert_good_curve(centroids.archetype_elbow_curve(spark, league_dir), scores, 15)
 
 
 @on_both_leagues
@@ -168,13 +172,16 @@ def test_the_exact_tree_and_its_cuts(spark, league_dir):
     assert five.value_counts().sort_index().is_monotonic_decreasing
 
 
-def test_archetypes_and_what_is_said_about_them(spark, medium_league, tmp_path):
-    seasons = brute_force.read_frame(medium_league, "player_seasons")
+@pytest.mark.parametrize(
+    ("league_dir", "height"), [("medium", 50), ("awkward", 8)], indirect=["league_dir"]
+)
+def test_archetypes_and_what_is_said_about_them(spark, league_dir, height, tmp_path):
+    seasons = brute_force.read_frame(league_dir, "player_seasons")
     model = brute_force.Components(seasons)
     scores = model.scores(seasons)
-    labelled = archetypes.player_archetypes(spark, medium_league, str(tmp_path))
+    labelled = archetypes.player_archetypes(spark, league_dir, str(tmp_path), height)
     labels = by_row(labelled, scores).cluster
-    merges = [m for m in brute_force.ward_merges(scores.index, scores) if m[2] <= 50]
+    merges = [m for m in brute_force.ward_merges(scores.index, scores) if m[2] <= height]
     exact = brute_force.labels_after(scores.index, merges)
     assert len(set(zip(labels, exact, strict=True))) == labels.max() == exact.max() > 1
 
@@ -183,23 +190,23 @@ def test_archetypes_and_what_is_said_about_them(spark, medium_league, tmp_path):
     assert header[: len(model.kept)] == [league.STAT_HEADERS[name] for name in model.kept]
     assert (len(header), header[-1]) == (52, "cluster")
 
-    profiles = archetypes.archetype_profiles(spark, medium_league).toPandas()
+    profiles = archetypes.archetype_profiles(spark, league_dir, height=height).toPandas()
     profiles = profiles.pivot(index="cluster", columns="feature")
     means = seasons[model.kept].groupby(labels).mean()
     assert_allclose(profiles.mean_value[model.kept], means)
     assert_allclose(profiles.mean_z[model.kept], model.standardize(means), atol=1e-9)
-    assert list(profiles.members.age) == list(labels.value_counts().sort_index())
+    assert profiles.members.eq(labels.value_counts(), axis=0).all(axis=None)
 
     pos = seasons.pos.where(seasons.pos.isin([*league.GUARDS_AND_FORWARDS, None]), "C").fillna("")
-    mix = archetypes.archetype_position_mix(spark, medium_league).toPandas().fillna("")
+    mix = archetypes.archetype_position_mix(spark, league_dir, height=height).toPandas().fillna("")
     shares = pos.groupby(labels).value_counts(normalize=True).to_dict()
     assert mix.set_index(["cluster", "pos_group"]).share.to_dict() == pytest.approx(shares)
 
-    shots = run_sql(SHOTS_WITH_POSITIONS, medium_league).to_pandas()
+    shots = run_sql(SHOTS_WITH_POSITIONS, league_dir).to_pandas()
     made = (shots.result == "Make").groupby(shots.season_row_id)
     own = pd.DataFrame({"shots": made.size(), "makes": made.sum()}).reindex(scores.index).fillna(0)
     group = own.groupby(labels).transform("sum")
     rate, typical = own.makes / own.shots, group.makes / group.shots
-    result = by_row(archetypes.shooting_against_archetype(spark, medium_league), scores)
+    result = by_row(archetypes.shooting_against_archetype(spark, league_dir, height=height), scores)
     expected = np.column_stack([labels, own, rate, typical, rate - typical])
     assert_allclose(result.loc[:, "cluster":], expected, atol=1e-12)
