@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,26 @@ from pyspark.sql.types import StructType
 
 from shotspark.operators.columns import conform, union_by_name
 from shotspark.operators.joins import lookup_join
-from shotspark.sources.storage import exists, join_path, list_names
+from shotspark.sources.storage import exists, join_path, list_names, read_stored, stored_bytes
 from shotspark.sources.tables import small_table
 
-_SNAPSHOT = "snapshot"
-_UPDATE = "update"
-_VERSION_NAME = re.compile(rf"([0-9]{{10}})-({_SNAPSHOT}|{_UPDATE})")
+
+class _Version(NamedTuple):
+    """A folder. It stands in for all earlier ones whose number is ``since`` or higher."""
+
+    number: int
+    since: int
+    folder: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Numbered Parquet folders under ``path``: a snapshot, followed by updates.
+    """Numbered Parquet folders under ``path``, in which a key's rows are those of the newest.
 
-    An update holds the new rows of some keys and replaces all earlier rows of those keys, so its
-    cost depends on its own size and not on the table's. A key may have many rows; rows with a null
-    key are never replaced. A folder counts only once Spark has marked it ``_SUCCESS``, so a stop
-    midway leaves the table as it was, and repeating an update changes nothing. After
-    ``max_updates`` updates a new snapshot is written. There can be one writer at a time.
+    An update is one more folder, so its cost depends on its own size and not on the table's. A key
+    may have many rows; rows with a null key are never replaced. A folder counts only once Spark has
+    marked it ``_SUCCESS``, so a stop midway leaves the table as it was, and repeating an update
+    changes nothing. Beyond ``max_folders``, the newest are merged. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -34,82 +38,83 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    max_updates: int = 24
+    max_folders: int = 16
 
     def exists(self) -> bool:
-        """Whether a snapshot has been written to its end."""
-        return bool(self._current_versions())
+        """Whether anything has been written to its end."""
+        return bool(self._current())
 
     def read(self, keys: Column | None = None) -> DataFrame:
         """The current rows; later writes don't affect the returned DataFrame.
 
-        ``keys`` is a condition on the key columns, applied before snapshot and updates are joined.
+        ``keys`` is a condition on the key columns, applied before the folders are joined.
         """
-        versions = [self._read_version(name) for name in self._current_versions()]
-        if keys is not None:
-            versions = [version.where(keys) for version in versions]
-        if not versions:
-            return small_table(self.spark, [], self.schema)
-        snapshot, *updates = versions
-        if not updates:
-            return snapshot
-        changes = union_by_name(
-            update.withColumn("_version", F.lit(number)) for number, update in enumerate(updates)
-        )
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        unchanged = lookup_join(snapshot, newest.select(*self.key), self.key, "left_anti")
-        if len(updates) > 1:
-            changes = lookup_join(changes, newest, self.key)
-            changes = changes.where("_newest IS NULL OR _version = _newest")
-        names = self.schema.names
-        return unchanged.select(names).unionByName(changes.select(names))
+        return self._newest_rows(self._current(), keys)
 
     def initialize(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless it exists already."""
         if not self.exists():
-            self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write_version(rows, _SNAPSHOT)
+            self._write(rows)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return ``rows`` as written."""
-        versions = self._current_versions()
-        written = self._write_version(rows, _UPDATE if versions else _SNAPSHOT)
-        if len(versions) >= self.max_updates:
-            self.replace(self.read())
-        return self._read_version(written)
+        written = self._write(rows)
+        if len(versions := self._current()) > self.max_folders:
+            self._merge_newest(versions)
+        return read_stored(self.spark, written, self.schema)
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and unfinished folders, which a retention job may remove between writes."""
-        current = self._current_versions()
-        return [join_path(self.path, name) for name in self._versions() if name not in current]
-
-    def _versions(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
-
-    def _current_versions(self) -> list[str]:
-        """The last finished snapshot and the finished updates after it, oldest first."""
-        current: list[str] = []
-        for name in reversed(self._versions()):
-            if exists(self.spark, join_path(self.path, name, "_SUCCESS")):
-                current.insert(0, name)
-                if name.endswith(_SNAPSHOT):
-                    break
+        """Merged and unfinished folders, which a retention job may remove between writes."""
+        current = self._current()
+        return [version.folder for version in self._versions() if version not in current]
+
+    def _versions(self) -> list[_Version]:
+        return [
+            _Version(int(match[1]), int(match[2]), join_path(self.path, name))
+            for name in list_names(self.spark, self.path)
+            if (match := re.fullmatch("([0-9]{10})-since-([0-9]+)", name))
+        ]
+
+    def _current(self) -> list[_Version]:
+        """The finished folders that no other stands in for, oldest first."""
+        current: list[_Version] = []
+        for version in reversed(self._versions()):
+            is_merged = current and version.number >= current[0].since
+            if not is_merged and exists(self.spark, join_path(version.folder, "_SUCCESS")):
+                current.insert(0, version)
         return current
 
-    def _read_version(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(join_path(self.path, name))
-        return rows.select(self.schema.names)
-
-    def _write_version(self, rows: DataFrame, kind: str) -> str:
-        number = 1 + max((int(name.split("-")[0]) for name in self._versions()), default=0)
-        name = f"{number:010d}-{kind}"
+    def _newest_rows(self, versions: list[_Version], keys: Column | None = None) -> DataFrame:
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        stored = [read_stored(self.spark, version.folder, self.schema) for version in versions]
+        oldest, *updates = stored if keys is None else [rows.where(keys) for rows in stored]
+        if not updates:
+            return oldest
+        changes = union_by_name(
+            update.withColumn("_version", F.lit(number)) for number, update in enumerate(updates)
+        )
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        unchanged = lookup_join(oldest, newest.select(*self.key), self.key, "left_anti")
+        if len(updates) > 1:
+            changes = lookup_join(changes, newest, self.key)
+            changes = changes.where("_newest IS NULL OR _version = _newest")
+        return unchanged.select(self.schema.names).unionByName(changes.select(self.schema.names))
+
+    def _merge_newest(self, versions: list[_Version]) -> None:
+        """An older folder joins in only once the newer ones outweigh it, so it is rarely redone."""
+        sizes = [stored_bytes(self.spark, version.folder) for version in versions]
+        outweighed = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+        merged = versions[next(outweighed, -2) :]
+        self._write(self._newest_rows(merged), since=merged[0].since)
+
+    def _write(self, rows: DataFrame, since: int | None = None) -> str:
+        number = 1 + max((version.number for version in self._versions()), default=0)
+        folder = join_path(self.path, f"{number:010d}-since-{since or number}")
         (
             conform(rows, self.schema, self.path)
             .write.partitionBy(*self.partition_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(join_path(self.path, name))
+            .parquet(folder)
         )
-        return name
+        return folder

@@ -13,7 +13,7 @@ from shotspark.operators.columns import conform
 from shotspark.sources.storage import is_folder, join_path
 
 # A backlog is worked off in micro-batches of about this size, each of which commits on its own.
-MAX_BYTES_PER_TRIGGER = 64 * 2**30
+BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -28,8 +28,9 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader of arriving files that skips none of them."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark ignores a new file that is a week older than the newest one it has seen.
-    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**options)
 
 

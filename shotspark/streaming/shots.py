@@ -36,6 +36,7 @@ _FILE_SUMMARY = struct(
     **typed("accepted_rows rejected_lines shots", BIGINT),
 )
 _PLAYER_GAME = ("game_id", "player_id")
+_LISTED_GAMES = 5_000
 _TOTALS = ("shots", "makes", "points")
 _GAME_TOTALS = struct(**typed([*_PLAYER_GAME, "buckets", *_TOTALS], BIGINT))
 
@@ -114,6 +115,14 @@ def stream_weekly_make_rates(
     return upsert_rows(weeks, folder, key, few_keys=True)
 
 
+def _only_games_of(rows: DataFrame) -> Column | None:
+    """A filter with which Parquet skips the pages of other games; None for too many games."""
+    games = [str(game) for (game,) in rows.select("game_id").distinct().take(_LISTED_GAMES + 1)]
+    if len(games) > _LISTED_GAMES:
+        return None
+    return F.expr(f"game_id IN ({', '.join(games) or 'NULL'})")
+
+
 def stream_corrected_game_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -130,9 +139,7 @@ def stream_corrected_game_totals(
 
     def merge(arrived: DataFrame, _: int) -> None:
         if buckets.exists():
-            # The range lets Parquet skip the stored pages of other games.
-            first, last = arrived.agg(F.min("game_id"), F.max("game_id")).first()
-            stored = buckets.read(F.col("game_id").between(F.lit(first), F.lit(last)))
+            stored = buckets.read(_only_games_of(arrived))
             touched = arrived.select(*_PLAYER_GAME).distinct()
             arrived = arrived.unionByName(lookup_join(stored, touched, _PLAYER_GAME, "left_semi"))
         newest = buckets.upsert(last_per_key(arrived, BUCKET_KEY, ARRIVAL_ORDER))

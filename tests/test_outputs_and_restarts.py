@@ -101,7 +101,7 @@ def test_every_row_is_either_sound_or_flawed(spark, awkward_league, tmp_path):
     ("name", "untouched"),
     [
         ("overwrite_delivered_seasons", "seasons/year=2023"),
-        ("upsert_delivered_games", "games/0000000001-snapshot"),
+        ("upsert_delivered_games", "games/0000000001-since-1"),
     ],
 )
 def test_loading_again_changes_nothing(spark, awkward_league, tmp_path, name, untouched):

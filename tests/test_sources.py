@@ -98,7 +98,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return KeyedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"], max_updates=3)
+        return KeyedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"], max_folders=3)
 
     @pytest.fixture
     def rows(self, spark):
@@ -114,7 +114,7 @@ class TestKeyedTable:
         assert_rows(table.read(), expected)
 
     def test_an_unfinished_update_is_invisible(self, table, rows):
-        table.replace(rows((1, "old")))
+        table.initialize(rows((1, "old")))
         table.upsert(rows((1, "half"), (2, "half")))
         update = max(Path(table.path).iterdir())
         (update / "_SUCCESS").unlink()
@@ -124,8 +124,23 @@ class TestKeyedTable:
         assert_rows(table.read(), [(1, "new")])
         assert table.obsolete_folders() == [str(update)]
 
-    def test_many_updates_become_a_snapshot(self, table, rows):
+    def test_many_updates_are_merged(self, table, rows):
         for number in range(5):
             table.upsert(rows((number % 3, str(number))))
         assert_rows(table.read(), [(0, "3"), (1, "4"), (2, "2")])
         assert len(table.obsolete_folders()) == 4
+
+    def test_small_updates_never_rewrite_a_large_table(self, spark, table, rows):
+        table.initialize(spark.range(50_000).selectExpr("id AS key", "'old' AS value"))
+        for number in range(7):
+            table.upsert(rows((number % 2, str(number)), (None, "extra")))
+        assert min(Path(table.path).iterdir()) not in map(Path, table.obsolete_folders())
+        assert_rows(table.read(F.col("key") < 3), [(0, "6"), (1, "5"), (2, "old")])
+        assert table.read().count() == 50_007
+
+    def test_an_unfinished_merge_is_invisible(self, table, rows):
+        for number in range(4):
+            table.upsert(rows((number, "x")))
+        merged = max(Path(table.path).iterdir())
+        (merged / "_SUCCESS").unlink()
+        assert table.obsolete_folders() == [str(merged)] and table.read().count() == 4
