@@ -11,7 +11,7 @@ from shotspark.plans.deliveries.importing import import_csv
 from shotspark.session import build_session
 from shotspark.sources.csv_lines import UTF_8
 from shotspark.sources.csv_table import CsvTable
-from shotspark.sources.storage import join_path, write_table
+from shotspark.storage import join_path, write_table
 
 log = logging.getLogger(__name__)
 

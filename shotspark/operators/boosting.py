@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import schemas
-from shotspark.sources.storage import join_path, read_note, write_note
-from shotspark.sources.tables import small_table
+from shotspark.storage import join_path, read_note, small_table, write_note
 
 
 @dataclass(frozen=True)

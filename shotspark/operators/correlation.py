@@ -18,7 +18,7 @@ from shotspark import schemas
 from shotspark.functions.values import is_true, quoted, string_array
 from shotspark.functions.vectors import as_matrix
 from shotspark.operators.ordering import top_ranked
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table
 
 
 class _Sums(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shotspark.functions.values import finite, sum_where
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shotspark.functions.values import all_of, as_column, quoted
-from shotspark.sources.storage import materialize
+from shotspark.storage import materialize
 
 # The session setting for the largest lookup, in measured bytes, that is sent to every executor.
 BROADCAST_SETTING = "spark.shotspark.broadcastBytes"
@@ -84,6 +84,7 @@ def _spark_will_broadcast(lookup: DataFrame, limit: int) -> bool:
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     # The salt is a function of the row, so a retried task sends every row to the same place.
+    # Wholly identical rows share a salt, and are left to adaptive execution's skew join.
     row_hash = F.xxhash64(*map(quoted, facts.columns))
     if facts.isStreaming:
         facts, lookup = (df.withColumn("_shares", F.lit(_STREAM_SHARES)) for df in (facts, lookup))

@@ -21,8 +21,7 @@ from shotspark.functions.values import quoted, random_draw
 from shotspark.functions.vectors import as_matrix, squared_distance, squared_distances
 from shotspark.operators.partitions import spread
 from shotspark.operators.profile import column_moments
-from shotspark.sources.storage import write_table
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table, write_table
 
 SAMPLE_ROWS = 2_048
 STARTS = 10

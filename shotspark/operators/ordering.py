@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shotspark.functions.values import as_column, named, quoted, random_draw
 from shotspark.operators.columns import reorder_columns
 from shotspark.operators.joins import lookup_join
-from shotspark.sources.storage import materialize
+from shotspark.storage import materialize
 
 SINGLE_BLOCK_ROWS = 100_000
 

@@ -10,8 +10,7 @@ from shotspark import schemas
 from shotspark.functions.vectors import linear_map
 from shotspark.operators.correlation import pair_statistics
 from shotspark.operators.scaling import Scaler
-from shotspark.sources.storage import write_table
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table, write_table
 
 # Variance ratios below this, and differences between loadings, are rounding noise.
 _NOISE = 1e-12

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shotspark import schemas
 from shotspark.functions.values import finite_sql, is_true, quoted, string_array
 from shotspark.operators.columns import melt
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -20,8 +20,7 @@ from shotspark.functions.values import (
 )
 from shotspark.functions.vectors import double_array
 from shotspark.operators.profile import column_moments
-from shotspark.sources.storage import write_table
-from shotspark.sources.tables import small_table
+from shotspark.storage import small_table, write_table
 
 _STORED = schemas.struct(feature=schemas.STRING, origin=schemas.DOUBLE, unit=schemas.DOUBLE)
 

@@ -12,7 +12,7 @@ from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
 from shotspark.operators.ward import steps
 from shotspark.operators.ward.steps import Level
-from shotspark.sources.storage import materialize, materialize_measured
+from shotspark.storage import materialize, materialize_measured
 
 # How many clusters one task compares with each other.
 CELL_ROWS = 4_096

@@ -15,7 +15,7 @@ from shotspark.functions.values import random_draw
 from shotspark.functions.vectors import as_matrix
 from shotspark.operators.ward import local
 from shotspark.operators.ward.grid import Grid
-from shotspark.sources.storage import materialize_measured
+from shotspark.storage import materialize_measured
 
 # These bound the grid, and the sample from which it is drawn up.
 MAX_GRID_DEPTH = 14

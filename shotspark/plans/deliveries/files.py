@@ -14,7 +14,9 @@ from shotspark.functions.filenames import is_top_level_csv, season_type, season_
 from shotspark.functions.values import recode
 from shotspark.operators.dedup import first_per_key
 from shotspark.operators.profile import profile_columns
-from shotspark.operators.records import (
+from shotspark.plans.stages import run_together
+from shotspark.sources.csv_lines import LATIN_1, CsvFiles, FolderFiles, PackedFiles, unpack_files
+from shotspark.sources.csv_records import (
     accepted,
     describe_columns,
     parse_records,
@@ -22,17 +24,16 @@ from shotspark.operators.records import (
     stack_by_name,
     take_columns,
 )
-from shotspark.plans.stages import run_together
-from shotspark.sources.csv_lines import LATIN_1, CsvFiles, FolderFiles, PackedFiles, unpack_files
-from shotspark.sources.storage import (
+from shotspark.sources.tables import read_table, stream_table
+from shotspark.storage import (
     is_folder,
     join_path,
     materialize,
     output_folder,
     scratch_folder,
+    small_table,
     write_table,
 )
-from shotspark.sources.tables import read_table, small_table, stream_table
 
 # The names under which the merged tables are published.
 _MERGED_NAMES = {

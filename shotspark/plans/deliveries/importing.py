@@ -12,10 +12,10 @@ from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import select_by_name
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
-from shotspark.operators.records import infer_schema, parse_records, rejected, take_columns
 from shotspark.sources.csv_lines import UTF_8, CsvFiles, FolderFiles
-from shotspark.sources.storage import materialize, write_table
+from shotspark.sources.csv_records import infer_schema, parse_records, rejected, take_columns
 from shotspark.sources.tables import table_path
+from shotspark.storage import materialize, write_table
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shotspark import league, schemas
 from shotspark.operators.dedup import last_per_key
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.records import accepted, parse_records, rejected
 from shotspark.plans.deliveries.files import parse_once, shot_delivery, shot_folder
 from shotspark.plans.shots.cleaning import (
     name_quarters,
@@ -18,15 +17,16 @@ from shotspark.plans.shots.cleaning import (
 from shotspark.plans.shots.counts import expand_shots, read_buckets, with_season
 from shotspark.plans.stages import run_stage, run_together
 from shotspark.sources.csv_lines import CsvFiles
+from shotspark.sources.csv_records import accepted, parse_records, rejected
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.storage import (
+from shotspark.sources.tables import read_table
+from shotspark.storage import (
     join_path,
     output_folder,
     overwrite_partitions,
     read_stored,
     write_table,
 )
-from shotspark.sources.tables import read_table
 
 _STORED_COLUMNS = ("source_file", *schemas.SHOT_COUNTS.names)
 

@@ -28,8 +28,7 @@ from shotspark.plans.shots.counts import make_rates
 from shotspark.plans.shots.positions import season_positions
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, DOUBLE, STRING, struct, typed
-from shotspark.sources.storage import join_path, materialize, output_folder, write_table
-from shotspark.sources.tables import small_table
+from shotspark.storage import join_path, materialize, output_folder, small_table, write_table
 
 log = logging.getLogger(__name__)
 

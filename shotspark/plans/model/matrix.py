@@ -24,7 +24,7 @@ from shotspark.plans.shots.counts import (
 )
 from shotspark.plans.shots.lookups import with_names
 from shotspark.plans.shots.positions import MATCH_KEY, season_positions
-from shotspark.sources.storage import materialize
+from shotspark.storage import materialize
 
 TEST_SHARE = 0.2
 SEED = 42

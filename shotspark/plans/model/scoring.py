@@ -27,7 +27,7 @@ from shotspark.plans.shots.positions import (
     position_group,
     season_positions,
 )
-from shotspark.sources.storage import join_path, materialize, output_folder
+from shotspark.storage import join_path, materialize, output_folder
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from shotspark.operators.retries import RetryPolicy, lookup_outcomes
 from shotspark.plans.names.missing import unnamed_shooters
 from shotspark.plans.stages import run_together
 from shotspark.sources.pages import LivePages, LoggedPages, PageSource, profile_url
-from shotspark.sources.storage import join_path, materialize, output_folder, write_table
 from shotspark.sources.tables import read_table
+from shotspark.storage import join_path, materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 

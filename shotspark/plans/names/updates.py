@@ -14,7 +14,7 @@ from shotspark.plans.shots.counts import expand_shots, read_buckets
 from shotspark.plans.shots.lookups import read_names, with_names
 from shotspark.plans.stages import run_together
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.storage import join_path, materialize, output_folder
+from shotspark.storage import join_path, materialize, output_folder
 
 FROM_LOOKUP = "lookup"
 RECOVERED = "recovered"

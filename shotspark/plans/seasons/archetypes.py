@@ -13,14 +13,14 @@ from shotspark.plans.seasons.eligibility import IDENTITY, PlayerSeasons, read_se
 from shotspark.plans.shots.positions import MATCH_KEY, position_group, shooter_totals
 from shotspark.plans.stages import run_together
 from shotspark.sources.csv_table import CsvTable
-from shotspark.sources.storage import (
+from shotspark.storage import (
     join_path,
     materialize,
     output_folder,
     read_stored,
+    small_table,
     write_table,
 )
-from shotspark.sources.tables import small_table
 
 # Archetypes lie more than this Ward distance apart. Distances grow with the square root of the
 # clusters' sizes, so a larger table has more archetypes.

@@ -11,8 +11,7 @@ from shotspark.plans.seasons.archetypes import ARCHETYPES
 from shotspark.plans.seasons.components import SCORES, with_scores
 from shotspark.plans.seasons.eligibility import read_seasons
 from shotspark.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, struct
-from shotspark.sources.storage import materialize
-from shotspark.sources.tables import small_table
+from shotspark.storage import materialize, small_table
 
 MOST_ARCHETYPES_TRIED = 15
 SEED = 42

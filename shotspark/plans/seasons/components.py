@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shotspark.operators.pca import PrincipalComponents
 from shotspark.plans.seasons.eligibility import PlayerSeasons, read_seasons
 from shotspark.schemas import BOOLEAN, DOUBLE, INT, STRING, struct
-from shotspark.sources.storage import join_path, output_folder
-from shotspark.sources.tables import read_table, small_table
+from shotspark.sources.tables import read_table
+from shotspark.storage import join_path, output_folder, small_table
 
 # Player seasons are clustered on their first seven components.
 SCORES = tuple(f"pc{number}" for number in range(1, 8))

@@ -25,8 +25,8 @@ from shotspark.operators.profile import negative_columns, profile_columns
 from shotspark.plans.seasons.eligibility import read_seasons, row_tests
 from shotspark.plans.seasons.segments import recent_averages
 from shotspark.sources.csv_table import CsvTable
-from shotspark.sources.storage import join_path, output_folder
 from shotspark.sources.tables import read_table
+from shotspark.storage import join_path, output_folder
 
 # Two features say much the same if their correlation, with its sign, is above this.
 HIGH_CORRELATION = 0.9

@@ -13,8 +13,8 @@ from shotspark.operators.ordering import sample_per_group
 from shotspark.operators.profile import profile_columns
 from shotspark.operators.scaling import Scaler
 from shotspark.plans.stages import run_together
-from shotspark.sources.storage import join_path, materialize, output_folder, write_table
 from shotspark.sources.tables import read_table
+from shotspark.storage import join_path, materialize, output_folder, write_table
 
 FIRST_RECENT_SEASON = 2013
 SEGMENTS = 8

@@ -20,7 +20,7 @@ from shotspark.plans.shots.counts import expand_shots, labels_known, of_season_t
 from shotspark.plans.shots.lookups import with_names
 from shotspark.schemas import BIGINT, BOOLEAN, STRING, struct, typed
 from shotspark.sources.csv_table import CsvTable
-from shotspark.sources.storage import join_path, output_folder
+from shotspark.storage import join_path, output_folder
 
 MERGED_SEASON_TYPES = (league.REGULAR_SEASON, league.PLAYOFFS)
 

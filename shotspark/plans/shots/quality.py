@@ -9,8 +9,8 @@ from shotspark import league, schemas
 from shotspark.functions.values import any_of, named, recode, sum_where
 from shotspark.operators.dedup import last_per_key
 from shotspark.plans.shots.counts import makes_and_shots, read_buckets, with_totals
-from shotspark.sources.storage import join_path, output_folder, write_table
 from shotspark.sources.tables import read_table
+from shotspark.storage import join_path, output_folder, write_table
 
 # A bucket is what one count row describes. Its newest row is the last one in this order.
 BUCKET_IDS = ("game_id", "player_id", "period")

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from shotspark.sources.storage import join_path, read_note, write_note
+from shotspark.storage import join_path, read_note, write_note
 
 log = logging.getLogger(__name__)
 

@@ -22,7 +22,7 @@ from shotspark.plans.shots.cleaning import (
 from shotspark.plans.shots.counts import expand_shots
 from shotspark.plans.shots.positions import season_positions
 from shotspark.plans.stages import run_stage, run_together
-from shotspark.sources.storage import join_path, output_folder
+from shotspark.storage import join_path, output_folder
 
 
 def full_study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

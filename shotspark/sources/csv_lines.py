@@ -22,8 +22,8 @@ from shotspark.functions.values import computed_once, named, string_array
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.partitions import spread
 from shotspark.schemas import BIGINT, BINARY, STRING, TIMESTAMP, struct
-from shotspark.sources.storage import full_uri, is_folder, make_folder, materialize
 from shotspark.sources.tables import stream_reader
+from shotspark.storage import full_uri, is_folder, make_folder, materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from shotspark.operators.columns import conform, union_by_name
 from shotspark.operators.joins import lookup_join
-from shotspark.sources.storage import exists, join_path, list_names, read_stored, stored_bytes
-from shotspark.sources.tables import small_table
+from shotspark.storage import exists, join_path, list_names, read_stored, small_table, stored_bytes
 
 
 class _Version(NamedTuple):

@@ -25,7 +25,7 @@ from shotspark.operators.retries import (
     READ_TIMEOUT,
     RetryPolicy,
 )
-from shotspark.sources.storage import materialize
+from shotspark.storage import materialize
 
 REQUEST_ERROR = "request_error"
 

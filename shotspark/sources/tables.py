@@ -1,16 +1,12 @@
 """The input tables: ``<input_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shotspark import schemas
 from shotspark.operators.columns import conform
-from shotspark.sources.storage import is_folder, join_path
+from shotspark.storage import is_folder, join_path
 
 # A backlog is worked off in micro-batches of about this size, each of which commits on its own.
 BATCH_BYTES_PER_CORE = 2**30
@@ -39,9 +35,3 @@ def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     reader, path = stream_reader(spark, schemas.TABLES[name]), table_path(input_dir, name)
     # The stream source takes a folder or a pattern, so a lone file is named by a pattern.
     return reader.parquet(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of locally computed rows, such as fitted parameters, as a DataFrame."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

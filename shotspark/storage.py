@@ -1,14 +1,16 @@
-"""Paths on the cluster's shared file system, and scratch space in it."""
+"""Where tables are kept: the cluster's shared file system, scratch space in it, or memory."""
 
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shotspark.functions.values import quoted
@@ -159,3 +161,9 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     stored = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates))
     return stored, observation.get
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of locally computed rows, such as fitted parameters, as a DataFrame."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

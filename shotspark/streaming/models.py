@@ -18,8 +18,8 @@ from shotspark.plans.shots.counts import of_season_types, with_season
 from shotspark.plans.shots.positions import season_positions
 from shotspark.plans.stages import is_finished, run_stage
 from shotspark.schemas import BIGINT, DOUBLE, INT, struct, typed
-from shotspark.sources.storage import join_path, output_folder
-from shotspark.sources.tables import read_table, small_table, stream_table
+from shotspark.sources.tables import read_table, stream_table
+from shotspark.storage import join_path, output_folder, small_table
 from shotspark.streaming.sinks import append_rows, upsert_rows
 
 _ASSIGNMENTS = struct(row_id=BIGINT, season=BIGINT, cluster=INT, distance=DOUBLE)

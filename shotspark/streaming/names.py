@@ -8,14 +8,14 @@ from shotspark.operators.dedup import last_per_key
 from shotspark.plans.names.missing import unnamed_shooters
 from shotspark.plans.names.recovery import REQUEST_ORDER, with_page_names
 from shotspark.schemas import BIGINT, STRING, struct
-from shotspark.sources.storage import (
+from shotspark.sources.tables import stream_table
+from shotspark.storage import (
     join_path,
     make_folder,
     output_folder,
     overwrite_partitions,
     read_stored,
 )
-from shotspark.sources.tables import stream_table
 from shotspark.streaming.sinks import for_each_batch, upsert_rows
 
 _QUEUE = struct(player_id=BIGINT, reason=STRING, batch=BIGINT)

@@ -7,7 +7,6 @@ from shotspark import league
 from shotspark.functions.values import named, sum_where
 from shotspark.operators.dedup import last_per_key
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.records import accepted, rejected
 from shotspark.plans.deliveries.files import arriving_shot_files, parse_once
 from shotspark.plans.shots.cleaning import MERGED_SEASON_TYPES, name_quarters
 from shotspark.plans.shots.counts import (
@@ -24,9 +23,10 @@ from shotspark.plans.shots.quality import ARRIVAL_ORDER, BUCKET_IDS, BUCKET_KEY
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, STRING, struct, typed
 from shotspark.sources.csv_lines import PackedFiles
+from shotspark.sources.csv_records import accepted, rejected
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.storage import join_path, output_folder, overwrite_partitions
 from shotspark.sources.tables import stream_table
+from shotspark.storage import join_path, output_folder, overwrite_partitions
 from shotspark.streaming.sinks import append_rows, for_each_batch, upsert_rows
 
 _FILE_SUMMARY = struct(

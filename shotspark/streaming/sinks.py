@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.storage import join_path, read_stored
+from shotspark.storage import join_path, read_stored
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _PARTITIONS_FOR_FEW_KEYS = 4

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import SchemaError
-from shotspark.operators.records import parse_records
 from shotspark.schemas import BIGINT, DOUBLE, SHOT_COUNTS, STRING, struct
 from shotspark.sources.csv_lines import LATIN_1, FolderFiles, PackedFiles, unpack_files
+from shotspark.sources.csv_records import parse_records
 from shotspark.sources.csv_table import CsvTable
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.storage import materialize, shared_root
-from shotspark.sources.tables import read_table, small_table
+from shotspark.sources.tables import read_table
+from shotspark.storage import materialize, shared_root, small_table
 from tests.comparing import assert_rows
 
 
