@@ -4,6 +4,8 @@ The shots of one count row and shot type share their features, so they stay coun
 possible.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from shotspark.plans.shots.counts import (
     read_buckets,
     with_label_values,
 )
-from shotspark.plans.shots.lookups import with_names
+from shotspark.plans.shots.lookups import read_names
 from shotspark.plans.shots.positions import MATCH_KEY, season_positions
 from shotspark.storage import materialize
 
@@ -37,9 +39,9 @@ FEATURES = (*(name + SCALED for name in NUMBERS), *POSITION_FLAGS.values())
 MATRIX_KEY = (*league.SHOT_KEY, "season_row_id")
 
 
-def _with_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+def _with_positions(rows: DataFrame, positions: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows once for each listed position that they match, as indicators."""
-    matched = lookup_join(rows, positions.where("pos IS NOT NULL"), MATCH_KEY, "inner")
+    matched = lookup_join(rows, positions.where("pos IS NOT NULL"), on, "inner")
     flags = {POSITION_FLAGS[pos]: F.col("pos") == pos for pos in league.GUARDS_AND_FORWARDS}
     return matched.withColumns({**flags, POSITION_FLAGS[league.CENTRE]: none_of(flags.values())})
 
@@ -47,12 +49,17 @@ def _with_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
 def matched_counts(buckets: DataFrame, input_dir: str, positions: DataFrame) -> DataFrame:
     """``makes`` and ``shots`` per complete count row, shot type and matching row of ``positions``.
 
-    The :data:`NUMBERS` are not scaled yet. ``buckets`` may be a stream.
+    The :data:`NUMBERS` are not scaled yet. ``buckets`` may be a stream. The positions get their
+    player ids first, so that the counts, by far the largest table, are joined only once.
     """
+    names = read_names(buckets.sparkSession, input_dir, "players")
+    ids = names.select("player_id", F.col("player_name").alias("player"))
+    by_id = materialize(lookup_join(positions, ids, ["player"], "inner"))
+
     complete = buckets.where(labels_known() & F.col("period").isNotNull())
     counts = by_shot_type(with_label_values(complete))
     counts = counts.select("row_id", "year", "player_id", *NUMBERS, "makes", "shots")
-    return _with_positions(with_names(counts, input_dir, "player").drop("player_id"), positions)
+    return _with_positions(counts, by_id, ["year", "player_id"]).drop("player_id")
 
 
 def expand_counts(counts: DataFrame) -> DataFrame:
@@ -80,7 +87,8 @@ def matrix_of_merged_shots(merged: DataFrame, positions: DataFrame) -> DataFrame
         F.col("attempt_type").cast("int"),
         *(F.col(name).try_cast("double") for name in league.LABEL_COLUMNS),
     )
-    return _scaled(materialize(_with_positions(numbers, positions).drop(*MATCH_KEY, "pos")))
+    matched = _with_positions(numbers, positions, MATCH_KEY)
+    return _scaled(materialize(matched.drop(*MATCH_KEY, "pos")))
 
 
 def shot_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -84,9 +84,9 @@ def lloyd(points, centres, passes):
 
 
 def best_kmeans_cost(points, k):
-    """The best of ten converged runs from k-means++ starts."""
+    """The best of many converged runs from k-means++ starts: ten, or more on few points."""
     points, draw, costs = np.asarray(points, dtype=float), np.random.default_rng(0), []
-    for _ in range(10):
+    for _ in range(max(10, 15_000 // len(points))):
         centres = [points[draw.integers(len(points))]]
         while len(centres) < k:
             gaps = squared_distances(points, centres).min(axis=1)
