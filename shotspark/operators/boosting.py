@@ -54,6 +54,11 @@ class BoostedTrees:
         if counts.isEmpty():
             return cls(tuple(features), None)
         categories = {name: max(codes, 2) for name, codes in (categories or {}).items()}
+        if categories:
+            # MLlib wants at least as many examples as codes. Weightless ones change nothing.
+            blank = counts.sparkSession.range(0, max(categories.values()), numPartitions=1)
+            counts = counts.select(*features, label, weight)
+            counts = counts.union(blank.select(*(F.lit(0).cast(f.dataType) for f in counts.schema)))
         for name, codes in categories.items():
             nominal = {"ml_attr": {"type": "nominal", "num_vals": codes}}
             counts = counts.withColumn(name, F.col(name).cast("double")).withMetadata(name, nominal)

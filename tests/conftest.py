@@ -6,7 +6,7 @@ import pytest
 
 from shotspark.operators.joins import BROADCAST_SETTING
 from shotspark.session import build_session
-from tests.leagues import awkward_tables, write_league
+from tests.leagues import awkward_tables, lone_tables, write_league
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def awkward_league(tmp_path_factory):
     return write_league(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def lone_league(tmp_path_factory):
+    return write_league(tmp_path_factory.mktemp("lone"), **lone_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_league(tmp_path_factory):
     return write_league(tmp_path_factory.mktemp("empty"))

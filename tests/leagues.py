@@ -243,3 +243,16 @@ def planted_tables():
         origin = {"source_file": draw.choice(SOURCE_FILES), "player_id": draw.randint(1, 9)}
         buckets.append(bucket(row_id, **origin, **counts, **labels))
     return tables | {"shot_buckets": buckets}
+
+
+def lone_tables():
+    """One shot per season type and two equal seasons: nothing varies, nothing can be learned."""
+    season = {"player": "Ann Ode", "pos": "PG", "g": 50, "year": 2024, "per_rating": 15.0}
+    averages = dict.fromkeys(schemas.TABLES["season_averages"].names[:-1], 2020)
+    return {
+        "shot_buckets": [bucket(1), bucket(2, source_file="2023-24_po_a.csv")],
+        "shot_files": [shot_file("a.csv", "note", "NA")],
+        "players": [{"line_no": 1, "player_id": 1, "player_name": "Ann Ode"}],
+        "player_seasons": [season | {"row_id": 1}, season | {"row_id": 2}],
+        "season_averages": [averages, averages | {"row_id": 1, "season": 2021}],
+    }

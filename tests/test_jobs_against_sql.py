@@ -38,7 +38,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("league_dir", ["medium", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("league_dir", ["medium", "awkward", "lone", "empty"], indirect=True)
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_statement(results, name, league_dir):
     assert_same_table(results(name, league_dir), run_sql(statement(name), league_dir))
@@ -48,3 +48,21 @@ def test_job_matches_its_statement(results, name, league_dir):
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
 def test_other_job_copes_with_empty_tables(results, name, league_dir):
     assert results(name, league_dir).num_rows == FIXED_ROWS.get(name, 0)
+
+
+@pytest.mark.parametrize("league_dir", ["lone"], indirect=True)
+@pytest.mark.parametrize(
+    ("name", "column", "values"),
+    [
+        ("archetype_elbow_curve", "wcss", {0}),
+        ("pca_scores", "pc7", {0}),
+        ("pca_spectrum", "component", set()),
+        ("player_archetypes", "cluster", {1}),
+        ("season_segments", "cluster", {0}),
+        ("shot_feature_importance", "importance", {0}),
+        ("shot_model_with_archetypes", "accuracy", {1}),
+        ("ward_exact_cut", "cluster_of_5", {1, 2}),
+    ],
+)
+def test_fit_copes_with_data_in_which_nothing_varies(results, name, column, values, league_dir):
+    assert set(results(name, league_dir)[column].to_pylist()) == values
