@@ -1,13 +1,15 @@
 """Joins of a large, possibly skewed table to a lookup of any size."""
 
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shotspark.functions.values import all_of, as_column, quoted
-from shotspark.storage import materialize
+from shotspark.operators.partitions import shuffle_partitions
+from shotspark.storage import is_materialized, materialize_measured, release
 
 # The session setting for the largest lookup, in measured bytes, that is sent to every executor.
 BROADCAST_SETTING = "spark.shotspark.broadcastBytes"
@@ -16,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # A stream's hot keys aren't known in advance, so each of its keys is split this many ways.
 _STREAM_SHARES = 16
 
+_stored_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup_join(
     facts: DataFrame,
@@ -27,8 +31,8 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join in which a single key may hold much of ``facts``.
 
-    A lookup that is checked to be small is broadcast, so ``facts`` isn't shuffled at all. A larger
-    one is joined by a shuffle in which the rows of hot keys are split over many tasks.
+    The lookup is computed once and measured. A small one is broadcast, so ``facts`` isn't shuffled
+    at all. A larger one goes to :func:`salted_join`.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing, or
     each other if ``null_safe``. A caller that has counted the lookup can say that it has
@@ -36,80 +40,112 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    on = list(on)
-    if null_safe:
-        # Structs are equal if their fields are, null ones included.
-        key = F.struct(*map(quoted, on))
-        facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key).drop(*on)
-        return lookup_join(facts, lookup, ["_key"], how, at_most).drop("_key")
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _spark_will_broadcast(lookup, limit):
-        return facts.join(lookup, on, how)
-    if _measured_bytes(lookup, at_most) <= limit:
-        return facts.join(F.broadcast(lookup), on, how)
-    return _salted_join(facts, lookup, on, how)
+    lookup, size = _measured(lookup, at_most)
+    if not null_safe:
+        return _join_by_size(facts, lookup, size, list(on), how)
+    # Structs are equal if their fields are, null ones included.
+    key = F.struct(*map(quoted, on))
+    facts, lookup = facts.withColumn("_key", key), lookup.withColumn("_key", key).drop(*on)
+    return _join_by_size(facts, lookup, size, ["_key"], how).drop("_key")
 
 
 def role_join(
     facts: DataFrame, lookup: DataFrame, key: str, value: str, roles: Mapping[str, str]
 ) -> DataFrame:
     """Look ``value`` up once per role. ``roles`` maps an id column to the column to be added."""
+    lookup, size = _measured(lookup)
     for id_column, added in roles.items():
         renamed = lookup.select(as_column(key).alias(id_column), as_column(value).alias(added))
-        facts = lookup_join(facts, renamed, [id_column])
+        facts = _join_by_size(facts, renamed, size, [id_column], "left")
     return facts
 
 
-def _measured_bytes(df: DataFrame, rows: int | None) -> int:
-    """About how many bytes the rows take in memory, measured over all of them."""
-
-    def variable_width(field: T.StructField) -> Column:
-        text = as_column(field.name).cast("string")
-        return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
-
-    fixed = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
-    widths = [variable_width(field) for field in df.schema if not isinstance(field.dataType, fixed)]
-    fixed_width = 8 + 8 * len(df.columns)
-    if rows is not None and not widths:
-        return rows * fixed_width
-    return df.agg(F.sum(sum(widths, F.lit(fixed_width)))).first()[0] or 0
-
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Compute and measure a lookup now, for any number of later joins."""
+    return _measured(lookup)[0]
 
-def _spark_will_broadcast(lookup: DataFrame, limit: int) -> bool:
-    """Whether Spark's own size check already settles on a broadcast, which saves measuring."""
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= min(limit, settings.autoBroadcastJoinThreshold())
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_rows: str | None = None,
+) -> DataFrame:
+    """Equi-join by a shuffle in which the rows of hot keys are split over many tasks.
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    # The salt is a function of the row, so a retried task sends every row to the same place.
-    # Wholly identical rows share a salt, and are left to adaptive execution's skew join.
-    row_hash = F.xxhash64(*map(quoted, facts.columns))
+    The keys of ``facts`` are counted first, unless ``key_rows`` names a column of ``lookup`` that
+    already says how many rows each has.
+    """
     if facts.isStreaming:
         facts, lookup = (df.withColumn("_shares", F.lit(_STREAM_SHARES)) for df in (facts, lookup))
+    elif (hot_keys := _hot_keys(facts, lookup, on, key_rows)) is None:
+        return facts.join(lookup, list(on), how)
     else:
-        hot_keys = _hot_keys(facts, on)
         facts, lookup = (_with_shares(df, hot_keys, on) for df in (facts, lookup))
-    salted = facts.withColumn("_salt", F.pmod(row_hash, "_shares").cast("int"))
+    # The salt is a function of the row, so a retried task sends every row to the same place.
+    # Wholly identical rows share a salt, and are left to adaptive execution's skew join.
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.when(F.col("_shares") > 1, F.pmod(F.xxhash64(*hashable), "_shares")).otherwise(0)
+    salted = facts.withColumn("_salt", salt.cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
     return salted.drop("_shares").join(copies.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+def _join_by_size(
+    facts: DataFrame, lookup: DataFrame, size: int, on: list[str], how: str
+) -> DataFrame:
+    if size <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        return facts.join(F.broadcast(lookup), on, how)
+    return salted_join(facts, lookup, on, how)
+
+
+def _measured(lookup: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
+    """The lookup, stored if it had to be computed, and about how many bytes it takes in memory."""
+
+    def variable_width(field: T.StructField) -> Column:
+        text = as_column(field.name).cast("string")
+        return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
+
+    fixed = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
+    widths = [variable_width(f) for f in lookup.schema if not isinstance(f.dataType, fixed)]
+    fixed_width = 8 + 8 * len(lookup.columns)
+    if rows is not None and not widths:
+        return lookup, rows * fixed_width
+    size = F.sum(sum(widths, F.lit(fixed_width)))
+    if not is_materialized(lookup):
+        lookup, measures = materialize_measured(lookup, size=size)
+        _stored_bytes[lookup] = measures["size"] or 0
+    elif lookup not in _stored_bytes:
+        _stored_bytes[lookup] = lookup.agg(size).first()[0] or 0
+    return lookup, _stored_bytes[lookup]
+
+
+def _hot_keys(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], key_rows: str | None
+) -> DataFrame | None:
     """The keys that would fill more than half a shuffle partition, and how many halves.
 
     By that definition there are fewer than two of them per partition, whatever the data.
     """
-    halves = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(facts.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
-    shares = F.ceil(F.col("_rows") / total * halves).cast("int")
+    measures = {"total": F.sum("_rows"), "most": F.max("_rows")}
+    if key_rows is None:
+        counts = facts.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
+        counts, found = materialize_measured(counts, **measures)
+        total, most = found["total"], found["most"]
+    else:
+        counts = lookup.withColumn("_rows", as_column(key_rows))
+        total, most = counts.agg(*measures.values()).first()
+    half_partition = max((total or 0) / (2 * shuffle_partitions(facts)), 1)
+    if (most or 0) <= half_partition:
+        release(counts)
+        return None
+    shares = F.ceil(F.col("_rows") / half_partition).cast("int")
     keys = [as_column(name).alias(f"_hot_{position}") for position, name in enumerate(on)]
-    return counts.select(*keys, shares.alias("_shares")).where("_shares > 1")
+    return counts.where(F.col("_rows") > half_partition).select(*keys, shares.alias("_shares"))
 
 
-def _with_shares(df: DataFrame, hot_keys: DataFrame, on: list[str]) -> DataFrame:
+def _with_shares(df: DataFrame, hot_keys: DataFrame, on: Sequence[str]) -> DataFrame:
     same_key = all_of(as_column(name).eqNullSafe(F.col(f"_hot_{i}")) for i, name in enumerate(on))
     return df.join(F.broadcast(hot_keys), same_key, "left").select(
         *map(quoted, df.columns), F.coalesce("_shares", F.lit(1)).alias("_shares")

@@ -17,10 +17,14 @@ def _ascending(names: Sequence[str]) -> list[Column]:
     return [as_column(name).asc_nulls_last() for name in names]
 
 
+def _numbered(one_partition: DataFrame, order: list[Column], name: str) -> DataFrame:
+    in_order = one_partition.sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def _first_rows(df: DataFrame, order: list[Column], k: int, name: str) -> DataFrame:
     """The first ``k`` rows, numbered from 0 in the one small partition that they end up in."""
-    first = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
-    return first.withColumn(name, F.monotonically_increasing_id())
+    return _numbered(df.orderBy(*order).limit(k).coalesce(1), order, name)
 
 
 def number_rows(
@@ -39,7 +43,7 @@ def number_rows(
     The rows are range-partitioned into blocks and numbered inside them; each block then learns how
     much lies before it. Range boundaries are sampled anew on every evaluation, so the blocks are
     stored in between. If the caller knows that there are ``at_most`` a block's worth of rows,
-    they are numbered in one step.
+    they are numbered in one step; too low a figure costs time but loses no row.
     """
     order = _ascending([*within, *order_by])
     size = F.lit(1) if weight is None else as_column(weight)
@@ -51,7 +55,7 @@ def number_rows(
     if at_most is not None and at_most <= SINGLE_BLOCK_ROWS:
         if within or weight:
             return df.withColumn(name, size_before(*within))
-        return _first_rows(df, order, at_most, name)
+        return _numbered(df.repartition(1), order, name)
 
     blocks = df.repartitionByRange(*order)
     if weight is None:
@@ -63,7 +67,7 @@ def number_rows(
     blocks, piece = materialize(blocks), [*within, "_block"]
     sizes = blocks.groupBy(*piece).agg(*named(_size=F.sum(size), _first=F.min("_position")))
     before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_block")) - F.col("_size")
-    shifts = materialize(sizes.select(*piece, (before - F.col("_first")).alias("_shift")))
+    shifts = sizes.select(*piece, (before - F.col("_first")).alias("_shift"))
     return lookup_join(blocks, shifts, piece, "inner", null_safe=True).select(
         *map(quoted, df.columns), (F.col("_position") + F.col("_shift")).alias(name)
     )

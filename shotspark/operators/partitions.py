@@ -13,3 +13,8 @@ def spread(df: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame
     if like is not None:
         partitions = max(partitions, like.rdd.getNumPartitions())
     return df.repartition(partitions, *key)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

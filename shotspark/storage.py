@@ -1,11 +1,16 @@
 """Where tables are kept: the cluster's shared file system, scratch space in it, or memory."""
 
+import gc
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +24,10 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing is ever deleted but folders that this module has made and noted in one of these two.
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -101,19 +110,69 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shotspark-"))
+    temporary = tempfile.mkdtemp(prefix="shotspark-")
+    _delete_at_exit(spark, temporary)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def _delete_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
+def _delete_now(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder under :func:`shared_root` that lasts until the application ends."""
+    """Make a new, empty folder under :func:`shared_root`.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
     folder = join_path(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    make_folder(spark, folder)
+    _delete_at_exit(spark, folder)
+    if (made := _scope_folders.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the scratch folders and tables that the block makes, as soon as it ends.
+
+    The block gets a form of :func:`materialize` for the results that are to outlive it.
+    """
+    outside, made = copy_context(), []
+    token = _scope_folders.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _scope_folders.reset(token)
+        for folder in made:
+            _delete_now(spark, folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            _delete_now(table.sparkSession, folder)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    Spark notices them only when garbage is collected, which it asks for every half hour. Until
+    then, the shuffles of a job's finished steps pile up on the executors' disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a scratch folder."""
     folder = scratch_folder(spark, "output") if output_dir is None else str(output_dir)
@@ -149,7 +208,15 @@ def materialize(df: DataFrame) -> DataFrame:
     They are kept as a table in the shared folder, so they survive the loss of executors and can be
     read back column by column.
     """
-    return write_table(df, join_path(scratch_folder(df.sparkSession, "table"), "rows"))
+    folder = scratch_folder(df.sparkSession, "table")
+    table = write_table(df, join_path(folder, "rows"))
+    _table_folders[table] = folder
+    return table
+
+
+def is_materialized(df: DataFrame) -> bool:
+    """Whether :func:`materialize` returned this very DataFrame."""
+    return df in _table_folders
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Mapping[str, Any]]:
