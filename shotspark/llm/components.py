@@ -1,25 +1,34 @@
 """Connected components of a table of links."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import named
 from shotspark.operators.joins import salted_join
-from shotspark.storage import materialize, release, scratch_scope
+from shotspark.storage import materialize, materialize_measured, release, scratch_scope
+
+LINKS_PER_TASK = 2**18
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links between the ids in two columns: each ``doc_id`` and the lowest id that it reaches.
 
     That is its ``component_id``. The lowest id of a component has no row of its own.
 
-    Every step hands a node's lower neighbours to the lowest of them, and lets each link skip ahead
-    to the lowest neighbour of its lower end, until only stars are left. Those are the small-star
-    and large-star steps of Kiveris and others (2014), which halve long chains.
+    Each task first turns its own links into stars. Then every step hands a node's lower neighbours
+    to the lowest of them, and lets each link skip ahead to the lowest neighbour of its lower end,
+    until only stars are left. Those are the small-star and large-star steps of Kiveris and others
+    (2014), which halve long chains.
     """
     ends = named(doc_id=F.greatest(*links.columns), lower=F.least(*links.columns))
-    edges = materialize(links.select(*ends).where("doc_id != lower").distinct())
+    given, found = materialize_measured(links.select(*ends).where("doc_id != lower"))
+    shares = given.repartition(found["rows"] // links_per_task + 1)
+    edges = materialize(shares.mapInArrow(_as_stars, "doc_id bigint, lower bigint"))
+    release(given)
     while True:
         with scratch_scope(links.sparkSession) as keep:
             nodes = edges.groupBy("doc_id").agg(*named(lowest=F.min("lower"), links=F.count("*")))
@@ -46,3 +55,10 @@ def lowest_reached(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
         while (labels[labels] != labels).any():
             labels = labels[labels]
     return labels
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ids, ends = np.unique(np.array(pa.concat_batches(batches).columns), return_inverse=True)
+        lowest = ids[lowest_reached(len(ids), *ends.reshape(2, -1))]
+        yield pa.record_batch({"doc_id": ids, "lower": lowest}).filter(ids != lowest)

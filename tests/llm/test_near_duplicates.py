@@ -63,4 +63,5 @@ def test_long_chains_and_large_stars_become_single_components(spark):
     links += [(999, leaf) for leaf in range(500, 900)]
     expected = [(node, 0) for node in range(1, 41)] + [(node, 100) for node in range(101, 130)]
     expected += [(node, 500) for node in (*range(501, 900), 999)]
-    assert_rows(connected_components(spark.createDataFrame(links, "a bigint, b bigint")), expected)
+    links = spark.createDataFrame(links, "a bigint, b bigint")
+    assert_rows(connected_components(links, links_per_task=100), expected)
