@@ -2,20 +2,20 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import union_by_name
+from shotspark.operators.grid import CELL_ROWS
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
 from shotspark.operators.ward import steps
 from shotspark.operators.ward.steps import Level
-from shotspark.storage import materialize, materialize_measured
+from shotspark.storage import materialize, materialize_measured, release, scratch_scope
 
-# How many clusters one task compares with each other.
-CELL_ROWS = 4_096
 # An approximate step keeps at least this share of the clusters, to limit the harm of the walls.
 _KEEP_PER_STEP = 1 / 8
 _JUMPS_PER_PASS = 2
@@ -23,6 +23,19 @@ _JUMPS_PER_PASS = 2
 _NOISE = 1e-9
 
 
+@dataclass(frozen=True)
+class WardMethod:
+    """How :func:`ward_clusters` treats the walls between cells of about ``cell_rows`` clusters.
+
+    An ``exact`` clustering looks across them, and is that of the exact tree whatever the cells are.
+    An approximate one lets each cell make its lowest merges without regard to the others, which
+    shrinks the table eightfold per step instead of by about a sixth.
+    """
+
+    exact: bool = False
+    cell_rows: int = CELL_ROWS
+
+
 def ward_tree(
     points: DataFrame, key: str, columns: Sequence[str], cell_rows: int = CELL_ROWS
 ) -> DataFrame:
@@ -30,6 +43,11 @@ def ward_tree(
 
     ``key`` is a unique bigint and no value is missing. The merged cluster keeps the name ``left``.
     """
+    with scratch_scope(points.sparkSession) as keep:
+        return keep(_merge_tree(points, key, columns, cell_rows))
+
+
+def _merge_tree(points: DataFrame, key: str, columns: Sequence[str], cell_rows: int) -> DataFrame:
     levels = [_distinct_points(points, key, columns)]
     _merge_exactly(levels, math.inf, 1, cell_rows)
 
@@ -64,11 +82,14 @@ def cut_tree(points: DataFrame, key: str, tree: DataFrame, cuts: Mapping[str, Co
     links, moved = materialize(links), True
     while moved:
         onward = links.select("cut", F.col("right").alias("root"), F.col("root").alias("next"))
-        for _ in range(_JUMPS_PER_PASS):
-            links = lookup_join(links.drop("next"), onward, ["cut", "root"])
-            links = links.withColumn("root", F.coalesce("next", "root"))
-        links, seen = materialize_measured(links, moved=F.count("next"))
-        moved = seen["moved"]
+        with scratch_scope(points.sparkSession) as keep:
+            earlier, onward = links, materialize(onward)
+            for _ in range(_JUMPS_PER_PASS):
+                links = lookup_join(links.drop("next"), onward, ["cut", "root"])
+                links = links.withColumn("root", F.coalesce("next", "root"))
+            links = keep(links)
+        release(earlier)
+        moved = not links.where("next IS NOT NULL").isEmpty()
 
     labelled = points
     for number, name in enumerate(cuts):
@@ -92,14 +113,13 @@ def ward_clusters(
     *,
     height: float | None = None,
     clusters: int | None = None,
-    cell_rows: int = CELL_ROWS,
+    method: WardMethod = WardMethod(),
 ) -> DataFrame:
     """Add ``cluster``, numbered from 1 by falling size, for a cut by ``height`` or by number.
 
-    While there are more clusters than fit in a cell, each cell makes its lowest merges without
-    regard to the others. That shrinks the table eightfold per step, and is the only approximation:
-    the last merges are exact, so any two clusters do lie more than ``height`` apart.
+    By either method the last merges are exact, so any two clusters lie more than ``height`` apart.
     """
+    cell_rows = method.cell_rows
     if (height is None) == (clusters is None):
         raise ValueError("give either a height or a number of clusters")
     if clusters is not None and not 0 < 2 * clusters <= cell_rows:
@@ -107,9 +127,9 @@ def ward_clusters(
     max_height = math.inf if height is None else height
 
     levels = [_distinct_points(points, key, columns)]
-    while (level := levels[-1]).remaining > cell_rows:
+    while not method.exact and (level := levels[-1]).remaining > cell_rows:
         keep = max(_KEEP_PER_STEP, cell_rows / level.remaining)
-        grid = steps.draw_grid(level, cell_rows, seed=len(levels))
+        grid = steps.draw_grid(level, cell_rows, len(levels), steps.CLUSTERS_PER_GROUP)
         levels.append(steps.merge_roughly(level, grid, max_height, keep, cell_rows))
         if height is not None and levels[-1].merged < (1 - keep) * level.remaining / 2:
             break

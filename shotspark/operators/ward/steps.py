@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shotspark import schemas
-from shotspark.functions.values import random_draw
-from shotspark.functions.vectors import as_matrix
+from shotspark.operators.grid import Grid, depth_for, meetings
 from shotspark.operators.ward import local
-from shotspark.operators.ward.grid import Grid
 from shotspark.storage import materialize_measured
 
-# These bound the grid, and the sample from which it is drawn up.
-MAX_GRID_DEPTH = 14
-_SAMPLE_PER_CELL = 64
 # The most clusters that an approximate step hands to a task at once.
 CLUSTERS_PER_GROUP = 2**20
 # Searches reach a little further than needed, and proofs stop a little short.
@@ -61,17 +56,9 @@ class Level:
         return made.select("left", F.col("name").alias("right"), "height", "size")
 
 
-def draw_grid(level: Level, cell_rows: int, seed: int) -> Grid:
-    """A grid whose cells hold about ``cell_rows`` clusters, or more if it is as fine as allowed."""
-    depth = min(_depth(level.remaining, cell_rows), MAX_GRID_DEPTH)
-    shuffled = level.clusters().orderBy(random_draw(["name"], seed))
-    wanted = _SAMPLE_PER_CELL * 2**depth
-    if 2 * wanted < level.remaining:
-        # Thinning first keeps every task from sending a full sample of its own.
-        thinned = F.pmod(random_draw(["name"], ~seed), F.lit(level.remaining)) < 2 * wanted
-        shuffled = shuffled.where(thinned)
-    sample = shuffled.limit(wanted).select(*level.axes).toArrow()
-    return Grid.fit(as_matrix(sample.columns), depth, seed)
+def draw_grid(level: Level, cell_rows: int, seed: int, group_rows: int | None = None) -> Grid:
+    """A grid over the remaining clusters."""
+    return Grid.draw(level.clusters(), level.axes, level.remaining, cell_rows, seed, group_rows)
 
 
 def finish(level: Level, max_height: float, clusters: int) -> Level:
@@ -95,7 +82,7 @@ def merge_roughly(
     def reduce_cell(frame: pd.DataFrame) -> pd.DataFrame:
         group = _clusters(frame, axes)
         # The cells of the finest grid can be too large to be merged in one piece.
-        parts = Grid.fit(group.mean, _depth(len(frame), 2 * cell_rows), 0).locate(group.mean)
+        parts = Grid.fit(group.mean, depth_for(len(frame), 2 * cell_rows), 0).locate(group.mean)
         outcomes = []
         for rows in pd.Series(parts).groupby(parts).indices.values():
             cell = group.take(rows)
@@ -104,21 +91,23 @@ def merge_roughly(
         return pd.concat(outcomes)
 
     axes = level.axes
-    shares = math.ceil(level.remaining / 2**grid.depth / CLUSTERS_PER_GROUP)
-    return _per_cell(level, grid, reduce_cell, _level_schema(axes), shares)
+    return _per_group(level, grid, reduce_cell, _level_schema(axes))
 
 
 def merge_inside_cells(level: Level, grid: Grid, max_height: float) -> Level:
     """Make the merges that are provably right because no cluster beyond a wall can be nearer.
 
-    Each remaining cluster also gets its ``cell``, and its nearest ``partner`` there with the
-    ``cost``.
+    Each remaining cluster also gets its ``group``, and its nearest ``partner`` there with the
+    ``cost``. In a group that is only a part of its cell, no merge can be proved.
     """
 
     def merge_cell(frame: pd.DataFrame) -> pd.DataFrame:
-        number, cell = int(frame["cell"].iloc[0]), _clusters(frame, axes)
+        group, cell = int(frame["group"].iloc[0]), _clusters(frame, axes)
+        number = grid.whole_cell(group)
 
-        def max_cost(some: local.Clusters) -> np.ndarray:
+        def max_cost(some: local.Clusters) -> np.ndarray | float:
+            if number is None:
+                return -1.0
             to_wall = grid.clearance(number, some.mean) / _MARGIN
             return np.minimum(to_wall**2 * local.cost_factor(some.size, smallest), max_height**2)
 
@@ -128,17 +117,17 @@ def merge_inside_cells(level: Level, grid: Grid, max_height: float) -> Level:
         partner, cost = cell.name.copy(), np.zeros(len(frame))
         found, cost[remains] = local.nearest(remaining, remaining)
         partner[remains] = remaining.name[found]
-        return outcome.assign(cell=number, partner=partner, cost=cost)
+        return outcome.assign(group=group, partner=partner, cost=cost)
 
     axes, smallest = level.axes, level.smallest
-    schema = _level_schema(axes, cell=schemas.BIGINT, partner=schemas.BIGINT, cost=schemas.DOUBLE)
-    return _per_cell(level, grid, merge_cell, schema)
+    schema = _level_schema(axes, group=schemas.BIGINT, partner=schemas.BIGINT, cost=schemas.DOUBLE)
+    return _per_group(level, grid, merge_cell, schema)
 
 
 def merge_across_cells(level: Level, grid: Grid, max_height: float) -> Level:
     """After :func:`merge_inside_cells`: find all true nearest neighbours and merge mutual ones."""
-    clusters = level.clusters("cell", "partner", "cost")
-    offers = clusters.drop("cell").unionByName(
+    clusters = level.clusters("group", "partner", "cost")
+    offers = clusters.drop("group").unionByName(
         _offers_from_other_cells(level, grid, max_height), allowMissingColumns=True
     )
     own = ["size", "height", *level.axes]
@@ -174,66 +163,36 @@ def _offers_from_other_cells(level: Level, grid: Grid, max_height: float) -> Dat
         for batch in batches:
             cost = np.minimum(batch["cost"].to_numpy(), max_height**2)
             radius = _MARGIN * np.sqrt(cost / local.cost_factor(batch["size"].to_numpy(), smallest))
-            rows, cells = grid.cells_within(batch[list(axes)].to_numpy(), radius)
-            away = cells != batch["cell"].to_numpy()[rows]
+            rows, groups = grid.groups_within(batch[list(axes)].to_numpy(), radius)
+            away = groups != batch["group"].to_numpy()[rows]
             yield batch
-            yield batch.iloc[rows[away]].assign(cell=cells[away], visiting=True)
+            yield batch.iloc[rows[away]].assign(group=groups[away], visiting=True)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A cell's own clusters come first and are kept; its visitors stream past them."""
-        current, residents = None, []
-        for batch in batches:
-            for (cell, visiting), frame in batch.groupby(["cell", "visiting"]):
-                if cell != current:
-                    current, residents = cell, []
-                if not visiting:
-                    residents.append(frame)
-                elif residents:
-                    visitors, hosts = _clusters(frame, axes), _clusters(pd.concat(residents), axes)
-                    found, cost = local.nearest(visitors, hosts)
-                    yield pd.DataFrame(
-                        {"name": visitors.name, "partner": hosts.name[found], "cost": cost}
-                    )
-
-    at_home = level.clusters("cell", "cost").withColumn("visiting", F.lit(False))
+        for frames in meetings(batches):
+            visitors, hosts = (_clusters(frame, axes) for frame in frames)
+            found, cost = local.nearest(visitors, hosts)
+            yield pd.DataFrame({"name": visitors.name, "partner": hosts.name[found], "cost": cost})
+
+    at_home = level.clusters("group", "cost").withColumn("visiting", F.lit(False))
     return (
-        at_home.mapInPandas(travel, at_home.schema)
-        .repartitionById(_tasks(level, 2**grid.depth), F.col("cell").cast("int"))
-        .sortWithinPartitions("cell", "visiting")
+        grid.deal(at_home.mapInPandas(travel, at_home.schema))
+        .sortWithinPartitions("group", "visiting")
         .mapInPandas(meet, "name bigint, partner bigint, cost double")
     )
 
 
-def _per_cell(
-    level: Level,
-    grid: Grid,
-    work: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: StructType,
-    shares: int = 1,
+def _per_group(
+    level: Level, grid: Grid, work: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType
 ) -> Level:
-    """Run ``work`` on the clusters of each cell, or on each of ``shares`` random parts of it."""
-
-    def locate(*axes: pd.Series) -> pd.Series:
-        return pd.Series(grid.locate(np.column_stack(axes)))
-
-    group = F.col("cell") * shares + F.pmod(F.xxhash64("name"), F.lit(shares))
-    groups = (
-        level.clusters()
-        .withColumn("cell", F.pandas_udf(locate, "bigint")(*level.axes))
-        .withColumn("group", group.cast("int"))
-        .repartitionById(_tasks(level, shares * 2**grid.depth), "group")
-        .groupBy("group")
-    )
-    return Level.store(groups.applyInPandas(work, schema), level.axes)
+    """Run ``work`` on the clusters of each of the grid's groups."""
 
+    def locate(*columns: pd.Series) -> pd.Series:
+        return pd.Series(grid.group_of(np.column_stack(columns[1:]), columns[0].to_numpy()))
 
-def _tasks(level: Level, groups: int) -> int:
-    # Cells are small in bytes but slow to merge, so adaptive execution mustn't size the tasks.
-    return min(groups, 4 * level.rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def _depth(clusters: int, cell_rows: int) -> int:
-    return max(math.ceil(math.log2(clusters / cell_rows)), 0)
+    group = F.pandas_udf(locate, "bigint")("name", *level.axes)
+    groups = grid.deal(level.clusters().withColumn("group", group)).groupBy("group")
+    return Level.store(groups.applyInPandas(work, schema), level.axes)
 
 
 def _level_schema(axes: Sequence[str], **more: object) -> StructType:

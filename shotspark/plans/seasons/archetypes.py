@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shotspark import league, schemas
 from shotspark.functions.values import named
 from shotspark.operators.columns import drop_by_name, melt, names_at, reorder_columns
+from shotspark.operators.grid import CELL_ROWS
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.ward import cut_tree, ward_clusters, ward_tree
+from shotspark.operators.ward import WardMethod, cut_tree, ward_clusters, ward_tree
 from shotspark.plans.seasons.components import SCORES, fit_components, with_scores
 from shotspark.plans.seasons.eligibility import IDENTITY, PlayerSeasons, read_seasons
 from shotspark.plans.shots.positions import MATCH_KEY, position_group, shooter_totals
@@ -27,13 +28,16 @@ from shotspark.storage import (
 CUT_HEIGHT = 50
 # The number of archetypes where they are fixed by number instead.
 ARCHETYPES = 5
+APPROXIMATE = WardMethod(exact=False)
 
 _KEPT_FEATURES = schemas.struct(position=schemas.INT, feature=schemas.STRING)
 
 
-def with_archetypes(scored: DataFrame, height: float = CUT_HEIGHT) -> DataFrame:
+def with_archetypes(
+    scored: DataFrame, height: float = CUT_HEIGHT, method: WardMethod = APPROXIMATE
+) -> DataFrame:
     """Replace the rows' component scores by their archetype, ``cluster``."""
-    return ward_clusters(scored, "row_id", SCORES, height=height).drop(*SCORES)
+    return ward_clusters(scored, "row_id", SCORES, height=height, method=method).drop(*SCORES)
 
 
 def _labelled_table(folder: str, seasons: PlayerSeasons) -> CsvTable:
@@ -48,11 +52,16 @@ def read_archetypes(spark: SparkSession, output_dir: str) -> DataFrame:
     folder = join_path(output_dir, "archetypes")
     kept = sorted(read_stored(spark, join_path(folder, "features"), _KEPT_FEATURES).collect())
     no_rows = small_table(spark, [], schemas.TABLES["player_seasons"])
-    return _labelled_table(folder, PlayerSeasons(no_rows, [name for _, name in kept])).read(spark)
+    seasons = PlayerSeasons(no_rows, [name for _, name in kept])
+    return _labelled_table(folder, seasons).read_checked(spark)
 
 
 def player_archetypes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, height: float = CUT_HEIGHT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    height: float = CUT_HEIGHT,
+    method: WardMethod = APPROXIMATE,
 ) -> DataFrame:
     """Give every eligible season its archetype, by Ward linkage cut at a fixed height.
 
@@ -65,21 +74,27 @@ def player_archetypes(
     table = _labelled_table(folder, seasons)
     labelled, *_ = run_together(
         spark,
-        lambda: table.write(with_archetypes(with_scores(seasons), height)),
+        lambda: table.write(with_archetypes(with_scores(seasons), height, method)),
         lambda: write_table(kept, join_path(folder, "features")),
         lambda: write_table(seasons.funnel(), join_path(folder, "funnel")),
     )
     return labelled.select(*IDENTITY, "cluster")
 
 
-def archetypes_by_count(spark: SparkSession, input_dir: str, count: int = ARCHETYPES) -> DataFrame:
+def archetypes_by_count(
+    spark: SparkSession, input_dir: str, count: int = ARCHETYPES, method: WardMethod = APPROXIMATE
+) -> DataFrame:
     """A fixed number of Ward archetypes, numbered by falling size, however large the table is."""
     scored = with_scores(read_seasons(spark, input_dir)).select("row_id", "player", "year", *SCORES)
-    return ward_clusters(scored, "row_id", SCORES, clusters=count).drop(*SCORES)
+    return ward_clusters(scored, "row_id", SCORES, clusters=count, method=method).drop(*SCORES)
 
 
 def archetype_profiles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, height: float = CUT_HEIGHT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    height: float = CUT_HEIGHT,
+    method: WardMethod = APPROXIMATE,
 ) -> DataFrame:
     """Each archetype's size and its mean on every kept feature, unscaled and standardized.
 
@@ -89,7 +104,7 @@ def archetype_profiles(
     components = fit_components(seasons)
     rows = seasons.eligible.select("row_id", *seasons.features)
     labelled = write_table(
-        with_archetypes(components.project(rows, SCORES), height),
+        with_archetypes(components.project(rows, SCORES), height, method),
         join_path(output_folder(spark, output_dir), "archetype_labels"),
     )
     return (
@@ -101,25 +116,31 @@ def archetype_profiles(
 
 
 def archetype_position_mix(
-    spark: SparkSession, input_dir: str, height: float = CUT_HEIGHT
+    spark: SparkSession,
+    input_dir: str,
+    height: float = CUT_HEIGHT,
+    method: WardMethod = APPROXIMATE,
 ) -> DataFrame:
     """Each archetype's members by listed position, to see how far the two groupings agree."""
     scored = with_scores(read_seasons(spark, input_dir)).select("row_id", "pos", *SCORES)
     group = F.when(F.col("pos").isNotNull(), position_group(F.col("pos"))).alias("pos_group")
-    labelled = with_archetypes(scored, height)
+    labelled = with_archetypes(scored, height, method)
     mix = labelled.groupBy("cluster", group).agg(F.count("*").alias("members"))
     all_positions = Window.partitionBy("cluster")
     return mix.withColumn("share", F.col("members") / F.sum("members").over(all_positions))
 
 
 def shooting_against_archetype(
-    spark: SparkSession, input_dir: str, height: float = CUT_HEIGHT
+    spark: SparkSession,
+    input_dir: str,
+    height: float = CUT_HEIGHT,
+    method: WardMethod = APPROXIMATE,
 ) -> DataFrame:
     """Each eligible season's make rate next to that of its whole archetype."""
 
     def archetypes() -> DataFrame:
         scored = with_scores(read_seasons(spark, input_dir))
-        return with_archetypes(scored.select("row_id", *MATCH_KEY, *SCORES), height)
+        return with_archetypes(scored.select("row_id", *MATCH_KEY, *SCORES), height, method)
 
     labelled, totals = run_together(
         spark, archetypes, lambda: materialize(shooter_totals(spark, input_dir))
@@ -135,21 +156,22 @@ def shooting_against_archetype(
     )
 
 
-def ward_merge_tree(spark: SparkSession, input_dir: str) -> DataFrame:
+def ward_merge_tree(spark: SparkSession, input_dir: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The exact Ward tree of the eligible seasons: the table behind a dendrogram."""
     points = with_scores(read_seasons(spark, input_dir)).select("row_id", *SCORES)
-    tree = ward_tree(points, "row_id", SCORES)
+    tree = ward_tree(points, "row_id", SCORES, cell_rows)
     return tree.withColumnsRenamed({"left": "left_row_id", "right": "right_row_id"})
 
 
-def ward_exact_cut(spark: SparkSession, input_dir: str) -> DataFrame:
+def ward_exact_cut(spark: SparkSession, input_dir: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Every eligible season's cluster in the exact tree, cut by height and cut into five."""
     points = with_scores(read_seasons(spark, input_dir)).select("row_id", *SCORES)
     cuts = {
         "cluster_at_50": F.col("height") <= CUT_HEIGHT,
         "cluster_of_5": F.col("step") <= points.count() - ARCHETYPES,
     }
-    return cut_tree(points.select("row_id"), "row_id", ward_tree(points, "row_id", SCORES), cuts)
+    tree = ward_tree(points, "row_id", SCORES, cell_rows)
+    return cut_tree(points.select("row_id"), "row_id", tree, cuts)
 
 
 JOBS = (
