@@ -1,11 +1,12 @@
 """Arithmetic between a row's numeric columns and constant vectors.
 
 A whole matrix spelled out as expressions generates a method too long for the JVM to compile, so
-those products run on Arrow batches. They add up column by column and not through BLAS, whose
-rounding can depend on a row's place in its batch: equal rows must give exactly equal results.
+distances loop over arrays and products run on Arrow batches. Both add up column by column and not
+through BLAS, whose rounding can depend on a row's place in its batch: equal rows must give exactly
+equal results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +27,24 @@ def double_array(values: Sequence[float]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(double_literal, values))}) AS array<double>)")
 
 
-def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
-    """The squared Euclidean distance from the row to ``point``."""
-    terms = [
-        f"pow({quoted(name)} - {double_literal(value)}, 2)"
-        for name, value in zip(columns, point, strict=True)
-    ]
-    return F.expr(" + ".join(terms))
-
-
 def squared_distances(columns: Sequence[str], points: np.ndarray) -> Column:
     """An array of the squared Euclidean distances from the row to each of the ``points``."""
-    return _sum_over_columns(columns, lambda j, x: np.subtract.outer(points[:, j], x) ** 2)
+    row = F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)")
+
+    def to(point: Column) -> Column:
+        gaps = F.zip_with(row, point, lambda x, y: x - y)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(F.array(*map(double_array, points)), to)
 
 
 def linear_map(columns: Sequence[str], origin: np.ndarray, weights: np.ndarray) -> Column:
     """The array ``weights @ (row - origin)``."""
     if not columns:
         return double_array([0.0] * len(weights))
-    return _sum_over_columns(columns, lambda j, x: np.outer(weights[:, j], x - origin[j]))
-
-
-def _sum_over_columns(
-    columns: Sequence[str], terms: Callable[[int, np.ndarray], np.ndarray]
-) -> Column:
-    """Add up ``terms(position, values)``, an outputs-by-rows matrix, over the columns."""
 
     def add_up(*values: pa.Array) -> pa.Array:
-        sums = sum(terms(j, x) for j, x in enumerate(as_matrix(values).T))
+        sums = sum(map(np.outer, weights.T, (as_matrix(values) - origin).T))
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(sums)), sums.T.ravel())
 
     return F.arrow_udf(add_up, DOUBLES)(*map(quoted, columns))

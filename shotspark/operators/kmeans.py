@@ -1,41 +1,43 @@
 """k-means for several values of k at once, from seeded or from given centres.
 
 MLlib fits one k per run, from a single random start that can't be supplied. A cost curve over
-fifteen values of k would take hundreds of scans, and an unlucky start would bend it. Here the best
-of several starts is chosen on a small weighted sample, and then Lloyd's algorithm runs on all rows,
-with every scan shared by all the fits that haven't settled yet.
+fifteen values of k would take hundreds of scans, and an unlucky start would bend it. Here several
+starts are seeded from all rows, and Lloyd's algorithm runs on all rows until none changes its
+cluster, with every scan shared by all the fits that are still moving.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shotspark import schemas
-from shotspark.functions.values import quoted, random_draw
-from shotspark.functions.vectors import as_matrix, squared_distance, squared_distances
-from shotspark.operators.partitions import spread
-from shotspark.operators.profile import column_moments
-from shotspark.storage import small_table, write_table
+from shotspark.functions.values import named, quoted, random_draw, ratio_or_zero
+from shotspark.functions.vectors import as_matrix, double_array, squared_distances
+from shotspark.storage import materialize, scratch_scope, small_table, write_table
 
-SAMPLE_ROWS = 2_048
 STARTS = 10
-# Each centre of a start is the best of this many random points.
+# Each centre of a start is the best of this many random rows.
 _CANDIDATES = 4
-MAX_PASSES = 100
-# A fit has settled when a pass moves at most this share of the rows to another cluster.
-SETTLED_SHARE = 0.02
+# The starts are compared after so many passes, and only the best goes on to its end.
+_TRIAL_PASSES = 8
 # The sums of up to this many tasks are collected as they are, which saves a stage in every pass.
 UNMERGED_TASKS = 64
 
 _STORED = schemas.struct(
     cluster=schemas.INT, position=schemas.INT, feature=schemas.STRING, value=schemas.DOUBLE
 )
+_RACE = schemas.struct(
+    **schemas.typed("start option slot", schemas.BIGINT),
+    cost=schemas.DOUBLE,
+    winner=schemas.struct(speed=schemas.DOUBLE, point=schemas.DOUBLES),
+)
 
 
 @dataclass(frozen=True)
@@ -70,35 +72,66 @@ class Centres:
 class KMeansFit(NamedTuple):
     """A clustering: rows belong to the nearest of ``assigning``, and ``means`` are their means.
 
-    ``cost`` is the sum of the rows' squared distances to those means.
+    Each cluster has so many ``sizes`` of rows, whose squared distances to its mean add up to its
+    entry in ``costs``.
     """
 
     assigning: Centres
     means: Centres
-    cost: float
-    rows: int
+    sizes: np.ndarray
+    costs: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        """The number of rows in all clusters."""
+        return int(self.sizes.sum())
+
+    @property
+    def cost(self) -> float:
+        """The sum of squares within the clusters."""
+        return float(self.costs.sum())
+
+    def silhouettes(self, df: DataFrame) -> DataFrame:
+        """Add ``cluster`` and ``silhouette``, by squared distances, to the rows that were fitted.
+
+        A row's mean squared distance to a cluster's rows is that to their mean plus their own mean
+        one, so no two rows are ever compared. A lone row or a lone cluster gets 0.
+        """
+        cluster, sizes = F.col("cluster"), double_array(self.sizes)
+        spreads = double_array(self.costs / np.maximum(self.sizes, 1))
+        to_means = squared_distances(self.means.columns, self.means.points)
+        to_rows = F.zip_with(to_means, spreads, lambda distance, spread: distance + spread)
+        rows = df.select("*", *named(cluster=self.assigning.nearest(), _to_rows=to_rows))
+
+        size = F.get(sizes, cluster)
+        own = F.try_divide(F.get("_to_rows", cluster) * size, size - 1)
+        other = F.array_min(F.filter("_to_rows", lambda _, i: (i != cluster) & (F.get(sizes, i) > 0)))
+        silhouette = ratio_or_zero(other - own, F.greatest(own, other))
+        return rows.withColumn("silhouette", silhouette).drop("_to_rows")
 
 
 def fit_kmeans(
-    df: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    ks: Sequence[int],
-    seed: int,
-    sample_rows: int = SAMPLE_ROWS,
+    df: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int
 ) -> dict[int, KMeansFit]:
     """Cluster all rows once for each k; there are no fits if there are no rows.
 
-    ``key`` is unique and no value is missing. ``df`` is scanned several times, so it should be
-    cheap to read. With fewer than k distinct points, each is a cluster.
+    ``key`` is unique and no value is missing. ``df`` is scanned many times, so it should be cheap
+    to read. With fewer than k distinct points, each is a cluster.
     """
-    starts = _choose_starts(df, key, columns, ks, seed, sample_rows)
-    return dict(zip(starts, refine_centres(df, list(starts.values())), strict=True))
+    if df.isEmpty():
+        return {}
+    seeded = _seed_centres(df, key, columns, max(ks), seed)
+    starts = [Centres(tuple(columns), centres[:k]) for k in ks for centres in seeded]
+    trials = batched(refine_centres(df, starts, _TRIAL_PASSES), STARTS)
+    best = [min(fits, key=lambda fit: fit.cost).means for fits in trials]
+    return dict(zip(ks, refine_centres(df, best), strict=True))
 
 
 def with_clusters(df: DataFrame, key: str, columns: Sequence[str], k: int, seed: int) -> DataFrame:
     """Fit k clusters and add each row's ``cluster``, from 0."""
-    fit = fit_kmeans(df, key, columns, [k], seed).get(k)
+    with scratch_scope(df.sparkSession):
+        points = materialize(df.select(*map(quoted, [key, *columns])))
+        fit = fit_kmeans(points, key, columns, [k], seed).get(k)
     return df.withColumn("cluster", fit.means.nearest() if fit else F.lit(0))
 
 
@@ -111,20 +144,18 @@ def cost_curve(df: DataFrame, key: str, columns: Sequence[str], max_k: int, seed
 
 
 def refine_centres(
-    df: DataFrame,
-    starts: Sequence[Centres],
-    max_passes: int = MAX_PASSES,
-    settled_share: float = SETTLED_SHARE,
+    df: DataFrame, starts: Sequence[Centres], max_passes: int | None = None
 ) -> list[KMeansFit]:
     """Lloyd's algorithm from each of the starts, which share their columns.
 
     A pass assigns every row to its nearest centre and moves each centre to its rows' mean; a centre
     without rows stays. Tasks reduce their rows to one sum per centre, so a pass shuffles no rows.
+    A fit ends when no row changes its cluster, or none but in ties, which leave the cost as it is.
     """
     fits: dict[int, KMeansFit] = {}
     unsettled = {number: (start, None) for number, start in enumerate(starts)}
     tasks = df.rdd.getNumPartitions()
-    for _ in range(max_passes):
+    for _ in count() if max_passes is None else range(max_passes):
         if not unsettled:
             break
         for number, totals in _assignment_totals(df, unsettled, tasks).items():
@@ -132,9 +163,9 @@ def refine_centres(
             rows, moved, cost, offsets = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
             shift = offsets / np.maximum(rows, 1)[:, None]
             means = Centres(centres.columns, centres.points + shift)
-            cost_about_means = max(float(cost.sum() - (shift * offsets).sum()), 0.0)
-            fits[number] = KMeansFit(centres, means, cost_about_means, int(rows.sum()))
-            if moved.sum() > settled_share * rows.sum():
+            costs = (cost - (shift * offsets).sum(axis=1)).clip(min=0)
+            before, fits[number] = fits.get(number), KMeansFit(centres, means, rows, costs)
+            if moved.any() and (before is None or fits[number].cost < before.cost):
                 unsettled[number] = (means, centres)
     return [fits[number] for number in range(len(starts))]
 
@@ -189,68 +220,53 @@ def _assignment_totals(
     return result
 
 
-def _choose_starts(
-    df: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int, sample_rows: int
-) -> dict[int, Centres]:
-    """Starting centres for each k, found in tasks on a sample of bounded size.
+def _seed_centres(
+    df: DataFrame, key: str, columns: Sequence[str], most: int, seed: int
+) -> list[np.ndarray]:
+    """For each start, up to ``most`` centres by greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-    Rows far from the mean are sampled more often and weighted less, so small outlying groups are
-    seen (Bachem, Lucic and Krause, 2018; priority sampling after Duffield, Lund and Thorup, 2007).
+    Their first k are a start for k clusters. Each scan adds one centre to every start: it finds the
+    candidate that leaves the least cost, and has already drawn the next ones for that choice.
     """
-    moments = {row.feature: row for row in column_moments(df, columns).collect()}
-    if not moments:
-        return {}
-    variance = sum(moments[name].variance for name in columns) or 1.0
-    importance = 1 + squared_distance(columns, [moments[name].mean for name in columns]) / variance
-    uniform = (F.shiftrightunsigned(random_draw([key], seed), 11) + 1) / 2.0**53
-    sample = (
-        df.withColumns({"_importance": importance, "_uniform": uniform})
-        .selectExpr(*_numbered(columns), "_importance", "_importance / _uniform AS _priority")
-        # Thinning first keeps every task from sending a full sample of its own.
-        .where(F.col("_priority") >= moments[columns[0]].n / (2 * sample_rows))
-        .orderBy(F.desc("_priority"))
-        .limit(sample_rows)
-    )
-    copies = spread(sample.withColumn("_k", F.explode(F.array(*map(F.lit, ks)))), "_k")
-    chosen = copies.groupBy("_k").applyInPandas(
-        lambda rows: _best_start(rows, seed, sample_rows), "k int, centres array<double>"
-    )
-    return {
-        k: Centres(tuple(columns), np.reshape(centres, (-1, len(columns))))
-        for k, centres in sorted(chosen.collect())
-    }
-
-
-def _best_start(sample: pd.DataFrame, seed: int, sample_rows: int) -> pd.DataFrame:
-    sample = sample.sort_values("_priority")
-    k = int(sample.pop("_k").iloc[0])
-    priority, importance = sample.pop("_priority"), sample.pop("_importance")
-    cutoff = priority.iloc[0] if len(sample) == sample_rows else 0.0
-    weights = np.maximum(cutoff / importance.to_numpy(), 1.0)
-    random = np.random.default_rng([seed, k])
-    tries = [_cluster_sample(sample.to_numpy(), weights, k, random) for _ in range(STARTS)]
-    _, centres = min(tries, key=lambda outcome: outcome[0])
-    return pd.DataFrame({"k": [k], "centres": [centres.ravel()]})
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means++ (Arthur and Vassilvitskii, 2007); returns the cost and the centres."""
-    picks, odds, gaps = [], weights, np.full(len(points), np.inf)
-    while len(picks) < k and odds.sum() > 0:
-        candidates = random.choice(len(points), _CANDIDATES if picks else 1, p=odds / odds.sum())
-        would_leave = np.minimum(gaps, ((points - points[candidates, None]) ** 2).sum(axis=2))
-        best = (would_leave @ weights).argmin()
-        picks.append(candidates[best])
-        gaps, odds = would_leave[best], weights * would_leave[best]
-
-    centres, labels = points[picks], None
-    weighted = np.column_stack([weights, points * weights[:, None]])
-    for _ in range(MAX_PASSES):
-        before, labels = labels, _nearest(points, centres)
-        if np.array_equal(before, labels):
-            break
-        sums = _sum_by(labels, weighted, len(centres))
-        np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
-    return weights @ ((points - centres[labels]) ** 2).sum(axis=1), centres
+    rows = df.select(random_draw([key], seed).alias("draw"), *map(F.expr, _numbered(columns)))
+    random = np.random.default_rng(seed)
+    options = [[np.empty((0, len(columns)))] for _ in range(STARTS)]
+    for _ in range(most + 1):
+        salts = random.integers(2**63, size=(STARTS, _CANDIDATES), dtype=np.uint64) * 2 + 1
+        outcomes, chosen = _try_options(rows, options, salts), []
+        for start, tried in enumerate(options):
+            best = min(range(len(tried)), key=lambda option: outcomes[start, option][0].cost)
+            chosen.append(tried[best])
+            drawn = [each.winner.point for each in outcomes[start, best] if each.cost > 0]
+            options[start] = [np.vstack([tried[best], point]) for point in drawn] or [tried[best]]
+    return chosen
+
+
+def _try_options(
+    rows: DataFrame, options: list[list[np.ndarray]], salts: np.ndarray
+) -> dict[tuple[int, int], list[Row]]:
+    """One scan. Per start and option: its ``cost``, and rows drawn in proportion to theirs.
+
+    The row whose cost over an exponential wait is highest is such a draw, and a maximum can be
+    taken task by task.
+    """
+    pairs = [(start, option) for start, tried in enumerate(options) for option in range(len(tried))]
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, draws = as_matrix(batch.columns[1:]), batch[0].to_numpy().view(np.uint64)
+            waits = -np.log(((np.multiply.outer(salts, draws) >> 12) + 0.5) / 2**52)
+            found = []
+            for start, option in pairs:
+                costs = np.ones(len(points))
+                if len(centres := options[start][option]):
+                    costs = np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
+                for slot, speeds in enumerate(costs / waits[start]):
+                    winner = {"speed": speeds.max(), "point": points[speeds.argmax()].tolist()}
+                    place = {"start": start, "option": option, "slot": slot}
+                    found.append({**place, "cost": costs.sum(), "winner": winner})
+            yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_RACE))
+
+    races = rows.mapInArrow(race, _RACE).groupBy("start", "option", "slot")
+    outcomes = sorted(races.agg(*named(cost=F.sum("cost"), winner=F.max("winner"))).collect())
+    return dict(zip(pairs, batched(outcomes, _CANDIDATES), strict=True))

@@ -46,7 +46,7 @@ def position_started_kmeans(spark: SparkSession, input_dir: str) -> DataFrame:
         return small_table(spark, [], _DRIFT)
 
     start = Centres(SCORES, np.array([means[pos] for pos in names]))
-    (fit,) = refine_centres(points, [start], max_passes=DRIFT_PASSES, settled_share=0)
+    (fit,) = refine_centres(points, [start], max_passes=DRIFT_PASSES)
     assigned = points.withColumn("number", fit.assigning.nearest())
     cluster = F.get(string_array(names), F.col("number"))
     return assigned.select(

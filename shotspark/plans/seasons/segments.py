@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
-from shotspark.functions.values import all_finite, named
+from shotspark.functions.values import all_finite, named, recode
+from shotspark.operators.columns import union_by_name
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.kmeans import cost_curve, with_clusters
+from shotspark.operators.kmeans import cost_curve, fit_kmeans, with_clusters
 from shotspark.operators.ordering import sample_per_group
 from shotspark.operators.profile import profile_columns
 from shotspark.operators.scaling import Scaler
 from shotspark.plans.stages import run_together
 from shotspark.sources.tables import read_table
-from shotspark.storage import join_path, materialize, output_folder, write_table
+from shotspark.storage import join_path, materialize, output_folder, small_table, write_table
 
 FIRST_RECENT_SEASON = 2013
 SEGMENTS = 8
@@ -27,6 +28,13 @@ SEGMENT_FEATURES = tuple(
     for position in league.SEGMENT_FEATURE_POSITIONS
 )
 _PLOTTED = ("pts", "ast", "oreb", "dreb")
+_SILHOUETTES = schemas.struct(
+    k=schemas.INT,
+    row_id=schemas.BIGINT,
+    cluster=schemas.INT,
+    **schemas.typed("silhouette mean_silhouette", schemas.DOUBLE),
+    is_best=schemas.BOOLEAN,
+)
 
 
 def recent_averages(averages: DataFrame) -> DataFrame:
@@ -71,11 +79,28 @@ def standardized_season_averages(spark: SparkSession, input_dir: str) -> DataFra
     return scaled.select("row_id", *SEGMENT_FEATURES)
 
 
-def season_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The k-means cost on standardized features for each number of segments, to choose one."""
+def _standardized_points(spark: SparkSession, input_dir: str) -> DataFrame:
     usable = usable_averages(read_table(spark, input_dir, "season_averages"))
     scaled = Scaler.fit_standard(usable, SEGMENT_FEATURES).apply(usable)
-    return cost_curve(scaled, "row_id", SEGMENT_FEATURES, MOST_SEGMENTS_TRIED, SEED)
+    return materialize(scaled.select("row_id", *SEGMENT_FEATURES))
+
+
+def season_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The k-means cost on standardized features for each number of segments, to choose one."""
+    points = _standardized_points(spark, input_dir)
+    return cost_curve(points, "row_id", SEGMENT_FEATURES, MOST_SEGMENTS_TRIED, SEED)
+
+
+def season_silhouette_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each number of segments, how well every season fits its own; the best mean is marked."""
+    points, ks = _standardized_points(spark, input_dir), range(2, MOST_SEGMENTS_TRIED + 1)
+    if not (fits := fit_kmeans(points, "row_id", SEGMENT_FEATURES, ks, SEED)):
+        return small_table(spark, [], _SILHOUETTES)
+    rows = union_by_name(fit.silhouettes(points).withColumn("k", F.lit(k)) for k, fit in fits.items())
+    rows = materialize(rows.select(*_SILHOUETTES.names[:4]))
+    means = dict(rows.groupBy("k").avg("silhouette").collect())
+    best = max(ks, key=lambda k: round(means[k], 12))
+    return rows.withColumns({"mean_silhouette": recode("k", means), "is_best": F.col("k") == best})
 
 
 def season_segments(
@@ -124,6 +149,7 @@ def segment_scatter_sample(
 JOBS = (
     standardized_season_averages,
     season_elbow_curve,
+    season_silhouette_scores,
     season_segments,
     segment_profiles,
     segment_scatter_sample,

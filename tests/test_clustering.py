@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shotspark.operators.grid import Grid
 from shotspark.operators.kmeans import Centres, fit_kmeans, refine_centres, with_clusters
-from shotspark.operators.ward import cut_tree, local, steps, ward_clusters, ward_tree
-from shotspark.operators.ward.grid import Grid
+from shotspark.operators.ward import WardMethod, cut_tree, local, steps, ward_clusters, ward_tree
 from tests import brute_force
 
 
@@ -103,7 +103,8 @@ class TestWardClusters:
     @pytest.mark.parametrize(("height", "cell_rows"), [(15, 128), (5, 64)])
     def test_a_cut_by_height_is_close_to_the_exact_one(self, spark, height, cell_rows):
         df, keys, names = as_points(spark, self.VALUES)
-        labels = labels_of(ward_clusters(df, "id", names, height=height, cell_rows=cell_rows), keys)
+        method = WardMethod(cell_rows=cell_rows)
+        labels = labels_of(ward_clusters(df, "id", names, height=height, method=method), keys)
         merges, found = brute_force.ward_merges(keys, self.VALUES), labels.max()
         fewest, most = (1 + sum(m[2] > height * f for m in merges) for f in (1.3, 0.7))
         assert fewest <= found <= most and set(labels) == set(range(1, found + 1))
@@ -111,14 +112,28 @@ class TestWardClusters:
         self.assert_nearly_as_tight(labels, keys, merges)
 
     def test_a_cut_by_number_is_close_even_on_the_coarsest_grid(self, spark, monkeypatch):
-        monkeypatch.setattr(steps, "MAX_GRID_DEPTH", 1)
+        monkeypatch.setattr("shotspark.operators.grid.MAX_DEPTH", 1)
         monkeypatch.setattr(steps, "CLUSTERS_PER_GROUP", 400)
         df, keys, names = as_points(spark, self.VALUES)
-        labels = labels_of(ward_clusters(df, "id", names, clusters=5, cell_rows=64), keys)
+        method = WardMethod(cell_rows=64)
+        labels = labels_of(ward_clusters(df, "id", names, clusters=5, method=method), keys)
         sizes = list(np.bincount(labels)[1:])
         assert len(sizes) == 5 and sizes == sorted(sizes, reverse=True)
         self.assert_nearly_as_tight(labels, keys, brute_force.ward_merges(keys, self.VALUES))
 
+    def test_the_exact_method_stays_exact_when_full_cells_are_split(self, spark, monkeypatch):
+        monkeypatch.setattr("shotspark.operators.grid.MAX_DEPTH", 1)
+        values = blobs(300)
+        df, keys, names = as_points(spark, values)
+        grid = Grid.draw(df.withColumnRenamed("id", "name"), names, 300, cell_rows=20, seed=1)
+        assert np.bincount(grid.group_of(values, keys)).max() <= 60
+
+        method = WardMethod(exact=True, cell_rows=20)
+        labels = labels_of(ward_clusters(df, "id", names, height=0.8, method=method), keys)
+        merges = [merge for merge in brute_force.ward_merges(keys, values) if merge[2] <= 0.8]
+        exact = brute_force.labels_after(keys, merges)
+        assert len(set(zip(labels, exact, strict=True))) == labels.max() == exact.max() < 250
+
     def assert_nearly_as_tight(self, labels, keys, merges):
         exact = brute_force.labels_after(keys, merges[: len(keys) - labels.max()])
         ours, best = (brute_force.within_cluster_squares(self.VALUES, x) for x in (labels, exact))
@@ -132,18 +147,20 @@ class TestKMeans:
         values = blobs(300)
         df, keys, names = as_points(spark, values)
         start = Centres(tuple(names), np.vstack([values[:3], values[:1], [[99, 99, 99]]]))
-        (fit,) = refine_centres(df, [start], max_passes=3, settled_share=0)
+        (fit,) = refine_centres(df, [start], max_passes=3)
         labels, centres = brute_force.lloyd(values, start.points, 3)
         assigned = df.withColumn("cluster", fit.assigning.nearest())
         assert list(labels_of(assigned, keys)) == list(labels)
         np.testing.assert_allclose(fit.means.points, centres)
         assert fit.cost == pytest.approx(brute_force.within_cluster_squares(values, labels))
 
-    def test_a_small_sample_still_finds_a_rare_distant_group(self, spark):
+    def test_fits_converge_on_all_rows_and_find_a_rare_distant_group(self, spark):
         values = np.vstack([blobs(4_000), blobs(3) + 500])
         df, _, names = as_points(spark, values)
-        for k, fit in fit_kmeans(df, "id", names, [1, 2, 7], seed=1, sample_rows=300).items():
+        for k, fit in fit_kmeans(df, "id", names, [1, 2, 7, 12], seed=1).items():
             assert fit.rows == len(values)
+            labels = brute_force.squared_distances(values, fit.means.points).argmin(axis=1)
+            np.testing.assert_allclose(fit.means.points, brute_force.cluster_means(values, labels))
             assert fit.cost <= 1.05 * brute_force.best_kmeans_cost(values, k)
 
     def test_fewer_distinct_points_than_clusters(self, spark):
