@@ -5,6 +5,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotspark.operators.grid import CELL_ROWS
+from shotspark.operators.joins import lookup_join
+from shotspark.operators.neighbours import nearest_neighbours
 from shotspark.operators.pca import PrincipalComponents
 from shotspark.plans.seasons.eligibility import PlayerSeasons, read_seasons
 from shotspark.schemas import BOOLEAN, DOUBLE, INT, STRING, struct
@@ -78,4 +81,17 @@ def project_latest_season(
     return scored.select("row_id", "player", "year", *SCORES)
 
 
-JOBS = (pca_spectrum, pca_loadings, pca_scores, project_latest_season)
+def similar_player_seasons(
+    spark: SparkSession, input_dir: str, count: int = 5, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """For every eligible season, the nearest seasons of other players on the components."""
+    seasons = read_seasons(spark, input_dir)
+    pairs = nearest_neighbours(with_scores(seasons), "row_id", SCORES, "player", count, cell_rows)
+    own = seasons.eligible.select("row_id", "player", "year")
+    other = own.toDF("similar_row_id", "similar_player", "similar_year")
+    pairs = own.join(pairs.withColumnRenamed("neighbour", "similar_row_id"), "row_id")
+    pairs = lookup_join(pairs, other, ["similar_row_id"], "inner")
+    return pairs.select(*own.columns, "rank", *other.columns, "distance")
+
+
+JOBS = (pca_spectrum, pca_loadings, pca_scores, project_latest_season, similar_player_seasons)
