@@ -1,35 +1,38 @@
-"""Text categories as named true-or-false indicators."""
+"""Text categories as named true-or-false indicators.
 
-from collections.abc import Sequence
+Categories and indicators are rows and not columns, so there may be any number of them.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shotspark.functions.values import as_column, quoted
+from shotspark.functions.values import as_column, named
+from shotspark.operators.joins import lookup_join
+from shotspark.storage import materialize, materialize_measured
 
-# Each category becomes a column, so a column of ids or free text is refused.
-MAX_CATEGORIES = 10_000
+_INDICATORS_PER_BLOCK = 1_000
 
 
-def indicators(
-    df: DataFrame, column: str, prefix: str | None = None, drop_first: bool = True
-) -> dict[str, Column]:
-    """An indicator ``<prefix>_<value>`` per distinct value, in code point order; never null.
+def indicator_categories(values: DataFrame) -> DataFrame:
+    """Of (``input``, ``category``) rows, the distinct ones that get an indicator.
 
-    The first is left out unless ``drop_first`` is false, since the others imply it.
+    Each input's first category in code point order has none, since the others imply it.
     """
-    value = as_column(column)
-    found = df.select(value).where(value.isNotNull()).distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
-    categories = sorted(row[0] for row in found)[1 if drop_first else 0 :]
-    return {f"{prefix or column}_{category}": value.eqNullSafe(category) for category in categories}
-
-
-def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> DataFrame:
-    """Replace text columns by their :func:`indicators`, which go to the end."""
-    added = [
-        is_set.alias(name)
-        for column in columns
-        for name, is_set in indicators(df, column, drop_first=drop_first).items()
-    ]
-    return df.select(*(quoted(name) for name in df.columns if name not in columns), *added)
+    distinct = materialize(values.select("input", "category").dropna().distinct())
+    firsts = distinct.groupBy("input").agg(F.min("category").alias("category"))
+    return distinct.join(firsts, ["input", "category"], "left_anti")
+
+
+def one_hot(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
+    """Each row once per ``indicator``, named ``<prefix>_<category>``, with ``is_set``; never null."""
+    values = df.select(*named(input=prefix or column, category=as_column(column)))
+    categories, seen = materialize_measured(indicator_categories(values))
+    blocks = seen["rows"] // _INDICATORS_PER_BLOCK + 1
+    indicators = categories.select(
+        *named(_block=F.pmod(F.hash("category"), F.lit(blocks)), _category=F.col("category")),
+        F.concat_ws("_", "input", "category").alias("indicator"),
+    )
+    rows = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    is_set = as_column(column).eqNullSafe(F.col("_category"))
+    cells = lookup_join(rows, indicators, ["_block"], "inner").withColumn("is_set", is_set)
+    return cells.drop("_block", "_category")

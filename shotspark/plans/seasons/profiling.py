@@ -20,7 +20,7 @@ from shotspark.operators.correlation import (
     prune_correlated,
 )
 from shotspark.operators.distribution import approximate_box_stats, exact_box_stats, histogram
-from shotspark.operators.encoding import indicators
+from shotspark.operators.encoding import one_hot
 from shotspark.operators.profile import negative_columns, profile_columns
 from shotspark.plans.seasons.eligibility import read_seasons, row_tests
 from shotspark.plans.seasons.segments import recent_averages
@@ -95,11 +95,12 @@ def position_one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
     The first category has no indicator. ``Pos_C`` is set wherever no guard's or forward's is.
     """
     listed = read_table(spark, input_dir, "player_seasons").where("pos IS NOT NULL")
-    flags = indicators(listed, "pos", prefix="Pos")
-    others = (f"Pos_{pos}" for pos in league.GUARDS_AND_FORWARDS)
-    flags[f"Pos_{league.CENTRE}"] = none_of(flags[name] for name in others if name in flags)
-    cells = [F.struct(*named(indicator=name, is_set=is_set)) for name, is_set in flags.items()]
-    return listed.select("row_id", F.inline(F.array(*cells)))
+    centre, pos = f"Pos_{league.CENTRE}", F.col("pos")
+    cells = one_hot(listed, "pos", prefix="Pos").where(F.col("indicator") != centre)
+    first = listed.agg(F.min(pos)).first()[0]
+    is_centre = none_of(pos == other for other in league.GUARDS_AND_FORWARDS if other != first)
+    centres = listed.select("row_id", *named(indicator=centre, is_set=is_centre))
+    return cells.select(*centres.columns).union(centres)
 
 
 def export_player_seasons_csv(

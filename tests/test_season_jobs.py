@@ -8,11 +8,14 @@ import pytest
 from numpy.testing import assert_allclose
 
 from shotspark import league
+from shotspark.operators.kmeans import Centres
+from shotspark.operators.ward import WardMethod
 from shotspark.plans.seasons import archetypes, centroids, components, profiling, segments
 from shotspark.plans.shots.sql import SHOTS_WITH_POSITIONS
 from shotspark.streaming.models import stream_assign_segments
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.leagues import write_league
 
 on_both_leagues = pytest.mark.parametrize("league_dir", ["medium", "awkward"], indirect=True)
 FEATURES = list(segments.SEGMENT_FEATURES)
@@ -125,9 +128,13 @@ def test_the_scatter_sample_covers_every_segment(spark, league_dir):
 
 
 @on_both_leagues
-def test_arriving_seasons_get_the_segments_of_earlier_ones(spark, league_dir):
+def test_arriving_seasons_get_the_segments_of_earlier_ones(spark, league_dir, tmp_path):
     rows = brute_force.usable_averages(league_dir)
-    result = by_row(stream_assign_segments(spark, league_dir), rows)
+    result = by_row(stream_assign_segments(spark, league_dir, str(tmp_path)), rows)
+    saved = Centres.load(spark, str(tmp_path / "assigned_segments" / "centres"))
+    distances = np.sqrt(brute_force.squared_distances(rows[FEATURES], saved.points))
+    assert list(result.cluster) == list(distances.argmin(axis=1))
+    assert_allclose(result.distance, distances.min(axis=1))
     earlier = rows.season < rows.season.max()
     best = brute_force.best_kmeans_cost(rows[earlier][FEATURES], 8)
     assert (result.distance[earlier] ** 2).sum() == pytest.approx(best, rel=0.05)
@@ -157,12 +164,14 @@ def test_kmeans_started_from_positions(spark, league_dir):
 @on_both_leagues
 def test_the_exact_tree_and_its_cuts(spark, league_dir):
     scores = brute_force.season_scores(league_dir)
+    cell_rows = len(scores) * 3 // 4
     merges = brute_force.ward_merges(scores.index, scores.round(12))
-    tree = archetypes.ward_merge_tree(spark, league_dir).toPandas().set_index("step").sort_index()
+    tree = archetypes.ward_merge_tree(spark, league_dir, cell_rows).toPandas()
+    tree = tree.set_index("step").sort_index()
     assert list(tree.index) == list(range(1, len(scores)))
     assert_allclose(tree, merges, atol=1e-7)
 
-    cut = by_row(archetypes.ward_exact_cut(spark, league_dir), scores)
+    cut = by_row(archetypes.ward_exact_cut(spark, league_dir, cell_rows), scores)
     made = {"cluster_at_50": [m for m in merges if m[2] <= 50], "cluster_of_5": merges[:-4]}
     for name in made:
         assert list(cut[name]) == list(brute_force.labels_after(scores.index, made[name]))
@@ -210,3 +219,58 @@ def test_archetypes_and_what_is_said_about_them(spark, league_dir, height, tmp_p
     result = by_row(archetypes.shooting_against_archetype(spark, league_dir, height=height), scores)
     expected = np.column_stack([labels, own, rate, typical, rate - typical])
     assert_allclose(result.loc[:, "cluster":], expected, atol=1e-12)
+
+
+def test_archetypes_from_many_cells_are_nearly_as_tight_as_exact_ones(spark, medium_league):
+    scores = brute_force.season_scores(medium_league)
+    labelled = archetypes.player_archetypes(spark, medium_league, method=WardMethod(cell_rows=200))
+    labels = by_row(labelled, scores).cluster
+    merges = brute_force.ward_merges(scores.index, scores)[: len(scores) - labels.max()]
+    exact = brute_force.labels_after(scores.index, merges)
+    ours, best = (brute_force.within_cluster_squares(scores, each) for each in (labels, exact))
+    assert ours <= 1.15 * best and brute_force.least_ward_distance(scores, labels) > 50
+
+
+def test_any_number_of_positions_gets_indicators(spark, tmp_path):
+    seasons = [{"row_id": number, "pos": f"P{number:05d}"} for number in range(10_001)]
+    cells = profiling.position_one_hot(spark, write_league(tmp_path, player_seasons=seasons))
+    last = cells.where("row_id = 10000").toPandas()
+    assert last.indicator.nunique() == len(last) == 10_001
+    assert sorted(last.indicator[last.is_set]) == ["Pos_C", "Pos_P10000"]
+
+
+def test_silhouettes_match_all_pairwise_distances(spark, awkward_league):
+    rows = brute_force.usable_averages(awkward_league)[FEATURES]
+    varying = rows.loc[:, rows.nunique() > 1]
+    points = (varying - varying.mean()) / varying.std(ddof=0)
+    distances = pd.DataFrame(brute_force.squared_distances(points, points), index=points.index)
+    result = segments.season_silhouette_scores(spark, awkward_league).toPandas()
+    for k, scored in result.set_index("row_id").sort_index().groupby("k"):
+        assert_good_kmeans(points, scored.cluster, k, slack=1.1)
+        sums, sizes = distances.groupby(scored.cluster).sum().T.to_numpy(), np.bincount(scored.cluster)
+        is_own = np.equal.outer(scored.cluster.to_numpy(), np.arange(k))
+        others = sizes[scored.cluster] - 1
+        a, b = sums[is_own] / others.clip(1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
+        expected = np.where(others > 0, (b - a) / np.maximum(a, b), 0)
+        assert_allclose(scored.silhouette, expected, atol=1e-9)
+        assert_allclose(scored.mean_silhouette, expected.mean())
+    assert set(result.k) == set(range(2, 11))
+    assert set(result.k[result.is_best]) == {result.k[result.mean_silhouette.idxmax()]}
+
+
+@on_both_leagues
+def test_similar_seasons_are_the_nearest_of_all(spark, league_dir):
+    scores = brute_force.season_scores(league_dir).round(12)
+    players = brute_force.read_frame(league_dir, "player_seasons").player.to_dict()
+    expected = []
+    for key, gaps in zip(scores.index, brute_force.squared_distances(scores, scores), strict=True):
+        others = [
+            (gap**0.5, other)
+            for other, gap in zip(scores.index, gaps, strict=True)
+            if other != key and (players[key] is None or players[other] != players[key])
+        ]
+        expected += [(key, rank, *pair) for rank, pair in enumerate(sorted(others)[:5], 1)]
+    found = components.similar_player_seasons(spark, league_dir, cell_rows=12).toPandas()
+    found = found.sort_values(["row_id", "rank"])
+    assert_allclose(found[["row_id", "rank", "distance", "similar_row_id"]], expected, atol=1e-7)
+    assert list(found.similar_player) == [players[key] for key in found.similar_row_id]
