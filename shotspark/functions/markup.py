@@ -57,7 +57,9 @@ def _decode_pieces(texts: pd.Series) -> pd.Series:
 def element_text(element: Column) -> Column:
     """An element's text: no tags or comments, entities decoded, outer white space stripped.
 
-    Only the pieces of text go to Python, whose standard library knows the HTML entities.
+    Only text with an ampersand goes to Python, whose standard library knows the HTML entities.
     """
     decode = F.pandas_udf(_decode_pieces, "string")
-    return strip_text(decode(F.split(element, f"(?is){_MARKUP}")))
+    pieces = F.split(element, f"(?is){_MARKUP}")
+    decoded = decode(F.when(element.contains("&"), pieces))
+    return strip_text(F.coalesce(decoded, F.array_join(pieces, "")))

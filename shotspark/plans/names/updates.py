@@ -44,9 +44,9 @@ def backfill_shot_names(
 ) -> DataFrame:
     """Store the shot log by season in ``named_shots``, fill in recovered names and return it."""
     columns = [*league.SHOT_KEY, *league.SEASON, "player_id"]
-    shots = expand_shots(read_buckets(spark, input_dir)).select(*columns)
+    shots = expand_shots(with_names(read_buckets(spark, input_dir), input_dir, "player"))
     source = F.when(F.col("player").isNull(), NO_NAME).otherwise(FROM_LOOKUP).alias("name_source")
-    shots = with_names(shots, input_dir, "player").select(*columns, "player", source)
+    shots = shots.select(*columns, "player", source)
     path = join_path(output_folder(spark, output_dir), "named_shots")
     table = KeyedTable(spark, path, shots.schema, ["player_id"], league.SEASON)
     _, names = run_together(

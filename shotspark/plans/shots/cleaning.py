@@ -10,6 +10,9 @@ Each step writes headed CSV under the output folder and replaces what an earlier
     all years' shots of a season type, with the context labels recoded to numbers
 """
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shotspark import league
@@ -23,6 +26,12 @@ from shotspark.sources.csv_table import CsvTable
 from shotspark.storage import join_path, output_folder
 
 MERGED_SEASON_TYPES = (league.REGULAR_SEASON, league.PLAYOFFS)
+NO_EXTRAS = MappingProxyType({})
+# Each known label's number, as text.
+LABEL_CODES = {
+    column: {label: f"{value:g}" for label, value in known.items()}
+    for column, known in league.LABEL_VALUES.items()
+}
 
 _LEADING = {
     "year": BIGINT,
@@ -37,36 +46,36 @@ _SHOT = {**typed("row_id shot_no", BIGINT), **typed("attempt_type result", STRIN
 _TIE_BREAK = ("attempt_type", "result", "row_id", "shot_no")
 
 
-def stored_quarters(output_dir: str) -> CsvTable:
-    """The quarter tables under an output folder."""
+def stored_quarters(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> CsvTable:
+    """The quarter tables under an output folder; ``extras`` are further columns, with headers."""
     return CsvTable(
         join_path(output_dir, "quarters"),
-        struct(**_LEADING, **_COUNTS, **_LABELS, row_id=BIGINT),
-        league.SHOT_HEADERS,
+        struct(**_LEADING, **_COUNTS, **_LABELS, **typed(extras, STRING), row_id=BIGINT),
+        {**league.SHOT_HEADERS, **extras},
         partition_by=league.SEASON,
         order_by=("game_id", "quarter", "row_id"),
     )
 
 
-def stored_shots(output_dir: str) -> CsvTable:
+def stored_shots(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> CsvTable:
     """The shot logs under an output folder."""
     return CsvTable(
         join_path(output_dir, "shots"),
-        struct(**_LEADING, **_LABELS, **_SHOT),
-        league.SHOT_HEADERS,
+        struct(**_LEADING, **_LABELS, **typed(extras, STRING), **_SHOT),
+        {**league.SHOT_HEADERS, **extras},
         partition_by=league.SEASON,
     )
 
 
-def stored_merged(output_dir: str) -> CsvTable:
+def stored_merged(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> CsvTable:
     """The merged shot tables under an output folder.
 
     ``labels_known`` tells recoded labels from unknown ones that merely look like numbers.
     """
     return CsvTable(
         join_path(output_dir, "merged"),
-        struct(**_LEADING, **_LABELS, labels_known=BOOLEAN, **_SHOT),
-        league.SHOT_HEADERS,
+        struct(**_LEADING, **_LABELS, **typed(extras, STRING), labels_known=BOOLEAN, **_SHOT),
+        {**league.SHOT_HEADERS, **extras},
         partition_by=("season_type",),
         order_by=("game_id", "quarter", "player_id", *_TIE_BREAK),
     )
@@ -83,11 +92,7 @@ def recode_shots(shots: DataFrame) -> DataFrame:
 
     The columns stay text, so that an unknown label passes unchanged.
     """
-    codes = {
-        column: {label: f"{value:g}" for label, value in known.items()}
-        for column, known in league.LABEL_VALUES.items()
-    }
-    codes["attempt_type"] = {kind.label: str(kind.code) for kind in league.SHOT_TYPES}
+    codes = LABEL_CODES | {"attempt_type": {each.label: str(each.code) for each in league.SHOT_TYPES}}
     recoded = {column: recode(column, known, keep_unmapped=True) for column, known in codes.items()}
     merged = of_season_types(shots, *MERGED_SEASON_TYPES)
     return merged.withColumns({"labels_known": labels_known(), **recoded})
@@ -102,8 +107,8 @@ def quarter_table(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def shot_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand the counts into one named row per shot, and write them by season."""
-    shots = expand_shots(read_buckets(spark, input_dir), labelled=True)
-    written = stored_shots(output_folder(spark, output_dir)).write(name_quarters(shots, input_dir))
+    shots = expand_shots(name_quarters(read_buckets(spark, input_dir), input_dir), labelled=True)
+    written = stored_shots(output_folder(spark, output_dir)).write(shots)
     return reorder_columns(written, first=["row_id"], last=["shot_no"])
 
 

@@ -51,13 +51,17 @@ def shooter_totals(spark: SparkSession, input_dir: str, *by: str) -> DataFrame:
     )
 
 
+def positioned_buckets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The regular-season count rows with each eligible season row they match, or once without."""
+    buckets = with_names(read_buckets(spark, input_dir, league.REGULAR_SEASON), input_dir, "player")
+    return lookup_join(buckets, season_positions(read_seasons(spark, input_dir).eligible), MATCH_KEY)
+
+
 def shots_with_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every regular-season shot with each eligible season row it matches, or once without any."""
-    shots = expand_shots(read_buckets(spark, input_dir, league.REGULAR_SEASON))
-    shots = with_names(shots.select(*league.SHOT_KEY, "year", "player_id"), input_dir, "player")
-    positions = season_positions(read_seasons(spark, input_dir).eligible)
-    matched = lookup_join(shots, positions, MATCH_KEY)
-    return matched.select(*league.SHOT_KEY, *MATCH_KEY, "season_row_id", "pos")
+    columns = [*MATCH_KEY, "season_row_id", "pos"]
+    buckets = positioned_buckets(spark, input_dir).select("row_id", *league.COUNT_COLUMNS, *columns)
+    return expand_shots(buckets).select(*league.SHOT_KEY, *columns)
 
 
 def position_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -96,12 +96,12 @@ def approx_season_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     def distinct(ids: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(ids, _SKETCH_BITS))
 
-    buckets = with_shots(read_buckets(spark, input_dir))
-    buckets = buckets.select("row_id", *league.SEASON, "game_id", "player_id", "shots")
-    rows = with_names(buckets, input_dir, "player")
+    players = with_shots(read_buckets(spark, input_dir)).groupBy(*league.SEASON, "player_id")
+    games = F.theta_sketch_agg("game_id", _SKETCH_BITS)
+    rows = with_names(players.agg(*named(shots=F.sum("shots"), games=games)), input_dir, "player")
     measures = named(
         shots=F.sum("shots"),
-        games=distinct(F.col("game_id")),
+        games=F.theta_sketch_estimate(F.theta_union_agg("games", _SKETCH_BITS)),
         shooters=distinct(F.col("player_id")),
         unnamed_shooters=distinct(F.when(F.col("player").isNull(), F.col("player_id"))),
     )

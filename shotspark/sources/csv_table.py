@@ -1,13 +1,14 @@
 """Headed CSV outputs that read back without loss."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import conform
+from shotspark.storage import exists, join_path, materialize, scratch_scope, write_note
 
 # Values may hold line breaks, so a file is read by one task. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
@@ -35,10 +36,31 @@ class CsvTable:
 
     def write(self, df: DataFrame) -> DataFrame:
         """Replace the table's contents, and return them as read back."""
-        rows = conform(df, self.schema, self.path)
-        if self.order_by:
-            order = [as_column(name).asc_nulls_last() for name in self.order_by]
-            rows = rows.orderBy(*map(quoted, self.partition_by), *order)
+        rows, folders = conform(df, self.schema, self.path), list(map(quoted, self.partition_by))
+        with scratch_scope(df.sparkSession):
+            if self.order_by:
+                # A sort reads its input twice, first to place its ranges. A columnar copy spares
+                # the parsing and the joins behind the rows from being done again.
+                order = [as_column(name).asc_nulls_last() for name in self.order_by]
+                rows = materialize(rows).orderBy(*folders, *order)
+            elif folders:
+                rows = rows.hint("rebalance", *folders)
+            self._save(rows)
+        return self.read(df.sparkSession)
+
+    def partition(self, values: Mapping[str, object]) -> "CsvTable":
+        """The folder for plain, non-null values of the partition columns, as a table of its own."""
+        path = join_path(self.path, *(f"{name}={values[name]}" for name in self.partition_by))
+        others = StructType([f for f in self.schema if f.name not in self.partition_by])
+        return replace(self, path=path, schema=others, partition_by=())
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        """Give a table that has never been written a file with only the header."""
+        if not exists(spark, self.path):
+            names = ('"' + name.replace('"', '""') + '"' for name in self._stored_schema().names)
+            write_note(spark, join_path(self.path, "part-empty.csv"), ",".join(names) + "\n")
+
+    def _save(self, rows: DataFrame) -> None:
         (
             rows.toDF(*self._stored_schema().names)
             .write.mode("overwrite")
@@ -47,7 +69,6 @@ class CsvTable:
             .options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
             .csv(self.path)
         )
-        return self.read(df.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table under its own column names. A file with other headers is an error."""
