@@ -42,6 +42,13 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(number), text.try_cast("double"))
 
 
+def parse_decimal(text: Column) -> Column:
+    """Like :func:`parse_double`, but null also for a plus sign and for what isn't finite."""
+    number = text.try_cast("double")
+    is_decimal = text.rlike(r"\A-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z")
+    return F.when(is_decimal & (F.abs(number) < float("inf")), number)
+
+
 def strip_text(column: Column | str) -> Column:
     """The text without outer Unicode white space; ``trim`` would only remove plain spaces."""
     return F.regexp_replace(as_column(column), r"(?U)\A\s++|(?<!\s)\s++\z", "")

@@ -1,37 +1,40 @@
 """Reading and inspecting delivered files.
 
-A delivery named ``shot_files`` or ``player_files`` is either a folder of that name in the input
-folder, or a Parquet table of that name into which the files are packed, one per row.
+A delivery, ``shot_files``, ``player_files`` or ``stat_files``, is either a folder of that name in
+the input folder, or a Parquet table of that name into which the files are packed, one per row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shotspark import league, schemas
 from shotspark.functions.filenames import is_top_level_csv, season_type, season_year
 from shotspark.functions.values import recode
 from shotspark.operators.dedup import first_per_key
-from shotspark.operators.profile import profile_columns
 from shotspark.plans.stages import run_together
-from shotspark.sources.csv_lines import LATIN_1, CsvFiles, FolderFiles, PackedFiles, unpack_files
+from shotspark.sources.csv_lines import LATIN_1, CsvFiles
 from shotspark.sources.csv_records import (
     accepted,
     describe_columns,
+    header_names,
     parse_records,
     rejected,
     stack_by_name,
-    take_columns,
 )
-from shotspark.sources.tables import read_table, stream_table
+from shotspark.sources.raw_files import LISTING, unpack_files
+from shotspark.sources.tables import read_table, stream_reader, stream_table
 from shotspark.storage import (
     is_folder,
     join_path,
+    make_folder,
     materialize,
     output_folder,
+    read_stored,
     scratch_folder,
-    small_table,
     write_table,
 )
 
@@ -52,9 +55,10 @@ def delivery_folder(spark: SparkSession, input_dir: str, name: str) -> str:
     return folder
 
 
-def shot_folder(spark: SparkSession, input_dir: str) -> FolderFiles:
+def shot_folder(spark: SparkSession, input_dir: str) -> CsvFiles:
     """The files of the shot folder that are to be read: its top-level ``.csv`` files."""
-    return FolderFiles(spark, delivery_folder(spark, input_dir, "shot_files"), is_top_level_csv)
+    folder = delivery_folder(spark, input_dir, "shot_files")
+    return CsvFiles.in_folder(spark, folder, is_top_level_csv)
 
 
 def shot_delivery(
@@ -62,23 +66,37 @@ def shot_delivery(
 ) -> CsvFiles:
     """The same files, read where they are: a packed delivery stays packed."""
     if is_folder(spark, join_path(input_dir, "shot_files")):
-        return FolderFiles(spark, join_path(input_dir, "shot_files"), wanted)
-    return PackedFiles(read_table(spark, input_dir, "shot_files").where(wanted(F.col("file_path"))))
+        return CsvFiles.in_folder(spark, join_path(input_dir, "shot_files"), wanted)
+    return CsvFiles(read_table(spark, input_dir, "shot_files").where(wanted(F.col("file_path"))))
 
 
-def arriving_shot_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The same files as a stream of packed rows."""
-    if is_folder(spark, join_path(input_dir, "shot_files")):
-        return shot_folder(spark, input_dir).arrivals()
-    return stream_table(spark, input_dir, "shot_files").where(is_top_level_csv("file_path"))
+def arriving_shot_files(
+    spark: SparkSession, input_dir: str, ledger: str
+) -> tuple[DataFrame, Callable[[DataFrame], CsvFiles]]:
+    """The same files as a stream with a row per file, and a way to read those of a micro-batch.
+
+    Spark's file stream would miss some loose files and read the others whole. So the folder's new
+    files are entered in the table ``ledger``, and the stream is one of those entries.
+    """
+    if not is_folder(spark, join_path(input_dir, "shot_files")):
+        packed = stream_table(spark, input_dir, "shot_files")
+        return packed.where(is_top_level_csv("file_path")), CsvFiles
+    make_folder(spark, ledger)
+    present, entered = shot_folder(spark, input_dir), read_stored(spark, ledger, LISTING)
+    present.files.join(entered, "file_path", "left_anti").write.mode("append").parquet(ledger)
+    return stream_reader(spark, LISTING).parquet(ledger), partial(CsvFiles, folder=present.folder)
 
 
-def parse_once(files: CsvFiles, numbered: bool = False) -> DataFrame:
+def parse_once(
+    files: CsvFiles, numbered: bool = False, extras: Mapping[str, str] | None = None
+) -> DataFrame:
     """Parse shot files and store the records, for jobs that read them more than once.
 
-    If ``numbered``, each gets a unique ``row_id``.
+    If ``numbered``, each gets a unique ``row_id``. ``extras`` are further text columns to be read,
+    with their headers.
     """
-    records = parse_records(files, schemas.SHOT_COUNTS).drop("line_key")
+    more = schemas.struct(**schemas.typed(extras or (), schemas.STRING))
+    records = parse_records(files, StructType([*schemas.SHOT_COUNTS, *more]), extras).drop("line_key")
     if numbered:
         records = records.withColumn("row_id", F.monotonically_increasing_id())
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
@@ -117,24 +135,21 @@ def union_files_by_name(
 ) -> DataFrame:
     """Stack all files into ``stacked``, unknown columns included, and report their coverage."""
     files = shot_delivery(spark, input_dir)
-    names = files.headers().select(F.explode(F.array_distinct("header")).alias("name"))
-    columns = sorted(take_columns(names.groupBy("name").count()))
-    coverage = []
-    if columns:
-        stacked = write_table(
-            stack_by_name(files, [name for name, _ in columns]),
-            join_path(output_folder(spark, output_dir), "stacked"),
-        )
-        coverage = [
-            (*columns[row.column_index], row.present, row.total_rows - row.present)
-            for row in profile_columns(stacked).collect()
-        ]
-    counts = schemas.typed("files non_null null_rows", schemas.BIGINT)
-    return small_table(spark, coverage, schemas.struct(column_name=schemas.STRING, **counts))
+    path = join_path(output_folder(spark, output_dir), "stacked")
+    stacked = write_table(stack_by_name(files), path)
+    cells = stacked.select(F.explode("cells").alias("column_name", "cell"))
+    filled = cells.groupBy("column_name").agg(F.count("cell").alias("non_null"))
+    coverage = header_names(files).join(filled, "column_name", "left").fillna(0, "non_null")
+    return coverage.withColumn("null_rows", stacked.count() - F.col("non_null"))
 
 
 def route_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """From each file's name: whether it is read, its season, and the outputs that it feeds."""
+    return routes(shot_delivery(spark, input_dir, wanted=F.isnotnull).listing())
+
+
+def routes(listing: DataFrame) -> DataFrame:
+    """:func:`route_source_files` for the files of a listing."""
     year, kind = season_year("file_path"), season_type("file_path")
     routes = {
         "year": year,
@@ -144,8 +159,7 @@ def route_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
         "merged_output": recode(kind, _MERGED_NAMES),
     }
     is_read = is_top_level_csv("file_path")
-    every_file = shot_delivery(spark, input_dir, wanted=F.isnotnull).listing()
-    return every_file.select(
+    return listing.select(
         "file_path",
         is_read.alias("is_read"),
         *(F.when(is_read, route).alias(name) for name, route in routes.items()),
@@ -154,8 +168,8 @@ def route_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def load_player_lookup_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the ISO-8859-1 player files and keep each id's first line, by file name and line."""
-    files = FolderFiles(spark, delivery_folder(spark, input_dir, "player_files"), encoding=LATIN_1)
-    records = parse_records(files, _PLAYER_LINE)
+    folder = delivery_folder(spark, input_dir, "player_files")
+    records = parse_records(CsvFiles.in_folder(spark, folder, encoding=LATIN_1), _PLAYER_LINE)
     usable = records.where("reason IS NULL AND player_id IS NOT NULL")
     first = first_per_key(
         usable.select("player_id", "player_name", "file_path", "line_key"),

@@ -12,8 +12,8 @@ from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import select_by_name
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
-from shotspark.sources.csv_lines import UTF_8, CsvFiles, FolderFiles
-from shotspark.sources.csv_records import infer_schema, parse_records, rejected, take_columns
+from shotspark.sources.csv_lines import UTF_8, CsvFiles
+from shotspark.sources.csv_records import header_names, infer_schema, parse_records, rejected
 from shotspark.sources.tables import table_path
 from shotspark.storage import materialize, write_table
 
@@ -40,7 +40,7 @@ def import_csv(
     to the files' own. A table without a declared schema gets an inferred one. Lines that can't be
     loaded go to the table ``<table>_rejected``.
     """
-    files = FolderFiles(spark, source, is_top_level_csv, encoding)
+    files = CsvFiles.in_folder(spark, source, is_top_level_csv, encoding)
     schema = schemas.TABLES.get(table) or infer_schema(files)
     derived = {*_LINE_NUMBERS, *_FILE_COLUMNS} if table in schemas.TABLES else set()
     parsed = StructType([field for field in schema if field.name not in derived])
@@ -61,6 +61,6 @@ def import_csv(
 
 
 def _warn_of_absent_columns(files: CsvFiles, wanted: list[str]) -> None:
-    found = take_columns(files.headers().select(F.explode("header")).distinct())
-    if absent := sorted(set(wanted) - {name for (name,) in found}):
+    found = header_names(files).where(F.col("column_name").isin(wanted)).collect()
+    if absent := sorted(set(wanted) - {name for name, _ in found}):
         log.warning("no file has these columns, so they are null: %s", ", ".join(absent))

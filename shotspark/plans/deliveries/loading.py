@@ -1,13 +1,18 @@
 """What becomes of delivered rows: a cleaning run of their own, or a merge into the store."""
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
+from shotspark.functions.values import string_array
 from shotspark.operators.dedup import last_per_key
 from shotspark.operators.joins import lookup_join
 from shotspark.plans.deliveries.files import parse_once, shot_delivery, shot_folder
 from shotspark.plans.shots.cleaning import (
+    NO_EXTRAS,
     name_quarters,
     recode_shots,
     stored_merged,
@@ -17,7 +22,7 @@ from shotspark.plans.shots.cleaning import (
 from shotspark.plans.shots.counts import expand_shots, read_buckets, with_season
 from shotspark.plans.stages import run_stage, run_together
 from shotspark.sources.csv_lines import CsvFiles
-from shotspark.sources.csv_records import accepted, parse_records, rejected
+from shotspark.sources.csv_records import accepted, header_names, parse_records, rejected
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.sources.tables import read_table
 from shotspark.storage import (
@@ -25,6 +30,7 @@ from shotspark.storage import (
     output_folder,
     overwrite_partitions,
     read_stored,
+    scratch_scope,
     write_table,
 )
 
@@ -39,22 +45,55 @@ def clean_raw_folder(
     It writes the ``rejected`` lines and the ``quarters``, ``shots`` and ``merged`` tables. The
     files are parsed once, and every output is replaced whole, so a rerun never doubles a row.
     """
-    output_dir = output_folder(spark, output_dir)
-    records = parse_once(shot_folder(spark, input_dir), numbered=True)
-    quarters = name_quarters(with_season(accepted(records), "file_path"), input_dir)
-    shots = expand_shots(quarters, labelled=True)
-    # Every task has read files of every season, and would write a small file for each.
-    by_season = shots.hint("rebalance", *league.SEASON)
-    *_, merged = run_together(
-        spark,
-        lambda: write_table(rejected(records), join_path(output_dir, "rejected")),
-        lambda: stored_quarters(output_dir).write(quarters),
-        lambda: stored_shots(output_dir).write(by_season),
-        lambda: stored_merged(output_dir).write(recode_shots(shots)),
+    return clean_files(shot_folder(spark, input_dir), input_dir, output_folder(spark, output_dir))
+
+
+def carry_extra_columns(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The cleaning run with every undeclared column kept; one row per merged shot and extra value.
+
+    Extras stay text, and are columns of all three outputs. A shot without any is returned once,
+    with a null ``column_name`` and ``extra_value``.
+    """
+    files = shot_folder(spark, input_dir)
+    undeclared = header_names(files).where(~F.col("column_name").isin(schemas.SHOT_COUNTS.names))
+    extras = {f"extra_{i}": name for i, (name, _) in enumerate(sorted(undeclared.collect()))}
+    merged = clean_files(files, input_dir, output_folder(spark, output_dir), extras)
+    cells = F.arrays_zip(
+        string_array(extras.values()).alias("column_name"),
+        F.array(*extras).cast("array<string>").alias("extra_value"),
     )
+    filled = F.filter(cells, lambda cell: cell["extra_value"].isNotNull())
+    return merged.select("*", F.inline_outer(filled)).drop(*extras)
+
+
+def clean_files(
+    files: CsvFiles, input_dir: str, output_dir: str, extras: Mapping[str, str] = NO_EXTRAS
+) -> DataFrame:
+    """Write the cleaning run's tables and return the merged shots. ``extras`` maps to headers."""
+    spark, headers = files.files.sparkSession, _distinct_headers(extras)
+    with scratch_scope(spark):
+        records = parse_once(files, numbered=True, extras=extras)
+        quarters = name_quarters(with_season(accepted(records), "file_path"), input_dir)
+        shots = expand_shots(quarters, labelled=True)
+        *_, merged = run_together(
+            spark,
+            lambda: write_table(rejected(records), join_path(output_dir, "rejected")),
+            lambda: stored_quarters(output_dir, headers).write(quarters),
+            lambda: stored_shots(output_dir, headers).write(shots),
+            lambda: stored_merged(output_dir, headers).write(recode_shots(shots)),
+        )
     return merged.drop("labels_known", "row_id", "shot_no")
 
 
+def _distinct_headers(extras: Mapping[str, str]) -> dict[str, str]:
+    """Spark's column names ignore case, so a header that would clash gets its column's name too."""
+    headers = ["", "season_type", *league.SHOT_HEADERS.values(), *extras.values()]
+    uses = Counter(header.lower() for header in headers)
+    return {name: h if uses[h.lower()] == 1 else f"{h}#{name}" for name, h in extras.items()}
+
+
 def reload_seasons(files: CsvFiles, store: str) -> None:
     """In the table ``store``, replace each season of which the ``files`` have a good row."""
     rows = accepted(parse_records(files, schemas.SHOT_COUNTS))
@@ -110,4 +149,4 @@ def upsert_delivered_games(
     return table.read()
 
 
-JOBS = (clean_raw_folder, overwrite_delivered_seasons, upsert_delivered_games)
+JOBS = (clean_raw_folder, carry_extra_columns, overwrite_delivered_seasons, upsert_delivered_games)

@@ -4,6 +4,7 @@ from shotspark import league
 from shotspark.plans.shots.sql import MERGED_COLUMNS, RAW_COLUMNS, season_of, shot_tables
 
 _INTEGERS = (*league.ID_COLUMNS, *league.COUNT_COLUMNS)
+_DECLARED = (*_INTEGERS, *league.LABEL_COLUMNS)
 _IS_READ = "ends_with(file_path, '.csv') AND NOT contains(file_path, '/')"
 
 
@@ -47,7 +48,7 @@ PARSED = rf"""
                (generate_subscripts(cells, 1) - 1)::INT AS column_index
         FROM data_lines WHERE fits),
     records AS (
-        SELECT file_path, raw_line,
+        SELECT file_path, raw_line, header, cells,
                CASE WHEN NOT fits THEN 'field_count'
                     WHEN {_HAS_BAD_INTEGER} THEN 'bad_integer' END AS reason,
                {", ".join(f"{_integer(name)} AS {name}" for name in _INTEGERS)},
@@ -90,6 +91,34 @@ CLEAN_RAW_FOLDER = f"""
 WITH {PARSED}, {shot_tables("accepted")}
 SELECT {MERGED_COLUMNS} FROM shots WHERE season_type <> 'Unknown'"""
 
+# The manifest of the published outputs, without their locations.
+PUBLISHED_COUNTS = f"""
+WITH {PARSED}, {shot_tables("accepted")},
+    fed AS (
+        SELECT file_path AS source_file, year, season_type,
+               unnest(['quarter', 'shot', 'merged']) AS kind,
+               unnest([quarter_output, shot_output, merged_output]) AS output_name
+        FROM ({ROUTE_SOURCE_FILES})),
+    written AS (
+        SELECT source_file, game_id, player, 1 AS one, 'quarter' AS kind FROM buckets
+        UNION ALL SELECT source_file, game_id, player, 1, unnest(['shot', 'merged']) FROM shots)
+SELECT output_name, kind, min(if(kind = 'merged', NULL, year)) AS year, season_type,
+       count(DISTINCT source_file) AS source_files, count(one) AS row_count,
+       count(DISTINCT game_id) AS games, count(one) - count(player) AS unnamed_rows
+FROM fed LEFT JOIN written USING (source_file, kind) WHERE output_name IS NOT NULL GROUP BY ALL"""
+
+CARRY_EXTRA_COLUMNS = f"""
+WITH {PARSED},
+    carried AS (
+        SELECT file_path AS source_file, {RAW_COLUMNS}, header, cells, list_filter(
+            range(1, len(header) + 1),
+            lambda i: cells[i] IS NOT NULL AND header[i] NOT IN {_DECLARED}) AS extras
+        FROM records WHERE reason IS NULL),
+    {shot_tables("carried")}
+SELECT {MERGED_COLUMNS}, header[extra] AS column_name, cells[extra] AS extra_value
+FROM (SELECT *, unnest(if(extras = [], [NULL], extras)) AS extra FROM shots)
+WHERE season_type <> 'Unknown'"""
+
 OVERWRITE_DELIVERED_SEASONS = f"""
 WITH {PARSED},
     both_sides AS (

@@ -40,6 +40,7 @@ TABLES = {
         **{field.name: field.dataType for field in SHOT_COUNTS},
     ),
     "shot_files": struct(file_path=STRING, modified_at=TIMESTAMP, csv_text=STRING),
+    "stat_files": struct(file_path=STRING, modified_at=TIMESTAMP, csv_text=STRING),
     "teams": struct(line_no=BIGINT, team_id=BIGINT, team_name=STRING),
     "players": struct(line_no=BIGINT, player_id=BIGINT, player_name=STRING),
     "player_files": struct(file_path=STRING, modified_at=TIMESTAMP, csv_bytes=BINARY),

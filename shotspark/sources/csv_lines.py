@@ -1,240 +1,114 @@
 """Raw CSV files as lines of fields.
 
 Spark's CSV source binds every file to one header by position, so files whose columns are in another
-order would silently swap values. Here each file's columns are found in its own header.
+order would silently swap values. Here each file's columns are found in its own header. Packed,
+loose and streamed files of any size all become splits of bytes, which one set of rules then reads.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from string import punctuation
-from typing import Protocol
-from urllib.parse import quote, urlsplit
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shotspark.functions.text import split_fields
 from shotspark.functions.values import computed_once, named, string_array
-from shotspark.operators.joins import lookup_join
 from shotspark.operators.partitions import spread
-from shotspark.schemas import BIGINT, BINARY, STRING, TIMESTAMP, struct
-from shotspark.sources.tables import stream_reader
-from shotspark.storage import full_uri, is_folder, make_folder, materialize
+from shotspark.sources.raw_files import list_files, read_splits
+from shotspark.storage import materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# Larger files are read in splits by many tasks.
-WHOLE_FILE_BYTES = 16 * 2**20
+SPLIT_BYTES = 2**22
 # The lines of a packed file are dealt out to tasks in runs of this many.
 LINES_PER_RUN = 2_000
 
-_BINARY_FILE = struct(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
-# Spark's file sources hide names that start with '_' or '.' and fail on ':'. Such a file is
-# unpacked under this prefix with its path URL-encoded, and gets its path back when it is read.
-_ESCAPED = "%%"
-_NEEDS_ESCAPE = r"\A(?:[_.%]|\z)|[:/]|[^ -~]|\._COPYING_\z"
-
-
-class CsvFiles(Protocol):
+@dataclass(frozen=True)
+class CsvFiles:
     """Headed CSV files, each known by its ``file_path`` relative to their folder.
 
     Lines end in LF or CRLF and hold no line breaks. A byte-order mark and empty lines are skipped.
+    ``files`` lists the files of ``folder``; without a folder, it holds each one's ``csv_text``.
+    ``rename`` turns the array of a header's fields into that of the names to bind columns by.
     """
 
+    files: DataFrame
+    folder: str | None = None
+    encoding: str = UTF_8
+    split_bytes: int = SPLIT_BYTES
+    rename: Callable[[Column], Column] | None = None
+
+    @classmethod
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        wanted: Callable[[Column], Column] = F.isnotnull,
+        encoding: str = UTF_8,
+        split_bytes: int = SPLIT_BYTES,
+    ) -> "CsvFiles":
+        """The files with ``wanted`` paths that are in and below a folder now, or a single file."""
+        listing = materialize(list_files(spark, folder).where(wanted(F.col("file_path"))))
+        return cls(listing, folder, encoding, split_bytes)
+
     def listing(self) -> DataFrame:
         """``file_path`` and ``modified_at``."""
+        return self.files.select("file_path", "modified_at")
 
     def headers(self) -> DataFrame:
         """``file_path`` and ``header``, the column names, of each file that isn't empty."""
+        files = self.files.withColumn("bytes", F.lit(1).cast("bigint"))
+        first_line = F.regexp_extract(self._text(), r"\A\n*+([^\n]*+)", 1)
+        lines = self._splits(files, 1).select("file_path", computed_once(first_line).alias("line"))
+        header = split_fields(F.col("line")).alias("header")
+        return lines.where("line != ''").select("file_path", header)
 
     def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every line below a header, as ``raw_line`` and split into ``fields``.
 
         It comes with its ``file_path``, a ``line_key`` that sorts the file's lines from top to
-        bottom, its header's ``width`` and the ``positions`` of ``columns`` in it, -1 if absent.
+        bottom, its ``header``, that header's ``width`` and the ``positions`` of ``columns`` in it,
+        -1 if absent. A long file is parsed by many tasks.
         """
-
-
-@dataclass(frozen=True)
-class PackedFiles:
-    """:class:`CsvFiles` that are packed into a (file_path, modified_at, csv_text) table."""
-
-    table: DataFrame
-
-    def listing(self) -> DataFrame:
-        """See :class:`CsvFiles`."""
-        return self.table.select("file_path", "modified_at")
-
-    def headers(self) -> DataFrame:
-        """See :class:`CsvFiles`."""
-        return _headers(self.table)
-
-    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
-        """See :class:`CsvFiles`. A long file is parsed by many tasks."""
-        runs = spread(_line_runs(self.table, columns), "file_path", "run", like=self.table)
-        return _with_fields(_lines_of_runs(runs))
-
-
-@dataclass(frozen=True)
-class FolderFiles:
-    """:class:`CsvFiles` in and below a folder, or a single one. Only ``wanted`` paths are read.
-
-    Small files are read whole, which takes one scan and no shuffle. Files above
-    ``whole_file_bytes`` are read in splits, so one of any size is shared among tasks, and are then
-    joined with their headers. Like every Spark file source, this doesn't see empty files, or names
-    that start with ``_`` or ``.``.
-    """
-
-    spark: SparkSession
-    folder: str
-    wanted: Callable[[Column], Column] = F.isnotnull
-    encoding: str = UTF_8
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-
-    def listing(self) -> DataFrame:
-        """See :class:`CsvFiles`."""
-        return self._files.select("file_path", F.col("modificationTime").alias("modified_at"))
-
-    def headers(self) -> DataFrame:
-        """See :class:`CsvFiles`."""
-        headers = _headers(self._small_files())
-        if self._has_large_files:
-            headers = headers.unionByName(self._large_file_headers().drop("header_key"))
-        return headers
-
-    def lines(self, columns: Sequence[str] = ()) -> DataFrame:
-        """See :class:`CsvFiles`."""
-        lines = _lines_of_runs(_line_runs(self._small_files(), columns))
-        if self._has_large_files:
-            layouts = _with_layout(self._large_file_headers(), columns)
-            more = lookup_join(self._large_file_lines, materialize(layouts), ["file_path"])
-            lines = lines.unionByName(more.where("line_key != header_key").drop("header_key"))
-        return _with_fields(lines)
-
-    def arrivals(self) -> DataFrame:
-        """The files as a stream of packed rows. Each is read whole, and empty ones never appear."""
-        files = self._scan("binaryFile", stream_reader(self.spark, _BINARY_FILE))
-        modified_at, csv_text = F.col("modificationTime"), self._decode(F.col("content"))
-        return files.select("file_path", *named(modified_at=modified_at, csv_text=csv_text))
-
-    def _scan(self, source: str, reader: DataStreamReader | None = None) -> DataFrame:
-        root = urlsplit(full_uri(self.spark, self.folder)).path.rstrip("/")
-        prefix = (root if is_folder(self.spark, self.folder) else root.rpartition("/")[0]) + "/"
-        absolute = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(?://[^/]*)?", "")
-        # The metadata holds a URI, in which '+' stands for itself.
-        relative = F.replace(F.substr(absolute, F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B"))
-        path = F.url_decode(relative)
-        unescaped = F.try_url_decode(F.substr(path, F.lit(len(_ESCAPED) + 1)))
-        path = F.coalesce(F.when(path.startswith(_ESCAPED), unescaped), path)
-        return (
-            (reader or self.spark.read)
-            .load(self.folder, source, recursiveFileLookup=True, lineSep="\n")
-            .withColumns({"file_path": path, "bytes": F.col("_metadata.file_size")})
-            .where(self.wanted(F.col("file_path")))
+        all_lines = computed_once(F.array_remove(F.split(self._text(), "\n"), "")).alias("all")
+        splits = self._splits(self.files, self.split_bytes).select("file_path", "offset", all_lines)
+        splits = splits.withColumn("header", computed_once(split_fields(F.get("all", 0))))
+        if self.rename:
+            splits = splits.withColumn("header", computed_once(self.rename(F.col("header"))))
+
+        positions = F.transform(
+            string_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
         )
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._scan("binaryFile")
-
-    @cached_property
-    def _has_large_files(self) -> bool:
-        return not self._files.where(F.col("bytes") > self.whole_file_bytes).isEmpty()
-
-    def _decode(self, content: Column) -> Column:
-        if self.encoding.upper() == UTF_8:
-            return F.make_valid_utf8(content.cast("string"))
-        return F.decode(content.cast("binary"), self.encoding)
-
-    def _small_files(self) -> DataFrame:
-        small = self._files.where(F.col("bytes") <= self.whole_file_bytes)
-        return small.select("file_path", self._decode(F.col("content")).alias("csv_text"))
-
-    @cached_property
-    def _large_file_lines(self) -> DataFrame:
-        """Stored, so that a line has the same key when headers are found and when skipped."""
-        text = self._scan("text").where(F.col("bytes") > self.whole_file_bytes)
-        lines = text.select(
-            "file_path",
-            _line_key("_metadata.file_block_start", F.monotonically_increasing_id()),
-            F.regexp_replace(self._decode(F.col("value")), r"\r\z", "").alias("raw_line"),
+        starts = F.sequence(F.lit(2), F.greatest(F.size("all"), F.lit(2)), F.lit(LINES_PER_RUN))
+        in_runs = F.transform(starts, lambda start: F.slice("all", start, LINES_PER_RUN))
+        splits = splits.withColumns({"width": F.size("header"), "positions": positions})
+        runs = splits.select("*", F.posexplode_outer(in_runs).alias("run", "lines")).drop("all")
+        if self.folder is None:
+            runs = spread(runs, "file_path", "run", like=self.files)
+
+        lines = runs.select("*", F.posexplode("lines").alias("position", "raw_line"))
+        return lines.select(
+            *("file_path", "header", "width", "positions", "raw_line"),
+            F.struct("offset", "run", "position").alias("line_key"),
+            computed_once(split_fields(F.col("raw_line"))).alias("fields"),
         )
-        return materialize(lines.where("raw_line != ''"))
-
-    def _large_file_headers(self) -> DataFrame:
-        top = F.min(F.struct("line_key", "raw_line"))
-        headers = named(header_key=top["line_key"], header=split_fields(top["raw_line"]))
-        return self._large_file_lines.groupBy("file_path").agg(*headers)
-
-
-def unpack_files(files: DataFrame, content: str, folder: str) -> None:
-    """Write each row of a packed table into ``folder`` as the file named by its ``file_path``.
-
-    The executors write the files. A retried task writes the same bytes again, and no name can lead
-    out of the folder.
-    """
-    path = F.col("file_path")
-    escaped = F.concat(F.lit(_ESCAPED), F.replace(F.url_encode(path), F.lit("._"), F.lit(".%5F")))
-    contents = files.select(
-        F.when(path.rlike(_NEEDS_ESCAPE), escaped).otherwise(path).alias("name"),
-        F.col(content).cast("binary").alias("content"),
-    )
-    make_folder(files.sparkSession, folder)
-    write = partial(_write_files, full_uri(files.sparkSession, folder))
-    contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(quote(uri, safe=punctuation))
-    for batch in batches:
-        for name, content in zip(batch["name"], batch["content"], strict=True):
-            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["name"])
 
-
-def _headers(files: DataFrame) -> DataFrame:
-    first_line = F.regexp_extract("csv_text", r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
-    lines = files.select("file_path", computed_once(first_line).alias("line"))
-    header = split_fields(F.col("line")).alias("header")
-    return lines.where("line != ''").select("file_path", header)
-
-
-def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``header`` by its ``width`` and the ``positions`` of the columns."""
-    positions = F.transform(
-        string_array(columns), lambda name: F.array_position("header", name).cast("int") - 1
-    )
-    return files.withColumns({"width": F.size("header"), "positions": positions}).drop("header")
-
-
-def _line_runs(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut whole files into numbered runs of ``lines``, each with its file's layout."""
-    text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
-    text = F.when(F.col("csv_text").startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.array_remove(F.split(text, "\n"), "")
-    starts = F.sequence(F.lit(2), F.greatest(F.size("all"), F.lit(2)), F.lit(LINES_PER_RUN))
-    runs = F.transform(starts, lambda start: F.slice("all", start, LINES_PER_RUN))
-    files = files.select("file_path", computed_once(lines).alias("all"))
-    files = _with_layout(files.withColumn("header", split_fields(F.get("all", 0))), columns)
-    return files.select("*", F.posexplode_outer(runs).alias("run", "lines")).drop("all")
-
-
-def _line_key(block: str, position: Column) -> Column:
-    parts = named(block=F.col(block).cast("bigint"), position=position.cast("bigint"))
-    return F.struct(*parts).alias("line_key")
-
-
-def _lines_of_runs(runs: DataFrame) -> DataFrame:
-    lines = runs.select("*", F.posexplode("lines").alias("position", "raw_line"))
-    return lines.select("*", _line_key("run", F.col("position"))).drop("run", "lines", "position")
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", computed_once(split_fields(F.col("raw_line"))))
+    def _splits(self, files: DataFrame, split_bytes: int) -> DataFrame:
+        if self.folder is not None:
+            return read_splits(files, self.folder, split_bytes)
+        whole = named(offset=F.lit(0).cast("bigint"), content=F.col("csv_text").cast("binary"))
+        return files.select("file_path", *whole)
+
+    def _text(self) -> Column:
+        """A split's content without a byte-order mark, decoded, with LF for every line end."""
+        content = F.col("content")
+        is_marked = F.startswith(content, F.lit(BOM_UTF8))
+        content = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+        if self.encoding.upper() == UTF_8:
+            text = F.make_valid_utf8(content.cast("string"))
+        else:
+            text = F.decode(content, self.encoding)
+        return F.replace(text, F.lit("\r\n"), F.lit("\n"))

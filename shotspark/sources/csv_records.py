@@ -1,10 +1,9 @@
 """From raw CSV files, each with its own header, to tables."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,14 +12,10 @@ from shotspark.functions.values import computed_once, string_array
 from shotspark.schemas import BIGINT, DOUBLE, STRING, struct
 from shotspark.sources.csv_lines import CsvFiles
 
-MAX_COLUMNS = 10_000
-
 FIELD_COUNT = "field_count"
 BAD_INTEGER = "bad_integer"
 BAD_NUMBER = "bad_number"
 
-_PARSERS = {BIGINT: (parse_integer, BAD_INTEGER), DOUBLE: (parse_double, BAD_NUMBER)}
-
 # From the narrowest type to the widest; a column has the widest type that a value of it needs.
 _INFERRED_TYPES = {"bigint": BIGINT, "double": DOUBLE, "string": STRING}
 
@@ -46,7 +41,10 @@ def _has_unparsed(texts: Column, numbers: Column) -> Column:
 
 
 def parse_records(
-    files: CsvFiles, schema: StructType, headers: Mapping[str, str] | None = None
+    files: CsvFiles,
+    schema: StructType,
+    headers: Mapping[str, str] | None = None,
+    double_parser: Callable[[Column], Column] = parse_double,
 ) -> DataFrame:
     """Bind each line's fields to the declared bigint, double and string columns.
 
@@ -57,11 +55,12 @@ def parse_records(
     The numbers of a type are parsed together as an array. One expression per column would generate
     a method too long for the JVM to compile.
     """
-    by_type = {kind: [f.name for f in schema if f.dataType == kind] for kind in (STRING, *_PARSERS)}
+    parsers = {BIGINT: (parse_integer, BAD_INTEGER), DOUBLE: (double_parser, BAD_NUMBER)}
+    by_type = {kind: [f.name for f in schema if f.dataType == kind] for kind in (STRING, *parsers)}
     lines = files.lines([(headers or {}).get(name, name) for name in chain(*by_type.values())])
     columns = {name: _text(number) for number, name in enumerate(by_type[STRING])}
     reasons = [F.when(~_fits_header(), FIELD_COUNT)]
-    for kind, (parse, reason) in _PARSERS.items():
+    for kind, (parse, reason) in parsers.items():
         names, numbers = by_type[kind], f"{kind.simpleString()}s"
         if names:
             texts = F.transform(F.slice("positions", len(columns) + 1, len(names)), _field)
@@ -117,29 +116,27 @@ def infer_schema(files: CsvFiles) -> StructType:
     """Every column that a file names, with the narrowest type that all its values fit."""
     width = F.array_position(string_array(_INFERRED_TYPES), F.col("inferred_type"))
     columns = describe_columns(files).groupBy("column_name")
-    found = take_columns(columns.agg(F.min("column_index"), F.max(width)))
+    found = columns.agg(F.min("column_index"), F.max(width)).collect()
     # A column without any value is read as text.
     types = [STRING, *_INFERRED_TYPES.values()]
     in_order = sorted(found, key=lambda column: (column[1], column[0]))
     return struct(**{name: types[widest or 0] for name, _, widest in in_order})
 
 
-def take_columns(columns: DataFrame) -> list[Row]:
-    """The rows of a table that has one per column name, which had better be few."""
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} columns; do they have headers?")
-    return found
+def header_names(files: CsvFiles) -> DataFrame:
+    """Every ``column_name`` in a header, with the number of ``files`` that have it."""
+    names = files.headers().select(F.explode(F.array_distinct("header")).alias("column_name"))
+    return names.groupBy("column_name").agg(F.count("*").alias("files"))
 
 
-def stack_by_name(files: CsvFiles, headers: Sequence[str]) -> DataFrame:
-    """The lines that fit their own header, with one text column for each of ``headers``.
+def stack_by_name(files: CsvFiles) -> DataFrame:
+    """The lines that fit their own header: ``file_path``, and ``cells`` by exact column name.
 
-    Spark's column names ignore case, so headers that differ only in case get their position added.
+    A map is as narrow for a million column names as for ten. Of repeated names the leftmost counts.
     """
-    uses = Counter(header.lower() for header in headers)
-    columns = []
-    for position, header in enumerate(headers):
-        name = header if header and uses[header.lower()] == 1 else f"{header}#{position}"
-        columns.append(_text(position).alias(name))
-    return files.lines(headers).where(_fits_header()).select(*columns)
+    cells = F.filter(
+        F.arrays_zip("header", F.transform("fields", without_null_tokens)),
+        lambda cell, position: F.array_position("header", cell["header"]) == position + 1,
+    )
+    fitting = files.lines().where(_fits_header())
+    return fitting.select("file_path", F.map_from_entries(cells).alias("cells"))

@@ -110,8 +110,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, since: int | None = None) -> str:
         number = 1 + max((version.number for version in self._versions()), default=0)
         folder = join_path(self.path, f"{number:010d}-since-{since or number}")
+        rows = conform(rows, self.schema, self.path)
         (
-            conform(rows, self.schema, self.path)
+            (rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
             .write.partitionBy(*self.partition_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(folder)

@@ -20,7 +20,7 @@ from shotspark.plans.stages import is_finished, run_stage
 from shotspark.schemas import BIGINT, DOUBLE, INT, struct, typed
 from shotspark.sources.tables import read_table, stream_table
 from shotspark.storage import join_path, output_folder, small_table
-from shotspark.streaming.sinks import append_rows, upsert_rows
+from shotspark.streaming.sinks import append_rows, session_for_few_keys, upsert_rows
 
 _ASSIGNMENTS = struct(row_id=BIGINT, season=BIGINT, cluster=INT, distance=DOUBLE)
 _SCORES = struct(
@@ -35,11 +35,11 @@ def stream_feature_moments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the candidate features' scaling statistics and variance test current."""
-    seasons = stream_table(spark, input_dir, "player_seasons")
+    seasons = stream_table(session_for_few_keys(spark), input_dir, "player_seasons")
     moments = column_moments(seasons, league.CANDIDATE_FEATURES)
     moments = moments.withColumn("kept", F.col("variance") > MIN_VARIANCE)
     folder = join_path(output_folder(spark, output_dir), "feature_moments")
-    return upsert_rows(moments, folder, ["feature"], few_keys=True)
+    return upsert_rows(spark, moments, folder, ["feature"])
 
 
 def stream_assign_segments(

@@ -50,7 +50,8 @@ def stream_latest_page_names(
     pages = with_page_names(stream_table(spark, input_dir, "player_pages")).where("name_tags >= 2")
     pages = pages.select("player_id", "player_name", "fetch_id", "fetched_at")
     folder = join_path(output_folder(spark, output_dir), "page_names")
-    return upsert_rows(last_per_key(pages, ["player_id"], REQUEST_ORDER), folder, ["player_id"])
+    newest = last_per_key(pages, ["player_id"], REQUEST_ORDER)
+    return upsert_rows(spark, newest, folder, ["player_id"])
 
 
 JOBS = (stream_missing_name_ids, stream_latest_page_names)

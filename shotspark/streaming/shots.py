@@ -22,12 +22,11 @@ from shotspark.plans.shots.counts import (
 from shotspark.plans.shots.quality import ARRIVAL_ORDER, BUCKET_IDS, BUCKET_KEY
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, STRING, struct, typed
-from shotspark.sources.csv_lines import PackedFiles
 from shotspark.sources.csv_records import accepted, rejected
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.sources.tables import stream_table
-from shotspark.storage import join_path, output_folder, overwrite_partitions
-from shotspark.streaming.sinks import append_rows, for_each_batch, upsert_rows
+from shotspark.storage import join_path, output_folder, overwrite_partitions, scratch_scope
+from shotspark.streaming.sinks import append_rows, for_each_batch, session_for_few_keys, upsert_rows
 
 _FILE_SUMMARY = struct(
     file_path=STRING,
@@ -36,7 +35,10 @@ _FILE_SUMMARY = struct(
     **typed("accepted_rows rejected_lines shots", BIGINT),
 )
 _PLAYER_GAME = ("game_id", "player_id")
-_LISTED_GAMES = 5_000
+# Games are numbered as they are played, so those of a micro-batch lie in few ranges of ids. The
+# ranges take turns in a fixed number of partitions.
+_GAMES_PER_RANGE = 1_024
+_GAME_PARTITIONS = 4_096
 _TOTALS = ("shots", "makes", "points")
 _GAME_TOTALS = struct(**typed([*_PLAYER_GAME, "buckets", *_TOTALS], BIGINT))
 
@@ -52,9 +54,11 @@ def stream_shot_files(
     folder = join_path(output_folder(spark, output_dir), "loaded_files")
     good_path, bad_path = join_path(folder, "accepted"), join_path(folder, "rejected")
     summaries = KeyedTable(spark, join_path(folder, "files"), _FILE_SUMMARY, ["file_path"])
+    with scratch_scope(spark):
+        arrivals, open_files = arriving_shot_files(spark, input_dir, join_path(folder, "arrivals"))
 
     def load(files: DataFrame, batch: int) -> None:
-        records = parse_once(PackedFiles(files))
+        records = parse_once(open_files(files))
         good = with_season(accepted(records), "file_path").withColumn("batch", F.lit(batch))
         bad = rejected(records).withColumn("batch", F.lit(batch))
         run_together(
@@ -64,7 +68,7 @@ def stream_shot_files(
             lambda: summaries.upsert(_summarize_files(files, records)),
         )
 
-    for_each_batch(arriving_shot_files(spark, input_dir), folder, load)
+    for_each_batch(arrivals, folder, load)
     return summaries.read()
 
 
@@ -86,7 +90,7 @@ def stream_merged_shots(
     """Turn arriving count rows into named shots with numeric context, in ``coded_shots``."""
     buckets = with_season(stream_table(spark, input_dir, "shot_buckets"))
     coded = with_label_values(of_season_types(buckets, *MERGED_SEASON_TYPES))
-    shots = name_quarters(expand_shots(coded), input_dir).select(
+    shots = expand_shots(name_quarters(coded, input_dir)).select(
         *league.SHOT_KEY,
         *league.SEASON,
         *("team", "opponent", "player", "player_id", "game_id", "quarter"),
@@ -107,20 +111,12 @@ def stream_weekly_make_rates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Shots, make rate and unknown labels by week of arrival, to notice a broken feed."""
-    counts = by_shot_type(stream_table(spark, input_dir, "shot_buckets"))
+    counts = by_shot_type(stream_table(session_for_few_keys(spark), input_dir, "shot_buckets"))
     counts = counts.withColumn("week_start", _utc_week_start("received_at"))
     key = ("week_start", "attempt_type")
     weeks = make_rates(counts, *key, uncoded_shots=sum_where("shots", ~labels_known()))
     folder = join_path(output_folder(spark, output_dir), "weekly_rates")
-    return upsert_rows(weeks, folder, key, few_keys=True)
-
-
-def _only_games_of(rows: DataFrame) -> Column | None:
-    """A filter with which Parquet skips the pages of other games; None for too many games."""
-    games = [str(game) for (game,) in rows.select("game_id").distinct().take(_LISTED_GAMES + 1)]
-    if len(games) > _LISTED_GAMES:
-        return None
-    return F.expr(f"game_id IN ({', '.join(games) or 'NULL'})")
+    return upsert_rows(spark, weeks, folder, key)
 
 
 def stream_corrected_game_totals(
@@ -129,17 +125,21 @@ def stream_corrected_game_totals(
     """Keep each player's game totals current while count rows are sent again and corrected.
 
     Any bucket can be corrected at any time, so the newest row of each is kept in a table and not in
-    the executors' state. A micro-batch recomputes only the games and players that it touches.
+    the executors' state. A micro-batch reads only the partitions of its own games from that table,
+    and recomputes only the games and players that it touches.
     """
     rows = with_totals(stream_table(spark, input_dir, "shot_buckets").dropna(subset=BUCKET_IDS))
-    rows = rows.select(*BUCKET_KEY, *ARRIVAL_ORDER, *_TOTALS)
+    game_range = F.expr(f"pmod(game_id DIV {_GAMES_PER_RANGE}, {_GAME_PARTITIONS}) AS game_range")
+    rows = rows.select(*BUCKET_KEY, *ARRIVAL_ORDER, *_TOTALS, game_range)
     folder = join_path(output_folder(spark, output_dir), "game_totals")
-    buckets = KeyedTable(spark, join_path(folder, "buckets"), rows.schema, _PLAYER_GAME)
+    store = join_path(folder, "buckets")
+    buckets = KeyedTable(spark, store, rows.schema, _PLAYER_GAME, partition_by=["game_range"])
     totals = KeyedTable(spark, join_path(folder, "rows"), _GAME_TOTALS, _PLAYER_GAME)
 
     def merge(arrived: DataFrame, _: int) -> None:
         if buckets.exists():
-            stored = buckets.read(_only_games_of(arrived))
+            ranges = [number for (number,) in arrived.select("game_range").distinct().collect()]
+            stored = buckets.read(F.col("game_range").isin(ranges))
             touched = arrived.select(*_PLAYER_GAME).distinct()
             arrived = arrived.unionByName(lookup_join(stored, touched, _PLAYER_GAME, "left_semi"))
         newest = buckets.upsert(last_per_key(arrived, BUCKET_KEY, ARRIVAL_ORDER))

@@ -1,30 +1,28 @@
 """Ways to drain a stream into stored tables, such that a replayed micro-batch does no harm."""
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shotspark.operators.joins import BROADCAST_SETTING
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.storage import join_path, read_stored
+from shotspark.storage import join_path, read_stored, scratch_scope
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _PARTITIONS_FOR_FEW_KEYS = 4
-_changing_partitions = threading.Lock()
 
 
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """A stream opens a state store for each shuffle partition that is set when it starts."""
-    with _changing_partitions:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, _PARTITIONS_FOR_FEW_KEYS)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+def session_for_few_keys(spark: SparkSession) -> SparkSession:
+    """A copy of the session, for a streaming aggregate whose keys don't grow with the data.
+
+    A stream opens a state store for each shuffle partition of its session, so the copy has few.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name) or name == BROADCAST_SETTING:
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", _PARTITIONS_FOR_FEW_KEYS)
+    return own
 
 
 def _start(writer: DataStreamWriter, folder: str) -> StreamingQuery:
@@ -48,21 +46,24 @@ def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 
 def upsert_rows(
-    aggregate: DataFrame, folder: str, key: Sequence[str], few_keys: bool = False
+    spark: SparkSession, aggregate: DataFrame, folder: str, key: Sequence[str]
 ) -> DataFrame:
-    """Keep the table ``rows`` under ``folder`` equal to a streaming aggregate; return the table.
+    """Keep the table ``rows`` under ``folder`` equal to a streaming aggregate; return the table."""
+    table = KeyedTable(spark, join_path(folder, "rows"), aggregate.schema, key)
+    for_each_batch(aggregate, folder, lambda changed, _: table.upsert(changed), "update")
+    return table.read()
 
-    ``few_keys`` says that the number of keys doesn't grow with the data. The session's shuffle
-    partitions are then lowered for the moment in which the stream starts.
+
+def for_each_batch(
+    stream: DataFrame, folder: str, work: Callable[[DataFrame, int], object], mode: str = "append"
+) -> None:
+    """Call ``work`` with each micro-batch and its number. After a stop it may get one again.
+
+    The scratch tables that it makes last only as long as the call.
     """
-    table = KeyedTable(aggregate.sparkSession, join_path(folder, "rows"), aggregate.schema, key)
-    writer = aggregate.writeStream.outputMode("update")
-    with _few_state_stores(aggregate.sparkSession) if few_keys else nullcontext():
-        query = _start(writer.foreachBatch(lambda changed, _: table.upsert(changed)), folder)
-    _drain(query)
-    return table.read()
 
+    def run(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            work(rows, batch)
 
-def for_each_batch(stream: DataFrame, folder: str, work: Callable[[DataFrame, int], None]) -> None:
-    """Call ``work`` with each micro-batch and its number. After a stop it may get one again."""
-    _drain(_start(stream.writeStream.foreachBatch(work), folder))
+    _drain(_start(stream.writeStream.outputMode(mode).foreachBatch(run), folder))

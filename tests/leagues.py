@@ -127,6 +127,7 @@ def _shot_files():
         shot_file("2024-25_reg_3.csv", HEADER, *[csv_line(game_id=8, dribble_range=" ")] * 4_100),
         shot_file("2022-23_reg_header.csv", HEADER, end=""),
         shot_file("2022-23_reg_empty.csv"),
+        shot_file(".bare_cr.csv", "game_id,fg3a\r\n9,1\r\n9,3\r", end=""),
         shot_file("old/2022-23_reg_1.csv", HEADER, csv_line()),
         shot_file("../2022-23_reg_1.csv", HEADER, csv_line()),
         shot_file("2022-23_reg_1.CSV", HEADER, csv_line()),
@@ -195,6 +196,7 @@ def _season_averages(draw):
             "season": draw.choice([None, 2012, 2013, 2014, 2020, 2023]),
             "player_id": draw.choice([None, 1, 2]),
             "ft_pct": draw.choice([None, *[0.1] * 20]),
+            "player_name": NAMES[row_id % len(NAMES)],
         }
         for row_id in range(150)
     ]

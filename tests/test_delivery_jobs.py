@@ -1,16 +1,19 @@
 """Delivered files, against the standard library's CSV reader."""
 
 import csv
+import math
 import re
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 
 from shotspark import league, schemas
 from shotspark.functions.text import NULL_TOKENS
-from shotspark.plans.deliveries import files
-from tests.comparing import assert_rows
-from tests.leagues import read_rows
+from shotspark.plans.deliveries import files, publishing, sql, statistics
+from shotspark.sources.tables import read_table
+from tests.comparing import assert_rows, assert_same_table, run_sql
+from tests.leagues import read_rows, shot_file, write_league
 
 
 def good_lines(text, integer_columns):
@@ -50,6 +53,88 @@ def test_player_files_keep_each_ids_first_line(spark, league_dir):
 def test_the_stacked_table_keeps_unknown_columns(spark, awkward_league, tmp_path):
     files.union_files_by_name(spark, awkward_league, str(tmp_path))
     stacked = spark.read.parquet(str(tmp_path / "stacked"))
-    unknown = [name for name in stacked.columns if name not in schemas.SHOT_COUNTS.names]
-    assert [name.partition("#")[0] for name in unknown] == ["Note", "a.b", "note"]
-    assert_rows(stacked.where("`a.b` = 'x'").select("team_id", "game_id"), [(None, "7")])
+    (cells,) = stacked.where("file_path = '2024-25_po_c.csv'").select("cells").first()
+    assert sorted(cells.keys() - set(schemas.SHOT_COUNTS.names)) == ["Note", "a.b", "note"]
+    assert (cells["a.b"], cells["game_id"], cells.get("team_id")) == ("x", "7", None)
+
+
+def test_any_number_of_header_names_is_stacked(spark, tmp_path):
+    headers = [",".join(f"c{n}_{i}" for i in range(73)) for n in range(137)]
+    delivery = [shot_file(f"{n}.csv", header, header) for n, header in enumerate(headers)]
+    coverage = files.union_files_by_name(spark, write_league(tmp_path, shot_files=delivery))
+    assert_rows(coverage.groupBy("files", "non_null", "null_rows").count(), [(1, 1, 136, 10_001)])
+
+
+def exports(folder, subfolder):
+    """The header and the data lines of each export, in the order of their paths."""
+    for file in sorted(read_rows(folder, "stat_files"), key=lambda file: file["file_path"]):
+        lines = filter(None, re.split(r"\r?\n", file["csv_text"].removeprefix("﻿")))
+        if re.fullmatch(rf"{subfolder}/[^/]*\.csv", file["file_path"]):
+            header, *lines = list(csv.reader(lines)) or [[]]
+            yield header, lines
+
+
+def typed(text, kind):
+    """The value that a field stands for; a ValueError if it is none of its kind."""
+    if text is None or text in NULL_TOKENS:
+        return None
+    if kind == schemas.BIGINT and re.fullmatch(r"-?[0-9]+(\.0)?", text):
+        return int(text.removesuffix(".0"))
+    is_decimal = re.fullmatch(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?", text)
+    if kind == schemas.DOUBLE and is_decimal and math.isfinite(float(text)):
+        return float(text)
+    if kind != schemas.STRING:
+        raise ValueError(text)
+    return text
+
+
+def numbered_rows(table, named_files):
+    rows = []
+    for names, lines in named_files:
+        for fields in (fields for fields in lines if len(fields) == len(names)):
+            row = dict(reversed(list(zip(names, fields, strict=True))))
+            with suppress(ValueError):
+                values = [typed(row.get(f.name), f.dataType) for f in schemas.TABLES[table][1:]]
+                rows.append((len(rows), *values))
+    assert len(rows) > 100
+    return rows
+
+
+def test_player_seasons_are_imported_by_display_headers(spark, medium_league, tmp_path):
+    known = {header: name for name, header in league.STAT_HEADERS.items()} | {"Tm": "team"}
+
+    def names(header):
+        spacers = (f"blank_{number}" for number in range(1, len(header) + 1))
+        return [known.get(text) if text.strip(" \xa0") else next(spacers) for text in header]
+
+    named_files = [(names(header), lines) for header, lines in exports(medium_league, "seasons")]
+    statistics.import_player_seasons_csv(spark, medium_league, str(tmp_path))
+    table = read_table(spark, str(tmp_path), "player_seasons")
+    assert_rows(table, numbered_rows("player_seasons", named_files))
+    rejected = spark.read.parquet(str(tmp_path / "player_seasons_rejected.parquet"))
+    assert table.count() + rejected.count() == sum(len(lines) for _, lines in named_files)
+
+
+def test_averages_are_imported_by_position_from_sound_files(spark, medium_league, tmp_path):
+    landmarks = {2: "season", 11: "oreb", 12: "dreb", 14: "ast", 19: "pts"}
+    delivered = list(exports(medium_league, "averages"))
+    sound = [
+        (schemas.TABLES["season_averages"].names, lines)
+        for header, lines in delivered
+        if len(header) == 24 and all(header[i] == name for i, name in landmarks.items())
+    ]
+    table = statistics.import_season_averages_csv(spark, medium_league, str(tmp_path))
+    assert_rows(table, numbered_rows("season_averages", sound))
+    refused = spark.read.parquet(str(tmp_path / "season_averages_refused.parquet"))
+    assert refused.count() == len(delivered) - len(sound) > 0
+
+
+def test_the_manifest_leads_from_every_name_to_its_rows(spark, awkward_league, tmp_path):
+    manifest = publishing.publish_cleaned_outputs(spark, awkward_league, str(tmp_path))
+    assert_same_table(manifest.drop("location"), run_sql(sql.PUBLISHED_COUNTS, awkward_league))
+    entries = sorted(manifest.collect(), key=lambda entry: entry.row_count)
+    assert len({entry.location for entry in entries}) == len(entries) and not entries[0].row_count
+    for entry in (entries[0], entries[-1]):
+        rows = publishing.read_published(spark, str(tmp_path), entry.output_name)
+        assert rows.count() == entry.row_count
+        assert "Game ID" in spark.read.csv(entry.location, header=True).columns

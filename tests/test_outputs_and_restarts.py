@@ -18,10 +18,11 @@ from shotspark.plans.seasons.sql import ELIGIBLE_PLAYER_SEASONS
 from shotspark.plans.shots import quality
 from shotspark.plans.shots import sql as shots_sql
 from shotspark.plans.stages import run_stage
-from shotspark.streaming.shots import stream_shot_files
+from shotspark.sources.keyed_table import KeyedTable
+from shotspark.streaming.shots import stream_corrected_game_totals, stream_shot_files
 from tests import brute_force
 from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.leagues import HEADER, as_table, awkward_tables, csv_line, write_league
+from tests.leagues import HEADER, as_table, awkward_tables, bucket, csv_line, write_league
 
 NAMES = ["Team", "Opponent", "Player", "Player ID", "Game ID", "Quarter"]
 
@@ -71,12 +72,14 @@ def test_a_delivery_may_be_a_plain_folder(spark, tmp_path):
     assert_rows(games.select("origin", "source_file"), [("delivered", "a_po_.csv")])
 
     stream_shot_files(spark, tmp_path, tmp_path / "out")
-    for name in ("b c.csv", "notes.txt"):
-        (tmp_path / "shot_files" / name).write_text(HEADER)
+    later = {"b c.csv": HEADER, "_x.csv": f"{HEADER}\ncut", ".empty.csv": "", "notes.txt": HEADER}
+    for name, content in later.items():
+        (tmp_path / "shot_files" / name).write_text(content)
     loaded = [("a_po_.csv", None, "Playoffs", 1, 1, 1), ("b c.csv", None, "Unknown", 0, 0, 0)]
+    loaded += [("_x.csv", None, "Unknown", 0, 1, 0), (".empty.csv", None, "Unknown", 0, 0, 0)]
     assert_rows(stream_shot_files(spark, tmp_path, tmp_path / "out"), loaded)
     routes = files.route_source_files(spark, tmp_path).select("file_path", "is_read")
-    assert_rows(routes, [("a_po_.csv", True), ("b c.csv", True), ("notes.txt", False)])
+    assert_rows(routes, [(name, name != "notes.txt") for name in ("a_po_.csv", *later)])
 
 
 def test_player_files_are_read_whatever_their_names(spark, awkward_league):
@@ -194,3 +197,24 @@ def test_arrival_order_and_replays_do_not_change_a_stream(spark, tmp_path, name,
     if name == "stream_shot_files":
         loaded = spark.read.parquet(str(output_dir / "loaded_files" / "accepted"))
         assert loaded.count() == sum(whole["accepted_rows"].to_pylist())
+
+
+def test_corrections_read_only_their_games_and_leave_no_scratch(spark, tmp_path, monkeypatch):
+    arrivals, shared = tmp_path / "shot_buckets.parquet", spark.conf.get("spark.checkpoint.dir")
+    arrivals.mkdir()
+
+    def deliver(*rows):
+        pq.write_table(as_table("shot_buckets", rows), arrivals / f"{rows[0]['row_id']}.parquet")
+        return stream_corrected_game_totals(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver(bucket(1, game_id=5), bucket(2, game_id=50_000))
+    # Damage the other game's files on purpose: reading them would now fail.
+    (other_game,) = (tmp_path / "out").glob("game_totals/buckets/*/game_range=48/part-*")
+    other_game.write_bytes(b"not Parquet")
+    before, read = set(os.listdir(shared)), KeyedTable.read
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", lambda table, *keys: read(table, *keys) if keys else None)
+        deliver(bucket(3, game_id=5, u10_ft_fg2a=2))
+    assert set(os.listdir(shared)) == before
+    totals = deliver(bucket(4, game_id=5, u10_ft_fg2a=7))
+    assert_rows(totals.select("game_id", "buckets", "shots"), [(5, 1, 7), (50_000, 1, 1)])

@@ -7,6 +7,7 @@ import pytest
 from shotspark.catalog import all_jobs
 from shotspark.operators.expand import ROWS_PER_SLICE
 from shotspark.plans.shots.counts import expand_shots, read_buckets
+from shotspark.sources.csv_table import CsvTable
 from tests.comparing import physical_plan
 
 COUNT_REPORTS = [
@@ -54,6 +55,17 @@ def test_attempts_are_limited_before_the_shuffle(spark, small_league):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
-def test_small_files_are_parsed_without_a_shuffle(spark, small_league):
+def test_files_are_parsed_where_they_are_read(spark, small_league):
     plan = physical_plan(all_jobs()["scan_shot_files"](spark, small_league))
-    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    above_the_read, _ = plan.split("MapInArrow")
+    assert "Exchange" not in above_the_read
+
+
+def test_the_shot_log_is_named_before_it_expands_and_parsed_once(spark, small_league, monkeypatch):
+    plans, save = [], CsvTable._save
+    monkeypatch.setattr(CsvTable, "_save", lambda *a: plans.append(physical_plan(a[1])) or save(*a))
+    all_jobs()["merged_shots"](spark, small_league)
+    log, merged = plans
+    assert "Join" in log and "Join" not in log.partition("sequence(")[0] and "REBALANCE" in log
+    # A sort runs the plan below it twice, so that must not be the one that parses the log.
+    assert "rangepartitioning" in merged and "FileScan csv" not in merged

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import SchemaError
 from shotspark.schemas import BIGINT, DOUBLE, SHOT_COUNTS, STRING, struct
-from shotspark.sources.csv_lines import LATIN_1, FolderFiles, PackedFiles, unpack_files
+from shotspark.sources.csv_lines import LATIN_1, CsvFiles
 from shotspark.sources.csv_records import parse_records
 from shotspark.sources.csv_table import CsvTable
 from shotspark.sources.keyed_table import KeyedTable
+from shotspark.sources.raw_files import unpack_files
 from shotspark.sources.tables import read_table
-from shotspark.storage import materialize, shared_root, small_table
+from shotspark.storage import materialize, release, scratch_scope, shared_root, small_table
 from tests.comparing import assert_rows
 
 
@@ -24,6 +25,21 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    def is_stored(files):
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with scratch_scope(spark) as keep:
+        passing = materialize(spark.range(3))
+        lasting = keep(passing)
+    assert not is_stored(passing.inputFiles()) and lasting.count() == 3
+
+    lasting.write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    release(lasting, own)
+    assert not is_stored(lasting.inputFiles()) and is_stored(own.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -66,31 +82,35 @@ def test_csv_tables_refuse_other_headers(spark, tmp_path):
         CsvTable(str(tmp_path), struct(a=BIGINT, b=BIGINT)).read_checked(spark)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 400, 10**9])
-def test_loose_files_read_like_packed_ones(
-    spark, awkward_league, tmp_path, configured, whole_file_bytes
-):
+@pytest.mark.parametrize("split_bytes", [397, 10**9])
+def test_loose_files_read_like_packed_ones(spark, awkward_league, tmp_path, split_bytes):
     table, folder = read_table(spark, awkward_league, "shot_files"), tmp_path / "new é+%"
     unpack_files(table, "csv_text", str(folder))
     assert list(tmp_path.iterdir()) == [folder]
     (folder / "year=2020").mkdir()
     (folder / "year=2020" / "nested.csv").write_text("team_id\n1\n")
 
-    packed = PackedFiles(table.where(is_top_level_csv("file_path")))
-    loose = FolderFiles(spark, str(folder), is_top_level_csv, whole_file_bytes=whole_file_bytes)
-    with configured({"spark.sql.files.maxPartitionBytes": "50000"}):
-        assert_rows(loose.headers(), packed.headers().collect())
-        records = [parse_records(files, SHOT_COUNTS).drop("line_key") for files in (loose, packed)]
-        assert_rows(records[0], records[1].collect())
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
-def test_line_keys_keep_the_file_order(spark, tmp_path, configured, whole_file_bytes):
-    lines = [f"José {number}" for number in range(5_000)]
-    (tmp_path / "names").write_text("\n".join(["name", *lines]), encoding="latin-1")
-    with configured({"spark.sql.files.maxPartitionBytes": "7000"}):
-        files = FolderFiles(spark, str(tmp_path), F.isnotnull, LATIN_1, whole_file_bytes)
-        assert [row.raw_line for row in files.lines().orderBy("line_key").collect()] == lines
+    packed = CsvFiles(table.where(is_top_level_csv("file_path")))
+    loose = CsvFiles.in_folder(spark, str(folder), is_top_level_csv, split_bytes=split_bytes)
+    assert_rows(loose.listing().select("file_path"), packed.listing().select("file_path").collect())
+    assert_rows(loose.headers(), packed.headers().collect())
+    records = [parse_records(files, SHOT_COUNTS).drop("line_key") for files in (loose, packed)]
+    assert_rows(records[0], records[1].collect())
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 10**9])
+def test_every_data_line_is_accepted_or_rejected_in_file_order(spark, tmp_path, split_bytes):
+    # A made-up Latin-1 file with a byte-order mark, whose last line ends in a bare CR.
+    lines = [*(f"José,{number}" for number in range(30)), "cut", "last,3\r"]
+    content = "\r\n".join(["", "name,id", *lines[:9], "", *lines[9:]])
+    (tmp_path / "_names").write_bytes(b"\xef\xbb\xbf" + content.encode("latin-1"))
+    (tmp_path / ".marked").write_bytes(b"\xef\xbb\xbfid\n77")
+    files = CsvFiles.in_folder(spark, str(tmp_path), F.isnotnull, LATIN_1, split_bytes)
+    records = parse_records(files, struct(id=BIGINT)).collect()
+    records.sort(key=lambda record: (record.file_path, record.line_key))
+    assert [record.raw_line for record in records] == ["77", *lines]
+    outcomes = [record.reason or record.id for record in records]
+    assert outcomes == [77, *range(30), "field_count", "bad_integer"]
 
 
 class TestKeyedTable:
