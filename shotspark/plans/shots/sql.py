@@ -252,3 +252,33 @@ WITH {POSITIONED},
                {MAKE_RATE_COLUMNS}
         FROM positioned WHERE pos IS NOT NULL GROUP BY ALL)
 SELECT *, shots / sum(shots) OVER (PARTITION BY year, pos_group) AS shot_share FROM mix"""
+
+
+def _folded(name: str) -> str:
+    return rf"nullif(lower(strip_accents(regexp_replace({name}, '[\s\pZ*]', '', 'g'))), '')"
+
+
+LINK_SEASON_PLAYER_IDS = f"""
+WITH {SHOTS},
+    matches AS (
+        SELECT s.row_id, s.player, s.year,
+               list_distinct(list(a.player_id)) AS ids,
+               list_distinct(list(if(a.games_played = s.g, a.player_id, NULL))) AS same_games
+        FROM player_seasons s LEFT JOIN season_averages a
+          ON a.season = s.year - 1 AND {_folded("a.player_name")} = {_folded("s.player")}
+        GROUP BY ALL),
+    links AS (
+        SELECT row_id, player, year, len(ids) AS candidates,
+               CASE WHEN len(ids) = 1 THEN ids[1]
+                    WHEN len(same_games) = 1 THEN same_games[1] END AS player_id
+        FROM matches),
+    taken AS (
+        SELECT year, player AS name, player_id AS shooter, count(*) AS n
+        FROM shots WHERE season_type = 'Reg Season' GROUP BY ALL)
+SELECT row_id, player, year, candidates, player_id,
+       sum(if(name = player, n, 0))::BIGINT AS name_shots,
+       sum(if(name = player AND shooter <> player_id, n, 0))
+           FILTER (player_id IS NOT NULL)::BIGINT AS wrong_shots,
+       sum(if(shooter = player_id AND (name = player) IS NOT TRUE, n, 0))
+           FILTER (player_id IS NOT NULL)::BIGINT AS missed_shots
+FROM links LEFT JOIN taken USING (year) GROUP BY ALL"""
