@@ -1,7 +1,7 @@
 """Training the shot model on four fifths of the regular-season shots and testing it on the rest."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shotspark import league
 from shotspark.operators.boosting import BoostedTrees, BoostingSettings
+from shotspark.operators.joins import lookup_join
 from shotspark.operators.metrics import accuracy, classification_report, confusion_matrix
-from shotspark.operators.ordering import top_ranked
+from shotspark.operators.ordering import number_rows, top_ranked
 from shotspark.operators.split import Holdout, hold_out
 from shotspark.plans.model.matrix import (
     FEATURES,
@@ -34,6 +35,8 @@ log = logging.getLogger(__name__)
 
 SETTINGS = BoostingSettings(seed=SEED)
 CHANCE_BANDS = 20
+# The trees tell at most so many groups of archetypes apart, however many archetypes there are.
+ARCHETYPE_GROUPS = 32
 
 _SUMMARY = struct(**typed("input_rows input_columns train_rows test_rows", BIGINT), accuracy=DOUBLE)
 _COMPARISON = struct(feature_set=STRING, **typed("train_rows test_rows", BIGINT), accuracy=DOUBLE)
@@ -81,9 +84,13 @@ class Experiment:
     examples: DataFrame
 
     @classmethod
-    def split(cls, matrix: DataFrame, more_features: Sequence[str] = ()) -> "Experiment":
+    def split(cls, matrix: DataFrame) -> "Experiment":
         """Hold a random fifth of the rows out."""
-        holdout = hold_out(matrix, MATRIX_KEY, TEST_SHARE, SEED)
+        return cls.count(matrix, hold_out(matrix, MATRIX_KEY, TEST_SHARE, SEED))
+
+    @classmethod
+    def count(cls, matrix: DataFrame, holdout: Holdout, *more_features: str) -> "Experiment":
+        """Count the examples on each side of a given split."""
         side = holdout.is_test.alias("is_test")
         alike = matrix.groupBy(side, "result", *FEATURES, *more_features)
         return cls(holdout, materialize(alike.agg(F.count("*").alias("shots"))))
@@ -185,14 +192,25 @@ def shot_feature_importance(
     return _ranked_importances(spark, experiment.train(settings))
 
 
+def _archetype_groups(training: DataFrame) -> DataFrame:
+    """A ``group`` per archetype; if there are too many, those with like make rates share one."""
+    rate = (F.count_if(F.col("result") == league.MAKE) + 1) / (F.count("*") + 2)
+    rates = materialize(training.groupBy("cluster").agg(rate.alias("rate")))
+    count = rates.count()
+    placed = number_rows(rates, ["rate", "cluster"], "place", at_most=count)
+    return placed.selectExpr("cluster", f"place * {ARCHETYPE_GROUPS} DIV {count or 1} AS `group`")
+
+
 def shot_model_with_archetypes(
     spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
 ) -> DataFrame:
     """Held-out accuracy without and with the shooter's archetype, on the same split."""
     archetypes = with_archetypes(with_scores(read_seasons(spark, input_dir)))
     positions = materialize(season_positions(archetypes, "cluster"))
-    codes = 1 + (positions.agg(F.max("cluster")).first()[0] or 0)
-    experiment = Experiment.split(training_matrix(spark, input_dir, positions), ["cluster"])
+    matrix = training_matrix(spark, input_dir, positions)
+    holdout = hold_out(matrix, MATRIX_KEY, TEST_SHARE, SEED)
+    grouped = lookup_join(matrix, _archetype_groups(matrix.where(~holdout.is_test)), ["cluster"])
+    experiment = Experiment.count(grouped.fillna(ARCHETYPE_GROUPS // 2, "group"), holdout, "group")
 
     def trial(name: str, categories: Mapping[str, int]) -> tuple:
         right = experiment.accuracy(experiment.train(settings, categories))
@@ -201,7 +219,7 @@ def shot_model_with_archetypes(
     rows = run_together(
         spark,
         partial(trial, "positions", {}),
-        partial(trial, "positions_and_archetypes", {"cluster": codes}),
+        partial(trial, "positions_and_archetypes", {"group": ARCHETYPE_GROUPS}),
     )
     return small_table(spark, rows, _COMPARISON)
 

@@ -26,7 +26,7 @@ from shotspark.plans.shots.counts import (
 )
 from shotspark.plans.shots.lookups import read_names
 from shotspark.plans.shots.positions import MATCH_KEY, season_positions
-from shotspark.storage import materialize
+from shotspark.storage import materialize, materialize_measured
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -58,7 +58,7 @@ def matched_counts(buckets: DataFrame, input_dir: str, positions: DataFrame) ->
 
     complete = buckets.where(labels_known() & F.col("period").isNotNull())
     counts = by_shot_type(with_label_values(complete))
-    counts = counts.select("row_id", "year", "player_id", *NUMBERS, "makes", "shots")
+    counts = counts.select("row_id", "game_id", "year", "player_id", *NUMBERS, "makes", "shots")
     return _with_positions(counts, by_id, ["year", "player_id"]).drop("player_id")
 
 
@@ -68,15 +68,21 @@ def expand_counts(counts: DataFrame) -> DataFrame:
     return expand_outcomes(counts, [pair], names, (league.MAKE, league.MISS)).drop("_pair")
 
 
-def _scaled(rows: DataFrame) -> DataFrame:
-    return Scaler.fit_min_max(rows, NUMBERS).apply(rows, SCALED)
+def _stored_and_scaled(rows: DataFrame) -> DataFrame:
+    """The extremes are taken while the rows are written. A retried task can't change them."""
+    lows = {f"low_{name}": F.min(name).cast("double") for name in NUMBERS}
+    highs = {f"high_{name}": F.max(name).cast("double") for name in NUMBERS}
+    stored, found = materialize_measured(rows, **lows, **highs)
+    ends = {name: (found[f"low_{name}"] or 0.0, found[f"high_{name}"] or 0.0) for name in NUMBERS}
+    scaler = Scaler({name: (low, high - low) for name, (low, high) in ends.items()})
+    return scaler.apply(stored, SCALED)
 
 
 def training_matrix(spark: SparkSession, input_dir: str, positions: DataFrame) -> DataFrame:
     """The model's input from the raw counts. The joins are stored, as it is scanned repeatedly."""
     buckets = read_buckets(spark, input_dir, league.REGULAR_SEASON)
-    counts = matched_counts(buckets, input_dir, positions).drop(*MATCH_KEY, "pos")
-    return expand_counts(_scaled(materialize(counts)))
+    counts = matched_counts(buckets, input_dir, positions).drop(*MATCH_KEY, "pos", "game_id")
+    return expand_counts(_stored_and_scaled(counts))
 
 
 def matrix_of_merged_shots(merged: DataFrame, positions: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def matrix_of_merged_shots(merged: DataFrame, positions: DataFrame) -> DataFrame
         *(F.col(name).try_cast("double") for name in league.LABEL_COLUMNS),
     )
     matched = _with_positions(numbers, positions, MATCH_KEY)
-    return _scaled(materialize(matched.drop(*MATCH_KEY, "pos")))
+    return _stored_and_scaled(matched.drop(*MATCH_KEY, "pos"))
 
 
 def shot_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -30,6 +30,16 @@ from shotspark.plans.shots.positions import (
 from shotspark.storage import join_path, materialize, output_folder
 
 
+def weighted_examples(counts: DataFrame, *more: str) -> DataFrame:
+    """The ``shots`` of :func:`regular_season_counts` per ``result`` and combination of features."""
+    outcomes = {league.MAKE: F.col("makes"), league.MISS: F.col("shots") - F.col("makes")}
+    totals = [F.sum(n * F.col("season_rows")).alias(result) for result, n in outcomes.items()]
+    features = [*NUMBERS, *POSITION_FLAGS.values(), *more]
+    examples = counts.groupBy(*features).agg(*totals)
+    examples = examples.unpivot(features, list(outcomes), "result", "shots")
+    return materialize(examples.where("shots > 0"))
+
+
 @dataclass(frozen=True)
 class ShotModel:
     """The classifier together with the scaling that it was trained under."""
@@ -40,12 +50,7 @@ class ShotModel:
     @classmethod
     def fit(cls, counts: DataFrame, settings: BoostingSettings = SETTINGS) -> "ShotModel":
         """Train on :func:`regular_season_counts`, in a single scan and without expanding them."""
-        outcomes = {league.MAKE: F.col("makes"), league.MISS: F.col("shots") - F.col("makes")}
-        totals = [F.sum(n * F.col("season_rows")).alias(result) for result, n in outcomes.items()]
-        features = [*NUMBERS, *POSITION_FLAGS.values()]
-        examples = counts.groupBy(*features).agg(*totals)
-        examples = examples.unpivot(features, list(outcomes), "result", "shots")
-        examples = materialize(examples.where("shots > 0"))
+        examples = weighted_examples(counts)
         scaler = Scaler.fit_min_max(examples, NUMBERS)
         return cls(scaler, train_classifier(scaler.apply(examples, SCALED), settings))
 

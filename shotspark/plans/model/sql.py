@@ -1,7 +1,7 @@
 """The results of the jobs that train no model, stated in DuckDB SQL for the tests."""
 
 from shotspark import league
-from shotspark.plans.shots.sql import POSITIONED, SHOTS
+from shotspark.plans.shots.sql import LABELS, POSITIONED, SHOTS, for_each_label
 
 
 def _min_max(number: str, name: str) -> str:
@@ -20,6 +20,31 @@ FROM positioned
 WHERE pos IS NOT NULL AND period IS NOT NULL
   AND {" AND ".join(f"{name}_value IS NOT NULL" for name in league.LABEL_COLUMNS)}"""
 
+ENCODE_FEATURES_BY_TYPE = rf"""
+WITH {POSITIONED},
+    inputs AS (
+        SELECT struct_pack(row_id, attempt_type, result, shot_no, season_row_id) AS shot, pos,
+               period::VARCHAR AS quarter, attempt_type::VARCHAR AS attempt_type,
+               {for_each_label("coalesce({code}, {name}) AS {name}")}
+        FROM positioned),
+    cells AS (
+        SELECT *, count(*) OVER (PARTITION BY shot) = 7 AS complete,
+               TRY_CAST(cell AS DOUBLE) AS x,
+               name <> 'pos' AND bool_and(
+                   regexp_full_match(cell, '-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?'))
+                   OVER (PARTITION BY name) AS is_numeric
+        FROM inputs UNPIVOT (cell FOR name IN (pos, quarter, attempt_type, {LABELS}))),
+    features AS (
+        SELECT shot, if(is_numeric, name, name || '_' || cell) AS feature,
+               if(is_numeric, (x - min(x) OVER w) / nullif(max(x) OVER w - min(x) OVER w, 0),
+                  (cell > min(cell) OVER w)::DOUBLE) AS value
+        FROM cells WHERE complete WINDOW w AS (PARTITION BY name))
+SELECT shot.*, feature, value FROM (
+    SELECT * FROM features WHERE value <> 0 AND feature <> 'pos_C'
+    UNION ALL
+    SELECT shot, 'pos_C', 1 FROM features GROUP BY shot
+    HAVING count_if(value = 1 AND feature IN ('pos_PG', 'pos_SG', 'pos_SF', 'pos_PF')) = 0)"""
+
 _BASELINE_CELLS = f"""
     {SHOTS},
     votes AS (

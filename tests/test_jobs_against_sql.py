@@ -18,6 +18,7 @@ FIXED_ROWS = {
     "shot_model_confusion": 4,
     "shot_model_report": 5,
     "shot_model_with_archetypes": 2,
+    "tune_shot_model": 13,
 }
 
 
@@ -59,6 +60,7 @@ def test_other_job_copes_with_empty_tables(results, name, league_dir):
         ("pca_spectrum", "component", set()),
         ("player_archetypes", "cluster", {1}),
         ("season_segments", "cluster", {0}),
+        ("season_silhouette_scores", "silhouette", {0}),
         ("shot_feature_importance", "importance", {0}),
         ("shot_model_with_archetypes", "accuracy", {1}),
         ("ward_exact_cut", "cluster_of_5", {1, 2}),

@@ -2,16 +2,17 @@
 
 import math
 
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from shotspark.operators.boosting import BoostedTrees, BoostingSettings
-from shotspark.plans.model import evaluation, scoring, sql
+from shotspark.plans.model import evaluation, scoring, sql, tuning
 from shotspark.plans.model.matrix import FEATURES, MATRIX_KEY, shot_train_test_split
 from shotspark.plans.shots.sql import SHOT_SEQUENCE_NUMBERS
 from shotspark.streaming.models import stream_score_shots
 from tests.comparing import assert_rows, run_sql
-from tests.leagues import planted_tables, write_league
+from tests.leagues import bucket, planted_tables, write_league
 
 KEY = list(MATRIX_KEY)
 GROUP = ["attempt_type", "close_def_dist_scaled"]
@@ -123,6 +124,59 @@ def test_expected_makes_add_up_to_the_real_ones(spark, planted_league, matrix):
     assert rated.expected_makes.between(0, rated.shots).all()
     assert rated.expected_makes.sum() == pytest.approx(rated.makes.sum(), rel=0.01)
 
+    shots = spark.createDataFrame(matrix.assign(shots=1)).coalesce(1)
+    scored = evaluation.with_predictions(shots, evaluation.train_classifier(shots)).toPandas()
+    assert_allclose(rated.expected_makes, scored.groupby("season_row_id").p_make.sum(), rtol=1e-3)
+
+
+def test_a_signal_that_only_the_archetype_carries_is_learned(spark, tmp_path):
+    # Two made-up kinds of guard take the same shots; one kind makes nine in ten, the other one.
+    common = {"pos": "PG", "g": 50, "year": 2024}
+    numbers = ("age", "gs", "ast", "orb", "drb", "stl", "blk", "tov", "pf", "ows")
+    tables = {
+        "players": [{"line_no": n, "player_id": n, "player_name": f"P{n}"} for n in range(400)],
+        "player_seasons": [
+            common | dict.fromkeys(numbers, n % 2) | {"row_id": n, "player": f"P{n}"}
+            for n in range(400)
+        ],
+        "shot_buckets": [
+            bucket(n, player_id=n, u10_ft_fg2a=10, u10_ft_fg2m=1 + 8 * (n % 2)) for n in range(400)
+        ],
+    }
+    trials = evaluation.shot_model_with_archetypes(spark, write_league(tmp_path, **tables))
+    plain, richer = sorted(trials.collect())
+    assert plain.accuracy < 0.56 and richer.accuracy > 0.85
+
+
+def test_tuning_keeps_games_whole_and_the_last_fold_out(spark, tmp_path):
+    tables = planted_tables()
+    games = {row["row_id"]: row["row_id"] % 23 - 9 for row in tables["shot_buckets"]}
+    tables["shot_buckets"] = [row | {"game_id": games[row["row_id"]]} for row in tables["shot_buckets"]]
+    folder = write_league(tmp_path / "in", **tables)
+    candidates = {"stump": BoostingSettings(1, 1), "deeper": BoostingSettings(6, 2)}
+    result = tuning.tune_shot_model(spark, folder, str(tmp_path), candidates).toPandas()
+
+    shots = run_sql(sql.SHOT_MODEL_MATRIX, folder).to_pandas()
+    folds = shots.row_id.map(games) % 5
+    for row in result.itertuples():
+        train, test = shots[(folds != row.fold) & (folds < 4)], shots[folds == row.fold]
+        rates = train.groupby(GROUP).made.agg(lambda made: (made.sum() + 1) / (len(made) + 2))
+        chances = test.join(rates.rename("rate"), GROUP).rate.fillna(0.5)
+        assert (row.train_rows, row.test_rows) == (len(train), len(test))
+        assert row.baseline_log_loss == pytest.approx(log_loss(test.made, chances))
+
+    chosen = result.set_index("candidate").loc["chosen"]
+    saved = scoring.ShotModel.load(spark, str(tmp_path / "tuned_model")).classifier
+    scored = evaluation.with_predictions(spark.createDataFrame(shots[folds == 4]), saved).toPandas()
+    assert (len(result), chosen.fold, chosen.max_depth, saved.model.getMaxDepth()) == (9, 4, 2, 2)
+    assert chosen.log_loss == pytest.approx(log_loss(scored.made, scored.p_make))
+    assert chosen.accuracy == pytest.approx((scored.result == scored.prediction).mean())
+    assert chosen.log_loss < chosen.baseline_log_loss + 0.015
+
+
+def log_loss(made, chances):
+    return -np.log(np.where(made, chances, 1 - chances)).mean()
+
 
 def test_the_split_is_exact_and_even(spark, planted_league):
     shots = run_sql(SHOT_SEQUENCE_NUMBERS, planted_league).to_pandas()
