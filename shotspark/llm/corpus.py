@@ -7,9 +7,21 @@ from shotspark.functions.values import named
 from shotspark.operators.joins import lookup_join
 from shotspark.sources.tables import table_path
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MiB at a time, unless the session names a size of its own.
+
+    Spark's default of 64 MiB is held several times over by each task, outside the JVM's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     """``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(input_dir, name))
 
 
@@ -20,6 +32,7 @@ def or_empty(column: str) -> Column:
 
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null. No other column is left to clash with ours."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select(*named(doc_id=F.col("doc_id").cast("bigint"), text=or_empty("text")))
 
 

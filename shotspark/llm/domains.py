@@ -1,5 +1,6 @@
 """A naive Bayes classifier that gives each text a soft membership in the domains of a corpus."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,15 +69,16 @@ def _word_buckets(texts: Ragged) -> Ragged:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:
-        for domain in batch["domain"].unique():
+        for domain in batch["domain"].unique().to_pylist():
             texts = Ragged.of_texts(batch["text"].filter(pc.equal(batch["domain"], domain)))
-            words = np.zeros(_BUCKETS, np.int64)
             for _, some in texts.slices():
-                words += np.bincount(_word_buckets(some).values, minlength=_BUCKETS)
-            used = np.flatnonzero(words)
-            domains = pa.repeat(domain, len(used))
-            yield pa.record_batch({"domain": domains, "bucket": used, "words": words[used]})
+                counts[domain] += np.bincount(_word_buckets(some).values, minlength=_BUCKETS)
+    for domain, words in counts.items():
+        used = np.flatnonzero(words)
+        domains = pa.repeat(domain, len(used))
+        yield pa.record_batch({"domain": domains, "bucket": used, "words": words[used]})
 
 
 def _classify(texts: Ragged, log_priors: np.ndarray, log_chances: np.ndarray) -> pa.Array:

@@ -17,12 +17,10 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from string import punctuation
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from shotspark.llm.corpus import document_texts
 from shotspark.llm.ragged import Ragged
 from shotspark.llm.tokenizing import Encoder
 from shotspark.operators.ordering import number_rows
+from shotspark.sources.raw_files import locate
 from shotspark.storage import (
     full_uri,
     join_path,
@@ -40,7 +39,7 @@ from shotspark.storage import (
     write_table,
 )
 
-_ENCODED_BYTES = 2**22
+_ENCODED_BYTES = 5 * 2**19
 _WRITTEN = "part bigint, file string, n_sequences bigint, n_tokens bigint"
 
 
@@ -50,8 +49,8 @@ class TokenLayout:
 
     sequence_length: int = 2_048
     end_id: int = 0
-    sequences_per_batch: int = 512
-    file_bytes: int = 2**26
+    sequences_per_batch: int = 64
+    file_bytes: int = 48 * 2**20
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -100,7 +99,7 @@ class SequenceFile:
     """Random access to the sequences of one file. A local file is mapped, and ids aren't copied."""
 
     def __init__(self, uri: str) -> None:
-        file_system, path = _locate(uri)
+        file_system, path = locate(uri)
         is_local = isinstance(file_system, LocalFileSystem)
         source = pa.memory_map(path) if is_local else file_system.open_input_file(path)
         self._reader = pa.ipc.open_file(source)
@@ -122,10 +121,6 @@ class SequenceFile:
         return map(self._reader.get_batch, range(self._reader.num_record_batches))
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=punctuation))
-
-
 def _write_file(
     folder: str, tokenizer: Broadcast, layout: TokenLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -135,7 +130,7 @@ def _write_file(
     first, part = next(packed), TaskContext.get().partitionId()
     schema = first.schema.with_metadata({"sequences_per_batch": str(layout.sequences_per_batch)})
     name, sequences, tokens = f"sequences-{part:07d}-{uuid.uuid4().hex}.arrow", 0, 0
-    file_system, path = _locate(join_path(folder, name))
+    file_system, path = locate(join_path(folder, name))
     with file_system.open_output_stream(path) as sink, pa.ipc.new_file(sink, schema) as writer:
         for batch in chain([first], packed):
             writer.write_batch(batch)
@@ -162,6 +157,7 @@ def _pack(
                 ended = np.searchsorted(ends, size, "right")
                 yield _sequences(ids[:size], doc_ids[:ended], ends[:ended], layout)
                 ids, doc_ids, ends = ids[size:], doc_ids[ended:], ends[ended:] - size
+        pa.default_memory_pool().release_unused()
     if len(ids):
         yield _sequences(ids, doc_ids, ends, layout)
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shotspark.llm.ragged import Ragged, offsets_of
 
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 2**25
 _BYTES_AT_ONCE = 2**14
 
 
