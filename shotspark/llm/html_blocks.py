@@ -34,7 +34,7 @@ _FRAME_WORDS = {
 _MAIN_WORDS = {"main", "content", "article", "articlebody", "post", "entry", "story"}
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
 _ABOUT = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
-_COMMENTS_HEADING = re.compile(r"(?i)(?:\d+ |reader )?comments(?: \(\d+\))?|leave a (reply|comment)")
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?comments( \(\d+\))?|leave a (reply|comment)")
 
 # Comments, elements whose content isn't markup, tags and declarations; all may be cut off.
 _MARKUP = re.compile(

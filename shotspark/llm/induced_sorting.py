@@ -47,7 +47,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Place the seeds at the ends of their buckets; induce the larger, then the smaller suffixes."""
+    """Place the seeds at their buckets' ends; induce the larger, then the smaller suffixes."""
     size, bounds = len(symbols), offsets_of(np.bincount(symbols))
     heads, ends = bounds[:-1], bounds[1:]
     larger_counts = np.bincount(symbols[~smaller], minlength=len(heads))

@@ -82,9 +82,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     counts = shards.cogroup(_for_each_shard(_added_up(suspects))).applyInArrow(
         lambda rows, runs: _count_pages(rows, runs, rule), _RUN_COUNTS
     )
-    template = _for_each_shard(_added_up(counts).where("pages >= min_pages"))
+    with_template = shards.cogroup(_for_each_shard(_added_up(counts).where("pages >= min_pages")))
     result = pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable()
-    return shards.cogroup(template).applyInArrow(lambda rows, runs: _strip(rows, runs, rule), result)
+    return with_template.applyInArrow(lambda rows, runs: _strip(rows, runs, rule), result)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def _kept_blocks(page: list[tuple[Block, int]], host_pages: int, rule: TemplateR
     A repeated block is boilerplate. The page's body is the slot with the most text of its own, and
     prose that is on no more pages than that stays, so a copied article survives. A block amid the
     article must be on most of the site, as articles also quote each other. What the markup calls
-    the page's frame never stays, nor does anything outside an article or main part that it declares.
+    the page's frame never stays, nor does anything outside a declared article or main part.
     """
     page = [(block, repeats) for block, repeats in page if block.place != FRAME]
     if not page:

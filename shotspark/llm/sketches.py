@@ -145,7 +145,7 @@ def _common_counts(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def _union_sketch(both_sketches: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the ``k`` lowest values of each pair's union: how many both hold, and how many there are."""
+    """Of the ``k`` lowest values of each pair's union: how many both hold, and their number."""
     merged = np.sort(both_sketches, axis=1)
     is_real = merged != _PADDING
     is_twin = np.pad(merged[:, 1:] == merged[:, :-1], [(0, 0), (1, 0)]) & is_real

@@ -12,7 +12,8 @@ WINDOW equal AS (PARTITION BY lowered)"""
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
 WITH RECURSIVE
-    words AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+    words AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
             range(1, greatest(len(w) - 1, 2)),
@@ -37,7 +38,8 @@ _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS w FROM documents),
-    items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS w, least(len(w), 13) AS n FROM benchmark),
+    items AS (
+        SELECT item_id::VARCHAR AS item, {_WORDS} AS w, least(len(w), 13) AS n FROM benchmark),
     windows AS (
         SELECT DISTINCT item, n, unnest(list_transform(
             range(1, len(w) - n + 2), lambda i: array_to_string(w[i:i + n - 1], ' '))) AS phrase

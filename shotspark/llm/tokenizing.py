@@ -76,14 +76,14 @@ def _byte_level_lengths(definition: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, if :func:`_safe_cuts` holds for the tokenizer."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = {token["id"]: token for token in definition.get("added_tokens", ())}
-    contents = {id_: np.frombuffer(each["content"].encode(), np.uint8) for id_, each in added.items()}
+    contents = {id_: each["content"].encode() for id_, each in added.items()}
     objections = [
         splitter.get("type") != "ByteLevel" or model.get("type") != "BPE",
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         definition.get("normalizer"),
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]),
         *(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added.values()),
-        *(np.isin(content, list(b" \n.,")).any() for content in contents.values()),
+        *(set(content) & set(b" \n.,") for content in contents.values()),
     ]
     if any(objections):
         return None
@@ -96,7 +96,7 @@ def _white_space_endings() -> np.ndarray:
     """Whether two bytes of UTF-8 could be the end of a white space character."""
     endings = np.zeros((256, 256), bool)
     # The ideographic space is the last white space character in Unicode.
-    for character in filter(str.isspace, map(chr, range(ord("　") + 1))):
+    for character in filter(str.isspace, map(chr, range(ord("\u3000") + 1))):
         *before, last = character.encode()
         endings[before[-1] if before else slice(None), last] = True
     return endings

@@ -10,7 +10,7 @@ ITEM = "item_id bigint, text string"
 QUESTION = prose("question", 40)
 ITEMS = [
     *[(10, QUESTION), (9, QUESTION[30:]), (2, "Short, item!"), (3, "so " * 30), (4, "Été")],
-    *[(5, None), (6, "?!"), (None, prose("nameless", 15)), (2, "another text"), (2, "another text")],
+    *[(5, None), (6, "?!"), (None, prose("nameless", 15)), *[(2, "another text")] * 2],
     *((100 + number, prose(number, 14, vocabulary=2)) for number in range(30)),
 ]
 DOCS = [

@@ -44,7 +44,7 @@ def guesses(spark, profiles, texts, **options):
 def test_the_profile_with_the_least_out_of_place_distance_wins(spark):
     profiles = LanguageProfiles.fit(table(spark, TRAINING, SCHEMA), size=80)
     assert profiles.languages == ("de", "el", "en")
-    found = guesses(spark, profiles, [*TEXTS, None, "", "12 + 3", "́"], document_size=30)
+    found = guesses(spark, profiles, [*TEXTS, None, "", "12 + 3", "\u0301"], document_size=30)
     assert found == [*(out_of_place(text, 80, 30) for text in TEXTS), *[("und", 0.0)] * 4]
     assert [lang for lang, _ in found[:3]] == ["en", "de", "el"]
 

@@ -53,7 +53,7 @@ def test_expected_tokens_meet_the_targets_and_the_sample_follows_the_rates(docs,
 
 def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(docs, classifier):
     settings = MixSettings(weights={"book": 1}, max_rate=2, tolerance=1e-3)
-    rates = {row.doc_id: row.rate for row in Mixture.fit(docs, classifier, settings).rates().collect()}
+    rates = dict(Mixture.fit(docs, classifier, settings).rates().select("doc_id", "rate").collect())
     assert (rates[39], rates[38], rates[30]) == pytest.approx((2, 0, 0), abs=1e-3)
 
 
@@ -65,5 +65,6 @@ def test_weights_for_unknown_domains_are_refused():
 def test_without_any_label_the_corpus_stays_as_it_is(spark):
     docs = table(spark, [(1, None, prose(1, 60_000)), (2, None, None)], SCHEMA)
     mixture = Mixture.fit(docs, DomainClassifier.fit(docs, "source"))
-    assert sorted(mixture.rates().collect()) == [(1, 60_000, [], None, 1, 1), (2, 0, [], None, 1, 1)]
+    rates = sorted(mixture.rates().collect())
+    assert rates == [(1, 60_000, [], None, 1, 1), (2, 0, [], None, 1, 1)]
     assert mixture.sample(docs).collect() == docs.collect()

@@ -21,7 +21,7 @@ def all_pairs_components(texts, width, threshold):
     for a, b in combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
-    return [(each, len(sets[each]), min(group), each == min(group)) for each, group in groups.items()]
+    return [(key, len(sets[key]), min(group), key == min(group)) for key, group in groups.items()]
 
 
 def corpus():

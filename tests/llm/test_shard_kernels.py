@@ -76,8 +76,8 @@ def test_shingle_hashes_are_equal_exactly_for_equal_shingles(documents):
 @examples
 @given(st.lists(st.text("ab", min_size=7, max_size=60), min_size=1), st.integers(1, 7))
 def test_equal_windows_get_one_anchor_and_each_lies_in_one_passage(column, anchor_bytes):
-    anchors, covered = {}, []
-    for owner, start, count, anchor, _, periodic in zip(*cut_passages(ragged(column), 7, anchor_bytes)):
+    anchors, covered, passages = {}, [], cut_passages(ragged(column), 7, anchor_bytes)
+    for owner, start, count, anchor, _, periodic in zip(*passages):
         windows = [column[owner][at : at + 7] for at in range(start, start + count)]
         covered += [(owner, at) for at in range(start, start + count)]
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)

@@ -20,7 +20,7 @@ from shotspark.llm.tokenizing import Encoder
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table
 
-FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0 　", *"as'1!é…à😀", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*"  \n\n\t\r\x1c\x85\xa0\u2003\u3000", *"as'1!é…à😀", "'ll", "<|endoftext|>", "word"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -39,7 +39,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
 
 def test_files_hold_all_ids_in_order_and_give_any_sequence_without_a_copy(spark, tmp_path):
     rows = [(-3, "Id 0 is also a token!"), (0, None), (1, ""), (2, prose(2, 30_000))]
-    rows += [(3, "twice"), (3, "twice"), *((n, prose(n, n % 30)) for n in range(4, 90)), (None, "é")]
+    rows += [*[(3, "twice")] * 2, *((n, prose(n, n % 30)) for n in range(4, 90)), (None, "é")]
     tokenizer = Tokenizer.from_file(tokenizer_path())
     ids = [[*tokenizer.encode(text or "").ids, 0] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
