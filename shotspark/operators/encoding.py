@@ -24,7 +24,7 @@ def indicator_categories(values: DataFrame) -> DataFrame:
 
 
 def one_hot(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
-    """Each row once per ``indicator``, named ``<prefix>_<category>``, with ``is_set``; never null."""
+    """Each row per ``indicator``, named ``<prefix>_<category>``, and whether it ``is_set``."""
     values = df.select(*named(input=prefix or column, category=as_column(column)))
     categories, seen = materialize_measured(indicator_categories(values))
     blocks = seen["rows"] // _INDICATORS_PER_BLOCK + 1

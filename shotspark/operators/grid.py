@@ -53,7 +53,8 @@ class Grid:
         shuffled, wanted = points.orderBy(random_draw(["name"], seed)), _SAMPLE_PER_CELL * 2**depth
         if 2 * wanted < rows:
             # Thinning first keeps every task from sending a full sample of its own.
-            shuffled = shuffled.where(F.pmod(random_draw(["name"], ~seed), F.lit(rows)) < 2 * wanted)
+            lot = F.pmod(random_draw(["name"], ~seed), F.lit(rows))
+            shuffled = shuffled.where(lot < 2 * wanted)
         sample = as_matrix(shuffled.limit(wanted).select(*axes).toArrow().columns)
         grid = cls.fit(sample, depth, seed)
         sampled = np.bincount(grid.locate(sample) - 2**depth, minlength=2**depth)
@@ -110,7 +111,9 @@ class Grid:
         first, count = self._groups(self.locate(points))
         return first + (pd.util.hash_array(names) >> 1).astype(np.int64) % count
 
-    def groups_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def groups_within(
+        self, points: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`cells_within`, with all groups of those cells."""
         rows, cells = self.cells_within(points, radius)
         first, count = self._groups(cells)
@@ -123,9 +126,10 @@ class Grid:
         return cell if self._groups(cell)[1] == 1 else None
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Partition rows by ``group``. Groups are small but slow, so bytes mustn't size the tasks."""
+        """Partition rows by ``group``. Groups are small but slow, so bytes mustn't size tasks."""
         tasks = min(self.first_group[-1], 4 * rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.withColumn("group", F.col("group").cast("int")).repartitionById(int(tasks), "group")
+        rows = rows.withColumn("group", F.col("group").cast("int"))
+        return rows.repartitionById(int(tasks), "group")
 
     def _groups(self, cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         first = self.first_group[cells - 2**self.depth]

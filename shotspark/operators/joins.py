@@ -60,11 +60,6 @@ def role_join(
     return facts
 
 
-def stored_lookup(lookup: DataFrame) -> DataFrame:
-    """Compute and measure a lookup now, for any number of later joins."""
-    return _measured(lookup)[0]
-
-
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -105,7 +105,8 @@ class KMeansFit(NamedTuple):
 
         size = F.get(sizes, cluster)
         own = F.try_divide(F.get("_to_rows", cluster) * size, size - 1)
-        other = F.array_min(F.filter("_to_rows", lambda _, i: (i != cluster) & (F.get(sizes, i) > 0)))
+        others = F.filter("_to_rows", lambda _, i: (i != cluster) & (F.get(sizes, i) > 0))
+        other = F.array_min(others)
         silhouette = ratio_or_zero(other - own, F.greatest(own, other))
         return rows.withColumn("silhouette", silhouette).drop("_to_rows")
 

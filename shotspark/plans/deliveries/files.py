@@ -96,7 +96,8 @@ def parse_once(
     with their headers.
     """
     more = schemas.struct(**schemas.typed(extras or (), schemas.STRING))
-    records = parse_records(files, StructType([*schemas.SHOT_COUNTS, *more]), extras).drop("line_key")
+    schema = StructType([*schemas.SHOT_COUNTS, *more])
+    records = parse_records(files, schema, extras).drop("line_key")
     if numbered:
         records = records.withColumn("row_id", F.monotonically_increasing_id())
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line"))

@@ -96,8 +96,8 @@ def season_silhouette_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     points, ks = _standardized_points(spark, input_dir), range(2, MOST_SEGMENTS_TRIED + 1)
     if not (fits := fit_kmeans(points, "row_id", SEGMENT_FEATURES, ks, SEED)):
         return small_table(spark, [], _SILHOUETTES)
-    rows = union_by_name(fit.silhouettes(points).withColumn("k", F.lit(k)) for k, fit in fits.items())
-    rows = materialize(rows.select(*_SILHOUETTES.names[:4]))
+    scored = (fit.silhouettes(points).withColumn("k", F.lit(k)) for k, fit in fits.items())
+    rows = materialize(union_by_name(scored).select(*_SILHOUETTES.names[:4]))
     means = dict(rows.groupBy("k").avg("silhouette").collect())
     best = max(ks, key=lambda k: round(means[k], 12))
     return rows.withColumns({"mean_silhouette": recode("k", means), "is_best": F.col("k") == best})

@@ -92,7 +92,8 @@ def recode_shots(shots: DataFrame) -> DataFrame:
 
     The columns stay text, so that an unknown label passes unchanged.
     """
-    codes = LABEL_CODES | {"attempt_type": {each.label: str(each.code) for each in league.SHOT_TYPES}}
+    kinds = {kind.label: str(kind.code) for kind in league.SHOT_TYPES}
+    codes = {**LABEL_CODES, "attempt_type": kinds}
     recoded = {column: recode(column, known, keep_unmapped=True) for column, known in codes.items()}
     merged = of_season_types(shots, *MERGED_SEASON_TYPES)
     return merged.withColumns({"labels_known": labels_known(), **recoded})

@@ -57,7 +57,8 @@ def _linked(spark: SparkSession, input_dir: str) -> DataFrame:
 
     seasons = read_table(spark, input_dir, "player_seasons")
     rows = seasons.select("row_id", "player", "year", "g", loose_spelling("player").alias("name"))
-    rows = lookup_join(lookup_join(rows, by_name, ["year", "name"]), by_games, ["year", "name", "g"])
+    rows = lookup_join(rows, by_name, ["year", "name"])
+    rows = lookup_join(rows, by_games, ["year", "name", "g"])
     return rows.withColumn("player_id", F.coalesce("by_name", "by_games"))
 
 

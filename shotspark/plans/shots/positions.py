@@ -54,7 +54,8 @@ def shooter_totals(spark: SparkSession, input_dir: str, *by: str) -> DataFrame:
 def positioned_buckets(spark: SparkSession, input_dir: str) -> DataFrame:
     """The regular-season count rows with each eligible season row they match, or once without."""
     buckets = with_names(read_buckets(spark, input_dir, league.REGULAR_SEASON), input_dir, "player")
-    return lookup_join(buckets, season_positions(read_seasons(spark, input_dir).eligible), MATCH_KEY)
+    positions = season_positions(read_seasons(spark, input_dir).eligible)
+    return lookup_join(buckets, positions, MATCH_KEY)
 
 
 def shots_with_positions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -47,9 +47,9 @@ def read_splits(listing: DataFrame, folder: str, split_bytes: int) -> DataFrame:
     spark, size = listing.sparkSession, F.col("bytes")
     cost = listing.agg(F.sum(size + _OPEN_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    offsets = F.sequence(F.lit(0), size - 1, F.lit(split_bytes))
-    splits = listing.where(size > 0).withColumn("offset", F.explode(offsets))
-    splits = splits.select("file_path", "location", "offset").repartition(tasks, "location", "offset")
+    offset = F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))).alias("offset")
+    splits = listing.where(size > 0).select("file_path", "location", offset)
+    splits = splits.repartition(tasks, "location", "offset")
     read = partial(_read, full_uri(spark, folder), split_bytes)
     return splits.mapInArrow(read, "file_path string, offset bigint, content binary")
 
@@ -91,7 +91,9 @@ def _walk(uri: str, trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.Table.from_pylist(rows, to_arrow_schema(LISTING)).to_batches(10_000)
 
 
-def _read(uri: str, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(
+    uri: str, split_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, _ = locate(uri)
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(split.pop("location")) as file:

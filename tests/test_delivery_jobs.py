@@ -68,7 +68,7 @@ def test_any_number_of_header_names_is_stacked(spark, tmp_path):
 def exports(folder, subfolder):
     """The header and the data lines of each export, in the order of their paths."""
     for file in sorted(read_rows(folder, "stat_files"), key=lambda file: file["file_path"]):
-        lines = filter(None, re.split(r"\r?\n", file["csv_text"].removeprefix("﻿")))
+        lines = filter(None, re.split(r"\r?\n", file["csv_text"].removeprefix("\ufeff")))
         if re.fullmatch(rf"{subfolder}/[^/]*\.csv", file["file_path"]):
             header, *lines = list(csv.reader(lines)) or [[]]
             yield header, lines

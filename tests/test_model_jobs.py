@@ -151,7 +151,8 @@ def test_a_signal_that_only_the_archetype_carries_is_learned(spark, tmp_path):
 def test_tuning_keeps_games_whole_and_the_last_fold_out(spark, tmp_path):
     tables = planted_tables()
     games = {row["row_id"]: row["row_id"] % 23 - 9 for row in tables["shot_buckets"]}
-    tables["shot_buckets"] = [row | {"game_id": games[row["row_id"]]} for row in tables["shot_buckets"]]
+    for row in tables["shot_buckets"]:
+        row["game_id"] = games[row["row_id"]]
     folder = write_league(tmp_path / "in", **tables)
     candidates = {"stump": BoostingSettings(1, 1), "deeper": BoostingSettings(6, 2)}
     result = tuning.tune_shot_model(spark, folder, str(tmp_path), candidates).toPandas()

@@ -247,7 +247,8 @@ def test_silhouettes_match_all_pairwise_distances(spark, awkward_league):
     result = segments.season_silhouette_scores(spark, awkward_league).toPandas()
     for k, scored in result.set_index("row_id").sort_index().groupby("k"):
         assert_good_kmeans(points, scored.cluster, k, slack=1.1)
-        sums, sizes = distances.groupby(scored.cluster).sum().T.to_numpy(), np.bincount(scored.cluster)
+        sums = distances.groupby(scored.cluster).sum().T.to_numpy()
+        sizes = np.bincount(scored.cluster)
         is_own = np.equal.outer(scored.cluster.to_numpy(), np.arange(k))
         others = sizes[scored.cluster] - 1
         a, b = sums[is_own] / others.clip(1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
