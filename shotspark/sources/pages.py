@@ -97,13 +97,14 @@ class LivePages:
     def responses(self, ids: DataFrame, usable: Column, policy: RetryPolicy) -> DataFrame:
         """Request every id until its page is usable or its attempts are spent."""
         pending = ids.select("player_id", F.lit(0).alias("failures"), F.lit(0.0).alias("due"))
+        fetch = partial(_fetch_partition, self.get, self.sleep, self.connections, policy)
         attempts = []
         for attempt in range(policy.attempts):
             requests = pending.withColumn("url", profile_url("player_id", self.base_url))
             fetched = materialize(
                 requests.repartition(self.tasks, "player_id")
                 .sortWithinPartitions("due")
-                .mapInPandas(partial(self._fetch_partition, policy), _FETCHED)
+                .mapInPandas(fetch, _FETCHED)
             )
             attempts.append(fetched.withColumn("attempt", F.lit(attempt)))
             before = F.col("failures")
@@ -119,15 +120,20 @@ class LivePages:
             .select(schemas.TABLES["player_pages"].names)
         )
 
-    def _fetch_partition(
-        self, policy: RetryPolicy, batches: Iterator[pd.DataFrame]
-    ) -> Iterator[pd.DataFrame]:
-        def fetch(request: tuple) -> tuple:
-            if (wait := request.due - time.time()) > 0:
-                self.sleep(wait)
-            response = self.get(request.url, policy.timeout_seconds)
-            return request.player_id, request.failures, time.time(), *response
-
-        with ThreadPoolExecutor(self.connections) as pool:
-            for batch in batches:
-                yield pd.DataFrame(pool.map(fetch, batch.itertuples()), columns=_FETCHED.names)
+
+def _fetch_partition(
+    get: Callable[[str, float], Response],
+    sleep: Callable[[float], None],
+    connections: int,
+    policy: RetryPolicy,
+    batches: Iterator[pd.DataFrame],
+) -> Iterator[pd.DataFrame]:
+    def fetch(request: tuple) -> tuple:
+        if (wait := request.due - time.time()) > 0:
+            sleep(wait)
+        response = get(request.url, policy.timeout_seconds)
+        return request.player_id, request.failures, time.time(), *response
+
+    with ThreadPoolExecutor(connections) as pool:
+        for batch in batches:
+            yield pd.DataFrame(pool.map(fetch, batch.itertuples()), columns=_FETCHED.names)

@@ -47,7 +47,7 @@ class TestColumns:
 
     def test_one_hot_drops_the_first_category(self, spark):
         df = spark.createDataFrame(enumerate(["PG", "C", "C-PF", None]), "id int, Pos string")
-        encoded = one_hot(df, ["Pos"])
+        encoded = one_hot(df, "Pos")
         is_set = {(0, "Pos_PG"), (2, "Pos_C-PF")}
         cells = [(key, name) for key in range(4) for name in ("Pos_C-PF", "Pos_PG")]
         assert_rows(encoded.drop("Pos"), [(*cell, cell in is_set) for cell in cells])
