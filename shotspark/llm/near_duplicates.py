@@ -4,10 +4,11 @@
 2. The sketches' values form inverted lists. Two sketches that overlap enough must share one of
    their rarest values, so a document is only listed under those, and a phrase that the whole corpus
    uses makes no long list.
-3. The members of a list are compared with its most typical one. That settles a group of near copies
-   of any size with one comparison per member.
-4. In lists that still hold several components, the members outside the largest one are compared
-   with all others. So no link is lost that would change a component.
+3. The members of a list are compared with its most typical one, the hub. That settles a group of
+   near copies of any size with one comparison per member.
+4. Where the members around a hub are still in several components, those outside the largest one are
+   compared with all others. So no link is lost that would change a component. Only this step can
+   grow with the square of a group, of documents that are alike and yet not linked with their hub.
 
 Comparisons are made in bounded tiles and pairs never become rows: the union-sketch estimate picks
 the documents whose texts are fetched, and the exact Jaccard similarity of their sets links them.
@@ -28,7 +29,7 @@ TILE_SIDE = 256
 _SHINGLES_PER_PLACE = 4_000
 
 _SET = ("n_shingles", "sum", "mixed_sum")
-_TILE = ("owner", "tile_row", "tile_column")
+_TILE = ("hub", "tile_row", "tile_column")
 
 
 def near_duplicates(
@@ -110,17 +111,13 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity, tile_side: i
     hub = F.min(F.struct(-F.col("typical"), "doc_id"))["doc_id"]
     hubs = postings.groupBy("value").agg(*named(hub=hub, size=F.count("*"))).where("size > 1")
     spokes = salted_join(postings, materialize(hubs), ["value"], key_rows="size")
-    spokes = materialize(spokes.where("doc_id != hub").select("value", "hub", "doc_id", "places"))
+    # Similar documents share most of their lists, but all those lists have the same few hubs.
+    spokes = materialize(spokes.where("doc_id != hub").select("hub", "doc_id", "places").distinct())
+    labels = connected_components(_compare(_star_tiles(spokes, tile_side), candidates, similarity))
 
-    no_values = F.slice("values", 1, 0)
-    links = _compare(_star_tiles(spokes, tile_side), candidates, no_values, similarity)
-    labels = connected_components(links)
-
-    members = spokes.drop("hub").join(labels, "doc_id", "left")
+    members = spokes.join(labels, "doc_id", "left")
     members = materialize(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    # A pair that is in several lists is compared in that of its lowest value.
-    lower_values = F.filter("values", lambda value: value < F.col("owner"))
-    links = _compare(_list_tiles(members, tile_side), candidates, lower_values, similarity)
+    links = _compare(_rim_tiles(members, tile_side), candidates, similarity)
     return connected_components(labels.union(links))
 
 
@@ -130,55 +127,47 @@ def _block(blocks: Column) -> Column:
 
 def _star_tiles(spokes: DataFrame, tile_side: int) -> DataFrame:
     """Tiles with a hub on the left, and a block of the members of its lists on the right."""
-    spokes = spokes.select("hub", "doc_id", "places").distinct()
     sizes = named(blocks=F.ceil(F.sum("places") / tile_side), size=F.count("*"))
     stars = materialize(spokes.groupBy("hub").agg(*sizes))
     rims = salted_join(spokes, stars, ["hub"], key_rows="size")
     rims = rims.select("hub", _block(F.col("blocks")).alias("tile_column"), "doc_id")
     centres = stars.selectExpr("hub", "explode(sequence(0, blocks - 1))", "hub AS doc_id")
     return rims.union(centres).selectExpr(
-        *("hub AS owner", "0L AS tile_row", "tile_column", "doc_id", "doc_id AS component_id"),
+        *("hub", "0L AS tile_row", "tile_column", "doc_id", "doc_id AS component_id"),
         *("doc_id = hub AS left", "doc_id != hub AS right"),
     )
 
 
-def _list_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Tiles that bring together any two members of a list that are in different components.
+def _rim_tiles(members: DataFrame, tile_side: int) -> DataFrame:
+    """Tiles that bring together any two members around a hub that are in different components.
 
-    The members outside the list's ``main`` component fill its first ``strays`` blocks, and those
-    inside the others. Each block of strays has a tile with itself and with every later block.
+    The members outside the ``main`` component fill the first ``strays`` blocks, and those inside it
+    the others. Each block of strays has a tile with itself and with every later block.
     """
-    parts = members.groupBy("value", "component_id").agg(
-        *named(places=F.sum("places"), roll=F.bit_xor(F.xxhash64("doc_id")))
-    )
+    parts = members.groupBy("hub", "component_id").agg(F.sum("places").alias("places"))
     largest = F.max(F.struct("places", "component_id"))
-    lists = parts.groupBy("value").agg(
-        *named(main=largest["component_id"], size=F.sum("places"), roll=F.bit_xor("roll")),
+    rims = parts.groupBy("hub").agg(
+        *named(main=largest["component_id"], size=F.sum("places")),
         F.ceil((F.sum("places") - largest["places"]) / tile_side).alias("strays"),
         F.ceil(largest["places"] / tile_side).alias("settled"),
     )
-    # Of lists with the same members, all pairs fall to the one with the lowest value.
-    lists = lists.where("strays > 0").groupBy("roll", "size", "main", "strays", "settled")
-    lists = materialize(lists.agg(F.min("value").alias("value")).drop("roll"))
+    rims = materialize(rims.where("strays > 0"))
 
     strays, settled = F.col("strays"), F.col("settled")
     in_main = F.col("component_id") == F.col("main")
     block = F.when(in_main, strays + _block(settled)).otherwise(_block(strays))
     partners = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + settled) - 1)
-    placed = salted_join(members, lists, ["value"], key_rows="size").withColumn("block", block)
+    placed = salted_join(members, rims, ["hub"], key_rows="size").withColumn("block", block)
     return placed.withColumn("partner", F.explode(partners)).selectExpr(
-        "value AS owner",
+        "hub",
         *("least(block, partner) AS tile_row", "greatest(block, partner) AS tile_column"),
         *("doc_id", "component_id", "block <= partner AS left", "block >= partner AS right"),
     )
 
 
-def _compare(
-    tiles: DataFrame, candidates: DataFrame, earlier: Column, similarity: Similarity
-) -> DataFrame:
-    """The verified links within the tiles, leaving out pairs that share an ``earlier`` value."""
-    sketched = tiles.join(candidates.select("doc_id", "n_shingles", "sketch", "values"), "doc_id")
-    sketched = sketched.select(*tiles.columns, "n_shingles", "sketch", earlier.alias("earlier"))
+def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The verified links within the tiles."""
+    sketched = tiles.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id")
     plausible = sketched.groupBy(*_TILE).applyInArrow(
         lambda tile: similarity.plausible_members(tile), tiles.schema.toNullable()
     )

@@ -77,15 +77,11 @@ class Similarity:
         return bottom_k_sketch(text)
 
     def plausible_members(self, tile: pa.Table) -> pa.Table:
-        """The tile's documents that have a partner in it which the sketches can't rule out.
-
-        A pair that shares one of its ``earlier`` values is another tile's to compare.
-        """
+        """The tile's documents that have a partner in it which the sketches can't rule out."""
         left, right, open_pairs = _open_pairs(tile)
         sizes, sketches = tile["n_shingles"].to_numpy(), Ragged.of_lists(tile["sketch"])
         larger = np.maximum.outer(sizes[left], sizes[right])
         open_pairs &= self.reached(np.minimum.outer(sizes[left], sizes[right]), larger)
-        open_pairs &= _common_counts(Ragged.of_lists(tile["earlier"]), left, right) == 0
         k, needed = self.sketch_size, self.min_common
         open_pairs &= _common_counts(sketches, left, right) * k >= needed * np.minimum(larger, k)
 
@@ -99,7 +95,7 @@ class Similarity:
             pairs = pairs[~stays[pairs].all(axis=1)]
             common, union = _union_sketch(padded[pairs].reshape(-1, 2 * k), k)
             stays[pairs[common * k >= needed * union]] = True
-        return tile.drop_columns(["n_shingles", "sketch", "earlier"]).filter(stays)
+        return tile.drop_columns(["n_shingles", "sketch"]).filter(stays)
 
     def verified_links(self, tile: pa.Table) -> pa.Table:
         """Links that join the components which the tile's full sets join: one per component."""
