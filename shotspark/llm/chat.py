@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from shotspark.functions.values import named
 from shotspark.llm.corpus import or_empty
-from shotspark.llm.reply_trees import best_paths
-from shotspark.operators.dedup import first_per_key
+from shotspark.llm.reply_trees import LINK_FIELDS, MESSAGE_KEY, best_paths
+from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
-from shotspark.storage import materialize
+from shotspark.storage import free_shuffle_files, materialize_measured, release
 
 TURNS_PER_PART = 1_024
 
@@ -70,14 +70,24 @@ class ChatTemplate:
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that answer the one before.
 
-    Turns may have gaps. Null turns come last, and equal ones go by role and then by text, a null
-    being empty. Repeated rows are all kept, and other columns are ignored.
+    Turns are integers and may have gaps. Null turns come last, and equal ones go by role and then
+    by text, a null being empty. Repeated rows are all kept, and other columns are ignored.
+
+    Consecutive turns serve as ids as they are, so only the other conversations are sorted.
     """
-    texts = named(role=or_empty("role"), text=or_empty("text"))
-    rows = conversations.select(F.col("conv_id").alias("tree_id"), "turn", *texts)
-    # The first row of a conversation points to a row of another tree, which makes it a root.
-    return number_rows(rows, rows.columns, "message_id").selectExpr(
-        "tree_id", "message_id", "message_id - 1 AS parent_id", "role", "text", "0D AS score"
+    keys = named(tree_id=F.col("conv_id"), turn=F.col("turn").cast("bigint"))
+    rows = conversations.select(*keys, *named(role=or_empty("role"), text=or_empty("text")))
+    consecutive = F.expr(
+        "count(DISTINCT turn) = count(*) AND min(turn) >= 0"
+        " AND try_subtract(max(turn), min(turn)) = count(*) - 1"
+    )
+    ready, others = _split_trees(rows, ~consecutive)
+    messages = ready.withColumn("message_id", F.col("turn"))
+    if others is not None:
+        messages = messages.unionByName(number_rows(others, rows.columns, "message_id"))
+    # A first row that points to an id outside its tree is a root too.
+    return messages.selectExpr(
+        *(*MESSAGE_KEY, "nullif(message_id, 0) - 1 AS parent_id", "role", "text", "0D AS score")
     )
 
 
@@ -95,17 +105,67 @@ def format_conversations(
     A conversation is one row, with part 0; only beyond ``turns_per_part`` turns does it go on in
     further parts, so that a row never grows with the table. Nothing is cut off.
 
+    The texts of a tree with no more rows than that are shuffled once, and its conversations are
+    marked ``small_tree``. Larger trees are spread over all tasks, by message and then by part.
+
     A null role or text is empty, and a message with a null id is left out. Of messages with one id
-    in one tree, the first by parent, role, text and score counts. Other columns are ignored, and an
+    in one tree, the first by parent, score, role and text counts. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    key, fields = ["tree_id", "message_id"], ["parent_id", "role", "text", "score"]
-    messages = messages.select(*key, *fields).where("message_id IS NOT NULL")
-    messages = messages.withColumns({"role": or_empty("role"), "text": or_empty("text")})
-    messages = materialize(first_per_key(messages, key, fields))
-    paths, node = best_paths(messages, branches), F.struct(*key).alias("node")
-    turns = paths.select("*", node).join(messages.select(node, "role", "text"), "node")
+    texts = named(role=or_empty("role"), text=or_empty("text"))
+    messages = messages.select(*MESSAGE_KEY, *LINK_FIELDS, *texts).where("message_id IS NOT NULL")
+
+    def formatted(trees: DataFrame, small: bool) -> DataFrame:
+        rows = trees.unionByName(best_paths(trees, branches, small), allowMissingColumns=True)
+        free_shuffle_files(trees.sparkSession)
+        turns = _texts_on_paths(rows.repartition("tree_id") if small else rows)
+        return _assemble(turns, template, turns_per_part).withColumn("small_tree", F.lit(small))
+
+    small_trees, large_trees = _split_trees(messages, F.count("*") > turns_per_part)
+    result = formatted(small_trees, small=True)
+    return result if large_trees is None else result.union(formatted(large_trees, small=False))
+
+
+def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What a trainer would read from formatted conversations, as counts and digests.
+
+    One row per ``tree_id`` and ``branch``: ``n_turns``, ``turns_sha256`` (of each role and text,
+    each followed by a line feed), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under
+    the loss mask) and ``formatted_chars``. The conversations of small trees are read where they
+    are; the others are brought together and digested part by part.
+    """
+    key = ["tree_id", "branch"]
+    schema = StructType([*formatted.select(*key).schema, *StructType.fromDDL(_AUDIT)]).toNullable()
+    audit = partial(_audit_all, template, to_arrow_schema(schema))
+    whole, parts = formatted.where("small_tree"), formatted.where("NOT small_tree")
+    parts = parts.repartition(*key).sortWithinPartitions(*key, "part")
+    return whole.mapInArrow(audit, schema).union(parts.mapInArrow(audit, schema))
+
+
+def _split_trees(rows: DataFrame, unusual: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the other trees, and of those for which the aggregate ``unusual`` holds, if any."""
+    trees = rows.groupBy("tree_id").agg(unusual.alias("unusual")).where("unusual")
+    trees, found = materialize_measured(trees.select("tree_id"))
+    if not found["rows"]:
+        release(trees)
+        return rows, None
+    matching = partial(lookup_join, rows, trees, ["tree_id"], null_safe=True)
+    return matching("left_anti"), matching("left_semi")
+
+
+def _texts_on_paths(rows: DataFrame) -> DataFrame:
+    """From messages and places on paths, each place with the role and text of its message.
+
+    Unlike a join on both ids, a window needs no shuffle if the rows are partitioned by tree.
+    """
+    message_first = F.col("branch").asc_nulls_first(), *LINK_FIELDS, "role", "text"
+    same_message = Window.partitionBy(*MESSAGE_KEY).orderBy(*message_first)
+    so_far = same_message.rowsBetween(Window.unboundedPreceding, 0)
+    said = {name: F.first(name).over(so_far) for name in ("role", "text")}
+    return rows.withColumns(said).where("branch IS NOT NULL")
+
 
+def _assemble(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     opening, separator = F.lit(template.opening), F.lit(template.separator)
     head = F.concat(opening, template.escape(F.col("role")), separator)
     body, tail = template.escape(F.col("text")), template.closing + "\n"
@@ -123,19 +183,6 @@ def format_conversations(
     return turns.groupBy(*conversation).agg(*formatted)
 
 
-def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What a trainer would read from formatted conversations, as counts and digests.
-
-    One row per ``tree_id`` and ``branch``: ``n_turns``, ``turns_sha256`` (of each role and text,
-    each followed by a line feed), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under
-    the loss mask) and ``formatted_chars``. A long conversation is digested part by part.
-    """
-    key = ["tree_id", "branch"]
-    schema = StructType([*formatted.select(*key).schema, *StructType.fromDDL(_AUDIT)]).toNullable()
-    parts = formatted.repartition(*key).sortWithinPartitions(*key, "part")
-    return parts.mapInArrow(partial(_audit_all, template, to_arrow_schema(schema)), schema)
-
-
 def _audit_all(
     template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

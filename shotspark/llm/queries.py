@@ -45,10 +45,14 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def audited_chats(conversations: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write the conversations to ``formatted_chats``, and return the digests of what reads back."""
-    folder = join_path(output_folder(conversations.sparkSession, output_dir), "formatted_chats")
-    stored = write_table(format_conversations(as_reply_chains(conversations)), folder)
-    return audit_conversations(stored).drop("branch").withColumnRenamed("tree_id", "conv_id")
+    """Format the conversations, and return the digests of what is parsed back from the result.
+
+    With an ``output_dir`` the result is written to ``formatted_chats`` in it, and read from there.
+    """
+    formatted = format_conversations(as_reply_chains(conversations))
+    if output_dir is not None:
+        formatted = write_table(formatted, join_path(output_dir, "formatted_chats"))
+    return audit_conversations(formatted).drop("branch").withColumnRenamed("tree_id", "conv_id")
 
 
 def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:

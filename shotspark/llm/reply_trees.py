@@ -1,68 +1,95 @@
 """The best root-to-leaf paths of reply trees, by self-joins that double their reach each time.
 
 A tree of depth d takes about log2(d) joins, and none of them carries a text. Every path is scored
-and ranked by its leaf; only the chosen ones are then spelled out, message by message.
+and ranked by its leaf; only the chosen ones are then spelled out, message by message. A few deep
+trees don't draw the small ones through their further joins.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import finite, named
+from shotspark.operators.columns import union_by_name
+from shotspark.operators.dedup import first_per_key
 from shotspark.operators.joins import salted_join
-from shotspark.storage import materialize_measured, scratch_scope
+from shotspark.storage import materialize, materialize_measured, scratch_scope
+
+MESSAGE_KEY = ("tree_id", "message_id")
+LINK_FIELDS = ("parent_id", "score")
 
 _REACHES_ON = "ancestor IS NOT NULL"
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame, branches: int = 1, small_trees: bool = False) -> DataFrame:
     """The messages on each tree's ``branches`` paths with the highest mean ``score``.
 
-    ``messages`` has one row per ``tree_id`` and ``message_id``, with ``parent_id`` and ``score``.
-    The result has ``tree_id``, ``branch`` (from 1), ``path_score``, ``position`` (from 0 at the
-    root) and ``message_id``. Ties go to the lower leaf id, and a missing score is 0. A message
-    whose parent isn't in its tree is a root. Messages on or below a cycle are on no path.
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``; of rows with the same
+    two ids, the first by the other two counts. The result has ``tree_id``, ``branch`` (from 1),
+    ``path_score``, ``position`` (from 0 at the root) and ``message_id``. Ties go to the lower leaf
+    id, and a missing score is 0. A message whose parent isn't in its tree is a root. Messages on or
+    below a cycle are on no path.
+
+    A caller that knows that each tree easily fits into a task can say ``small_trees``. The joins
+    then don't look for hot messages to split. The result is the same.
     """
+    with scratch_scope(messages.sparkSession) as keep:
+        levels = _doubling_levels(_links(messages, small_trees), small_trees)
+        leaves = materialize(_best_leaves(levels, branches))
+        columns = "node.tree_id", "branch", "path_score", "position", "node.message_id"
+        return keep(_spelled_out(leaves, levels).select(*columns))
+
+
+def _links(messages: DataFrame, small_trees: bool) -> DataFrame:
+    """Each message as a path of its own, with its tree's ``size`` if that is small."""
+    links, size = messages.select(*MESSAGE_KEY, *LINK_FIELDS), F.lit(None).cast("bigint")
+    if small_trees:
+        links, size = links.repartition("tree_id"), F.count("*").over(Window.partitionBy("tree_id"))
     # A struct is equal to another if its fields are, so a null tree id names a tree like any other.
     node, parent = (
         F.struct(F.col("tree_id"), F.col(name).alias("message_id"))
         for name in ("message_id", "parent_id")
     )
-    ancestor = F.when(F.col("parent_id").isNotNull(), parent)
-    total = F.coalesce(finite("score"), F.lit(0.0))
-    links = named(node=node, ancestor=ancestor, depth=F.lit(1).cast("bigint"), total=total)
-    with scratch_scope(messages.sparkSession) as keep:
-        levels = _doubling_levels(messages.select(*links))
-        paths = _best_leaves(levels[0], levels[-1], branches)
-        for level in reversed(range(len(levels) - 1)):
-            paths = _with_ancestors(paths, levels[level], 2**level)
-        columns = "node.tree_id", "branch", "path_score", "position", "node.message_id"
-        return keep(paths.select(*columns))
+    is_root, total = F.col("parent_id").isNull(), F.coalesce(finite("score"), F.lit(0.0))
+    return first_per_key(links, MESSAGE_KEY, LINK_FIELDS).select(
+        *named(node=node, ancestor=F.when(~is_root, parent), depth=F.lit(1).cast("bigint")),
+        *named(total=total, size=size, arrived=is_root),
+    )
 
 
-def _doubling_levels(links: DataFrame) -> list[DataFrame]:
+def _doubling_levels(links: DataFrame, small_trees: bool) -> list[DataFrame]:
     """Level n has each message's ``ancestor`` 2**n replies up, which is null beyond the root.
 
-    ``depth`` and ``total`` add up the messages from there down. The last level has every path.
+    ``depth`` and ``total`` add up the messages from there down. A message has ``arrived`` in the
+    one level in which its path first reaches the root. A tree is left behind once the reach
+    exceeds its size.
     """
-    unfinished = F.bool_or(F.expr(_REACHES_ON))
-    level, found = materialize_measured(links, unfinished=unfinished)
+    measures = {"unfinished": F.bool_or(F.expr(_REACHES_ON)), "advanced": F.bool_or("arrived")}
+    level, found = materialize_measured(links, **measures)
     levels = [level]
-    while found["unfinished"] and found.get("advanced", True):
-        above = level.toDF("ancestor", "further", "depth_above", "total_above")
-        joined = salted_join(level.where(_REACHES_ON), above, ["ancestor"], "left").selectExpr(
+    # As long as there are paths to be finished, every join finishes some. The rest are cycles.
+    while found["unfinished"] and (found["advanced"] or len(levels) == 1):
+        level = level.where(f"size IS NULL OR size >= {2 ** (len(levels) - 1)}")
+        below = level.where(_REACHES_ON)
+        above = level.select("node", "ancestor", "depth", "total")
+        above = above.toDF("ancestor", "further", "depth_above", "total_above")
+        if small_trees:
+            joined = below.join(above, "ancestor", "left")
+        else:
+            joined = salted_join(below, above, ["ancestor"], "left")
+        extended = joined.selectExpr(
             *("node", "further AS ancestor", "depth + coalesce(depth_above, 0) AS depth"),
-            *("total + coalesce(total_above, 0) AS total", "further IS NULL AS arrived"),
+            *("total + coalesce(total_above, 0) AS total", "size", "further IS NULL AS arrived"),
         )
-        rows = joined.unionByName(level.where(f"NOT {_REACHES_ON}"), allowMissingColumns=True)
-        # As long as there are paths to be finished, every join finishes some. The rest are cycles.
-        rows, found = materialize_measured(rows, unfinished=unfinished, advanced=F.max("arrived"))
-        levels.append(level := rows.drop("arrived"))
+        finished = level.where(f"NOT {_REACHES_ON}").withColumn("arrived", F.lit(False))
+        level, found = materialize_measured(extended.unionByName(finished), **measures)
+        levels.append(level)
     return levels
 
 
-def _best_leaves(links: DataFrame, paths: DataFrame, branches: int) -> DataFrame:
-    parents = links.selectExpr("ancestor AS node").distinct()
-    leaves = paths.where(f"NOT {_REACHES_ON}").join(parents, "node", "left_anti")
+def _best_leaves(levels: list[DataFrame], branches: int) -> DataFrame:
+    paths = union_by_name([level.where("arrived") for level in levels])
+    parents = levels[0].selectExpr("ancestor AS node").distinct()
+    leaves = paths.join(parents, "node", "left_anti")
     leaves = leaves.selectExpr("node", "depth - 1 AS position", "total / depth AS path_score")
     # Spark applies the limit before the shuffle too, so a tree may have any number of leaves.
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), "node.message_id")
@@ -70,7 +97,14 @@ def _best_leaves(links: DataFrame, paths: DataFrame, branches: int) -> DataFrame
     return ranked.where(F.col("branch") <= branches)
 
 
-def _with_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFrame:
-    both = f"stack(2, node, position, ancestor, position - {distance}L) AS (node, position)"
-    joined = paths.join(level.select("node", "ancestor"), "node")
-    return joined.selectExpr("branch", "path_score", both).where("position >= 0")
+def _spelled_out(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The leaves and all their ancestors. A leaf enters at the longest jump that its path allows."""
+    paths = leaves.limit(0)
+    for number, level in reversed(list(enumerate(levels[:-1]))):
+        jump = 2**number
+        entering = leaves.where(F.col("position").between(jump, 2 * jump - 1))
+        jumps = level.where(_REACHES_ON).select("node", "ancestor")
+        joined = paths.unionByName(entering).join(jumps, "node", "left")
+        both = f"stack(2, node, position, ancestor, position - {jump}L) AS (node, position)"
+        paths = joined.selectExpr("branch", "path_score", both).where("position >= 0")
+    return paths.unionByName(leaves.where("position = 0"))

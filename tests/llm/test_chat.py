@@ -6,11 +6,13 @@ from hashlib import sha256
 import pytest
 
 from shotspark.llm.chat import (
+    TURNS_PER_PART,
     ChatTemplate,
     as_reply_chains,
     audit_conversations,
     format_conversations,
 )
+from shotspark.llm.queries import audited_chats
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table
 
@@ -31,7 +33,8 @@ def best_walks(messages, count):
     return [(-score, turns) for score, _, turns in sorted(walks)[:count]]
 
 
-def test_the_best_branches_are_formatted_and_masked_reversibly(spark):
+@pytest.mark.parametrize("turns_per_part", [TURNS_PER_PART, 100])
+def test_the_best_branches_are_formatted_and_masked_reversibly(spark, turns_per_part):
     draw, trees, template = random.Random(4), {}, ChatTemplate()
     for tree in (None, 1, 2, 3):
         parents = [None, *(0 if tree == 3 else draw.randrange(n // 2, n) for n in range(1, 200))]
@@ -43,8 +46,8 @@ def test_the_best_branches_are_formatted_and_masked_reversibly(spark):
     cycle = [(5, n, parent, "user", "", 1.0) for n, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]]
     rows = [*sum(trees.values(), []), *trees[1][:9], *cycle, (6, None, None, "user", "no id", 1.0)]
 
-    found = {}
-    for row in format_conversations(table(spark, rows, MESSAGES), branches=3).collect():
+    found, given = {}, table(spark, rows, MESSAGES)
+    for row in format_conversations(given, branches=3, turns_per_part=turns_per_part).collect():
         turns = template.turns(row.text)
         masked = [row.text[start : start + length] for start, length in row.loss_spans]
         assert list(map(template.unescape, masked)) == [t for r, t in turns if r == "assistant"]
@@ -73,6 +76,25 @@ def test_flat_conversations_read_back_whole_across_parts(spark):
     assert_rows(audit_conversations(formatted).drop("formatted_chars"), expected)
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_chains_of_every_length_and_first_turn_read_back_whole(spark, tmp_path, stored):
+    chains = [range(first, first + length) for first in (-3, 0, 1) for length in range(1, 18)]
+    rows = [(n, turn, "user", f"turn {turn}") for n, chain in enumerate(chains) for turn in chain]
+    said = ["".join(f"user\nturn {turn}\n" for turn in chain) for chain in chains]
+    audits = audited_chats(table(spark, rows, TURNS), str(tmp_path) if stored else None)
+    expected = [(n, sha256(text.encode()).hexdigest()) for n, text in enumerate(said)]
+    assert_rows(audits.select("conv_id", "turns_sha256"), expected)
+    assert (tmp_path / "formatted_chats").exists() == stored
+
+
+def test_one_of_the_rows_with_an_id_counts_and_its_text_is_shuffled_once(spark, capsys):
+    rows = [(1, 0, None, "user", text, score) for text, score in [("a", 2.0), ("c", 1.0), ("b", 1.0)]]
+    formatted = format_conversations(table(spark, rows, MESSAGES))
+    assert_rows(formatted.select("path_score", "text"), [(1.0, "<turn>user<says>b</turn>\n")])
+    audit_conversations(formatted).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_conversation(spark):
     formatted = format_conversations(as_reply_chains(table(spark, [], TURNS)))
     assert_rows(audit_conversations(formatted), [])
