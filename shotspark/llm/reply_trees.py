@@ -1,11 +1,13 @@
 """The best root-to-leaf paths of reply trees, by self-joins that double their reach each time.
 
-A tree of depth d takes about log2(d) joins, and none of them carries a text. Every path is scored
-and ranked by its leaf; only the chosen ones are then spelled out, message by message. A few deep
-trees don't draw the small ones through their further joins.
+A tree of depth d takes about log2(d) joins, and none of them carries a text. In small trees a path
+carries the ids of its messages. In trees of any size it carries only its length and score, so that
+no row grows with the tree, and only the chosen paths are then spelled out.
 """
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import finite, named
@@ -18,6 +20,8 @@ MESSAGE_KEY = ("tree_id", "message_id")
 LINK_FIELDS = ("parent_id", "score")
 
 _REACHES_ON = "ancestor IS NOT NULL"
+# Each self-join doubles the plan too, so the paths of small trees are stored after so many.
+_JOINS_PER_TABLE = 3
 
 
 def best_paths(messages: DataFrame, branches: int = 1, small_trees: bool = False) -> DataFrame:
@@ -29,76 +33,103 @@ def best_paths(messages: DataFrame, branches: int = 1, small_trees: bool = False
     id, and a missing score is 0. A message whose parent isn't in its tree is a root. Messages on or
     below a cycle are on no path.
 
-    A caller that knows that each tree easily fits into a task can say ``small_trees``. The joins
-    then don't look for hot messages to split. The result is the same.
+    A caller that knows that the ids of each tree easily fit into a row can say ``small_trees``.
+    That gives the same result with about half the shuffles.
     """
+    links = messages.select(*MESSAGE_KEY, *LINK_FIELDS)
+    path, chosen = ("node.tree_id", "branch", "path_score"), F.col("branch") <= branches
+    if small_trees:
+        leaves = _listed_paths(_first_steps(links.repartition("tree_id")), chosen)
+        return leaves.select(*path, F.posexplode("ids").alias("position", "message_id"))
     with scratch_scope(messages.sparkSession) as keep:
-        levels = _doubling_levels(_links(messages, small_trees), small_trees)
-        leaves = materialize(_best_leaves(levels, branches))
-        columns = "node.tree_id", "branch", "path_score", "position", "node.message_id"
-        return keep(_spelled_out(leaves, levels).select(*columns))
+        levels = _doubling_levels(_first_steps(links))
+        parents = levels[0].selectExpr("ancestor AS node").distinct()
+        leaves = levels[-1].where(f"NOT {_REACHES_ON}").join(parents, "node", "left_anti")
+        paths = _spelled_out(materialize(_ranked(leaves).where(chosen)), levels)
+        return keep(paths.select(*path, "position", "node.message_id"))
 
 
-def _links(messages: DataFrame, small_trees: bool) -> DataFrame:
-    """Each message as a path of its own, with its tree's ``size`` if that is small."""
-    links, size = messages.select(*MESSAGE_KEY, *LINK_FIELDS), F.lit(None).cast("bigint")
-    if small_trees:
-        links, size = links.repartition("tree_id"), F.count("*").over(Window.partitionBy("tree_id"))
+def _first_steps(links: DataFrame) -> DataFrame:
+    """One row per message, with its ``node``, its parent as ``ancestor`` and its score as ``total``."""
     # A struct is equal to another if its fields are, so a null tree id names a tree like any other.
     node, parent = (
         F.struct(F.col("tree_id"), F.col(name).alias("message_id"))
         for name in ("message_id", "parent_id")
     )
-    is_root, total = F.col("parent_id").isNull(), F.coalesce(finite("score"), F.lit(0.0))
-    return first_per_key(links, MESSAGE_KEY, LINK_FIELDS).select(
-        *named(node=node, ancestor=F.when(~is_root, parent), depth=F.lit(1).cast("bigint")),
-        *named(total=total, size=size, arrived=is_root),
+    ancestor = F.when(F.col("parent_id").isNotNull(), parent)
+    total = F.coalesce(finite("score"), F.lit(0.0))
+    steps = named(node=node, ancestor=ancestor, total=total)
+    return first_per_key(links, MESSAGE_KEY, LINK_FIELDS).select("*", *steps)
+
+
+def _ranked(leaves: DataFrame) -> DataFrame:
+    leaves = leaves.withColumn("path_score", F.col("total") / F.col("depth"))
+    # Spark applies a limit on the rank before the shuffle too, so there may be any number of leaves.
+    ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), "node.message_id")
+    return leaves.withColumn("branch", F.row_number().over(ranking))
+
+
+def _listed_paths(steps: DataFrame, chosen: Column) -> DataFrame:
+    """The chosen leaves with the ``ids`` of their paths. A tree is done once the reach is its size."""
+    tree = Window.partitionBy("tree_id")
+
+    def among(ids: str, wanted: str) -> Column:
+        return F.array_contains(F.collect_set(ids).over(tree), F.col(wanted))
+
+    ancestor = F.when(among("message_id", "parent_id"), F.col("ancestor"))
+    paths = steps.select(
+        *("node", "total", *named(ancestor=ancestor, ids=F.array("message_id"))),
+        *named(is_leaf=~among("parent_id", "message_id"), size=F.count("*").over(tree)),
+    )
+    done = []
+    for joins in count(1):
+        paths, goes_on = _doubled(paths), F.col("size") > 2**joins
+        if joins % _JOINS_PER_TABLE == 0:
+            needed = paths.where(goes_on | F.expr(f"is_leaf AND NOT {_REACHES_ON}"))
+            needed = _ranked(needed.withColumn("depth", F.size("ids"))).where(goes_on | chosen)
+            stored, found = materialize_measured(needed, unfinished=F.bool_or(goes_on))
+            done.append(stored.where(~goes_on))
+            if not found["unfinished"]:
+                return union_by_name(done)
+            paths = stored.where(goes_on)
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    # A finished path meets itself, since a null key would send all of them to one task.
+    below = paths.withColumn("meets", F.coalesce("ancestor", "node"))
+    above = paths.select("node", "ancestor", "total", "ids")
+    above = above.toDF("meets", "further", "total_above", "ids_above")
+    return below.join(above, "meets", "left").selectExpr(
+        *("node", "is_leaf", "size", f"if({_REACHES_ON}, total + total_above, total) AS total"),
+        *(f"if({_REACHES_ON}, concat(ids_above, ids), ids) AS ids", "further AS ancestor"),
     )
 
 
-def _doubling_levels(links: DataFrame, small_trees: bool) -> list[DataFrame]:
+def _doubling_levels(steps: DataFrame) -> list[DataFrame]:
     """Level n has each message's ``ancestor`` 2**n replies up, which is null beyond the root.
 
-    ``depth`` and ``total`` add up the messages from there down. A message has ``arrived`` in the
-    one level in which its path first reaches the root. A tree is left behind once the reach
-    exceeds its size.
+    ``depth`` and ``total`` add up the messages from there down. The last level has every path.
     """
-    measures = {"unfinished": F.bool_or(F.expr(_REACHES_ON)), "advanced": F.bool_or("arrived")}
-    level, found = materialize_measured(links, **measures)
+    unfinished = F.bool_or(F.expr(_REACHES_ON))
+    steps = steps.selectExpr("node", "ancestor", "1L AS depth", "total")
+    level, found = materialize_measured(steps, unfinished=unfinished)
     levels = [level]
-    # As long as there are paths to be finished, every join finishes some. The rest are cycles.
-    while found["unfinished"] and (found["advanced"] or len(levels) == 1):
-        level = level.where(f"size IS NULL OR size >= {2 ** (len(levels) - 1)}")
-        below = level.where(_REACHES_ON)
-        above = level.select("node", "ancestor", "depth", "total")
-        above = above.toDF("ancestor", "further", "depth_above", "total_above")
-        if small_trees:
-            joined = below.join(above, "ancestor", "left")
-        else:
-            joined = salted_join(below, above, ["ancestor"], "left")
-        extended = joined.selectExpr(
+    while found["unfinished"] and found.get("advanced", True):
+        above = level.toDF("ancestor", "further", "depth_above", "total_above")
+        joined = salted_join(level.where(_REACHES_ON), above, ["ancestor"], "left").selectExpr(
             *("node", "further AS ancestor", "depth + coalesce(depth_above, 0) AS depth"),
-            *("total + coalesce(total_above, 0) AS total", "size", "further IS NULL AS arrived"),
+            *("total + coalesce(total_above, 0) AS total", "further IS NULL AS arrived"),
         )
-        finished = level.where(f"NOT {_REACHES_ON}").withColumn("arrived", F.lit(False))
-        level, found = materialize_measured(extended.unionByName(finished), **measures)
-        levels.append(level)
+        rows = joined.unionByName(level.where(f"NOT {_REACHES_ON}"), allowMissingColumns=True)
+        # As long as there are paths to be finished, every join finishes some. The rest are cycles.
+        rows, found = materialize_measured(rows, unfinished=unfinished, advanced=F.max("arrived"))
+        levels.append(level := rows.drop("arrived"))
     return levels
 
 
-def _best_leaves(levels: list[DataFrame], branches: int) -> DataFrame:
-    paths = union_by_name([level.where("arrived") for level in levels])
-    parents = levels[0].selectExpr("ancestor AS node").distinct()
-    leaves = paths.join(parents, "node", "left_anti")
-    leaves = leaves.selectExpr("node", "depth - 1 AS position", "total / depth AS path_score")
-    # Spark applies the limit before the shuffle too, so a tree may have any number of leaves.
-    ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), "node.message_id")
-    ranked = leaves.withColumn("branch", F.row_number().over(ranking))
-    return ranked.where(F.col("branch") <= branches)
-
-
 def _spelled_out(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The leaves and all their ancestors. A leaf enters at the longest jump that its path allows."""
+    leaves = leaves.selectExpr("branch", "path_score", "node", "depth - 1 AS position")
     paths = leaves.limit(0)
     for number, level in reversed(list(enumerate(levels[:-1]))):
         jump = 2**number
