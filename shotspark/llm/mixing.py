@@ -86,11 +86,11 @@ class _Descent:
             for batch in batches:
                 posteriors, tokens = _posteriors(batch[0]), batch[0].field("tokens").to_numpy()
                 sums += (self.rates(posteriors) * tokens) @ posteriors
-            yield pa.record_batch({"domain": np.arange(domains), "tokens": sums})
+            yield pa.record_batch({"tokens": pa.array([sums], pa.list_(pa.float64()))})
 
-        parts = members.select("membership").mapInArrow(add_up, "domain bigint, tokens double")
-        sums = dict(parts.groupBy("domain").sum("tokens").collect())
-        return np.array([sums.get(domain, 0.0) for domain in range(domains)])
+        parts = members.select("membership").mapInArrow(add_up, "tokens array<double>")
+        sums = parts.agg(F.array(*(F.sum(parts.tokens[domain]) for domain in range(domains))))
+        return np.array([total or 0.0 for total in sums.first()[0]])
 
 
 @dataclass(frozen=True)
