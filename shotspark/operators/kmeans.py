@@ -8,7 +8,7 @@ cluster, with every scan shared by all the fits that are still moving.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched, chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,8 @@ STARTS = 10
 _CANDIDATES = 4
 # The starts are compared after so many passes, and only the best goes on to its end.
 _TRIAL_PASSES = 8
+# Near their end centres creep on in one direction, so a pass also tries so many last moves ahead.
+_LEAPS = (0.5, 1, 2, 4)
 # The sums of up to this many tasks are collected as they are, which saves a stage in every pass.
 UNMERGED_TASKS = 64
 
@@ -125,7 +127,7 @@ def fit_kmeans(
     starts = [Centres(tuple(columns), centres[:k]) for k in ks for centres in seeded]
     trials = batched(refine_centres(df, starts, _TRIAL_PASSES), STARTS)
     best = [min(fits, key=lambda fit: fit.cost).means for fits in trials]
-    return dict(zip(ks, refine_centres(df, best), strict=True))
+    return dict(zip(ks, refine_centres(df, best, leaps=_LEAPS), strict=True))
 
 
 def with_clusters(df: DataFrame, key: str, columns: Sequence[str], k: int, seed: int) -> DataFrame:
@@ -145,80 +147,107 @@ def cost_curve(df: DataFrame, key: str, columns: Sequence[str], max_k: int, seed
 
 
 def refine_centres(
-    df: DataFrame, starts: Sequence[Centres], max_passes: int | None = None
+    df: DataFrame,
+    starts: Sequence[Centres],
+    max_passes: int | None = None,
+    leaps: Sequence[float] = (),
 ) -> list[KMeansFit]:
     """Lloyd's algorithm from each of the starts, which share their columns.
 
     A pass assigns every row to its nearest centre and moves each centre to its rows' mean; a centre
     without rows stays. Tasks reduce their rows to one sum per centre, so a pass shuffles no rows.
     A fit ends when no row changes its cluster, or none but in ties, which leave the cost as it is.
+
+    The same scan also tries the centres that lie ``leaps`` times their last move further on, and
+    the cheapest try is followed. That takes fewer passes, and a fit still ends by the plain step.
     """
     fits: dict[int, KMeansFit] = {}
-    unsettled = {number: (start, None) for number, start in enumerate(starts)}
+    unsettled = {number: [_Try(start)] for number, start in enumerate(starts)}
     tasks = df.rdd.getNumPartitions()
     for _ in count() if max_passes is None else range(max_passes):
         if not unsettled:
             break
-        for number, totals in _assignment_totals(df, unsettled, tasks).items():
-            centres = unsettled.pop(number)[0]
-            rows, moved, cost, offsets = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
-            shift = offsets / np.maximum(rows, 1)[:, None]
-            means = Centres(centres.columns, centres.points + shift)
-            costs = (cost - (shift * offsets).sum(axis=1)).clip(min=0)
-            before, fits[number] = fits.get(number), KMeansFit(centres, means, rows, costs)
-            if moved.any() and (before is None or fits[number].cost < before.cost):
-                unsettled[number] = (means, centres)
+        running, unsettled = unsettled, {}
+        outcomes = _assign(df, list(chain.from_iterable(running.values())), tasks)
+        for number, tries in running.items():
+            tried, moved = zip(*islice(outcomes, len(tries)), strict=True)
+            before, fits[number] = fits.get(number), tried[0]
+            if moved[0] and (before is None or tried[0].cost < before.cost):
+                best = fits[number] = min(tried, key=lambda fit: fit.cost)
+                means, move = best.means, best.means.points - tries[0].centres.points
+                ahead = (Centres(means.columns, means.points + leap * move) for leap in leaps)
+                unsettled[number] = [_Try(means, best.assigning), *map(_Try, ahead)]
     return [fits[number] for number in range(len(starts))]
 
 
-def _numbered(columns: Sequence[str]) -> list[str]:
-    return [f"double({quoted(name)}) AS x{i}" for i, name in enumerate(columns)]
+class _Try(NamedTuple):
+    """Centres to assign the rows to. A row moves unless ``before`` gave it the same cluster."""
 
+    centres: Centres
+    before: Centres | None = None
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    origin = centres[0]
-    centres = centres - origin
-    return ((centres * centres).sum(axis=1) - 2 * (points - origin) @ centres.T).argmin(axis=1)
 
+class _Points:
+    """A batch of rows, shifted once for all the centres that it will meet.
 
-def _sum_by(labels: np.ndarray, values: np.ndarray, clusters: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, column, clusters) for column in values.T])
+    The origin is made of middle values, so an outlier costs no precision and ties stay exact.
+    """
 
+    def __init__(self, columns: Sequence[pa.Array]) -> None:
+        self.by_column = as_matrix(columns).T
+        self._origin = np.quantile(self.by_column, 0.5, axis=1, method="lower")
+        self._shifted = self.by_column.T - self._origin
+        self._offsets = np.empty_like(self.by_column)
 
-def _assignment_totals(
-    df: DataFrame, fits: dict[int, tuple[Centres, Centres | None]], tasks: int
-) -> dict[int, np.ndarray]:
-    """One scan. Per fit and centre: rows, newcomers, squared distance and offset per column."""
-    columns = next(iter(fits.values()))[0].columns
-    names = [f"total{i}" for i in range(3 + len(columns))]
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """The number of each row's nearest centre."""
+        centres = centres - self._origin
+        closeness = self._shifted @ centres.T
+        closeness -= (centres * centres).sum(axis=1) / 2
+        return closeness.argmax(axis=1)
+
+    def offsets(self, centres: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's squared distance to its centre, and its offsets, which the next call reuses."""
+        offsets = np.take(centres.T.astype(float), labels, axis=1, out=self._offsets, mode="clip")
+        np.subtract(self.by_column, offsets, out=offsets)
+        return np.einsum("ij,ij->j", offsets, offsets), offsets
 
-    def zeros() -> dict[int, np.ndarray]:
-        return {fit: np.zeros((len(now.points), len(names))) for fit, (now, _) in fits.items()}
+
+def _numbered(columns: Sequence[str]) -> list[str]:
+    return [f"double({quoted(name)}) AS x{i}" for i, name in enumerate(columns)]
+
+
+def _assign(df: DataFrame, tries: list[_Try], tasks: int) -> Iterator[tuple[KMeansFit, bool]]:
+    """One scan. Per try: the clustering that it gives, and whether any row moved."""
+    columns = tries[0].centres.columns
+    names = [f"total{i}" for i in range(3 + len(columns))]
+    ends = np.cumsum([len(each.centres.points) for each in tries])
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = zeros()
+        totals = np.zeros((len(names), ends[-1]))
         for batch in batches:
-            points = as_matrix(batch.columns)
-            for fit, (now, before) in fits.items():
-                labels = _nearest(points, now.points)
-                moved = labels != (-1 if before is None else _nearest(points, before.points))
-                offsets = points - now.points[labels]
-                terms = [np.ones(len(points)), moved, (offsets * offsets).sum(axis=1), offsets]
-                totals[fit] += _sum_by(labels, np.column_stack(terms), len(now.points))
-        for fit, sums in totals.items():
-            ids = [np.full(len(sums), fit), np.arange(len(sums))]
-            yield pa.record_batch([*ids, *sums.T], ["fit", "cluster", *names])
-
-    schema = schemas.struct(
-        fit=schemas.BIGINT, cluster=schemas.BIGINT, **schemas.typed(names, schemas.DOUBLE)
-    )
+            points = _Points(batch.columns)
+            for (now, before), sums in zip(tries, np.hsplit(totals, ends[:-1]), strict=True):
+                labels = points.nearest(now.points)
+                moved = labels != (-1 if before is None else points.nearest(before.points))
+                costs, offsets = points.offsets(now.points, labels)
+                terms = (None, moved, costs, *offsets)
+                sums += [np.bincount(labels, term, len(now.points)) for term in terms]
+        yield pa.record_batch([np.arange(ends[-1]), *totals], ["centre", *names])
+
+    schema = schemas.struct(centre=schemas.BIGINT, **schemas.typed(names, schemas.DOUBLE))
     partials = df.selectExpr(*_numbered(columns)).mapInArrow(sum_partition, schema)
     if tasks > UNMERGED_TASKS:
-        partials = partials.groupBy("fit", "cluster").sum(*names)
-    result = zeros()
-    for fit, cluster, *sums in partials.collect():
-        result[fit][cluster] += sums
-    return result
+        partials = partials.groupBy("centre").sum(*names)
+    result = np.zeros((ends[-1], len(names)))
+    for centre, *sums in partials.collect():
+        result[centre] += sums
+
+    for (centres, _), totals in zip(tries, np.vsplit(result, ends[:-1]), strict=True):
+        rows, moved, cost, offsets = totals[:, 0], totals[:, 1], totals[:, 2], totals[:, 3:]
+        shift = offsets / np.maximum(rows, 1)[:, None]
+        costs = (cost - (shift * offsets).sum(axis=1)).clip(min=0)
+        yield KMeansFit(centres, Centres(columns, centres.points + shift), rows, costs), moved.any()
 
 
 def _seed_centres(
@@ -255,15 +284,16 @@ def _try_options(
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, draws = as_matrix(batch.columns[1:]), batch[0].to_numpy().view(np.uint64)
+            points, draws = _Points(batch.columns[1:]), batch[0].to_numpy().view(np.uint64)
             waits = -np.log(((np.multiply.outer(salts, draws) >> 12) + 0.5) / 2**52)
             found = []
             for start, option in pairs:
-                costs = np.ones(len(points))
+                costs = np.ones(len(draws))
                 if len(centres := options[start][option]):
-                    costs = np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
+                    costs = points.offsets(centres, points.nearest(centres))[0]
                 for slot, speeds in enumerate(costs / waits[start]):
-                    winner = {"speed": speeds.max(), "point": points[speeds.argmax()].tolist()}
+                    fastest = points.by_column[:, speeds.argmax()]
+                    winner = {"speed": speeds.max(), "point": fastest.tolist()}
                     place = {"start": start, "option": option, "slot": slot}
                     found.append({**place, "cost": costs.sum(), "winner": winner})
             yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_RACE))

@@ -163,6 +163,18 @@ class TestKMeans:
             np.testing.assert_allclose(fit.means.points, brute_force.cluster_means(values, labels))
             assert fit.cost <= 1.05 * brute_force.best_kmeans_cost(values, k)
 
+    def test_leaps_end_a_creeping_fit_in_fewer_passes(self, spark):
+        values = np.random.default_rng(0).uniform(size=(500, 1))
+        df, _, names = as_points(spark, values)
+        start = Centres(tuple(names), np.sort(values, axis=0)[:6])
+        (fit,) = refine_centres(df.coalesce(1), [start], max_passes=20, leaps=(0.5, 1, 2, 4))
+
+        def stays(centres):
+            return np.allclose(brute_force.lloyd(values, centres.copy(), 1)[1], centres)
+
+        assert stays(fit.means.points)
+        assert not stays(brute_force.lloyd(values, start.points, 20)[1])
+
     def test_fewer_distinct_points_than_clusters(self, spark):
         df, keys, names = as_points(spark, [1, 1, 1, 5])
         labels = labels_of(with_clusters(df, "id", names, 3, seed=1), keys)
