@@ -5,7 +5,7 @@ every benchmark item up by binary search. Words are compared as bytes, never as
 stays where it is; the benchmark comes to it in blocks of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ from shotspark.llm.ragged import Ragged, ranges, run_starts, struct_lists
 from shotspark.llm.suffix_arrays import SuffixArray
 from shotspark.llm.words import NOT_ALPHANUMERIC, Words
 from shotspark.operators.columns import union_by_name
+from shotspark.operators.dedup import first_per_key
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
 
@@ -30,6 +31,8 @@ _ITEM_BYTES = 16
 _MATCHES = """doc_id bigint, text_key bigint, n_words bigint, matches array<struct<
     start: bigint, end: bigint, item_id: string,
     longest: bigint, longest_start: bigint, item_start: bigint>>"""
+_LONGEST = """item_id string, longest bigint, doc_id bigint, text_key bigint, start bigint,
+    item_start bigint"""
 
 
 @dataclass(frozen=True)
@@ -64,13 +67,8 @@ def find_contamination(
     """
     if rule.window < 1:
         raise ValueError("window must be at least 1")
-    texts = document_texts(docs).withColumn("text_key", F.xxhash64("text"))
-    share = docs.sparkSession.sparkContext.broadcast
-    passes = [
-        texts.mapInArrow(partial(_search_documents, share(block), rule), _MATCHES)
-        for block in _blocks(benchmark, rule.block_bytes)
-    ]
-    found = union_by_name(passes).groupBy("doc_id", "text_key", "n_words")
+    found = _search(docs, benchmark, rule, _search_documents, _MATCHES)
+    found = found.groupBy("doc_id", "text_key", "n_words")
     found = found.agg(F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"))
     item_ids = F.sort_array(F.array_distinct("matches.item_id"))
     found = found.withColumns({"n_hit": _words_covered("matches"), "item_ids": item_ids})
@@ -89,6 +87,41 @@ def decontaminate(
     return lookup_join(rows, affected, key, "left_anti", null_safe=True).select("row.*")
 
 
+def longest_matches(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
+    """Each item's longest verbatim match in the whole corpus, also if it is shorter than a window.
+
+    This shows how far a benchmark has leaked, or how much of it a cleaned corpus still holds. One
+    row per ``item_id``: the words in its ``longest`` match, the ``doc_id`` and ``text_key`` of the
+    document, and the word at which it begins there (``start``) and in the item (``item_start``).
+    Ties go to the lowest of those four, a null id last. An item none of whose words occur, as in an
+    empty corpus, has 0 and no place.
+
+    Words, nulls, repeated rows and other columns are treated as by :func:`find_contamination`.
+    Every suffix of an item is followed to the end of its match, so a match of n words takes n * n
+    steps.
+    """
+    found = _search(docs, benchmark, rule, _search_items, _LONGEST)
+    ranks = {"shorter": -F.col("longest"), "unnamed": F.col("doc_id").isNull()}
+    order = [*ranks, "doc_id", "text_key", "start", "item_start"]
+    best = first_per_key(found.withColumns(ranks), ["item_id"], order).drop(*ranks)
+    items = benchmark.select(or_empty("item_id").alias("item_id")).distinct()
+    return items.join(best, "item_id", "left").fillna(0, "longest")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, in_task: Callable, schema: str
+) -> DataFrame:
+    """What ``in_task`` finds in one pass over the corpus for each block of the benchmark."""
+    texts = document_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    share = docs.sparkSession.sparkContext.broadcast
+    return union_by_name(
+        texts.mapInArrow(partial(in_task, share(block), rule), schema)
+        for block in _blocks(benchmark, rule.block_bytes)
+    )
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block. A block exceeds ``block_bytes`` by less than one item."""
     items = benchmark.select(*named(item_id=or_empty("item_id"), text=or_empty("text"))).distinct()
@@ -133,10 +166,26 @@ class _TestSuffixes:
         item_ids = block["item_id"].combine_chunks()
         return cls(item_ids, words, vocabulary, items, starts, lengths[items])
 
+    def spelled_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """The items' words by their numbers in a shard's vocabulary; -1 for those that it lacks."""
+        return pc.index_in(self.vocabulary, vocabulary).fill_null(-1).to_numpy()[self.words.values]
+
+    def longest(self, index: SuffixArray, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+        """(suffix, words, position) for the first of each item's longest matches, if it has any."""
+        to_the_end = self.words.offsets[self.items + 1] - self.starts
+        words, low, high = index.longest_prefixes(
+            self.spelled_in(vocabulary), self.starts, to_the_end
+        )
+        most = np.ones(len(self.words), np.int64)
+        np.maximum.at(most, self.items, words)
+        tied = np.flatnonzero(words == most[self.items])
+        positions = index.earliest(low[tied], high[tied])
+        firsts = np.lexsort([positions, self.items[tied]])[run_starts(self.items[tied])]
+        return tied[firsts], words[tied[firsts]], positions[firsts]
+
     def occurrences(self, index: SuffixArray, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
         """(suffix, position) for every occurrence of a window, by item and then by position."""
-        in_shard = pc.index_in(self.vocabulary, vocabulary).fill_null(-1).to_numpy()
-        low, high = index.search(in_shard[self.words.values], self.starts, self.lengths)
+        low, high = index.search(self.spelled_in(vocabulary), self.starts, self.lengths)
         found = np.flatnonzero(low < high)
         _, firsts = np.unique(self.items[found] * len(index.order) + low[found], return_index=True)
         found = found[firsts]
@@ -159,6 +208,29 @@ def _search_documents(
             yield rows.append_column("matches", matches)
 
 
+def _search_items(
+    block: Broadcast, rule: ContaminationRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tests = _TestSuffixes.of_block(block.value, window=1)
+    for batch in batches:
+        batch = batch.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
+        for first, texts in Ragged.of_texts(batch["text"]).slices(rule.shard_bytes):
+            words, vocabulary = Words.split(texts, NOT_ALPHANUMERIC).numbered()
+            index = SuffixArray.of_streams(words)
+            suffixes, longest, positions = tests.longest(index, vocabulary)
+            items, owners = tests.items[suffixes], index.streams.owner_at(positions)
+            yield pa.record_batch(
+                {
+                    "item_id": tests.item_ids.take(items),
+                    "longest": longest,
+                    "doc_id": batch["doc_id"].take(first + owners),
+                    "text_key": batch["text_key"].take(first + owners),
+                    "start": positions - index.streams.offsets[owners],
+                    "item_start": tests.starts[suffixes] - tests.words.offsets[items],
+                }
+            )
+
+
 def _matches(tests: _TestSuffixes, index: SuffixArray, vocabulary: pa.Array) -> pa.Array:
     """Each document's list of matches."""
     suffixes, positions = tests.occurrences(index, vocabulary)

@@ -28,19 +28,34 @@ class SuffixArray:
     def search(
         self, queries: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each span of ``queries``, the range of ``order`` whose suffixes begin with it.
+        """For each span of ``queries``, the range of ``order`` whose suffixes begin with it."""
+        matched, low, high = self.longest_prefixes(queries, starts, lengths)
+        return low, np.where(matched == lengths, high, low)
+
+    def longest_prefixes(
+        self, queries: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each span of ``queries``, how long a prefix occurs, and its range of ``order``.
 
         All spans are searched together, each narrowing its range by one symbol at a time.
         """
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
+        matched, low, high = (np.full_like(starts, value) for value in (0, 0, len(self.order)))
         first_end = self.streams.values[self.streams.offsets[1] - 1]
         queries, live = np.where(queries < first_end, queries, -1), np.arange(len(starts))
-        for depth in range(lengths.max(initial=0)):
-            live = live[(low[live] < high[live]) & (lengths[live] > depth)]
+        depth = 0
+        while len(live := live[lengths[live] > depth]):
             wanted = queries[starts[live] + depth]
-            low[live] = self._first_at_least(wanted, depth, low[live], high[live])
-            high[live] = self._first_at_least(wanted + 1, depth, low[live], high[live])
-        return low, high
+            first = self._first_at_least(wanted, depth, low[live], high[live])
+            end = self._first_at_least(wanted + 1, depth, first.copy(), high[live])
+            occurs, depth = first < end, depth + 1
+            live = live[occurs]
+            matched[live], low[live], high[live] = depth, first[occurs], end[occurs]
+        return matched, low, high
+
+    def earliest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The lowest position in each of some ranges of ``order``, none of them empty."""
+        bounds, which = np.unique(np.column_stack([low, high]), axis=0, return_inverse=True)
+        return np.minimum.reduceat(np.append(self.order, 0), bounds.ravel())[2 * which.ravel()]
 
     def _first_at_least(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray

@@ -1,8 +1,14 @@
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
-from shotspark.llm.contamination import ContaminationRule, decontaminate, find_contamination
+from shotspark.llm.contamination import (
+    ContaminationRule,
+    decontaminate,
+    find_contamination,
+    longest_matches,
+)
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table
 
@@ -55,6 +61,33 @@ def test_a_match_says_where_its_longest_verbatim_run_is(spark):
     ]
 
 
+def longest_by_comparing(item_id):
+    """The item's longest match as (words, doc_id, start, item_start), from every pair of texts."""
+    found = [(0, None, None, None)]
+    for item in (words_of(text) for each, text in ITEMS if each == item_id):
+        for doc_id, text in DOCS:
+            match = SequenceMatcher(None, words_of(text), item, autojunk=False).find_longest_match()
+            found += [(match.size, doc_id, match.a, match.b)] if match.size else []
+    return min(found, key=lambda row: (-row[0], row[1] is None, row[1:]))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2_000, "block_bytes": 1_000}])
+def test_each_item_gets_its_longest_match_of_all_shards(spark, sizes):
+    docs, items = table(spark, DOCS[::-1]), table(spark, ITEMS, ITEM)
+    found = longest_matches(docs, items, ContaminationRule(**sizes)).drop("text_key")
+    ids = {item_id for item_id, _ in ITEMS}
+    expected = [("" if each is None else str(each), *longest_by_comparing(each)) for each in ids]
+    assert_rows(found, expected)
+    assert {0, 2, 40} <= {row[1] for row in expected}
+
+
+def test_matches_below_a_window_are_reported_and_empty_tables_have_none(spark):
+    docs, question = table(spark, DOCS[2:6]), table(spark, ITEMS[:1], ITEM)
+    assert_rows(longest_matches(docs, question).drop("text_key"), [("10", 12, 5, 0, 0)])
+    assert_rows(longest_matches(table(spark, []), question), [("10", 0, None, None, None, None)])
+    assert_rows(longest_matches(docs, table(spark, [], ITEM)), [])
+
+
 def test_clean_rows_pass_unchanged(spark):
     docs = table(spark, DOCS)
     clean = [row for row in docs.collect() if not window_by_window(row.text)[-1]]
