@@ -4,14 +4,18 @@ A page becomes a stream of tokens: for each block, one for its place in the mark
 The streams of a host are concatenated, and their suffix array shows the long runs that distinct
 pages share. Blocks that those runs cover are boilerplate, and the unique runs are kept.
 
-A large host has a suffix array per shard of its pages. A run that is on enough of the host's pages
-must be on its part of them in some shard, so the shards' finds are counted again over all pages,
-and the result is that of a single array (Savasere, Omiecinski and Navathe, 1995).
+A large host has a suffix array per shard of its pages. Each shard's page counts are dealt to
+buckets by the run's content and added up there, and a shard gets back the totals of its own runs.
+So two pages are enough on a host of any size, and the result is that of a single array.
+
+Most runs are on one page, so all are first counted by a short fingerprint, which can only count too
+many. Those that may repeat are counted again by their whole hash.
 
 Repeats alone can't tell an article from its reader comments, nor a copied article from a template,
 and a host may have a single page. So the markup has its say too; see ``_kept_blocks``.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,26 +29,27 @@ from pyspark.sql import functions as F
 from shotspark.functions.values import named
 from shotspark.llm.corpus import or_empty
 from shotspark.llm.html_blocks import ARTICLE, FRAME, Block, page_blocks
-from shotspark.llm.ragged import Ragged, ranges, run_starts
+from shotspark.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shotspark.llm.suffix_arrays import SuffixArray, permuted_lcp
 from shotspark.llm.words import Words, shingles
 from shotspark.operators.joins import lookup_join
 
 _HOST = r"\A\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
-_HOST_FACTS = ("host", "shards", "min_pages")
-_RUN_COUNTS = "host string, shards bigint, min_pages bigint, run bigint, pages bigint"
+# A shard's runs in one bucket, with their numbers of pages; see ``_packed``.
+_RUN_COUNTS = "host string, shard bigint, bucket bigint, counts binary"
+# The length of a fingerprint within its bucket. Fewer bits only leave more runs to count again.
+_FINGERPRINT_BITS = 23
 
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A run of ``run_tokens`` is repeated if it is on ``min_share`` of a host's pages, and on two.
+    """A run of ``run_tokens`` is repeated if it is on two or more of a host's pages.
 
     Text amid the article must be on ``site_share`` of them to go, and in an ``article`` element
     also on ``site_pages``. ``shard_pages`` bounds a task's memory, and doesn't change the result.
     """
 
     run_tokens: int = 5
-    min_share: float = 0.01
     site_share: float = 0.75
     site_pages: int = 5
     shard_pages: int = 400
@@ -59,18 +64,16 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     Other columns are ignored, and an empty table gives an empty result.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def token_stream(html: pa.Array) -> pa.Array:
         texts = (each.as_py().decode(errors="replace") for each in html)
-        return pa.array([_as_stream(page_blocks(text)) for text in texts], pa.string())
+        return pa.array([_as_stream(page_blocks(text)) for text in texts], pa.binary())
 
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     pages = pages.select("page_id", "url", *named(host=host, html=or_empty("html").cast("binary")))
     count = F.count("*")
-    enough = F.greatest(F.ceil(count * rule.min_share), F.lit(2))
     hosts = pages.groupBy("host").agg(
-        *named(host_pages=count, shards=F.ceil(count / rule.shard_pages)),
-        F.when(F.col("host") != "", enough).otherwise(count + 1).alias("min_pages"),
+        *named(host_pages=count, shards=F.ceil(count / rule.shard_pages))
     )
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
     streams = lookup_join(pages, hosts, ["host"], "inner")
@@ -78,27 +81,71 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     # All three passes read this one shuffle, so a page is parsed and sent once.
     shards = streams.groupBy("host", "shard")
 
-    suspects = shards.applyInArrow(lambda rows: _repeated_runs(rows, rule), _RUN_COUNTS)
-    counts = shards.cogroup(_for_each_shard(_added_up(suspects))).applyInArrow(
-        lambda rows, runs: _count_pages(rows, runs, rule), _RUN_COUNTS
+    rough = shards.applyInArrow(lambda rows: _count_fingerprints(rows, rule), _RUN_COUNTS)
+    counts = shards.cogroup(_repeated(rough)).applyInArrow(
+        lambda rows, suspects: _count_pages(rows, suspects, rule), _RUN_COUNTS
     )
-    with_template = shards.cogroup(_for_each_shard(_added_up(counts).where("pages >= min_pages")))
+    with_template = shards.cogroup(_repeated(counts))
     result = pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable()
     return with_template.applyInArrow(lambda rows, runs: _strip(rows, runs, rule), result)
 
 
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_HOST_FACTS, "run").agg(F.sum("pages").alias("pages"))
+def _repeated(counts: DataFrame) -> GroupedData:
+    """For each shard, those of its runs that the host has on several pages, with their totals."""
+    totals = counts.groupBy("host", "bucket").applyInArrow(_add_up, _RUN_COUNTS)
+    return totals.groupBy("host", "shard")
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    keys, pages = zip(*map(_unpacked, bucket["counts"].to_pylist()), strict=True)
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(which, np.concatenate(pages)).astype(np.int64)[which]
+    totals = np.split(totals, offsets_of([len(some) for some in keys])[1:-1])
+    counts = [_packed(some[on > 1], on[on > 1]) for some, on in zip(keys, totals, strict=True)]
+    return bucket.drop_columns("counts").append_column("counts", pa.array(counts, pa.binary()))
+
 
+def _packed(keys: np.ndarray, pages: np.ndarray) -> bytes:
+    """Rising keys and their counts. The keys' gaps are stored, byte by byte, as those compress."""
+    numbers = np.column_stack([np.diff(keys, prepend=0), pages]).astype("<i8")
+    return zlib.compress(numbers.view(np.uint8).T.tobytes(), 1)
 
-def _for_each_shard(counts: DataFrame) -> GroupedData:
-    """Each host's runs, for every shard of it. Being on a share of the pages, they are few."""
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    return counts.select("host", shard, "run", "pages").groupBy("host", "shard")
+
+def _unpacked(counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(16, -1)
+    gaps, pages = np.frombuffer(planes.T.tobytes(), "<i8").reshape(-1, 2).T
+    return np.cumsum(gaps), pages
+
+
+def _to_buckets(rows: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
+    """A shard's counts as rows. A host has as many buckets as shards, so they are as small."""
+    host, shard, shards = (rows[name][0].as_py() for name in ("host", "shard", "shards"))
+    keys, buckets = np.divmod(runs, shards)
+    order = np.lexsort((keys, buckets))
+    parts = np.split(order, np.flatnonzero(run_starts(buckets[order])))[1:]
+    counts = {int(buckets[part[0]]): _packed(keys[part], pages[part]) for part in parts}
+    return pa.Table.from_pylist(
+        [{"host": host, "shard": shard, "bucket": n, "counts": counts[n]} for n in counts]
+    )
 
 
-def _as_stream(blocks: Sequence[Block]) -> str:
-    return "\n".join(f"{b.place}{b.is_prose:d}{b.slot:x} {b.text}" for b in blocks)
+def _from_buckets(rows: pa.Table, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that came back to a shard, and their numbers of pages."""
+    shards, parts = rows["shards"][0].as_py(), [np.empty((2, 0), np.int64)]
+    for part in totals.to_pylist():
+        keys, pages = _unpacked(part["counts"])
+        parts.append(np.stack([keys * shards + part["bucket"], pages]))
+    return tuple(np.hstack(parts))
+
+
+def _as_stream(blocks: Sequence[Block]) -> bytes:
+    lines = (f"{b.place}{b.is_prose:d}{b.slot:x} {b.text}" for b in blocks)
+    return zlib.compress("\n".join(lines).encode())
+
+
+def _streams(rows: pa.Table) -> pa.Array:
+    streams = [zlib.decompress(stream) for stream in rows["stream"].to_pylist()]
+    return pa.array(streams, pa.large_string())
 
 
 def _as_blocks(stream: str) -> list[Block]:
@@ -106,32 +153,27 @@ def _as_blocks(stream: str) -> list[Block]:
     return [Block(int(tag[0]), tag[1] == "1", int(tag[2:], 16), text) for tag, text in lines]
 
 
-def _run_counts(rows: pa.Table, runs: np.ndarray, pages: np.ndarray) -> pa.Table:
-    facts = {name: pa.repeat(rows[name][0], len(runs)) for name in _HOST_FACTS}
-    return pa.table({**facts, "run": runs, "pages": pages})
+def _fingerprints(rows: pa.Table, runs: np.ndarray) -> np.ndarray:
+    return runs % (rows["shards"][0].as_py() << _FINGERPRINT_BITS)
 
 
-def _repeated_runs(rows: pa.Table, rule: TemplateRule) -> pa.Table:
-    """The runs that are on this shard's part of the pages that a repeated run must be on."""
-    tokens, vocabulary = Words.split(Ragged.of_texts(rows["stream"])).numbered()
+def _count_fingerprints(rows: pa.Table, rule: TemplateRule) -> pa.Table:
+    """The fingerprint of every run in this shard, with the number of its pages that have it."""
+    if not rows["host"][0].as_py():
+        return pa.table({})
+    tokens, vocabulary = Words.split(Ragged.of_texts(_streams(rows))).numbered()
     index = SuffixArray.of_streams(tokens)
-    symbols, order = index.streams.values, index.order
+    symbols, order, owners = index.streams.values, index.order, index.streams.owners
     opens_run = permuted_lcp(symbols, order)[order] < rule.run_tokens
-    bounds = np.append(np.flatnonzero(opens_run), len(order))
-    owners, needed = index.streams.owners, rows["min_pages"][0].as_py() / rows["shards"][0].as_py()
+    starts = order[opens_run]
+    pages = _distinct_pages(np.cumsum(opens_run) - 1, owners[order], len(starts))
 
-    starts, uses = order[bounds[:-1]], np.diff(bounds)
     is_whole = starts + rule.run_tokens < index.streams.offsets[owners[starts] + 1]
-    frequent = np.flatnonzero(is_whole & (uses >= needed))
-    starts, uses = starts[frequent], uses[frequent]
-    uses_on = owners[order[ranges(bounds[frequent], uses)]]
-    pages = _distinct_pages(np.repeat(np.arange(len(starts)), uses), uses_on, len(starts))
-
-    starts, pages = starts[pages >= needed], pages[pages >= needed]
+    starts, pages = starts[is_whole], pages[is_whole]
     hashes = Words.split(Ragged.of_texts(vocabulary)).hashes().values
     spelled = hashes[symbols[ranges(starts, np.full(len(starts), rule.run_tokens))]]
     runs = shingles(Ragged(spelled, np.arange(len(starts) + 1) * rule.run_tokens), rule.run_tokens)
-    return _run_counts(rows, runs.values, pages)
+    return _to_buckets(rows, _fingerprints(rows, runs.values), pages)
 
 
 def _distinct_pages(runs: np.ndarray, pages: np.ndarray, run_count: int) -> np.ndarray:
@@ -139,33 +181,36 @@ def _distinct_pages(runs: np.ndarray, pages: np.ndarray, run_count: int) -> np.n
     return np.bincount(pairs[run_starts(pairs)] % max(run_count, 1), minlength=run_count)
 
 
-def _occurrences(words: Words, runs: pa.Table, width: int) -> tuple[np.ndarray, ...]:
-    """(row of ``runs``, page, first token) for every occurrence of one of the runs."""
-    all_runs = shingles(words.hashes(), width)
-    known = pc.index_in(all_runs.values, runs["run"]).fill_null(-1).to_numpy()
-    found = np.flatnonzero(known >= 0)
-    pages = all_runs.owner_at(found)
-    return known[found], pages, found - all_runs.offsets[pages] + words.offsets[pages]
+def _occurrences(words: Words, width: int) -> tuple[np.ndarray, ...]:
+    """(run, page, first token) for every occurrence of a whole run."""
+    runs = shingles(words.hashes(), width)
+    pages, firsts = runs.owners, ranges(words.offsets[:-1], runs.lengths)
+    is_whole = firsts + width <= words.offsets[pages + 1]
+    return runs.values[is_whole], pages[is_whole], firsts[is_whole]
 
 
-def _count_pages(rows: pa.Table, runs: pa.Table, rule: TemplateRule) -> pa.Table:
-    if not len(rows):
-        return pa.table({})
-    words = Words.split(Ragged.of_texts(rows["stream"]))
-    found, pages, _ = _occurrences(words, runs, rule.run_tokens)
-    counts = _distinct_pages(found, pages, len(runs))
-    return _run_counts(rows, runs["run"].to_numpy()[counts > 0], counts[counts > 0])
+def _count_pages(rows: pa.Table, suspects: pa.Table, rule: TemplateRule) -> pa.Table:
+    """The runs whose fingerprints repeat, with the number of this shard's pages that have them."""
+    runs, pages, _ = _occurrences(Words.split(Ragged.of_texts(_streams(rows))), rule.run_tokens)
+    wanted = pa.array(_from_buckets(rows, suspects)[0])
+    may_repeat = pc.is_in(_fingerprints(rows, runs), wanted).to_numpy(zero_copy_only=False)
+    runs, which = np.unique(runs[may_repeat], return_inverse=True)
+    return _to_buckets(rows, runs, _distinct_pages(which, pages[may_repeat], len(runs)))
 
 
-def _strip(rows: pa.Table, runs: pa.Table, rule: TemplateRule) -> pa.Table:
-    words = Words.split(Ragged.of_texts(rows["stream"]))
-    found, _, firsts = _occurrences(words, runs, rule.run_tokens)
-    token_pages, run_pages = np.ones(len(words.starts), np.int64), runs["pages"].to_numpy()[found]
+def _strip(rows: pa.Table, totals: pa.Table, rule: TemplateRule) -> pa.Table:
+    streams = _streams(rows)
+    words = Words.split(Ragged.of_texts(streams))
+    runs, _, firsts = _occurrences(words, rule.run_tokens)
+    repeated, counts = _from_buckets(rows, totals)
+    found = pc.index_in(runs, pa.array(repeated)).fill_null(-1).to_numpy()
+    firsts, run_pages = firsts[found >= 0], counts[found[found >= 0]]
+    token_pages = np.ones(len(words.starts), np.int64)
     for step in range(rule.run_tokens):
         token_pages[firsts + step] = np.maximum(token_pages[firsts + step], run_pages)
 
     # A block is on as many pages as four fifths of its tokens are.
-    pages = [_as_blocks(stream) for stream in rows["stream"].to_pylist()]
+    pages = [_as_blocks(stream) for stream in streams.to_pylist()]
     sizes = np.array([block.text.count(" ") + 2 for page in pages for block in page], np.int64)
     shift = np.repeat(np.arange(len(sizes)), sizes) * (token_pages.max(initial=0) + 1)
     rising = np.sort(token_pages + shift) - shift

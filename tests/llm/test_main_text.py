@@ -48,6 +48,32 @@ def test_templates_go_and_articles_stay_however_a_host_is_sharded(spark, shard_p
     assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in pages])
 
 
+def plain_page(n, before="", after=""):
+    text = prose(f"story {n}", 60)
+    html = f"<div>{before}</div><section><p>{text}</section><center>{after}</center>"
+    return n, f"http://large.test/{n}", html, text
+
+
+def assert_texts(spark, pages, rule=TemplateRule()):
+    texts = extract_main_text(table(spark, [page[:3] for page in pages], PAGES), rule)
+    assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in pages])
+
+
+def test_a_small_section_of_a_large_host_loses_its_template(spark):
+    section = [plain_page(n, prose("menu", 8), prose(f"advert {n % 3}", 12)) for n in range(15)]
+    assert_texts(spark, [*section, *map(plain_page, range(15, 2_000))])
+
+
+@pytest.mark.parametrize("shard_pages", [400, 7])
+def test_two_pages_make_a_repeat_and_one_page_does_not(spark, shard_pages):
+    pages = [plain_page(n, prose(f"menu {n // 2}", 8)) for n in range(280)]
+    for n in range(280, 300):
+        note = prose(f"note {n}", 8)
+        *page, text = plain_page(n, note, note)
+        pages.append((*page, f"{note}\n\n{text}\n\n{note}"))
+    assert_texts(spark, pages, TemplateRule(shard_pages=shard_pages))
+
+
 def test_an_empty_table_has_no_pages(spark):
     assert_rows(extract_main_text(table(spark, [], PAGES)), [])
 
