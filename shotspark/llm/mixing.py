@@ -2,7 +2,7 @@
 
 A document with ``w`` tokens, posteriors ``p`` and rate ``r`` is expected to give domain ``d``
 ``r * w * p[d]`` tokens. The rates are fitted by accelerated projected gradient descent, to the
-least squared miss of the targets with every rate between 0 and ``max_rate``.
+least squared miss of the targets with no rate below 0, nor above ``max_rate`` if one is set.
 
 A rate's gradient is its posteriors times the domains' shortfalls. So the rates are never stored: a
 task works them out from the shortfalls of the steps so far, and each step is one scan of the
@@ -10,6 +10,7 @@ posteriors that returns one number per domain.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -25,6 +26,9 @@ from shotspark.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# A domain that is further than this share from its target is named in a warning.
+_NOTABLE_MISS = 0.01
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -33,13 +37,14 @@ class MixSettings:
     ``weights`` are the domains' shares in any unit, 0 for a domain that they don't name. Without
     them a domain's weight is its tokens to the power of 1 / ``temperature``. The mixture holds
     ``size`` times the tokens of the corpus. Fitting ends once no total moves by more than the share
-    ``tolerance`` of that, or with a warning after ``max_steps``.
+    ``tolerance`` of that, or with a warning after ``max_steps``. A rare domain's documents are
+    repeated as often as its target takes, unless ``max_rate`` limits that.
     """
 
     weights: Mapping[str, float] | None = None
     temperature: float = 2.0
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-5
     max_steps: int = 200
     seed: int = 0
@@ -114,6 +119,7 @@ class Mixture:
         Every row is a document, repeated or not, and equal texts get equal rates. A null or empty
         text has no tokens, and the rate of a text with the prior memberships. Without domains or
         without tokens, as in an empty table, all rates are ``size``. Other columns are ignored.
+        A warning names the domains whose expected tokens miss their targets.
         """
         membership = classifier.membership(docs.sparkSession).alias("membership")
         members = materialize(docs.select(F.col("doc_id").cast("bigint"), membership))
@@ -134,6 +140,13 @@ class Mixture:
                 break
         else:
             log.warning("the mixture was still moving after %d steps", settings.max_steps)
+        allowed = np.maximum(_NOTABLE_MISS * targets, settings.tolerance * targets.sum())
+        misses = [
+            f"{classifier.domains[domain]} gets {now[domain]:.0f} of {targets[domain]:.0f} tokens"
+            for domain in np.flatnonzero(np.abs(now - targets) > allowed)
+        ]
+        if misses:
+            log.warning("the mixture misses its targets: %s", ", ".join(misses))
         return cls(classifier, members, descent, settings.seed, tokens, targets, now)
 
     def rates(self) -> DataFrame:

@@ -57,6 +57,23 @@ def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(docs, classifi
     assert (rates[39], rates[38], rates[30]) == pytest.approx((2, 0, 0), abs=1e-3)
 
 
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark, caplog):
+    rows = [(n, "web", words_of("web", n, 200)) for n in range(400)]
+    rows += [(n, "book", words_of("book", n, 20)) for n in range(400, 420)]
+    docs = table(spark, rows, SCHEMA)
+    mixture = Mixture.fit(docs, DomainClassifier.fit(docs, "source"))
+    rows = mixture.rates().collect()
+    np.testing.assert_allclose(domain_tokens(rows, "rate"), mixture.targets, rtol=1e-3)
+    assert min(row.copies for row in rows if row.doc_id >= 400) > 10
+    assert mixture.sample(docs).count() == sum(row.copies for row in rows)
+    assert "misses its targets" not in caplog.text
+
+
+def test_a_missed_target_is_named_in_a_warning(docs, classifier, caplog):
+    Mixture.fit(docs, classifier, MixSettings(weights={"book": 1}, max_rate=2, tolerance=1e-3))
+    assert "misses its targets: book gets" in caplog.text
+
+
 def test_weights_for_unknown_domains_are_refused():
     with pytest.raises(ValueError, match="news"):
         MixSettings(weights={"news": 1}).targets(("web",), np.array([5.0]))
