@@ -18,6 +18,8 @@ from shotspark.storage import materialize, materialize_measured, release, scratc
 
 # An approximate step keeps at least this share of the clusters, to limit the harm of the walls.
 _KEEP_PER_STEP = 1 / 8
+# An exact step has at least this many cells, even if all clusters would fit into one.
+_MIN_CELLS = 4
 _JUMPS_PER_PASS = 2
 # Heights below this are rounding noise.
 _NOISE = 1e-9
@@ -49,7 +51,7 @@ def ward_tree(
 
 def _merge_tree(points: DataFrame, key: str, columns: Sequence[str], cell_rows: int) -> DataFrame:
     levels = [_distinct_points(points, key, columns)]
-    _merge_exactly(levels, math.inf, 1, cell_rows)
+    _merge_exactly(levels, math.inf, cell_rows)
 
     copies = _with_point_names(points, key, columns, levels[0]).select(
         F.col("_name").alias("left"), as_column(key).alias("right"), F.lit(0.0).alias("height")
@@ -133,7 +135,10 @@ def ward_clusters(
         levels.append(steps.merge_roughly(level, grid, max_height, keep, cell_rows))
         if height is not None and levels[-1].merged < (1 - keep) * level.remaining / 2:
             break
-    _merge_exactly(levels, max_height, clusters or 1, cell_rows)
+    if clusters is None:
+        _merge_exactly(levels, max_height, cell_rows)
+    else:
+        levels.append(_merge_down_to(levels[-1], clusters, cell_rows))
 
     last = levels[-1]
     by_size = last.clusters().select("name", (-F.col("size")).alias("place"))
@@ -149,18 +154,37 @@ def ward_clusters(
     return labelled.select(*map(quoted, points.columns), "cluster")
 
 
-def _merge_exactly(levels: list[Level], max_height: float, clusters: int, cell_rows: int) -> None:
+def _merge_exactly(levels: list[Level], max_height: float, cell_rows: int) -> None:
     """Add levels until nothing is left to merge."""
-    while levels[-1].remaining > cell_rows:
-        grid = steps.draw_grid(levels[-1], cell_rows, seed=len(levels))
+    finish_rows = min(steps.FINISH_ROWS, cell_rows)
+    while levels[-1].remaining > finish_rows:
+        per_cell = min(cell_rows, math.ceil(levels[-1].remaining / _MIN_CELLS))
+        grid = steps.draw_grid(levels[-1], per_cell, seed=len(levels))
         levels.append(steps.merge_inside_cells(levels[-1], grid, max_height))
-        if levels[-1].remaining > cell_rows:
+        if levels[-1].remaining > finish_rows:
             levels.append(steps.merge_across_cells(levels[-1], grid, max_height))
             if not levels[-1].merged:
                 if math.isinf(max_height):
                     raise ValueError("no two clusters can be merged; are all values finite?")
                 return
-    levels.append(steps.finish(levels[-1], max_height, clusters))
+    levels.append(steps.finish(levels[-1], max_height))
+
+
+def _merge_down_to(level: Level, clusters: int, cell_rows: int) -> Level:
+    """The names and sizes of so many clusters, cut from the exact tree above a level.
+
+    Steps don't merge in the order of heights: two outliers may pair up in the first one. So the
+    tree is completed, and its highest merges are undone.
+    """
+    levels = [level]
+    _merge_exactly(levels, math.inf, cell_rows)
+    merges = union_by_name(each.merges() for each in levels[1:])
+    highest = merges.orderBy("height", "left", "right", ascending=False).limit(clusters - 1)
+    made = lookup_join(merges, highest.select("right"), ["right"], "left_anti", at_most=clusters)
+    members = cut_tree(level.clusters().drop(*level.axes), "name", made, {"part": F.lit(True)})
+    parts = members.groupBy("part").agg(F.min("name").alias("into"), F.sum("size").alias("size"))
+    rows = lookup_join(members.drop("size"), parts, ["part"], "inner", at_most=clusters)
+    return Level.store(rows, axes=[])
 
 
 def _axes(columns: Sequence[str]) -> dict[str, Column]:

@@ -17,6 +17,8 @@ from shotspark.storage import materialize_measured
 
 # The most clusters that an approximate step hands to a task at once.
 CLUSTERS_PER_GROUP = 2**20
+# The most clusters that are left to a single task at the end.
+FINISH_ROWS = 256
 # Searches reach a little further than needed, and proofs stop a little short.
 _MARGIN = 1 + 1e-9
 
@@ -61,13 +63,12 @@ def draw_grid(level: Level, cell_rows: int, seed: int, group_rows: int | None =
     return Grid.draw(level.clusters(), level.axes, level.remaining, cell_rows, seed, group_rows)
 
 
-def finish(level: Level, max_height: float, clusters: int) -> Level:
-    """Merge the last cell's worth of clusters, down to ``clusters`` or up to ``max_height``."""
+def finish(level: Level, max_height: float) -> Level:
+    """Merge the last few clusters, at most ``FINISH_ROWS``, up to ``max_height``."""
 
     def merge_all(frame: pd.DataFrame) -> pd.DataFrame:
         cell = _clusters(frame, axes)
-        merges = local.agglomerate(cell, lambda _: max_height**2)
-        return _outcome(cell, merges.lowest(len(frame) - clusters), axes)
+        return _outcome(cell, local.agglomerate(cell, lambda _: max_height**2), axes)
 
     axes = level.axes
     together = level.clusters().withColumn("cell", F.lit(0)).groupBy("cell")

@@ -61,6 +61,26 @@ class TestWardTree:
         for name, made in {"low": low, "four": expected[:596]}.items():
             assert list(labels_of(cut, keys, name)) == list(brute_force.labels_after(keys, made))
 
+    def test_most_merges_of_a_small_table_are_spread_over_tasks(self, spark, monkeypatch):
+        finish, inside, shares = steps.finish, steps.merge_inside_cells, []
+
+        def watched_finish(level, *args):
+            shares.append(level.remaining)
+            return finish(level, *args)
+
+        def watched_inside(*args):
+            level = inside(*args)
+            shares.extend(rows for _, rows in level.rows.groupBy("group").count().collect())
+            return level
+
+        monkeypatch.setattr(steps, "finish", watched_finish)
+        monkeypatch.setattr(steps, "merge_inside_cells", watched_inside)
+        values = blobs(600)
+        df, keys, names = as_points(spark, values)
+        merges = ward_tree(df, "id", names).drop("step").collect()
+        assert_same_merges(merges, brute_force.ward_merges(keys, values))
+        assert max(shares) < len(values) / 2
+
     def test_ties_go_to_the_lowest_names(self, spark):
         squares = [(100 * 3**i + x, y) for i in range(6) for x in (0, 1) for y in (0, 1)]
         df, keys, names = as_points(spark, squares)
@@ -134,6 +154,13 @@ class TestWardClusters:
         exact = brute_force.labels_after(keys, merges)
         assert len(set(zip(labels, exact, strict=True))) == labels.max() == exact.max() < 250
 
+    @pytest.mark.parametrize(("clusters", "sizes"), [(1, [302]), (3, [300, 1, 1])])
+    def test_a_cut_by_number_undoes_the_highest_merges(self, spark, clusters, sizes):
+        df, keys, names = as_points(spark, np.vstack([blobs(300), [[1e4] * 3, [1.1e4] * 3]]))
+        method = WardMethod(exact=True, cell_rows=200)
+        labels = labels_of(ward_clusters(df, "id", names, clusters=clusters, method=method), keys)
+        assert list(np.bincount(labels)[1:]) == sizes
+
     def assert_nearly_as_tight(self, labels, keys, merges):
         exact = brute_force.labels_after(keys, merges[: len(keys) - labels.max()])
         ours, best = (brute_force.within_cluster_squares(self.VALUES, x) for x in (labels, exact))
