@@ -4,24 +4,27 @@ Spark's file sources hide empty files and names that start with ``_`` or ``.``,
 A delivery may hold any of these, so its files are reached through PyArrow's file systems instead.
 """
 
+import os
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from io import BufferedReader
-from itertools import chain
+from itertools import batched, chain
 from string import punctuation
 from urllib.parse import quote, unquote_plus
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shotspark.schemas import BIGINT, STRING, TIMESTAMP, struct
-from shotspark.storage import full_uri, make_folder
+from shotspark.operators.columns import union_by_name
+from shotspark.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct
+from shotspark.storage import full_uri, make_folder, materialize_measured
 
 LISTING = struct(file_path=STRING, modified_at=TIMESTAMP, location=STRING, bytes=BIGINT)
+_ENTRIES = struct(**{field.name: field.dataType for field in LISTING}, is_folder=BOOLEAN)
 
 # A path that isn't a plain file name is unpacked under this prefix, URL-encoded, and gets its path
 # back when it is listed.
@@ -30,12 +33,26 @@ _NEEDS_ESCAPE = r"\A(?:[.%]|\z)|/|[^ -~]"
 # Opening a file is taken to cost as much as reading so many bytes.
 _OPEN_BYTES = 2**16
 _BYTES_PER_TASK = 2**27
+_FOLDERS_PER_TASK = 1_000
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in and below a folder, or a single file, as a row of ``LISTING``."""
-    walk = partial(_walk, full_uri(spark, folder))
-    return spark.range(1, numPartitions=1).mapInArrow(walk, LISTING)
+    """Every file in and below a folder, or a single file, as a row of ``LISTING``.
+
+    The tree is listed now, one level at a time, with each level's folders spread over tasks.
+    """
+    uri, cores = full_uri(spark, folder), spark.sparkContext.defaultParallelism
+    folders = spark.range(1, numPartitions=1).select(F.lit(locate(uri)[1]).alias("location"))
+    levels = []
+    while True:
+        entries = folders.mapInArrow(partial(_list_level, uri), _ENTRIES)
+        entries, seen = materialize_measured(entries, folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").select(*LISTING.names))
+        if not seen["folders"]:
+            return union_by_name(levels)
+        tasks = max(min(cores, seen["folders"]), seen["folders"] // _FOLDERS_PER_TASK)
+        folders = entries.where("is_folder").select("location").repartition(tasks)
 
 
 def read_splits(listing: DataFrame, folder: str, split_bytes: int) -> DataFrame:
@@ -76,19 +93,34 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=punctuation))
 
 
-def _walk(uri: str, trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _ in trigger:
-        file_system, root = locate(uri)
-        entries, rows = [file_system.get_file_info(root)], []
-        if entries[0].is_file:
-            root = root.rpartition("/")[0]
-        else:
-            entries = file_system.get_file_info(FileSelector(root, recursive=True))
-        for entry in (entry for entry in entries if entry.is_file):
-            path = entry.path[len(root.rstrip("/")) + 1 :]
-            path = unquote_plus(path[len(_ESCAPED) :]) if path.startswith(_ESCAPED) else path
-            rows.append(dict(zip(LISTING.names, [path, entry.mtime, entry.path, entry.size])))
-        yield from pa.Table.from_pylist(rows, to_arrow_schema(LISTING)).to_batches(10_000)
+def _list_level(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = locate(uri)
+    if file_system.get_file_info(root).is_file:
+        root = root.rpartition("/")[0]
+
+    def as_row(entry: FileInfo) -> dict:
+        path = entry.path[len(root.rstrip("/")) + 1 :]
+        path = unquote_plus(path[len(_ESCAPED) :]) if path.startswith(_ESCAPED) else path
+        values = [path, entry.mtime, entry.path, entry.size, not entry.is_file]
+        return dict(zip(_ENTRIES.names, values, strict=True))
+
+    for location in chain.from_iterable(batch["location"].to_pylist() for batch in batches):
+        for entries in _entries(file_system, location):
+            rows = [as_row(e) for e in entries if e.type in (FileType.File, FileType.Directory)]
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_ENTRIES))
+
+
+def _entries(file_system: FileSystem, location: str) -> Iterator[Sequence[FileInfo]]:
+    """What lies directly in a folder, in batches; or a file itself."""
+    if (entry := file_system.get_file_info(location)).is_file:
+        yield [entry]
+    elif isinstance(file_system, LocalFileSystem):
+        # PyArrow returns a folder's entries all at once, while the system can stream them.
+        with os.scandir(location) as found:
+            for some in batched(found, _ENTRIES_PER_BATCH):
+                yield file_system.get_file_info([each.path for each in some])
+    else:
+        yield from batched(file_system.get_file_info(FileSelector(location)), _ENTRIES_PER_BATCH)
 
 
 def _read(

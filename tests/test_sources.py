@@ -4,16 +4,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import SchemaError
 from shotspark.schemas import BIGINT, DOUBLE, SHOT_COUNTS, STRING, struct
+from shotspark.sources import raw_files
 from shotspark.sources.csv_lines import LATIN_1, CsvFiles
 from shotspark.sources.csv_records import parse_records
 from shotspark.sources.csv_table import CsvTable
 from shotspark.sources.keyed_table import KeyedTable
-from shotspark.sources.raw_files import unpack_files
+from shotspark.sources.raw_files import list_files, unpack_files
 from shotspark.sources.tables import read_table
 from shotspark.storage import materialize, release, scratch_scope, shared_root, small_table
 from tests.comparing import assert_rows
@@ -113,6 +115,31 @@ def test_every_data_line_is_accepted_or_rejected_in_file_order(spark, tmp_path,
     assert outcomes == [77, *range(30), "field_count", "bad_integer"]
 
 
+def test_subfolders_are_listed_by_several_tasks(spark, tmp_path):
+    paths = ["top", *(f"_{n}/{name}" for n in range(24) for name in ("a:b", ".deep/er/c"))]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    (tmp_path / "empty").mkdir()
+
+    listing = list_files(spark, str(tmp_path))
+    assert_rows(listing.select("file_path", "bytes"), [(path, len(path)) for path in paths])
+    tasks = [task for (task,) in listing.select(F.spark_partition_id()).collect()]
+    assert max(map(tasks.count, tasks)) < 24
+    assert_rows(list_files(spark, str(tmp_path / "top")).select("file_path"), [("top",)])
+    assert_rows(list_files(spark, str(tmp_path / "empty")), [])
+
+
+@pytest.mark.parametrize("store", [LocalFileSystem(), SubTreeFileSystem("/", LocalFileSystem())])
+def test_a_folder_is_listed_in_batches(tmp_path, monkeypatch, store):
+    monkeypatch.setattr(raw_files, "_ENTRIES_PER_BATCH", 2)
+    for name in "abcde":
+        (tmp_path / name).touch()
+    batches = list(raw_files._entries(store, str(tmp_path)))
+    assert [len(batch) for batch in batches] == [2, 2, 1]
+    assert {entry.base_name for batch in batches for entry in batch} == set("abcde")
+
+
 class TestKeyedTable:
     SCHEMA = struct(key=BIGINT, value=STRING)
 
