@@ -10,7 +10,10 @@ One module per operator:
 - ``contamination``: passages of benchmark items
 - ``mixing``: sampling rates that bring domains to target weights
 - ``chat``: training conversations from reply trees
+- ``fill_in_middle``: examples for infilling
+- ``sentence_pieces``: SentencePiece ids, and the texts of such ids
 - ``token_files``: token ids in equal-length sequences
+- ``manifest``: a Merkle root for a corpus, and a proof for each document
 
 ``queries`` applies each to its table. The other modules hold the steps that these share or run
 inside their tasks. Nothing else in the library depends on this package.

@@ -9,12 +9,16 @@ from shotspark.llm.contamination import find_contamination
 from shotspark.llm.corpus import in_fold, read_corpus_table
 from shotspark.llm.domains import DomainClassifier
 from shotspark.llm.exact_duplicates import exact_duplicates
+from shotspark.llm.fill_in_middle import InfillSettings, fill_in_middle, restored_text
 from shotspark.llm.language import LanguageProfiles
 from shotspark.llm.main_text import extract_main_text
+from shotspark.llm.manifest import Manifest
+from shotspark.llm.merkle_forest import siblings_of
 from shotspark.llm.mixing import MixSettings, Mixture
 from shotspark.llm.near_duplicates import near_duplicates
 from shotspark.llm.quality import MIN_SCORE, QualityClassifier
 from shotspark.llm.repeated_spans import remove_repeated_spans
+from shotspark.llm.sentence_pieces import SentencePieces, decode_documents, encode_documents
 from shotspark.llm.sketches import Similarity
 from shotspark.llm.token_files import read_token_files, tokenizer_path, write_token_files
 from shotspark.storage import join_path, output_folder, write_table
@@ -115,3 +119,36 @@ def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of equal texts, of which the one with the largest id stays."""
     groups = exact_duplicates(read_corpus_table(spark, input_dir), keep_largest=True)
     return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def sentence_piece_digests(
+    spark: SparkSession, input_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Each document's number of SentencePiece ids, and the digests of these and of their text."""
+    pieces = SentencePieces.load(model_file or tokenizer_path("piece_bpe_32k.model"))
+    encoded = encode_documents(read_corpus_table(spark, input_dir), pieces)
+    return decode_documents(encoded, pieces).selectExpr(
+        *("doc_id", "bigint(size(ids)) AS n_tokens"),
+        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def fill_in_middle_digests(
+    spark: SparkSession, input_dir: str, settings: InfillSettings = InfillSettings()
+) -> DataFrame:
+    """How each document is cut for infilling, and the digests of its example and the way back."""
+    restored = restored_text(marks=settings.sentinels)
+    return fill_in_middle(read_corpus_table(spark, input_dir), settings).select(
+        *("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"),
+        *named(output_sha256=F.sha2("output", 256), restored_sha256=F.sha2(restored, 256)),
+    )
+
+
+def audited_copy(original: DataFrame, copy: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write the ``manifest`` of the original documents, and check each row of a copy against it."""
+    folder = join_path(output_folder(original.sparkSession, output_dir), "manifest")
+    manifest = Manifest.write(original, folder)
+    digests = named(root=manifest.root, proof_sha256=F.sha2(siblings_of("proof"), 256))
+    checked = manifest.verify(copy)
+    return checked.select("doc_id", "leaf", "subroot", *digests, "folded_root", "verified")

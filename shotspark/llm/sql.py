@@ -59,3 +59,30 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM (SELECT doc_id, len(w) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+FILL_IN_MIDDLE_DIGESTS = r"""
+WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+               regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+               list_transform(
+                   [1, 9, 17, 25],
+                   lambda i: ('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT) AS draws,
+               least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+               greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high
+        FROM documents),
+    parts AS (
+        SELECT doc_id, whole, n,
+               CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                    WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+               coalesce(array_to_string(lines[1:low], ''), '') AS head,
+               coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+               coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail
+        FROM drawn)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts"""

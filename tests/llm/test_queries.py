@@ -18,7 +18,13 @@ def corpus_dir(data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["exact_duplicate_groups", "near_duplicate_components", "benchmark_contamination"]
+    "name",
+    [
+        "exact_duplicate_groups",
+        "near_duplicate_components",
+        "benchmark_contamination",
+        "fill_in_middle_digests",
+    ],
 )
 def test_a_query_matches_its_sql(spark, corpus_dir, name):
     with duckdb.connect() as connection:
