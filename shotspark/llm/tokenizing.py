@@ -6,8 +6,6 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
 from shotspark.llm.ragged import Ragged, offsets_of
 
@@ -24,12 +22,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Only token files need this optional package.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        if isinstance(self._tokenizer.model, BPE):
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
             # This cache outlives its tokenizer, so a reused worker would gain one with every task.
-            self._tokenizer.model._resize_cache(0)
+            resize_cache(0)
         self.id_type = np.uint16 if self._tokenizer.get_vocab_size() <= 2**16 else np.uint32
         self._token_bytes = _byte_level_lengths(json.loads(definition))
         self._forget()
