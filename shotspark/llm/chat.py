@@ -143,7 +143,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
 
 def _split_trees(rows: DataFrame, unusual: Column) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the other trees, and of those for which the aggregate ``unusual`` holds, if any."""
+    """The rows of the other trees, and of any for which the aggregate ``unusual`` holds."""
     trees = rows.groupBy("tree_id").agg(unusual.alias("unusual")).where("unusual")
     trees, found = materialize_measured(trees.select("tree_id"))
     if not found["rows"]:

@@ -47,7 +47,7 @@ def _source() -> Column:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A stored manifest: its ``root``, the trees of the ``documents`` and that of the ``sources``."""
+    """A stored manifest: its ``root``, the trees of ``documents`` and the tree of ``sources``."""
 
     root: str
     fields: Sequence[str]
@@ -136,7 +136,7 @@ class Manifest:
         return self.documents.with_proofs(leaves, onward)
 
     def _placed(self, digests: DataFrame) -> DataFrame:
-        """Each digest, as ``node``, with the ``tree``, ``position`` and ``leaf`` it should match."""
+        """Each digest, as ``node``, with the ``tree``, ``position`` and ``leaf`` to match."""
         both = self.documents.leaves.unionByName(digests, allowMissingColumns=True)
         counts = named(leaves=F.count("position"), rows=F.count_if(F.col("position").isNull()))
         met = both.groupBy("tree", "doc_id", "node").agg(F.min("position").alias("first"), *counts)

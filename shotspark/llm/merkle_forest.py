@@ -24,7 +24,7 @@ _MOST_SUBTREE_NODES = 2**16
 
 @dataclass(frozen=True)
 class TreeShape:
-    """A run has ``fanout`` nodes, the last of a level maybe fewer; one level in ``stride`` is stored.
+    """A run has ``fanout`` nodes, a level's last maybe fewer; one level in ``stride`` is stored.
 
     The stride changes no digest. A longer one stores less, and hashes more for a single proof.
     """
@@ -138,7 +138,7 @@ def _is_root(layer: Column) -> Column:
 
 
 def _subtrees(level: DataFrame, shape: TreeShape) -> DataFrame:
-    """A row per subtree, with its stored nodes as layer 0 and the layers above computed from them."""
+    """A row per subtree, with its stored nodes as layer 0, and the layers computed from them."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "node")))["node"]
     subtree = F.expr(f"position DIV {shape.span} AS subtree")
     rows = level.groupBy("tree", subtree).agg(in_order.alias("layer_0"))

@@ -50,7 +50,7 @@ def best_paths(messages: DataFrame, branches: int = 1, small_trees: bool = False
 
 
 def _first_steps(links: DataFrame) -> DataFrame:
-    """One row per message, with its ``node``, its parent as ``ancestor`` and its score as ``total``."""
+    """A row per message: its ``node``, its parent as ``ancestor`` and its score as ``total``."""
     # A struct is equal to another if its fields are, so a null tree id names a tree like any other.
     node, parent = (
         F.struct(F.col("tree_id"), F.col(name).alias("message_id"))
@@ -64,13 +64,13 @@ def _first_steps(links: DataFrame) -> DataFrame:
 
 def _ranked(leaves: DataFrame) -> DataFrame:
     leaves = leaves.withColumn("path_score", F.col("total") / F.col("depth"))
-    # Spark applies a limit on the rank before the shuffle too, so there may be any number of leaves.
+    # Spark applies a limit on the rank before the shuffle too, so leaves may be of any number.
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), "node.message_id")
     return leaves.withColumn("branch", F.row_number().over(ranking))
 
 
 def _listed_paths(steps: DataFrame, chosen: Column) -> DataFrame:
-    """The chosen leaves with the ``ids`` of their paths. A tree is done once the reach is its size."""
+    """The chosen leaves with their paths' ``ids``. A tree is done once the reach is its size."""
     tree = Window.partitionBy("tree_id")
 
     def among(ids: str, wanted: str) -> Column:
@@ -128,7 +128,7 @@ def _doubling_levels(steps: DataFrame) -> list[DataFrame]:
 
 
 def _spelled_out(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The leaves and all their ancestors. A leaf enters at the longest jump that its path allows."""
+    """The leaves and all their ancestors. A leaf enters at the longest jump its path allows."""
     leaves = leaves.selectExpr("branch", "path_score", "node", "depth - 1 AS position")
     paths = leaves.limit(0)
     for number, level in reversed(list(enumerate(levels[:-1]))):

@@ -88,7 +88,7 @@ def test_chains_of_every_length_and_first_turn_read_back_whole(spark, tmp_path,
 
 
 def test_one_of_the_rows_with_an_id_counts_and_its_text_is_shuffled_once(spark, capsys):
-    rows = [(1, 0, None, "user", text, score) for text, score in [("a", 2.0), ("c", 1.0), ("b", 1.0)]]
+    rows = [(1, 0, None, "user", *version) for version in [("a", 2.0), ("c", 1.0), ("b", 1.0)]]
     formatted = format_conversations(table(spark, rows, MESSAGES))
     assert_rows(formatted.select("path_score", "text"), [(1.0, "<turn>user<says>b</turn>\n")])
     audit_conversations(formatted).explain()

@@ -33,9 +33,10 @@ def as_proofs(entries):
 @pytest.mark.parametrize(
     ("shape", "stored"), [(TreeShape(), [0, 2, 4]), (TreeShape(2, 3), [0, 3, 6, 9, 12])]
 )
-def test_proofs_from_a_few_stored_levels_are_those_of_the_whole_tree(spark, tmp_path, shape, stored):
+def test_proofs_from_a_few_stored_levels_are_those_of_whole_trees(spark, tmp_path, shape, stored):
     rows = corpus(SIZES | {f"s{n}": 1 for n in range(12)})
-    rows += [(None, "a", None, None, None), (7, "s1", "", 0, ""), (8, "s1", "-", -1, prose(1, 10**5))]
+    rows += [(None, "a", None, None, None), (7, "s1", "", 0, "")]
+    rows += [(8, "s1", "-", -1, prose(1, 10**5))]
     root, entries = plain.manifest(rows, shape.fanout)
     Manifest.write(as_docs(spark, rows), str(tmp_path), shape=shape)
     manifest = Manifest.read(spark, str(tmp_path))
