@@ -82,7 +82,7 @@ def standardized_season_averages(spark: SparkSession, input_dir: str) -> DataFra
 def _standardized_points(spark: SparkSession, input_dir: str) -> DataFrame:
     usable = usable_averages(read_table(spark, input_dir, "season_averages"))
     scaled = Scaler.fit_standard(usable, SEGMENT_FEATURES).apply(usable)
-    return materialize(scaled.select("row_id", *SEGMENT_FEATURES))
+    return scaled.select("row_id", *SEGMENT_FEATURES)
 
 
 def season_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def season_elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def season_silhouette_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each number of segments, how well every season fits its own; the best mean is marked."""
-    points, ks = _standardized_points(spark, input_dir), range(2, MOST_SEGMENTS_TRIED + 1)
+    points = materialize(_standardized_points(spark, input_dir))
+    ks = range(2, MOST_SEGMENTS_TRIED + 1)
     if not (fits := fit_kmeans(points, "row_id", SEGMENT_FEATURES, ks, SEED)):
         return small_table(spark, [], _SILHOUETTES)
     scored = (fit.silhouettes(points).withColumn("k", F.lit(k)) for k, fit in fits.items())
