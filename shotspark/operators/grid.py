@@ -1,163 +1,212 @@
-"""A k-d tree that divides space into cells with about equally many points."""
+"""Dividing space into cells with about equally many points, however many points there are.
+
+The top of the grid is one k-d tree of bounded size, which travels with the tasks. Each of its cells
+that is still too full gets a tree of its own, drawn by a task from a sample of that cell, and so on
+down. Those trees are the rows of stored tables, one per tier, and points meet them in a shuffle. So
+neither the driver nor any task holds more than one tree, and every cell is a box in space.
+"""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from shotspark.functions.values import random_draw
 from shotspark.functions.vectors import as_matrix
+from shotspark.operators.joins import lookup_join
+from shotspark.operators.kd_tree import KdTree, depth_for
+from shotspark.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, struct
+from shotspark.storage import materialize_measured, small_table
 
 # How many points one task compares with each other.
 CELL_ROWS = 4_096
-# These bound the tree and the sample from which it is drawn up. Fuller cells are split in groups.
+# These bound each tree and the sample from which it is drawn.
 MAX_DEPTH = 14
 _SAMPLE_PER_CELL = 64
+# A cell is split if it seems to hold so many times the points that it should.
+_TOO_FULL = 3
+# A cell's number has a digit for each tier: its number within that tier's tree.
+_DIGITS = 2**15 + 1
+_TASKS_PER_CORE = 4
+
+PLACE = struct(cell=BIGINT, visiting=BOOLEAN)
+_FULL_CELL = struct(cell=BIGINT, sampled_share=DOUBLE)
+_SPLIT_CELL = struct(cell=BIGINT, tree=BINARY, full_cells=ArrayType(_FULL_CELL))
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class _Tier(NamedTuple):
+    trees: DataFrame
+    split_cells: int
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Node 1 is all of space, and node i is cut along ``axis[i]`` into the boxes 2i and 2i + 1.
-
-    The cells are the nodes at ``depth``. ``low`` and ``high`` hold every node's corners. A task
-    gets a group at a time: a whole cell or, if that is too full, a random part of it. The groups of
-    the n-th cell are numbered from ``first_group[n]``.
-    """
+    """The cells for points with a unique ``name`` and the columns ``axes``, dealt to ``tasks``."""
 
-    depth: int
-    axis: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    first_group: np.ndarray
+    axes: Sequence[str]
+    top: KdTree
+    tasks: int
+    tiers: tuple[_Tier, ...] = ()
 
     @classmethod
     def draw(
-        cls,
-        points: DataFrame,
-        axes: Sequence[str],
-        rows: int,
-        cell_rows: int,
-        seed: int,
-        group_rows: int | None = None,
+        cls, points: DataFrame, axes: Sequence[str], rows: int, cell_rows: int, seed: int
     ) -> "Grid":
-        """A grid with about ``cell_rows`` of the points, which have a unique ``name``, in a cell.
+        """A grid with about ``cell_rows`` of the ``rows`` points in a cell.
 
-        However many ``rows`` there are, a group is expected to hold at most ``group_rows``, by
-        default two cells' worth. The sample only places the walls.
+        Samples only place the walls. Equal points can't be parted, and share a cell in any number.
         """
-        depth = min(depth_for(rows, cell_rows), MAX_DEPTH)
-        shuffled, wanted = points.orderBy(random_draw(["name"], seed)), _SAMPLE_PER_CELL * 2**depth
-        if 2 * wanted < rows:
-            # Thinning first keeps every task from sending a full sample of its own.
-            lot = F.pmod(random_draw(["name"], ~seed), F.lit(rows))
-            shuffled = shuffled.where(lot < 2 * wanted)
-        sample = as_matrix(shuffled.limit(wanted).select(*axes).toArrow().columns)
-        grid = cls.fit(sample, depth, seed)
-        sampled = np.bincount(grid.locate(sample) - 2**depth, minlength=2**depth)
-        groups = 1 + sampled * rows // (max(len(sample), 1) * (group_rows or 2 * cell_rows))
-        return replace(grid, first_group=np.append(0, groups.cumsum()))
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, seed: int) -> "Grid":
-        """Cut each box near the median of its widest axis.
-
-        The seed moves the cuts a little, so that neighbours which one grid separates meet in the
-        next.
+        spark, depth = points.sparkSession, depth_for(rows, cell_rows)
+        points = points.select("name", *axes)
+        splitter = _Splitter(list(axes), cell_rows, MAX_DEPTH, seed)
+        share = splitter.sampled_share(rows)
+        sample = as_matrix(points.where(_lot(seed) < share).drop("name").toArrow().columns)
+        top, full = splitter.split(0, sample, rows)
+
+        tasks = min(2**depth, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        grid, count = cls(list(axes), top, tasks), len(full)
+        full_cells = small_table(spark, full, _FULL_CELL) if full else None
+        while count:
+            inside = lookup_join(grid.send(points), full_cells, ["cell"], "inner", at_most=count)
+            samples = inside.where(_lot(seed) < F.col("sampled_share")).groupBy("cell")
+            trees = samples.applyInArrow(lambda rows: splitter.split_sampled(rows), _SPLIT_CELL)
+            trees, seen = materialize_measured(trees, full=F.sum(F.size("full_cells")))
+            grid = replace(grid, tiers=(*grid.tiers, _Tier(trees.select("cell", "tree"), count)))
+            full_cells, count = trees.select(F.inline("full_cells")), seen["full"]
+        return grid
+
+    def send(self, rows: DataFrame, prepare: Callable[[Batches], Batches] = iter) -> DataFrame:
+        """Each row with its ``cell``, and as ``visiting`` each other cell within its ``radius``.
+
+        Without that column, or with a negative radius, a row visits none. ``prepare`` may change
+        the values of each task's rows first, which saves them a second trip to Python.
         """
-        random = np.random.default_rng(seed)
-        axis = np.zeros(2**depth, dtype=np.intp)
-        high = np.full((2 ** (depth + 1), sample.shape[1]), np.inf)
-        low, inside = -high, {1: sample}
-        for node in range(1, 2**depth):
-            points, left, right = inside.pop(node), 2 * node, 2 * node + 1
-            cut = high[node, 0]
-            if len(points):
-                axis[node] = points.var(axis=0).argmax()
-                cut = _cut(points[:, axis[node]], random.uniform(0.42, 0.58))
-            low[[left, right]], high[[left, right]] = low[node], high[node]
-            high[left, axis[node]] = low[right, axis[node]] = cut
-            below = points[:, axis[node]] < cut
-            inside[left], inside[right] = points[below], points[~below]
-        return cls(depth, axis, low, high, np.arange(2**depth + 1))
-
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            axis = self.axis[node]
-            node = 2 * node + (points[rows, axis] >= self.high[2 * node, axis])
-        return node
-
-    def clearance(self, cell: int, points: np.ndarray) -> np.ndarray:
-        """The distance from each point of the cell to its nearest wall."""
-        return np.minimum(points - self.low[cell], self.high[cell] - points).min(axis=1).clip(min=0)
-
-    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every cell within a point's own radius, as an array of points' rows and one of cells."""
-        rows, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            rows, node = np.tile(rows, 2), np.concatenate([2 * node, 2 * node + 1])
-            gap = points[rows] - points[rows].clip(self.low[node], self.high[node])
-            reached = np.linalg.norm(gap, axis=1) <= radius[rows]
-            rows, node = rows[reached], node[reached]
-        return rows, node
-
-    def group_of(self, points: np.ndarray, names: np.ndarray) -> np.ndarray:
-        """The group of each point."""
-        first, count = self._groups(self.locate(points))
-        return first + (pd.util.hash_array(names) >> 1).astype(np.int64) % count
-
-    def groups_within(
-        self, points: np.ndarray, radius: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`cells_within`, with all groups of those cells."""
-        rows, cells = self.cells_within(points, radius)
-        first, count = self._groups(cells)
-        groups = np.repeat(first + count - count.cumsum(), count) + np.arange(count.sum())
-        return np.repeat(rows, count), groups
-
-    def whole_cell(self, group: int) -> int | None:
-        """The cell that is this group, or None if the group is only a part of one."""
-        cell = int(np.searchsorted(self.first_group, group, "right")) - 1 + 2**self.depth
-        return cell if self._groups(cell)[1] == 1 else None
+        top, axes = self.top, self.axes
+        schema = struct(**{field.name: field.dataType for field in [*rows.schema, *PLACE]})
+
+        def enter(batches: Batches) -> Batches:
+            for batch in prepare(batches):
+                start = {"cell": np.zeros(len(batch), int), "visiting": np.zeros(len(batch), bool)}
+                yield _descend(with_arrays(batch, **start), top, axes)
+
+        rows = rows.mapInArrow(enter, schema)
+        for trees, split_cells in self.tiers:
+            # With fewer split cells than tasks, each is shared by several that all get its tree.
+            shares = math.ceil(self.tasks / split_cells)
+            copies = trees.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+            rows = (
+                rows.withColumn("share", F.pmod(F.hash("name"), F.lit(shares)))
+                .unionByName(copies, allowMissingColumns=True)
+                .repartition(self.tasks, "cell", "share")
+                .sortWithinPartitions("cell", F.col("tree").isNull())
+                .drop("share")
+                .mapInArrow(partial(_descend_tier, axes), schema)
+            )
+        return rows
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Partition rows by ``group``. Groups are small but slow, so bytes mustn't size tasks."""
-        tasks = min(self.first_group[-1], 4 * rows.sparkSession.sparkContext.defaultParallelism)
-        rows = rows.withColumn("group", F.col("group").cast("int"))
-        return rows.repartitionById(int(tasks), "group")
-
-    def _groups(self, cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        first = self.first_group[cells - 2**self.depth]
-        return first, self.first_group[cells - 2**self.depth + 1] - first
+        """Bring each cell's rows together, its residents first, for :func:`meetings`.
 
+        Cells are small but slow, so their bytes mustn't decide the number of tasks.
+        """
+        task = F.pmod("cell", F.lit(self.tasks)).cast("int")
+        return rows.repartitionById(self.tasks, task).sortWithinPartitions("cell", "visiting")
 
-def depth_for(rows: int, cell_rows: int) -> int:
-    """How often so many points must be halved to leave at most ``cell_rows``."""
-    return math.ceil(math.log2(max(rows / cell_rows, 1)))
 
+def meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Batches]]:
+    """For each cell with residents: all of these, and its visitors as they stream past."""
+    for _, runs in groupby(_runs(batches, "cell", "visiting"), lambda run: run["cell"][0]):
+        residents, visitors = [], iter(())
+        for run in runs:
+            if run["visiting"][0].as_py():
+                visitors = chain([run], runs)
+                break
+            residents.append(run)
+        if residents:
+            yield pa.concat_batches(residents), visitors
 
-def meetings(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """(Some visitors, all residents) of each group, from rows sorted by ``group`` and ``visiting``.
 
-    A group's own rows come first and are kept; any number of visitors stream past them.
-    """
-    current, residents = None, []
-    for batch in batches:
-        for (group, visiting), frame in batch.groupby(["group", "visiting"]):
-            if group != current:
-                current, residents = group, []
-            if not visiting:
-                residents.append(frame)
-            elif residents:
-                yield frame, pd.concat(residents)
+def with_arrays(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """The batch with these columns replaced, or added at its end."""
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns, strict=True)) | columns)
 
 
-def _cut(values: np.ndarray, share: float) -> float:
-    """A value with about ``share`` of the values below it, and at least one if they differ."""
-    above_least = values[values > values.min()]
-    return max(np.quantile(values, share), above_least.min(initial=values.max()))
+@dataclass(frozen=True)
+class _Splitter:
+    """Draws the tree of one cell, on the driver or in a task."""
+
+    axes: list[str]
+    cell_rows: int
+    max_depth: int
+    seed: int
+
+    def sampled_share(self, rows: float) -> float:
+        """The share of so many points that is needed to split them."""
+        return min(_SAMPLE_PER_CELL * 2 ** self._depth(rows) / max(rows, 1), 1.0)
+
+    def split(self, cell: int, sample: np.ndarray, rows: float) -> tuple[KdTree, list[tuple]]:
+        """The tree, and those of its cells that are too full and could be split further."""
+        tree = KdTree.fit(sample, self._depth(rows), self.seed)
+        parts, sampled = np.unique(tree.locate(sample), return_counts=True)
+        sizes = rows * (sampled / max(len(sample), 1))
+        is_full = (sizes > _TOO_FULL * self.cell_rows) & (len(parts) > 1)
+        numbers = np.array([cell]) * _DIGITS + parts[is_full]
+        shares = map(self.sampled_share, sizes[is_full].tolist())
+        return tree, list(zip(numbers.tolist(), shares, strict=True))
+
+    def split_sampled(self, sample: pa.Table) -> pa.Table:
+        """:meth:`split` for the sampled rows of a full cell, as a row of its tier."""
+        cell, share = (sample[name][0].as_py() for name in _FULL_CELL.names)
+        points = as_matrix(sample.select(self.axes).columns)
+        tree, full = self.split(cell, points, len(points) / share)
+        row = {"cell": cell, "tree": tree.to_bytes(), "full_cells": full}
+        return pa.Table.from_pylist([row], to_arrow_schema(_SPLIT_CELL))
+
+    def _depth(self, rows: float) -> int:
+        return min(depth_for(rows, self.cell_rows), self.max_depth)
+
+
+def _lot(seed: int) -> Column:
+    """A number from 0 up to 1 that is drawn for each point."""
+    return F.shiftrightunsigned(random_draw(["name"], seed), 11) / 2**53
+
+
+def _runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
+    """The batches, cut wherever one of the keys changes."""
+    for batch in filter(len, batches):
+        columns = (batch[key].to_numpy(zero_copy_only=False) for key in keys)
+        changes = np.flatnonzero(np.any([values[1:] != values[:-1] for values in columns], axis=0))
+        yield from (batch[start:end] for start, end in pairwise([0, *(changes + 1), len(batch)]))
+
+
+def _descend(batch: pa.RecordBatch, tree: KdTree, axes: Sequence[str]) -> pa.RecordBatch:
+    """Pass the rows in one cell on to the cells of its tree."""
+    has_radius = "radius" in batch.schema.names
+    radius = batch["radius"].to_numpy() if has_radius else np.full(len(batch), -1.0)
+    rows, parts = tree.cells_within(as_matrix(batch.select(axes).columns), radius)
+    sent = batch.take(rows)
+    is_copy = np.arange(len(rows)) >= len(batch)
+    visiting = sent["visiting"].to_numpy(zero_copy_only=False) | is_copy
+    return with_arrays(sent, cell=sent["cell"].to_numpy() * _DIGITS + parts, visiting=visiting)
+
+
+def _descend_tier(axes: Sequence[str], batches: Batches) -> Batches:
+    """The rows come sorted by cell. Those of a split cell come after its tree."""
+    for _, runs in groupby(_runs(batches, "cell"), lambda run: run["cell"][0]):
+        tree = None
+        for run in runs:
+            if run["tree"][0].is_valid:
+                tree = KdTree.from_bytes(run["tree"][0].as_py())
+            rows = run.filter(run["tree"].is_null()).drop_columns(["tree"])
+            yield rows if tree is None else _descend(rows, tree, axes)

@@ -1,15 +1,16 @@
 """Exact nearest neighbours, searched cell by cell in a k-d grid instead of among all pairs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, named
-from shotspark.operators.grid import CELL_ROWS, Grid, meetings
+from shotspark.operators.grid import CELL_ROWS, Batches, Grid, meetings
 from shotspark.storage import materialize, materialize_measured, scratch_scope
 
 # Distances below this are rounding noise.
@@ -32,15 +33,13 @@ def nearest_neighbours(
         points, axes = materialize(df.select(*identity, *named(**axes))), list(axes)
         hosts, seen = materialize_measured(_possible_neighbours(points, axes, k))
         grid = Grid.draw(hosts, axes, seen["rows"], cell_rows, seed=0)
-        residents = hosts.withColumns({"radius": F.lit(-1.0), "visiting": F.lit(False)})
+        residents = hosts.withColumns({"radius": F.lit(-1.0), "seeking": F.lit(False)})
 
         def search(seekers: DataFrame) -> DataFrame:
-            everyone = residents.unionByName(seekers.withColumn("visiting", F.lit(True)))
-            placed = everyone.withColumn("group", F.lit(0).cast("bigint"))
-            placed = placed.mapInPandas(partial(_travel, grid, axes), placed.schema.toNullable())
-            in_order = grid.deal(placed).sortWithinPartitions("group", "visiting", "name")
+            everyone = grid.send(residents.unionByName(seekers.withColumn("seeking", F.lit(True))))
+            in_order = grid.deal(everyone.withColumn("visiting", F.col("seeking")))
             found = "name bigint, neighbour bigint, distance double"
-            found = in_order.mapInPandas(partial(_meet, axes, k), found)
+            found = in_order.mapInArrow(partial(_meet, axes, k), found)
             by_distance = Window.partitionBy("name").orderBy("distance", "neighbour")
             return found.withColumn("rank", F.row_number().over(by_distance)).where(f"rank <= {k}")
 
@@ -59,30 +58,25 @@ def _possible_neighbours(points: DataFrame, axes: list[str], k: int) -> DataFram
     return points
 
 
-def _travel(grid: Grid, axes: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Send rows with a negative radius to their own group, and others to all groups within it."""
-    for batch in batches:
-        staying, leaving = batch[batch["radius"] < 0], batch[batch["radius"] >= 0]
-        homes = grid.group_of(staying[axes].to_numpy(), staying["name"].to_numpy())
-        yield staying.assign(group=homes)
-        rows, groups = grid.groups_within(leaving[axes].to_numpy(), leaving["radius"].to_numpy())
-        yield leaving.iloc[rows].assign(group=groups)
+def _meet(axes: list[str], k: int, batches: Batches) -> Batches:
+    for residents, visitors in meetings(batches):
+        hosts, step = residents.to_pandas(), max(_DISTANCES_AT_ONCE // len(residents), 1)
+        for batch in visitors:
+            for start in range(0, len(batch), step):
+                yield from _nearest_hosts(batch[start : start + step].to_pandas(), hosts, axes, k)
 
 
-def _meet(axes: list[str], k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for visitors, hosts in meetings(batches):
-        kinds, names = pd.Categorical(hosts["kind"]), hosts["name"].to_numpy()
-        step = max(_DISTANCES_AT_ONCE // len(hosts), 1)
-        for seekers in (visitors[start : start + step] for start in range(0, len(visitors), step)):
-            gaps = (np.subtract.outer(seekers[x].to_numpy(), hosts[x].to_numpy()) for x in axes)
-            distances = np.sqrt(sum(gap * gap for gap in gaps))
-            distances[distances < _NOISE] = 0
-            own_kind = kinds.categories.get_indexer(seekers["kind"])[:, None]
-            own_name = seekers["name"].to_numpy()
-            barred = (own_kind == kinds.codes) & (own_kind >= 0) | (own_name[:, None] == names)
-            distances[barred] = np.inf
-            for _ in range(k):
-                best = np.arange(len(seekers)), distances.argmin(axis=1)
-                found = {"name": own_name, "neighbour": names[best[1]], "distance": distances[best]}
-                yield pd.DataFrame(found)[np.isfinite(distances[best])]
-                distances[best] = np.inf
+def _nearest_hosts(seekers: pd.DataFrame, hosts: pd.DataFrame, axes: list[str], k: int) -> Batches:
+    gaps = (np.subtract.outer(seekers[x].to_numpy(), hosts[x].to_numpy()) for x in axes)
+    distances = np.sqrt(sum(gap * gap for gap in gaps))
+    distances[distances < _NOISE] = 0
+    kinds, names = pd.Categorical(hosts["kind"]), hosts["name"].to_numpy()
+    own_kind = kinds.categories.get_indexer(seekers["kind"])[:, None]
+    own_name = seekers["name"].to_numpy()
+    barred = (own_kind == kinds.codes) & (own_kind >= 0) | (own_name[:, None] == names)
+    distances[barred] = np.inf
+    for _ in range(k):
+        best = np.arange(len(seekers)), distances.argmin(axis=1)
+        found = {"name": own_name, "neighbour": names[best[1]], "distance": distances[best]}
+        yield pa.record_batch(found).filter(np.isfinite(distances[best]))
+        distances[best] = np.inf

@@ -5,8 +5,9 @@ is named by its lowest key, and ties go to the lowest names.
 
 Two clusters that are each other's nearest can be merged at any time without changing the tree
 (Murtagh, 1983), so many merges can be made at once and in different tasks. A grid divides space
-into cells of bounded size, ``local`` is what a task does with one cell, ``steps`` are the Spark
-jobs and ``linkage`` runs them until the clustering is complete.
+into cells of bounded size, and ``local`` is what a task does with one cell. ``graph`` has the exact
+sweeps and ``steps`` the approximate ones. Each stores one of the ``levels``, and ``linkage`` runs
+them until the clustering is complete.
 """
 
 from shotspark.operators.ward.linkage import WardMethod, cut_tree, ward_clusters, ward_tree

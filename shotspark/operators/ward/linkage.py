@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import union_by_name
-from shotspark.operators.grid import CELL_ROWS
+from shotspark.operators.grid import CELL_ROWS, Grid
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
-from shotspark.operators.ward import steps
-from shotspark.operators.ward.steps import Level
+from shotspark.operators.ward import graph, steps
+from shotspark.operators.ward.levels import Level
 from shotspark.storage import materialize, materialize_measured, release, scratch_scope
 
 # An approximate step keeps at least this share of the clusters, to limit the harm of the walls.
 _KEEP_PER_STEP = 1 / 8
-# An exact step has at least this many cells, even if all clusters would fit into one.
+# A step has at least this many cells, even if all clusters would fit into one.
 _MIN_CELLS = 4
 _JUMPS_PER_PASS = 2
 # Heights below this are rounding noise.
@@ -30,8 +30,9 @@ class WardMethod:
     """How :func:`ward_clusters` treats the walls between cells of about ``cell_rows`` clusters.
 
     An ``exact`` clustering looks across them, and is that of the exact tree whatever the cells are.
-    An approximate one lets each cell make its lowest merges without regard to the others, which
-    shrinks the table eightfold per step instead of by about a sixth.
+    An approximate one lets each cell make its lowest merges without regard to the others, on tables
+    of every size. That shrinks the table eightfold per shuffle, where an exact sweep needs six
+    shuffles to halve it.
     """
 
     exact: bool = False
@@ -121,25 +122,29 @@ def ward_clusters(
 
     By either method the last merges are exact, so any two clusters lie more than ``height`` apart.
     """
-    cell_rows = method.cell_rows
     if (height is None) == (clusters is None):
         raise ValueError("give either a height or a number of clusters")
-    if clusters is not None and not 0 < 2 * clusters <= cell_rows:
-        raise ValueError("the number of clusters must be from 1 to half of cell_rows")
-    max_height = math.inf if height is None else height
+    if clusters is not None and clusters < 1:
+        raise ValueError("there must be at least one cluster")
+    max_height, cell_rows = math.inf if height is None else height, method.cell_rows
 
-    levels = [_distinct_points(points, key, columns)]
-    while not method.exact and (level := levels[-1]).remaining > cell_rows:
-        keep = max(_KEEP_PER_STEP, cell_rows / level.remaining)
-        grid = steps.draw_grid(level, cell_rows, len(levels), steps.CLUSTERS_PER_GROUP)
-        levels.append(steps.merge_roughly(level, grid, max_height, keep, cell_rows))
-        if height is not None and levels[-1].merged < (1 - keep) * level.remaining / 2:
-            break
-    if clusters is None:
-        _merge_exactly(levels, max_height, cell_rows)
-    else:
-        levels.append(_merge_down_to(levels[-1], clusters, cell_rows))
+    with scratch_scope(points.sparkSession) as keep:
+        levels = [_distinct_points(points, key, columns)]
+        if not method.exact:
+            goal = max(_finish_rows(cell_rows), math.ceil((clusters or 0) / _KEEP_PER_STEP))
+            _merge_roughly(levels, max_height, goal, cell_rows)
+        if clusters is None:
+            _merge_exactly(levels, max_height, cell_rows)
+        else:
+            levels.append(_merge_down_to(levels[-1], clusters, cell_rows))
+        labels = keep(_labelled_points(levels))
+    placed, first = points.withColumns(_axes(columns)), levels[0]
+    labelled = lookup_join(placed, labels, first.axes, at_most=first.remaining)
+    return labelled.select(*map(quoted, points.columns), "cluster")
 
+
+def _labelled_points(levels: list[Level]) -> DataFrame:
+    """Each distinct point with its ``cluster``, which is handed down from the last level."""
     last = levels[-1]
     by_size = last.clusters().select("name", (-F.col("size")).alias("place"))
     labels = number_rows(by_size, ["place", "name"], "cluster", at_most=last.remaining).select(
@@ -149,25 +154,40 @@ def ward_clusters(
         members = level.rows.select("name", F.col("into").alias("_name"))
         labels = lookup_join(members, labels, ["_name"], "inner", at_most=level.remaining)
         labels = labels.select(F.col("name").alias("_name"), "cluster")
-    named = _with_point_names(points, key, columns, levels[0])
-    labelled = lookup_join(named, labels, ["_name"], "inner", at_most=levels[0].remaining)
-    return labelled.select(*map(quoted, points.columns), "cluster")
+    first = levels[0]
+    distinct = first.rows.select(F.col("name").alias("_name"), *first.axes)
+    return lookup_join(distinct, labels, ["_name"], "inner", at_most=first.remaining).drop("_name")
+
+
+def _finish_rows(cell_rows: int) -> int:
+    return min(steps.FINISH_ROWS, cell_rows)
+
+
+def _next_grid(levels: list[Level], cell_rows: int) -> Grid:
+    level = levels[-1]
+    per_cell = min(cell_rows, math.ceil(level.unsettled / _MIN_CELLS))
+    return Grid.draw(level.unsettled_clusters(), level.axes, level.unsettled, per_cell, len(levels))
+
+
+def _merge_roughly(levels: list[Level], max_height: float, goal: int, cell_rows: int) -> None:
+    """Add approximate levels until ``goal`` clusters are left, or cells find little to merge."""
+    while (level := levels[-1]).remaining > goal:
+        keep = max(_KEEP_PER_STEP, goal / level.remaining)
+        levels.append(steps.merge_roughly(level, _next_grid(levels, cell_rows), max_height, keep))
+        if levels[-1].merged < (1 - keep) * level.remaining / 2:
+            return
 
 
 def _merge_exactly(levels: list[Level], max_height: float, cell_rows: int) -> None:
     """Add levels until nothing is left to merge."""
-    finish_rows = min(steps.FINISH_ROWS, cell_rows)
-    while levels[-1].remaining > finish_rows:
-        per_cell = min(cell_rows, math.ceil(levels[-1].remaining / _MIN_CELLS))
-        grid = steps.draw_grid(levels[-1], per_cell, seed=len(levels))
-        levels.append(steps.merge_inside_cells(levels[-1], grid, max_height))
-        if levels[-1].remaining > finish_rows:
-            levels.append(steps.merge_across_cells(levels[-1], grid, max_height))
-            if not levels[-1].merged:
-                if math.isinf(max_height):
-                    raise ValueError("no two clusters can be merged; are all values finite?")
-                return
-    levels.append(steps.finish(levels[-1], max_height))
+    # Lists that are long beside the cells would copy each cluster to very many of them.
+    list_length = min(graph.LIST_LENGTH, math.ceil(cell_rows / 2))
+    while (level := levels[-1]).unsettled > _finish_rows(cell_rows):
+        levels.append(graph.sweep(level, _next_grid(levels, cell_rows), max_height, list_length))
+        is_stuck = levels[-1].unsettled and not level.merged + levels[-1].merged
+        if is_stuck or (math.isinf(max_height) and levels[-1].unsettled < levels[-1].remaining):
+            raise ValueError("no two clusters can be merged; are all values finite?")
+    levels.append(steps.finish(level, max_height))
 
 
 def _merge_down_to(level: Level, clusters: int, cell_rows: int) -> Level:
@@ -176,6 +196,8 @@ def _merge_down_to(level: Level, clusters: int, cell_rows: int) -> Level:
     Steps don't merge in the order of heights: two outliers may pair up in the first one. So the
     tree is completed, and its highest merges are undone.
     """
+    if level.remaining <= _finish_rows(cell_rows):
+        return steps.finish(level, math.inf, clusters)
     levels = [level]
     _merge_exactly(levels, math.inf, cell_rows)
     merges = union_by_name(each.merges() for each in levels[1:])

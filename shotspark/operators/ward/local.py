@@ -1,6 +1,5 @@
 """What one task does with the clusters of one cell. A cost is a squared Ward distance."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -49,18 +48,37 @@ class Merges(NamedTuple):
         return root
 
 
+class Outlook(NamedTuple):
+    """What a task knows of each of its clusters, if there are further ones that it can't see.
+
+    ``partner`` is the row of the nearest of all clusters, at this ``cost``, or the cluster's own
+    row if that one is unseen. Every unseen cluster costs at least ``unseen``.
+    """
+
+    partner: np.ndarray
+    cost: np.ndarray
+    unseen: np.ndarray
+
+
 def cost_factor(size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
     """What the squared distance of two means is multiplied by to give the cost of merging."""
     return 1 / (0.5 / size + 0.5 / other_size)
 
 
-def nearest(seekers: Clusters, hosts: Clusters) -> tuple[np.ndarray, np.ndarray]:
-    """For each seeker, the row of its nearest other host and the cost; infinite if there is none.
+def pair_costs(some: Clusters, others: Clusters) -> np.ndarray:
+    """The cost of merging each cluster with the other in its row, to the same bit in every task."""
+    gap = some.mean - others.mean
+    return sum(gap.T * gap.T) * cost_factor(some.size, others.size)
 
-    A matrix product shortlists the hosts. Its rounding depends on who asks, so the shortlist is
-    measured again from differences, which every task computes alike.
+
+def closest(seekers: Clusters, hosts: Clusters, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per seeker: the rows of its ``count`` nearest hosts, or of all, and their costs.
+
+    They are sorted by cost and name, and a seeker that is a host costs itself infinitely much. A
+    matrix product shortlists the hosts. Its rounding depends on who asks, so the shortlist is
+    measured again by :func:`pair_costs`.
     """
-    origin = np.median(hosts.mean, axis=0)
+    origin, count = np.median(hosts.mean, axis=0), min(count, len(hosts.name))
     here, there = seekers.mean - origin, hosts.mean - origin
     here_norm, there_norm = (here * here).sum(axis=1), (there * there).sum(axis=1)
     left = np.column_stack([-2 * here, here_norm, np.ones(len(here))])
@@ -68,52 +86,65 @@ def nearest(seekers: Clusters, hosts: Clusters) -> tuple[np.ndarray, np.ndarray]
     own_row = np.searchsorted(hosts.name, seekers.name).clip(max=len(there) - 1)
     is_host = hosts.name[own_row] == seekers.name
 
-    shortlists = []
+    shortlists = [np.empty(0, int)]
     step = max(_COSTS_PER_BLOCK // len(there), 1)
     for start in range(0, len(here), step):
         block = slice(start, start + step)
         rough = left[block] @ right
         rough /= np.add.outer(0.5 / seekers.size[block], 0.5 / hosts.size)
         rough[is_host[block], own_row[block][is_host[block]]] = np.inf
-        least = rough.min(axis=1)
-        slack = 1e-12 * (np.abs(least) + seekers.size[block] * here_norm[block])
-        shortlists.append(start * len(there) + np.flatnonzero(rough <= (least + slack)[:, None]))
+        last = rough.min(axis=1) if count == 1 else np.partition(rough, count - 1)[:, count - 1]
+        slack = 1e-12 * (np.abs(last) + seekers.size[block] * here_norm[block])
+        shortlists.append(start * len(there) + np.flatnonzero(rough <= (last + slack)[:, None]))
 
     seeker, host = np.divmod(np.concatenate(shortlists), len(there))
-    gap = seekers.mean[seeker] - hosts.mean[host]
-    cost = sum(gap.T * gap.T) * cost_factor(seekers.size[seeker], hosts.size[host])
+    cost = pair_costs(seekers.take(seeker), hosts.take(host))
     cost[seekers.name[seeker] == hosts.name[host]] = np.inf
     order = np.lexsort((host, cost, seeker))
-    best = order[np.searchsorted(seeker[order], np.arange(len(here)))]
+    best = order[np.searchsorted(seeker, np.arange(len(here)))[:, None] + np.arange(count)]
     return host[best], cost[best]
 
 
-def agglomerate(clusters: Clusters, max_cost: Callable[[Clusters], np.ndarray | float]) -> Merges:
-    """Merge mutually nearest clusters for as long as ``max_cost`` allows it to both of them."""
-    rows = np.arange(len(clusters.name))
-    now = clusters.take(rows)
-    merges = Merges(rows.copy(), now.height.copy(), now.size.copy())
-    partner, cost = rows.copy(), np.zeros(len(rows))
-    live = stale = rows
-    while len(live) > 1:
-        found, cost[stale] = nearest(now.take(stale), now.take(live))
-        partner[stale] = live[found]
-        a = live[(partner[partner[live]] == live) & (live < partner[live])]
-        if not len(a) and len(stale) < len(live):
-            # Among equal costs, rounding can turn remembered partners into a ring.
-            stale = live
-            continue
-        a = a[cost[a] <= np.minimum(max_cost(now.take(a)), max_cost(now.take(partner[a])))]
-        if not len(a):
+def agglomerate(
+    clusters: Clusters, max_cost: float = np.inf, outlook: Outlook | None = None
+) -> Merges:
+    """Merge mutually nearest clusters, up to ``max_cost``.
+
+    Without an ``outlook`` there are taken to be no other clusters. With one, only those merges are
+    made that no unseen cluster could prevent, so each is a merge of the tree over all clusters.
+    Merging never brings a cluster nearer to a third. Hence only a cluster whose partner has merged
+    searches again, and one that may not merge now never may.
+    """
+    live = np.arange(len(clusters.name))
+    now = clusters.take(live)
+    merges = Merges(live.copy(), now.height.copy(), now.size.copy())
+    if outlook is None:
+        partner, cost = (column[:, 0] for column in closest(now, now, 1))
+        unseen = np.full(len(live), np.inf)
+    else:
+        partner, cost, unseen = (values.copy() for values in outlook)
+    is_free, searched_all = (partner != live) & (cost <= max_cost), True
+    while len(free := live[is_free[live]]) > 1:
+        a = free[(partner[partner[free]] == free) & is_free[partner[free]] & (free < partner[free])]
+        if not len(a) and (searched_all or outlook is not None):
             break
         b = partner[a]
         size = now.size[a] + now.size[b]
         height = np.maximum(np.sqrt(cost[a]), JUST_ABOVE * np.maximum(now.height[a], now.height[b]))
+        # The update of Lance and Williams, for an unseen single point: that comes off cheapest.
+        weighted = (now.size[a] + 1) * unseen[a] + (now.size[b] + 1) * unseen[b]
+        unseen[a] = (weighted - cost[a]) / (size + 1)
         now.mean[a] += (now.mean[b] - now.mean[a]) * (now.size[b] / size)[:, None]
         now.size[a], now.height[a] = size, height
         merges.left[b], merges.height[b], merges.size[b] = a, height, size
-        live = live[merges.left[live] == live]
-        stale = live[np.isin(partner[live], np.concatenate([a, b]))]
+
+        is_free[b], live = False, live[merges.left[live] == live]
+        # Among equal costs, rounding can turn remembered partners into a ring without a pair.
+        searched_all = not len(a)
+        stale = free[is_free[free] & (searched_all | np.isin(partner[free], [a, b]))]
+        found, costs = closest(now.take(stale), now.take(live), 1)
+        partner[stale], cost[stale] = live[found[:, 0]], costs[:, 0]
+        is_free[stale] = (cost[stale] <= max_cost) & (cost[stale] < unseen[stale])
     return merges
 
 

@@ -1,221 +1,40 @@
-"""The Spark jobs that merge clusters. Each takes a :class:`Level` and stores the next one."""
+"""The steps in which a task merges its clusters without regard to any others."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+import pyarrow as pa
 
-from shotspark import schemas
-from shotspark.operators.grid import Grid, depth_for, meetings
+from shotspark.operators.grid import Batches, Grid, meetings
 from shotspark.operators.ward import local
-from shotspark.storage import materialize_measured
+from shotspark.operators.ward.levels import Level, as_clusters, outcome_of, outcome_schema
 
-# The most clusters that an approximate step hands to a task at once.
-CLUSTERS_PER_GROUP = 2**20
 # The most clusters that are left to a single task at the end.
 FINISH_ROWS = 256
-# Searches reach a little further than needed, and proofs stop a little short.
-_MARGIN = 1 + 1e-9
 
 
-@dataclass(frozen=True)
-class Level:
-    """The stored outcome of a step, with one row for each cluster that went into it.
-
-    ``name`` is that cluster and ``into`` the one that it is now part of. Where they are equal,
-    ``size``, ``height`` and the ``axes`` columns describe a remaining cluster. Elsewhere ``left``,
-    ``size`` and ``height`` describe the merge that absorbed it.
-    """
-
-    rows: DataFrame
-    axes: Sequence[str]
-    remaining: int
-    merged: int
-    smallest: int
-
-    @classmethod
-    def store(cls, rows: DataFrame, axes: Sequence[str]) -> "Level":
-        """Write the rows, which cuts their lineage, and count them on the way."""
-        remains = F.col("name") == F.col("into")
-        stored, seen = materialize_measured(
-            rows, remaining=F.count_if(remains), smallest=F.min(F.when(remains, F.col("size")))
-        )
-        remaining = seen["remaining"]
-        return cls(stored, axes, remaining, seen["rows"] - remaining, seen["smallest"] or 1)
-
-    def clusters(self, *more: str) -> DataFrame:
-        """The remaining clusters."""
-        return self.rows.where("name = into").select("name", "size", "height", *self.axes, *more)
-
-    def merges(self) -> DataFrame:
-        """The merges that the step made."""
-        made = self.rows.where("name != into")
-        return made.select("left", F.col("name").alias("right"), "height", "size")
-
-
-def draw_grid(level: Level, cell_rows: int, seed: int, group_rows: int | None = None) -> Grid:
-    """A grid over the remaining clusters."""
-    return Grid.draw(level.clusters(), level.axes, level.remaining, cell_rows, seed, group_rows)
-
-
-def finish(level: Level, max_height: float) -> Level:
-    """Merge the last few clusters, at most ``FINISH_ROWS``, up to ``max_height``."""
-
-    def merge_all(frame: pd.DataFrame) -> pd.DataFrame:
-        cell = _clusters(frame, axes)
-        return _outcome(cell, local.agglomerate(cell, lambda _: max_height**2), axes)
-
+def finish(level: Level, max_height: float, clusters: int = 1) -> Level:
+    """Merge the last few unsettled clusters up to ``max_height``, or until so many are left."""
     axes = level.axes
-    together = level.clusters().withColumn("cell", F.lit(0)).groupBy("cell")
-    return Level.store(together.applyInPandas(merge_all, _level_schema(axes)), axes)
 
+    def merge_all(batches: Batches) -> Batches:
+        if batches := list(batches):
+            cell = as_clusters(pa.concat_batches(batches).sort_by("name"), axes)
+            merges = local.agglomerate(cell, max_height**2)
+            yield outcome_of(cell, merges.lowest(len(cell.name) - clusters), axes)
 
-def merge_roughly(
-    level: Level, grid: Grid, max_height: float, keep: float, cell_rows: int
-) -> Level:
-    """Reduce every cell to the share ``keep`` of its clusters, as if there were no others."""
+    together = level.unsettled_clusters().repartition(1)
+    return level.followed_by(together.mapInArrow(merge_all, outcome_schema(axes)))
 
-    def reduce_cell(frame: pd.DataFrame) -> pd.DataFrame:
-        group = _clusters(frame, axes)
-        # The cells of the finest grid can be too large to be merged in one piece.
-        parts = Grid.fit(group.mean, depth_for(len(frame), 2 * cell_rows), 0).locate(group.mean)
-        outcomes = []
-        for rows in pd.Series(parts).groupby(parts).indices.values():
-            cell = group.take(rows)
-            merges = local.agglomerate(cell, lambda _: max_height**2)
-            outcomes.append(_outcome(cell, merges.lowest(math.ceil(len(rows) * (1 - keep))), axes))
-        return pd.concat(outcomes)
 
+def merge_roughly(level: Level, grid: Grid, max_height: float, keep: float) -> Level:
+    """Reduce every cell to the share ``keep`` of its clusters, as if there were no others."""
     axes = level.axes
-    return _per_group(level, grid, reduce_cell, _level_schema(axes))
-
-
-def merge_inside_cells(level: Level, grid: Grid, max_height: float) -> Level:
-    """Make the merges that are provably right because no cluster beyond a wall can be nearer.
-
-    Each remaining cluster also gets its ``group``, and its nearest ``partner`` there with the
-    ``cost``. In a group that is only a part of its cell, no merge can be proved.
-    """
-
-    def merge_cell(frame: pd.DataFrame) -> pd.DataFrame:
-        group, cell = int(frame["group"].iloc[0]), _clusters(frame, axes)
-        number = grid.whole_cell(group)
-
-        def max_cost(some: local.Clusters) -> np.ndarray | float:
-            if number is None:
-                return -1.0
-            to_wall = grid.clearance(number, some.mean) / _MARGIN
-            return np.minimum(to_wall**2 * local.cost_factor(some.size, smallest), max_height**2)
-
-        outcome = _outcome(cell, local.agglomerate(cell, max_cost), axes)
-        remains = (outcome["name"] == outcome["into"]).to_numpy()
-        remaining = _clusters(outcome[remains], axes)
-        partner, cost = cell.name.copy(), np.zeros(len(frame))
-        found, cost[remains] = local.nearest(remaining, remaining)
-        partner[remains] = remaining.name[found]
-        return outcome.assign(group=group, partner=partner, cost=cost)
-
-    axes, smallest = level.axes, level.smallest
-    schema = _level_schema(axes, group=schemas.BIGINT, partner=schemas.BIGINT, cost=schemas.DOUBLE)
-    return _per_group(level, grid, merge_cell, schema)
-
-
-def merge_across_cells(level: Level, grid: Grid, max_height: float) -> Level:
-    """After :func:`merge_inside_cells`: find all true nearest neighbours and merge mutual ones."""
-    clusters = level.clusters("group", "partner", "cost")
-    offers = clusters.drop("group").unionByName(
-        _offers_from_other_cells(level, grid, max_height), allowMissingColumns=True
-    )
-    own = ["size", "height", *level.axes]
-    best = offers.groupBy("name").agg(
-        F.min(F.struct("cost", "partner")).alias("best"),
-        *(F.expr(f"max({name}) AS {name}") for name in own),
-    )
-
-    # Only the two clusters of a pair can name it, so these windows hold at most two rows.
-    name, size, partner = F.col("name"), F.col("size"), F.col("best.partner")
-    pair = Window.partitionBy(F.least(name, partner), F.greatest(name, partner))
-    mutual = (F.count("*").over(pair) == 2) & (F.col("best.cost") <= max_height**2)
-    merged = {
-        "size": F.sum(size).over(pair),
-        "height": F.greatest(F.sqrt("best.cost"), local.JUST_ABOVE * F.max("height").over(pair)),
-        **{x: F.sum(size * F.col(x)).over(pair) / F.sum(size).over(pair) for x in level.axes},
-    }
-    into = F.when(mutual, F.least(name, partner)).otherwise(name)
-    rows = best.select(
-        "name",
-        into.alias("into"),
-        into.alias("left"),
-        *(F.when(mutual, merged[column]).otherwise(F.col(column)).alias(column) for column in own),
-    )
-    return Level.store(rows, level.axes)
-
-
-def _offers_from_other_cells(level: Level, grid: Grid, max_height: float) -> DataFrame:
-    """A cluster visits only the cells that could hold a nearer one than its own cell does."""
-    axes, smallest = level.axes, level.smallest
-
-    def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            cost = np.minimum(batch["cost"].to_numpy(), max_height**2)
-            radius = _MARGIN * np.sqrt(cost / local.cost_factor(batch["size"].to_numpy(), smallest))
-            rows, groups = grid.groups_within(batch[list(axes)].to_numpy(), radius)
-            away = groups != batch["group"].to_numpy()[rows]
-            yield batch
-            yield batch.iloc[rows[away]].assign(group=groups[away], visiting=True)
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frames in meetings(batches):
-            visitors, hosts = (_clusters(frame, axes) for frame in frames)
-            found, cost = local.nearest(visitors, hosts)
-            yield pd.DataFrame({"name": visitors.name, "partner": hosts.name[found], "cost": cost})
-
-    at_home = level.clusters("group", "cost").withColumn("visiting", F.lit(False))
-    return (
-        grid.deal(at_home.mapInPandas(travel, at_home.schema))
-        .sortWithinPartitions("group", "visiting")
-        .mapInPandas(meet, "name bigint, partner bigint, cost double")
-    )
-
-
-def _per_group(
-    level: Level, grid: Grid, work: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType
-) -> Level:
-    """Run ``work`` on the clusters of each of the grid's groups."""
-
-    def locate(*columns: pd.Series) -> pd.Series:
-        return pd.Series(grid.group_of(np.column_stack(columns[1:]), columns[0].to_numpy()))
-
-    group = F.pandas_udf(locate, "bigint")("name", *level.axes)
-    groups = grid.deal(level.clusters().withColumn("group", group)).groupBy("group")
-    return Level.store(groups.applyInPandas(work, schema), level.axes)
-
-
-def _level_schema(axes: Sequence[str], **more: object) -> StructType:
-    return schemas.struct(
-        **schemas.typed("name into left size", schemas.BIGINT),
-        **schemas.typed(["height", *axes], schemas.DOUBLE),
-        **more,
-    )
-
-
-def _clusters(frame: pd.DataFrame, axes: Sequence[str]) -> local.Clusters:
-    frame = frame.sort_values("name")
-    return local.Clusters(*(frame[x].to_numpy() for x in ("name", "size", "height", list(axes))))
 
+    def reduce_cells(batches: Batches) -> Batches:
+        for residents, _ in meetings(batches):
+            cell = as_clusters(residents.sort_by("name"), axes)
+            merges = local.agglomerate(cell, max_height**2)
+            yield outcome_of(cell, merges.lowest(math.ceil(len(residents) * (1 - keep))), axes)
 
-def _outcome(cell: local.Clusters, merges: local.Merges, axes: Sequence[str]) -> pd.DataFrame:
-    """The rows of a :class:`Level` for one cell."""
-    roots, after = merges.roots(), local.combined(cell, merges)
-    remains = roots == np.arange(len(roots))
-    size, height, mean = merges.size.copy(), merges.height.copy(), np.zeros_like(cell.mean)
-    size[remains], height[remains], mean[remains] = after.size, after.height, after.mean
-    links = {"name": cell.name, "into": cell.name[roots], "left": cell.name[merges.left]}
-    return pd.DataFrame(
-        {**links, "size": size, "height": height, **dict(zip(axes, mean.T, strict=True))}
-    )
+    cells = grid.deal(grid.send(level.unsettled_clusters()))
+    return level.followed_by(cells.mapInArrow(reduce_cells, outcome_schema(axes)))

@@ -15,8 +15,8 @@ def read_frame(folder, name):
     return frame.replace([np.inf, -np.inf], np.nan).set_index("row_id").sort_index()
 
 
-def kept_features(seasons):
-    variance = seasons[list(league.CANDIDATE_FEATURES)].var(ddof=0)
+def kept_features(seasons, candidates=league.CANDIDATE_FEATURES):
+    variance = seasons[list(candidates)].var(ddof=0)
     return list(variance.index[variance > 0.1])
 
 
@@ -27,8 +27,8 @@ def eligible(seasons, kept):
 class Components:
     """Principal components by singular value decomposition."""
 
-    def __init__(self, seasons):
-        self.kept = kept_features(seasons)
+    def __init__(self, seasons, candidates=league.CANDIDATE_FEATURES):
+        self.kept = kept_features(seasons, candidates)
         values = eligible(seasons, self.kept)[self.kept]
         self.mean, self.deviation = values.mean(), values.std(ddof=0)
         _, singular, vectors = np.linalg.svd(self.standardize(values), full_matrices=False)
@@ -129,6 +129,17 @@ def least_ward_distance(points, labels):
     return np.sqrt(costs.min())
 
 
+def assert_close_to_ward(keys, points, labels, height=None):
+    """About as many clusters as the exact tree has at the height, and nearly as tight ones."""
+    merges, found = ward_merges(keys, points), max(labels)
+    assert set(labels) == set(range(1, found + 1))
+    exact = labels_after(keys, merges[: len(keys) - found])
+    assert within_cluster_squares(points, labels) <= 1.15 * within_cluster_squares(points, exact)
+    if height is not None:
+        fewest, most = (1 + sum(m[2] > height * factor for m in merges) for factor in (1.3, 0.7))
+        assert fewest <= found <= most and least_ward_distance(points, labels) > height
+
+
 class _NameParser(HTMLParser):
     def __init__(self):
         super().__init__()

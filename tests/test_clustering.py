@@ -8,8 +8,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shotspark.operators.grid import Grid
+from shotspark.operators.kd_tree import KdTree
 from shotspark.operators.kmeans import Centres, fit_kmeans, refine_centres, with_clusters
-from shotspark.operators.ward import WardMethod, cut_tree, local, steps, ward_clusters, ward_tree
+from shotspark.operators.kmeans.points import Points, cached_points
+from shotspark.operators.kmeans.seeding import seed_centres
+from shotspark.operators.ward import (
+    WardMethod,
+    cut_tree,
+    graph,
+    local,
+    steps,
+    ward_clusters,
+    ward_tree,
+)
 from tests import brute_force
 
 
@@ -40,6 +51,18 @@ def assert_same_merges(got, expected):
     assert [merge[3] for merge in got] == pytest.approx([merge[3] for merge in expected])
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Starts to note the arguments of each call of a function, in the list that it returns."""
+
+    def watch(owner, name):
+        function, calls = getattr(owner, name), []
+        monkeypatch.setattr(owner, name, lambda *args: calls.append(args) or function(*args))
+        return calls
+
+    return watch
+
+
 class TestWardTree:
     def test_four_points_on_a_line(self, spark):
         df = spark.createDataFrame([(1, 0), (2, 1), (3, 10), (4, 12)], "id bigint, x bigint")
@@ -61,25 +84,30 @@ class TestWardTree:
         for name, made in {"low": low, "four": expected[:596]}.items():
             assert list(labels_of(cut, keys, name)) == list(brute_force.labels_after(keys, made))
 
-    def test_most_merges_of_a_small_table_are_spread_over_tasks(self, spark, monkeypatch):
-        finish, inside, shares = steps.finish, steps.merge_inside_cells, []
-
-        def watched_finish(level, *args):
-            shares.append(level.remaining)
-            return finish(level, *args)
-
-        def watched_inside(*args):
-            level = inside(*args)
-            shares.extend(rows for _, rows in level.rows.groupBy("group").count().collect())
-            return level
-
-        monkeypatch.setattr(steps, "finish", watched_finish)
-        monkeypatch.setattr(steps, "merge_inside_cells", watched_inside)
-        values = blobs(600)
+    def test_a_few_sweeps_spread_most_merges_over_tasks(self, spark, calls_of):
+        sweeps, finishes, values = calls_of(graph, "sweep"), calls_of(steps, "finish"), blobs(1_500)
         df, keys, names = as_points(spark, values)
         merges = ward_tree(df, "id", names).drop("step").collect()
         assert_same_merges(merges, brute_force.ward_merges(keys, values))
-        assert max(shares) < len(values) / 2
+        assert np.bincount(sweeps[0][1].top.locate(values)).max() < len(values) / 2
+        assert finishes[0][0].remaining <= steps.FINISH_ROWS
+        # Merging only the mutually nearest pairs of each search would take seven or more.
+        assert len(sweeps) <= 3
+
+    def test_clusters_whose_neighbours_stay_keep_their_lists(self, spark, calls_of):
+        # The gaps grow along the line, so merging must work its way from one end to the other.
+        sweeps, values = calls_of(graph, "sweep"), np.cumsum(1 + np.arange(160) / 100)
+        df, keys, names = as_points(spark, values)
+        merges = ward_tree(df, "id", names, 40).drop("step").collect()
+        assert_same_merges(merges, brute_force.ward_merges(keys, values[:, None]))
+        assert sweeps[1][0].informed > sweeps[1][0].unsettled / 2
+
+    def test_a_lattice_full_of_ties_gives_a_whole_tree(self, spark):
+        values = np.indices([3] * 5).reshape(5, -1).T * 0.1
+        df, keys, names = as_points(spark, values)
+        tree = ward_tree(df, "id", names, 48).toPandas()
+        assert sorted(tree.right) == sorted(keys)[1:] and tree["size"].max() == len(keys)
+        assert (tree.height**2).sum() == pytest.approx(2 * len(keys) * values.var(axis=0).sum())
 
     def test_ties_go_to_the_lowest_names(self, spark):
         squares = [(100 * 3**i + x, y) for i in range(6) for x in (0, 1) for y in (0, 1)]
@@ -101,15 +129,29 @@ class TestInsideATask:
         values = blobs(rows, seed=seed) + gap * (np.arange(rows) % 2)[:, None]
         names = np.arange(rows)
         cell = local.Clusters(names, np.ones(rows, dtype=int), np.zeros(rows), values)
-        made = local.agglomerate(cell, lambda _: np.inf)
+        made = local.agglomerate(cell)
         merges = list(zip(made.left, names, made.height, made.size, strict=True))[1:]
         assert_same_merges(merges, brute_force.ward_merges(names, values))
 
+    @settings(max_examples=200, deadline=None, database=None)
+    @given(st.integers(0, 10**6), st.integers(2, 58))
+    def test_a_task_that_sees_a_part_makes_only_merges_of_the_whole(self, seed, seen):
+        values = blobs(60, seed=seed)
+        values, rows = values[values[:, 0].argsort()], np.arange(seen)
+        costs = (brute_force.squared_distances(values, values) + np.diag([np.inf] * 60))[:seen]
+        partner = np.where(costs.argmin(axis=1) < seen, costs.argmin(axis=1), rows)
+        outlook = local.Outlook(partner, costs.min(axis=1), costs[:, seen:].min(axis=1))
+        cell = local.Clusters(rows, np.ones(seen, dtype=int), np.zeros(seen), values[:seen])
+        made = local.agglomerate(cell, outlook=outlook)
+        proved = {merge for merge in zip(made.left, rows, made.size) if merge[0] != merge[1]}
+        whole = brute_force.ward_merges(range(60), values)
+        assert proved <= {(left, right, size) for left, right, _, size in whole}
+
     @settings(max_examples=50, deadline=None, database=None)
     @given(st.integers(0, 10**6), st.integers(1, 60), st.integers(0, 5))
     def test_a_search_reaches_every_cell_with_a_point_in_range(self, seed, sampled, depth):
         values = blobs(60, seed=seed).round()
-        grid = Grid.fit(values[:sampled], depth, seed)
+        grid = KdTree.fit(values[:sampled], depth, seed)
         radius = np.random.default_rng(seed).uniform(0, 5, 60)
         reached = set(zip(*grid.cells_within(values, radius), strict=True))
         near = np.sqrt(brute_force.squared_distances(values, values)) <= radius[:, None]
@@ -117,6 +159,37 @@ class TestInsideATask:
         assert reached >= set(zip(seekers, grid.locate(values)[others], strict=True))
 
 
+class TestRecursiveGrid:
+    @pytest.fixture(autouse=True)
+    def shallow_trees(self, monkeypatch):
+        monkeypatch.setattr("shotspark.operators.grid.MAX_DEPTH", 3)
+
+    def sent(self, spark, values, radius):
+        df, _, axes = as_points(spark, values)
+        points = df.withColumnRenamed("id", "name").withColumn("radius", F.lit(radius))
+        grid = Grid.draw(points, axes, len(values), cell_rows=16, seed=1)
+        assert grid.tiers
+        return grid.send(points).toPandas()
+
+    def test_comparisons_grow_about_linearly(self, spark):
+        per_point = []
+        for rows in (1_024, 8_192):
+            sent = self.sent(spark, np.random.default_rng(0).random((rows, 2)), rows**-0.5)
+            residents = sent[~sent.visiting].cell.value_counts()
+            assert residents.sum() == rows and residents.max() <= 4 * 16
+            per_point.append((residents * sent.cell.value_counts()).sum() / rows)
+        assert per_point[1] < 1.4 * per_point[0]
+
+    def test_a_point_visits_the_cells_of_all_points_in_range_once(self, spark):
+        sent = self.sent(spark, np.vstack([blobs(900), np.zeros((100, 3))]), 0.7)
+        homes = sent[~sent.visiting]
+        values = homes[["c0", "c1", "c2"]]
+        seekers, others = np.nonzero(brute_force.squared_distances(values, values) <= 0.7**2)
+        visits = set(zip(sent.name, sent.cell, strict=True))
+        assert len(homes) == 1_000 and len(visits) == len(sent)
+        assert visits >= set(zip(homes.name.iloc[seekers], homes.cell.iloc[others], strict=True))
+
+
 class TestWardClusters:
     VALUES = np.vstack([blobs(1_500, width=4)] + [blobs(1, width=4)] * 20)
 
@@ -125,28 +198,26 @@ class TestWardClusters:
         df, keys, names = as_points(spark, self.VALUES)
         method = WardMethod(cell_rows=cell_rows)
         labels = labels_of(ward_clusters(df, "id", names, height=height, method=method), keys)
-        merges, found = brute_force.ward_merges(keys, self.VALUES), labels.max()
-        fewest, most = (1 + sum(m[2] > height * f for m in merges) for f in (1.3, 0.7))
-        assert fewest <= found <= most and set(labels) == set(range(1, found + 1))
-        assert brute_force.least_ward_distance(self.VALUES, labels) > height
-        self.assert_nearly_as_tight(labels, keys, merges)
+        brute_force.assert_close_to_ward(keys, self.VALUES, labels, height)
+        assert len(set(labels[-20:])) == 1
 
     def test_a_cut_by_number_is_close_even_on_the_coarsest_grid(self, spark, monkeypatch):
         monkeypatch.setattr("shotspark.operators.grid.MAX_DEPTH", 1)
-        monkeypatch.setattr(steps, "CLUSTERS_PER_GROUP", 400)
         df, keys, names = as_points(spark, self.VALUES)
         method = WardMethod(cell_rows=64)
         labels = labels_of(ward_clusters(df, "id", names, clusters=5, method=method), keys)
         sizes = list(np.bincount(labels)[1:])
         assert len(sizes) == 5 and sizes == sorted(sizes, reverse=True)
-        self.assert_nearly_as_tight(labels, keys, brute_force.ward_merges(keys, self.VALUES))
+        brute_force.assert_close_to_ward(keys, self.VALUES, labels)
+        assert len(set(labels[-20:])) == 1
 
     def test_the_exact_method_stays_exact_when_full_cells_are_split(self, spark, monkeypatch):
         monkeypatch.setattr("shotspark.operators.grid.MAX_DEPTH", 1)
         values = blobs(300)
         df, keys, names = as_points(spark, values)
-        grid = Grid.draw(df.withColumnRenamed("id", "name"), names, 300, cell_rows=20, seed=1)
-        assert np.bincount(grid.group_of(values, keys)).max() <= 60
+        points = df.withColumnRenamed("id", "name")
+        cells = Grid.draw(points, names, 300, cell_rows=20, seed=1).send(points).toPandas().cell
+        assert cells.value_counts().max() <= 60
 
         method = WardMethod(exact=True, cell_rows=20)
         labels = labels_of(ward_clusters(df, "id", names, height=0.8, method=method), keys)
@@ -161,16 +232,11 @@ class TestWardClusters:
         labels = labels_of(ward_clusters(df, "id", names, clusters=clusters, method=method), keys)
         assert list(np.bincount(labels)[1:]) == sizes
 
-    def assert_nearly_as_tight(self, labels, keys, merges):
-        exact = brute_force.labels_after(keys, merges[: len(keys) - labels.max()])
-        ours, best = (brute_force.within_cluster_squares(self.VALUES, x) for x in (labels, exact))
-        assert ours <= 1.15 * best and len(set(labels[-20:])) == 1
-
 
 class TestKMeans:
     @pytest.mark.parametrize("tasks", [0, 64])
     def test_passes_match_plain_lloyd_and_an_empty_centre_stays(self, spark, monkeypatch, tasks):
-        monkeypatch.setattr("shotspark.operators.kmeans.UNMERGED_TASKS", tasks)
+        monkeypatch.setattr("shotspark.operators.kmeans.points.UNMERGED_TASKS", tasks)
         values = blobs(300)
         df, keys, names = as_points(spark, values)
         start = Centres(tuple(names), np.vstack([values[:3], values[:1], [[99, 99, 99]]]))
@@ -190,11 +256,11 @@ class TestKMeans:
             np.testing.assert_allclose(fit.means.points, brute_force.cluster_means(values, labels))
             assert fit.cost <= 1.05 * brute_force.best_kmeans_cost(values, k)
 
-    def test_leaps_end_a_creeping_fit_in_fewer_passes(self, spark):
+    def test_looking_ahead_ends_a_creeping_fit_in_fewer_passes(self, spark):
         values = np.random.default_rng(0).uniform(size=(500, 1))
         df, _, names = as_points(spark, values)
         start = Centres(tuple(names), np.sort(values, axis=0)[:6])
-        (fit,) = refine_centres(df.coalesce(1), [start], max_passes=20, leaps=(0.5, 1, 2, 4))
+        (fit,) = refine_centres(df.coalesce(1), [start], max_passes=12, look_ahead=True)
 
         def stays(centres):
             return np.allclose(brute_force.lloyd(values, centres.copy(), 1)[1], centres)
@@ -202,6 +268,26 @@ class TestKMeans:
         assert stays(fit.means.points)
         assert not stays(brute_force.lloyd(values, start.points, 20)[1])
 
+    @pytest.mark.parametrize(("k", "tasks"), [(2, 64), (150, 0)])
+    def test_seeding_takes_four_scans_for_any_k(self, spark, monkeypatch, calls_of, k, tasks):
+        monkeypatch.setattr("shotspark.operators.kmeans.points.UNMERGED_TASKS", tasks)
+        scans, (df, _, names) = calls_of(Points, "scan"), as_points(spark, blobs(2_000))
+        with cached_points(df, names, F.xxhash64("id")) as points:
+            (centres,) = seed_centres(points, [k], seed=1)
+        assert len(np.unique(centres, axis=0)) == k and len(scans) == 4
+
+    def test_the_input_is_computed_once_and_not_left_in_the_cache(self, spark):
+        computed, (df, _, names) = spark.sparkContext.accumulator(0), as_points(spark, blobs(500))
+
+        def counting(batches):
+            for batch in batches:
+                computed.add(len(batch))
+                yield batch
+
+        cached = spark._jsc.getPersistentRDDs().size()
+        fit_kmeans(df.mapInArrow(counting, df.schema), "id", names, [3, 4], seed=1)
+        assert computed.value == 500 and spark._jsc.getPersistentRDDs().size() <= cached
+
     def test_fewer_distinct_points_than_clusters(self, spark):
         df, keys, names = as_points(spark, [1, 1, 1, 5])
         labels = labels_of(with_clusters(df, "id", names, 3, seed=1), keys)
