@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shotspark.functions.values import all_of, as_column, quoted
+from shotspark.operators.bloom import possible_matches
 from shotspark.operators.partitions import shuffle_partitions
-from shotspark.storage import is_materialized, materialize_measured, release
+from shotspark.storage import input_bytes, is_materialized, materialize_measured, release
 
 # The session setting for the largest lookup, in measured bytes, that is sent to every executor.
 BROADCAST_SETTING = "spark.shotspark.broadcastBytes"
@@ -17,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # A stream's hot keys aren't known in advance, so each of its keys is split this many ways.
 _STREAM_SHARES = 16
+# Rows take about so many times more room in memory than in their files.
+_COMPRESSION = 4
 
 _stored_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -28,6 +31,7 @@ def lookup_join(
     how: str = "left",
     at_most: int | None = None,
     null_safe: bool = False,
+    prune: bool = False,
 ) -> DataFrame:
     """Equi-join in which a single key may hold much of ``facts``.
 
@@ -37,10 +41,13 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing, or
     each other if ``null_safe``. A caller that has counted the lookup can say that it has
     ``at_most`` so many rows, which may save measuring it.
+
+    Say ``prune`` if the lookup may list many keys that ``facts`` doesn't use. One that looks too
+    large to broadcast is then cut down by a Bloom filter of the facts' keys, before it is stored.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    lookup, size = _measured(lookup, at_most)
+    lookup, size = _measured(_in_use(lookup, facts, on) if prune else lookup, at_most)
     if not null_safe:
         return _join_by_size(facts, lookup, size, list(on), how)
     # Structs are equal if their fields are, null ones included.
@@ -52,8 +59,12 @@ def lookup_join(
 def role_join(
     facts: DataFrame, lookup: DataFrame, key: str, value: str, roles: Mapping[str, str]
 ) -> DataFrame:
-    """Look ``value`` up once per role. ``roles`` maps an id column to the column to be added."""
-    lookup, size = _measured(lookup)
+    """Look ``value`` up once per role. ``roles`` maps an id column to the column to be added.
+
+    The lookup is stored once, pruned as in :func:`lookup_join` to the ids that any role uses.
+    """
+    ids = facts.select(F.explode(F.array(*map(quoted, roles))).alias(key))
+    lookup, size = _measured(_in_use(lookup, ids, [key]))
     for id_column, added in roles.items():
         renamed = lookup.select(as_column(key).alias(id_column), as_column(value).alias(added))
         facts = _join_by_size(facts, renamed, size, [id_column], "left")
@@ -78,19 +89,46 @@ def salted_join(
         return facts.join(lookup, list(on), how)
     else:
         facts, lookup = (_with_shares(df, hot_keys, on) for df in (facts, lookup))
-    # The salt is a function of the row, so a retried task sends every row to the same place.
-    # Wholly identical rows share a salt, and are left to adaptive execution's skew join.
-    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
-    salt = F.when(F.col("_shares") > 1, F.pmod(F.xxhash64(*hashable), "_shares")).otherwise(0)
-    salted = facts.withColumn("_salt", salt.cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    return salted.drop("_shares").join(copies.drop("_shares"), [*on, "_salt"], how).drop("_salt")
+    return _salted(facts).join(copies.drop("_shares"), [*on, "_salt"], how).drop("_salt")
+
+
+def _salted(facts: DataFrame) -> DataFrame:
+    """Replace ``_shares`` by a ``_salt`` below it.
+
+    Only its position tells a row from an identical one. A retried task may get its rows in another
+    order, and would then lose some and repeat others. So it first sorts the rows of hot keys by
+    their content: then only identical rows can swap positions. A stream can't be sorted, and its
+    identical rows share a salt.
+    """
+    is_hot = F.col("_shares") > 1
+    content = [
+        as_column(name).cast("string") if "map<" in kind or "variant" in kind else as_column(name)
+        for name, kind in facts.dtypes
+    ]
+    rows, draw = facts.withColumn("_draw", F.when(is_hot, F.xxhash64(*content))), F.col("_draw")
+    if not facts.isStreaming:
+        rows = rows.sortWithinPartitions(draw, F.when(is_hot, F.struct(*content)))
+        draw = F.xxhash64(draw, F.monotonically_increasing_id())
+    salt = F.coalesce(F.pmod(draw, "_shares"), F.lit(0)).cast("int")
+    return rows.withColumn("_salt", salt).drop("_draw", "_shares")
+
+
+def _broadcast_bytes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _in_use(lookup: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The filter costs a scan of the facts' keys, which a lookup from small files isn't worth."""
+    if facts.isStreaming or _COMPRESSION * input_bytes(lookup) <= _broadcast_bytes(lookup):
+        return lookup
+    return possible_matches(lookup, facts, on)
 
 
 def _join_by_size(
     facts: DataFrame, lookup: DataFrame, size: int, on: list[str], how: str
 ) -> DataFrame:
-    if size <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if size <= _broadcast_bytes(facts):
         return facts.join(F.broadcast(lookup), on, how)
     return salted_join(facts, lookup, on, how)
 

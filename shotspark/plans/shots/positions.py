@@ -55,7 +55,7 @@ def positioned_buckets(spark: SparkSession, input_dir: str) -> DataFrame:
     """The regular-season count rows with each eligible season row they match, or once without."""
     buckets = with_names(read_buckets(spark, input_dir, league.REGULAR_SEASON), input_dir, "player")
     positions = season_positions(read_seasons(spark, input_dir).eligible)
-    return lookup_join(buckets, positions, MATCH_KEY)
+    return lookup_join(buckets, positions, MATCH_KEY, prune=True)
 
 
 def shots_with_positions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that the rows are computed from, as far as Spark knows it without a job."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -77,12 +84,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.getFileStatus(location).getPath().toUri().toString()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file, such as a marker, replacing an earlier one."""
+def write_note(spark: SparkSession, path: str, text: str | bytes) -> None:
+    """Write a short file, such as a marker, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(text.encode() if isinstance(text, str) else text))
     finally:
         stream.close()
 
@@ -127,15 +134,15 @@ def _delete_now(spark: SparkSession, own_folder: str) -> None:
     file_system.cancelDeleteOnExit(location)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """Make a new, empty folder under :func:`shared_root`.
 
-    It lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    It lasts until the application ends or, unless it is ``lasting``, a :func:`scratch_scope`.
     """
     folder = join_path(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
     make_folder(spark, folder)
     _delete_at_exit(spark, folder)
-    if (made := _scope_folders.get()) is not None:
+    if not lasting and (made := _scope_folders.get()) is not None:
         made.append(folder)
     return folder
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from shotspark.operators import columns
+from shotspark.operators.bloom import possible_matches
 from shotspark.operators.dedup import first_per_key, last_per_key
 from shotspark.operators.encoding import one_hot
 from shotspark.operators.expand import CountPair, expand_outcomes, repeat_rows
-from shotspark.operators.joins import BROADCAST_SETTING, lookup_join, role_join
+from shotspark.operators.joins import BROADCAST_SETTING, lookup_join, role_join, salted_join
 from shotspark.operators.ordering import number_rows, preview, sample_per_group, top_ranked
 from shotspark.operators.split import hold_out
 from tests.comparing import assert_rows, physical_plan
@@ -80,6 +81,43 @@ class TestLookupJoin:
             assert largest_partition_share(facts.join(lookup, "key", "left")) > 0.5
             assert largest_partition_share(lookup_join(facts, lookup, ["key"])) < 0.3
 
+    def test_a_million_equal_rows_are_spread(self, spark, lookup, configured, without_broadcasts):
+        facts = spark.range(10**6, numPartitions=1).selectExpr("7L AS key", "map(1, 'a') AS tags")
+        with configured(FIXED_PARTITIONS):
+            joined = lookup_join(facts, lookup, ["key"])
+            sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 2_000_000 and len(sizes) > 4 and max(sizes) < sum(sizes) / 3
+
+    def test_rows_in_another_order_go_to_the_same_tasks(self, spark, lookup, configured):
+        def placed(kind):
+            facts = spark.range(900, numPartitions=1).selectExpr("7L AS key", f"{kind} AS kind")
+            joined = salted_join(facts, lookup, ["key"])
+            return sorted(joined.groupBy("kind", F.spark_partition_id()).count().collect())
+
+        with configured(FIXED_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            in_turns = placed("id % 3")
+            assert in_turns == placed("id DIV 300") and len(in_turns) > 12
+
+    @pytest.mark.parametrize("how", ["left", "left_anti"])
+    def test_a_large_lookup_is_stored_only_for_the_keys_in_use(self, spark, facts, configured, how):
+        lookup = spark.range(300_000).selectExpr("int(id) AS key", "string(id) AS name")
+        with configured({BROADCAST_SETTING: "1000000"}):
+            joined = lookup_join(facts, lookup, ["key"], how, prune=True)
+        assert_rows(joined, facts.join(lookup, "key", how).collect())
+        assert 2_001 <= spark.read.parquet(*joined.inputFiles()).count() < 2_020
+        assert "_salt" not in physical_plan(joined)
+
+    def test_a_small_lookup_costs_no_scan_of_the_facts(self, facts, lookup):
+        joined = lookup_join(facts, lookup, ["key"], prune=True)
+        assert facts.sparkSession.read.parquet(*joined.inputFiles()).count() == 4_000
+
+    @pytest.mark.parametrize("words", [1, 500])
+    def test_a_crowded_bloom_filter_loses_no_match(self, facts, lookup, words):
+        keys = facts.withColumn("name", F.col("key").cast("string"))
+        kept = possible_matches(lookup, keys, ["key", "name"], words).collect()
+        assert set(kept) >= set(lookup.join(keys, ["key", "name"], "left_semi").collect())
+        assert len(kept) == 4_000 if words == 1 else len(kept) < 1_100
+
     @pytest.mark.parametrize(("limit", "salted"), [("1000000", False), ("100000", True)])
     def test_the_measured_size_decides(self, facts, lookup, configured, limit, salted):
         with configured({BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
