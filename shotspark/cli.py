@@ -58,9 +58,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _import(arguments: argparse.Namespace) -> None:
     spark, headers = build_session(arguments.local), dict(arguments.header)
-    table = import_csv(
-        spark, arguments.source, arguments.input, arguments.table, headers, arguments.encoding
-    )
+    where = arguments.source, arguments.input, arguments.table
+    table = import_csv(spark, *where, headers, arguments.encoding, arguments.multiline)
     log.info("%s now has %d rows", arguments.table, table.count())
 
 
@@ -92,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table", help="the table to replace, such as players")
     load.add_argument("source", help="a .csv file or a folder of them")
     load.add_argument("--encoding", default=UTF_8)
+    load.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     load.add_argument(
         "--header",
         nargs=2,

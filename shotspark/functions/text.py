@@ -24,6 +24,17 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def split_record(record: Column) -> Column:
+    """Like :func:`split_fields`, for a record whose quoted fields may hold line breaks."""
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, _FIELD, "$1$2"), F.lit('""'), F.lit('"'))
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 0)
+    spans_lines = record.contains("\n")
+    return F.when(spans_lines, F.transform(fields, unquoted)).otherwise(split_fields(record))
+
+
 def without_null_tokens(field: Column) -> Column:
     """The field, or null if it is one of the ways to write a missing value."""
     return F.when(~field.isin(*NULL_TOKENS), field)

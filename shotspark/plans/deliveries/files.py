@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from shotspark import league, schemas
 from shotspark.functions.filenames import is_top_level_csv, season_type, season_year
 from shotspark.functions.values import recode
+from shotspark.operators.columns import union_by_name
 from shotspark.operators.dedup import first_per_key
 from shotspark.plans.stages import run_together
-from shotspark.sources.csv_lines import LATIN_1, CsvFiles
+from shotspark.sources.csv_lines import LATIN_1, SPLIT_BYTES, UTF_8, CsvFiles
 from shotspark.sources.csv_records import (
     accepted,
     describe_columns,
@@ -35,6 +36,7 @@ from shotspark.storage import (
     output_folder,
     read_stored,
     scratch_folder,
+    scratch_scope,
     write_table,
 )
 
@@ -116,14 +118,37 @@ def rejected_shot_lines(
 
     A line is rejected for its ``field_count`` or for a ``bad_integer``, and never stops the load.
     """
-    output_dir = output_folder(spark, output_dir)
-    records = parse_once(shot_delivery(spark, input_dir))
-    _, quarantined = run_together(
-        spark,
+    return _write_apart(shot_delivery(spark, input_dir), output_folder(spark, output_dir))[1]
+
+
+def load_multiline_folder(
+    spark: SparkSession, folder: str, output_dir: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Load a folder of shot files whose quoted fields hold line breaks, and return every record.
+
+    A record has its ``first_line`` and ``last_line``, and either its values or the ``reason`` for
+    rejecting it. The two kinds are written to ``accepted`` and, whole, to ``rejected``.
+    """
+    files = CsvFiles.in_folder(spark, folder, is_top_level_csv, UTF_8, split_bytes, multiline=True)
+    records = union_by_name(_write_apart(files, output_folder(spark, output_dir)))
+    return records.select("file_path", *files.line_numbers, "reason", *schemas.SHOT_COUNTS.names)
+
+
+def load_multiline_delivery(packed: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """:func:`load_multiline_folder` for files in rows of ``file_path`` and ``csv_text``."""
+    spark, output_dir = packed.sparkSession, output_folder(packed.sparkSession, output_dir)
+    with scratch_scope(spark):
+        unpack_files(packed, "csv_text", folder := scratch_folder(spark, "shot_files"))
+        return load_multiline_folder(spark, folder, output_dir)
+
+
+def _write_apart(files: CsvFiles, output_dir: str) -> list[DataFrame]:
+    records = parse_once(files)
+    return run_together(
+        records.sparkSession,
         lambda: write_table(accepted(records), join_path(output_dir, "accepted")),
         lambda: write_table(rejected(records), join_path(output_dir, "rejected")),
     )
-    return quarantined
 
 
 def infer_file_schemas(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -33,14 +33,15 @@ def import_csv(
     table: str,
     headers: Mapping[str, str] | None = None,
     encoding: str = UTF_8,
+    multiline: bool = False,
 ) -> DataFrame:
     """Replace ``table`` in ``input_dir`` by the rows of a CSV file, or of a folder of them.
 
     Rows are numbered from 1 in file order, which the lookups rely on. ``headers`` maps column names
     to the files' own. A table without a declared schema gets an inferred one. Lines that can't be
-    loaded go to the table ``<table>_rejected``.
+    loaded go to the table ``<table>_rejected``. With ``multiline``, quotes may hold line breaks.
     """
-    files = CsvFiles.in_folder(spark, source, is_top_level_csv, encoding)
+    files = CsvFiles.in_folder(spark, source, is_top_level_csv, encoding, multiline=multiline)
     schema = schemas.TABLES.get(table) or infer_schema(files)
     derived = {*_LINE_NUMBERS, *_FILE_COLUMNS} if table in schemas.TABLES else set()
     parsed = StructType([field for field in schema if field.name not in derived])

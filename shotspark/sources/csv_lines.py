@@ -7,15 +7,16 @@ loose and streamed files of any size all become splits of bytes, which one set o
 
 from codecs import BOM_UTF8
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotspark.functions.text import split_fields
+from shotspark.functions.text import split_fields, split_record
 from shotspark.functions.values import computed_once, named, string_array
 from shotspark.operators.partitions import spread
-from shotspark.sources.raw_files import list_files, read_splits
+from shotspark.sources.csv_quotes import count_of, record_splits, records_of
+from shotspark.sources.raw_files import even_splits, list_files, read_splits
 from shotspark.storage import materialize
 
 UTF_8 = "UTF-8"
@@ -24,13 +25,17 @@ LATIN_1 = "ISO-8859-1"
 SPLIT_BYTES = 2**22
 # The lines of a packed file are dealt out to tasks in runs of this many.
 LINES_PER_RUN = 2_000
+_PLACE = ("file_path", "offset", "skipped_lines")
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """Headed CSV files, each known by its ``file_path`` relative to their folder.
 
-    Lines end in LF or CRLF and hold no line breaks. A byte-order mark and empty lines are skipped.
+    Lines end in LF or CRLF. A byte-order mark and empty lines are skipped. In ``multiline`` files a
+    line break inside quotes is part of its value, so a record may span lines. That costs a second
+    read of long files, and lets a stray quote spoil the rest of its file instead of one line.
+
     ``files`` lists the files of ``folder``; without a folder, it holds each one's ``csv_text``.
     ``rename`` turns the array of a header's fields into that of the names to bind columns by.
     """
@@ -40,6 +45,7 @@ class CsvFiles:
     encoding: str = UTF_8
     split_bytes: int = SPLIT_BYTES
     rename: Callable[[Column], Column] | None = None
+    multiline: bool = False
 
     @classmethod
     def in_folder(
@@ -49,10 +55,11 @@ class CsvFiles:
         wanted: Callable[[Column], Column] = F.isnotnull,
         encoding: str = UTF_8,
         split_bytes: int = SPLIT_BYTES,
+        multiline: bool = False,
     ) -> "CsvFiles":
         """The files with ``wanted`` paths that are in and below a folder now, or a single file."""
         listing = materialize(list_files(spark, folder).where(wanted(F.col("file_path"))))
-        return cls(listing, folder, encoding, split_bytes)
+        return cls(listing, folder, encoding, split_bytes, multiline=multiline)
 
     def listing(self) -> DataFrame:
         """``file_path`` and ``modified_at``."""
@@ -60,22 +67,26 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """``file_path`` and ``header``, the column names, of each file that isn't empty."""
-        files = self.files.withColumn("bytes", F.lit(1).cast("bigint"))
-        first_line = F.regexp_extract(self._text(), r"\A\n*+([^\n]*+)", 1)
-        lines = self._splits(files, 1).select("file_path", computed_once(first_line).alias("line"))
-        header = split_fields(F.col("line")).alias("header")
-        return lines.where("line != ''").select("file_path", header)
+        if self.multiline:
+            splits, first = self._splits().where("is_first"), F.get(self._records(), 0)["text"]
+        else:
+            first_bytes = self.files.withColumn("bytes", F.lit(1).cast("bigint"))
+            splits = replace(self, files=first_bytes)._splits()
+            first = F.regexp_extract(self._text(), r"\A\n*+([^\n]*+)", 1)
+        lines = splits.select("file_path", computed_once(first).alias("line")).where("line != ''")
+        return lines.select("file_path", self._fields(F.col("line")).alias("header"))
 
     def lines(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every line below a header, as ``raw_line`` and split into ``fields``.
 
         It comes with its ``file_path``, a ``line_key`` that sorts the file's lines from top to
         bottom, its ``header``, that header's ``width`` and the ``positions`` of ``columns`` in it,
-        -1 if absent. A long file is parsed by many tasks.
+        -1 if absent. A long file is parsed by many tasks. In ``multiline`` files a row is a whole
+        record, from its ``first_line`` to its ``last_line``, where every LF of the file ends one.
         """
-        all_lines = computed_once(F.array_remove(F.split(self._text(), "\n"), "")).alias("all")
-        splits = self._splits(self.files, self.split_bytes).select("file_path", "offset", all_lines)
-        splits = splits.withColumn("header", computed_once(split_fields(F.get("all", 0))))
+        splits = self._splits().select(*_PLACE, computed_once(self._records()).alias("all"))
+        header = F.get(F.col("all.text" if self.multiline else "all"), 0)
+        splits = splits.withColumn("header", computed_once(self._fields(header)))
         if self.rename:
             splits = splits.withColumn("header", computed_once(self.rename(F.col("header"))))
 
@@ -90,20 +101,42 @@ class CsvFiles:
             runs = spread(runs, "file_path", "run", like=self.files)
 
         lines = runs.select("*", F.posexplode("lines").alias("position", "raw_line"))
+        if self.multiline:
+            first, record = F.col("raw_line.line") + F.col("skipped_lines"), F.col("raw_line.text")
+            last = first + count_of(record, "\n")
+            lines = lines.withColumns({"first_line": first, "last_line": last, "raw_line": record})
         return lines.select(
-            *("file_path", "header", "width", "positions", "raw_line"),
+            *("file_path", *self.line_numbers, "header", "width", "positions", "raw_line"),
             F.struct("offset", "run", "position").alias("line_key"),
-            computed_once(split_fields(F.col("raw_line"))).alias("fields"),
+            computed_once(self._fields(F.col("raw_line"))).alias("fields"),
         )
 
-    def _splits(self, files: DataFrame, split_bytes: int) -> DataFrame:
-        if self.folder is not None:
-            return read_splits(files, self.folder, split_bytes)
-        whole = named(offset=F.lit(0).cast("bigint"), content=F.col("csv_text").cast("binary"))
-        return files.select("file_path", *whole)
+    @property
+    def line_numbers(self) -> tuple[str, ...]:
+        """The columns that :meth:`lines` has only for ``multiline`` files."""
+        return ("first_line", "last_line") if self.multiline else ()
+
+    def _splits(self) -> DataFrame:
+        none = F.lit(0).cast("bigint")
+        if self.folder is None:
+            content = F.col("csv_text").cast("binary")
+            whole = named(offset=none, skipped_lines=none, is_first=True, content=content)
+            return self.files.select("file_path", *whole)
+        listing = self.files.select("file_path", "location", "bytes")
+        if self.multiline:
+            return read_splits(record_splits(listing, self.folder, self.split_bytes), self.folder)
+        splits = read_splits(even_splits(listing, self.split_bytes), self.folder)
+        return splits.withColumn("skipped_lines", F.lit(None))
+
+    def _records(self) -> Column:
+        text = self._text()
+        return records_of(text) if self.multiline else F.array_remove(F.split(text, "\n"), "")
+
+    def _fields(self, record: Column) -> Column:
+        return split_record(record) if self.multiline else split_fields(record)
 
     def _text(self) -> Column:
-        """A split's content without a byte-order mark, decoded, with LF for every line end."""
+        """A split's content, decoded, without a byte-order mark; CRLF is LF unless it is data."""
         content = F.col("content")
         is_marked = F.startswith(content, F.lit(BOM_UTF8))
         content = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
@@ -111,4 +144,4 @@ class CsvFiles:
             text = F.make_valid_utf8(content.cast("string"))
         else:
             text = F.decode(content, self.encoding)
-        return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+        return text if self.multiline else F.replace(text, F.lit("\r\n"), F.lit("\n"))

@@ -68,7 +68,7 @@ def parse_records(
             columns |= {name: F.expr(f"{numbers}[{i}]") for i, name in enumerate(names)}
             reasons.append(F.when(_has_unparsed(texts, F.col(numbers)), reason))
     return lines.select(
-        *("file_path", "line_key", "raw_line"),
+        *("file_path", *files.line_numbers, "line_key", "raw_line"),
         F.coalesce(*reasons).alias("reason"),
         *(columns[name].alias(name) for name in schema.names),
     )
@@ -80,8 +80,9 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The other lines: ``file_path``, ``raw_line`` and ``reason``."""
-    return records.where("reason IS NOT NULL").select("file_path", "raw_line", "reason")
+    """The other lines: ``file_path``, any line numbers, ``raw_line`` and ``reason``."""
+    origin = records.columns[: records.columns.index("reason") + 1]
+    return records.where("reason IS NOT NULL").select(*origin).drop("line_key")
 
 
 def describe_columns(files: CsvFiles) -> DataFrame:

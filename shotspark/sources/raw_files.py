@@ -1,40 +1,55 @@
-"""Listing, reading and writing plain files from tasks, whatever their names and sizes.
+"""Listing, reading and writing plain files from tasks, whatever their names, sizes and store.
 
-Spark's file sources hide empty files and names that start with ``_`` or ``.``, and fail on ``:``.
-A delivery may hold any of these, so its files are reached through PyArrow's file systems instead.
+Spark's file sources hide empty files and names that start with ``_`` or ``.``, and can't read a
+chosen range of a file. A delivery may hold any names, so its files are reached directly.
 """
 
-import os
-from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
-from functools import partial
-from io import BufferedReader
-from itertools import batched, chain
-from string import punctuation
-from urllib.parse import quote, unquote_plus
-
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from typing import Protocol
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from shotspark.functions.values import named
 from shotspark.operators.columns import union_by_name
-from shotspark.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct
-from shotspark.storage import full_uri, make_folder, materialize_measured
+from shotspark.schemas import BIGINT, STRING, TIMESTAMP, struct
+from shotspark.sources.hadoop_files import HadoopFiles
+from shotspark.sources.mounted_files import MountedFiles
+from shotspark.storage import full_uri, is_folder, join_path, make_folder, materialize_measured
 
 LISTING = struct(file_path=STRING, modified_at=TIMESTAMP, location=STRING, bytes=BIGINT)
-_ENTRIES = struct(**{field.name: field.dataType for field in LISTING}, is_folder=BOOLEAN)
 
 # A path that isn't a plain file name is unpacked under this prefix, URL-encoded, and gets its path
 # back when it is listed.
 _ESCAPED = "%%"
-_NEEDS_ESCAPE = r"\A(?:[.%]|\z)|/|[^ -~]"
+_NEEDS_ESCAPE = r"\A(?:[.%]|\z)|[/:]|[^ -~]"
 # Opening a file is taken to cost as much as reading so many bytes.
 _OPEN_BYTES = 2**16
 _BYTES_PER_TASK = 2**27
 _FOLDERS_PER_TASK = 1_000
-_ENTRIES_PER_BATCH = 10_000
+
+
+class FileStore(Protocol):
+    """How tasks reach the file or folder at the location ``root``, and everything below it."""
+
+    root: str
+
+    def entries(self, folders: DataFrame) -> DataFrame:
+        """``location``, ``modified_at``, ``bytes`` and ``is_folder`` of each folder's entries."""
+
+    def with_content(self, splits: DataFrame) -> DataFrame:
+        """Add ``content``; see :func:`read_splits`."""
+
+    def write(self, contents: DataFrame) -> DataFrame:
+        """A row per file, whose evaluation writes the ``content`` to the ``location``."""
+
+
+def store_at(spark: SparkSession, path: str) -> FileStore:
+    """The way to an existing file or folder."""
+    location = unquote(full_uri(spark, path))
+    if location.startswith("file:"):
+        return MountedFiles("/" + location.removeprefix("file:").lstrip("/"))
+    return HadoopFiles(location.replace(":///", ":/", 1))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,33 +57,42 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The tree is listed now, one level at a time, with each level's folders spread over tasks.
     """
-    uri, cores = full_uri(spark, folder), spark.sparkContext.defaultParallelism
-    folders = spark.range(1, numPartitions=1).select(F.lit(locate(uri)[1]).alias("location"))
-    levels = []
+    store, cores = store_at(spark, folder), spark.sparkContext.defaultParallelism
+    base = store.root if is_folder(spark, folder) else store.root.rpartition("/")[0]
+    path = F.substr("location", F.lit(len(join_path(base, "")) + 1))
+    unescaped = F.try_url_decode(F.substr(path, F.lit(len(_ESCAPED) + 1)))
+    path = F.coalesce(F.when(path.startswith(_ESCAPED), unescaped), path)
+
+    folders, levels = spark.range(1, numPartitions=1).select(*named(location=store.root)), []
     while True:
-        entries = folders.mapInArrow(partial(_list_level, uri), _ENTRIES)
+        entries = store.entries(folders)
         entries, seen = materialize_measured(entries, folders=F.count_if("is_folder"))
-        levels.append(entries.where("NOT is_folder").select(*LISTING.names))
+        levels.append(entries.where("NOT is_folder").withColumn("file_path", path))
         if not seen["folders"]:
-            return union_by_name(levels)
+            return union_by_name(levels).select(*LISTING.names)
         tasks = max(min(cores, seen["folders"]), seen["folders"] // _FOLDERS_PER_TASK)
         folders = entries.where("is_folder").select("location").repartition(tasks)
 
 
-def read_splits(listing: DataFrame, folder: str, split_bytes: int) -> DataFrame:
-    """The listed text files in splits, each a small file with the same header.
+def even_splits(listing: DataFrame, split_bytes: int, header_bytes: int | None = None) -> DataFrame:
+    """The listed files that aren't empty, once per range of bytes from ``offset`` up to ``end``."""
+    size, offset = F.col("bytes"), F.col("offset")
+    offsets = F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes)))
+    rest = {"end": F.least(offset + split_bytes, size), "header_bytes": F.lit(header_bytes)}
+    splits = listing.where(size > 0).withColumn("offset", offsets)
+    return splits.withColumns({name: value.cast("bigint") for name, value in rest.items()})
+
 
-    A row has the ``file_path``, the split's ``offset`` and as ``content`` the file up to the end of
-    its first line that isn't empty, followed by the other lines that begin within the split.
+def read_splits(splits: DataFrame, folder: str) -> DataFrame:
+    """Add to each split of the folder's files its ``content``, a small file with the same header.
+
+    That is the file's first ``header_bytes``, followed by the other lines that begin within the
+    split. If that number is null, the header reaches to the end of the first line that isn't empty.
     """
-    spark, size = listing.sparkSession, F.col("bytes")
-    cost = listing.agg(F.sum(size + _OPEN_BYTES)).first()[0] or 0
+    spark = splits.sparkSession
+    cost = splits.agg(F.sum(F.col("end") - F.col("offset") + _OPEN_BYTES)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    offset = F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))).alias("offset")
-    splits = listing.where(size > 0).select("file_path", "location", offset)
-    splits = splits.repartition(tasks, "location", "offset")
-    read = partial(_read, full_uri(spark, folder), split_bytes)
-    return splits.mapInArrow(read, "file_path string, offset bigint, content binary")
+    return store_at(spark, folder).with_content(splits.repartition(tasks, "location", "offset"))
 
 
 def unpack_files(files: DataFrame, content: str, folder: str) -> None:
@@ -77,78 +101,10 @@ def unpack_files(files: DataFrame, content: str, folder: str) -> None:
     The executors write the files. A retried task writes the same bytes again, and no name can lead
     out of the folder.
     """
-    path = F.col("file_path")
-    escaped = F.concat(F.lit(_ESCAPED), F.url_encode(path))
-    contents = files.select(
-        F.when(path.rlike(_NEEDS_ESCAPE), escaped).otherwise(path).alias("name"),
-        F.col(content).cast("binary").alias("content"),
-    )
     make_folder(files.sparkSession, folder)
-    write = partial(_write, full_uri(files.sparkSession, folder))
-    contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system for an absolute path or a URI, and the path within it."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=punctuation))
-
-
-def _list_level(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = locate(uri)
-    if file_system.get_file_info(root).is_file:
-        root = root.rpartition("/")[0]
-
-    def as_row(entry: FileInfo) -> dict:
-        path = entry.path[len(root.rstrip("/")) + 1 :]
-        path = unquote_plus(path[len(_ESCAPED) :]) if path.startswith(_ESCAPED) else path
-        values = [path, entry.mtime, entry.path, entry.size, not entry.is_file]
-        return dict(zip(_ENTRIES.names, values, strict=True))
-
-    for location in chain.from_iterable(batch["location"].to_pylist() for batch in batches):
-        for entries in _entries(file_system, location):
-            rows = [as_row(e) for e in entries if e.type in (FileType.File, FileType.Directory)]
-            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_ENTRIES))
-
-
-def _entries(file_system: FileSystem, location: str) -> Iterator[Sequence[FileInfo]]:
-    """What lies directly in a folder, in batches; or a file itself."""
-    if (entry := file_system.get_file_info(location)).is_file:
-        yield [entry]
-    elif isinstance(file_system, LocalFileSystem):
-        # PyArrow returns a folder's entries all at once, while the system can stream them.
-        with os.scandir(location) as found:
-            for some in batched(found, _ENTRIES_PER_BATCH):
-                yield file_system.get_file_info([each.path for each in some])
-    else:
-        yield from batched(file_system.get_file_info(FileSelector(location)), _ENTRIES_PER_BATCH)
-
-
-def _read(
-    uri: str, split_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    file_system, _ = locate(uri)
-    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with file_system.open_input_file(split.pop("location")) as file:
-            content = _header_and_lines(BufferedReader(file), split["offset"], split_bytes)
-        yield pa.RecordBatch.from_pylist([{**split, "content": content}])
-
-
-def _header_and_lines(file: BufferedReader, offset: int, split_bytes: int) -> bytes:
-    header = file.readline()
-    line = header.removeprefix(BOM_UTF8)
-    while line in (b"\n", b"\r\n"):
-        header += (line := file.readline())
-    if offset > len(header):
-        file.seek(offset - 1)
-        file.readline()
-    lines = file.read(max(offset + split_bytes - file.tell(), 0))
-    return header + lines + (b"" if lines[-1:] in b"\n" else file.readline())
-
-
-def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = locate(uri)
-    for batch in batches:
-        for name, content in zip(batch["name"], batch["content"], strict=True):
-            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["name"])
+    store, path = store_at(files.sparkSession, folder), F.col("file_path")
+    escaped = F.concat(F.lit(_ESCAPED), F.url_encode(path))
+    name = F.when(path.rlike(_NEEDS_ESCAPE), escaped).otherwise(path)
+    location = F.concat(F.lit(join_path(store.root, "")), name)
+    contents = files.select(*named(location=location, content=F.col(content).cast("binary")))
+    store.write(contents).write.format("noop").mode("append").save()

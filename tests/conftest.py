@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -85,3 +86,11 @@ def without_broadcasts(configured):
     """Treat every lookup as too large to broadcast."""
     with configured({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def remote_folder(spark, tmp_path):
+    """``tmp_path`` under an address that only Hadoop's file systems can open."""
+    name = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", tmp_path.as_uri())
+    return f"viewfs://{name}/in"

@@ -4,13 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from shotspark.functions.filenames import is_top_level_csv
 from shotspark.operators.columns import SchemaError
 from shotspark.schemas import BIGINT, DOUBLE, SHOT_COUNTS, STRING, struct
-from shotspark.sources import raw_files
+from shotspark.sources import mounted_files
 from shotspark.sources.csv_lines import LATIN_1, CsvFiles
 from shotspark.sources.csv_records import parse_records
 from shotspark.sources.csv_table import CsvTable
@@ -130,14 +129,13 @@ def test_subfolders_are_listed_by_several_tasks(spark, tmp_path):
     assert_rows(list_files(spark, str(tmp_path / "empty")), [])
 
 
-@pytest.mark.parametrize("store", [LocalFileSystem(), SubTreeFileSystem("/", LocalFileSystem())])
-def test_a_folder_is_listed_in_batches(tmp_path, monkeypatch, store):
-    monkeypatch.setattr(raw_files, "_ENTRIES_PER_BATCH", 2)
+def test_a_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(mounted_files, "ENTRIES_PER_BATCH", 2)
     for name in "abcde":
         (tmp_path / name).touch()
-    batches = list(raw_files._entries(store, str(tmp_path)))
+    batches = [some["location"].to_pylist() for some in mounted_files.entry_batches(str(tmp_path))]
     assert [len(batch) for batch in batches] == [2, 2, 1]
-    assert {entry.base_name for batch in batches for entry in batch} == set("abcde")
+    assert {Path(location).name for batch in batches for location in batch} == set("abcde")
 
 
 class TestKeyedTable:
