@@ -1,6 +1,7 @@
 """Recovering names from profile pages."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,19 @@ from shotspark.functions.values import computed_once, named
 from shotspark.operators.retries import RetryPolicy, lookup_outcomes
 from shotspark.plans.names.missing import unnamed_shooters
 from shotspark.plans.stages import run_together
-from shotspark.sources.pages import LivePages, LoggedPages, PageSource, profile_url
+from shotspark.sources.pages import (
+    REQUEST_ORDER,
+    LivePages,
+    LoggedPages,
+    PageSource,
+    profile_url,
+)
 from shotspark.sources.tables import read_table
 from shotspark.storage import join_path, materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
 OK = 200
-REQUEST_ORDER = ("fetched_at", "fetch_id")
 DEFAULT_POLICY = RetryPolicy()
 DEFAULT_SITE = LivePages()
 
@@ -29,7 +35,8 @@ def _name_paragraphs() -> Column:
     return paragraphs_of_class(page, league.NAME_PARAGRAPH_CLASS)
 
 
-def _yields_name() -> Column:
+def yields_name() -> Column:
+    """Whether a response is a page with a given and a family name."""
     return F.size(_name_paragraphs()) >= 2
 
 
@@ -51,21 +58,25 @@ def _outcomes(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
 
 def look_up_names(ids: DataFrame, source: PageSource, policy: RetryPolicy) -> DataFrame:
     """How the lookup of each distinct ``player_id`` ends, for the ids that get any response."""
-    return _outcomes(source.responses(ids, _yields_name(), policy), policy)
+    return _outcomes(source.responses(ids, yields_name(), policy), policy)
 
 
 def resolve_names(wanted: DataFrame, source: PageSource, policy: RetryPolicy) -> DataFrame:
     """Every wanted ``player_id`` with its ``attempts``, and a ``player_name`` or a ``reason``."""
     wanted = materialize(wanted.select("player_id"))
+    return with_reasons(wanted.join(look_up_names(wanted, source, policy), "player_id", "left"))
+
+
+def with_reasons(outcomes: DataFrame) -> DataFrame:
+    """The columns of :func:`resolve_names`, from each id's last response and ``attempts``."""
     reason = (
         F.when(F.col("attempts").isNull(), "no_response")
         .when(F.col("status").isNull(), "request_failed")
         .when(F.col("status") != OK, "bad_status")
         .when(F.col("player_name").isNull(), "no_name")
     )
-    return wanted.join(look_up_names(wanted, source, policy), "player_id", "left").select(
-        "player_id", "player_name", *named(attempts=F.zeroifnull("attempts"), reason=reason)
-    )
+    figures = named(attempts=F.zeroifnull("attempts"), reason=reason)
+    return outcomes.select("player_id", "player_name", *figures)
 
 
 def logged_pages(spark: SparkSession, input_dir: str) -> LoggedPages:
@@ -75,21 +86,26 @@ def logged_pages(spark: SparkSession, input_dir: str) -> LoggedPages:
 
 def recovered_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """``player_name`` and ``player_id`` of the unnamed shooters that the logged pages name."""
-    wanted = materialize(_wanted(spark, input_dir))
+    wanted = materialize(wanted_ids(spark, input_dir))
     return _recovered(look_up_names(wanted, logged_pages(spark, input_dir), DEFAULT_POLICY))
 
 
 def write_recovered_names(
     wanted: DataFrame, source: PageSource, policy: RetryPolicy, folder: str
 ) -> DataFrame:
-    """Look the ids up, and write and return the ``recovered`` names.
+    """Look the ids up, and write the outcome as :func:`write_resolved` does."""
+    return write_resolved(resolve_names(wanted, source, policy), folder)
+
+
+def write_resolved(resolved: DataFrame, folder: str) -> DataFrame:
+    """Write and return the ``recovered`` names.
 
     Beside them go the ``failed`` ids and a ``summary`` of how many ids were wanted and failed.
     """
-    resolved = materialize(resolve_names(wanted, source, policy))
+    resolved = materialize(resolved)
     summary = resolved.agg(*named(wanted_ids=F.count("*"), failed_ids=F.count("reason")))
     recovered, _, (ids, failures) = run_together(
-        wanted.sparkSession,
+        resolved.sparkSession,
         lambda: write_table(_recovered(resolved), join_path(folder, "recovered")),
         lambda: write_table(_failed(resolved), join_path(folder, "failed")),
         lambda: write_table(summary, join_path(folder, "summary")).first(),
@@ -115,7 +131,7 @@ def fetch_retry_outcomes(
     responses = read_table(spark, input_dir, "player_pages")
     if source is not None:
         ids = responses.select("player_id").distinct()
-        responses = source.responses(ids, _yields_name(), policy)
+        responses = source.responses(ids, yields_name(), policy)
     return _outcomes(responses, policy).select(
         "player_id",
         "attempts",
@@ -134,7 +150,7 @@ def recover_player_names(
 ) -> DataFrame:
     """Find the unnamed shooters, recover their names from profile pages and save a lookup."""
     return write_recovered_names(
-        _wanted(spark, input_dir),
+        wanted_ids(spark, input_dir),
         source or logged_pages(spark, input_dir),
         policy,
         join_path(output_folder(spark, output_dir), "names"),
@@ -144,7 +160,7 @@ def recover_player_names(
 def unresolved_player_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The unnamed shooters whose lookup failed, with the reason of the last attempt."""
     source = logged_pages(spark, input_dir)
-    return _failed(resolve_names(_wanted(spark, input_dir), source, DEFAULT_POLICY))
+    return _failed(resolve_names(wanted_ids(spark, input_dir), source, DEFAULT_POLICY))
 
 
 def live_page_fetch(
@@ -156,18 +172,20 @@ def live_page_fetch(
 ) -> DataFrame:
     """Request every unnamed shooter's page from the live site, and return how each lookup ended.
 
-    All responses are written to ``fetched_pages``, ready to be added to ``player_pages``.
+    All responses are written to ``fetched_pages``, ready to be added to ``player_pages``. They are
+    also kept in ``request_ledger``, so a run with the same ``output_dir`` sends no request again.
     """
-    responses = write_table(
-        site.responses(_wanted(spark, input_dir), _yields_name(), policy),
-        join_path(output_folder(spark, output_dir), "fetched_pages"),
-    )
+    output_dir = output_folder(spark, output_dir)
+    site = replace(site, ledger=site.ledger or join_path(output_dir, "request_ledger"))
+    responses = site.responses(wanted_ids(spark, input_dir), yields_name(), policy)
+    responses = write_table(responses, join_path(output_dir, "fetched_pages"))
     url = profile_url("player_id", site.base_url).alias("url")
     outcomes = _outcomes(responses, policy)
     return outcomes.select("player_id", url, "attempts", "status", "failure", "player_name")
 
 
-def _wanted(spark: SparkSession, input_dir: str) -> DataFrame:
+def wanted_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The shooters whose names are to be recovered."""
     return unnamed_shooters(read_table(spark, input_dir, "shot_buckets"), input_dir)
 
 

@@ -4,29 +4,26 @@ Either source answers with rows in the schema of ``player_pages``, so the jobs d
 same, and the result of a live run can be added to the log.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shotspark import league, schemas
-from shotspark.functions.values import is_true
-from shotspark.operators.columns import exclude_where, union_by_name
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.retries import (
-    CONNECTION_ERROR,
-    PASSING_FAILURES,
-    READ_TIMEOUT,
-    RetryPolicy,
-)
-from shotspark.storage import materialize
+from shotspark.operators.retries import CONNECTION_ERROR, READ_TIMEOUT, RetryPolicy
+from shotspark.sources.ledger import Ledger, Source
+from shotspark.storage import materialize, scratch_folder
 
+REQUEST_ORDER = ("fetched_at", "fetch_id")
 REQUEST_ERROR = "request_error"
 
 # The HTTP status, the kind of failure if there is no status, and the body.
@@ -34,11 +31,11 @@ Response = tuple[int | None, str | None, str | None]
 
 _FETCHED = schemas.struct(
     player_id=schemas.BIGINT,
-    failures=schemas.INT,
     finished=schemas.DOUBLE,
     status=schemas.INT,
     failure=schemas.STRING,
     html=schemas.STRING,
+    error=schemas.STRING,
 )
 
 
@@ -47,7 +44,12 @@ def profile_url(player_id: Column | str, base_url: str = league.PROFILE_URL) ->
     return F.concat(F.lit(base_url), player_id)
 
 
-class PageSource(Protocol):
+def page_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The ledger of profile requests at ``path``, which needn't exist yet."""
+    return Ledger(spark, path, "player_id", schemas.TABLES["player_pages"])
+
+
+class PageSource(Source, Protocol):
     """Anything that can answer requests for profile pages."""
 
     def responses(self, ids: DataFrame, usable: Column, policy: RetryPolicy) -> DataFrame:
@@ -56,14 +58,24 @@ class PageSource(Protocol):
 
 @dataclass(frozen=True)
 class LoggedPages:
-    """Replays a stored log of requests."""
+    """Replays a stored log of requests. A replay is free to repeat, so it needs no batches."""
 
     log: DataFrame
+    batch_requests: float = math.inf
 
     def responses(self, ids: DataFrame, usable: Column, policy: RetryPolicy) -> DataFrame:
         """Everything that the log holds for the ids."""
         return lookup_join(self.log, ids.select("player_id"), ["player_id"], "left_semi")
 
+    def answer(self, requests: DataFrame, attempt: int, policy: RetryPolicy) -> DataFrame:
+        """Each id's response with the number ``attempt``, or a failed connection if it has none."""
+        logged = self.responses(requests, F.lit(False), policy).dropDuplicates(["fetch_id"])
+        number = F.row_number().over(Window.partitionBy("player_id").orderBy(*REQUEST_ORDER))
+        chosen = logged.withColumn("number", number).where(F.col("number") == attempt)
+        failure = F.when(F.col("number").isNull(), CONNECTION_ERROR).otherwise(F.col("failure"))
+        answered = requests.join(chosen, "player_id", "left")
+        return answered.withColumns({"failure": failure, "error": F.lit(None)})
+
 
 def http_get(url: str, timeout_seconds: float) -> Response:
     """One request. A failure is returned and not raised, so that it can't stop other lookups."""
@@ -84,8 +96,9 @@ def http_get(url: str, timeout_seconds: float) -> Response:
 class LivePages:
     """Requests pages from a site, at most ``tasks`` times ``connections`` at a time.
 
-    Each attempt is one Spark job over the ids that still lack a usable page. Its responses are
-    stored before anything reads them, so only a failed task ever repeats a request.
+    Responses are stored in a ledger, a batch at a time, before anything reads them. Name its folder
+    as ``ledger`` to let a later run go on where this one stopped. If ``get`` raises an error, its
+    task sends no more requests, and all responses so far are stored before the crawl stops.
     """
 
     base_url: str = league.PROFILE_URL
@@ -93,31 +106,27 @@ class LivePages:
     connections: int = 4
     get: Callable[[str, float], Response] = http_get
     sleep: Callable[[float], None] = time.sleep
+    batch_requests: float = 2_000
+    ledger: str | None = None
 
     def responses(self, ids: DataFrame, usable: Column, policy: RetryPolicy) -> DataFrame:
         """Request every id until its page is usable or its attempts are spent."""
-        pending = ids.select("player_id", F.lit(0).alias("failures"), F.lit(0.0).alias("due"))
+        spark, ids = ids.sparkSession, materialize(ids.select("player_id"))
+        ledger = page_ledger(spark, self.ledger or scratch_folder(spark, "ledger"))
+        ledger.crawl(ids, self, usable, policy)
+        recorded = LoggedPages(ledger.entries().select(ledger.schema.names))
+        return recorded.responses(ids, usable, policy)
+
+    def answer(self, requests: DataFrame, attempt: int, policy: RetryPolicy) -> DataFrame:
+        """Request each id's page once, as soon as it is due."""
         fetch = partial(_fetch_partition, self.get, self.sleep, self.connections, policy)
-        attempts = []
-        for attempt in range(policy.attempts):
-            requests = pending.withColumn("url", profile_url("player_id", self.base_url))
-            fetched = materialize(
-                requests.repartition(self.tasks, "player_id")
-                .sortWithinPartitions("due")
-                .mapInPandas(fetch, _FETCHED)
-            )
-            attempts.append(fetched.withColumn("attempt", F.lit(attempt)))
-            before = F.col("failures")
-            after = before + is_true(F.col("failure").isin(*PASSING_FAILURES)).cast("int")
-            due = F.col("finished") + policy.total_wait(after) - policy.total_wait(before)
-            pending = exclude_where(fetched, usable).select(
-                "player_id", after.alias("failures"), due.alias("due")
-            )
         return (
-            union_by_name(attempts)
-            .withColumn("fetch_id", F.xxhash64("player_id", "attempt", "finished"))
+            requests.withColumn("url", profile_url("player_id", self.base_url))
+            .repartition(self.tasks, "player_id")
+            .sortWithinPartitions("due")
+            .mapInPandas(fetch, _FETCHED)
+            .withColumn("fetch_id", F.xxhash64("player_id", F.lit(attempt), "finished"))
             .withColumn("fetched_at", F.timestamp_seconds("finished"))
-            .select(schemas.TABLES["player_pages"].names)
         )
 
 
@@ -128,12 +137,22 @@ def _fetch_partition(
     policy: RetryPolicy,
     batches: Iterator[pd.DataFrame],
 ) -> Iterator[pd.DataFrame]:
-    def fetch(request: tuple) -> tuple:
-        if (wait := request.due - time.time()) > 0:
-            sleep(wait)
-        response = get(request.url, policy.timeout_seconds)
-        return request.player_id, request.failures, time.time(), *response
+    is_broken = Event()
+
+    def fetch(request: tuple) -> tuple | None:
+        if is_broken.is_set():
+            return None
+        try:
+            if (wait := request.due - time.time()) > 0:
+                sleep(wait)
+            response = get(request.url, policy.timeout_seconds)
+        except Exception as error:
+            # Failing the task would throw away the responses that it already has.
+            is_broken.set()
+            return request.player_id, time.time(), None, None, None, f"{request.url}: {error!r}"
+        return request.player_id, time.time(), *response, None
 
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
-            yield pd.DataFrame(pool.map(fetch, batch.itertuples()), columns=_FETCHED.names)
+            rows = filter(None, pool.map(fetch, batch.itertuples()))
+            yield pd.DataFrame(rows, columns=_FETCHED.names)

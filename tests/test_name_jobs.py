@@ -6,9 +6,10 @@ import pytest
 import requests
 
 from shotspark.operators.retries import RetryPolicy
-from shotspark.plans.names import recovery, sql, updates
+from shotspark.plans.names import crawling, recovery, sql, updates
 from shotspark.plans.shots.sql import FIRST_PLAYER_ROWS, SHOTS
-from shotspark.sources.pages import LivePages, http_get
+from shotspark.sources.ledger import CrawlStopped
+from shotspark.sources.pages import LivePages, http_get, page_ledger
 from shotspark.streaming.names import stream_latest_page_names
 from tests import brute_force
 from tests.comparing import assert_rows, run_sql
@@ -151,6 +152,55 @@ def test_a_live_lookup_retries_and_waits(spark, tmp_path):
     assert sorted(waits.read_text().split()) == ["2000", "2000", "4000"]
 
 
+@on_both_leagues
+def test_a_resumed_crawl_has_one_entry_per_request(spark, league_dir, tmp_path):
+    pages, expected = brute_force.responses_in_order(read_rows(league_dir, "player_pages")), []
+    silence = {"fetch_id": None, "status": None, "failure": "connection_error", "name": None}
+    for key in wanted_ids(league_dir):
+        answers = [page for page in pages if page["player_id"] == key] + [silence] * 3
+        for attempt, page in enumerate(answers[:3], 1):
+            expected.append((key, attempt, min(attempt, 2), *(page[name] for name in silence)))
+            if page["name"] is not None:
+                break
+    assert_rows(crawling.resume_name_crawl(spark, league_dir, str(tmp_path)), expected)
+
+    names = recovered(league_dir)
+    stored = {n: spark.read.parquet(f"{tmp_path}/name_crawl/{n}") for n in ("recovered", "failed")}
+    assert_rows(stored["recovered"], [(name, key) for key, name in names.items()])
+    assert stored["failed"].count() == len(wanted_ids(league_dir)) - len(names)
+
+
+def test_a_stopped_crawl_repeats_no_finished_request(spark, tmp_path):
+    calls, outage, page = tmp_path / "calls", tmp_path / "outage", name_page("Jo", "Ode")
+
+    def get(url, timeout_seconds):
+        answered = calls.read_text().split()
+        if outage.exists() and len(answered) >= 27:
+            raise OSError("the line is down")
+        with open(calls, "a") as log:
+            log.write(f"{url}\n")
+        return (200, None, page) if url in answered else (503, None, "busy")
+
+    calls.touch()
+    outage.touch()
+    buckets = [bucket(key, player_id=key) for key in range(20)]
+    league = write_league(tmp_path / "in", shot_buckets=buckets)
+    site = LivePages("test:", tasks=2, connections=1, get=get, batch_requests=10)
+    with pytest.raises(CrawlStopped, match="the line is down"):
+        recovery.live_page_fetch(spark, league, str(tmp_path), site=site)
+    ledger = page_ledger(spark, str(tmp_path / "request_ledger"))
+    assert 27 <= ledger.entries().count() == len(calls.read_text().split()) < 40
+
+    outage.unlink()
+    (tmp_path / "request_ledger" / "batch-cut").mkdir()
+    (tmp_path / "request_ledger" / "batch-cut" / "part-0.parquet").write_bytes(b"PAR1")
+    outcomes = recovery.live_page_fetch(spark, league, str(tmp_path), site=site)
+    assert_rows(outcomes.select("attempts", "player_name"), [(2, "Jo Ode")] * 20)
+    assert sorted(calls.read_text().split()) == sorted([f"test:{key}" for key in range(20)] * 2)
+    runs = ledger.entries().select("attempt", "run_no", "html").distinct()
+    assert_rows(runs, [(1, 1, "busy"), (2, 1, page), (2, 2, page)])
+
+
 @pytest.mark.parametrize(
     ("error", "failure"),
     [
