@@ -27,6 +27,7 @@ _MARKUP = "|".join(
         r"<[!?][^>]*+(?:>|\z)",
     ]
 )
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 def _paragraph_pattern(css_class: str) -> str:
@@ -50,8 +51,21 @@ def paragraphs_of_class(page: Column | str, css_class: str) -> Column:
     return F.array_remove(matches, "")
 
 
+def decode_references(text: str) -> str:
+    """The text with its character references decoded; one beyond Unicode gives U+FFFD.
+
+    Python refuses to read a number of thousands of digits, so long ones are shortened first.
+    """
+    return html.unescape(_LONG_REFERENCE.sub(_shortened, text))
+
+
+def _shortened(reference: re.Match) -> str:
+    # Eight digits are beyond Unicode already.
+    return "&#0" + reference[1].lstrip("0")[:8]
+
+
 def _decode_pieces(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda pieces: "".join(map(html.unescape, pieces)), na_action="ignore")
+    return texts.map(lambda pieces: "".join(map(decode_references, pieces)), na_action="ignore")
 
 
 def element_text(element: Column) -> Column:

@@ -153,3 +153,9 @@ def test_long_and_hostile_pages_take_linear_time(spark):
     started = time.monotonic()
     assert evaluate(spark, first_paragraph, pages) == [(1, "A")] * len(pages)
     assert time.monotonic() - started < 30
+
+
+def test_a_reference_of_any_length_is_decoded(spark):
+    references = [f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;", "&#x" + "f" * 5_000, "&#0000000000"]
+    found = evaluate(spark, first_paragraph, [f"<p class=Name>{each}!</p>" for each in references])
+    assert [text for _, text in found] == ["\ufffd!", "A!", "\ufffd!", "\ufffd!"]
