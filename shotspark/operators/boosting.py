@@ -99,10 +99,11 @@ class BoostedTrees:
         chance = vector_to_array(F.col("_chances"))[1]
         return scored.withColumn(name, chance).drop("_vector", "_chances")
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each ``feature`` with its ``importance``: its percentage of the gain over all splits."""
+    def importances(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
+        """Each ``feature``, by its column or ``names``, and its ``importance`` in percent."""
         shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
-        rows = [(name, 100.0 * share) for name, share in zip(self.features, shares, strict=True)]
+        percent = [100.0 * share for share in shares]
+        rows = zip(names or self.features, percent, strict=True)
         schema = schemas.struct(feature=schemas.STRING, importance=schemas.DOUBLE)
         return small_table(spark, rows, schema)
 

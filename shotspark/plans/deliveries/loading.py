@@ -35,6 +35,7 @@ from shotspark.storage import (
 )
 
 _STORED_COLUMNS = ("source_file", *schemas.SHOT_COUNTS.names)
+_BOOKKEEPING = ("labels_known", "row_id", "shot_no")
 
 
 def clean_raw_folder(
@@ -56,22 +57,33 @@ def carry_extra_columns(
     Extras stay text, and are columns of all three outputs. A shot without any is returned once,
     with a null ``column_name`` and ``extra_value``.
     """
-    files = shot_folder(spark, input_dir)
-    undeclared = header_names(files).where(~F.col("column_name").isin(schemas.SHOT_COUNTS.names))
-    extras = {f"extra_{i}": name for i, (name, _) in enumerate(sorted(undeclared.collect()))}
-    merged = clean_files(files, input_dir, output_folder(spark, output_dir), extras)
+    merged, extras = clean_with_extras(spark, input_dir, output_folder(spark, output_dir))
     cells = F.arrays_zip(
         string_array(extras.values()).alias("column_name"),
         F.array(*extras).cast("array<string>").alias("extra_value"),
     )
     filled = F.filter(cells, lambda cell: cell["extra_value"].isNotNull())
-    return merged.select("*", F.inline_outer(filled)).drop(*extras)
+    return merged.select("*", F.inline_outer(filled)).drop(*extras, *_BOOKKEEPING)
+
+
+def clean_with_extras(
+    spark: SparkSession, input_dir: str, output_dir: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """The merged shots with all their stored columns, and the headers of the undeclared ones."""
+    files = shot_folder(spark, input_dir)
+    undeclared = header_names(files).where(~F.col("column_name").isin(schemas.SHOT_COUNTS.names))
+    extras = {f"extra_{i}": name for i, (name, _) in enumerate(sorted(undeclared.collect()))}
+    return _write_cleaned(files, input_dir, output_dir, extras), extras
+
+
+def clean_files(files: CsvFiles, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the cleaning run's tables and return the merged shots."""
+    return _write_cleaned(files, input_dir, output_dir, NO_EXTRAS).drop(*_BOOKKEEPING)
 
 
-def clean_files(
-    files: CsvFiles, input_dir: str, output_dir: str, extras: Mapping[str, str] = NO_EXTRAS
+def _write_cleaned(
+    files: CsvFiles, input_dir: str, output_dir: str, extras: Mapping[str, str]
 ) -> DataFrame:
-    """Write the cleaning run's tables and return the merged shots. ``extras`` maps to headers."""
     spark, headers = files.files.sparkSession, _distinct_headers(extras)
     with scratch_scope(spark):
         records = parse_once(files, numbered=True, extras=extras)
@@ -84,7 +96,7 @@ def clean_files(
             lambda: stored_shots(output_dir, headers).write(shots),
             lambda: stored_merged(output_dir, headers).write(recode_shots(shots)),
         )
-    return merged.drop("labels_known", "row_id", "shot_no")
+    return merged
 
 
 def _distinct_headers(extras: Mapping[str, str]) -> dict[str, str]:

@@ -29,14 +29,19 @@ from shotspark.plans.shots.counts import make_rates
 from shotspark.plans.shots.positions import season_positions
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, DOUBLE, STRING, struct, typed
-from shotspark.storage import join_path, materialize, output_folder, small_table, write_table
+from shotspark.storage import (
+    join_path,
+    materialize,
+    materialize_measured,
+    output_folder,
+    small_table,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
 SETTINGS = BoostingSettings(seed=SEED)
 CHANCE_BANDS = 20
-# The trees tell at most so many groups of archetypes apart, however many archetypes there are.
-ARCHETYPE_GROUPS = 32
 
 _SUMMARY = struct(**typed("input_rows input_columns train_rows test_rows", BIGINT), accuracy=DOUBLE)
 _COMPARISON = struct(feature_set=STRING, **typed("train_rows test_rows", BIGINT), accuracy=DOUBLE)
@@ -192,25 +197,34 @@ def shot_feature_importance(
     return _ranked_importances(spark, experiment.train(settings))
 
 
-def _archetype_groups(training: DataFrame) -> DataFrame:
-    """A ``group`` per archetype; if there are too many, those with like make rates share one."""
+def _archetype_groups(training: DataFrame, groups: int) -> DataFrame:
+    """A ``category`` for each archetype, which those with like make rates share."""
     rate = (F.count_if(F.col("result") == league.MAKE) + 1) / (F.count("*") + 2)
     rates = materialize(training.groupBy("cluster").agg(rate.alias("rate")))
     count = rates.count()
     placed = number_rows(rates, ["rate", "cluster"], "place", at_most=count)
-    return placed.selectExpr("cluster", f"place * {ARCHETYPE_GROUPS} DIV {count or 1} AS `group`")
+    return placed.selectExpr("cluster", f"place * {groups} DIV {count or 1} AS category")
 
 
 def shot_model_with_archetypes(
-    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS
+    spark: SparkSession, input_dir: str, settings: BoostingSettings = SETTINGS, groups: int = 0
 ) -> DataFrame:
-    """Held-out accuracy without and with the shooter's archetype, on the same split."""
+    """Held-out accuracy without and with the shooter's archetype, on the same split.
+
+    Every archetype is a category of its own. If there are too many for each to be learned, ask for
+    a number of ``groups``: archetypes with like make rates in training then share one.
+    """
     archetypes = with_archetypes(with_scores(read_seasons(spark, input_dir)))
-    positions = materialize(season_positions(archetypes, "cluster"))
+    positions = season_positions(archetypes, "cluster")
+    positions, seen = materialize_measured(positions, clusters=F.max("cluster"))
     matrix = training_matrix(spark, input_dir, positions)
     holdout = hold_out(matrix, MATRIX_KEY, TEST_SHARE, SEED)
-    grouped = lookup_join(matrix, _archetype_groups(matrix.where(~holdout.is_test)), ["cluster"])
-    experiment = Experiment.count(grouped.fillna(ARCHETYPE_GROUPS // 2, "group"), holdout, "group")
+    if groups:
+        categories = _archetype_groups(matrix.where(~holdout.is_test), groups)
+        matrix = lookup_join(matrix, categories, ["cluster"]).fillna(groups // 2, "category")
+    else:
+        matrix = matrix.withColumn("category", F.col("cluster") - 1)
+    experiment = Experiment.count(matrix, holdout, "category")
 
     def trial(name: str, categories: Mapping[str, int]) -> tuple:
         right = experiment.accuracy(experiment.train(settings, categories))
@@ -219,7 +233,7 @@ def shot_model_with_archetypes(
     rows = run_together(
         spark,
         partial(trial, "positions", {}),
-        partial(trial, "positions_and_archetypes", {"group": ARCHETYPE_GROUPS}),
+        partial(trial, "positions_and_archetypes", {"category": groups or seen["clusters"] or 0}),
     )
     return small_table(spark, rows, _COMPARISON)
 

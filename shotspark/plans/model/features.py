@@ -1,17 +1,17 @@
 """The shot model's features, derived from what the input columns hold and not from a fixed list."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark import league
 from shotspark.functions.text import parse_decimal
 from shotspark.functions.values import all_of, named, ratio_or_zero, recode, sum_where
-from shotspark.operators.encoding import indicator_categories
 from shotspark.operators.expand import repeat_rows
-from shotspark.operators.joins import lookup_join
-from shotspark.plans.model.matrix import MATRIX_KEY
+from shotspark.plans.model.matrix import MATRIX_KEY, by_result
 from shotspark.plans.shots.cleaning import LABEL_CODES
 from shotspark.plans.shots.counts import by_shot_type
 from shotspark.plans.shots.positions import positioned_buckets
@@ -19,75 +19,119 @@ from shotspark.storage import join_path, materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
+# The inputs that every shot table has.
+INPUTS = ("pos", "quarter", "attempt_type", *league.LABEL_COLUMNS)
 _CENTRE = f"pos_{league.CENTRE}"
 
 
+@dataclass(frozen=True)
+class TypedFeatures:
+    """How ``inputs``, which are texts by name, become features.
+
+    An input is numeric if all its values are decimals, so one unknown label makes a context column
+    text. Over the rows without a null input, a numeric one is scaled from 0 to 1, and a text one
+    gives an indicator for each value but its first. ``pos`` is always text, and ``pos_C`` is set
+    wherever no guard's or forward's indicator is.
+
+    ``census`` counts the rows of each value. It stays a table, so an input may have any number of
+    values; only one row per input, in ``kinds``, is needed to encode.
+    """
+
+    inputs: Mapping[str, Column]
+    census: DataFrame
+    kinds: Mapping[str, Row]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, inputs: Mapping[str, Column], weight: Column) -> "TypedFeatures":
+        """Find the inputs' types and ranges, from rows that each stand for ``weight`` shots."""
+        cells = [F.struct(*named(input=name, category=text)) for name, text in inputs.items()]
+        counted = named(weight=weight, complete=_is_complete(inputs))
+        values = rows.select(*counted, F.inline(F.array(*cells))).where("category IS NOT NULL")
+        complete_rows = sum_where("weight", F.col("complete"))
+        counts = named(all_rows=F.sum("weight"), complete_rows=complete_rows)
+        census = materialize(values.groupBy("input", "category").agg(*counts))
+
+        number, remains = parse_decimal(F.col("category")), F.col("complete_rows") > 0
+        kinds = census.groupBy("input").agg(
+            F.bool_and(number.isNotNull() & (F.col("input") != "pos")).alias("numeric"),
+            *named(low=F.min(F.when(remains, number)), high=F.max(F.when(remains, number))),
+            F.min(F.when(remains, F.col("category"))).alias("first"),
+        )
+        without_values = dict.fromkeys(inputs, Row(numeric=False, first=None))
+        return cls(inputs, census, without_values | {kind.input: kind for kind in kinds.collect()})
+
+    @property
+    def is_complete(self) -> Column:
+        """Whether a row has no null input."""
+        return _is_complete(self.inputs)
+
+    def encoded(self) -> Column:
+        """An array of each ``feature`` of a complete row whose ``value`` isn't 0."""
+        features = F.concat(*(self._features(name, text) for name, text in self.inputs.items()))
+        return F.filter(features, lambda feature: feature["value"] != 0)
+
+    def totals(self) -> DataFrame:
+        """Each ``feature`` and its ``input``, with its ``total`` and its ``nonzero_rows``."""
+        options = (
+            F.when(F.col("input") == name, self._features(name, F.col("category")))
+            for name in self.inputs
+        )
+        values = self.census.where("complete_rows > 0").select("*", F.inline(F.coalesce(*options)))
+        rows, value = F.col("complete_rows"), F.col("value")
+        sums = named(total=F.sum(rows * value), nonzero_rows=sum_where(rows, value != 0))
+        return values.groupBy("feature").agg(F.min("input").alias("input"), *sums)
+
+    def write_report(self, path: str) -> None:
+        """Write and log each input's type, and its numbers of rows and of features."""
+        types = {name: "numeric" if kind.numeric else "text" for name, kind in self.kinds.items()}
+        sums = {name: F.sum(name) for name in ("all_rows", "complete_rows")}
+        kind = recode("input", types).alias("type")
+        inputs = self.census.groupBy("input", kind).agg(*named(**sums))
+        features = self.totals().groupBy("input").agg(F.count("*").alias("features"))
+        for row in write_table(inputs.join(features, "input", "left").fillna(0), path).collect():
+            log.info("%s", row)
+
+    def _features(self, name: str, text: Column) -> Column:
+        def feature(label: Column | str, value: Column) -> Column:
+            return F.struct(*named(feature=label, value=value.cast("double")))
+
+        kind = self.kinds[name]
+        if kind.numeric:
+            # Halves keep the widest range finite.
+            low, high = (F.lit(end).cast("double") / 2 for end in (kind.low, kind.high))
+            number = text.try_cast("double") / 2
+            return F.array(feature(name, ratio_or_zero(number - low, high - low)))
+        label = F.concat(F.lit(f"{name}_"), text)
+        has_indicator = ~text.eqNullSafe(kind.first) & (label != _CENTRE)
+        features = [F.when(has_indicator, feature(label, F.lit(1)))]
+        if name == "pos":
+            is_listed = has_indicator & text.isin(*league.GUARDS_AND_FORWARDS)
+            features.append(feature(_CENTRE, ~is_listed))
+        return F.array_compact(F.array(*features))
+
+
+def _is_complete(inputs: Mapping[str, Column]) -> Column:
+    return all_of(text.isNotNull() for text in inputs.values())
+
+
 def encode_features_by_type(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each complete shot's non-zero features: numeric inputs scaled, and text ones as indicators.
 
-    An input is numeric if all its values are decimals, so one unknown label makes a context column
-    text. ``pos_C`` is set wherever no guard's or forward's indicator is. Each input's type and its
-    numbers of rows and features are written to ``feature_inputs``.
+    :class:`TypedFeatures` has the rules. Each input's type and its numbers of rows and features are
+    written to ``feature_inputs``.
     """
-    inputs = {
-        "pos": F.col("pos"),
-        "quarter": F.col("period").cast("string"),
-        "attempt_type": F.col("attempt_type").cast("string"),
-        **{name: recode(name, codes, keep_unmapped=True) for name, codes in LABEL_CODES.items()},
-    }
-    cells = [F.struct(*named(input=name, category=text)) for name, text in inputs.items()]
-    complete = all_of(text.isNotNull() for text in inputs.values()).alias("complete")
+    codes = {name: recode(name, known, keep_unmapped=True) for name, known in LABEL_CODES.items()}
     counts = by_shot_type(positioned_buckets(spark, input_dir))
-    kept = "row_id", "attempt_type", "season_row_id", "makes", "shots"
-    values = counts.select(*kept, complete, F.inline(F.array(*cells))).where("category IS NOT NULL")
-
-    # Everything about a feature follows from its input's distinct values, which are few.
-    census = values.groupBy("input", "category").agg(
-        *named(all_rows=F.sum("shots"), complete_rows=sum_where("shots", F.col("complete")))
-    )
-    features = materialize(_features_by_value(materialize(census)))
-    path = join_path(output_folder(spark, output_dir), "feature_inputs")
-    for row in write_table(_report(features), path).collect():
-        log.info("%s", row)
-
-    encoded = features.select("input", "category", F.inline("features")).where("value != 0")
-    shots = lookup_join(values.where("complete"), encoded, ["input", "category"], "inner")
-    results = f"stack(2, '{league.MAKE}', makes, '{league.MISS}', shots - makes) AS (result, times)"
-    shots = repeat_rows(shots.selectExpr("*", results), "times", "shot_no")
-    return shots.select(*MATRIX_KEY, "feature", "value")
+    counts = counts.withColumns(codes).withColumnRenamed("period", "quarter")
+    inputs = {name: F.col(name).cast("string") for name in INPUTS}
+    features = TypedFeatures.fit(counts, inputs, F.col("shots"))
+    features.write_report(join_path(output_folder(spark, output_dir), "feature_inputs"))
 
-
-def _features_by_value(census: DataFrame) -> DataFrame:
-    """Add whether each value's input is ``numeric``, and the ``features`` that the value gives."""
-    census = census.withColumn("number", parse_decimal(F.col("category")))
-    number, remains, is_pos = F.col("number"), F.col("complete_rows") > 0, F.col("input") == "pos"
-    ranges = census.groupBy("input").agg(
-        F.bool_and(number.isNotNull() & ~is_pos).alias("numeric"),
-        *named(low=F.min(F.when(remains, number)), high=F.max(F.when(remains, number))),
-    )
-    indicator = F.concat_ws("_", "input", "category")
-    indicators = indicator_categories(census.where(remains)).withColumn("indicator", indicator)
-    rows = lookup_join(census, ranges, ["input"]).join(indicators, ["input", "category"], "left")
-
-    scaled = ratio_or_zero(number - F.col("low"), F.col("high") - F.col("low"))
-    own = F.when(F.col("numeric"), F.struct(*named(feature=F.col("input"), value=scaled)))
-    has_indicator = F.col("indicator").isNotNull() & (F.col("indicator") != _CENTRE)
-    own = own.when(has_indicator, F.struct(*named(feature=F.col("indicator"), value=1.0)))
-    is_centre = is_pos & ~(has_indicator & F.col("category").isin(*league.GUARDS_AND_FORWARDS))
-    centre = F.when(is_centre, F.struct(*named(feature=_CENTRE, value=1.0)))
-    return rows.withColumn("features", F.when(remains, F.array_compact(F.array(own, centre))))
-
-
-def _report(features: DataFrame) -> DataFrame:
-    is_numeric = F.bool_and("numeric")
-    indicators = F.count_if(F.col("indicator") != _CENTRE) + (F.col("input") == "pos").cast("int")
-    return features.groupBy("input").agg(
-        F.when(is_numeric, "numeric").otherwise("text").alias("type"),
-        *named(all_rows=F.sum("all_rows"), complete_rows=F.sum("complete_rows")),
-        F.when(is_numeric, 1).otherwise(indicators).alias("features"),
-    )
+    encoded = counts.where(features.is_complete).select("*", F.inline(features.encoded()))
+    shots = repeat_rows(by_result(encoded), "shots", "shot_no")
+    return shots.select(*MATRIX_KEY, "feature", "value")
 
 
 JOBS = (encode_features_by_type,)

@@ -62,6 +62,13 @@ def matched_counts(buckets: DataFrame, input_dir: str, positions: DataFrame) ->
     return _with_positions(counts, by_id, ["year", "player_id"]).drop("player_id")
 
 
+def by_result(counts: DataFrame) -> DataFrame:
+    """In place of ``makes`` and ``shots``, a row with the ``shots`` of each ``result`` in them."""
+    both = f"stack(2, '{league.MAKE}', makes, '{league.MISS}', shots - makes) AS (result, times)"
+    rows = counts.selectExpr("*", both).where("times > 0").drop("makes", "shots")
+    return rows.withColumnRenamed("times", "shots")
+
+
 def expand_counts(counts: DataFrame) -> DataFrame:
     """One row per shot of :func:`matched_counts`, with its ``result`` and ``shot_no``."""
     pair, names = CountPair(None, "makes", "shots"), ("_pair", "result", "shot_no")

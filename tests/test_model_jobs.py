@@ -1,18 +1,23 @@
 """The shot model, judged by its held-out accuracy against a majority vote."""
 
 import math
+from itertools import permutations, product
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from shotspark import schemas
 from shotspark.operators.boosting import BoostedTrees, BoostingSettings
-from shotspark.plans.model import evaluation, scoring, sql, tuning
+from shotspark.operators.shapley import shapley_effects
+from shotspark.plans.model import delivered, evaluation, explaining, scoring, sql, tuning
+from shotspark.plans.model.features import INPUTS
 from shotspark.plans.model.matrix import FEATURES, MATRIX_KEY, shot_train_test_split
 from shotspark.plans.shots.sql import SHOT_SEQUENCE_NUMBERS
 from shotspark.streaming.models import stream_score_shots
 from tests.comparing import assert_rows, run_sql
-from tests.leagues import bucket, planted_tables, write_league
+from tests.leagues import HEADER, bucket, csv_line, planted_tables, shot_file, write_league
 
 KEY = list(MATRIX_KEY)
 GROUP = ["attempt_type", "close_def_dist_scaled"]
@@ -148,6 +153,107 @@ def test_a_signal_that_only_the_archetype_carries_is_learned(spark, tmp_path):
     assert plain.accuracy < 0.56 and richer.accuracy > 0.85
 
 
+@pytest.mark.parametrize(("groups", "categories"), [(0, 40), (8, 8)])
+def test_each_of_forty_archetypes_is_a_category(spark, tmp_path, monkeypatch, groups, categories):
+    def by_row_id(scored):
+        return scored.withColumn("cluster", (scored.row_id + 1).cast("int"))
+
+    def watched(examples, settings, codes):
+        for name, count in codes.items():
+            learned.append((count, examples.select(name).distinct().count()))
+        return train(examples, settings, codes)
+
+    train, learned = evaluation.train_classifier, []
+    monkeypatch.setattr(evaluation, "with_archetypes", by_row_id)
+    monkeypatch.setattr(evaluation, "train_classifier", watched)
+    season = {"pos": "PG", "g": 50, "year": 2024}
+    tables = {
+        "players": [{"line_no": n, "player_id": n, "player_name": f"P{n}"} for n in range(40)],
+        "player_seasons": [season | {"row_id": n, "player": f"P{n}"} for n in range(40)],
+        "shot_buckets": [
+            bucket(n, player_id=n, u10_ft_fg2a=30, u10_ft_fg2m=30 * (n % 2)) for n in range(40)
+        ],
+    }
+    folder, settings = write_league(tmp_path, **tables), BoostingSettings(trees=2)
+    trials = evaluation.shot_model_with_archetypes(spark, folder, settings, groups)
+    plain, richer = sorted(trials.collect())
+    assert learned == [(categories, categories)] and plain.accuracy < 0.6 and richer.accuracy == 1
+
+
+def test_every_situation_is_explained(spark, planted_league, matrix):
+    cells = explaining.explain_shot_chances(spark, planted_league).toPandas()
+    factors = list(explaining.FACTORS)
+    assert len(cells) == cells[factors].nunique().prod() == len(cells.groupby(factors))
+    assert (cells.shots.sum(), cells.makes.sum()) == (len(matrix), matrix.made.sum())
+    effects = cells[[f"{name}_effect" for name in factors]]
+    assert_allclose(cells.base_chance + effects.sum(axis=1), cells.p_make)
+    assert_allclose(cells.base_chance, np.average(cells.p_make, weights=cells.shots))
+    assert effects.abs().mean().idxmax() == "attempt_type_effect"
+
+    errors = cells.makes * (1 - cells.p_make) ** 2 + (cells.shots - cells.makes) * cells.p_make**2
+    by_group = (matrix.made - matrix.groupby(GROUP).made.transform("mean")) ** 2
+    assert errors.sum() / len(matrix) <= by_group.mean() + 0.005
+
+
+def test_shapley_values_are_the_mean_gains_over_all_orders(spark):
+    draw, factors = np.random.default_rng(0), ["a", "b", "c", "d"]
+    cells = pd.DataFrame(product(range(3), "xy", [0.5], "éZa"), columns=factors)
+    cells = cells.assign(value=draw.random(len(cells)), weight=draw.integers(3, size=len(cells)))
+    model = cells.set_index(factors).value
+
+    def worth(row, fixed):
+        changed = cells.assign(**{name: row[name] for name in fixed}).set_index(factors).index
+        return np.average(model[changed], weights=cells.weight)
+
+    explained = shapley_effects(spark.createDataFrame(cells), factors, "value", "weight").collect()
+    assert len(explained) == len(cells)
+    for row in explained[::4]:
+        for name in factors:
+            earlier = [order[: order.index(name)] for order in permutations(factors)]
+            gains = [worth(row, [*fixed, name]) - worth(row, fixed) for fixed in earlier]
+            assert row[f"{name}_effect"] == pytest.approx(np.mean(gains))
+
+
+def test_undeclared_columns_reach_the_model(spark, tmp_path):
+    # Made-up deliveries in which only the extra column "wind" tells a make from a miss.
+    columns = [*schemas.SHOT_COUNTS.names, "wind", "note", "unused"]
+    lines = [
+        csv_line(columns[:-3], player_id=n % 2, u10_ft_fg2m=int(n % 10 < 4)) + f",{n % 10},n{n},NA"
+        for n in range(600)
+    ]
+    seasons = [
+        {"row_id": n, "player": f"P{n}", "pos": pos, "g": 50, "year": 2024}
+        for n, pos in enumerate(["C", "PG"])
+    ]
+    folder = write_league(
+        tmp_path / "in",
+        shot_files=[
+            shot_file("2023-24_reg_a.csv", ",".join(columns), *lines),
+            shot_file("2023-24_reg_b.csv", HEADER, csv_line(), "cut"),
+            shot_file("2023-24_po_a.csv", f"{HEADER},series", f"{csv_line()},7"),
+        ],
+        players=[{"line_no": n, "player_id": n, "player_name": f"P{n}"} for n in (0, 1)],
+        player_seasons=seasons,
+    )
+    settings = BoostingSettings(trees=2)
+    result = delivered.raw_folder_shot_model(spark, folder, str(tmp_path), settings).toPandas()
+    result = result.sort_values("rank").set_index("feature")
+    means = {name: 0 for name in INPUTS[1:]} | {f"note_n{n}": 1 / 600 for n in range(1, 600)}
+    means |= dict.fromkeys(["wind", "pos_C", "pos_PG"], 0.5)
+    assert result.mean_value.to_dict() == pytest.approx(means)
+    assert list(result.index) == ["wind", *sorted(result.index[1:])]
+    assert list(result["rank"]) == list(range(1, 609)) and result.input_column["note_n7"] == "note"
+    assert result.importance.sum() == result.importance["wind"] == pytest.approx(100)
+    assert set(zip(result.train_rows, result.test_rows, result.accuracy)) == {(480, 120, 1)}
+
+    def written(name):
+        return spark.read.parquet(str(tmp_path / "typed_model" / name))
+
+    assert_rows(written("summary"), [(601, 600, 480, 120, 1.0)])
+    assert written("predictions").where("prediction = result AND size(features) > 0").count() == 120
+    assert dict(written("feature_inputs").select("input", "type").collect())["wind"] == "numeric"
+
+
 def test_tuning_keeps_games_whole_and_the_last_fold_out(spark, tmp_path):
     tables = planted_tables()
     games = {row["row_id"]: row["row_id"] % 23 - 9 for row in tables["shot_buckets"]}
