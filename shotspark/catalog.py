@@ -30,9 +30,13 @@ def summary(job: Job) -> str:
 
 
 def options_of(job: Job) -> dict[str, Any]:
-    """The job's plain options with their defaults, including the fields of its settings objects."""
+    """The job's plain options with their defaults, including the fields of its settings objects.
+
+    A list of names is one text, with commas between them.
+    """
     options = {}
     for name, default in _defaults(job).items():
+        default = ",".join(default) if _is_names(default) else default
         options |= vars(default) if is_dataclass(default) else {name: default}
     return {name: value for name, value in options.items() if isinstance(value, int | float | str)}
 
@@ -44,11 +48,17 @@ def arguments_for(job: Job, options: Mapping[str, Any]) -> dict[str, Any]:
         if is_dataclass(default):
             changes = {field: options[field] for field in vars(default) if field in options}
             arguments[name] = replace(default, **changes)
+        elif name in options and _is_names(default):
+            arguments[name] = tuple(filter(None, options[name].split(",")))
         elif name in options:
             arguments[name] = options[name]
     return arguments
 
 
+def _is_names(value: Any) -> bool:
+    return isinstance(value, tuple) and all(isinstance(each, str) for each in value)
+
+
 def _defaults(job: Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}

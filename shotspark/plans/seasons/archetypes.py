@@ -1,5 +1,7 @@
 """Archetypes: Ward clusters of the eligible player seasons on their principal components."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shotspark.operators.joins import lookup_join
 from shotspark.operators.ward import WardMethod, cut_tree, ward_clusters, ward_tree
 from shotspark.plans.seasons.components import SCORES, fit_components, with_scores
 from shotspark.plans.seasons.eligibility import IDENTITY, PlayerSeasons, read_seasons
+from shotspark.plans.seasons.profiling import prune_correlated_features
 from shotspark.plans.shots.positions import MATCH_KEY, position_group, shooter_totals
 from shotspark.plans.stages import run_together
 from shotspark.sources.csv_table import CsvTable
@@ -62,23 +65,56 @@ def player_archetypes(
     output_dir: str | None = None,
     height: float = CUT_HEIGHT,
     method: WardMethod = APPROXIMATE,
+    drop: Sequence[str] = league.REDUNDANT_FEATURES,
 ) -> DataFrame:
     """Give every eligible season its archetype, by Ward linkage cut at a fixed height.
 
-    Under ``archetypes`` it writes the labelled ``rows`` as CSV, the kept ``features`` and the
-    ``funnel`` of row counts.
+    The features in ``drop`` take no part. Under ``archetypes`` it writes the labelled ``rows`` as
+    CSV, the kept ``features`` and the ``funnel`` of row counts.
     """
-    folder = join_path(output_folder(spark, output_dir), "archetypes")
-    seasons = read_seasons(spark, input_dir)
+    seasons = read_seasons(spark, input_dir, drop)
+    _, stored = _cluster_and_write(seasons, output_folder(spark, output_dir), height, method)
+    return stored.select(*IDENTITY, "cluster")
+
+
+def auto_pruned_archetypes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    height: float = CUT_HEIGHT,
+    method: WardMethod = APPROXIMATE,
+) -> DataFrame:
+    """Archetypes without the features that correlation pruning drops, with each season's scores.
+
+    The outputs are those of :func:`player_archetypes`. Every row names the dropped features and
+    the kept ones.
+    """
+    pruning = prune_correlated_features(spark, input_dir).collect()
+    drop = [row.feature for row in pruning if not row.kept]
+    seasons = read_seasons(spark, input_dir, drop)
+    labelled, _ = _cluster_and_write(seasons, output_folder(spark, output_dir), height, method)
+    lists = {"dropped_features": drop, "kept_features": seasons.features}
+    texts = named(**{name: ",".join(sorted(features)) for name, features in lists.items()})
+    return labelled.select("row_id", "player", "year", *SCORES, *texts, "cluster")
+
+
+def _cluster_and_write(
+    seasons: PlayerSeasons, output_dir: str, height: float, method: WardMethod
+) -> tuple[DataFrame, DataFrame]:
+    """The eligible rows with their scores and cluster, and the labelled table as it was stored."""
+    spark, folder = seasons.rows.sparkSession, join_path(output_dir, "archetypes")
     kept = small_table(spark, enumerate(seasons.features), _KEPT_FEATURES).coalesce(1)
-    table = _labelled_table(folder, seasons)
-    labelled, *_ = run_together(
+
+    def cluster() -> tuple[DataFrame, DataFrame]:
+        rows = ward_clusters(with_scores(seasons), "row_id", SCORES, height=height, method=method)
+        return rows, _labelled_table(folder, seasons).write(rows)
+
+    return run_together(
         spark,
-        lambda: table.write(with_archetypes(with_scores(seasons), height, method)),
+        cluster,
         lambda: write_table(kept, join_path(folder, "features")),
         lambda: write_table(seasons.funnel(), join_path(folder, "funnel")),
-    )
-    return labelled.select(*IDENTITY, "cluster")
+    )[0]
 
 
 def archetypes_by_count(
@@ -176,6 +212,7 @@ def ward_exact_cut(spark: SparkSession, input_dir: str, cell_rows: int = CELL_RO
 
 JOBS = (
     player_archetypes,
+    auto_pruned_archetypes,
     archetypes_by_count,
     archetype_profiles,
     archetype_position_mix,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shotspark import league
 from shotspark.functions.values import all_finite, all_of, finite, is_true, named
-from shotspark.operators.columns import melt
+from shotspark.operators.columns import SchemaError, melt
 from shotspark.operators.ordering import preview
 from shotspark.operators.profile import variance_test, varying_columns
 from shotspark.operators.scaling import Scaler
@@ -43,11 +43,18 @@ class PlayerSeasons:
 
     rows: DataFrame
     features: Sequence[str]
+    candidates: Sequence[str] = league.CANDIDATE_FEATURES
 
     @classmethod
-    def select_features(cls, rows: DataFrame) -> "PlayerSeasons":
-        """Keep the candidate features that vary enough over these rows."""
-        return cls(rows, varying_columns(rows, league.CANDIDATE_FEATURES, MIN_VARIANCE))
+    def select_features(
+        cls, rows: DataFrame, drop: Sequence[str] = league.REDUNDANT_FEATURES
+    ) -> "PlayerSeasons":
+        """Of the features outside ``drop``, keep those that vary enough over these rows."""
+        if unknown := sorted(set(drop) - set(league.FEATURES)):
+            raise SchemaError(f"no such features to drop: {', '.join(unknown)}")
+        candidates = [name for name in league.FEATURES if name not in drop]
+        kept = varying_columns(rows, candidates, MIN_VARIANCE) if candidates else []
+        return cls(rows, kept, candidates)
 
     @property
     def is_eligible(self) -> Column:
@@ -69,15 +76,17 @@ class PlayerSeasons:
         survivors = map(F.count_if, accumulate(tests.values(), operator.and_))
         steps = []
         for step, (stage, rows) in enumerate(zip(tests, survivors, strict=True), start=1):
-            features = league.CANDIDATE_FEATURES if stage == "candidates" else self.features
+            features = self.candidates if stage == "candidates" else self.features
             fields = named(step=step, stage=stage, row_count=rows, feature_count=len(features))
             steps.append(F.struct(*fields))
         return self.rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
-def read_seasons(spark: SparkSession, input_dir: str) -> PlayerSeasons:
+def read_seasons(
+    spark: SparkSession, input_dir: str, drop: Sequence[str] = league.REDUNDANT_FEATURES
+) -> PlayerSeasons:
     """All player seasons, with their features selected."""
-    return PlayerSeasons.select_features(read_table(spark, input_dir, "player_seasons"))
+    return PlayerSeasons.select_features(read_table(spark, input_dir, "player_seasons"), drop)
 
 
 def variance_selection(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Components, segments and archetypes against NumPy."""
 
 import csv
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -8,17 +9,26 @@ import pytest
 from numpy.testing import assert_allclose
 
 from shotspark import league
+from shotspark.operators.columns import SchemaError
 from shotspark.operators.kmeans import Centres
 from shotspark.operators.ward import WardMethod
-from shotspark.plans.seasons import archetypes, centroids, components, profiling, segments
+from shotspark.plans.seasons import (
+    archetypes,
+    centroids,
+    components,
+    profiling,
+    segments,
+    transitions,
+)
 from shotspark.plans.shots.sql import SHOTS_WITH_POSITIONS
 from shotspark.streaming.models import stream_assign_segments
 from tests import brute_force
-from tests.comparing import run_sql
+from tests.comparing import assert_rows, run_sql
 from tests.leagues import write_league
 
 on_both_leagues = pytest.mark.parametrize("league_dir", ["medium", "awkward"], indirect=True)
 FEATURES = list(segments.SEGMENT_FEATURES)
+EXACT = WardMethod(exact=True)
 
 
 def by_row(df, like):
@@ -176,9 +186,12 @@ def test_the_exact_tree_and_its_cuts(spark, league_dir):
     for name in made:
         assert list(cut[name]) == list(brute_force.labels_after(scores.index, made[name]))
 
-    five = by_row(archetypes.archetypes_by_count(spark, league_dir), scores).cluster
+    five = by_row(archetypes.archetypes_by_count(spark, league_dir, method=EXACT), scores).cluster
     assert len(set(zip(five, cut.cluster_of_5, strict=True))) == 5
     assert five.value_counts().sort_index().is_monotonic_decreasing
+    at_50 = by_row(archetypes.player_archetypes(spark, league_dir, method=EXACT), scores).cluster
+    assert len(set(zip(at_50, cut.cluster_at_50, strict=True))) == at_50.max()
+    assert at_50.max() == cut.cluster_at_50.max()
 
 
 @pytest.mark.parametrize(
@@ -190,9 +203,8 @@ def test_archetypes_and_what_is_said_about_them(spark, league_dir, height, tmp_p
     scores = model.scores(seasons)
     labelled = archetypes.player_archetypes(spark, league_dir, str(tmp_path), height)
     labels = by_row(labelled, scores).cluster
-    merges = [m for m in brute_force.ward_merges(scores.index, scores) if m[2] <= height]
-    exact = brute_force.labels_after(scores.index, merges)
-    assert len(set(zip(labels, exact, strict=True))) == labels.max() == exact.max() > 1
+    brute_force.assert_close_to_ward(scores.index, scores, labels, height)
+    assert labels.max() > 1
 
     with next((tmp_path / "archetypes" / "rows").glob("*.csv")).open() as lines:
         header = next(csv.reader(lines))
@@ -224,11 +236,62 @@ def test_archetypes_and_what_is_said_about_them(spark, league_dir, height, tmp_p
 def test_archetypes_from_many_cells_are_nearly_as_tight_as_exact_ones(spark, medium_league):
     scores = brute_force.season_scores(medium_league)
     labelled = archetypes.player_archetypes(spark, medium_league, method=WardMethod(cell_rows=200))
-    labels = by_row(labelled, scores).cluster
-    merges = brute_force.ward_merges(scores.index, scores)[: len(scores) - labels.max()]
-    exact = brute_force.labels_after(scores.index, merges)
-    ours, best = (brute_force.within_cluster_squares(scores, each) for each in (labels, exact))
-    assert ours <= 1.15 * best and brute_force.least_ward_distance(scores, labels) > 50
+    brute_force.assert_close_to_ward(scores.index, scores, by_row(labelled, scores).cluster, 50)
+
+
+def test_five_archetypes_are_nearly_as_tight_as_exact_ones(spark, medium_league):
+    scores = brute_force.season_scores(medium_league)
+    labels = by_row(archetypes.archetypes_by_count(spark, medium_league), scores).cluster
+    brute_force.assert_close_to_ward(scores.index, scores, labels)
+    assert labels.max() == 5 and labels.value_counts().sort_index().is_monotonic_decreasing
+
+
+def test_the_pruned_features_are_left_out_of_the_archetypes(spark, medium_league, tmp_path):
+    pruning = profiling.prune_correlated_features(spark, medium_league).toPandas()
+    seasons = brute_force.read_frame(medium_league, "player_seasons")
+    model = brute_force.Components(seasons, pruning.feature[pruning.kept])
+    scores = model.scores(seasons)
+    result = by_row(archetypes.auto_pruned_archetypes(spark, medium_league, str(tmp_path)), scores)
+    assert_allclose(result[list(components.SCORES)], scores, atol=1e-8)
+    assert set(result.dropped_features) == {",".join(sorted(pruning.feature[~pruning.kept]))}
+    assert set(result.kept_features) == {",".join(sorted(model.kept))}
+    brute_force.assert_close_to_ward(scores.index, scores, result.cluster, 50)
+
+    stored = archetypes.read_archetypes(spark, str(tmp_path))
+    assert stored.columns[: len(model.kept)] == model.kept
+    assert list(by_row(stored, scores).cluster) == list(result.cluster)
+
+
+def test_a_drop_list_may_name_any_features_but_no_others(spark, awkward_league):
+    with pytest.raises(SchemaError, match="awards, height"):
+        archetypes.player_archetypes(spark, awkward_league, drop=["g", "height", "awards"])
+    regulars = brute_force.eligible(brute_force.read_frame(awkward_league, "player_seasons"), [])
+    labelled = archetypes.player_archetypes(spark, awkward_league, drop=league.FEATURES)
+    assert set(by_row(labelled, regulars).cluster) == {1}
+
+
+@pytest.mark.parametrize(
+    ("league_dir", "height"), [("medium", 50), ("awkward", 8)], indirect=["league_dir"]
+)
+def test_players_are_followed_from_year_to_year(spark, league_dir, height, tmp_path):
+    scores = brute_force.season_scores(league_dir)
+    rows = brute_force.read_frame(league_dir, "player_seasons").loc[scores.index]
+    result = transitions.archetype_transitions(spark, league_dir, str(tmp_path), height)
+    labels = by_row(result, scores).cluster
+    brute_force.assert_close_to_ward(scores.index, scores, labels, height)
+
+    named_rows = rows.dropna(subset=["player", "year"]).itertuples()
+    worst_first = sorted(named_rows, key=lambda row: (row.team == "TOT", row.g, -row.Index))
+    mains, cluster = {(row.player, row.year): row.Index for row in worst_first}, labels.to_dict()
+    onward = {key: mains[name, y + 1] for (name, y), key in mains.items() if (name, y + 1) in mains}
+    moves = Counter((cluster[a], cluster[b]) for a, b in onward.items())
+    leaving = Counter(cluster[key] for key in onward)
+    table = {(a, b): (b, count, count / leaving[a]) for (a, b), count in moves.items()}
+    found = {key: (to, *table[cluster[key], cluster[to]]) for key, to in onward.items()}
+    expected = [(key, key in mains.values(), *found.get(key, [None] * 4)) for key in cluster]
+    assert_rows(result.drop("player", "year", "cluster"), expected)
+    written = spark.read.parquet(str(tmp_path / "archetype_moves"))
+    assert_rows(written, [(a, *rest) for (a, _), rest in table.items()])
 
 
 def test_any_number_of_positions_gets_indicators(spark, tmp_path):
