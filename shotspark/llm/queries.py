@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shotspark.functions.values import named
 from shotspark.llm.chat import as_reply_chains, audit_conversations, format_conversations
 from shotspark.llm.contamination import find_contamination
-from shotspark.llm.corpus import in_fold, read_corpus_table
+from shotspark.llm.corpus import document_texts, in_fold, read_corpus_table
 from shotspark.llm.domains import DomainClassifier
 from shotspark.llm.exact_duplicates import exact_duplicates
 from shotspark.llm.fill_in_middle import InfillSettings, fill_in_middle, restored_text
@@ -18,7 +18,7 @@ from shotspark.llm.mixing import MixSettings, Mixture
 from shotspark.llm.near_duplicates import near_duplicates
 from shotspark.llm.quality import MIN_SCORE, QualityClassifier
 from shotspark.llm.repeated_spans import remove_repeated_spans
-from shotspark.llm.sentence_pieces import SentencePieces, decode_documents, encode_documents
+from shotspark.llm.sentence_pieces import SentencePieces
 from shotspark.llm.sketches import Similarity
 from shotspark.llm.token_files import read_token_files, tokenizer_path, write_token_files
 from shotspark.storage import join_path, output_folder, write_table
@@ -126,11 +126,11 @@ def sentence_piece_digests(
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, and the digests of these and of their text."""
     pieces = SentencePieces.load(model_file or tokenizer_path("piece_bpe_32k.model"))
-    encoded = encode_documents(read_corpus_table(spark, input_dir), pieces)
-    return decode_documents(encoded, pieces).selectExpr(
-        *("doc_id", "bigint(size(ids)) AS n_tokens"),
-        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+    texts = document_texts(read_corpus_table(spark, input_dir))
+    return texts.withColumn("coded", pieces.round_trip("text")).selectExpr(
+        *("doc_id", "bigint(size(coded.ids)) AS n_tokens"),
+        "sha2(concat_ws(',', CAST(coded.ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(coded.text, 256) AS decoded_sha256",
     )
 
 

@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding (Kudo and Richardson, 2018) as Spark columns.
 
-The ids and texts are those of the ``sentencepiece`` library, which isn't needed: a task cuts a batch
-of texts into words, merges the distinct ones together (see ``piece_merging``) and gathers their ids.
+The ids and texts are those of the ``sentencepiece`` library, which isn't needed: a task cuts its
+texts into words, merges the distinct ones together (see ``piece_merging``) and gathers their ids.
 Nothing is shuffled, and only the model's tables travel to the tasks.
 """
 
@@ -58,6 +58,16 @@ class SentencePieces:
         """
         return F.arrow_udf(self._decoder.decode, "string")(as_column(ids))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and their ``text``, from one Python worker and not two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_batch(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "text"])
+
+        both = F.arrow_udf(there_and_back, "ids array<int>, text string")
+        return both(F.make_valid_utf8(as_column(text)))
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`encode` for texts in memory."""
         return self._encoder.encode(texts)
@@ -76,7 +86,7 @@ def encode_documents(docs: DataFrame, pieces: SentencePieces) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, pieces: SentencePieces) -> DataFrame:
-    """Every row with all its columns, and with the ``text`` of its ``ids`` in place of any other."""
+    """Every row with all its columns, and the ``text`` of its ``ids`` in place of any other."""
     return encoded.withColumn("text", pieces.decode("ids"))
 
 

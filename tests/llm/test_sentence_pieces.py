@@ -16,7 +16,7 @@ from shotspark.llm.token_files import tokenizer_path
 from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpora import prose, table
 
-FRAGMENTS = [*"   aab-=.1\n\t\0▁é́ж梦😀🧿�", "the", "ing", "tion", "<s>", "<0x41>", " " * 15]
+FRAGMENTS = [*"   aab-=.1\n\t\0▁é\u0301ж梦😀🧿�", "the", "ing", "tion", "<s>", "<0x41>", " " * 15]
 # Appended to a model file, each of these overrides one of its settings.
 WITHOUT_ADDED_SPACE = b"\x1a\x02\x18\x00"
 SQUEEZING_SPACES = b"\x1a\x02\x20\x01"
@@ -57,7 +57,7 @@ def test_ids_and_texts_are_those_of_the_library(model_bytes, window, change):
 def test_words_of_any_length_are_merged_exactly(pieces, library):
     draw = random.Random(0)
     texts = [unit * (100_000 // len(unit)) for unit in (" ", "a", "ab", "-", "the", "=-")]
-    texts += ["".join(draw.choices(parts, k=30_000)) for parts in ("acgt", ["in", "ter", "es", "t"])]
+    texts += ["".join(draw.choices(some, k=30_000)) for some in ("acgt", ["in", "ter", "es", "t"])]
     texts += [" ".join(library.id_to_piece(list(range(library.vocab_size()))))]
     assert pieces.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts)
 
@@ -65,9 +65,10 @@ def test_words_of_any_length_are_merged_exactly(pieces, library):
 def test_any_ids_decode_as_in_the_library(pieces, library):
     # Control ids, spaces, and bytes that do or don't add up to characters.
     odd = [0, 1, 2, 259, 261, 28705, *(3 + byte for byte in " \n▁😀".encode()), 258]
+    any_id = st.sampled_from(odd) | st.integers(0, 31_999)
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.lists(st.sampled_from(odd) | st.integers(0, 31_999), max_size=8), max_size=4))
+    @given(st.lists(st.lists(any_id, max_size=8), max_size=4))
     def agree(lists):
         texts = pieces.decode_batch(pa.array(lists, pa.list_(pa.int32())))
         assert texts.to_pylist() == [library.decode(ids) for ids in lists]
@@ -105,4 +106,6 @@ def test_the_query_gives_the_digests_of_the_library(spark, data_dir, library):
         ids = library.encode(doc.text or "")
         texts = ",".join(map(str, ids)), library.decode(ids)
         expected.append((doc.doc_id, len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
-    assert_rows(sentence_piece_digests(spark, folder), expected)
+    digests = sentence_piece_digests(spark, folder)
+    assert_rows(digests, expected)
+    assert physical_plan(digests).count("there_and_back(") == 1
