@@ -8,7 +8,8 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shotspark.storage import join_path, read_note, write_note
 
@@ -26,6 +27,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def input_version(table: DataFrame) -> str:
+    """A word for ``after`` that changes when a file of a table, as it was read, is changed."""
+    files = table.select(*(f"_metadata.file_{x}" for x in ("name", "size", "modification_time")))
+    return f"files{files.distinct().agg(F.bit_xor(F.xxhash64('*'))).first()[0]}"
+
+
 def _inputs_note(after: Sequence[str]) -> str:
     return f" after [{' '.join(after)}]"
 
@@ -42,7 +49,7 @@ def run_stage(
     """Do the ``work`` that fills ``folder``, unless it has been done; return that run's id.
 
     The folder is marked only once the work has ended, so a half-written one is always redone. So is
-    one that was built on other runs of its inputs than those listed in ``after``.
+    one that was built on other runs, input versions or settings than those listed in ``after``.
     """
     marker = join_path(folder, RUN_MARKER)
     if is_finished(spark, folder, after):

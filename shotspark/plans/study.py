@@ -21,7 +21,8 @@ from shotspark.plans.shots.cleaning import (
 )
 from shotspark.plans.shots.counts import expand_shots
 from shotspark.plans.shots.positions import season_positions
-from shotspark.plans.stages import run_stage, run_together
+from shotspark.plans.stages import input_version, run_stage, run_together
+from shotspark.sources.tables import table_path
 from shotspark.storage import join_path, output_folder
 
 
@@ -36,7 +37,8 @@ def full_study_run(spark: SparkSession, input_dir: str, output_dir: str | None =
         segments
 
     Independent stages run side by side. Run it again with the same ``output_dir`` to resume after a
-    stop: finished stages are skipped, half-written ones redone. New input needs a new folder.
+    stop: finished stages are skipped. Half-written ones are redone, and so is everything that was
+    built on an input table whose files have changed since.
     """
     output_dir = output_folder(spark, output_dir)
     quarters, shots, merged = (
@@ -65,20 +67,24 @@ def full_study_run(spark: SparkSession, input_dir: str, output_dir: str | None =
         positions = season_positions(read_archetypes(spark, output_dir))
         write_evaluation(matrix_of_merged_shots(merged.read_checked(spark), positions), model)
 
+    def versions(*tables: str) -> list[str]:
+        return [input_version(spark.read.parquet(table_path(input_dir, name))) for name in tables]
+
     def clean() -> tuple[str, str]:
-        quarters_run = run_stage(spark, quarters.path, write_quarters)
+        inputs = versions("shot_buckets", "teams", "players")
+        quarters_run = run_stage(spark, quarters.path, write_quarters, after=inputs)
         shots_run = run_stage(spark, shots.path, write_shots, after=[quarters_run])
         return shots_run, run_stage(spark, merged.path, write_merged, after=[shots_run])
 
     (shots_run, merged_run), archetypes_run, _ = run_together(
         spark,
         clean,
-        lambda: run_stage(spark, archetypes, write_archetypes),
-        lambda: run_stage(spark, segments, write_segments),
+        lambda: run_stage(spark, archetypes, write_archetypes, after=versions("player_seasons")),
+        lambda: run_stage(spark, segments, write_segments, after=versions("season_averages")),
     )
     run_together(
         spark,
-        lambda: run_stage(spark, names, write_names, after=[shots_run]),
+        lambda: run_stage(spark, names, write_names, after=[shots_run, *versions("player_pages")]),
         lambda: run_stage(spark, model, write_model, after=[merged_run, archetypes_run]),
     )
 
