@@ -2,44 +2,58 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from functools import cache
-from html import unescape
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
 
+from shotspark.functions.markup import decode_references
+
 # Where a block is: in the page's frame, nowhere in particular, in its main part or in an article.
 FRAME, LOOSE, MAIN, ARTICLE = range(4)
+# What a block is: bare text or links, an element for running text, or a top heading.
+PLAIN, PROSE, TITLE = range(3)
+# How surely an element is part of the frame: not at all, by a word within a longer name or as a
+# form, by its whole name, as reader comments, or by its tag.
+_UNMARKED, _HINTED, _NAMED, _COMMENTS, _DECLARED = range(5)
 
 # HTML elements by what they mean for the text.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = {*_HEADINGS, *"p blockquote pre li dt dd td th caption figcaption".split()}
-_FRAMES = {*"nav menu header footer aside form dialog".split()}
-_CONTAINERS = {*"body main article section div center ul ol dl table tr figure hr".split()}
+_FRAMES = {*"nav menu header footer aside dialog".split()}
+_CONTAINERS = {*"body main article section div center form ul ol dl table tr figure hr".split()}
 _BLOCKS = {*_PROSE, *_FRAMES, *_CONTAINERS, *"address details summary fieldset hgroup".split()}
-_UNSEEN = {*"noscript template iframe object svg button select".split()}
+_UNSEEN = {*"noscript template iframe object svg button select label".split()}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["dt", "dd"], {"dt", "dd"})
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 
-# Words that sites use in classes, ids and roles for their frame and for their main part.
-_FRAME_WORDS = {
+# Words that sites use in classes, ids and roles: for reader comments, for the rest of their frame,
+# for their main part, and for any box.
+_COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
+_FRAME_WORDS = _COMMENT_WORDS | {
     *"nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar".split(),
     *"header masthead banner footer contentinfo sidebar complementary widget related".split(),
     *"cookie cookies consent notice newsletter subscribe signup popup modal share social".split(),
     *"ad ads advert adverts advertisement sponsor sponsored promo".split(),
-    *"comment comments reply replies discussion".split(),
 }
 _MAIN_WORDS = {"main", "content", "article", "articlebody", "post", "entry", "story"}
+_BOX_WORDS = _MAIN_WORDS | {
+    *"area bar block body box button buttons container form links list posts section".split(),
+    *"slot unit wrap wrapper site page top bottom".split(),
+}
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
 _ABOUT = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?comments( \(\d+\))?|leave a (reply|comment)")
+# Text that the markup calls an article counts so many times as evidence of the page's content.
+_ARTICLE_WEIGHT = 4
 
 # Comments, elements whose content isn't markup, tags and declarations; all may be cut off.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-        | (script|style|title|textarea)\b.*?(?:</\1\s*>|\Z)
+        | (script|style|title|textarea)(?![^\s/>]).*?(?:</\1\s*>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
         | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -53,14 +67,17 @@ class Block(NamedTuple):
     """``slot`` names the path of elements that leads to the text, the same on every page."""
 
     place: int
-    is_prose: bool
+    kind: int
     slot: int
     text: str
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space as single blanks."""
-    page, parts = _Page(), _MARKUP.split(html.removeprefix("\ufeff"))
+    """The blocks in page order, with references decoded and white space as single blanks.
+
+    A name or a form puts an element into the frame, unless it turns out to wrap the page's content.
+    """
+    page, parts = _Page(), _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.add_text(parts[0])
     for _, is_end, tag, attributes, text in batched(parts[1:], 5):
         if is_end:
@@ -69,97 +86,185 @@ def page_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes.lower())
         if text:
             page.add_text(text)
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Element(NamedTuple):
+    """``block`` is the innermost block element, and ``framing`` concerns this element alone."""
+
     tag: str = ""
     block: str = ""
     slot: int = 0
     place: int = LOOSE
+    framing: int = _UNMARKED
     heads_article: bool = False
     is_unseen: bool = False
     is_link: bool = False
+    is_code: bool = False
 
     def child(self, tag: str, markup: str) -> "_Element":
         """The element that a start tag opens inside this one."""
-        words, is_unseen = set(), self.is_unseen or tag in _UNSEEN
         attributes = {key: value for key, value in _TELLING_ATTRIBUTE.findall(markup) if key}
-        if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-            words = set(re.findall("[a-z]+", _ABOUT.sub("", names)))
-            style = attributes.get("style", "").replace(" ", "")
-            is_unseen |= "hidden" in attributes or "display:none" in style
-        framing, is_link = words & _FRAME_WORDS | {tag} & _FRAMES, self.is_link or tag == "a"
+        if tag in ("html", "body"):
+            attributes = {}
+        style = attributes.get("style", "").replace(" ", "")
+        is_unseen = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+        classes = _names(f"{attributes.get('class', '')} {attributes.get('role', '')}")
+        ids = _names(attributes.get("id", ""))
+        framing = self._framing(tag, classes, ids)
+        element = self._replace(
+            tag=tag,
+            framing=_UNMARKED,
+            is_unseen=self.is_unseen or is_unseen or (tag not in _BLOCKS and framing > _HINTED),
+            is_link=self.is_link or tag == "a",
+            is_code=self.is_code or tag in ("pre", "code"),
+        )
         if tag not in _BLOCKS:
-            return _Element(tag, *self[1:5], is_unseen or bool(framing), is_link)
-
-        heads_article = framing == {"header"} and self.place >= MAIN
-        if tag == "main" or (self.place == LOOSE and not framing and words & _MAIN_WORDS):
-            place = ARTICLE if tag == "article" else max(MAIN, self.place)
-        elif framing and not heads_article:
-            place = FRAME
-        else:
-            place = ARTICLE if tag == "article" and self.place != FRAME else self.place
+            return element
+
+        words = set().union(*classes, *ids)
+        if self.place >= MAIN and (words & _FRAME_WORDS | {tag} & _FRAMES) == {"header"}:
+            element, framing = element._replace(heads_article=True), _UNMARKED
+        is_main = tag == "main" or (words & _MAIN_WORDS and framing <= _HINTED)
+        place = ARTICLE if tag == "article" else max(self.place, MAIN if is_main else LOOSE)
         slot = crc32(" ".join([tag, *sorted(words)]).encode(), self.slot)
-        heads_article |= self.heads_article
-        return _Element(tag, tag, slot, place, heads_article, is_unseen, is_link)
+        return element._replace(block=tag, slot=slot, place=place, framing=framing)
+
+    def _framing(self, tag: str, classes: list[set[str]], ids: list[set[str]]) -> int:
+        if tag in _FRAMES:
+            return _DECLARED
+        if self.is_code or tag == "main":
+            return _UNMARKED
+        # An id is often made from the text that it points to.
+        telling = (name - _BOX_WORDS for name in (classes if tag in _HEADINGS else classes + ids))
+        if named := set().union(*(words for words in telling if words <= _FRAME_WORDS)):
+            return _COMMENTS if named & _COMMENT_WORDS else _NAMED
+        is_hinted = any(name & _FRAME_WORDS for name in classes)
+        is_text = self.place == ARTICLE or tag == "article" or tag in _PROSE
+        return _HINTED if tag == "form" or (is_hinted and not is_text) else _UNMARKED
+
+
+def _names(attribute: str) -> list[set[str]]:
+    """The words of each name in an attribute."""
+    return [set(re.findall("[a-z]+", name)) for name in _ABOUT.sub("", attribute).split()]
+
+
+@dataclass(eq=False)
+class _Region:
+    """The page, or an element that seems part of its frame, without such elements inside it."""
+
+    framing: int = _UNMARKED
+    outer: "_Region | None" = None
+    text_by_article: Counter = field(default_factory=Counter)
+    looks_like_content: bool = False
+
+    def claim(self) -> float:
+        """How strongly its text suggests that the page's content is here."""
+        longest = max((size for key, size in self.text_by_article.items() if key), default=0)
+        if self.framing >= _COMMENTS:
+            return longest / _ARTICLE_WEIGHT if self.framing == _COMMENTS else 0
+        may_be_content = self.looks_like_content or self.framing < _NAMED
+        evidence = max(_ARTICLE_WEIGHT * longest, may_be_content * self.text_by_article.total())
+        return evidence if self.outer is None else evidence / 2
+
+
+class _Open(NamedTuple):
+    """An open element, its region, and the number of its article; 0 outside any."""
+
+    element: _Element
+    region: _Region
+    article: int
 
 
 class _Page:
     """The blocks so far, the open elements and the text of the block that is being read."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.path, self.open_tags, self.child = [_Element()], Counter(), cache(_Element.child)
+        self.blocks: list[tuple[Block, _Region]] = []
+        self.path = [_Open(_Element(), _Region(), 0)]
+        self.open_tags, self.child = Counter(), cache(_Element.child)
         self.pieces: list[str] = []
-        self.linked = 0
-        self.after_break = self.in_comments = False
+        self.linked = self.articles = 0
+        self.after_break = False
+        # The heading that announced reader comments, and the depth of the element that holds it.
+        self.comments_heading, self.comments_depth = "", 0
 
     def open(self, tag: str, attributes: str) -> None:
         """Read a start tag, which may end elements whose end tag is optional."""
         if tag in _BLOCKS or (tag == "br" and self.after_break):
-            self.end_block()
-            while tag in _ENDED_BY.get(self.path[-1].block, ()):
-                self.close(self.path[-1].block)
+            self._end_block()
+            while tag in _ENDED_BY.get(block := self.path[-1].element.block, ()):
+                self.close(block)
         elif tag == "br":
             self.pieces.append(" ")
             self.after_break = True
-        if tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
-            self.path.append(self.child(self.path[-1], tag, attributes))
-            self.open_tags[tag] += 1
+        if tag in _VOID or (tag in _UNSEEN and attributes.endswith("/")):
+            return
+        parent, region, article = self.path[-1]
+        element = self.child(parent, tag, attributes)
+        if tag == "main":
+            region = self.path[0].region
+        elif element.framing:
+            inherited = region.framing if region.framing >= _COMMENTS else _UNMARKED
+            region, article = _Region(max(element.framing, inherited), region), 0
+        elif element.place > parent.place:
+            region.looks_like_content |= element.place == MAIN
+        if tag == "article":
+            article = self.articles = self.articles + 1
+        self.path.append(_Open(element, region, article))
+        self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         """Read an end tag, which also ends what is still open inside its element."""
         while self.open_tags[tag]:
-            if self.path[-1].tag in _BLOCKS:
-                self.end_block()
-            closed = self.path.pop().tag
+            if (closed := self.path[-1].element.tag) in _BLOCKS:
+                self._end_block()
+            self.path.pop()
             self.open_tags[closed] -= 1
+            if len(self.path) < self.comments_depth:
+                self.comments_heading = ""
             if closed == tag:
                 break
 
     def add_text(self, text: str) -> None:
         """Read the text between two tags."""
-        if not self.path[-1].is_unseen:
-            self.pieces.append(text := unescape(text))
-            self.linked += len(text.strip()) if self.path[-1].is_link else 0
+        if not (element := self.path[-1].element).is_unseen:
+            self.pieces.append(text := decode_references(text))
+            self.linked += len(text.strip()) if element.is_link else 0
             self.after_break &= text.isspace()
 
-    def end_block(self) -> None:
-        """Make a block of the text since the last one, if there is any."""
+    def finish(self) -> list[Block]:
+        """The blocks. The region with the best claim isn't frame, nor are those around it."""
+        self._end_block()
+        regions = dict.fromkeys([self.path[0].region, *(region for _, region in self.blocks)])
+        content, wrappers = max(regions, key=_Region.claim), set()
+        while content is not None:
+            wrappers.add(content)
+            content = content.outer
+        return [b if region in wrappers else b._replace(place=FRAME) for b, region in self.blocks]
+
+    def _end_block(self) -> None:
         if not self.pieces:
             return
         if text := " ".join("".join(self.pieces).split()):
-            element, is_links = self.path[-1], 2 * self.linked > len(text)
-            is_heading = element.block in _HEADINGS
-            if is_heading and element.place != FRAME and _COMMENTS_HEADING.fullmatch(text):
-                self.in_comments |= element.block != "h1"
+            (element, region, article), is_links = self.path[-1], 2 * self.linked > len(text)
+            if is_heading := element.block in _HEADINGS:
+                self._note_heading(element.block, text)
             is_menu = is_links and element.place != ARTICLE and not is_heading
             is_menu &= element.block != "p" or 10 * self.linked > 8 * len(text)
-            is_frame = self.in_comments or is_menu or (element.heads_article and not is_heading)
-            is_prose = element.block in _PROSE and not is_links
-            place = FRAME if is_frame else element.place
-            self.blocks.append(Block(place, is_prose, element.slot, text))
+            is_byline = element.heads_article and not is_heading
+            place = FRAME if self.comments_heading or is_menu or is_byline else element.place
+            kind = PROSE if element.block in _PROSE and not is_links else PLAIN
+            kind = TITLE if kind == PROSE and element.block == "h1" else kind
+            self.blocks.append((Block(place, kind, element.slot, text), region))
+            if place != FRAME:
+                region.text_by_article[article] += len(text)
+                region.looks_like_content |= kind == TITLE
         self.pieces, self.linked, self.after_break = [], 0, False
+
+    def _note_heading(self, tag: str, text: str) -> None:
+        """Reader comments reach to the next heading as high as theirs, or to its element's end."""
+        if tag <= self.comments_heading:
+            self.comments_heading = ""
+        if not self.comments_heading and tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            self.comments_heading, self.comments_depth = tag, len(self.path) - 1

@@ -1,15 +1,13 @@
 """The main text of web pages, found by taking out what the pages of a host have in common.
 
 A page becomes a stream of tokens: for each block, one for its place in the markup and one per word.
-The streams of a host are concatenated, and their suffix array shows the long runs that distinct
-pages share. Blocks that those runs cover are boilerplate, and the unique runs are kept.
+The streams of a host are concatenated and their suffixes sorted. Neighbouring suffixes with a long
+common prefix begin the same run, and the distinct pages among them are those that share it. Blocks
+that shared runs cover are boilerplate, and the unique runs are kept.
 
-A large host has a suffix array per shard of its pages. Each shard's page counts are dealt to
-buckets by the run's content and added up there, and a shard gets back the totals of its own runs.
-So two pages are enough on a host of any size, and the result is that of a single array.
-
-Most runs are on one page, so all are first counted by a short fingerprint, which can only count too
-many. Those that may repeat are counted again by their whole hash.
+A large host has a suffix array per shard of its pages. So that two pages are enough on a host of
+any size, the shards first tell each other on how many pages they have each run: by a short
+fingerprint, which can only match too often, and where that matches by a 64-bit hash.
 
 Repeats alone can't tell an article from its reader comments, nor a copied article from a template,
 and a host may have a single page. So the markup has its say too; see ``_kept_blocks``.
@@ -28,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shotspark.functions.values import named
 from shotspark.llm.corpus import or_empty
-from shotspark.llm.html_blocks import ARTICLE, FRAME, Block, page_blocks
+from shotspark.llm.html_blocks import ARTICLE, FRAME, LOOSE, PLAIN, TITLE, Block, page_blocks
 from shotspark.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shotspark.llm.suffix_arrays import SuffixArray, permuted_lcp
 from shotspark.llm.words import Words, shingles
@@ -39,26 +37,39 @@ _HOST = r"\A\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
 _RUN_COUNTS = "host string, shard bigint, bucket bigint, counts binary"
 # The length of a fingerprint within its bucket. Fewer bits only leave more runs to count again.
 _FINGERPRINT_BITS = 23
+# Every shard sends a row to every other. So a host with more shards than this gets larger ones, up
+# to so many times the usual size.
+_MANY_SHARDS, _SHARD_GROWTH = 64, 6
+# Text counts so many times towards being the page's content if the markup declares it to be, and
+# again if a top heading is with it.
+_MARKUP_WEIGHT = 3
+
+# A block with the number of pages that it is on.
+_Counted = tuple[Block, int]
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """A run of ``run_tokens`` is repeated if it is on two or more of a host's pages.
 
-    Text amid the article must be on ``site_share`` of them to go, and in an ``article`` element
-    also on ``site_pages``. ``shard_pages`` bounds a task's memory, and doesn't change the result.
+    Text amid the page's body goes only if it is on ``template_share`` of the host's pages with the
+    same layout. Running text in an ``article`` element is spared even then, since two articles may
+    well share a paragraph, unless you ask for ``article_notices`` to go. ``shard_bytes`` of html
+    set a task's memory, and don't change the result.
     """
 
     run_tokens: int = 5
-    site_share: float = 0.75
-    site_pages: int = 5
-    shard_pages: int = 400
+    template_share: float = 0.75
+    article_notices: bool = False
+    shard_bytes: int = 2**20
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row's whole ``html``.
 
     The text is the kept blocks in page order, joined by empty lines, and empty if there are none.
+    ``n_shared`` counts the page's blocks, kept or not, that runs on other pages cover.
+
     Null html is empty, and broken markup is read as far as it goes. A page whose url is null or has
     no host is judged by its markup alone. Every row is a page, repeated or not, and gives one row.
     Other columns are ignored, and an empty table gives an empty result.
@@ -67,31 +78,52 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     @F.arrow_udf("binary")
     def token_stream(html: pa.Array) -> pa.Array:
         texts = (each.as_py().decode(errors="replace") for each in html)
-        return pa.array([_as_stream(page_blocks(text)) for text in texts], pa.binary())
+        return pa.array([_as_stream(page_blocks(text), rule) for text in texts], pa.binary())
 
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     pages = pages.select("page_id", "url", *named(host=host, html=or_empty("html").cast("binary")))
-    count = F.count("*")
-    hosts = pages.groupBy("host").agg(
-        *named(host_pages=count, shards=F.ceil(count / rule.shard_pages))
-    )
+    usual = F.sum(F.length("html") + 1) / rule.shard_bytes
+    shards = F.ceil(F.greatest(F.least(usual, F.lit(_MANY_SHARDS)), usual / _SHARD_GROWTH))
+    hosts = pages.groupBy("host").agg(shards.alias("shards"))
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
     streams = lookup_join(pages, hosts, ["host"], "inner")
     streams = streams.withColumns({"shard": shard, "stream": token_stream("html")}).drop("html")
     # All three passes read this one shuffle, so a page is parsed and sent once.
     shards = streams.groupBy("host", "shard")
 
-    rough = shards.applyInArrow(lambda rows: _count_fingerprints(rows, rule), _RUN_COUNTS)
-    counts = shards.cogroup(_repeated(rough)).applyInArrow(
+    rough = shards.applyInArrow(lambda rows: _list_fingerprints(rows, rule), _RUN_COUNTS)
+    counts = shards.cogroup(_elsewhere(rough)).applyInArrow(
         lambda rows, suspects: _count_pages(rows, suspects, rule), _RUN_COUNTS
     )
-    with_template = shards.cogroup(_repeated(counts))
-    result = pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable()
-    return with_template.applyInArrow(lambda rows, runs: _strip(rows, runs, rule), result)
+    result = pages.select("page_id", "url", *named(text="", n_shared=0)).schema.toNullable()
+    informed = shards.cogroup(_elsewhere(counts))
+    return informed.applyInArrow(lambda rows, runs: _strip(rows, runs, rule), result)
 
 
-def _repeated(counts: DataFrame) -> GroupedData:
-    """For each shard, those of its runs that the host has on several pages, with their totals."""
+def pages_sharing(words: Words, width: int, elsewhere: Sequence = ((), ())) -> np.ndarray:
+    """For each token of a shard's pages: on how many pages the most common run over it is.
+
+    ``elsewhere`` has the hashes of the runs that other shards have too, and their pages there.
+    """
+    index = SuffixArray.of_streams(words.numbered()[0])
+    order, owners = index.order, index.streams.owners
+    run = np.cumsum(permuted_lcp(index.streams.values, order)[order] < width) - 1
+    pages_from = np.empty(len(order), np.int64)
+    pages_from[order] = _distinct_pages(run, owners[order], run[-1] + 1)[run]
+    pages_from = np.delete(pages_from, index.streams.offsets[1:] - 1)
+
+    if len(elsewhere[0]):
+        hashes, _, firsts = _occurrences(words, width)
+        found = pc.index_in(hashes, pa.array(elsewhere[0])).fill_null(-1).to_numpy()
+        pages_from[firsts[found >= 0]] += elsewhere[1][found[found >= 0]]
+    covering = pages_from.copy()
+    for step in range(1, width):
+        covering[step:] = np.maximum(covering[step:], pages_from[:-step])
+    return covering
+
+
+def _elsewhere(counts: DataFrame) -> GroupedData:
+    """For each shard, those of its runs that other shards have too, with their pages there."""
     totals = counts.groupBy("host", "bucket").applyInArrow(_add_up, _RUN_COUNTS)
     return totals.groupBy("host", "shard")
 
@@ -99,9 +131,10 @@ def _repeated(counts: DataFrame) -> GroupedData:
 def _add_up(bucket: pa.Table) -> pa.Table:
     keys, pages = zip(*map(_unpacked, bucket["counts"].to_pylist()), strict=True)
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(which, np.concatenate(pages)).astype(np.int64)[which]
-    totals = np.split(totals, offsets_of([len(some) for some in keys])[1:-1])
-    counts = [_packed(some[on > 1], on[on > 1]) for some, on in zip(keys, totals, strict=True)]
+    own = np.concatenate(pages)
+    others = np.bincount(which, own).astype(np.int64)[which] - own
+    others = np.split(others, offsets_of([len(some) for some in keys])[1:-1])
+    counts = [_packed(some[on > 0], on[on > 0]) for some, on in zip(keys, others, strict=True)]
     return bucket.drop_columns("counts").append_column("counts", pa.array(counts, pa.binary()))
 
 
@@ -138,8 +171,11 @@ def _from_buckets(rows: pa.Table, totals: pa.Table) -> tuple[np.ndarray, np.ndar
     return tuple(np.hstack(parts))
 
 
-def _as_stream(blocks: Sequence[Block]) -> bytes:
-    lines = (f"{b.place}{b.is_prose:d}{b.slot:x} {b.text}" for b in blocks)
+def _as_stream(blocks: Sequence[Block], rule: TemplateRule) -> bytes:
+    """The stream opens with a run that names the page's layout, so its pages are counted too."""
+    frame = {b.slot for b in blocks if b.place == FRAME or (b.place, b.kind) == (LOOSE, PLAIN)}
+    layout = Block(FRAME, PLAIN, 0, " ".join([f"{sum(frame):x}"] * rule.run_tokens))
+    lines = (f"{b.place}{b.kind}{b.slot:x} {b.text}" for b in (layout, *blocks))
     return zlib.compress("\n".join(lines).encode())
 
 
@@ -150,30 +186,21 @@ def _streams(rows: pa.Table) -> pa.Array:
 
 def _as_blocks(stream: str) -> list[Block]:
     lines = (line.split(" ", 1) for line in stream.split("\n") if line)
-    return [Block(int(tag[0]), tag[1] == "1", int(tag[2:], 16), text) for tag, text in lines]
+    return [Block(int(tag[0]), int(tag[1]), int(tag[2:], 16), text) for tag, text in lines]
 
 
 def _fingerprints(rows: pa.Table, runs: np.ndarray) -> np.ndarray:
     return runs % (rows["shards"][0].as_py() << _FINGERPRINT_BITS)
 
 
-def _count_fingerprints(rows: pa.Table, rule: TemplateRule) -> pa.Table:
-    """The fingerprint of every run in this shard, with the number of its pages that have it."""
+def _list_fingerprints(rows: pa.Table, rule: TemplateRule) -> pa.Table:
+    """The fingerprint of every run in this shard."""
     if not rows["host"][0].as_py():
         return pa.table({})
-    tokens, vocabulary = Words.split(Ragged.of_texts(_streams(rows))).numbered()
-    index = SuffixArray.of_streams(tokens)
-    symbols, order, owners = index.streams.values, index.order, index.streams.owners
-    opens_run = permuted_lcp(symbols, order)[order] < rule.run_tokens
-    starts = order[opens_run]
-    pages = _distinct_pages(np.cumsum(opens_run) - 1, owners[order], len(starts))
-
-    is_whole = starts + rule.run_tokens < index.streams.offsets[owners[starts] + 1]
-    starts, pages = starts[is_whole], pages[is_whole]
-    hashes = Words.split(Ragged.of_texts(vocabulary)).hashes().values
-    spelled = hashes[symbols[ranges(starts, np.full(len(starts), rule.run_tokens))]]
-    runs = shingles(Ragged(spelled, np.arange(len(starts) + 1) * rule.run_tokens), rule.run_tokens)
-    return _to_buckets(rows, _fingerprints(rows, runs.values), pages)
+    runs, _, _ = _occurrences(Words.split(Ragged.of_texts(_streams(rows))), rule.run_tokens)
+    fingerprints = np.sort(_fingerprints(rows, runs))
+    fingerprints = fingerprints[run_starts(fingerprints)]
+    return _to_buckets(rows, fingerprints, np.ones_like(fingerprints))
 
 
 def _distinct_pages(runs: np.ndarray, pages: np.ndarray, run_count: int) -> np.ndarray:
@@ -190,7 +217,7 @@ def _occurrences(words: Words, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _count_pages(rows: pa.Table, suspects: pa.Table, rule: TemplateRule) -> pa.Table:
-    """The runs whose fingerprints repeat, with the number of this shard's pages that have them."""
+    """The runs that other shards may have too, with the number of this one's pages that do."""
     runs, pages, _ = _occurrences(Words.split(Ragged.of_texts(_streams(rows))), rule.run_tokens)
     wanted = pa.array(_from_buckets(rows, suspects)[0])
     may_repeat = pc.is_in(_fingerprints(rows, runs), wanted).to_numpy(zero_copy_only=False)
@@ -198,55 +225,78 @@ def _count_pages(rows: pa.Table, suspects: pa.Table, rule: TemplateRule) -> pa.T
     return _to_buckets(rows, runs, _distinct_pages(which, pages[may_repeat], len(runs)))
 
 
-def _strip(rows: pa.Table, totals: pa.Table, rule: TemplateRule) -> pa.Table:
+def _strip(rows: pa.Table, elsewhere: pa.Table, rule: TemplateRule) -> pa.Table:
     streams = _streams(rows)
     words = Words.split(Ragged.of_texts(streams))
-    runs, _, firsts = _occurrences(words, rule.run_tokens)
-    repeated, counts = _from_buckets(rows, totals)
-    found = pc.index_in(runs, pa.array(repeated)).fill_null(-1).to_numpy()
-    firsts, run_pages = firsts[found >= 0], counts[found[found >= 0]]
     token_pages = np.ones(len(words.starts), np.int64)
-    for step in range(rule.run_tokens):
-        token_pages[firsts + step] = np.maximum(token_pages[firsts + step], run_pages)
+    if rows["host"][0].as_py():
+        token_pages = pages_sharing(words, rule.run_tokens, _from_buckets(rows, elsewhere))
 
     # A block is on as many pages as four fifths of its tokens are.
     pages = [_as_blocks(stream) for stream in streams.to_pylist()]
     sizes = np.array([block.text.count(" ") + 2 for page in pages for block in page], np.int64)
-    shift = np.repeat(np.arange(len(sizes)), sizes) * (token_pages.max(initial=0) + 1)
+    shift = np.repeat(np.arange(len(sizes)), sizes) * (token_pages.max() + 1)
     rising = np.sort(token_pages + shift) - shift
     repeats = iter(rising[np.cumsum(sizes) - sizes + sizes // 5].tolist())
 
-    texts = []
-    for blocks, host_pages in zip(pages, rows["host_pages"].to_pylist(), strict=True):
-        kept = _kept_blocks(list(zip(blocks, repeats)), host_pages, rule)
-        texts.append("\n\n".join(block.text for block in kept))
-    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    texts, shared = [], []
+    for blocks in pages:
+        (_, layout_pages), *page = zip(blocks, repeats)
+        texts.append("\n\n".join(b.text for b in _kept_blocks(page, layout_pages, rule)))
+        shared.append(sum(on_pages > 1 for _, on_pages in page))
+    result = rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return result.append_column("n_shared", pa.array(shared, pa.int32()))
 
 
-def _kept_blocks(page: list[tuple[Block, int]], host_pages: int, rule: TemplateRule) -> list[Block]:
+def _kept_blocks(page: list[_Counted], layout_pages: int, rule: TemplateRule) -> list[Block]:
     """Choose among a page's blocks, each given with the number of pages that it is on.
 
-    A repeated block is boilerplate. The page's body is the slot with the most text of its own, and
-    prose that is on no more pages than that stays, so a copied article survives. A block amid the
-    article must be on most of the site, as articles also quote each other. What the markup calls
-    the page's frame never stays, nor does anything outside a declared article or main part.
+    A repeated block is boilerplate. The page's body is the slot with the most text of its own, the
+    first in a tie. Prose that is on no more pages than the body stays, so a copied article
+    survives. Articles also quote each other, so amid one only a lesser part goes, and only if it is
+    on most pages with this layout.
     """
-    page = [(block, repeats) for block, repeats in page if block.place != FRAME]
-    if not page:
+    if not (page := _content(page)):
         return []
     own_text, all_text = Counter(), Counter()
     for block, repeats in page:
-        own_text[block.place, block.slot] += len(block.text) / repeats
-        all_text[block.place, block.slot] += len(block.text)
-    body = max(own_text, key=lambda slot: (slot[0] == ARTICLE, own_text[slot]))
+        own_text[block.slot] += len(block.text) / repeats
+        all_text[block.slot] += len(block.text)
+    body = max(own_text, key=own_text.get)
     copies = round(all_text[body] / own_text[body])
-    site_wide = max(2 * copies, rule.site_share * host_pages)
+    everywhere = max(2 * copies, rule.template_share * layout_pages)
+
+    def is_declared(block: Block) -> bool:
+        return block.place == ARTICLE and (block.kind != PLAIN or block.slot == body)
+
+    amid = [(len(b.text), repeats) for b, repeats in page if b.slot == body or is_declared(b)]
+    has_notices = sum(size * (1 if on < everywhere else -1) for size, on in amid) > 0
 
     def is_boilerplate(block: Block, repeats: int) -> bool:
-        if block.place == ARTICLE and block.is_prose:
-            return repeats >= max(site_wide, rule.site_pages)
-        if (block.place, block.slot) == body:
-            return repeats >= site_wide
-        return repeats > (copies if block.is_prose or block.place == ARTICLE else 1)
+        if is_declared(block):
+            return rule.article_notices and has_notices and repeats >= everywhere
+        if block.slot == body:
+            return has_notices and repeats >= everywhere
+        return repeats > (1 if block.kind == PLAIN and block.place != ARTICLE else copies)
+
+    return [block for block, repeats in page if not is_boilerplate(block, repeats)]
+
+
+def _content(page: list[_Counted]) -> list[_Counted]:
+    """The blocks in the place with the most text of its own, which is never the frame.
+
+    A more closely declared place wins a tie, and stays too unless it is as small as a teaser.
+    """
+    own_text, titled = Counter(), {block.place for block, _ in page if block.kind == TITLE}
+    for block, repeats in page:
+        # However often an article is copied, it is still the content of its pages.
+        shared_by = min(repeats, 2) if block.place == ARTICLE else repeats
+        own_text[block.place] += len(block.text) / shared_by
+    del own_text[FRAME]
+
+    def weight(place: int) -> tuple[float, int]:
+        return own_text[place] * _MARKUP_WEIGHT ** ((place > LOOSE) + (place in titled)), place
 
-    return [b for b, repeats in page if b.place >= body[0] and not is_boilerplate(b, repeats)]
+    best = max(own_text, key=weight, default=ARTICLE)
+    places = {place for place in own_text if place >= best and 2 * own_text[place] > own_text[best]}
+    return [(block, repeats) for block, repeats in page if block.place in places]

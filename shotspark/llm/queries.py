@@ -83,9 +83,9 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The main text of each page, and its length in code points."""
+    """Each page's main text, its length in code points, and how many blocks other pages share."""
     texts = extract_main_text(read_corpus_table(spark, input_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared")
 
 
 def checked_token_files(

@@ -1,9 +1,21 @@
 """All pages, sites and reader comments here are made up for the tests."""
 
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from shotspark.llm import main_text
+from shotspark.llm.corpus import read_corpus_table
 from shotspark.llm.html_blocks import FRAME, page_blocks
-from shotspark.llm.main_text import TemplateRule, extract_main_text
+from shotspark.llm.main_text import TemplateRule, extract_main_text, pages_sharing
+from shotspark.llm.queries import page_texts
+from shotspark.llm.ragged import Ragged
+from shotspark.llm.words import Words
 from tests.comparing import assert_rows
 from tests.llm.corpora import prose, table
 
@@ -36,16 +48,16 @@ def marked_site(count):
         yield 100 + n, f"http://marked.test/{n}", html, f"{title}\n\n{text}"
 
 
-@pytest.mark.parametrize("shard_pages", [400, 4])
-def test_templates_go_and_articles_stay_however_a_host_is_sharded(spark, shard_pages):
+@pytest.mark.parametrize("shard_bytes", [2**20, 4_000])
+def test_templates_go_and_articles_stay_however_a_host_is_sharded(spark, shard_bytes):
     long, alone = prose("long", 100_000), prose("one.test", 8)
     pages = [*unmarked_site("one.test", 24), *unmarked_site("two.test", 16), *marked_site(6)]
     pages += [(200, None, f"<p>{alone}", alone), (201, None, f"<p>{alone}<p>b", f"{alone}\n\nb")]
     pages += [(202, "http://null.test", None, ""), (203, "not a url", "", "")]
     pages += [(None, "http://long.test", MARKED.format(title="T", body=long), f"T\n\n{long}")] * 2
-    rule = TemplateRule(shard_pages=shard_pages)
+    rule = TemplateRule(article_notices=True, shard_bytes=shard_bytes)
     texts = extract_main_text(table(spark, [page[:3] for page in pages], PAGES), rule)
-    assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in pages])
+    assert_rows(texts.drop("n_shared"), [(page_id, url, text) for page_id, url, _, text in pages])
 
 
 def plain_page(n, before="", after=""):
@@ -56,7 +68,7 @@ def plain_page(n, before="", after=""):
 
 def assert_texts(spark, pages, rule=TemplateRule()):
     texts = extract_main_text(table(spark, [page[:3] for page in pages], PAGES), rule)
-    assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in pages])
+    assert_rows(texts.drop("n_shared"), [(page_id, url, text) for page_id, url, _, text in pages])
 
 
 def test_a_small_section_of_a_large_host_loses_its_template(spark):
@@ -64,14 +76,89 @@ def test_a_small_section_of_a_large_host_loses_its_template(spark):
     assert_texts(spark, [*section, *map(plain_page, range(15, 2_000))])
 
 
-@pytest.mark.parametrize("shard_pages", [400, 7])
-def test_two_pages_make_a_repeat_and_one_page_does_not(spark, shard_pages):
+@pytest.mark.parametrize("shard_bytes", [2**20, 3_500])
+def test_two_pages_make_a_repeat_and_one_page_does_not(spark, shard_bytes):
     pages = [plain_page(n, prose(f"menu {n // 2}", 8)) for n in range(280)]
     for n in range(280, 300):
         note = prose(f"note {n}", 8)
         *page, text = plain_page(n, note, note)
         pages.append((*page, f"{note}\n\n{text}\n\n{note}"))
-    assert_texts(spark, pages, TemplateRule(shard_pages=shard_pages))
+    assert_texts(spark, pages, TemplateRule(shard_bytes=shard_bytes))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=14), min_size=1, max_size=6), st.integers(1, 4))
+def test_the_suffix_array_finds_the_pages_that_a_count_of_all_runs_does(pages, width):
+    runs = [[page[at : at + width] for at in range(len(page) - width + 1)] for page in pages]
+    on_pages = Counter(run for some in runs for run in set(some))
+    expected = [
+        max((on_pages[run] for run in some[max(at - width + 1, 0) : at + 1]), default=1)
+        for page, some in zip(pages, runs, strict=True)
+        for at in range(len(page))
+    ]
+    words = Words.split(Ragged.of_texts(pa.array([" ".join(page) for page in pages])))
+    assert pages_sharing(words, width).tolist() == expected
+
+
+def test_pages_without_telling_markup_need_the_suffix_array(spark, data_dir, tmp_path, monkeypatch):
+    pages = []
+    for page in read_corpus_table(spark, str(data_dir / "sf0.01"), "pages").take(40):
+        story = re.sub("(?s).*</h1>|</article>.*", "", page.html)
+        html = f"<div>{prose('menu', 9)}</div><div>{story}</div><div>{prose('legal', 12)}</div>"
+        text = "\n\n".join(block.text for block in page_blocks(story))
+        pages.append((page.page_id, "http://plain.test/", html, text))
+    table(spark, [page[:3] for page in pages], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def right_texts():
+        found = dict(page_texts(spark, str(tmp_path)).select("page_id", "text").collect())
+        return sum(found[page[0]] == page[3] for page in pages)
+
+    assert right_texts() == len(pages)
+    monkeypatch.setattr(main_text, "permuted_lcp", lambda symbols, order: np.zeros_like(order))
+    assert right_texts() == 0
+
+
+@pytest.mark.parametrize(
+    ("tag", "asked", "stays"),
+    [("div", False, False), ("article", True, False), ("article", False, True)],
+)
+def test_a_notice_on_all_pages_of_a_layout_fares_alike_on_any_host(spark, tag, asked, stays):
+    def page(host, n, frame, notice=""):
+        text = prose(f"{host} {n}", 50)
+        expected = f"{text}\n\n{notice}" if notice and stays else text
+        return n, f"http://{host}.test/", f"{frame}<{tag}><p>{text}<p>{notice}</{tag}>", expected
+
+    notice, menu = prose("notice", 10), "<nav>Home</nav>"
+    pages = [page(size, n, menu, notice) for size in (2, 4, 5, 2_000) for n in range(size)]
+    pages += [page("mixed", n, menu) for n in range(50)]
+    pages += [page("mixed", n, "<aside>Sport</aside>", notice) for n in range(50, 54)]
+    assert_texts(spark, pages, TemplateRule(article_notices=asked))
+
+
+def test_no_wrapper_name_or_teaser_costs_a_page_its_article(spark):
+    story, more = prose("story", 40), prose("more", 20)
+    thread = f"<article><p>{prose('thread', 60)}</article>" * 9
+    whole = f"{story}\n\n{more}"
+    cases = {
+        f"<div class='layout sidebar-right'><article><p>{story}</article><p class=ad>Buy": story,
+        f"<div class=widget><article><p>{story}</article></div><div class=widget>{more}": story,
+        f"<form><div><p>{story}<p>{more}</div><label>Mail</label></form>": whole,
+        f"<article class='post comments-open'><p>{story}</article>": story,
+        f"<article><p>{story}<section id=discussion><p>{more}</section></article>": whole,
+        f"<article><p>{story}<h2 id=related-work>{more}</h2></article>": whole,
+        f"<article><p>{story}<p><span class=hljs-comment>{more}</span></article>": whole,
+        f"<article><p>{story}<pre><span class=comment>{more}</span></pre></article>": whole,
+        f"<article><p>{story}<section><h2>Comments</h2><p>Wow</section><p>{more}": whole,
+        f"<article><p>{story}<h2>Comments</h2><h3>Al</h3><p>Wow<h2>{more}</h2></article>": whole,
+        f"<main><p>{story}</main><article><p>{prose('teaser', 9)}</article>": story,
+        f"<title-bar></title-bar><article><p>{story}</article>": story,
+        f"<article><p>&#{'1' * 5_000};{story}</article>": f"\ufffd{story}",
+        f"<div><p>{story}</div><div id=comments>{thread}</div>": story,
+        f"<nav>{story}</nav><article></article><div class=ad>{more}</div>": "",
+        f"<article><p>Brief</p><div class=ad>{story}</div></article>": "Brief",
+        "<main><p>one side</main><article><p>too even</article>": "too even",
+    }
+    assert_texts(spark, [(n, f"http://{n}.test/", *case) for n, case in enumerate(cases.items())])
 
 
 def test_an_empty_table_has_no_pages(spark):
