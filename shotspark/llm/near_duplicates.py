@@ -1,34 +1,36 @@
 """Near duplicates, by bottom-k MinHash sketches from one hash function.
 
-1. Every document is sketched. Of documents with equal shingle sets only the lowest goes on.
+1. Every document is sketched. Of documents with the same SHA-256 only the lowest goes on.
 2. The sketches' values form inverted lists. Two sketches that overlap enough must share one of
    their rarest values, so a document is only listed under those, and a phrase that the whole corpus
    uses makes no long list.
 3. The members of a list are compared with its most typical one, the hub. That settles a group of
    near copies of any size with one comparison per member.
 4. Where the members around a hub are still in several components, those outside the largest one are
-   compared with all others. So no link is lost that would change a component. Only this step can
-   grow with the square of a group, of documents that are alike and yet not linked with their hub.
+   compared with all others. So no link is lost that would change a component. Where they are many,
+   as pages that share a template are, those with too many shingles of their own are shed first.
 
 Comparisons are made in bounded tiles and pairs never become rows: the union-sketch estimate picks
-the documents whose texts are fetched, and the exact Jaccard similarity of their sets links them.
+the documents whose texts are fetched, and the exact Jaccard similarity of their words' sets links
+them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotspark.functions.values import named
+from shotspark.functions.values import is_true, named
 from shotspark.llm.components import connected_components
 from shotspark.llm.corpus import document_texts, keyed_texts, one_row_per_id
 from shotspark.llm.sketches import Similarity
 from shotspark.operators.joins import lookup_join, salted_join
-from shotspark.storage import free_shuffle_files, materialize, scratch_scope
+from shotspark.storage import free_shuffle_files, materialize, materialize_measured, scratch_scope
 
 TILE_SIDE = 256
 # Long documents fill a tile sooner: each of so many shingles counts as a further document.
 _SHINGLES_PER_PLACE = 4_000
+# Up to so many blocks of strays around a hub are cheaper to compare than to thin out first.
+_FEW_BLOCKS = 2
 
-_SET = ("n_shingles", "sum", "mixed_sum")
 _TILE = ("hub", "tile_row", "tile_column")
 
 
@@ -49,8 +51,9 @@ def near_duplicates(
     spark, summary = docs.sparkSession, similarity.summary("text").alias("summary")
     with scratch_scope(spark) as keep:
         texts = keyed_texts(docs)
-        sketches = materialize(texts.select("doc_id", summary).select("doc_id", "summary.*"))
-        copies = materialize(_equal_sets(sketches))
+        sketches = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), summary)
+        sketches = materialize(sketches.select("doc_id", "digest", "summary.*"))
+        copies = materialize(_equal_texts(sketches))
         distinct = lookup_join(sketches, copies.select("doc_id"), ["doc_id"], "left_anti")
         listed = materialize(_rarest_values(distinct, similarity))
         free_shuffle_files(spark)
@@ -76,11 +79,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return lookup_join(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each ``doc_id`` whose set a lower one, its ``original``, has too."""
-    sets = sketches.where("n_shingles > 0").select("doc_id", *_SET)
-    groups = sets.groupBy(*_SET).agg(*named(original=F.min("doc_id"), size=F.count("*")))
-    members = salted_join(sets, materialize(groups.where("size > 1")), _SET, key_rows="size")
+def _equal_texts(sketches: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose text a lower one, its ``original``, has too."""
+    texts = sketches.where("n_shingles > 0").select("doc_id", "digest")
+    groups = texts.groupBy("digest").agg(*named(original=F.min("doc_id"), size=F.count("*")))
+    members = salted_join(texts, materialize(groups.where("size > 1")), ["digest"], key_rows="size")
     return members.where("doc_id != original").select("doc_id", "original")
 
 
@@ -117,10 +120,44 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity, tile_side: i
 
     members = spokes.join(labels, "doc_id", "left")
     members = materialize(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    links = _compare(_rim_tiles(members, tile_side), candidates, similarity)
+    rims, seen = materialize_measured(_rims(members, tile_side), strays=F.max("strays"))
+    if (seen["strays"] or 0) > _FEW_BLOCKS:
+        members = materialize(_within_reach(members, rims, candidates, similarity))
+        rims = materialize(_rims(members, tile_side))
+    links = _compare(_rim_tiles(members, rims), candidates, similarity)
     return connected_components(labels.union(links))
 
 
+def _within_reach(
+    members: DataFrame, rims: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members, without those around crowded hubs that can have no link there.
+
+    Sets of a and b shingles reach the threshold t only if they share t / (1 + t) times a + b. The
+    rarest shingles, which no other such member has, can't be among those. That tells which members
+    could be the smaller one of a link, and then which could reach the smallest of these. A
+    collision of hashes only makes a shingle seem shared, so it sheds too few and never too many.
+    """
+    crowded = rims.where(F.col("strays") > _FEW_BLOCKS).select("hub")
+    around = lookup_join(members.select("hub", "doc_id"), crowded, ["hub"], "left_semi")
+    texts = lookup_join(candidates, around.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    values = texts.select("doc_id", F.explode(similarity.all_hashes("text")).alias("value"))
+    owners = values.groupBy("value").agg(*named(doc_id=F.min("doc_id"), last=F.max("doc_id")))
+    owned = owners.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = texts.select("doc_id", "n_shingles").join(owned, "doc_id", "left").fillna(0, "own")
+    around = materialize(around.join(sizes, "doc_id"))
+
+    size, share = F.col("n_shingles"), similarity.fraction
+
+    def may_reach(other_size: Column) -> Column:
+        shared = (size - F.col("own")) * (share.numerator + share.denominator)
+        return is_true(shared >= share.numerator * (size + other_size))
+
+    smallest = around.where(may_reach(size)).groupBy("hub").agg(F.min(size).alias("smallest"))
+    hopeless = lookup_join(around, smallest, ["hub"]).where(~may_reach(F.col("smallest")))
+    return members.join(hopeless, ["hub", "doc_id"], "left_anti")
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
@@ -138,12 +175,8 @@ def _star_tiles(spokes: DataFrame, tile_side: int) -> DataFrame:
     )
 
 
-def _rim_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Tiles that bring together any two members around a hub that are in different components.
-
-    The members outside the ``main`` component fill the first ``strays`` blocks, and those inside it
-    the others. Each block of strays has a tile with itself and with every later block.
-    """
+def _rims(members: DataFrame, tile_side: int) -> DataFrame:
+    """Each hub with several components around it: the ``main`` one, and the numbers of blocks."""
     parts = members.groupBy("hub", "component_id").agg(F.sum("places").alias("places"))
     largest = F.max(F.struct("places", "component_id"))
     rims = parts.groupBy("hub").agg(
@@ -151,8 +184,15 @@ def _rim_tiles(members: DataFrame, tile_side: int) -> DataFrame:
         F.ceil((F.sum("places") - largest["places"]) / tile_side).alias("strays"),
         F.ceil(largest["places"] / tile_side).alias("settled"),
     )
-    rims = materialize(rims.where("strays > 0"))
+    return rims.where("strays > 0")
 
+
+def _rim_tiles(members: DataFrame, rims: DataFrame) -> DataFrame:
+    """Tiles that bring together any two members around a hub that are in different components.
+
+    The members outside the ``main`` component fill the first ``strays`` blocks, and those inside it
+    the others. Each block of strays has a tile with itself and with every later block.
+    """
     strays, settled = F.col("strays"), F.col("settled")
     in_main = F.col("component_id") == F.col("main")
     block = F.when(in_main, strays + _block(settled)).otherwise(_block(strays))

@@ -4,6 +4,7 @@ A tile is a bounded group of documents. Each is on its ``left`` side, its ``righ
 and those on the left are to be compared with those on the right.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -15,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shotspark.llm.components import lowest_reached
-from shotspark.llm.ragged import Ragged, offsets_of, ranges
-from shotspark.llm.words import Words, mix, shingles
+from shotspark.llm.ragged import Ragged, ranges
+from shotspark.llm.words import Words, numbered_shingles, shingles
 
 _PADDING = np.iinfo(np.int64).max
 _VALUES_AT_ONCE = 2**11
@@ -56,25 +57,27 @@ class Similarity:
         """Whether ``part / whole`` is at least the threshold."""
         return part * self.fraction.denominator >= whole * self.fraction.numerator
 
-    def shingle_sets(self, texts: Ragged) -> Ragged:
+    def hashed_sets(self, words: Words) -> Ragged:
         """Each text's distinct shingle hashes, in rising order."""
-        return shingles(Words.split(texts).hashes(), self.shingle_words).counted()[0]
+        return shingles(words.hashes(), self.shingle_words).counted()[0]
+
+    def exact_sets(self, words: Words) -> Ragged:
+        """Each text's distinct shingles, told apart by their words and not by any hash."""
+        return numbered_shingles(words, self.shingle_words).counted()[0]
 
     def summary(self, text: str) -> Column:
-        """A struct of ``n_shingles``, the ``sketch`` and two 64-bit checksums of the whole set."""
+        """A struct of the text's exact ``n_shingles`` and its ``sketch``."""
 
-        def summarize(texts: Ragged) -> pa.Array:
-            sets = self.shingle_sets(texts)
-            mixed = mix(sets.values.view(np.uint64)).view(np.int64)
-            sums = [np.diff(offsets_of(each)[sets.offsets]) for each in (sets.values, mixed)]
-            fields = [sets.lengths, sets.heads(self.sketch_size).to_lists(), *sums]
-            return pa.StructArray.from_arrays(fields, ["n_shingles", "sketch", "sum", "mixed_sum"])
+        def bottom_k_sketch(words: Words) -> pa.Array:
+            sketches = self.hashed_sets(words).heads(self.sketch_size).to_lists()
+            fields = [self.exact_sets(words).lengths, sketches]
+            return pa.StructArray.from_arrays(fields, ["n_shingles", "sketch"])
 
-        @F.arrow_udf("n_shingles bigint, sketch array<bigint>, sum bigint, mixed_sum bigint")
-        def bottom_k_sketch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(summarize(some) for _, some in Ragged.of_texts(texts).slices())
+        return _of_words(bottom_k_sketch, "n_shingles bigint, sketch array<bigint>", text)
 
-        return bottom_k_sketch(text)
+    def all_hashes(self, text: str) -> Column:
+        """An array of the text's distinct shingle hashes."""
+        return _of_words(lambda words: self.hashed_sets(words).to_lists(), "array<bigint>", text)
 
     def plausible_members(self, tile: pa.Table) -> pa.Table:
         """The tile's documents that have a partner in it which the sketches can't rule out."""
@@ -100,10 +103,8 @@ class Similarity:
     def verified_links(self, tile: pa.Table) -> pa.Table:
         """Links that join the components which the tile's full sets join: one per component."""
         left, right, open_pairs = _open_pairs(tile)
-        parts = [self.shingle_sets(some) for _, some in Ragged.of_texts(tile["text"]).slices()]
-        sizes = np.concatenate([part.lengths for part in parts])
-        sets = Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
-        common = _common_counts(sets, left, right)
+        sets = self.exact_sets(Words.split(Ragged.of_texts(tile["text"])))
+        sizes, common = sets.lengths, _common_counts(sets, left, right)
         linked = open_pairs & self.reached(common, np.add.outer(sizes[left], sizes[right]) - common)
 
         ids, nodes = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
@@ -112,6 +113,14 @@ class Similarity:
         return pa.table({"doc_id": ids, "component_id": lowest}).filter(ids != lowest)
 
 
+def _of_words(compute: Callable[[Words], pa.Array], result: str, text: str) -> Column:
+    def from_shingles(texts: pa.Array) -> pa.Array:
+        slices = Ragged.of_texts(texts).slices()
+        return pa.concat_arrays(compute(Words.split(some)) for _, some in slices)
+
+    return F.arrow_udf(from_shingles, result)(text)
+
+
 def _open_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows on either side, and which of their pairs aren't in one component yet."""
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))

@@ -26,10 +26,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of all bytes of each span of ``data``, taken eight at a time."""
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
+def equal_spans(
+    data: np.ndarray, starts: np.ndarray, other_starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Whether the two spans of each length hold the same bytes."""
+    eights, is_equal = _eights(data), np.ones(len(starts), bool)
+    for skipped in range(0, lengths.max(initial=0), 8):
+        rows = np.flatnonzero(lengths > skipped)
+        differences = eights[starts[rows] + skipped] ^ eights[other_starts[rows] + skipped]
+        is_equal[rows] &= differences & _LOW_BYTES[np.minimum(lengths[rows] - skipped, 8)] == 0
+    return is_equal
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``data``. Collisions are easy to craft, so it only finds suspects."""
+    eights = _eights(data)
     hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
 
     longer = np.flatnonzero(lengths > 8)
@@ -80,11 +97,29 @@ class Words:
 
 def shingles(words: Ragged, width: int) -> Ragged:
     """The hash of every run of ``width`` words; a shorter text is one run, an empty one none."""
-    lengths = words.lengths
-    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    padded = np.insert(words.values, np.repeat(words.offsets[1:], width - 1), 0)
+    padded, firsts = _padded_for_runs(words, width)
     runs = padded
     for step in range(1, width):
         runs = runs[:-1] * GOLDEN + padded[step:]
+    return Ragged(mix(runs[firsts.values]).view(np.int64), firsts.offsets)
+
+
+def numbered_shingles(words: Words, width: int) -> Ragged:
+    """The same runs as numbers that are equal only for equal runs, among these texts."""
+    numbers, vocabulary = words.numbered()
+    padded, firsts = _padded_for_runs(Ragged(numbers.values + np.int64(1), numbers.offsets), width)
+    runs, base = padded, len(vocabulary) + 1
+    for step in range(1, width):
+        if (int(runs.max(initial=0)) + 1) * base >= 2**63:
+            runs = np.unique(runs, return_inverse=True)[1]
+        runs = runs[:-1] * base + padded[step:]
+    return Ragged(runs[firsts.values], firsts.offsets)
+
+
+def _padded_for_runs(words: Ragged, width: int) -> tuple[np.ndarray, Ragged]:
+    """The words with zeros after each text, and where each text's runs begin among them."""
+    lengths = words.lengths
+    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
+    padded = np.insert(words.values, np.repeat(words.offsets[1:], width - 1), 0)
     firsts = words.offsets[:-1] + np.arange(len(words)) * (width - 1)
-    return Ragged(mix(runs[ranges(firsts, counts)]).view(np.int64), offsets_of(counts))
+    return padded, Ragged(ranges(firsts, counts), offsets_of(counts))

@@ -24,3 +24,7 @@ def table(spark, rows, schema="doc_id bigint, text string"):
     """The rows over several partitions, with the clashing columns added."""
     extras = (f"'{name}' AS `{name}`" for name in CLASHING if f"{name} " not in schema)
     return spark.createDataFrame(list(rows), schema).selectExpr("*", *extras)
+
+
+# Two words that were crafted to have the same 64-bit hash.
+COLLIDING = ("abcdefghijklmnop", "rwewintl(w~!dgk,")

@@ -3,11 +3,12 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+from shotspark.llm import near_duplicates as operator
 from shotspark.llm.components import connected_components
 from shotspark.llm.near_duplicates import near_duplicates
 from shotspark.llm.sketches import Similarity
 from tests.comparing import assert_rows
-from tests.llm.corpora import prose, table, with_words_changed
+from tests.llm.corpora import COLLIDING, prose, table, with_words_changed
 
 
 def shingle_set(text, width):
@@ -39,6 +40,7 @@ def corpus():
     texts += [" ".join(edge), " ".join(edge[:19]), " ".join(edge[4:])]
     texts += [long, long.upper() + " more", long[: len(long) // 2]]
     texts += [None, None, "", " \t", "One\ttwo", "one two\n", "É", "é"]
+    texts += [*COLLIDING, " a b ".join(["x", *COLLIDING, "y"])]
     draw.shuffle(texts)
     return dict(enumerate(texts, -5))
 
@@ -52,6 +54,20 @@ def test_components_are_those_of_all_pairs_even_with_small_tiles(spark):
     assert 100 < sum(row[-1] for row in expected) < len(texts) - 150
 
 
+def test_pages_of_one_template_are_not_compared_all_against_all(spark, monkeypatch):
+    def counting(tiles, *rest):
+        tile_rows.append(tiles.count())
+        return compare(tiles, *rest)
+
+    compare, tile_rows, template = operator._compare, [], prose("template", 130)
+    monkeypatch.setattr(operator, "_compare", counting)
+    texts = {n: f"{template} {prose(n, 20)}" for n in range(600)}
+    texts |= {600 + n: with_words_changed(texts[n], [149]) for n in range(10)}
+    found = near_duplicates(table(spark, texts.items()), tile_side=20)
+    assert_rows(found, all_pairs_components(texts, 5, Fraction(4, 5)))
+    assert tile_rows[1] < len(texts)
+
+
 def test_a_lower_miss_chance_lets_more_pairs_through():
     bars = [Similarity(miss_chance=chance).min_common for chance in (1e-12, 1e-6, 1e-2)]
     assert bars[0] < bars[1] < bars[2] < 0.8 * 64
