@@ -3,11 +3,11 @@
 A suffix array only finds repeats inside its own shard, so shards are formed by content: texts are
 cut into :mod:`~shotspark.llm.passages`, and all passages with one anchor go to the same shard.
 
-As in prefix-free parsing (Boucher and others, 2019), only distinct passages are sorted. A passage
-with the anchor and fingerprint of an earlier one is repeated as a whole, and one that is alone with
-its anchor can't hold a repeat. Both are settled before any text is shuffled. An anchor with too
-many distinct passages for one shard has them cut again by longer anchors, and in the end by whole
-windows, so no shard grows with the corpus and no repeat is missed.
+A passage that is alone with its anchor can't hold a repeat, and its text is never shuffled. As in
+prefix-free parsing (Boucher and others, 2019), only distinct passages are sorted: one that equals
+an earlier one byte for byte, in the task that cuts it or in its shard, is repeated as a whole.
+Hashes only decide what meets what. An anchor with too many passages for one shard has them cut
+again by longer anchors, and in the end by whole windows, so no repeat is missed.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from shotspark.llm.induced_sorting import induced_suffix_array
 from shotspark.llm.passages import Passages, cut_passages
 from shotspark.llm.ragged import Ragged, merge_spans, offsets_of, ranges, run_starts, struct_lists
 from shotspark.llm.suffix_arrays import permuted_lcp
+from shotspark.llm.words import equal_spans
 from shotspark.operators.columns import union_by_name
 from shotspark.operators.joins import lookup_join
 from shotspark.storage import free_shuffle_files, materialize, materialize_measured, scratch_scope
@@ -40,7 +41,7 @@ _COMBINED_BYTES = 2**23
 _ALONE, _FIRST, _FURTHER, _COPY = range(4)
 
 _RECORDS = """doc_id bigint, origin bigint, start bigint, windows bigint,
-    anchor bigint, fingerprint bigint, role tinyint"""
+    anchor bigint, role tinyint"""
 _REPEATS = "doc_id bigint, start bigint, windows bigint"
 _RESULT = """doc_id bigint, n_bytes bigint,
     spans array<struct<start: bigint, length: bigint>>, kept binary"""
@@ -58,7 +59,8 @@ def remove_repeated_spans(
 
     A null text is empty. Rows that share an id are one document, with the greatest of their texts.
     A row without an id has no place in the order: it comes back whole and removes nothing. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. A task holds a very long text
+    about fifty times over.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -98,24 +100,14 @@ def _repeated_windows(texts: DataFrame, window: int, shard_bytes: int) -> DataFr
 
 
 def _repeatable_passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The passages that are copies, and the distinct ones that may share a window with another."""
+    """The passages that a task finds to be copies, and the others that may share a window."""
     records = pieces.mapInArrow(partial(_describe_passages, window, anchor_bytes), _RECORDS)
-    # A task sends one passage to speak for an anchor. Its others only have to meet their copies,
-    # and its copies nothing at all, so no key gathers the occurrences of a common string.
+    # A task sends one passage to speak for an anchor. Its others have nothing to learn, and are
+    # scattered, so no key gathers the occurrences of a common string.
     role = F.col("role")
-    lane = (
-        F.when(role == _COPY, F.xxhash64("doc_id", "start"))
-        .when(role == _FURTHER, F.col("fingerprint"))
-        .otherwise(0)
-    )
-    in_order = Window.partitionBy("anchor", lane).orderBy("fingerprint", "doc_id", "start")
-    together = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_before = F.lag("fingerprint").over(in_order).eqNullSafe(F.col("fingerprint"))
-    differ = F.min("fingerprint").over(together) != F.max("fingerprint").over(together)
-    verdicts = named(
-        is_copy=(role == _COPY) | seen_before,
-        is_shared=differ | (F.max(role).over(together) != _ALONE),
-    )
+    lane = F.when(role.isin(_FURTHER, _COPY), F.xxhash64("doc_id", "start")).otherwise(0)
+    has_company = F.count("*").over(Window.partitionBy("anchor", lane)) > 1
+    verdicts = named(is_copy=role == _COPY, is_shared=has_company | (role != _ALONE))
     judged = records.select("doc_id", "origin", "start", "windows", "anchor", *verdicts)
     return judged.where("is_copy OR is_shared").drop("is_shared")
 
@@ -127,17 +119,22 @@ def _describe_passages(
         for first, texts in Ragged.of_texts(batch["data"]).slices(_COMBINED_BYTES):
             ids, origins = (batch[name].to_numpy()[first:] for name in ("doc_id", "origin"))
             found = cut_passages(texts, window, anchor_bytes)
-            found = found._replace(start=found.start + origins[found.owner])
-            for part, roles in _combine(found, ids):
-                where = [ids[part.owner], origins[part.owner], part.start, part.windows]
-                columns = [*where, part.anchor, part.fingerprint, roles.astype(np.int8)]
+            for part, roles in _combine(found, texts, ids, window):
+                origin = origins[part.owner]
+                where = [ids[part.owner], origin, origin + part.start, part.windows]
+                columns = [*where, part.anchor, roles.astype(np.int8)]
                 yield pa.record_batch(columns, names=_RECORDS.split()[::2])
 
 
-def _combine(found: Passages, ids: np.ndarray) -> Iterator[tuple[Passages, np.ndarray]]:
+def _combine(
+    found: Passages, texts: Ragged, ids: np.ndarray, window: int
+) -> Iterator[tuple[Passages, np.ndarray]]:
     """The distinct passages and then the copies, joined where they touch, with their roles."""
     found = found.take(np.lexsort([found.start, ids[found.owner], found.fingerprint, found.anchor]))
-    is_new = run_starts(found.anchor, found.fingerprint)
+    is_new = run_starts(found.anchor, found.fingerprint, found.windows)
+    alike, places = np.flatnonzero(~is_new), texts.offsets[found.owner] + found.start
+    lengths = found.windows[alike] + window - 1
+    is_new[alike] = ~equal_spans(texts.values, places[alike], places[alike - 1], lengths)
     distinct, copies = found.take(is_new), found.take(~is_new)
     is_first = run_starts(distinct.anchor)
     is_alone = is_first & np.roll(is_first, -1) & ~distinct.periodic
@@ -177,15 +174,24 @@ def _search_shards(
         firsts = np.flatnonzero(run_starts(rows["anchor"].to_numpy()))
         firsts = firsts[run_starts(Ragged.of_texts(rows["data"]).offsets[firsts] // shard_bytes)]
         for first, end in zip(firsts, firsts[1:]):
-            yield _search_shard(rows[first:end], window)
+            yield from _search_shard(rows[first:end], window)
         waiting = [rows[firsts[-1] :]]
     for rows in waiting:
-        yield _search_shard(rows, window)
+        yield from _search_shard(rows, window)
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows that also occur earlier in the shard."""
     shard = shard.sort_by([("doc_id", "ascending"), ("origin", "ascending")])
+    is_new = run_starts(np.maximum.accumulate(shard["data"].dictionary_encode().indices.to_numpy()))
+    copies = shard.filter(~is_new)
+    windows = Ragged.of_texts(copies["data"]).lengths - window + 1
+    yield pa.record_batch([copies["doc_id"], copies["origin"], windows], _REPEATS.split()[::2])
+    yield _search_distinct(shard.filter(is_new), window)
+
+
+def _search_distinct(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The same for distinct passages in the order of the corpus, from their suffix array."""
     passages = Ragged.of_texts(shard["data"])
     # Symbol 1 ends a passage, and symbol 0 the shard.
     symbols = np.insert(passages.values + np.uint16(2), passages.offsets[1:], 1)

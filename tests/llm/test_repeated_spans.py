@@ -1,10 +1,15 @@
 import random
 import re
+from hashlib import sha256
 
+import numpy as np
 import pytest
 
+from shotspark.llm import passages
+from shotspark.llm.corpus import read_corpus_table
+from shotspark.llm.queries import removed_repeats
 from shotspark.llm.repeated_spans import remove_repeated_spans
-from tests.llm.corpora import prose, table, with_words_changed
+from tests.llm.corpora import COLLIDING, prose, table, with_words_changed
 
 
 def window_by_window(texts, window):
@@ -36,6 +41,7 @@ def corpus():
     exact = prose("d", 80)
     texts += [exact[:100], exact[:100], exact[150:249], exact[150:249], exact[300:350], exact[350:]]
     texts += [exact[300:410], None, "", "\0" * 101]
+    texts += [word + prose("f", 30)[:84] for word in COLLIDING]
     draw.shuffle(texts)
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
 
@@ -47,6 +53,21 @@ def test_exactly_the_repeated_windows_go_at_any_shard_size(spark, window, shard_
     assert outcome(result) == window_by_window(texts, window)
 
 
+def test_no_byte_goes_on_a_fingerprint_alone(spark, monkeypatch):
+    monkeypatch.setattr(passages, "span_hashes", lambda data, starts, _: np.zeros_like(starts))
+    result = remove_repeated_spans(table(spark, corpus().items()))
+    assert outcome(result) == window_by_window(corpus(), 100)
+
+
+def test_the_query_digests_what_a_scan_of_every_window_leaves(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    texts = dict(read_corpus_table(spark, folder).select("doc_id", "text").collect())
+    assert sorted(removed_repeats(spark, folder).collect()) == [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in window_by_window(texts, 100).items()
+    ]
+
+
 def test_repeated_ids_are_one_document_and_a_row_without_an_id_stays_whole(spark):
     text = prose("e", 40)
     result = remove_repeated_spans(table(spark, [(1, text), (1, text), (1, None), (None, text)]))
