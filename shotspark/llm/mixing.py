@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,11 @@ class MixSettings:
 
     ``weights`` are the domains' shares in any unit, 0 for a domain that they don't name. Without
     them a domain's weight is its tokens to the power of 1 / ``temperature``. The mixture holds
-    ``size`` times the tokens of the corpus. Fitting ends once no total moves by more than the share
-    ``tolerance`` of that, or with a warning after ``max_steps``. A rare domain's documents are
-    repeated as often as its target takes, unless ``max_rate`` limits that.
+    ``size`` times the tokens of the corpus. A rare domain's documents are repeated as often as its
+    target takes, unless ``max_rate`` limits that.
+
+    Fitting ends once no target is missed by more than the share ``tolerance`` of the mixture, or no
+    total moves by more than that share of the miss. To need more than ``max_steps`` is an error.
     """
 
     weights: Mapping[str, float] | None = None
@@ -46,7 +49,7 @@ class MixSettings:
     size: float = 1.0
     max_rate: float = math.inf
     tolerance: float = 1e-5
-    max_steps: int = 200
+    max_steps: float = math.inf
     seed: int = 0
 
     def targets(self, domains: tuple[str, ...], tokens: np.ndarray) -> np.ndarray:
@@ -131,15 +134,18 @@ class Mixture:
 
         targets = settings.targets(classifier.domains, tokens)
         now = before = descent.start * tokens
-        for step in range(settings.max_steps):
+        for step in count():
+            if step >= settings.max_steps:
+                raise RuntimeError(f"the mixture was still moving after {step} steps")
             # With each miss weighed by 1 / the domain's tokens, a step of 1 can never overshoot.
-            shortfalls = (targets - descent.ahead(step, now, before)) / np.maximum(tokens, 1)
+            ahead = descent.ahead(step, now, before)
+            shortfalls = (targets - ahead) / np.maximum(tokens, 1)
             descent = replace(descent, steps=(*descent.steps, shortfalls))
             now, before = descent.totals(members, domains), now
-            if np.abs(now - before).max() <= settings.tolerance * targets.sum():
+            # Momentum also comes to a halt where it turns, so the step itself must be small too.
+            moved, missed = np.abs(now - [before, ahead]).max(), np.abs(now - targets).max()
+            if missed <= settings.tolerance * targets.sum() or moved <= settings.tolerance * missed:
                 break
-        else:
-            log.warning("the mixture was still moving after %d steps", settings.max_steps)
         allowed = np.maximum(_NOTABLE_MISS * targets, settings.tolerance * targets.sum())
         misses = [
             f"{classifier.domains[domain]} gets {now[domain]:.0f} of {targets[domain]:.0f} tokens"

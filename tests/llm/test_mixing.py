@@ -1,10 +1,11 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from shotspark.llm.domains import DomainClassifier
-from shotspark.llm.mixing import MixSettings, Mixture
+from shotspark.llm.mixing import MixSettings, Mixture, _Descent
 from tests.llm.corpora import prose, table
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -74,6 +75,27 @@ def test_a_missed_target_is_named_in_a_warning(docs, classifier, caplog):
     assert "misses its targets: book gets" in caplog.text
 
 
+def test_the_rates_are_the_nearest_ones_that_meet_the_targets(docs, classifier):
+    mixture = Mixture.fit(docs, classifier, MixSettings(tolerance=1e-9))
+    rows = mixture.rates().toPandas()
+    shares = np.stack(rows.posteriors)
+    tokens = shares * rows.n_tokens.to_numpy()[:, None]
+    prices = np.linalg.solve(tokens.T @ shares, mixture.targets - tokens.sum(axis=0))
+    np.testing.assert_allclose(rows.rate, 1 + shares @ prices, atol=1e-6)
+
+
+def test_a_slow_fit_runs_to_its_end_or_fails(docs, classifier, monkeypatch):
+    # Domains that can hardly be told apart need hundreds of steps; these are made in memory.
+    shares = 0.33 + 0.01 * np.eye(3)
+    monkeypatch.setattr(_Descent, "totals", lambda path, *_: 1e6 * path.rates(shares) @ shares)
+    settings = MixSettings({"web": 1.01, "code": 1, "book": 0.99})
+    mixture = Mixture.fit(docs, classifier, settings)
+    assert len(mixture.descent.steps) > 200
+    np.testing.assert_allclose(mixture.expected, mixture.targets, rtol=1e-4)
+    with pytest.raises(RuntimeError, match="still moving after 200 steps"):
+        Mixture.fit(docs, classifier, replace(settings, max_steps=200))
+
+
 def test_weights_for_unknown_domains_are_refused():
     with pytest.raises(ValueError, match="news"):
         MixSettings(weights={"news": 1}).targets(("web",), np.array([5.0]))
