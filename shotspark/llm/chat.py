@@ -21,7 +21,8 @@ from shotspark.operators.joins import lookup_join
 from shotspark.operators.ordering import number_rows
 from shotspark.storage import free_shuffle_files, materialize_measured, release
 
-TURNS_PER_PART = 1_024
+# A tree of up to so many messages is worked on in one task. That changes no result.
+SMALL_TREE_ROWS = 1_024
 
 _AUDIT = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint"""
@@ -95,18 +96,18 @@ def format_conversations(
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Format the ``branches`` best paths of each tree; :func:`best_paths` says which those are.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     The result has ``tree_id``, ``branch``, ``path_score``, ``part``, the formatted ``text`` and
     ``loss_spans``: the ``start`` and ``length``, in code points, of each text of the trained role.
-    A conversation is one row, with part 0; only beyond ``turns_per_part`` turns does it go on in
-    further parts, so that a row never grows with the table. Nothing is cut off.
+    A conversation is one row, with part 0. Where a path may be too long for a row, ask for
+    ``turns_per_part``: it then goes on in further parts, and nothing is cut off.
 
-    The texts of a tree with no more rows than that are shuffled once, and its conversations are
-    marked ``small_tree``. Larger trees are spread over all tasks, by message and then by part.
+    The texts of a small tree are shuffled once, and its conversations, each in one part, are marked
+    ``small_tree``. Larger trees are spread over all tasks, by message and then by part.
 
     A null role or text is empty, and a message with a null id is left out. Of messages with one id
     in one tree, the first by parent, score, role and text counts. Other columns are ignored, and an
@@ -121,7 +122,8 @@ def format_conversations(
         turns = _texts_on_paths(rows.repartition("tree_id") if small else rows)
         return _assemble(turns, template, turns_per_part).withColumn("small_tree", F.lit(small))
 
-    small_trees, large_trees = _split_trees(messages, F.count("*") > turns_per_part)
+    is_large = F.count("*") > min(turns_per_part or SMALL_TREE_ROWS, SMALL_TREE_ROWS)
+    small_trees, large_trees = _split_trees(messages, is_large)
     result = formatted(small_trees, small=True)
     return result if large_trees is None else result.union(formatted(large_trees, small=False))
 
@@ -165,12 +167,13 @@ def _texts_on_paths(rows: DataFrame) -> DataFrame:
     return rows.withColumns(said).where("branch IS NOT NULL")
 
 
-def _assemble(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+def _assemble(turns: DataFrame, template: ChatTemplate, turns_per_part: int | None) -> DataFrame:
     opening, separator = F.lit(template.opening), F.lit(template.separator)
     head = F.concat(opening, template.escape(F.col("role")), separator)
     body, tail = template.escape(F.col("text")), template.closing + "\n"
     conversation = ["tree_id", "branch", "path_score", "part"]
-    turns = turns.withColumn("part", F.expr(f"position DIV {turns_per_part}")).select(
+    part = F.expr(f"position DIV {turns_per_part}" if turns_per_part else "0L")
+    turns = turns.withColumn("part", part).select(
         *(*conversation, "position"),
         F.concat(head, body, F.lit(tail)).alias("turn"),
         F.when(F.col("role") == template.trained_role, F.length(body)).alias("length"),

@@ -48,14 +48,17 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
-def audited_chats(conversations: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Format the conversations, and return the digests of what is parsed back from the result.
+def audited_chats(
+    conversations: DataFrame, output_dir: str | None = None, turns_per_part: int | None = 1_024
+) -> DataFrame:
+    """Write the conversations to ``formatted_chats``, and digest what is parsed back from there.
 
-    With an ``output_dir`` the result is written to ``formatted_chats`` in it, and read from there.
+    A table of turns may hold a conversation of any length, so they are stored in parts. The digests
+    are those of whole conversations, whatever ``turns_per_part`` is.
     """
-    formatted = format_conversations(as_reply_chains(conversations))
-    if output_dir is not None:
-        formatted = write_table(formatted, join_path(output_dir, "formatted_chats"))
+    path = join_path(output_folder(conversations.sparkSession, output_dir), "formatted_chats")
+    formatted = format_conversations(as_reply_chains(conversations), turns_per_part=turns_per_part)
+    formatted = write_table(formatted, path)
     return audit_conversations(formatted).drop("branch").withColumnRenamed("tree_id", "conv_id")
 
 

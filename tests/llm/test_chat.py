@@ -6,7 +6,6 @@ from hashlib import sha256
 import pytest
 
 from shotspark.llm.chat import (
-    TURNS_PER_PART,
     ChatTemplate,
     as_reply_chains,
     audit_conversations,
@@ -33,7 +32,7 @@ def best_walks(messages, count):
     return [(-score, turns) for score, _, turns in sorted(walks)[:count]]
 
 
-@pytest.mark.parametrize("turns_per_part", [TURNS_PER_PART, 100])
+@pytest.mark.parametrize("turns_per_part", [None, 100])
 def test_the_best_branches_are_formatted_and_masked_reversibly(spark, turns_per_part):
     draw, trees, template = random.Random(4), {}, ChatTemplate()
     for tree in (None, 1, 2, 3):
@@ -95,6 +94,13 @@ def test_one_of_the_rows_with_an_id_counts_and_its_text_is_shuffled_once(spark,
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_a_long_path_is_one_conversation_unless_parts_are_asked_for(spark):
+    turns = [("user", f"turn {n}") for n in range(1_025)]
+    rows = table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    (whole,) = format_conversations(as_reply_chains(rows)).collect()
+    assert whole.part == 0 and ChatTemplate().turns(whole.text) == turns
+
+
 def test_an_empty_table_gives_no_conversation(spark):
     formatted = format_conversations(as_reply_chains(table(spark, [], TURNS)))
     assert_rows(audit_conversations(formatted), [])
