@@ -2,32 +2,33 @@
 
 Each task sorts the word suffixes of its documents, one shard at a time, and looks every suffix of
 every benchmark item up by binary search. Words are compared as bytes, never as hashes. The corpus
-stays where it is; the benchmark comes to it in blocks of bounded size.
+stays where it is, and is read and sorted once; the benchmark streams past each array in blocks of
+bounded size.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import named
-from shotspark.llm.corpus import document_texts, or_empty
-from shotspark.llm.ragged import Ragged, ranges, run_starts, struct_lists
+from shotspark.llm.corpus import document_texts, locate, or_empty
+from shotspark.llm.ragged import Ragged, offsets_of, ranges, run_starts, struct_lists
 from shotspark.llm.suffix_arrays import SuffixArray
 from shotspark.llm.words import NOT_ALPHANUMERIC, Words
-from shotspark.operators.columns import union_by_name
 from shotspark.operators.dedup import first_per_key
 from shotspark.operators.joins import lookup_join
-from shotspark.operators.ordering import number_rows
+from shotspark.storage import materialize
 
-# What an item is taken to cost in a block besides its id and text.
-_ITEM_BYTES = 16
+# What a row is taken to cost in a shard or a block besides its text.
+_ROW_BYTES = 16
+_ITEMS_PER_READ = 256
 _MATCHES = """doc_id bigint, text_key bigint, n_words bigint, matches array<struct<
     start: bigint, end: bigint, item_id: string,
     longest: bigint, longest_start: bigint, item_start: bigint>>"""
@@ -45,7 +46,7 @@ class ContaminationRule:
 
     window: int = 13
     one_in: int = 20
-    shard_bytes: int = 2**21
+    shard_bytes: int = 2**22
     block_bytes: int = 2**22
 
 
@@ -102,7 +103,7 @@ def longest_matches(
     Every suffix of an item is followed to the end of its match, so a match of n words takes n * n
     steps.
     """
-    found = _search(docs, benchmark, rule, _search_items, _LONGEST)
+    found = _search(docs, benchmark, replace(rule, window=1), _search_items, _LONGEST)
     ranks = {"shorter": -F.col("longest"), "unnamed": F.col("doc_id").isNull()}
     order = [*ranks, "doc_id", "text_key", "start", "item_start"]
     best = first_per_key(found.withColumns(ranks), ["item_id"], order).drop(*ranks)
@@ -111,29 +112,59 @@ def longest_matches(
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, in_task: Callable, schema: str
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, in_shard: Callable, schema: str
 ) -> DataFrame:
-    """What ``in_task`` finds in one pass over the corpus for each block of the benchmark."""
+    """What ``in_shard`` finds for each shard and block, in one pass over the corpus."""
+    blocks = _blocks(benchmark, rule.block_bytes)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = tests = None
+        for rows in _shards(batches, rule.shard_bytes):
+            rows = rows.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
+            words = Words.split(Ragged.of_texts(rows["text"]), NOT_ALPHANUMERIC)
+            words, vocabulary = words.numbered()
+            shard = _Shard(rows.drop_columns(["text"]), SuffixArray.of_streams(words), vocabulary)
+            for block in blocks():
+                if block is not latest:
+                    latest, tests = block, _TestSuffixes.of_block(block, rule.window)
+                yield in_shard(shard, tests)
+
     texts = document_texts(docs).withColumn("text_key", F.xxhash64("text"))
-    share = docs.sparkSession.sparkContext.broadcast
-    return union_by_name(
-        texts.mapInArrow(partial(in_task, share(block), rule), schema)
-        for block in _blocks(benchmark, rule.block_bytes)
-    )
+    return texts.mapInArrow(search, schema)
+
+
+def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``size`` bytes of ``text``, whatever batches they come in."""
+    waiting, held = [], 0
+    for batch in batches:
+        for first, texts in Ragged.of_texts(batch["text"]).slices(max(size // 8, 1)):
+            waiting.append(batch.slice(first, len(texts)))
+            if (held := held + len(texts.values) + _ROW_BYTES * len(texts)) >= size:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block. A block exceeds ``block_bytes`` by less than one item."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Callable[[], Iterable[pa.Table]]:
+    """A way for tasks to go through the items, in at least one block.
+
+    A benchmark of one block is broadcast. A larger one is stored in the shared folder, which
+    PyArrow must be able to reach, and no process ever holds more than a block of it.
+    """
     items = benchmark.select(*named(item_id=or_empty("item_id"), text=or_empty("text"))).distinct()
-    size = F.octet_length("item_id") + F.octet_length("text").cast("bigint") + _ITEM_BYTES
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = number_rows(items.withColumn("size", size), items.columns, "before", weight="size")
-    for start in range(0, total, block_bytes):
-        in_block = F.col("before").between(start, start + block_bytes - 1)
-        yield placed.where(in_block).select(*items.columns).toArrow()
+    size = F.octet_length("item_id") + F.octet_length("text").cast("bigint") + _ROW_BYTES
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        only_block = benchmark.sparkSession.sparkContext.broadcast(items.toArrow())
+        return lambda: [only_block.value]
+    files = materialize(items).inputFiles()
+    return lambda: (pa.table(block) for block in _shards(_stored_rows(files), block_bytes))
+
+
+def _stored_rows(files: list[str]) -> Iterator[pa.RecordBatch]:
+    for file_system, path in map(locate, files):
+        with pq.ParquetFile(path, filesystem=file_system, buffer_size=2**20) as file:
+            yield from file.iter_batches(_ITEMS_PER_READ, use_threads=False)
 
 
 def _words_covered(sorted_matches: str) -> Column:
@@ -146,6 +177,14 @@ def _words_covered(sorted_matches: str) -> Column:
     return F.aggregate(sorted_matches, nothing, extend).words
 
 
+class _Shard(NamedTuple):
+    """Some documents' ``doc_id`` and ``text_key``, and the sorted suffixes of their words."""
+
+    rows: pa.RecordBatch
+    index: SuffixArray
+    vocabulary: pa.Array
+
+
 @dataclass(frozen=True)
 class _TestSuffixes:
     """The suffixes of a block's items that begin a window: their item, start and window length."""
@@ -185,50 +224,39 @@ class _TestSuffixes:
 
     def occurrences(self, index: SuffixArray, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
         """(suffix, position) for every occurrence of a window, by item and then by position."""
-        low, high = index.search(self.spelled_in(vocabulary), self.starts, self.lengths)
+        spelled = self.spelled_in(vocabulary)
+        unknown_before = offsets_of(spelled < 0)
+        has_unknown = unknown_before[self.starts] < unknown_before[self.starts + self.lengths]
+        possible = np.flatnonzero(~has_unknown)
+        low, high = index.search(spelled, self.starts[possible], self.lengths[possible])
         found = np.flatnonzero(low < high)
-        _, firsts = np.unique(self.items[found] * len(index.order) + low[found], return_index=True)
-        found = found[firsts]
+        windows = self.items[possible[found]] * len(index.order) + low[found]
+        found = found[np.unique(windows, return_index=True)[1]]
         counts = (high - low)[found]
-        suffixes, positions = np.repeat(found, counts), index.order[ranges(low[found], counts)]
+        suffixes = np.repeat(possible[found], counts)
+        positions = index.order[ranges(low[found], counts)]
         order = np.lexsort([positions, self.items[suffixes]])
         return suffixes[order], positions[order]
 
 
-def _search_documents(
-    block: Broadcast, rule: ContaminationRule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tests = _TestSuffixes.of_block(block.value, rule.window)
-    for batch in batches:
-        for first, texts in Ragged.of_texts(batch["text"]).slices(rule.shard_bytes):
-            words, vocabulary = Words.split(texts, NOT_ALPHANUMERIC).numbered()
-            matches = _matches(tests, SuffixArray.of_streams(words), vocabulary)
-            rows = batch.select(["doc_id", "text_key"]).slice(first, len(texts))
-            rows = rows.append_column("n_words", pa.array(words.lengths))
-            yield rows.append_column("matches", matches)
-
-
-def _search_items(
-    block: Broadcast, rule: ContaminationRule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tests = _TestSuffixes.of_block(block.value, window=1)
-    for batch in batches:
-        batch = batch.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
-        for first, texts in Ragged.of_texts(batch["text"]).slices(rule.shard_bytes):
-            words, vocabulary = Words.split(texts, NOT_ALPHANUMERIC).numbered()
-            index = SuffixArray.of_streams(words)
-            suffixes, longest, positions = tests.longest(index, vocabulary)
-            items, owners = tests.items[suffixes], index.streams.owner_at(positions)
-            yield pa.record_batch(
-                {
-                    "item_id": tests.item_ids.take(items),
-                    "longest": longest,
-                    "doc_id": batch["doc_id"].take(first + owners),
-                    "text_key": batch["text_key"].take(first + owners),
-                    "start": positions - index.streams.offsets[owners],
-                    "item_start": tests.starts[suffixes] - tests.words.offsets[items],
-                }
-            )
+def _search_documents(shard: _Shard, tests: _TestSuffixes) -> pa.RecordBatch:
+    rows = shard.rows.append_column("n_words", pa.array(shard.index.streams.lengths - 1))
+    return rows.append_column("matches", _matches(tests, shard.index, shard.vocabulary))
+
+
+def _search_items(shard: _Shard, tests: _TestSuffixes) -> pa.RecordBatch:
+    suffixes, longest, positions = tests.longest(shard.index, shard.vocabulary)
+    items, owners = tests.items[suffixes], shard.index.streams.owner_at(positions)
+    return pa.record_batch(
+        {
+            "item_id": tests.item_ids.take(items),
+            "longest": longest,
+            "doc_id": shard.rows["doc_id"].take(owners),
+            "text_key": shard.rows["text_key"].take(owners),
+            "start": positions - shard.index.streams.offsets[owners],
+            "item_start": tests.starts[suffixes] - tests.words.offsets[items],
+        }
+    )
 
 
 def _matches(tests: _TestSuffixes, index: SuffixArray, vocabulary: pa.Array) -> pa.Array:

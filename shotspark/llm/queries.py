@@ -77,11 +77,17 @@ def removed_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many words of each document the benchmark hits, with which items, and the verdict."""
+    """How many words of each document the benchmark hits, with which items, and the verdict.
+
+    The document's ``longest`` verbatim match follows, with its item and where it starts in both.
+    """
     docs, items = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, items).selectExpr(
+    fields = "longest", "longest_start", "item_id", "item_start"
+    best = F.array_max(F.transform("matches", lambda m: F.struct(*(m[f].alias(f) for f in fields))))
+    found = find_contamination(docs, items).withColumn("best", best)
+    return found.selectExpr(
         *("doc_id", "n_words", "n_hit", "bigint(size(item_ids)) AS n_items"),
-        *("sha2(array_join(item_ids, ','), 256) AS items_sha256", "contaminated"),
+        *("sha2(array_join(item_ids, ','), 256) AS items_sha256", "contaminated", "best.*"),
     )
 
 

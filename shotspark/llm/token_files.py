@@ -17,17 +17,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from string import punctuation
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotspark.llm.corpus import document_texts
+from shotspark.llm.corpus import document_texts, locate
 from shotspark.llm.ragged import Ragged
 from shotspark.llm.tokenizing import Encoder
 from shotspark.operators.ordering import number_rows
@@ -59,11 +57,6 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system for an absolute path or a URI, and the path within it."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=punctuation))
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, layout: TokenLayout = TokenLayout()
 ) -> DataFrame:

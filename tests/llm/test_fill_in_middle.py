@@ -21,7 +21,7 @@ from tests.llm.corpora import prose, table
 
 UNITS = {"line": r"[^\n]*\n|[^\n]+", "word": r"(?a)\S*\s+|\S+", "character": r"(?s)."}
 # Among these are characters whose UTF-8 holds a line feed or a space with the high bit set.
-CHARACTERS = "\n\n\r\t\x0b\x08\x0e\0 a<P>Ċà 😀"
+CHARACTERS = "\n\n\r\t\x0b\x08\x0e\0 a<P>Ċà\u2028😀"
 
 
 def example_by_regex(doc_id, text, chosen):

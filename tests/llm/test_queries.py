@@ -2,15 +2,21 @@
 
 import html
 import re
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from shotspark.llm import queries, sql
 from shotspark.llm.corpus import read_corpus_table
+from shotspark.llm.token_files import tokenizer_path
 from tests.comparing import assert_rows, assert_same_table
 
+WORD = rb"[a-z0-9\x80-\xff]+"
+
 
 @pytest.fixture(scope="module")
 def corpus_dir(data_dir):
@@ -31,7 +37,7 @@ def test_a_query_matches_its_sql(spark, corpus_dir, name):
         for table in ("documents", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
         expected = pa.table(connection.sql(getattr(sql, name.upper())))
-    assert_same_table(getattr(queries, name)(spark, corpus_dir), expected)
+    assert_same_table(getattr(queries, name)(spark, corpus_dir)[expected.column_names], expected)
 
 
 def test_held_out_languages_are_recognised(spark, corpus_dir):
@@ -56,4 +62,33 @@ def test_each_page_gives_exactly_its_article(spark, corpus_dir):
         blocks = (re.sub("<[^>]*>", "", block) for block in article.split("<p>"))
         text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((page.page_id, page.url, text, len(text)))
-    assert_rows(queries.page_texts(spark, corpus_dir), expected)
+    assert_rows(queries.page_texts(spark, corpus_dir).drop("n_shared"), expected)
+
+
+def test_a_hit_document_says_where_its_longest_match_is(spark, corpus_dir):
+    def words_by_id(name, key):
+        rows = read_corpus_table(spark, corpus_dir, name).collect()
+        return {str(row[key]): re.findall(WORD, row.text.encode().lower()) for row in rows}
+
+    docs, items = words_by_id("documents", "doc_id"), words_by_id("benchmark", "item_id")
+    hit = queries.benchmark_contamination(spark, corpus_dir).where("n_hit > 0").collect()
+    for row in hit:
+        quoted = docs[str(row.doc_id)][row.longest_start :][: row.longest]
+        assert quoted and quoted == items[row.item_id][row.item_start :][: row.longest]
+    assert hit
+
+
+def test_the_mixture_keeps_the_size_of_the_corpus_and_favours_rare_domains(spark, corpus_dir):
+    rates = queries.mixture_rates(spark, corpus_dir).toPandas()
+    assert (rates.rate * rates.n_tokens).sum() == pytest.approx(rates.n_tokens.sum(), rel=1e-3)
+    by_domain = rates.groupby("domain").agg({"n_tokens": "sum", "rate": "median"})
+    assert by_domain.sort_values("n_tokens").rate.is_monotonic_decreasing
+
+
+def test_the_stored_ids_are_those_of_the_tokenizer(spark, corpus_dir):
+    tokenizer, start, expected = Tokenizer.from_file(tokenizer_path()), 0, []
+    for doc in sorted(read_corpus_table(spark, corpus_dir).collect()):
+        ids = np.array([*tokenizer.encode(doc.text or "").ids, 0], "<u4")
+        expected.append((doc.doc_id, start, len(ids), crc32(ids)))
+        start += len(ids)
+    assert_rows(queries.stored_token_ids(spark, corpus_dir), expected)
