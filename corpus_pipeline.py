@@ -2,7 +2,7 @@
 
 Each stage is a function of a session, the documents that the stage before it kept and the input
 folder. :func:`run` stores every stage's result as Parquet, and a restart goes on after the last
-finished one.
+finished one. A stage whose input files or settings have changed is redone, with all after it.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
@@ -12,15 +12,20 @@ four pass any further columns through.
 
 import argparse
 from functools import partial
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shotspark.llm.contamination import decontaminate
+from shotspark.llm.contamination import ContaminationRule, decontaminate
 from shotspark.llm.corpus import read_corpus_table
+from shotspark.llm.mixing import MixSettings
 from shotspark.llm.near_duplicates import drop_near_duplicates
-from shotspark.llm.quality import QualityClassifier
+from shotspark.llm.quality import MIN_SCORE, QualityClassifier
 from shotspark.llm.queries import checked_token_files, fit_mixture
-from shotspark.plans.stages import run_stage
+from shotspark.llm.sketches import Similarity
+from shotspark.llm.token_files import TokenLayout, tokenizer_path
+from shotspark.plans.stages import input_version, run_stage
 from shotspark.session import build_session
 from shotspark.storage import (
     free_shuffle_files,
@@ -83,6 +88,20 @@ STAGES = [
 ]
 
 
+def _basis(spark: SparkSession, sf_dir: str, stage: str) -> list[str]:
+    """All that a stage's result depends on, besides the stage before it."""
+    if stage == "token_ids":
+        return [sha256(Path(tokenizer_path()).read_bytes()).hexdigest(), repr(TokenLayout())]
+    tables, settings = {
+        "quality": (["documents", "labels"], MIN_SCORE),
+        "near_duplicates": ([], Similarity()),
+        "decontamination": (["benchmark"], ContaminationRule()),
+        "mixing": ([], MixSettings()),
+    }[stage]
+    versions = (input_version(read_corpus_table(spark, sf_dir, name)) for name in tables)
+    return [*versions, repr(settings)]
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
@@ -91,11 +110,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_folder(spark, output_dir)
     docs, after = read_corpus_table(spark, sf_dir), []
     for name, stage in STAGES:
-        folder = join_path(output_dir, name)
+        folder, basis = join_path(output_dir, name), after + _basis(spark, sf_dir, name)
         options = {"output_dir": output_dir} if stage is write_tokens else {}
         result = partial(stage, spark, docs, sf_dir, **options)
         with scratch_scope(spark):
-            after = [run_stage(spark, folder, lambda: write_table(result(), folder), after)]
+            after = [run_stage(spark, folder, lambda: write_table(result(), folder), basis)]
         free_shuffle_files(spark)
         docs = spark.read.parquet(folder)
     return docs

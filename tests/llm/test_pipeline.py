@@ -1,8 +1,10 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from shotspark.storage import write_table
 from tests.llm.corpora import prose, table, with_words_changed
 
 QUESTION = prose("question", 30)
@@ -50,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     monkeypatch.setattr(corpus_pipeline, "write_table", lambda *_: pytest.fail("a stage ran again"))
     assert ids(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()) == mixed
 
+    def noting(rows, folder):
+        redone.append(Path(folder).name)
+        return write_table(rows, folder)
+
+    redone, benchmark = [], table(spark, [(1, clean[7][1])], "item_id bigint, text string")
+    write_table(benchmark, str(tmp_path / "benchmark.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "write_table", noting)
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert redone == ["decontamination", "mixing", "token_ids"]
+    assert kept_by("decontamination") == ids(clean + odd + leaked) - ids([clean[7]])
+
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [], [])
