@@ -62,6 +62,7 @@ class LanguageProfiles:
         They are counted over the whole text. The score falls from 1, where all are in place, to 0,
         where the profile has none of them. Ties go to the first language by name. A text that is
         null or has no letter is ``und`` with score 0, and so is any text if nothing was learned.
+        A task holds a very long text about thirty times over.
         """
 
         @F.arrow_udf("lang string, score double")

@@ -59,7 +59,10 @@ class QualityClassifier:
         return cls(AdditiveModel.fit(rows, table["quality"].to_numpy(), settings))
 
     def score(self, text: str = "text") -> Column:
-        """The chance that a whole text has label 1. Null is scored as the empty text."""
+        """The chance that a whole text has label 1. Null is scored as the empty text.
+
+        A task holds a very long text about twenty times over.
+        """
 
         @F.arrow_udf("double")
         def quality_score(column: pa.Array) -> pa.Array:

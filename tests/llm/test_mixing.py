@@ -96,6 +96,12 @@ def test_a_slow_fit_runs_to_its_end_or_fails(docs, classifier, monkeypatch):
         Mixture.fit(docs, classifier, replace(settings, max_steps=200))
 
 
+def test_of_equally_likely_domains_the_first_is_named(spark):
+    docs = table(spark, [(1, "web", "the same"), (2, "book", "the same")], SCHEMA)
+    rates = Mixture.fit(docs, DomainClassifier.fit(docs, "source")).rates()
+    assert [(row.domain, row.rate) for row in rates.collect()] == [("book", 1)] * 2
+
+
 def test_weights_for_unknown_domains_are_refused():
     with pytest.raises(ValueError, match="news"):
         MixSettings(weights={"news": 1}).targets(("web",), np.array([5.0]))

@@ -31,6 +31,18 @@ def test_a_single_term_learns_a_shape_that_is_not_monotonic():
     assert model.chances(np.array([[-9.0], [-1.2], [0.0], [1.2]])).round().tolist() == [0, 0, 1, 0]
 
 
+def test_chances_are_those_of_looking_each_row_up_in_every_table():
+    rows = np.random.default_rng(1).normal(size=(300, 3)).round(1)
+    model = AdditiveModel.fit(rows, (rows[:, 0] * rows[:, 1] > rows[:, 2]).astype(int))
+
+    def entry(term, row):
+        axes = zip(term.features, term.edges, strict=True)
+        return term.table[tuple(sum(edge < row[f] for edge in edges) for f, edges in axes)]
+
+    log_odds = [model.intercept + sum(entry(term, row) for term in model.terms) for row in rows]
+    np.testing.assert_allclose(model.chances(rows), 1 / (1 + np.exp(-np.array(log_odds))))
+
+
 def test_features_measure_each_text_on_its_own():
     texts = pa.array(["Go go go.\nGo go go.\n#1", "#1", None, ""])
     first, second, *empty = text_features(Ragged.of_texts(texts))
