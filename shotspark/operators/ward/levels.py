@@ -73,7 +73,7 @@ class Level:
 
     def followed_by(self, outcome: DataFrame) -> "Level":
         """Store the next level, from what became of the unsettled clusters."""
-        if "left" in self.rows.columns:
+        if self.unsettled < self.remaining:
             outcome = outcome.unionByName(self.rows.where(_IS_SETTLED), allowMissingColumns=True)
         return Level.store(outcome, self.axes)
 

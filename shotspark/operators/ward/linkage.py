@@ -121,6 +121,7 @@ def ward_clusters(
     """Add ``cluster``, numbered from 1 by falling size, for a cut by ``height`` or by number.
 
     By either method the last merges are exact, so any two clusters lie more than ``height`` apart.
+    The labels are joined back by the points' values, which must be the same on every evaluation.
     """
     if (height is None) == (clusters is None):
         raise ValueError("give either a height or a number of clusters")

@@ -89,7 +89,8 @@ def _positioned_shots(
     """The regular-season shots with each season row that they match, and their inputs by name."""
     merged, extras = clean_with_extras(spark, input_dir, output_dir)
     positions = season_positions(read_seasons(spark, input_dir).eligible)
-    shots = lookup_join(of_season_types(merged, league.REGULAR_SEASON), positions, MATCH_KEY)
+    regular = of_season_types(merged, league.REGULAR_SEASON)
+    shots = lookup_join(regular, positions, MATCH_KEY, prune=True)
     shots = materialize(shots.select(*dict.fromkeys([*MATRIX_KEY, *INPUTS, *extras])))
 
     columns = {name: name for name in INPUTS}
