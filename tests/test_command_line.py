@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shotspark.catalog import all_jobs
+from shotspark.catalog import all_jobs, arguments_for, options_of
 from shotspark.cli import main
 from shotspark.plans.deliveries.importing import import_csv
 from tests.comparing import assert_rows
@@ -30,6 +30,13 @@ def test_mistakes_are_caught_before_spark_starts(mistake):
         main(["run", "season_segments", "--input", "anywhere", mistake])
 
 
+@pytest.mark.parametrize(("text", "names"), [("g,pts", ("g", "pts")), ("", ())])
+def test_a_list_of_names_is_given_with_commas(text, names):
+    job = all_jobs()["player_archetypes"]
+    assert options_of(job)["drop"].startswith("mp,fg,")
+    assert arguments_for(job, {"drop": text})["drop"] == names
+
+
 def test_options_reach_the_job(spark, awkward_league, tmp_path):
     folders = ["--input", awkward_league, "--output", str(tmp_path), "--save", "csv"]
     main(["run", "segment_profiles", *folders, "--set=segments=3", "--set=standardized=True"])

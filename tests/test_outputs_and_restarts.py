@@ -17,7 +17,7 @@ from shotspark.plans.names.recovery import recover_player_names
 from shotspark.plans.seasons.sql import ELIGIBLE_PLAYER_SEASONS
 from shotspark.plans.shots import quality
 from shotspark.plans.shots import sql as shots_sql
-from shotspark.plans.stages import run_stage
+from shotspark.plans.stages import input_version, run_stage
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.streaming.shots import stream_corrected_game_totals, stream_shot_files
 from tests import brute_force
@@ -129,6 +129,16 @@ def test_a_stage_is_redone_only_if_unfinished_or_built_on_other_runs(spark, tmp_
     assert stage(["a"]) != first and len(calls) == 2
 
 
+def test_an_input_has_a_new_version_only_once_its_files_change(spark, tmp_path):
+    def version():
+        return input_version(spark.read.parquet(f"{tmp_path}/teams.parquet"))
+
+    write_league(tmp_path, teams=[{"line_no": 1}])
+    first, again = version(), version()
+    write_league(tmp_path, teams=[{"line_no": 2}])
+    assert first == again != version()
+
+
 def test_a_stopped_study_resumes_where_it_was(spark, awkward_league, tmp_path, monkeypatch):
     def stop_midway(matrix, folder):
         matrix.limit(1).write.parquet(f"{folder}/predictions")
