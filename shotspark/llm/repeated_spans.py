@@ -187,7 +187,20 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     copies = shard.filter(~is_new)
     windows = Ragged.of_texts(copies["data"]).lengths - window + 1
     yield pa.record_batch([copies["doc_id"], copies["origin"], windows], _REPEATS.split()[::2])
-    yield _search_distinct(shard.filter(is_new), window)
+
+    distinct = shard.filter(is_new)
+    _, which, counts = np.unique(distinct["anchor"], return_inverse=True, return_counts=True)
+    may_repeat = counts[which] > 1
+    lone = distinct["data"].filter(~may_repeat).to_pylist()
+    may_repeat[~may_repeat] = [_may_repeat_itself(passage, window) for passage in lone]
+    if may_repeat.any():
+        yield _search_distinct(distinct.filter(may_repeat), window)
+
+
+def _may_repeat_itself(passage: bytes, window: int) -> bool:
+    """All windows hold the passage's middle, so that occurs twice if any of them does."""
+    middle = passage[len(passage) - window : window]
+    return passage.find(middle) != passage.rfind(middle)
 
 
 def _search_distinct(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
