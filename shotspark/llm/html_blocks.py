@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
@@ -49,6 +50,7 @@ _ABOUT = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S*")
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?comments( \(\d+\))?|leave a (reply|comment)")
 # Text that the markup calls an article counts so many times as evidence of the page's content.
 _ARTICLE_WEIGHT = 4
+_REMEMBERED_TAGS = 2**13
 
 # Comments, elements whose content isn't markup, tags and declarations; all may be cut off.
 _MARKUP = re.compile(
@@ -77,16 +79,23 @@ def page_blocks(html: str) -> list[Block]:
 
     A name or a form puts an element into the frame, unless it turns out to wrap the page's content.
     """
-    page, parts = _Page(), _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
-    page.add_text(parts[0])
-    for _, is_end, tag, attributes, text in batched(parts[1:], 5):
-        if is_end:
-            page.close(tag.lower())
-        elif tag:
-            page.open(tag.lower(), attributes.lower())
-        if text:
-            page.add_text(text)
-    return page.finish()
+    return next(blocks_of_pages([html]))
+
+
+def blocks_of_pages(pages: Iterable[str]) -> Iterator[list[Block]]:
+    """:func:`page_blocks` for many pages. The start tags that they share are judged only once."""
+    child = lru_cache(_REMEMBERED_TAGS)(_Element.child)
+    for html in pages:
+        page, parts = _Page(child), _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+        page.add_text(parts[0])
+        for _, is_end, tag, attributes, text in batched(parts[1:], 5):
+            if is_end:
+                page.close(tag.lower())
+            elif tag:
+                page.open(tag.lower(), attributes.lower())
+            if text:
+                page.add_text(text)
+        yield page.finish()
 
 
 class _Element(NamedTuple):
@@ -179,10 +188,10 @@ class _Open(NamedTuple):
 class _Page:
     """The blocks so far, the open elements and the text of the block that is being read."""
 
-    def __init__(self) -> None:
+    def __init__(self, child: Callable[[_Element, str, str], _Element]) -> None:
         self.blocks: list[tuple[Block, _Region]] = []
         self.path = [_Open(_Element(), _Region(), 0)]
-        self.open_tags, self.child = Counter(), cache(_Element.child)
+        self.open_tags, self.child = Counter(), child
         self.pieces: list[str] = []
         self.linked = self.articles = 0
         self.after_break = False

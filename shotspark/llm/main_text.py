@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shotspark.functions.values import named
 from shotspark.llm.corpus import or_empty
-from shotspark.llm.html_blocks import ARTICLE, FRAME, LOOSE, PLAIN, TITLE, Block, page_blocks
+from shotspark.llm.html_blocks import ARTICLE, FRAME, LOOSE, PLAIN, TITLE, Block, blocks_of_pages
 from shotspark.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from shotspark.llm.suffix_arrays import SuffixArray, permuted_lcp
 from shotspark.llm.words import Words, shingles
@@ -78,7 +78,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     @F.arrow_udf("binary")
     def token_stream(html: pa.Array) -> pa.Array:
         texts = (each.as_py().decode(errors="replace") for each in html)
-        return pa.array([_as_stream(page_blocks(text), rule) for text in texts], pa.binary())
+        return pa.array([_as_stream(page, rule) for page in blocks_of_pages(texts)], pa.binary())
 
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     pages = pages.select("page_id", "url", *named(host=host, html=or_empty("html").cast("binary")))
@@ -141,7 +141,8 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 def _packed(keys: np.ndarray, pages: np.ndarray) -> bytes:
     """Rising keys and their counts. The keys' gaps are stored, byte by byte, as those compress."""
     numbers = np.column_stack([np.diff(keys, prepend=0), pages]).astype("<i8")
-    return zlib.compress(numbers.view(np.uint8).T.tobytes(), 1)
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(numbers.view(np.uint8).T.tobytes()) + packer.flush()
 
 
 def _unpacked(counts: bytes) -> tuple[np.ndarray, np.ndarray]:
