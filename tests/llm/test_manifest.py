@@ -1,3 +1,5 @@
+"""The documents here, and the changes made to them, are made up for the tests."""
+
 import pytest
 from pyspark.sql import Row
 
