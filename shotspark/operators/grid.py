@@ -3,7 +3,7 @@
 The top of the grid is one k-d tree of bounded size, which travels with the tasks. Each of its cells
 that is still too full gets a tree of its own, drawn by a task from a sample of that cell, and so on
 down. Those trees are the rows of stored tables, one per tier, and points meet them in a shuffle. So
-neither the driver nor any task holds more than one tree, and every cell is a box in space.
+no process holds more than one tree, and every cell is a box in space.
 """
 
 import math
@@ -144,7 +144,7 @@ def with_arrays(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.R
 
 @dataclass(frozen=True)
 class _Splitter:
-    """Draws the tree of one cell, on the driver or in a task."""
+    """Draws the tree of all of space, or of one full cell."""
 
     axes: list[str]
     cell_rows: int

@@ -4,7 +4,7 @@ MLlib fits one k per run, from a single random start that can't be supplied. A c
 fifteen values of k would take hundreds of scans, and an unlucky start would bend it. Here the rows
 are packed and cached once (``points``), all fits are seeded by the same four scans (``seeding``),
 and every scan of Lloyd's algorithm is shared by the fits that are still moving (``lloyd``). Between
-scans, the driver works on summaries of bounded size (``weighted``).
+scans, only summaries of bounded size are worked on (``weighted``).
 """
 
 from shotspark.operators.kmeans.fitting import cost_curve, fit_kmeans, refine_centres, with_clusters

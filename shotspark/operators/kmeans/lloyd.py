@@ -2,7 +2,7 @@
 
 Near their end centres creep, and only rows close to a border change sides, for dozens of passes. To
 look ahead, a scan therefore adds the rows up in groups: one for the core of each cluster, and many
-thin ones along its borders. The driver lets whole groups change sides until none wants to. That is
+thin ones along its borders. Whole groups then change sides, in memory, until none wants to. That is
 a true clustering of all rows, at no higher cost, and the next scan goes on from it with thinner
 groups. The number of groups depends on the number of clusters alone.
 """
