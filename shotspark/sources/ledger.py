@@ -2,13 +2,19 @@
 
 What is still to be requested follows from the ledger alone. Requests are sent in batches, and each
 batch is one more folder of the ledger, which counts only once Spark has marked it ``_SUCCESS``.
+
+Until then the batch has a journal, in which tasks store each response as soon as they have it. A
+task that Spark runs again finds its earlier responses there. If the whole job is killed, the next
+run turns the journal that it left into a batch, before it works out what is due.
 """
 
 import logging
 import math
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +25,10 @@ from shotspark.functions.values import is_true, named
 from shotspark.operators.columns import conform
 from shotspark.operators.retries import PASSING_FAILURES, RetryPolicy
 from shotspark.schemas import BOOLEAN, INT, STRING, struct
+from shotspark.sources.journal import Journal, journal_at
 from shotspark.storage import (
     exists,
+    folder_until_done,
     join_path,
     list_names,
     materialize_measured,
@@ -34,6 +42,7 @@ from shotspark.storage import (
 log = logging.getLogger(__name__)
 
 _BOOKKEEPING = struct(attempt=INT, run_no=INT, usable=BOOLEAN, error=STRING)
+_JOURNAL = re.compile(r"journal-(?P<run_no>\d+)-(?P<attempt>\d+)-(?P<batch>[0-9a-f]+)\Z")
 
 
 class CrawlStopped(RuntimeError):
@@ -41,14 +50,17 @@ class CrawlStopped(RuntimeError):
 
 
 class Source(Protocol):
-    """Answers requests. A crawl that is killed repeats at most ``batch_requests`` of them."""
+    """Answers requests, about ``batch_requests`` of them in one job."""
 
     batch_requests: float
 
-    def answer(self, requests: DataFrame, attempt: int, policy: RetryPolicy) -> DataFrame:
+    def answer(
+        self, requests: DataFrame, attempt: int, policy: RetryPolicy, journal: Journal
+    ) -> DataFrame:
         """One response for each key, sent no earlier than it is ``due``, in epoch seconds.
 
-        A source that can't go on leaves responses out, and gives a row with an ``error``.
+        A source whose requests mustn't be repeated sends them through the ``journal``. One that
+        can't go on leaves responses out, and gives a row with an ``error``.
         """
 
 
@@ -66,10 +78,7 @@ class Ledger:
 
     def entries(self) -> DataFrame:
         """The responses so far, each with its ``attempt``, ``run_no`` and if it is ``usable``."""
-        names = (name for name in list_names(self.spark, self.path) if name.startswith("batch-"))
-        folders = (join_path(self.path, name) for name in names)
-        finished = [each for each in folders if exists(self.spark, join_path(each, "_SUCCESS"))]
-        if finished:
+        if finished := [join_path(self.path, name) for name in self._finished_batches()]:
             rows = self.spark.read.schema(self._stored_schema).parquet(*finished)
         else:
             rows = small_table(self.spark, [], self._stored_schema)
@@ -88,15 +97,15 @@ class Ledger:
         Attempts and waits count over all runs. This one ends with the attempt ``stop_after`` at the
         latest, and gets the next ``run_no`` if it sends anything.
         """
+        self._record_left_journals(usable)
         run_no, sent = (self.entries().agg(F.max("run_no")).first()[0] or 0) + 1, 0
         last = policy.attempts if stop_after is None else min(stop_after, policy.attempts)
         for attempt in range(1, last + 1):
             with scratch_scope(self.spark):
                 requests, seen = materialize_measured(self._due(keys, attempt, policy))
                 for batch in _batches(requests, self.key, seen["rows"], source.batch_requests):
-                    responses = source.answer(batch, attempt, policy)
-                    notes = named(attempt=attempt, run_no=run_no, usable=is_true(usable))
-                    sent += self._record(responses.select("*", *notes))
+                    answer = partial(source.answer, batch, attempt, policy)
+                    sent += self._send(answer, f"journal-{run_no}-{attempt}", usable)
         log.info("run %d of the crawl in %s sent %d requests", run_no, self.path, sent)
         return sent
 
@@ -117,11 +126,30 @@ class Ledger:
         is_next = (F.zeroifnull("made") == attempt - 1) & ~is_true(F.col("done"))
         return rows.where(is_next).select(self.key, F.zeroifnull("due").alias("due"))
 
-    def _record(self, responses: DataFrame) -> int:
-        folder = join_path(self.path, f"batch-{uuid.uuid4().hex}")
-        writer = conform(responses, self._stored_schema, "responses").write
+    def _finished_batches(self) -> list[str]:
+        names = (name for name in list_names(self.spark, self.path) if name.startswith("batch-"))
+        return [n for n in names if exists(self.spark, join_path(self.path, n, "_SUCCESS"))]
+
+    def _record_left_journals(self, usable: Column) -> None:
+        recorded = {name.split("-")[1] for name in self._finished_batches()}
+        for name in list_names(self.spark, self.path):
+            if (left := _JOURNAL.match(name)) and left["batch"] not in recorded:
+                journal = join_path(self.path, name)
+                self._record(read_stored(self.spark, journal, self._stored_schema), journal, usable)
+
+    def _record(self, responses: DataFrame, journal: str, usable: Column) -> DataFrame:
+        """Store a batch under its journal's id, beside any earlier try that was cut short."""
+        run_no, attempt, batch = _JOURNAL.search(journal).groups()
+        notes = named(attempt=int(attempt), run_no=int(run_no), usable=is_true(usable))
+        rows = responses.drop("attempt", "run_no", "usable").select("*", *notes)
+        folder = join_path(self.path, f"batch-{batch}-{uuid.uuid4().hex}")
+        writer = conform(rows, self._stored_schema, "responses").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        written = read_stored(self.spark, folder, self._stored_schema)
+        return read_stored(self.spark, folder, self._stored_schema)
+
+    def _send(self, answer: Callable[[Journal], DataFrame], name: str, usable: Column) -> int:
+        with folder_until_done(self.spark, self.path, name) as journal:
+            written = self._record(answer(journal_at(self.spark, journal)), journal, usable)
         count, error = written.agg(F.count("*"), F.min("error")).first()
         if error is not None:
             raise CrawlStopped(f"{error}; run the crawl again to go on from {self.path}")

@@ -5,21 +5,27 @@ same, and the result of a live run can be added to the log.
 """
 
 import math
+import secrets
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from threading import Event
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shotspark import league, schemas
 from shotspark.operators.joins import lookup_join
 from shotspark.operators.retries import CONNECTION_ERROR, READ_TIMEOUT, RetryPolicy
+from shotspark.sources.journal import Journal
 from shotspark.sources.ledger import Ledger, Source
 from shotspark.storage import materialize, scratch_folder
 
@@ -29,14 +35,8 @@ REQUEST_ERROR = "request_error"
 # The HTTP status, the kind of failure if there is no status, and the body.
 Response = tuple[int | None, str | None, str | None]
 
-_FETCHED = schemas.struct(
-    player_id=schemas.BIGINT,
-    finished=schemas.DOUBLE,
-    status=schemas.INT,
-    failure=schemas.STRING,
-    html=schemas.STRING,
-    error=schemas.STRING,
-)
+_FETCHED = StructType([*schemas.TABLES["player_pages"], *schemas.struct(error=schemas.STRING)])
+_PAGES_PER_BATCH = 100
 
 
 def profile_url(player_id: Column | str, base_url: str = league.PROFILE_URL) -> Column:
@@ -67,7 +67,9 @@ class LoggedPages:
         """Everything that the log holds for the ids."""
         return lookup_join(self.log, ids.select("player_id"), ["player_id"], "left_semi")
 
-    def answer(self, requests: DataFrame, attempt: int, policy: RetryPolicy) -> DataFrame:
+    def answer(
+        self, requests: DataFrame, attempt: int, policy: RetryPolicy, journal: Journal
+    ) -> DataFrame:
         """Each id's response with the number ``attempt``, or a failed connection if it has none."""
         logged = self.responses(requests, F.lit(False), policy).dropDuplicates(["fetch_id"])
         number = F.row_number().over(Window.partitionBy("player_id").orderBy(*REQUEST_ORDER))
@@ -98,7 +100,9 @@ class LivePages:
 
     Responses are stored in a ledger, a batch at a time, before anything reads them. Name its folder
     as ``ledger`` to let a later run go on where this one stopped. If ``get`` raises an error, its
-    task sends no more requests, and all responses so far are stored before the crawl stops.
+    task sends no more requests, and all responses so far are stored before the crawl stops. A task
+    or job that is killed repeats only the requests that were under way; on a store that PyArrow
+    can't reach, those of its whole batch.
     """
 
     base_url: str = league.PROFILE_URL
@@ -117,42 +121,56 @@ class LivePages:
         recorded = LoggedPages(ledger.entries().select(ledger.schema.names))
         return recorded.responses(ids, usable, policy)
 
-    def answer(self, requests: DataFrame, attempt: int, policy: RetryPolicy) -> DataFrame:
-        """Request each id's page once, as soon as it is due."""
-        fetch = partial(_fetch_partition, self.get, self.sleep, self.connections, policy)
+    def answer(
+        self, requests: DataFrame, attempt: int, policy: RetryPolicy, journal: Journal
+    ) -> DataFrame:
+        """Request each id's page as soon as it is due, unless the journal has it already."""
+        send = partial(_send, self.get, self.sleep, policy.timeout_seconds)
         return (
             requests.withColumn("url", profile_url("player_id", self.base_url))
             .repartition(self.tasks, "player_id")
             .sortWithinPartitions("due")
-            .mapInPandas(fetch, _FETCHED)
-            .withColumn("fetch_id", F.xxhash64("player_id", F.lit(attempt), "finished"))
-            .withColumn("fetched_at", F.timestamp_seconds("finished"))
+            .mapInArrow(partial(_fetch_partition, send, self.connections, journal), _FETCHED)
         )
 
 
 def _fetch_partition(
-    get: Callable[[str, float], Response],
-    sleep: Callable[[float], None],
+    send: Callable[[dict], pa.Table],
     connections: int,
-    policy: RetryPolicy,
-    batches: Iterator[pd.DataFrame],
-) -> Iterator[pd.DataFrame]:
+    journal: Journal,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
     is_broken = Event()
 
-    def fetch(request: tuple) -> tuple | None:
+    def fetch(request: dict) -> pa.Table | None:
         if is_broken.is_set():
             return None
         try:
-            if (wait := request.due - time.time()) > 0:
-                sleep(wait)
-            response = get(request.url, policy.timeout_seconds)
+            return journal.once(request["player_id"], partial(send, request))
         except Exception as error:
-            # Failing the task would throw away the responses that it already has.
+            # Failing the task would make Spark try the broken source again.
             is_broken.set()
-            return request.player_id, time.time(), None, None, None, f"{request.url}: {error!r}"
-        return request.player_id, time.time(), *response, None
+            return _fetched(request["player_id"], error=f"{request['url']}: {error!r}")
 
     with ThreadPoolExecutor(connections) as pool:
         for batch in batches:
-            rows = filter(None, pool.map(fetch, batch.itertuples()))
-            yield pd.DataFrame(rows, columns=_FETCHED.names)
+            responses = filter(None, pool.map(fetch, batch.to_pylist()))
+            for some in batched(responses, _PAGES_PER_BATCH):
+                yield from pa.concat_tables(some).combine_chunks().to_batches()
+
+
+def _send(
+    get: Callable[[str, float], Response],
+    sleep: Callable[[float], None],
+    timeout_seconds: float,
+    request: dict,
+) -> pa.Table:
+    if (wait := request["due"] - time.time()) > 0:
+        sleep(wait)
+    status, failure, html = get(request["url"], timeout_seconds)
+    return _fetched(request["player_id"], status=status, failure=failure, html=html)
+
+
+def _fetched(player_id: int, **outcome: int | str | None) -> pa.Table:
+    row = {"fetch_id": secrets.randbits(63), "fetched_at": datetime.now(UTC), **outcome}
+    return pa.Table.from_pylist([{"player_id": player_id, **row}], to_arrow_schema(_FETCHED))

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Nothing is ever deleted but folders that this module has made and noted in one of these two.
+# Nothing is ever deleted but folders that this module has made. These two note the scratch ones.
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -163,6 +163,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _delete_now(spark, folder)
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder in ``parent`` that is deleted when the block ends, but not if it fails."""
+    folder = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
+    yield folder
+    _delete_now(spark, folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables that :func:`materialize` returned. Any other DataFrame is left alone."""
     for table in tables:

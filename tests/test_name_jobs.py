@@ -1,13 +1,16 @@
 """Name recovery against a replay in plain Python. All pages here are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
 import requests
+from py4j.protocol import Py4JJavaError
 
 from shotspark.operators.retries import RetryPolicy
 from shotspark.plans.names import crawling, recovery, sql, updates
 from shotspark.plans.shots.sql import FIRST_PLAYER_ROWS, SHOTS
+from shotspark.sources.journal import Journal, journal_at
 from shotspark.sources.ledger import CrawlStopped
 from shotspark.sources.pages import LivePages, http_get, page_ledger
 from shotspark.streaming.names import stream_latest_page_names
@@ -201,6 +204,60 @@ def test_a_stopped_crawl_repeats_no_finished_request(spark, tmp_path):
     assert_rows(runs, [(1, 1, "busy"), (2, 1, page), (2, 2, page)])
 
 
+def test_a_killed_crawl_keeps_the_responses_of_its_open_batch(spark, tmp_path):
+    calls, deadline, page = tmp_path / "calls", tmp_path / "deadline", name_page("Jo", "Ode")
+
+    def get(url, timeout_seconds):
+        answered = calls.read_text().split()
+        if len(answered) >= int(deadline.read_text()):
+            os._exit(1)
+        calls.write_text("\n".join([*answered, url]))
+        return (200, None, page) if url in answered else (503, None, "busy")
+
+    calls.touch()
+    buckets = [bucket(key, player_id=key) for key in range(20)]
+    league, output = write_league(tmp_path / "in", shot_buckets=buckets), tmp_path / "out put"
+    site = LivePages("test:", tasks=1, connections=1, get=get)
+    for answers in (0, 7, 31):
+        deadline.write_text(str(answers))
+        with pytest.raises(Py4JJavaError, match="crashed"):
+            recovery.live_page_fetch(spark, league, str(output), site=site)
+    left = sorted(output.glob("request_ledger/journal-*"))
+    for journal in left:
+        (journal / ".half-written").write_bytes(b"PAR1")
+
+    deadline.write_text("99")
+    outcomes = recovery.live_page_fetch(spark, league, str(output), site=site)
+    assert_rows(outcomes.select("attempts", "player_name"), [(2, "Jo Ode")] * 20)
+    assert sorted(calls.read_text().split()) == sorted([f"test:{key}" for key in range(20)] * 2)
+    entries = page_ledger(spark, str(output / "request_ledger")).entries()
+    runs = entries.groupBy("run_no", "attempt", "usable").count()
+    assert_rows(runs, [(1, 1, False, 7), (2, 1, False, 13), (2, 2, True, 11), (3, 2, True, 9)])
+    assert sorted(output.glob("request_ledger/journal-*")) == left and len(left) == 3
+
+
+@pytest.mark.parametrize(("has_journal", "sent"), [(True, 150), (False, 300)])
+def test_a_task_that_runs_again_takes_its_responses_from_the_journal(
+    spark, tmp_path, has_journal, sent
+):
+    calls = tmp_path / "calls"
+
+    def get(url, timeout_seconds):
+        with open(calls, "a") as log:
+            log.write(f"{url}\n")
+        return 200, None, url
+
+    journal = journal_at(spark, str(tmp_path)) if has_journal else Journal()
+    site, due = LivePages("test:", tasks=1, get=get), spark.range(150).toDF("player_id")
+    first, second = (
+        site.answer(due.selectExpr("*", "0D AS due"), 1, RetryPolicy(), journal).collect()
+        for _ in range(2)
+    )
+    assert sorted(row.html for row in second) == sorted(f"test:{key}" for key in range(150))
+    assert len(calls.read_text().split()) == sent
+    assert (set(first) == set(second)) == has_journal
+
+
 @pytest.mark.parametrize(
     ("error", "failure"),
     [
