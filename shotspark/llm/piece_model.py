@@ -1,8 +1,8 @@
 """The vocabulary in a SentencePiece model file."""
 
 import struct
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from enum import IntEnum
 from io import BytesIO
 
@@ -26,6 +26,7 @@ class Kind(IntEnum):
     NORMAL = 1
     UNKNOWN = 2
     CONTROL = 3
+    USER_DEFINED = 4
     BYTE = 6
 
 
@@ -33,17 +34,19 @@ class Kind(IntEnum):
 class PieceModel:
     """By id: the UTF-8 ``surfaces`` that the pieces stand for, their ``scores`` and ``kinds``.
 
-    If the model ``adds_space``, a text is encoded as if a space stood before it.
+    If the model ``adds_space``, a text is encoded as if a space stood before it. If it
+    ``squeezes_spaces``, those at a text's ends are dropped, and a run of them counts as one.
     """
 
     surfaces: list[bytes]
     scores: np.ndarray
     kinds: np.ndarray
     adds_space: bool
+    squeezes_spaces: bool
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a BPE model with byte fallback that leaves text as it is; refuse any other."""
+        """Read a BPE model with byte fallback that rewrites no characters; refuse any other."""
         fields = list(_fields(content))
         trainer, normalizer, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
@@ -58,10 +61,10 @@ class PieceModel:
             "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "puts spaces at the ends of words": trainer.get(_SPACE_AS_SUFFIX),
             "rewrites characters": any(m.get(_CHARACTER_MAP) for m in (normalizer, denormalizer)),
-            "removes spaces": normalizer.get(_SQUEEZES_SPACES, True),
             "has no mark for spaces": SPACE_MARK not in normal
             or not normalizer.get(_MARKS_SPACES, True),
-            "has user-defined or unused pieces": not set(kinds) <= set(Kind),
+            "has unused pieces": not set(kinds) <= set(Kind),
+            "has pieces with unmarked spaces": any(" " in text for text in texts),
             "has characters that are no pieces": not set("".join(normal)) <= normal,
         }
         if found := [objection for objection, holds in objections.items() if holds]:
@@ -70,8 +73,22 @@ class PieceModel:
         unknown = trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode())
         surfaces = [_surface(*piece, unknown) for piece in zip(texts, kinds, strict=True)]
         scores = [struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces]
-        adds_space = bool(normalizer.get(_ADDS_SPACE, True))
-        return cls(surfaces, np.array(scores), np.array(kinds, np.int8), adds_space)
+        spacing = (bool(normalizer.get(rule, True)) for rule in (_ADDS_SPACE, _SQUEEZES_SPACES))
+        return cls(surfaces, np.array(scores), np.array(kinds, np.int8), *spacing)
+
+    def with_symbols(self, symbols: Iterable[str]) -> "PieceModel":
+        """The model with further user-defined pieces, such as sentinels, under the next ids.
+
+        Wherever one occurs in a text, it is a piece of its own. Of two that overlap the earlier
+        wins, and then the longer.
+        """
+        added = [symbol.replace(SPACE_MARK, " ").encode() for symbol in symbols]
+        taken = {b"", *self.ids_of(Kind.NORMAL), *self.ids_of(Kind.USER_DEFINED)}
+        if len(set(added) - taken) < len(added):
+            raise ValueError("a symbol must be new to the model, given once and not empty")
+        scores = np.pad(self.scores, (0, len(added)))
+        kinds = np.pad(self.kinds, (0, len(added)), constant_values=Kind.USER_DEFINED)
+        return replace(self, surfaces=self.surfaces + added, scores=scores, kinds=kinds)
 
     def ids_of(self, kind: Kind) -> dict[bytes, int]:
         """The id of each piece of one kind, by its surface."""
@@ -79,7 +96,7 @@ class PieceModel:
 
 
 def _surface(text: str, kind: int, unknown: bytes) -> bytes:
-    if kind == Kind.NORMAL:
+    if kind in (Kind.NORMAL, Kind.USER_DEFINED):
         return text.replace(SPACE_MARK, " ").encode()
     if kind == Kind.BYTE:
         return bytes([int(text.strip("<>"), 16)])

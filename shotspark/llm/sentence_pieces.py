@@ -6,7 +6,8 @@ Nothing is shuffled, and only the model's tables travel to the tasks.
 """
 
 import re
-from itertools import groupby
+from collections.abc import Iterable
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from shotspark.functions.values import as_column, computed_once
 from shotspark.llm.corpus import document_texts
 from shotspark.llm.piece_merging import WINDOW_SYMBOLS, PieceMerger
 from shotspark.llm.piece_model import SPACE_MARK, Kind, PieceModel
-from shotspark.llm.ragged import Ragged, run_starts
+from shotspark.llm.ragged import Ragged, ranges, run_starts
 
 # Words are told apart within so much text, and so many bytes of distinct ones are merged together.
 _TEXT_BYTES = 2**22
@@ -30,22 +31,28 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class SentencePieces:
     """The encoder and decoder of one model. No begin or end ids are added, and nothing is sampled.
 
-    Decoding gives the encoded text back, except that U+2581 has become a space.
+    Decoding gives the encoded text back, except that U+2581 has become a space, and that spaces
+    which the model squeezes out are gone.
     """
 
-    def __init__(self, model: PieceModel, window: int = WINDOW_SYMBOLS) -> None:
-        self._encoder, self._decoder = _Encoder(model, window), _Decoder(model)
+    def __init__(
+        self, model: PieceModel, window: int = WINDOW_SYMBOLS, text_bytes: int = _TEXT_BYTES
+    ) -> None:
+        self._encoder, self._decoder = _Encoder(model, window, text_bytes), _Decoder(model)
 
     @classmethod
-    def load(cls, model_file: str) -> "SentencePieces":
-        """Read a model file; only the machine that plans the job needs to have it."""
-        return cls(PieceModel.parse(Path(model_file).read_bytes()))
+    def load(cls, model_file: str, symbols: Iterable[str] = ()) -> "SentencePieces":
+        """Read a model file; only the machine that plans the job needs to have it.
+
+        ``symbols``, such as the sentinels of infilling, each get one id after the model's own.
+        """
+        return cls(PieceModel.parse(Path(model_file).read_bytes()).with_symbols(symbols))
 
     def encode(self, text: Column | str) -> Column:
         """The text's ids. Null and empty texts have none, and broken UTF-8 counts as U+FFFD.
 
-        Time is linear in the length of any text. A task holds a batch of texts, or a single longer
-        one, about twenty times over.
+        Time is linear in the length of any text. A very long one is cut between its words and
+        worked on 4 MiB at a time, so beside itself and its ids it needs no more room than a batch.
         """
         encode = F.arrow_udf(self._encoder.encode, "array<int>")
         return encode(F.make_valid_utf8(as_column(text)))
@@ -91,11 +98,15 @@ def decode_documents(encoded: DataFrame, pieces: SentencePieces) -> DataFrame:
 
 
 class _Encoder:
-    def __init__(self, model: PieceModel, window: int) -> None:
-        self._merger = PieceMerger(model, window)
-        self._lead = " " if model.adds_space else ""
+    def __init__(self, model: PieceModel, window: int, text_bytes: int) -> None:
+        self._merger, self._text_bytes = PieceMerger(model, window), text_bytes
+        self._lead, self._squeezes_spaces = " " if model.adds_space else "", model.squeezes_spaces
+        symbols = model.ids_of(Kind.USER_DEFINED)
+        self._symbols = pa.array(list(symbols), pa.binary())
+        self._symbol_ids = pa.array([[id_] for id_ in symbols.values()], pa.list_(pa.int32()))
+        self._any_symbol = re.compile(b"|".join(map(re.escape, sorted(symbols, reverse=True))))
         # A word ends between two characters whose adjacent bytes stand together in no piece.
-        pieces = Ragged.of_texts(pa.array(list(model.ids_of(Kind.NORMAL)), pa.binary()))
+        pieces = Ragged.of_texts(pa.array([*model.ids_of(Kind.NORMAL), *symbols], pa.binary()))
         inner = np.flatnonzero(~run_starts(pieces.owners))
         self._parts = np.ones((256, 256), bool)
         self._parts[pieces.values[inner - 1], pieces.values[inner]] = False
@@ -103,22 +114,54 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
-        led = pc.binary_join_element_wise(self._lead, texts, "")
-        normalized = Ragged.of_texts(pc.if_else(pc.equal(texts, ""), texts, led))
-        lists = [self._encode_slice(some) for _, some in normalized.slices(_TEXT_BYTES)]
-        return _concatenated(lists)
-
-    def _encode_slice(self, texts: Ragged) -> pa.Array:
+        texts = Ragged.of_texts(self._normalized(texts.cast(pa.string())))
+        passages = self._passages(texts)
+        slices = passages.slices(self._text_bytes)
+        return _regrouped([self._encode_slice(some) for _, some in slices], passages, texts)
+
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._squeezes_spaces:
+            texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        leads = pc.if_else(pc.equal(texts, ""), "", self._lead)
+        texts = pc.binary_join_element_wise(leads, texts, "")
+        return pc.ascii_rtrim(texts, " ") if self._squeezes_spaces else texts
+
+    def _passages(self, texts: Ragged) -> Ragged:
+        """The texts, cut further at the first word that starts soon after each full slice."""
+        cuts = [texts.offsets]
+        for start in range(self._text_bytes, len(texts.values), self._text_bytes):
+            near = texts.values[start - 1 : start + _WORD_BYTES]
+            cuts.append(start + np.flatnonzero(self._parts[near[:-1], near[1:]])[:1])
+        return Ragged(texts.values, np.sort(np.concatenate(cuts)))
+
+    def _words(self, texts: Ragged) -> Ragged:
+        """The stretches that no piece crosses. Each user-defined symbol is one."""
         is_bound = np.ones(len(texts.values) + 1, bool)
         is_bound[1:-1] = self._parts[texts.values[:-1], texts.values[1:]]
         is_bound[texts.offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        distinct = Ragged.of_texts(words.dictionary).slices(_WORD_BYTES)
+        if len(self._symbols):
+            data, spans = texts.values.tobytes(), pairwise(texts.offsets.tolist())
+            found = (each for span in spans for each in self._any_symbol.finditer(data, *span))
+            is_bound[[end for each in found for end in each.span()]] = True
+        return Ragged(texts.values, np.flatnonzero(is_bound))
+
+    def _encode_slice(self, texts: Ragged) -> pa.Array:
+        words = self._words(texts)
+        coded = words.to_binary().dictionary_encode()
+        distinct = Ragged.of_texts(coded.dictionary).slices(_WORD_BYTES)
         lists = _concatenated([self._merger.encode(some) for _, some in distinct])
-        ids = Ragged.of_lists(lists.take(words.indices))
-        return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)]).to_lists()
+        if len(self._symbols):
+            symbol = pc.index_in(coded.dictionary, self._symbols)
+            lists = pc.coalesce(self._symbol_ids.take(symbol), lists)
+        return _regrouped([lists.take(coded.indices)], words, texts)
+
+
+def _regrouped(lists: list[pa.Array], parts: Ragged, wholes: Ragged) -> pa.Array:
+    """The ids of some texts, from those of the parts that they were cut into."""
+    ids = Ragged.of_lists(_concatenated(lists))
+    firsts = np.searchsorted(parts.offsets, wholes.offsets)
+    return Ragged(ids.values, ids.offsets[firsts]).to_lists()
 
 
 def _concatenated(lists: list[pa.Array]) -> pa.Array:
@@ -128,13 +171,15 @@ def _concatenated(lists: list[pa.Array]) -> pa.Array:
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
         self._kinds, self._unknown = model.kinds, int(np.argmax(model.kinds == Kind.UNKNOWN))
-        # The second half of the table is for a text's first piece, which loses the added space.
-        lead = b" " if model.adds_space else b""
+        # The second half of the table is for the pieces that open a text, which lose a space.
+        lead = b" " if model.adds_space or model.squeezes_spaces else b""
         opening = [
-            surface.removeprefix(lead) if kind == Kind.NORMAL else surface
+            surface.removeprefix(lead) if kind in (Kind.NORMAL, Kind.USER_DEFINED) else surface
             for surface, kind in zip(model.surfaces, model.kinds.tolist(), strict=True)
         ]
         self._surfaces = pa.array(model.surfaces + opening, pa.large_binary())
+        shown = opening if model.squeezes_spaces else model.surfaces
+        self._starts_text = np.array([bool(surface) for surface in shown])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -142,9 +187,9 @@ class _Decoder:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown).astype(np.int32)
         offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
         kinds = self._kinds[ids]
-        visible = np.flatnonzero(np.append(kinds != Kind.CONTROL, True))
-        firsts = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += len(self._kinds)
+        visible = np.flatnonzero(np.append(self._starts_text[ids], True))
+        ends = np.minimum(visible[np.searchsorted(visible, offsets[:-1])] + 1, offsets[1:])
+        ids[ranges(offsets[:-1], ends - offsets[:-1])] += len(self._kinds)
 
         surfaces = Ragged.of_texts(self._surfaces.take(ids))
         texts = Ragged(surfaces.values, surfaces.offsets[offsets]).to_binary()

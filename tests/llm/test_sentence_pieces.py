@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from shotspark.llm.corpus import read_corpus_table
+from shotspark.llm.fill_in_middle import fill_in_middle
 from shotspark.llm.piece_model import PieceModel
 from shotspark.llm.queries import sentence_piece_digests
 from shotspark.llm.sentence_pieces import SentencePieces, decode_documents, encode_documents
@@ -21,6 +22,13 @@ FRAGMENTS = [*"   aab-=.1\n\t\0▁é\u0301ж梦😀🧿�", "the", "ing", "tion
 WITHOUT_ADDED_SPACE = b"\x1a\x02\x18\x00"
 SQUEEZING_SPACES = b"\x1a\x02\x20\x01"
 AS_UNIGRAM = b"\x12\x02\x18\x01"
+SYMBOLS = ["<P>", "<S>", "<M>", "<P>a", "a<P", "▁<é>", "bthe", "🧿"]
+
+
+def added_piece(text, kind=4):
+    """Appended to a model file, this adds a piece; by default a user-defined one."""
+    piece = bytes([0x0A, len(text.encode()), *text.encode(), 0x18, kind])
+    return bytes([0x0A, len(piece), *piece])
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +62,43 @@ def test_ids_and_texts_are_those_of_the_library(model_bytes, window, change):
     agree()
 
 
+@pytest.mark.parametrize("change", [b"", SQUEEZING_SPACES, SQUEEZING_SPACES + WITHOUT_ADDED_SPACE])
+def test_symbols_and_squeezed_spaces_follow_the_library_wherever_texts_are_cut(model_bytes, change):
+    content = model_bytes + change + b"".join(map(added_piece, SYMBOLS))
+    library = SentencePieceProcessor(model_proto=content)
+    from_file = SentencePieces(PieceModel.parse(content))
+    extended = SentencePieces(PieceModel.parse(model_bytes + change).with_symbols(SYMBOLS), 5, 4)
+    fragments = FRAGMENTS + SYMBOLS + ["<", "P>", "<é>"]
+    text = st.lists(st.sampled_from(fragments), max_size=20).map("".join)
+    id_ = st.sampled_from([0, 1, 35, 259, 261, 28705, 3 + 0xC3, 3 + 0xA9, 32_000, 32_005])
+
+    @settings(max_examples=300, deadline=None, database=None)
+    @given(st.lists(text, max_size=4), st.lists(st.lists(id_, max_size=6), max_size=4))
+    def agree(texts, lists):
+        for pieces in (from_file, extended):
+            ids = pieces.encode_batch(pa.array(texts, pa.string())).to_pylist()
+            assert ids == [library.encode(text) for text in texts]
+            decoded = pieces.decode_batch(pa.array(ids + lists, pa.list_(pa.int32())))
+            assert decoded.to_pylist() == [library.decode(some) for some in ids + lists]
+
+    agree()
+
+
+def test_the_sentinels_of_infilling_become_single_ids(spark):
+    pieces = SentencePieces.load(tokenizer_path("piece_bpe_32k.model"), ["<P>", "<S>", "<M>"])
+    examples = fill_in_middle(table(spark, [(n, "one <\ntwo >\nthree") for n in range(8)]))
+    order = {"psm": [32_000, 32_001, 32_002], "spm": [32_001, 32_000, 32_002]}
+    for row in examples.withColumn("coded", pieces.round_trip("output")).collect():
+        assert [id_ for id_ in row.coded.ids if id_ >= 32_000] == order[row.form]
+        assert row.coded.text == row.output
+
+
+@pytest.mark.parametrize("symbols", [[""], ["the"], ["<P>", "<P>"]])
+def test_a_symbol_must_be_new(model_bytes, symbols):
+    with pytest.raises(ValueError, match="must be new"):
+        PieceModel.parse(model_bytes).with_symbols(symbols)
+
+
 def test_words_of_any_length_are_merged_exactly(pieces, library):
     draw = random.Random(0)
     texts = [unit * (100_000 // len(unit)) for unit in (" ", "a", "ab", "-", "the", "=-")]
@@ -93,7 +138,7 @@ def test_null_and_unknown_ids_have_a_text(spark, pieces):
 
 @pytest.mark.parametrize(
     ("change", "reason"),
-    [(SQUEEZING_SPACES, "removes spaces"), (AS_UNIGRAM, "BPE kind"), (b"\x80", "cut short")],
+    [(added_piece("<u>", 5), "unused"), (AS_UNIGRAM, "BPE kind"), (b"\x80", "cut short")],
 )
 def test_other_kinds_of_model_are_refused(model_bytes, change, reason):
     with pytest.raises(ValueError, match=reason):
