@@ -9,7 +9,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,15 +104,28 @@ class Manifest:
         """Each ``source`` with its ``subroot``, to see in which sources two corpora differ."""
         return self.documents.roots.select(_source(), F.col("node").alias("subroot"))
 
+    def excerpt(self, ids: DataFrame) -> "Manifest":
+        """The part that proves and verifies the documents with these values of ``doc_id``.
+
+        It has the same root, and holds one subtree per stored level and document at most. So a spot
+        check with it hashes and shuffles little, however large the corpus is. A null id stands for
+        all rows without one, and unknown ids are ignored.
+        """
+        documents = self.documents.around(self._leaves_of(ids))
+        trees = documents.roots.selectExpr("tree AS child")
+        subroots = lookup_join(self.sources.leaves, trees, ["child"], "left_semi")
+        return replace(self, documents=documents, sources=self.sources.around(subroots))
+
     def proofs(self, ids: DataFrame | None = None) -> DataFrame:
         """``doc_id``, ``source``, ``leaf``, ``subroot`` and ``proof`` of the leaves with these ids.
 
-        Without ``ids``, of all leaves. Whoever has the root can check one by ``fold_proof``.
+        They come from an :meth:`excerpt`; without ``ids``, all leaves get one. Whoever has the root
+        can check a proof by ``fold_proof``.
         """
-        leaves = self.documents.leaves.withColumnRenamed("node", "leaf")
-        if ids is not None:
-            leaves = lookup_join(leaves, ids.select("doc_id").distinct(), ["doc_id"], "left_semi")
-        return self._with_proofs(leaves).select("doc_id", _source(), "leaf", "subroot", "proof")
+        part = self if ids is None else self.excerpt(ids := materialize(ids.select("doc_id")))
+        leaves = part.documents.leaves if ids is None else part._leaves_of(ids)
+        proved = part._with_proofs(leaves.withColumnRenamed("node", "leaf"))
+        return proved.select("doc_id", _source(), "leaf", "subroot", "proof")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """Check each of some or all documents, as they are now, against the root.
@@ -130,6 +143,10 @@ class Manifest:
             F.col("folded_root").eqNullSafe(self.root).alias("verified"),
         )
 
+    def _leaves_of(self, ids: DataFrame) -> DataFrame:
+        ids = ids.select(F.col("doc_id").cast("bigint")).distinct()
+        return lookup_join(self.documents.leaves, ids, ["doc_id"], "left_semi", null_safe=True)
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         subroots = self.sources.with_proofs(self.sources.leaves)
         onward = subroots.selectExpr("child AS tree", "node AS subroot", "proof")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, named
-from shotspark.operators.joins import salted_join
-from shotspark.storage import join_path, write_table
+from shotspark.operators.joins import lookup_join, salted_join
+from shotspark.storage import join_path, materialize, write_table
 
 # One step per level, from the leaf up: the other nodes of the run, end to end, on either side.
 PROOF_TYPE = "array<struct<left: string, right: string>>"
@@ -80,6 +80,19 @@ class Forest:
         """Each ``tree`` with its root as ``node``."""
         return self.levels[-1].select("tree", "node")
 
+    def around(self, wanted: DataFrame) -> "Forest":
+        """Only the subtrees on the way from each ``tree`` and leaf ``position`` to its root.
+
+        These give the wanted leaves the same proofs as the whole forest does.
+        """
+        levels, subtree = [], F.expr(f"position DIV {self.shape.span}")
+        for level in self.levels:
+            on_way = materialize(wanted.select("tree", subtree.alias("subtree")).distinct())
+            kept = lookup_join(level.withColumn("subtree", subtree), on_way, _SUBTREE, "left_semi")
+            levels.append(materialize(kept.select(level.columns)))
+            wanted = on_way.withColumnRenamed("subtree", "position")
+        return Forest(levels, self.shape)
+
     def with_proofs(self, wanted: DataFrame, onward: DataFrame | None = None) -> DataFrame:
         """Add the ``proof`` of the leaf at each row's ``tree`` and ``position``; null without one.
 

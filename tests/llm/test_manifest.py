@@ -68,6 +68,21 @@ def test_changed_unknown_and_repeated_rows_each_get_a_verdict(spark, tmp_path):
     assert_rows(wanted, as_proofs(entry for entry in entries if entry[0][0] == -98))
 
 
+def test_a_spot_check_needs_only_the_subtrees_above_its_documents(spark, tmp_path):
+    rows = corpus({"large": 600} | {f"s{n}": 2 for n in range(20)}) + [(None, "s3", "en", 1, "?")]
+    root, entries = plain.manifest(rows, 3)
+    manifest = Manifest.write(as_docs(spark, rows), str(tmp_path), shape=TreeShape(3, 2))
+    chosen = [rows[5], rows[599], rows[-1]]
+    copy = as_docs(spark, [(*chosen[0][:4], "altered"), *chosen[1:], (10**6, "a", "en", 1, "new")])
+
+    excerpt = manifest.excerpt(copy)
+    assert excerpt.root == root and excerpt.sources.leaves.count() < 21
+    assert all(level.count() <= 9 * len(chosen) for level in excerpt.documents.levels)
+    verdicts = [(row[0], row != chosen[0]) for row in chosen] + [(10**6, False)]
+    assert_rows(excerpt.verify(copy).select("doc_id", "verified"), verdicts)
+    assert_rows(manifest.proofs(copy), as_proofs(each for each in entries if each[0] in chosen))
+
+
 def test_a_lone_document_is_its_own_root(spark):
     row = (1, "a", "en", 2, "hi")
     docs, leaf = as_docs(spark, [row]), plain.leaf(row)
@@ -81,6 +96,6 @@ def test_an_empty_table_has_a_root_that_verifies_nothing(spark, tmp_path):
         Manifest.read(spark, str(tmp_path))
     Manifest.write(as_docs(spark, []), str(tmp_path))
     manifest = Manifest.read(spark, str(tmp_path))
-    assert manifest.root == EMPTY_ROOT
+    assert manifest.root == EMPTY_ROOT and manifest.proofs(spark.range(1).toDF("doc_id")).isEmpty()
     checked = manifest.verify(as_docs(spark, [(1, "a", "en", 2, "hi")]))
     assert_rows(checked.select("doc_id", "verified"), [(1, False)])
