@@ -10,11 +10,14 @@ A sweep has three parts:
 
 A cluster keeps its list, and doesn't search again, until it merges or sees one of its neighbours
 merge. An entry may grow old unseen, but merging never lowers a cost, so it remains a lower bound.
+
+The lighter a cluster is, the further off it can lie at the same cost, so a single outlier would
+send every heavy cluster to every cell. Hence the few lightest travel with the tasks and meet each
+searcher at home, and searches reach only as far as the others can lie.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +38,19 @@ _MARGIN = 1 + 1e-9
 _OFFERS = struct(offers=ArrayType(struct(cost=DOUBLE, name=BIGINT, cell=BIGINT)))
 
 
-def sweep(level: Level, grid: Grid, max_height: float, list_length: int) -> Level:
+def sweep(level: Level, grid: Grid, max_height: float, list_length: int, most_light: int) -> Level:
     """Make merges of the exact tree up to ``max_height``.
 
     If the step before made none, all clusters search afresh, and then every mutually nearest pair
-    is merged at the least.
+    is merged at the least. No more than ``most_light`` clusters are sent to all tasks.
     """
-    work = _CellWork(level.axes, max_height**2, level.smallest, list_length)
+    light, heavy_size = _lightest(level, grid, most_light)
+    work = _CellWork(level.axes, max_height**2, list_length, light, heavy_size)
     clusters, trusts_lists = level.unsettled_clusters("neighbours"), level.merged > 0
     is_informed = F.col("neighbours").isNotNull() & F.lit(trusts_lists)
     copies = _after_searching(clusters.withColumn("searches", ~is_informed), grid, work)
     if trusts_lists and level.informed:
-        to_nearest = work.radius(F.col("neighbours.costs")[0], F.col("size"))
+        to_nearest = _radius(F.col("neighbours.costs")[0], F.col("size"), level.smallest)
         informed = grid.send(clusters.where(is_informed).withColumn("radius", to_nearest))
         copies = copies.unionByName(informed.drop("radius"))
 
@@ -55,6 +59,21 @@ def sweep(level: Level, grid: Grid, max_height: float, list_length: int) -> Leve
     return level.followed_by(_largest(grid.deal(copies).mapInArrow(work.merge, schema), level.axes))
 
 
+def _lightest(level: Level, grid: Grid, most: int) -> tuple[list[pa.RecordBatch], int]:
+    """Up to ``most`` clusters, each with its ``cell``, and a size that all others have at least."""
+    if not most:
+        return [], level.smallest
+    first = level.unsettled_clusters().orderBy("size", "name").limit(most + 1)
+    rows = grid.send(first).drop("visiting").toArrow()
+    sizes = rows["size"].to_numpy()
+    return rows.filter(sizes < sizes.max()).to_batches(), int(sizes.max())
+
+
+def _radius(cost, size, other_size: int):
+    """How far off, for arrays or columns, a cluster of ``other_size`` or more can cost so much."""
+    return _MARGIN * (cost / local.cost_factor(size, other_size)) ** 0.5
+
+
 def _after_searching(clusters: DataFrame, grid: Grid, work: "_CellWork") -> DataFrame:
     """Each cluster that ``searches`` with its ``neighbours``, in its own cell and in theirs."""
     blank = dict.fromkeys(["reach", "radius"], F.lit(-1.0))
@@ -102,16 +121,16 @@ def _largest(proposals: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _CellWork:
-    """What tasks do with the cells that ``Grid.deal`` has given them."""
+    """What tasks do with the cells that ``Grid.deal`` has given them.
+
+    ``light`` holds all clusters below ``heavy_size``, wherever they are.
+    """
 
     axes: Sequence[str]
     max_cost: float
-    smallest: int
     list_length: int
-
-    def radius(self, cost, size):
-        """How far off, for arrays or columns, a cluster can lie that costs at most so much."""
-        return _MARGIN * (cost / local.cost_factor(size, self.smallest)) ** 0.5
+    light: Sequence[pa.RecordBatch]
+    heavy_size: int
 
     def look_around(self, batches: Batches) -> Batches:
         """Set how far each cluster searches: no further than its own cell fills its list."""
@@ -122,24 +141,33 @@ class _CellWork:
             last = local.closest(hosts.take(rows), hosts, count)[1][:, -1]
             reach, radius = np.full((2, len(residents)), -1.0)
             reach[rows] = np.minimum(last, self.max_cost)
-            radius[rows] = self.radius(reach[rows], hosts.size[rows])
+            radius[rows] = _radius(reach[rows], hosts.size[rows], self.heavy_size)
             yield with_arrays(residents, reach=reach, radius=radius)
 
     def offer(self, batches: Batches) -> Batches:
-        """Add to each searching cluster a cell's ``offers``: its nearest residents in reach."""
+        """Add to each searching cluster a cell's ``offers``: its nearest heavy residents in reach.
+
+        A cluster's own cell also offers it the light ones.
+        """
+        columns = ["name", "size", "height", *self.axes, "cell"]
         for residents, visitors in meetings(batches):
-            hosts = as_clusters(residents.sort_by("name"), self.axes)
-            for batch in chain([residents.filter(residents["searches"])], visitors):
-                found, costs = local.closest(as_clusters(batch, self.axes), hosts, self.list_length)
-                in_reach = (costs <= batch["reach"].to_numpy()[:, None]) & np.isfinite(costs)
-                counts = in_reach.sum(axis=1)
-                cells = np.repeat(batch["cell"].to_numpy(), counts)
-                names = hosts.name[found[in_reach]]
-                fields = {"cost": costs[in_reach], "name": names, "cell": cells}
-                entries = pa.record_batch(fields).to_struct_array()
-                offers = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), entries)
-                is_useful = (counts > 0) | ~batch["visiting"].to_numpy(zero_copy_only=False)
-                yield with_arrays(batch, offers=offers).filter(is_useful)
+            is_heavy = residents["size"].to_numpy() >= self.heavy_size
+            heavy = residents.select(columns).filter(is_heavy)
+            at_home = pa.concat_batches([heavy, *(some.cast(heavy.schema) for some in self.light)])
+            yield self._with_offers(residents.filter(residents["searches"]), at_home)
+            if len(heavy):
+                yield from (self._with_offers(batch, heavy) for batch in visitors)
+
+    def _with_offers(self, seekers: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
+        hosts = as_clusters(offered := offered.sort_by("name"), self.axes)
+        found, costs = local.closest(as_clusters(seekers, self.axes), hosts, self.list_length)
+        in_reach = (costs <= seekers["reach"].to_numpy()[:, None]) & np.isfinite(costs)
+        counts, rows = in_reach.sum(axis=1), found[in_reach]
+        names, cells = hosts.name[rows], offered["cell"].take(rows)
+        entries = pa.record_batch({"cost": costs[in_reach], "name": names, "cell": cells})
+        offers = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), entries.to_struct_array())
+        is_useful = (counts > 0) | ~seekers["visiting"].to_numpy(zero_copy_only=False)
+        return with_arrays(seekers, offers=offers).filter(is_useful)
 
     def merge(self, batches: Batches) -> Batches:
         """Add to each copy its ``outcome`` here, and the number of ``members`` that share it.

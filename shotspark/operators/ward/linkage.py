@@ -184,7 +184,10 @@ def _merge_exactly(levels: list[Level], max_height: float, cell_rows: int) -> No
     # Lists that are long beside the cells would copy each cluster to very many of them.
     list_length = min(graph.LIST_LENGTH, math.ceil(cell_rows / 2))
     while (level := levels[-1]).unsettled > _finish_rows(cell_rows):
-        levels.append(graph.sweep(level, _next_grid(levels, cell_rows), max_height, list_length))
+        # The light clusters cost each searcher as much as one more cell, so few cells don't gain.
+        most_light = cell_rows if level.unsettled > _MIN_CELLS * cell_rows else 0
+        grid = _next_grid(levels, cell_rows)
+        levels.append(graph.sweep(level, grid, max_height, list_length, most_light))
         is_stuck = levels[-1].unsettled and not level.merged + levels[-1].merged
         if is_stuck or (math.isinf(max_height) and levels[-1].unsettled < levels[-1].remaining):
             raise ValueError("no two clusters can be merged; are all values finite?")

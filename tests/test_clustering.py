@@ -21,6 +21,7 @@ from shotspark.operators.ward import (
     ward_clusters,
     ward_tree,
 )
+from shotspark.operators.ward.levels import Level
 from tests import brute_force
 
 
@@ -159,6 +160,36 @@ class TestInsideATask:
         assert reached >= set(zip(seekers, grid.locate(values)[others], strict=True))
 
 
+class TestLightClusters:
+    def test_an_outlier_does_not_send_heavy_clusters_to_every_cell(self, spark, monkeypatch):
+        def counting(grid, rows):
+            if "radius" in rows.columns:
+                visits.append(rows.where("visiting").count())
+            return deal(grid, rows)
+
+        deal, visits, merges = Grid.deal, [], []
+        monkeypatch.setattr(Grid, "deal", counting)
+        values = np.vstack([np.random.default_rng(0).random((2_000, 2)), [[90, 90]]])
+        df, _, axes = as_points(spark, values)
+        sized = ("id AS name", "id AS into", "if(c0 > 1, 1L, 1000L) AS size", "0D AS height")
+        level = Level.store(df.selectExpr(*sized, *axes), axes)
+        grid = Grid.draw(level.clusters(), axes, len(values), cell_rows=32, seed=1)
+        for most_light in (0, 32):
+            swept = graph.sweep(level, grid, np.inf, 4, most_light)
+            merges.append(sorted(swept.merges().collect()))
+        _, wide, _, narrow = visits
+        assert merges[0] == merges[1] and len(merges[0]) > 500
+        assert narrow < 2 * len(values) < wide / 10
+
+    def test_points_that_stay_alone_for_many_sweeps_join_the_exact_tree(self, spark):
+        values = np.random.default_rng(1).standard_t(1.5, size=(400, 2))
+        df, keys, names = as_points(spark, values)
+        tree = ward_tree(df, "id", names, cell_rows=24).orderBy("step").collect()
+        exact = brute_force.ward_merges(keys, values)
+        assert {(m.left, m.right, m["size"]) for m in tree} == {(a, b, n) for a, b, _, n in exact}
+        np.testing.assert_allclose([m.height for m in tree], sorted(m[2] for m in exact))
+
+
 class TestRecursiveGrid:
     @pytest.fixture(autouse=True)
     def shallow_trees(self, monkeypatch):
