@@ -8,14 +8,17 @@
    near copies of any size with one comparison per member.
 4. Where the members around a hub are still in several components, those outside the largest one are
    compared with all others. So no link is lost that would change a component. Where they are many,
-   as pages that share a template are, those with too many shingles of their own are shed first.
+   as pages that share a template are, those with too many shingles of their own are shed first,
+   and then those whose rare shingles no single other component has enough of.
 
 Comparisons are made in bounded tiles and pairs never become rows: the union-sketch estimate picks
 the documents whose texts are fetched, and the exact Jaccard similarity of their words' sets links
 them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import is_true, named
@@ -28,8 +31,11 @@ from shotspark.storage import free_shuffle_files, materialize, materialize_measu
 TILE_SIDE = 256
 # Long documents fill a tile sooner: each of so many shingles counts as a further document.
 _SHINGLES_PER_PLACE = 4_000
-# Up to so many blocks of strays around a hub are cheaper to compare than to thin out first.
-_FEW_BLOCKS = 2
+# Up to so many blocks of strays around a hub are cheaper to compare than to thin out first: by
+# their own shingles, and by their rare ones, which takes more shuffles.
+_FEW_BLOCKS, _SOME_BLOCKS = 2, 8
+# A shingle is rare if no more components have it. Any other is taken to be shared with everyone.
+_RARE_HOLDERS = 64
 
 _TILE = ("hub", "tile_row", "tile_column")
 
@@ -121,31 +127,35 @@ def _link_candidates(candidates: DataFrame, similarity: Similarity, tile_side: i
     members = spokes.join(labels, "doc_id", "left")
     members = materialize(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     rims, seen = materialize_measured(_rims(members, tile_side), strays=F.max("strays"))
-    if (seen["strays"] or 0) > _FEW_BLOCKS:
-        members = materialize(_within_reach(members, rims, candidates, similarity))
-        rims = materialize(_rims(members, tile_side))
+    for blocks, unshared in ((_FEW_BLOCKS, _own_shingles), (_SOME_BLOCKS, _scattered_shingles)):
+        if (seen["strays"] or 0) > blocks:
+            crowded = rims.where(F.col("strays") > blocks).select("hub")
+            members = materialize(_within_reach(members, crowded, candidates, similarity, unshared))
+            rims, seen = materialize_measured(_rims(members, tile_side), strays=F.max("strays"))
     links = _compare(_rim_tiles(members, rims), candidates, similarity)
     return connected_components(labels.union(links))
 
 
 def _within_reach(
-    members: DataFrame, rims: DataFrame, candidates: DataFrame, similarity: Similarity
+    members: DataFrame,
+    crowded: DataFrame,
+    candidates: DataFrame,
+    similarity: Similarity,
+    unshared: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The members, without those around crowded hubs that can have no link there.
+    """The members, without those around ``crowded`` hubs that can't link two components there.
 
-    Sets of a and b shingles reach the threshold t only if they share t / (1 + t) times a + b. The
-    rarest shingles, which no other such member has, can't be among those. That tells which members
-    could be the smaller one of a link, and then which could reach the smallest of these. A
-    collision of hashes only makes a shingle seem shared, so it sheds too few and never too many.
+    Sets of a and b shingles reach the threshold t only if they share t / (1 + t) times a + b.
+    ``unshared`` gives as ``own`` how many of a member's shingles any partner lacks at least. That
+    tells which members could be the smaller one of a link, and then which could reach the smallest
+    of these. A collision of hashes only makes a shingle seem shared, so it never sheds too many.
     """
-    crowded = rims.where(F.col("strays") > _FEW_BLOCKS).select("hub")
-    around = lookup_join(members.select("hub", "doc_id"), crowded, ["hub"], "left_semi")
-    texts = lookup_join(candidates, around.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    values = texts.select("doc_id", F.explode(similarity.all_hashes("text")).alias("value"))
-    owners = values.groupBy("value").agg(*named(doc_id=F.min("doc_id"), last=F.max("doc_id")))
-    owned = owners.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    around = lookup_join(members.drop("places"), crowded, ["hub"], "left_semi")
+    texts = lookup_join(candidates, around.drop("hub").distinct(), ["doc_id"], "inner")
+    value = F.explode(similarity.all_hashes("text")).alias("value")
+    owned = unshared(texts.select("doc_id", "component_id", value))
     sizes = texts.select("doc_id", "n_shingles").join(owned, "doc_id", "left").fillna(0, "own")
-    around = materialize(around.join(sizes, "doc_id"))
+    around = materialize(around.select("hub", "doc_id").join(sizes, "doc_id"))
 
     size, share = F.col("n_shingles"), similarity.fraction
 
@@ -158,6 +168,32 @@ def _within_reach(
     return members.join(hopeless, ["hub", "doc_id"], "left_anti")
 
 
+def _own_shingles(values: DataFrame) -> DataFrame:
+    """How many of each document's shingles no other has."""
+    owners = values.groupBy("value").agg(*named(doc_id=F.min("doc_id"), last=F.max("doc_id")))
+    return owners.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _scattered_shingles(values: DataFrame) -> DataFrame:
+    """How many of each document's rare shingles even the closest other component lacks.
+
+    Spark stops ranking a common shingle's holders before the shuffle. The shingles of one passage
+    have the same holders, and are counted together before these become rows.
+    """
+    values, by_value = materialize(values), Window.partitionBy("value").orderBy("component_id")
+    held = values.select("value", "component_id").distinct()
+    held = held.withColumn("rank", F.row_number().over(by_value))
+    held = held.where(F.col("rank") <= _RARE_HOLDERS + 1).groupBy("value")
+    holders = held.agg(F.sort_array(F.collect_list("component_id")).alias("holders"))
+    rare = materialize(holders.where(F.size("holders") <= _RARE_HOLDERS))
+
+    passages = salted_join(values, rare, ["value"]).groupBy("doc_id", "component_id", "holders")
+    shares = passages.count().withColumn("holder", F.explode("holders"))
+    shares = shares.groupBy("doc_id", "component_id", "holder").agg(F.sum("count").alias("shared"))
+    closest = F.max(F.when(F.col("holder") != F.col("component_id"), F.col("shared")))
+    return shares.groupBy("doc_id").agg((F.max("shared") - F.zeroifnull(closest)).alias("own"))
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 

@@ -3,6 +3,8 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import pytest
+
 from shotspark.llm import near_duplicates as operator
 from shotspark.llm.components import connected_components
 from shotspark.llm.near_duplicates import near_duplicates
@@ -54,13 +56,21 @@ def test_components_are_those_of_all_pairs_even_with_small_tiles(spark):
     assert 100 < sum(row[-1] for row in expected) < len(texts) - 150
 
 
-def test_pages_of_one_template_are_not_compared_all_against_all(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in the tiles of each comparison: around hubs, and then on their rims."""
+
     def counting(tiles, *rest):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, *rest)
 
-    compare, tile_rows, template = operator._compare, [], prose("template", 130)
+    compare, counts = operator._compare, []
     monkeypatch.setattr(operator, "_compare", counting)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_all_against_all(spark, tile_rows):
+    template = prose("template", 130)
     texts = {n: f"{template} {prose(n, 20)}" for n in range(600)}
     texts |= {600 + n: with_words_changed(texts[n], [149]) for n in range(10)}
     found = near_duplicates(table(spark, texts.items()), tile_side=20)
@@ -68,6 +78,20 @@ def test_pages_of_one_template_are_not_compared_all_against_all(spark, monkeypat
     assert tile_rows[1] < len(texts)
 
 
+def test_templated_pages_are_shed_though_all_their_passages_recur(spark, tile_rows, monkeypatch):
+    draw, template = random.Random(3), prose("template", 130)
+    teasers = (draw.sample(range(100), 3) for _ in range(300))
+    texts = {n: " ".join([template, *(prose(t, 9) for t in ts)]) for n, ts in enumerate(teasers)}
+    texts |= {300 + n: with_words_changed(texts[n], [156]) for n in range(300)}
+    expected = all_pairs_components(texts, 5, Fraction(4, 5))
+    for most_holders in (64, 0):
+        monkeypatch.setattr(operator, "_RARE_HOLDERS", most_holders)
+        assert_rows(near_duplicates(table(spark, texts.items()), tile_side=20), expected)
+    _, thinned, _, unthinned = tile_rows
+    assert 100 < sum(row[-1] for row in expected) < 300
+    assert thinned < unthinned / 4
+
+
 def test_a_lower_miss_chance_lets_more_pairs_through():
     bars = [Similarity(miss_chance=chance).min_common for chance in (1e-12, 1e-6, 1e-2)]
     assert bars[0] < bars[1] < bars[2] < 0.8 * 64
