@@ -35,7 +35,8 @@ class PieceModel:
     """By id: the UTF-8 ``surfaces`` that the pieces stand for, their ``scores`` and ``kinds``.
 
     If the model ``adds_space``, a text is encoded as if a space stood before it. If it
-    ``squeezes_spaces``, those at a text's ends are dropped, and a run of them counts as one.
+    ``squeezes_spaces``, those at a text's ends are dropped, and a run of them counts as one. Before
+    both, the compiled rules of its ``character_map``, if any, rewrite the text.
     """
 
     surfaces: list[bytes]
@@ -43,10 +44,11 @@ class PieceModel:
     kinds: np.ndarray
     adds_space: bool
     squeezes_spaces: bool
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a BPE model with byte fallback that rewrites no characters; refuse any other."""
+        """Read a BPE model with byte fallback; refuse any other."""
         fields = list(_fields(content))
         trainer, normalizer, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
@@ -60,7 +62,7 @@ class PieceModel:
             "isn't of the BPE kind": trainer.get(_ALGORITHM) != _BPE,
             "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "puts spaces at the ends of words": trainer.get(_SPACE_AS_SUFFIX),
-            "rewrites characters": any(m.get(_CHARACTER_MAP) for m in (normalizer, denormalizer)),
+            "rewrites characters when decoding": denormalizer.get(_CHARACTER_MAP),
             "has no mark for spaces": SPACE_MARK not in normal
             or not normalizer.get(_MARKS_SPACES, True),
             "has unused pieces": not set(kinds) <= set(Kind),
@@ -74,7 +76,8 @@ class PieceModel:
         surfaces = [_surface(*piece, unknown) for piece in zip(texts, kinds, strict=True)]
         scores = [struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces]
         spacing = (bool(normalizer.get(rule, True)) for rule in (_ADDS_SPACE, _SQUEEZES_SPACES))
-        return cls(surfaces, np.array(scores), np.array(kinds, np.int8), *spacing)
+        rules = normalizer.get(_CHARACTER_MAP, b"")
+        return cls(surfaces, np.array(scores), np.array(kinds, np.int8), *spacing, rules)
 
     def with_symbols(self, symbols: Iterable[str]) -> "PieceModel":
         """The model with further user-defined pieces, such as sentinels, under the next ids.

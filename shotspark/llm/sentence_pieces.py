@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, computed_once
+from shotspark.llm.character_map import CharacterMap
 from shotspark.llm.corpus import document_texts
 from shotspark.llm.piece_merging import WINDOW_SYMBOLS, PieceMerger
 from shotspark.llm.piece_model import SPACE_MARK, Kind, PieceModel
@@ -31,8 +32,8 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class SentencePieces:
     """The encoder and decoder of one model. No begin or end ids are added, and nothing is sampled.
 
-    Decoding gives the encoded text back, except that U+2581 has become a space, and that spaces
-    which the model squeezes out are gone.
+    Decoding gives the encoded text back, except that U+2581 has become a space, that spaces which
+    the model squeezes out are gone, and that characters which it rewrites stay rewritten.
     """
 
     def __init__(
@@ -102,6 +103,9 @@ class _Encoder:
         self._merger, self._text_bytes = PieceMerger(model, window), text_bytes
         self._lead, self._squeezes_spaces = " " if model.adds_space else "", model.squeezes_spaces
         symbols = model.ids_of(Kind.USER_DEFINED)
+        # Rewriting comes before spaces are marked, so it spares a symbol only in its own spelling.
+        spared = [symbol.replace(b" ", SPACE_MARK.encode()) for symbol in symbols]
+        self._rules = CharacterMap(model.character_map, spared) if model.character_map else None
         self._symbols = pa.array(list(symbols), pa.binary())
         self._symbol_ids = pa.array([[id_] for id_ in symbols.values()], pa.list_(pa.int32()))
         self._any_symbol = re.compile(b"|".join(map(re.escape, sorted(symbols, reverse=True))))
@@ -120,10 +124,12 @@ class _Encoder:
         return _regrouped([self._encode_slice(some) for _, some in slices], passages, texts)
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
+        leads = pc.if_else(pc.equal(texts, ""), "", self._lead)
+        if self._rules:
+            texts = self._rules.apply(texts)
         if self._squeezes_spaces:
             texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        leads = pc.if_else(pc.equal(texts, ""), "", self._lead)
         texts = pc.binary_join_element_wise(leads, texts, "")
         return pc.ascii_rtrim(texts, " ") if self._squeezes_spaces else texts
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shotspark.llm.corpus import read_corpus_table
 from shotspark.llm.fill_in_middle import fill_in_middle
@@ -23,6 +23,8 @@ WITHOUT_ADDED_SPACE = b"\x1a\x02\x18\x00"
 SQUEEZING_SPACES = b"\x1a\x02\x20\x01"
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 SYMBOLS = ["<P>", "<S>", "<M>", "<P>a", "a<P", "▁<é>", "bthe", "🧿"]
+# Characters that normalization joins, splits, replaces or drops.
+REWRITTEN = [*"AEeß¨ﬁｶﾞ㍿ﷺ＜Ｐ＞\x01\u200b\u3000\u0302\u0323\u0338\u1100\u1161\u11a8"]
 
 
 def added_piece(text, kind=4):
@@ -31,6 +33,13 @@ def added_piece(text, kind=4):
     return bytes([0x0A, len(piece), *piece])
 
 
+def rewriting(rules, squeezes_spaces):
+    """Appended to a model file, this makes it rewrite texts by one of the library's rule sets."""
+    spacing = {"add_dummy_prefix": True, "remove_extra_whitespaces": squeezes_spaces}
+    normalizer = SentencePieceNormalizer(rule_name=rules, escape_whitespaces=True, **spacing)
+    return normalizer.serialized_model_proto()
+
+
 @pytest.fixture(scope="module")
 def model_bytes():
     return Path(tokenizer_path("piece_bpe_32k.model")).read_bytes()
@@ -84,6 +93,34 @@ def test_symbols_and_squeezed_spaces_follow_the_library_wherever_texts_are_cut(m
     agree()
 
 
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+@pytest.mark.parametrize(("rules", "symbols"), [("nmt_nfkc", []), ("nfkc_cf", SYMBOLS)])
+def test_characters_are_rewritten_as_in_the_library(model_bytes, rules, symbols, squeezes_spaces):
+    content = model_bytes + rewriting(rules, squeezes_spaces) + b"".join(map(added_piece, symbols))
+    library = SentencePieceProcessor(model_proto=content)
+    pieces = SentencePieces(PieceModel.parse(content))
+    mixed = st.lists(st.sampled_from(FRAGMENTS + SYMBOLS + REWRITTEN), max_size=20).map("".join)
+
+    @settings(max_examples=200, deadline=None, database=None)
+    @given(st.lists(mixed | st.text(), max_size=5))
+    def agree(texts):
+        ids = pieces.encode_batch(pa.array(texts, pa.string()))
+        assert ids.to_pylist() == [library.encode(text) for text in texts]
+        assert pieces.decode_batch(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
+
+    agree()
+
+
+def test_odd_and_long_texts_are_rewritten_in_tasks(spark, model_bytes):
+    symbols = added_piece("<P>") + added_piece("▁<É>")
+    content = model_bytes + rewriting("nmt_nfkc_cf", True) + symbols
+    library = SentencePieceProcessor(model_proto=content)
+    texts = [None, "", "\x01", "e", "\u0301", "A<P>\u0338 <É>▁<É>", "E\u0323\u0302ｶﾞ " * 60_000]
+    pieces = SentencePieces(PieceModel.parse(content))
+    encoded = encode_documents(table(spark, enumerate(texts)).coalesce(1), pieces)
+    assert_rows(encoded, [(n, library.encode(text or "")) for n, text in enumerate(texts)])
+
+
 def test_the_sentinels_of_infilling_become_single_ids(spark):
     pieces = SentencePieces.load(tokenizer_path("piece_bpe_32k.model"), ["<P>", "<S>", "<M>"])
     examples = fill_in_middle(table(spark, [(n, "one <\ntwo >\nthree") for n in range(8)]))
