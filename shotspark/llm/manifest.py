@@ -41,6 +41,15 @@ def _digests(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     return docs.select(*named(tree=tree, doc_id=doc_id, node=leaf_digest(fields)))
 
 
+def _numbered(digests: DataFrame) -> DataFrame:
+    """Add each digest's ``position`` in its tree."""
+    return number_rows(materialize(digests), ["doc_id", "node"], "position", within=["tree"])
+
+
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc_id").cast("bigint")).distinct()
+
+
 def _source() -> Column:
     return F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
 
@@ -53,6 +62,7 @@ class Manifest:
     fields: Sequence[str]
     documents: Forest
     sources: Forest
+    is_excerpt: bool = False
 
     @classmethod
     def write(
@@ -72,15 +82,19 @@ class Manifest:
         The trees go to a new folder within ``folder``, and a note that is written last names it.
         Until then, an earlier manifest there stays in force.
         """
-        spark, trees = docs.sparkSession, f"trees-{uuid.uuid4().hex}"
-        with scratch_scope(spark):
-            digests = materialize(_digests(docs, fields))
-            leaves = number_rows(digests, ["doc_id", "node"], "position", within=["tree"])
-            documents = Forest.write(leaves, join_path(folder, trees, "documents"), shape)
-
-            subroots = documents.roots.selectExpr("'' AS tree", "tree AS child", "node")
-            subroots = number_rows(subroots, ["child"], "position", at_most=subroots.count())
-            sources = Forest.write(subroots, join_path(folder, trees, "sources"), shape)
+        with scratch_scope(docs.sparkSession):
+            return cls._store(_numbered(_digests(docs, fields)), folder, fields, shape)
+
+    @classmethod
+    def _store(
+        cls, leaves: DataFrame, folder: str, fields: Sequence[str], shape: TreeShape
+    ) -> "Manifest":
+        spark, trees = leaves.sparkSession, f"trees-{uuid.uuid4().hex}"
+        documents = Forest.write(leaves, join_path(folder, trees, "documents"), shape)
+
+        subroots = documents.roots.selectExpr("'' AS tree", "tree AS child", "node")
+        subroots = number_rows(subroots, ["child"], "position", at_most=subroots.count())
+        sources = Forest.write(subroots, join_path(folder, trees, "sources"), shape)
         root = top["node"] if (top := sources.roots.first()) else EMPTY_ROOT
         levels = {"documents": len(documents.levels), "sources": len(sources.levels)}
         note = {"root": root, "fields": fields, "shape": asdict(shape), "levels": levels}
@@ -100,6 +114,52 @@ class Manifest:
         }
         return cls(note["root"], note["fields"], **forests)
 
+    def amend(self, docs: DataFrame, folder: str, removed: DataFrame | None = None) -> "Manifest":
+        """Store the manifest of the corpus's next version, without reading its unchanged texts.
+
+        First all leaves with a ``doc_id`` of ``docs`` or ``removed`` go; a null one stands for all
+        rows without an id. Then each row of ``docs`` becomes a leaf. The result is what
+        :meth:`write` gives for the whole new corpus, and may go to this manifest's own folder.
+        Only the sources that lose or gain a leaf are sorted again.
+        """
+        self._require_whole()
+        with scratch_scope(docs.sparkSession):
+            leaves, added = self.documents.leaves, materialize(_digests(docs, self.fields))
+            ids = _distinct_ids(added)
+            ids = materialize(ids if removed is None else ids.union(_distinct_ids(removed)))
+            losing = self._leaves_of(ids).select("tree")
+            touched = materialize(losing.union(added.select("tree")).distinct())
+
+            staying = lookup_join(leaves.drop("position"), touched, ["tree"], "left_semi")
+            staying = lookup_join(staying, ids, ["doc_id"], "left_anti", null_safe=True)
+            untouched = lookup_join(leaves, touched, ["tree"], "left_anti")
+            leaves = untouched.unionByName(_numbered(staying.unionByName(added)))
+            return self._store(leaves, folder, self.fields, self.documents.shape)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """``doc_id``, ``source`` and ``change`` of the documents in which two manifests differ.
+
+        Within a source, an id that only gains leaves is ``added``, one that only loses some is
+        ``removed``, and one that does both is ``changed``. So a document that moves appears under
+        both its sources. Only the leaves of sources whose subroots differ are compared.
+        """
+        self._require_whole()
+        earlier._require_whole()
+        if tuple(self.fields) != tuple(earlier.fields):
+            raise ValueError("manifests of different fields can't be compared")
+
+        def differing(now: DataFrame, before: DataFrame) -> DataFrame:
+            both = now.withColumn("gain", F.lit(1)).union(before.withColumn("gain", F.lit(-1)))
+            return both.groupBy(now.columns).agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+        trees = differing(self.documents.roots, earlier.documents.roots).select("tree").distinct()
+        trees = materialize(trees)
+        leaves = (m.documents.leaves.select("tree", "doc_id", "node") for m in (self, earlier))
+        gains = differing(*(lookup_join(some, trees, ["tree"], "left_semi") for some in leaves))
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        changes = gains.groupBy("tree", "doc_id").agg(change.otherwise("changed").alias("change"))
+        return changes.select("doc_id", _source(), "change")
+
     def subroots(self) -> DataFrame:
         """Each ``source`` with its ``subroot``, to see in which sources two corpora differ."""
         return self.documents.roots.select(_source(), F.col("node").alias("subroot"))
@@ -114,7 +174,8 @@ class Manifest:
         documents = self.documents.around(self._leaves_of(ids))
         trees = documents.roots.selectExpr("tree AS child")
         subroots = lookup_join(self.sources.leaves, trees, ["child"], "left_semi")
-        return replace(self, documents=documents, sources=self.sources.around(subroots))
+        sources = self.sources.around(subroots)
+        return replace(self, documents=documents, sources=sources, is_excerpt=True)
 
     def proofs(self, ids: DataFrame | None = None) -> DataFrame:
         """``doc_id``, ``source``, ``leaf``, ``subroot`` and ``proof`` of the leaves with these ids.
@@ -143,8 +204,12 @@ class Manifest:
             F.col("folded_root").eqNullSafe(self.root).alias("verified"),
         )
 
+    def _require_whole(self) -> None:
+        if self.is_excerpt:
+            raise ValueError("this needs a whole manifest, not an excerpt")
+
     def _leaves_of(self, ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("doc_id").cast("bigint")).distinct()
+        ids = _distinct_ids(ids)
         return lookup_join(self.documents.leaves, ids, ["doc_id"], "left_semi", null_safe=True)
 
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:

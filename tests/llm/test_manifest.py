@@ -83,6 +83,39 @@ def test_a_spot_check_needs_only_the_subtrees_above_its_documents(spark, tmp_pat
     assert_rows(manifest.proofs(copy), as_proofs(each for each in entries if each[0] in chosen))
 
 
+def test_an_amended_manifest_is_that_of_the_new_corpus_and_knows_what_changed(spark, tmp_path):
+    rows = corpus({"a": 300, "b": 20, "gone": 1, "same": 40, None: 2})
+    rows += [(None, "a", None, None, None)] + [(-99, "b", "en", 1, "copy")] * 2
+    earlier = Manifest.write(as_docs(spark, rows), str(tmp_path))
+
+    edited, moved = (*rows[7][:4], "edited"), (rows[8][0], "new", *rows[8][2:])
+    delivered = [edited, moved, rows[9], rows[-1], (10**6, None, "en", 0, "")]
+    removed = [rows[320][0], None, edited[0], 10**7]
+    removed_ids = spark.createDataFrame([(id_,) for id_ in removed], "doc_id bigint")
+    earlier.amend(as_docs(spark, delivered), str(tmp_path), removed_ids)
+    amended = Manifest.read(spark, str(tmp_path))
+
+    replaced = {*removed, *(row[0] for row in delivered)}
+    root, entries = plain.manifest([row for row in rows if row[0] not in replaced] + delivered)
+    assert amended.root == root != earlier.root
+    assert_rows(amended.proofs(), as_proofs(entries))
+    changes = [(edited[0], "a", "changed"), (moved[0], "a", "removed"), (moved[0], "new", "added")]
+    changes += [(-99, "b", "removed"), (None, "a", "removed"), (removed[0], "gone", "removed")]
+    assert_rows(amended.changes_since(earlier), [*changes, (10**6, None, "added")])
+
+
+def test_a_manifest_can_be_filled_and_emptied_but_an_excerpt_cannot(spark, tmp_path):
+    rows, folder = corpus({"a": 3}), str(tmp_path)
+    docs, nothing = as_docs(spark, rows), as_docs(spark, [])
+    empty = Manifest.write(nothing, folder)
+    filled = empty.amend(docs, folder)
+    emptied = filled.amend(nothing, folder, removed=docs)
+    assert filled.root == plain.manifest(rows)[0] and emptied.root == EMPTY_ROOT
+    assert emptied.changes_since(empty).isEmpty()
+    with pytest.raises(ValueError, match="excerpt"):
+        filled.excerpt(docs).amend(nothing, folder)
+
+
 def test_a_lone_document_is_its_own_root(spark):
     row = (1, "a", "en", 2, "hi")
     docs, leaf = as_docs(spark, [row]), plain.leaf(row)
