@@ -1,6 +1,10 @@
 """Name recovery against a replay in plain Python. All pages here are made up."""
 
 import os
+import signal
+import subprocess
+import sys
+import time
 from pathlib import Path
 
 import pytest
@@ -14,7 +18,7 @@ from shotspark.sources.journal import Journal, journal_at
 from shotspark.sources.ledger import CrawlStopped
 from shotspark.sources.pages import LivePages, http_get, page_ledger
 from shotspark.streaming.names import stream_latest_page_names
-from tests import brute_force
+from tests import brute_force, crawler
 from tests.comparing import assert_rows, run_sql
 from tests.leagues import bucket, name_page, read_rows, write_league
 
@@ -236,6 +240,25 @@ def test_a_killed_crawl_keeps_the_responses_of_its_open_batch(spark, tmp_path):
     assert sorted(output.glob("request_ledger/journal-*")) == left and len(left) == 3
 
 
+def test_another_application_finishes_the_crawl_of_one_that_was_killed(spark, tmp_path):
+    write_league(tmp_path / "in", shot_buckets=[bucket(key, player_id=key) for key in range(20)])
+    command = [sys.executable, "-m", crawler.__name__, str(tmp_path), "27"]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], start_new_session=True) as first:
+        hanging, deadline = tmp_path / "hanging", time.monotonic() + 180
+        while not hanging.exists() and first.poll() is None and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.killpg(first.pid, signal.SIGKILL)
+    ledger = page_ledger(spark, str(tmp_path / "out" / "request_ledger"))
+    assert hanging.exists() and ledger.entries().count() == 20
+
+    outcomes = crawler.crawl(spark, tmp_path)
+    assert_rows(outcomes.select("attempts", "player_name"), [(2, "Jo Ode")] * 20)
+    calls = (tmp_path / "calls").read_text().split()
+    assert sorted(calls) == sorted([f"test:{key}" for key in range(20)] * 2)
+    runs = ledger.entries().groupBy("run_no", "attempt").count()
+    assert_rows(runs, [(1, 1, 20), (1, 2, 7), (2, 2, 13)])
+
+
 @pytest.mark.parametrize(("has_journal", "sent"), [(True, 150), (False, 300)])
 def test_a_task_that_runs_again_takes_its_responses_from_the_journal(
     spark, tmp_path, has_journal, sent
