@@ -43,6 +43,8 @@ _FULL_CELL = struct(cell=BIGINT, sampled_share=DOUBLE)
 _SPLIT_CELL = struct(cell=BIGINT, tree=BINARY, full_cells=ArrayType(_FULL_CELL))
 
 Batches = Iterator[pa.RecordBatch]
+# For rows of a batch and boxes of the top tree: the share of the row's radius that counts there.
+Shrink = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 
 class _Tier(NamedTuple):
@@ -86,7 +88,18 @@ class Grid:
             full_cells, count = trees.select(F.inline("full_cells")), seen["full"]
         return grid
 
-    def send(self, rows: DataFrame, prepare: Callable[[Batches], Batches] = iter) -> DataFrame:
+    def least_per_box(self, rows: DataFrame, column: str) -> np.ndarray:
+        """The column's least value in each box of the top tree, whose size is bounded."""
+        placed = replace(self, tiers=()).send(rows.select(column, *self.axes))
+        least = placed.groupBy("cell").agg(F.min(column)).toArrow()
+        return self.top.least_per_box(*(values.to_numpy() for values in least.columns))
+
+    def send(
+        self,
+        rows: DataFrame,
+        prepare: Callable[[Batches], Batches] = iter,
+        shrink: Shrink | None = None,
+    ) -> DataFrame:
         """Each row with its ``cell``, and as ``visiting`` each other cell within its ``radius``.
 
         Without that column, or with a negative radius, a row visits none. ``prepare`` may change
@@ -98,7 +111,7 @@ class Grid:
         def enter(batches: Batches) -> Batches:
             for batch in prepare(batches):
                 start = {"cell": np.zeros(len(batch), int), "visiting": np.zeros(len(batch), bool)}
-                yield _descend(with_arrays(batch, **start), top, axes)
+                yield _descend(with_arrays(batch, **start), top, axes, shrink)
 
         rows = rows.mapInArrow(enter, schema)
         for trees, split_cells in self.tiers:
@@ -190,11 +203,14 @@ def _runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
         yield from (batch[start:end] for start, end in pairwise([0, *(changes + 1), len(batch)]))
 
 
-def _descend(batch: pa.RecordBatch, tree: KdTree, axes: Sequence[str]) -> pa.RecordBatch:
+def _descend(
+    batch: pa.RecordBatch, tree: KdTree, axes: Sequence[str], shrink: Shrink | None = None
+) -> pa.RecordBatch:
     """Pass the rows in one cell on to the cells of its tree."""
     has_radius = "radius" in batch.schema.names
     radius = batch["radius"].to_numpy() if has_radius else np.full(len(batch), -1.0)
-    rows, parts = tree.cells_within(as_matrix(batch.select(axes).columns), radius)
+    points = as_matrix(batch.select(axes).columns)
+    rows, parts = tree.cells_within(points, radius, shrink and partial(shrink, batch))
     sent = batch.take(rows)
     is_copy = np.arange(len(rows)) >= len(batch)
     visiting = sent["visiting"].to_numpy(zero_copy_only=False) | is_copy

@@ -1,6 +1,7 @@
 """A k-d tree in two flat arrays, small enough to travel with a task or to be stored in a row."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,16 +57,32 @@ class KdTree:
             node = 2 * node + (points[rows, self.nodes["axis"][node]] >= self.nodes["cut"][node])
         return node
 
-    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of points and cells: first each point's own, then the others within its radius."""
+    def least_per_box(self, cells: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """By node: the least value of the cells in its box, or infinity if none has any."""
+        least = np.full(2 * len(self.nodes), np.inf)
+        for levels_up in range(self.depth + 1):
+            np.minimum.at(least, cells >> levels_up, values)
+        return least
+
+    def cells_within(
+        self,
+        points: np.ndarray,
+        radius: np.ndarray,
+        shrink: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of points and cells: first each point's own, then the others within its radius.
+
+        For rows of points and boxes, ``shrink`` gives the share of the radius that counts there.
+        """
         rows, node = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             axis, cut = self.nodes["axis"][node], self.nodes["cut"][node]
             beyond, far_gaps = points[rows, axis] - cut, gaps.copy()
             far_gaps[np.arange(len(rows)), axis] = beyond
-            crosses = (np.linalg.norm(far_gaps, axis=1) <= radius[rows]) & np.isfinite(cut)
             near = 2 * node + (beyond >= 0)
+            reach = radius[rows] * (shrink(rows, near ^ 1) if shrink else 1)
+            crosses = (np.linalg.norm(far_gaps, axis=1) <= reach) & np.isfinite(cut)
             rows, node = np.append(rows, rows[crosses]), np.append(near, near[crosses] ^ 1)
             gaps = np.vstack([gaps, far_gaps[crosses]])
         return rows, node

@@ -13,7 +13,9 @@ merge. An entry may grow old unseen, but merging never lowers a cost, so it rema
 
 The lighter a cluster is, the further off it can lie at the same cost, so a single outlier would
 send every heavy cluster to every cell. Hence the few lightest travel with the tasks and meet each
-searcher at home, and searches reach only as far as the others can lie.
+searcher at home, and searches reach only as far as the others can lie. A large table has more
+outliers than can travel, so each box of the grid also knows its least size: a search enters it only
+if a cluster that light could be near enough.
 """
 
 from collections.abc import Sequence
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shotspark.functions.values import named
-from shotspark.operators.grid import Batches, Grid, meetings, with_arrays
+from shotspark.operators.grid import Batches, Grid, Shrink, meetings, with_arrays
 from shotspark.operators.ward import local
 from shotspark.operators.ward.levels import Level, as_clusters, outcome_of, outcome_schema
 from shotspark.schemas import BIGINT, BOOLEAN, DOUBLE, struct
@@ -42,16 +44,20 @@ def sweep(level: Level, grid: Grid, max_height: float, list_length: int, most_li
     """Make merges of the exact tree up to ``max_height``.
 
     If the step before made none, all clusters search afresh, and then every mutually nearest pair
-    is merged at the least. No more than ``most_light`` clusters are sent to all tasks.
+    is merged at the least. No more than ``most_light`` clusters are sent to all tasks; with 0, the
+    boxes aren't weighed either, and every search allows for the lightest cluster of all.
     """
     light, heavy_size = _lightest(level, grid, most_light)
     work = _CellWork(level.axes, max_height**2, list_length, light, heavy_size)
     clusters, trusts_lists = level.unsettled_clusters("neighbours"), level.merged > 0
     is_informed = F.col("neighbours").isNotNull() & F.lit(trusts_lists)
-    copies = _after_searching(clusters.withColumn("searches", ~is_informed), grid, work)
+    box_sizes = grid.least_per_box(clusters, "size") if most_light else None
+    searchers = clusters.withColumn("searches", ~is_informed)
+    copies = _after_searching(searchers, grid, work, _narrowing(box_sizes, heavy_size))
     if trusts_lists and level.informed:
         to_nearest = _radius(F.col("neighbours.costs")[0], F.col("size"), level.smallest)
-        informed = grid.send(clusters.where(is_informed).withColumn("radius", to_nearest))
+        informed = clusters.where(is_informed).withColumn("radius", to_nearest)
+        informed = grid.send(informed, shrink=_narrowing(box_sizes, level.smallest))
         copies = copies.unionByName(informed.drop("radius"))
 
     findings = struct(outcome=outcome_schema(level.axes), members=BIGINT, list_holds=BOOLEAN)
@@ -74,11 +80,23 @@ def _radius(cost, size, other_size: int):
     return _MARGIN * (cost / local.cost_factor(size, other_size)) ** 0.5
 
 
-def _after_searching(clusters: DataFrame, grid: Grid, work: "_CellWork") -> DataFrame:
+def _narrowing(box_sizes: np.ndarray | None, assumed_size: int) -> Shrink | None:
+    """Shrinks radii that allow for clusters of ``assumed_size`` to what each box really holds."""
+
+    def shrink(batch: pa.RecordBatch, rows: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        size, least = batch["size"].to_numpy()[rows], np.maximum(box_sizes[boxes], assumed_size)
+        return np.sqrt(local.cost_factor(size, assumed_size) / local.cost_factor(size, least))
+
+    return None if box_sizes is None else shrink
+
+
+def _after_searching(
+    clusters: DataFrame, grid: Grid, work: "_CellWork", shrink: Shrink | None
+) -> DataFrame:
     """Each cluster that ``searches`` with its ``neighbours``, in its own cell and in theirs."""
     blank = dict.fromkeys(["reach", "radius"], F.lit(-1.0))
     at_home = grid.deal(grid.send(clusters.drop("neighbours").withColumns(blank)))
-    travellers = grid.send(at_home, prepare=work.look_around)
+    travellers = grid.send(at_home, work.look_around, shrink)
     with_offers = StructType([*travellers.schema, *_OFFERS])
     visits = grid.deal(travellers).mapInArrow(work.offer, with_offers)
 

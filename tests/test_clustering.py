@@ -1,7 +1,10 @@
 """The clustering operators against brute force, with cells small enough to be many."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -161,7 +164,10 @@ class TestInsideATask:
 
 
 class TestLightClusters:
-    def test_an_outlier_does_not_send_heavy_clusters_to_every_cell(self, spark, monkeypatch):
+    @pytest.mark.parametrize(("outliers", "visits_each"), [(1, 2), (100, 4)])
+    def test_outliers_do_not_send_heavy_clusters_to_every_cell(
+        self, spark, monkeypatch, outliers, visits_each
+    ):
         def counting(grid, rows):
             if "radius" in rows.columns:
                 visits.append(rows.where("visiting").count())
@@ -169,7 +175,8 @@ class TestLightClusters:
 
         deal, visits, merges = Grid.deal, [], []
         monkeypatch.setattr(Grid, "deal", counting)
-        values = np.vstack([np.random.default_rng(0).random((2_000, 2)), [[90, 90]]])
+        far_off = np.tile(90 + np.arange(outliers) ** 1.5, (2, 1)).T
+        values = np.vstack([np.random.default_rng(0).random((2_000, 2)), far_off])
         df, _, axes = as_points(spark, values)
         sized = ("id AS name", "id AS into", "if(c0 > 1, 1L, 1000L) AS size", "0D AS height")
         level = Level.store(df.selectExpr(*sized, *axes), axes)
@@ -179,7 +186,22 @@ class TestLightClusters:
             merges.append(sorted(swept.merges().collect()))
         _, wide, _, narrow = visits
         assert merges[0] == merges[1] and len(merges[0]) > 500
-        assert narrow < 2 * len(values) < wide / 10
+        assert narrow < visits_each * len(values) and 20 * len(values) < wide
+
+    @settings(max_examples=100, deadline=None, database=None)
+    @given(st.integers(0, 10**6), st.integers(0, 6))
+    def test_a_narrowed_search_reaches_every_cluster_within_its_cost(self, seed, depth):
+        values, draw = blobs(80, seed=seed), np.random.default_rng(seed)
+        sizes, reach = 4 ** draw.integers(0, 6, 80), 10 ** draw.uniform(0, 4, 80)
+        tree = KdTree.fit(values, depth, seed)
+        homes = tree.locate(values)
+        narrowing = graph._narrowing(tree.least_per_box(homes, sizes), 1)
+        shrink = partial(narrowing, pa.record_batch({"size": sizes}))
+        reached = tree.cells_within(values, graph._radius(reach, sizes, 1), shrink)
+        factors = 2 / np.add.outer(1 / sizes, 1 / sizes)
+        costs = brute_force.squared_distances(values, values) * factors
+        seekers, others = np.nonzero(costs <= reach[:, None])
+        assert set(zip(*reached, strict=True)) >= set(zip(seekers, homes[others], strict=True))
 
     def test_points_that_stay_alone_for_many_sweeps_join_the_exact_tree(self, spark):
         values = np.random.default_rng(1).standard_t(1.5, size=(400, 2))
