@@ -8,6 +8,8 @@ Each step writes headed CSV under the output folder and replaces what an earlier
     one row per shot
 ``merged/season_type=…``
     all years' shots of a season type, with the context labels recoded to numbers
+
+The files of a large table are gzipped; see :class:`CsvTable`.
 """
 
 from collections.abc import Mapping
@@ -54,6 +56,7 @@ def stored_quarters(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> C
         {**league.SHOT_HEADERS, **extras},
         partition_by=league.SEASON,
         order_by=("game_id", "quarter", "row_id"),
+        bulky=True,
     )
 
 
@@ -64,6 +67,7 @@ def stored_shots(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> CsvT
         struct(**_LEADING, **_LABELS, **typed(extras, STRING), **_SHOT),
         {**league.SHOT_HEADERS, **extras},
         partition_by=league.SEASON,
+        bulky=True,
     )
 
 
@@ -78,6 +82,7 @@ def stored_merged(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> Csv
         {**league.SHOT_HEADERS, **extras},
         partition_by=("season_type",),
         order_by=("game_id", "quarter", "player_id", *_TIE_BREAK),
+        bulky=True,
     )
 
 

@@ -8,15 +8,19 @@ from pyspark.sql.types import StructField, StructType
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import conform
-from shotspark.storage import exists, join_path, materialize, scratch_scope, write_note
+from shotspark.storage import exists, input_bytes, join_path, materialize, scratch_scope, write_note
 
 # Values may hold line breaks, so a file is read by one task. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
+# The session setting for the most input, in stored bytes, whose bulky outputs are still plain text.
+PLAIN_SETTING = "spark.shotspark.plainCsvBytes"
+DEFAULT_PLAIN_BYTES = 4 * 2**20
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # Null is written as an empty field and empty text as "". The reader only tells them apart if its
 # token for null is something else, which no file holds.
 _UNUSED_TOKEN = "\uffff\x1fnull\x1f\uffff"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,9 @@ class CsvTable:
     ``headers`` maps column names to the display names used in the files. Each combination of the
     ``partition_by`` columns gets a folder of its own. With ``order_by``, the files of a folder,
     taken in name order, are sorted by those columns with nulls last.
+
+    A ``bulky`` table is many times larger as text than its input. Unless that is small, its files
+    are gzipped.
     """
 
     path: str
@@ -33,10 +40,12 @@ class CsvTable:
     headers: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    bulky: bool = False
 
     def write(self, df: DataFrame) -> DataFrame:
         """Replace the table's contents, and return them as read back."""
         rows, folders = conform(df, self.schema, self.path), list(map(quoted, self.partition_by))
+        is_large = self.bulky and input_bytes(df) > _plain_bytes(df.sparkSession)
         with scratch_scope(df.sparkSession):
             if self.order_by:
                 # A sort reads its input twice, first to place its ranges. A columnar copy spares
@@ -45,7 +54,7 @@ class CsvTable:
                 rows = materialize(rows).orderBy(*folders, *order)
             elif folders:
                 rows = rows.hint("rebalance", *folders)
-            self._save(rows)
+            self._save(rows, _GZIP if is_large else {})
         return self.read(df.sparkSession)
 
     def partition(self, values: Mapping[str, object]) -> "CsvTable":
@@ -60,13 +69,13 @@ class CsvTable:
             names = ('"' + name.replace('"', '""') + '"' for name in self._stored_schema().names)
             write_note(spark, join_path(self.path, "part-empty.csv"), ",".join(names) + "\n")
 
-    def _save(self, rows: DataFrame) -> None:
+    def _save(self, rows: DataFrame, compression: Mapping[str, str]) -> None:
         (
             rows.toDF(*self._stored_schema().names)
             .write.mode("overwrite")
             .partitionBy(*self.partition_by)
             .options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+            .options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static", **compression)
             .csv(self.path)
         )
 
@@ -93,3 +102,7 @@ class CsvTable:
         return StructType(
             [StructField(headers.get(f.name, f.name), f.dataType) for f in self.schema]
         )
+
+
+def _plain_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PLAIN_SETTING, str(DEFAULT_PLAIN_BYTES)))
