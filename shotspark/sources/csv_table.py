@@ -1,5 +1,6 @@
 """Headed CSV outputs that read back without loss."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -8,10 +9,21 @@ from pyspark.sql.types import StructField, StructType
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import conform
-from shotspark.storage import exists, input_bytes, join_path, materialize, scratch_scope, write_note
+from shotspark.operators.partitions import shuffle_partitions
+from shotspark.settings import file_per_folder
+from shotspark.storage import (
+    exists,
+    input_bytes,
+    join_path,
+    materialize_measured,
+    scratch_scope,
+    write_note,
+)
 
 # Values may hold line breaks, so a file is read by one task. This keeps every file small.
 ROWS_PER_FILE = 1_000_000
+# About so many rows are sorted by one task, which then has no need to spill.
+ROWS_PER_SORT = 800_000
 # The session setting for the most input, in stored bytes, whose bulky outputs are still plain text.
 PLAIN_SETTING = "spark.shotspark.plainCsvBytes"
 DEFAULT_PLAIN_BYTES = 4 * 2**20
@@ -46,12 +58,9 @@ class CsvTable:
         """Replace the table's contents, and return them as read back."""
         rows, folders = conform(df, self.schema, self.path), list(map(quoted, self.partition_by))
         is_large = self.bulky and input_bytes(df) > _plain_bytes(df.sparkSession)
-        with scratch_scope(df.sparkSession):
+        with scratch_scope(df.sparkSession), file_per_folder(df.sparkSession):
             if self.order_by:
-                # A sort reads its input twice, first to place its ranges. A columnar copy spares
-                # the parsing and the joins behind the rows from being done again.
-                order = [as_column(name).asc_nulls_last() for name in self.order_by]
-                rows = materialize(rows).orderBy(*folders, *order)
+                rows = self._sorted(rows)
             elif folders:
                 rows = rows.hint("rebalance", *folders)
             self._save(rows, _GZIP if is_large else {})
@@ -69,6 +78,17 @@ class CsvTable:
             names = ('"' + name.replace('"', '""') + '"' for name in self._stored_schema().names)
             write_note(spark, join_path(self.path, "part-empty.csv"), ",".join(names) + "\n")
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [as_column(name).asc_nulls_last() for name in self.order_by]
+        order = [*map(quoted, self.partition_by), *order]
+        # A sort reads its input twice, first to place its ranges. A columnar copy spares
+        # the parsing and the joins behind the rows from being done again.
+        rows, seen = materialize_measured(rows)
+        tasks = math.ceil(seen["rows"] / ROWS_PER_SORT)
+        if tasks <= shuffle_partitions(rows):
+            return rows.orderBy(*order)
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
     def _save(self, rows: DataFrame, compression: Mapping[str, str]) -> None:
         (
             rows.toDF(*self._stored_schema().names)
