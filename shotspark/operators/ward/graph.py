@@ -156,7 +156,7 @@ class _CellWork:
             hosts = as_clusters(residents := residents.sort_by("name"), self.axes)
             rows = np.flatnonzero(residents["searches"].to_numpy(zero_copy_only=False))
             count = max(min(self.list_length, len(residents) - 1), 1)
-            last = local.closest(hosts.take(rows), hosts, count)[1][:, -1]
+            last = local.closest(hosts.take(rows), hosts, count, self.max_cost)[1][:, -1]
             reach, radius = np.full((2, len(residents)), -1.0)
             reach[rows] = np.minimum(last, self.max_cost)
             radius[rows] = _radius(reach[rows], hosts.size[rows], self.heavy_size)
@@ -178,8 +178,9 @@ class _CellWork:
 
     def _with_offers(self, seekers: pa.RecordBatch, offered: pa.RecordBatch) -> pa.RecordBatch:
         hosts = as_clusters(offered := offered.sort_by("name"), self.axes)
-        found, costs = local.closest(as_clusters(seekers, self.axes), hosts, self.list_length)
-        in_reach = (costs <= seekers["reach"].to_numpy()[:, None]) & np.isfinite(costs)
+        asking, reach = as_clusters(seekers, self.axes), seekers["reach"].to_numpy()
+        found, costs = local.closest(asking, hosts, self.list_length, reach)
+        in_reach = (costs <= reach[:, None]) & np.isfinite(costs)
         counts, rows = in_reach.sum(axis=1), found[in_reach]
         names, cells = hosts.name[rows], offered["cell"].take(rows)
         entries = pa.record_batch({"cost": costs[in_reach], "name": names, "cell": cells})

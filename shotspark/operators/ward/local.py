@@ -4,12 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shotspark.operators.shortlist import Side, cheapest, shortlist
+
 # A merge is placed just above its children even if rounding says otherwise, so that sorting by
 # height always puts children first.
 JUST_ABOVE = 1 + 2.0**-51
 
-_COSTS_PER_BLOCK = 2**16
-
 
 class Clusters(NamedTuple):
     """Parallel arrays, sorted by name. ``height`` is that of a cluster's latest merge."""
@@ -71,38 +71,26 @@ def pair_costs(some: Clusters, others: Clusters) -> np.ndarray:
     return sum(gap.T * gap.T) * cost_factor(some.size, others.size)
 
 
-def closest(seekers: Clusters, hosts: Clusters, count: int) -> tuple[np.ndarray, np.ndarray]:
+def closest(
+    seekers: Clusters, hosts: Clusters, count: int, reach: np.ndarray | float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
     """A row per seeker: the rows of its ``count`` nearest hosts, or of all, and their costs.
 
-    They are sorted by cost and name, and a seeker that is a host costs itself infinitely much. A
-    matrix product shortlists the hosts. Its rounding depends on who asks, so the shortlist is
-    measured again by :func:`pair_costs`.
+    They are sorted by cost and name. A seeker never finds itself, and needn't find hosts that cost
+    more than its ``reach``; a place that stays empty costs infinitely much.
     """
-    origin, count = np.median(hosts.mean, axis=0), min(count, len(hosts.name))
-    here, there = seekers.mean - origin, hosts.mean - origin
-    here_norm, there_norm = (here * here).sum(axis=1), (there * there).sum(axis=1)
-    left = np.column_stack([-2 * here, here_norm, np.ones(len(here))])
-    right = np.vstack([there.T, np.ones(len(there)), there_norm])
-    own_row = np.searchsorted(hosts.name, seekers.name).clip(max=len(there) - 1)
-    is_host = hosts.name[own_row] == seekers.name
-
-    shortlists = [np.empty(0, int)]
-    step = max(_COSTS_PER_BLOCK // len(there), 1)
-    for start in range(0, len(here), step):
-        block = slice(start, start + step)
-        rough = left[block] @ right
-        rough /= np.add.outer(0.5 / seekers.size[block], 0.5 / hosts.size)
-        rough[is_host[block], own_row[block][is_host[block]]] = np.inf
-        last = rough.min(axis=1) if count == 1 else np.partition(rough, count - 1)[:, count - 1]
-        slack = 1e-12 * (np.abs(last) + seekers.size[block] * here_norm[block])
-        shortlists.append(start * len(there) + np.flatnonzero(rough <= (last + slack)[:, None]))
-
-    seeker, host = np.divmod(np.concatenate(shortlists), len(there))
+    if not (np.isfinite(seekers.mean).all() and np.isfinite(hosts.mean).all()):
+        raise ValueError("clusters can only be compared if all values are finite")
+    count = min(count, len(hosts.name))
+    sides = (Side(side.mean, side.name, 0.5 / side.size) for side in (seekers, hosts))
+    seeker, host = shortlist(*sides, count, reach)
     cost = pair_costs(seekers.take(seeker), hosts.take(host))
-    cost[seekers.name[seeker] == hosts.name[host]] = np.inf
-    order = np.lexsort((host, cost, seeker))
-    best = order[np.searchsorted(seeker, np.arange(len(here)))[:, None] + np.arange(count)]
-    return host[best], cost[best]
+    best, rank = cheapest(seeker, cost, host, count)
+
+    own_row = np.searchsorted(hosts.name, seekers.name).clip(max=len(hosts.name) - 1)
+    rows, costs = np.repeat(own_row[:, None], count, axis=1), np.full((len(own_row), count), np.inf)
+    rows[seeker[best], rank], costs[seeker[best], rank] = host[best], cost[best]
+    return rows, costs
 
 
 def agglomerate(
