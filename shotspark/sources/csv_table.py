@@ -44,7 +44,7 @@ class CsvTable:
     taken in name order, are sorted by those columns with nulls last.
 
     A ``bulky`` table is many times larger as text than its input. Unless that is small, its files
-    are gzipped.
+    are gzipped, and unordered rows are written where they are instead of being gathered by folder.
     """
 
     path: str
@@ -61,7 +61,7 @@ class CsvTable:
         with scratch_scope(df.sparkSession), file_per_folder(df.sparkSession):
             if self.order_by:
                 rows = self._sorted(rows)
-            elif folders:
+            elif folders and not is_large:
                 rows = rows.hint("rebalance", *folders)
             self._save(rows, _GZIP if is_large else {})
         return self.read(df.sparkSession)
