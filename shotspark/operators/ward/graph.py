@@ -35,6 +35,9 @@ from shotspark.schemas import BIGINT, BOOLEAN, DOUBLE, struct
 
 # Longer lists prove more merges in a sweep, and are copied to more cells.
 LIST_LENGTH = 24
+# Above so many clusters, moving long lists costs more than the few sweeps that they save.
+MANY_CLUSTERS = 16_384
+SHORT_LIST_LENGTH = 8
 # Searches reach a little further than needed, and proofs stop a little short.
 _MARGIN = 1 + 1e-9
 _OFFERS = struct(offers=ArrayType(struct(cost=DOUBLE, name=BIGINT, cell=BIGINT)))
@@ -124,14 +127,20 @@ def _largest(proposals: DataFrame, axes: Sequence[str]) -> DataFrame:
     """
     itself = named(into=F.col("name"), left=F.col("name"))
     unchanged = F.struct("name", *itself, "size", "height", *axes).alias("unchanged")
-    before = F.when(~F.col("visiting"), F.struct(unchanged, "neighbours"))
-    chosen = proposals.groupBy("name").agg(
-        F.max(F.struct("members", "cell", "outcome")).alias("best"),
+    # Only news is shuffled: no outcome without a merge, and no list that is already out of date.
+    has_merged, holds = F.col("members") > 1, F.col("list_holds")
+    outcome = F.when(has_merged, F.col("outcome")).alias("outcome")
+    neighbours = F.when(~has_merged & ~holds.eqNullSafe(False), F.col("neighbours"))
+    before = F.when(~F.col("visiting"), F.struct(unchanged, neighbours.alias("neighbours")))
+    news = proposals.where(~F.col("visiting") | has_merged | holds.isNotNull())
+    chosen = news.groupBy("name").agg(
+        F.max(F.struct("members", "cell", outcome)).alias("best"),
         F.first(before, ignorenulls=True).alias("before"),
         F.bool_and("list_holds").alias("list_holds"),
     )
     members = F.col("best.members")
-    stands = F.count("*").over(Window.partitionBy("best.cell", "best.outcome.into")) == members
+    alike = Window.partitionBy("best.cell", F.coalesce("best.outcome.into", "name"))
+    stands = (members > 1) & (F.count("*").over(alike) == members)
     row = F.when(stands, F.col("best.outcome")).otherwise(F.col("before.unchanged"))
     kept = F.when((members == 1) & F.col("list_holds"), F.col("before.neighbours"))
     return chosen.select(*named(row=row, neighbours=kept)).select("row.*", "neighbours")

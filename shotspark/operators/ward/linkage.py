@@ -181,9 +181,11 @@ def _merge_roughly(levels: list[Level], max_height: float, goal: int, cell_rows:
 
 def _merge_exactly(levels: list[Level], max_height: float, cell_rows: int) -> None:
     """Add levels until nothing is left to merge."""
-    # Lists that are long beside the cells would copy each cluster to very many of them.
-    list_length = min(graph.LIST_LENGTH, math.ceil(cell_rows / 2))
     while (level := levels[-1]).unsettled > _finish_rows(cell_rows):
+        is_large = level.unsettled > graph.MANY_CLUSTERS
+        longest = graph.SHORT_LIST_LENGTH if is_large else graph.LIST_LENGTH
+        # Lists that are long beside the cells would copy each cluster to very many of them.
+        list_length = min(longest, math.ceil(cell_rows / 2))
         # The light clusters cost each searcher as much as one more cell, so few cells don't gain.
         most_light = cell_rows if level.unsettled > _MIN_CELLS * cell_rows else 0
         grid = _next_grid(levels, cell_rows)
