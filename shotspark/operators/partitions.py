@@ -1,7 +1,11 @@
 """Spreading rows over tasks ahead of work that costs more than their size suggests."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from shotspark.settings import setting
+
 
 def spread(df: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame:
     """Hash the rows by ``key`` into one partition per core, or as many as the scan ``like`` has.
@@ -18,3 +22,13 @@ def spread(df: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_per_split(*scans: DataFrame) -> AbstractContextManager[None]:
+    """Give the block's shuffles at least as many partitions as these scans have together.
+
+    A shuffle that hardly shrinks the rows then gives a task no more of them than a scan does.
+    """
+    splits = sum(scan.rdd.getNumPartitions() for scan in scans)
+    partitions = max(splits, shuffle_partitions(scans[0]))
+    return setting(scans[0].sparkSession, "spark.sql.shuffle.partitions", partitions)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shotspark import league, schemas
 from shotspark.functions.values import any_of, named, recode, sum_where
 from shotspark.operators.dedup import last_per_key
+from shotspark.operators.partitions import partition_per_split
 from shotspark.plans.shots.counts import makes_and_shots, read_buckets, with_totals
+from shotspark.settings import small_splits
 from shotspark.sources.tables import read_table
-from shotspark.storage import join_path, output_folder, write_table
+from shotspark.storage import join_path, materialize, output_folder, write_table
 
 # A bucket is what one count row describes. Its newest row is the last one in this order.
 BUCKET_IDS = ("game_id", "player_id", "period")
@@ -110,7 +112,8 @@ def latest_bucket_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         versions=F.count("*"),
         corrected=F.min(counts) != F.max(counts),
     )
-    return newest.drop("received_at", "alone")
+    with small_splits(spark), partition_per_split(rows):
+        return materialize(newest.drop("received_at", "alone"))
 
 
 JOBS = (validate_shot_buckets, label_recode_census, reconcile_shot_counts, latest_bucket_rows)

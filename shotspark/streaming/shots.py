@@ -7,6 +7,7 @@ from shotspark import league
 from shotspark.functions.values import named, sum_where
 from shotspark.operators.dedup import last_per_key
 from shotspark.operators.joins import lookup_join
+from shotspark.operators.partitions import partition_per_split
 from shotspark.plans.deliveries.files import arriving_shot_files, parse_once
 from shotspark.plans.shots.cleaning import MERGED_SEASON_TYPES, name_quarters
 from shotspark.plans.shots.counts import (
@@ -22,6 +23,7 @@ from shotspark.plans.shots.counts import (
 from shotspark.plans.shots.quality import ARRIVAL_ORDER, BUCKET_IDS, BUCKET_KEY
 from shotspark.plans.stages import run_together
 from shotspark.schemas import BIGINT, STRING, struct, typed
+from shotspark.settings import small_splits
 from shotspark.sources.csv_records import accepted, rejected
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.sources.tables import stream_table
@@ -126,7 +128,8 @@ def stream_corrected_game_totals(
 
     Any bucket can be corrected at any time, so the newest row of each is kept in a table and not in
     the executors' state. A micro-batch reads only the partitions of its own games from that table,
-    and recomputes only the games and players that it touches.
+    and recomputes only the games and players that it touches. Finding the newest rows sorts them,
+    so a larger batch gets more tasks and not larger ones.
     """
     rows = with_totals(stream_table(spark, input_dir, "shot_buckets").dropna(subset=BUCKET_IDS))
     game_range = F.expr(f"pmod(game_id DIV {_GAMES_PER_RANGE}, {_GAME_PARTITIONS}) AS game_range")
@@ -137,16 +140,21 @@ def stream_corrected_game_totals(
     totals = KeyedTable(spark, join_path(folder, "rows"), _GAME_TOTALS, _PLAYER_GAME)
 
     def merge(arrived: DataFrame, _: int) -> None:
+        scans = [arrived]
         if buckets.exists():
             ranges = [number for (number,) in arrived.select("game_range").distinct().collect()]
             stored = buckets.read(F.col("game_range").isin(ranges))
             touched = arrived.select(*_PLAYER_GAME).distinct()
             arrived = arrived.unionByName(lookup_join(stored, touched, _PLAYER_GAME, "left_semi"))
-        newest = buckets.upsert(last_per_key(arrived, BUCKET_KEY, ARRIVAL_ORDER))
+            scans.append(stored)
+        with partition_per_split(*scans):
+            newest = buckets.upsert(last_per_key(arrived, BUCKET_KEY, ARRIVAL_ORDER))
         sums = named(buckets=F.count("*"), **{name: F.sum(name) for name in _TOTALS})
-        totals.upsert(newest.groupBy(*_PLAYER_GAME).agg(*sums))
+        with partition_per_split(newest):
+            totals.upsert(newest.groupBy(*_PLAYER_GAME).agg(*sums))
 
-    for_each_batch(rows, folder, merge)
+    with small_splits(spark):
+        for_each_batch(rows, folder, merge)
     return totals.read()
 
 
