@@ -1,11 +1,13 @@
 """Ways to drain a stream into stored tables, such that a replayed micro-batch does no harm."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shotspark.operators.joins import BROADCAST_SETTING
+from shotspark.settings import file_per_folder
 from shotspark.sources.keyed_table import KeyedTable
 from shotspark.storage import join_path, read_stored, scratch_scope
 
@@ -41,7 +43,8 @@ def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()
     """Append the stream to the table ``rows`` under ``folder``, exactly once; return the table."""
     path = join_path(folder, "rows")
     writer = stream.writeStream.format("parquet").option("path", path)
-    _drain(_start(writer.partitionBy(*partition_by) if partition_by else writer, folder))
+    with file_per_folder(stream.sparkSession) if partition_by else nullcontext():
+        _drain(_start(writer.partitionBy(*partition_by) if partition_by else writer, folder))
     return read_stored(stream.sparkSession, path, stream.schema)
 
 
