@@ -4,18 +4,19 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shotspark.functions.values import as_column, named
+from shotspark.functions.vectors import as_matrix
 from shotspark.operators.grid import CELL_ROWS, Batches, Grid, meetings
+from shotspark.operators.shortlist import Side, cheapest, shortlist
 from shotspark.storage import materialize, materialize_measured, scratch_scope
 
 # Distances below this are rounding noise.
 _NOISE = 1e-9
-_DISTANCES_AT_ONCE = 2**20
 
 
 def nearest_neighbours(
@@ -60,23 +61,26 @@ def _possible_neighbours(points: DataFrame, axes: list[str], k: int) -> DataFram
 
 def _meet(axes: list[str], k: int, batches: Batches) -> Batches:
     for residents, visitors in meetings(batches):
-        hosts, step = residents.to_pandas(), max(_DISTANCES_AT_ONCE // len(residents), 1)
-        for batch in visitors:
-            for start in range(0, len(batch), step):
-                yield from _nearest_hosts(batch[start : start + step].to_pandas(), hosts, axes, k)
-
-
-def _nearest_hosts(seekers: pd.DataFrame, hosts: pd.DataFrame, axes: list[str], k: int) -> Batches:
-    gaps = (np.subtract.outer(seekers[x].to_numpy(), hosts[x].to_numpy()) for x in axes)
-    distances = np.sqrt(sum(gap * gap for gap in gaps))
-    distances[distances < _NOISE] = 0
-    kinds, names = pd.Categorical(hosts["kind"]), hosts["name"].to_numpy()
-    own_kind = kinds.categories.get_indexer(seekers["kind"])[:, None]
-    own_name = seekers["name"].to_numpy()
-    barred = (own_kind == kinds.codes) & (own_kind >= 0) | (own_name[:, None] == names)
-    distances[barred] = np.inf
-    for _ in range(k):
-        best = np.arange(len(seekers)), distances.argmin(axis=1)
-        found = {"name": own_name, "neighbour": names[best[1]], "distance": distances[best]}
-        yield pa.record_batch(found).filter(np.isfinite(distances[best]))
-        distances[best] = np.inf
+        yield from (_nearest_hosts(batch, residents, axes, k) for batch in visitors)
+
+
+def _nearest_hosts(
+    seekers: pa.RecordBatch, hosts: pa.RecordBatch, axes: list[str], k: int
+) -> pa.RecordBatch:
+    """Each seeker's ``k`` nearest hosts within its radius; a negative one sets no limit."""
+    here, there = (_as_side(rows, hosts, axes) for rows in (seekers, hosts))
+    radius = seekers["radius"].to_numpy()
+    seeker, host = shortlist(here, there, k, np.where(radius < 0, np.inf, radius**2), _NOISE**2)
+    gap = here.place[seeker] - there.place[host]
+    distance = np.sqrt(sum(gap.T * gap.T))
+    distance[distance < _NOISE] = 0
+    name, neighbour = seekers["name"].to_numpy()[seeker], hosts["name"].to_numpy()[host]
+    best, _ = cheapest(seeker, distance, neighbour, k)
+    return pa.record_batch({"name": name, "neighbour": neighbour, "distance": distance}).take(best)
+
+
+def _as_side(rows: pa.RecordBatch, hosts: pa.RecordBatch, axes: list[str]) -> Side:
+    """A row's group is the first host of its kind, or else the host that is the row itself."""
+    same_kind, itself = (pc.index_in(rows[x], hosts[x], skip_nulls=True) for x in ("kind", "name"))
+    group = pc.coalesce(same_kind, itself).fill_null(-1).to_numpy()
+    return Side(as_matrix(rows.select(axes).columns), group, np.full(len(rows), 0.5))
