@@ -20,6 +20,8 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _STREAM_SHARES = 16
 # Rows take about so many times more room in memory than in their files.
 _COMPRESSION = 4
+# A lookup as long as its facts is broadcast only up to this share of the usual limit.
+_PEER_SHARE = 1 / 16
 
 _stored_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -32,6 +34,7 @@ def lookup_join(
     at_most: int | None = None,
     null_safe: bool = False,
     prune: bool = False,
+    peer: bool = False,
 ) -> DataFrame:
     """Equi-join in which a single key may hold much of ``facts``.
 
@@ -44,10 +47,15 @@ def lookup_join(
 
     Say ``prune`` if the lookup may list many keys that ``facts`` doesn't use. One that looks too
     large to broadcast is then cut down by a Bloom filter of the facts' keys, before it is stored.
+
+    Say ``peer`` if the lookup has about as many rows as ``facts``. Every task would hold all of it
+    to save a shuffle of no greater size, so it is broadcast only while it is very small.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     lookup, size = _measured(_in_use(lookup, facts, on) if prune else lookup, at_most)
+    if peer:
+        size = int(size / _PEER_SHARE)
     if not null_safe:
         return _join_by_size(facts, lookup, size, list(on), how)
     # Structs are equal if their fields are, null ones included.

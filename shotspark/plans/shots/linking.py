@@ -30,8 +30,8 @@ def link_season_player_ids(
         by_id = materialize(with_names(by_id, input_dir, "player"))
         by_name = by_id.groupBy("year", "player").agg(F.sum("id_shots").alias("name_shots"))
         by_id = by_id.withColumnRenamed("player", "id_name")
-        rows = lookup_join(_linked(spark, input_dir), by_name, ["year", "player"])
-        rows = lookup_join(rows, by_id, ["year", "player_id"])
+        rows = lookup_join(_linked(spark, input_dir), by_name, ["year", "player"], peer=True)
+        rows = lookup_join(rows, by_id, ["year", "player_id"], peer=True)
         rows = rows.fillna(0, ["candidates", "name_shots", "id_shots"])
 
         right = F.when(F.col("id_name") == F.col("player"), F.col("id_shots")).otherwise(0)
@@ -57,9 +57,11 @@ def _linked(spark: SparkSession, input_dir: str) -> DataFrame:
 
     seasons = read_table(spark, input_dir, "player_seasons")
     rows = seasons.select("row_id", "player", "year", "g", loose_spelling("player").alias("name"))
-    rows = lookup_join(rows, by_name, ["year", "name"])
-    rows = lookup_join(rows, by_games, ["year", "name", "g"])
-    return rows.withColumn("player_id", F.coalesce("by_name", "by_games"))
+    # A join by shuffle reads its facts twice, first to count their keys.
+    rows = lookup_join(materialize(rows), by_name, ["year", "name"], peer=True)
+    rows = lookup_join(rows, by_games, ["year", "name", "g"], peer=True)
+    player_id = F.coalesce("by_name", "by_games").alias("player_id")
+    return materialize(rows.select("row_id", "player", "year", "candidates", player_id))
 
 
 JOBS = (link_season_player_ids,)
