@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shotspark.functions.values import quoted
+from shotspark.settings import file_per_folder
 
 log = logging.getLogger(__name__)
 
@@ -205,7 +206,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with file_per_folder(df.sparkSession) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
