@@ -20,3 +20,13 @@ def test_more_folders_than_open_files_lose_no_row(spark, monkeypatch, tmp_path):
     monkeypatch.setattr("shotspark.settings.OPEN_FILES", 2)
     rows = spark.range(0, 50, 1, 1).selectExpr("id", "id % 5 AS part")
     assert_rows(write_table(rows, str(tmp_path), ["part"]), [(i, i % 5) for i in range(50)])
+
+
+def test_setting_flawed_rows_apart_sorts_nothing(spark, tmp_path):
+    rows = [bucket(i, period=i % 2 or None) for i in range(20)]
+    league = write_league(tmp_path / "league", shot_buckets=rows)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        problems = all_jobs()["validate_shot_buckets"](spark, league)
+    assert sum(task.rows_written for task in tasks) == len(rows)
+    assert max(task.memory for task in tasks) == 0
+    assert_rows(problems, [(i, "period", "missing", None) for i in range(0, 20, 2)])
