@@ -46,6 +46,7 @@ _SHOT = {**typed("row_id shot_no", BIGINT), **typed("attempt_type result", STRIN
 
 # Also lets the range partitioner split a game or a count row that holds very many shots.
 _TIE_BREAK = ("attempt_type", "result", "row_id", "shot_no")
+_SMALL_COUNTS = dict.fromkeys(league.COUNT_COLUMNS, range(15))
 
 
 def stored_quarters(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> CsvTable:
@@ -57,6 +58,7 @@ def stored_quarters(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> C
         partition_by=league.SEASON,
         order_by=("game_id", "quarter", "row_id"),
         bulky=True,
+        usual=_SMALL_COUNTS | {name: list(known) for name, known in LABEL_CODES.items()},
     )
 
 
@@ -83,6 +85,7 @@ def stored_merged(output_dir: str, extras: Mapping[str, str] = NO_EXTRAS) -> Csv
         partition_by=("season_type",),
         order_by=("game_id", "quarter", "player_id", *_TIE_BREAK),
         bulky=True,
+        usual={name: list(known.values()) for name, known in LABEL_CODES.items()},
     )
 
 

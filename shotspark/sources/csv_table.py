@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shotspark.functions.values import as_column, quoted
 from shotspark.operators.columns import conform
+from shotspark.operators.packing import UsualValues, pack, unpack
 from shotspark.operators.partitions import shuffle_partitions
 from shotspark.settings import file_per_folder
 from shotspark.storage import (
@@ -41,7 +42,8 @@ class CsvTable:
 
     ``headers`` maps column names to the display names used in the files. Each combination of the
     ``partition_by`` columns gets a folder of its own. With ``order_by``, the files of a folder,
-    taken in name order, are sorted by those columns with nulls last.
+    taken in name order, are sorted by those columns with nulls last. The ``usual`` values of other
+    columns go through that sort as one number.
 
     A ``bulky`` table is many times larger as text than its input. Unless that is small, its files
     are gzipped, and unordered rows are written where they are instead of being gathered by folder.
@@ -53,6 +55,7 @@ class CsvTable:
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
     bulky: bool = False
+    usual: UsualValues = field(default_factory=dict)
 
     def write(self, df: DataFrame) -> DataFrame:
         """Replace the table's contents, and return them as read back."""
@@ -60,7 +63,7 @@ class CsvTable:
         is_large = self.bulky and input_bytes(df) > _plain_bytes(df.sparkSession)
         with scratch_scope(df.sparkSession), file_per_folder(df.sparkSession):
             if self.order_by:
-                rows = self._sorted(rows)
+                rows = unpack(self._sorted(pack(rows, self.usual)), self.usual)
             elif folders and not is_large:
                 rows = rows.hint("rebalance", *folders)
             self._save(rows, _GZIP if is_large else {})
