link_season_player_ids: match by games only where a name has several ids

Symptom: Most of the CPU went into sorting and joining on loosely compared names.
Evidence: Every row was grouped and joined a second time by games played, and counting that join's keys ran the first join again: 3 sort-merge joins and 58 MB of shuffle for 163,185 rows.
Fix: Store the match by name once and send only namesakes to the match by games. The name now leads the sort keys, so its prefix settles most comparisons.
Effect: at 1 GB of input CPU 656 -> 430 s, shuffle 0.87 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.56 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 113 -> 109 MB; at 6 GB of input CPU 2886 -> 1561 s, shuffle 5.30 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.02 GB, longest task 108 -> 59 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 621 -> 461 s, shuffle 0.82 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.55 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from shotspark import league
 from shotspark.functions.text import loose_spelling
 from shotspark.functions.values import named
+from shotspark.operators.columns import exclude_where
 from shotspark.operators.joins import lookup_join
 from shotspark.plans.shots.counts import read_buckets, with_shots
 from shotspark.plans.shots.lookups import with_names
 from shotspark.sources.tables import read_table
 from shotspark.storage import join_path, materialize, output_folder, scratch_scope, write_table
 
+# Comparing loose names is slow. Spark settles most comparisons of a sort by a prefix of its first
+# key, which it takes once per row, so the name goes first.
+_BY_NAME = ("name", "year")
+_BY_GAMES = (*_BY_NAME, "g")
+
 
 def link_season_player_ids(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -52,16 +58,22 @@ def _linked(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     only_id = F.when(F.min("player_id") == F.max("player_id"), F.min("player_id"))
     candidates = F.count_distinct("player_id")
-    by_name = listed.groupBy("year", "name").agg(*named(candidates=candidates, by_name=only_id))
-    by_games = listed.groupBy("year", "name", "g").agg(only_id.alias("by_games"))
+    by_name = listed.groupBy(*_BY_NAME).agg(*named(candidates=candidates, player_id=only_id))
 
     seasons = read_table(spark, input_dir, "player_seasons")
     rows = seasons.select("row_id", "player", "year", "g", loose_spelling("player").alias("name"))
     # A join by shuffle reads its facts twice, first to count their keys.
-    rows = lookup_join(materialize(rows), by_name, ["year", "name"], peer=True)
-    rows = lookup_join(rows, by_games, ["year", "name", "g"], peer=True)
-    player_id = F.coalesce("by_name", "by_games").alias("player_id")
-    return materialize(rows.select("row_id", "player", "year", "candidates", player_id))
+    rows = materialize(lookup_join(materialize(rows), by_name, _BY_NAME, peer=True))
+
+    # Only a name with several ids needs the games to tell them apart.
+    is_shared = F.col("candidates") > 1
+    shared = rows.where(is_shared).drop("player_id")
+    wanted = shared.select(*_BY_GAMES).distinct()
+    namesakes = lookup_join(listed, wanted, _BY_GAMES, "left_semi", peer=True)
+    by_games = namesakes.groupBy(*_BY_GAMES).agg(only_id.alias("player_id"))
+    # Stored, so that the tasks of later joins don't hold this lookup as well.
+    told_apart = materialize(lookup_join(shared, by_games, _BY_GAMES, peer=True))
+    return exclude_where(rows, is_shared).unionByName(told_apart).drop("name", "g")
 
 
 JOBS = (link_season_player_ids,)
